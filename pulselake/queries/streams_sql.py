@@ -8,7 +8,6 @@ from pulselake.queries.shared_sql import (
     CURRENT_WORKOUTS,
     OBSERVATION_DELIVERIES,
     PAGES,
-    RECOVERY_DELIVERIES,
     SLEEP_DELIVERIES,
     day,
     first_arrivals,
@@ -57,7 +56,7 @@ SELECT to_timestamp(floor(epoch(fetched_at) / 900) * 900) AS window_start, resou
 FROM {PAGES} GROUP BY ALL"""
 
 STREAM_SLEEP_RECOVERY_PAIRS = f"""
-SELECT DISTINCT s.seq AS sleep_seq, r.seq AS recovery_seq, r.sleep_id, r.user_id, r.score.recovery_score,
+SELECT DISTINCT s.seq AS sleep_seq, r.seq AS recovery_seq, s.id AS sleep_id, r.user_id, r.score.recovery_score,
     s.score.sleep_performance_percentage AS sleep_performance, greatest(s.received_at, r.received_at) AS paired_at
-FROM {SLEEP_DELIVERIES} s JOIN {RECOVERY_DELIVERIES} r ON r.sleep_id = s.id
+FROM {SLEEP_DELIVERIES} s JOIN recovery_records r ON lower(r.sleep_id) = s.id
 WHERE s.score IS NOT NULL AND r.score IS NOT NULL AND abs(epoch_us(s.received_at) - epoch_us(r.received_at)) <= 864e8"""
