@@ -1,17 +1,14 @@
-"""Audits of the loading itself: what is stale, dangling, overwritten or new."""
+"""Audits of the loading itself: what is stale, dangling or overwritten."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.models import canonical, marts, staging
-from pulselake.operators.frames import union_all, union_labelled
+from pulselake.operators.frames import union_labelled
 from pulselake.operators.lookup import lookup_join
 from pulselake.operators.merge import last_per_key
 from pulselake.operators.ordered import Running, with_running
-from pulselake.storage.scratch import Scratch
 
-# Deeper payloads take further passes, over their deeper parts only.
-_CENSUS_LEVELS_PER_PASS = 3
 # Delivery numbers are distinct, so a slice of them holds at most 2**22 rows.
 _SEQ_SLICE_BITS = 22
 
@@ -124,52 +121,3 @@ def recovery_revisions(deliveries: DataFrame) -> DataFrame:
         "next.seq AS to_seq",
         "remaining - coalesce(next.remaining, 0) AS deliveries",
     )
-
-
-def field_census(feed: DataFrame) -> DataFrame:
-    """Which members the payloads carry: occurrences and first and last load per resource, path and JSON type.
-
-    Objects are entered to any depth, arrays only counted.
-    """
-    scratch = Scratch(feed.sparkSession)
-    tallies = [
-        F.sum("occurrences").alias("occurrences"),
-        F.min("first_batch").alias("first_batch"),
-        F.max("last_batch").alias("last_batch"),
-    ]
-    objects = feed.where("is_record").selectExpr(
-        "resource",
-        "1L AS occurrences",
-        "arrival.batch_no AS first_batch",
-        "arrival.batch_no AS last_batch",
-        "string(NULL) AS path",
-        "raw AS unopened",
-    )
-    passes = []
-    while not passes or not objects.isEmpty():
-        members = objects.withColumns({"json_type": F.expr("string(NULL)"), "unopened": F.try_parse_json("unopened")})
-        for _ in range(_CENSUS_LEVELS_PER_PASS):
-            members = _open_objects(members)
-        grouped = members.groupBy("resource", "path", "json_type", F.to_json("unopened").alias("unopened"))
-        passes.append(scratch.keep(grouped.agg(*tallies)))
-        objects = passes[-1].where("unopened IS NOT NULL")
-    return union_all(passes).where("json_type IS NOT NULL").groupBy("resource", "path", "json_type").agg(*tallies)
-
-
-def _open_objects(members: DataFrame) -> DataFrame:
-    """Keep every row, and add one for each member of its `unopened` object."""
-    json_type = """CASE left(to_json(member.value), 1)
-        WHEN '{' THEN 'object' WHEN '[' THEN 'array' WHEN '"' THEN 'string'
-        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null' ELSE 'number' END"""
-    inner = "coalesce(map_entries(try_cast(unopened AS MAP<STRING, VARIANT>)), array())"
-    itself_and_members = members.selectExpr("* EXCEPT (unopened)", f"explode(array_prepend({inner}, NULL)) AS member")
-    return (
-        itself_and_members.withColumns(
-            {
-                "path": F.expr("if(member IS NULL, path, concat_ws('.', path, member.key))"),
-                "json_type": F.expr(f"if(member IS NULL, json_type, {json_type})"),
-            }
-        )
-        .withColumn("unopened", F.expr("CASE WHEN json_type = 'object' THEN member.value END"))
-        .drop("member")
-    )

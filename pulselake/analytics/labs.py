@@ -11,6 +11,7 @@ from pulselake.models.staging import stage_recoveries
 from pulselake.operators.lookup import lookup_join
 from pulselake.operators.ordered import Running, with_running
 from pulselake.operators.temporal import trailing_sums
+from pulselake.storage.scratch import Scratch
 
 CONTEXT_SPAN = timedelta(days=7)
 _CONTEXT_MEANS = {"mean_resting_hr": "resting_hr", "mean_hrv": "hrv_rmssd", "mean_recovery": "recovery_score"}
@@ -89,9 +90,11 @@ def vitals_context(observations: DataFrame, patient_users: DataFrame, recoveries
     `patient_users` gives one `user_id` per `patient_id`.
     """
     dated = observations.where("effective_datetime IS NOT NULL")
-    samples = lookup_join(dated, patient_users, ["patient_id"], "inner").selectExpr(
+    linked = lookup_join(dated, patient_users, ["patient_id"], "inner").selectExpr(
         "id", "patient_id", "user_id", "code", "effective_datetime AS collected_at", "value_num"
     )
+    # The sums read the samples twice, and the observations behind them may still be unparsed JSON.
+    samples = Scratch(observations.sparkSession).keep(linked)
     mornings = stage_recoveries(recoveries).withColumnRenamed("measure_time", "collected_at")
     sums = {"recoveries": F.lit(1)}
     for vital in _CONTEXT_MEANS.values():

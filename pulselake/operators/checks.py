@@ -11,19 +11,16 @@ def check_table(rows: DataFrame, unique: str, not_null: Sequence[str]) -> DataFr
 
     A 'not_null' check fails once per row, the 'unique' check once per repeated non-null value.
     """
-    # Rows without a key are counted map-side like those of any other, so they make no hot partition.
-    per_key = rows.groupBy(F.col(unique).alias("_key")).agg(
-        F.count("*").alias("_rows"), *[F.count_if(F.isnull(name)).alias(name) for name in not_null]
-    )
-    failures = {(name, "not_null"): F.zeroifnull(F.sum(name)) for name in not_null}
-    failures[unique, "unique"] = F.expr("count_if(_key IS NOT NULL AND _rows > 1)")
-    checks = [
-        F.struct(F.lit(column).alias("column_name"), F.lit(check).alias("check_name"), count.alias("failures"))
-        for (column, check), count in failures.items()
-    ]
+    nulls = [F.expr(f"count_if(`{name}` IS NULL) AS `{name}`") for name in not_null]
+    checks = [f"'{name}', 'not_null', coalesce(sum(`{name}`), 0)" for name in not_null]
+    checks.append(f"'{unique}', 'unique', count_if(_key IS NOT NULL AND _rows > 1)")
     return (
-        per_key.agg(F.zeroifnull(F.sum("_rows")).alias("rows_checked"), F.array(*checks).alias("checks"))
-        .select("rows_checked", F.inline("checks"))
+        rows.groupBy(F.expr(f"`{unique}` AS _key"))
+        .agg(F.expr("count(*) AS _rows"), *nulls)
+        .selectExpr(
+            f"stack({len(checks)}, {', '.join(checks)}) AS (column_name, check_name, failures)",
+            "coalesce(sum(_rows), 0) AS rows_checked",
+        )
         .selectExpr("column_name", "check_name", "rows_checked", "failures", "failures = 0 AS passed")
     )
 

@@ -10,8 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulselake.functions.schemas import column_list
 from pulselake.storage.warehouse import Table
 
+_FIRST_DELIVERY = "min(struct(arrival AS first_arrival, received_at AS created_at)) AS _first"
+
 
 def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:
     """Each key's first `count` rows in `order`, numbered from 1 in `place`.
@@ -32,35 +35,42 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ("
     return top_per_key(rows, key, [F.asc(name) for name in order], 1).drop("place")
 
 
-def latest_versions(deliveries: DataFrame, key: Sequence[str]) -> DataFrame:
+def latest_versions(deliveries: DataFrame, key: Sequence[str], summed: Sequence[str] = ()) -> DataFrame:
     """Each key's last delivery, with `received_at` turned into `created_at` and `updated_at`."""
-    others = [name for name in deliveries.columns if name not in key]
+    replaced = column_list(name for name in deliveries.columns if name not in (*key, *summed, "received_at"))
     return (
         deliveries.groupBy(*key)
         .agg(
-            F.max_by(F.struct(*others), "arrival").alias("_last"),
-            F.min(F.struct("arrival", "received_at")).alias("_first"),
+            F.expr(f"max_by(struct({replaced}, received_at AS updated_at), arrival) AS _last"),
+            F.expr(_FIRST_DELIVERY),
+            *[F.sum(name).alias(name) for name in summed],
         )
-        .selectExpr(*key, "_last.*", "_first.arrival AS first_arrival", "_first.received_at AS created_at")
-        .withColumnRenamed("received_at", "updated_at")
+        .select(*key, *summed, "_last.*", "_first.*")
     )
 
 
-def upsert_latest(table: Table, deliveries: DataFrame, deleted_keys: DataFrame | None = None) -> None:
+def upsert_latest(
+    table: Table, deliveries: DataFrame, deleted_keys: DataFrame | None = None, summed: Sequence[str] = ()
+) -> None:
     """Last write wins: a key's last arrival replaces every value, nulls included.
 
     A stored row that arrived later than the batch's stays, and so does a key's `created_at`. Only
-    the stored keys and arrivals are read, and only changed rows are written. `deleted_keys` leave
-    in the same step, unless the batch delivers them anew.
+    the stored keys and arrivals are read, and only changed rows are written.
+
+    Args:
+        deleted_keys: Keys that leave in the same step, unless the batch delivers them anew.
+        summed: Columns whose values are added to the stored ones instead of replacing them.
     """
     key = list(table.spec.key)
-    changes = latest_versions(deliveries, key)
+    changes = latest_versions(deliveries, key, summed)
     if table.has_files():
-        stored = table.read().selectExpr(*key, "struct(arrival, first_arrival, created_at) AS _stored")
+        carried = {name: f"coalesce(_stored.{name}, {name})" for name in ("first_arrival", "created_at")}
+        carried |= {name: f"coalesce(_stored.{name} + {name}, _stored.{name}, {name})" for name in summed}
+        stored = table.read().selectExpr(*key, f"struct(arrival, {column_list(carried)}) AS _stored")
         changes = (
             changes.join(stored, key, "left")
             .where("_stored IS NULL OR arrival > _stored.arrival")
-            .withColumns({name: F.coalesce(f"_stored.{name}", name) for name in ("first_arrival", "created_at")})
+            .withColumns({name: F.expr(sql) for name, sql in carried.items()})
             .drop("_stored")
         )
     table.merge(changes, deleted_keys)
@@ -74,10 +84,10 @@ def backdate_created_at(table: Table, deliveries: DataFrame) -> None:
     stored = table.read()
     earlier = (
         deliveries.groupBy(*key)
-        .agg(F.min(F.struct("arrival", "received_at")).alias("_first"))
+        .agg(F.expr(_FIRST_DELIVERY))
         .join(stored.select(*key, "first_arrival"), key)
-        .where("_first.arrival < first_arrival")
-        .selectExpr(*key, "_first.arrival AS first_arrival", "_first.received_at AS created_at")
+        .where("_first.first_arrival < first_arrival")
+        .select(*key, "_first.*")
     )
     if not earlier.isEmpty():
         table.merge(stored.drop("first_arrival", "created_at").join(earlier, key))

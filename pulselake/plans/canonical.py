@@ -15,6 +15,8 @@ from pulselake.plans.identity import register_users
 from pulselake.plans.load import quarantine
 from pulselake.session import run_together
 from pulselake.sources.fhir import OBSERVATIONS
+from pulselake.sources.landing import Landing
+from pulselake.sources.pages import scan_pages
 from pulselake.sources.resource import Resource, route, share_of
 from pulselake.sources.wearable import PROFILE, RECOVERIES, SLEEPS, WORKOUTS
 from pulselake.storage.scratch import Scratch
@@ -25,6 +27,11 @@ WEARABLE_RESOURCES = (PROFILE, SLEEPS, WORKOUTS, RECOVERIES)
 CANONICAL_RESOURCES = (*WEARABLE_RESOURCES, OBSERVATIONS)
 
 
+def mixed_feed(landing: Landing) -> DataFrame:
+    """The landed API records that have a canonical form, and the landed observations, as one feed."""
+    return union_all([scan_pages(landing.table("api_pages"), WEARABLE_RESOURCES), landing.feed(OBSERVATIONS)])
+
+
 def dispatch(warehouse: Warehouse, feed: DataFrame) -> None:
     """Load a mixed feed of wearable records and lab observations into the five canonical tables."""
     with Scratch(warehouse.spark) as scratch:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulselake.functions.times import utc_now
+from pulselake.operators.frames import spread_if_small
 from pulselake.operators.merge import unseen_rows
 from pulselake.session import run_together
 from pulselake.sources import reports
@@ -115,7 +116,7 @@ def parse_queue(
     A document is marked only after its observations are stored, and even if it has none. One that
     fails stays queued with its error.
     """
-    queue = queued_documents(warehouse)
+    queue = spread_if_small(queued_documents(warehouse), "sha256")
     taken, waiting = queue, queue.limit(0)
     if limit is not None:
         oldest = oldest_documents(queue, limit).select("sha256")

@@ -63,7 +63,7 @@ def load_routed(
             table, deliveries = warehouse.table(resource.table), resource.accepted(share_of(batch, resource))
             if late:
                 backdate_created_at(table, deliveries)
-            upsert_latest(table, deliveries, (deletions or {}).get(resource.name))
+            upsert_latest(table, deliveries, (deletions or {}).get(resource.name), resource.summed)
 
         first = [partial(store, resource) for resource in resources if resource not in write_last]
         run_together(spark, [*first, partial(quarantine, warehouse, batch)])

@@ -5,7 +5,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulselake.analytics import audits, days, labs, people, sleep, training, vitals
+from pulselake.analytics import audits, census, days, labs, people, sleep, training, vitals
 from pulselake.analytics.recovery_model import predict_recovery
 from pulselake.analytics.sleep_patterns import cluster_nights
 from pulselake.analytics.sport_classifier import classify_sports
@@ -36,7 +36,7 @@ def orphan_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every member path and JSON type in the service's records, to spot new or vanishing fields."""
-    return audits.field_census(scan_pages(Landing(spark, data_dir).table("api_pages")))
+    return census.field_census(scan_pages(Landing(spark, data_dir).table("api_pages")))
 
 
 def recovery_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,11 +17,11 @@ from pulselake.plans.canonical import (
     dispatch,
     foreign_key_violations,
     load_canonical,
+    mixed_feed,
 )
 from pulselake.plans.identity import import_identities, register_users
 from pulselake.sources.fhir import OBSERVATIONS, PATIENTS
 from pulselake.sources.landing import Landing
-from pulselake.sources.pages import scan_pages
 from pulselake.sources.resource import Resource
 from pulselake.sources.wearable import PROFILE, SLEEPS
 from pulselake.storage.warehouse import Warehouse
@@ -93,8 +93,7 @@ def canonical_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send API records and lab observations through the canonical layer, and count each user's facts."""
     landing = Landing(spark, data_dir)
     warehouse = warehouse_with_known_users(landing)
-    records = scan_pages(landing.table("api_pages"), WEARABLE_RESOURCES)
-    dispatch(warehouse, records.unionByName(landing.feed(OBSERVATIONS), allowMissingColumns=True))
+    dispatch(warehouse, mixed_feed(landing))
 
     counted = dict(zip(("sleep_rows", "workout_rows", "vital_rows", "lab_rows"), canonical.FACTS))
     owners = {name: warehouse.table(fact.table).read().select("internal_user_id") for name, fact in counted.items()}

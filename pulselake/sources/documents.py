@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulselake.functions.times import utc_now
-from pulselake.storage.paths import SharedPath
+from pulselake.storage.paths import SharedFolder
 
 # Maps a column of bytes to STRUCT<pages: ARRAY<STRING>, error: STRING>, exactly one of them null.
 Decoder = Callable[[Column], Column]
@@ -38,11 +38,8 @@ def scan_uploads(
     uploaded_at: datetime | None = None,
 ) -> DataFrame:
     """The report files directly in a folder, or one file of any name, as uploads for one patient."""
-    location = SharedPath(spark, path)
-    if location.is_file():
-        files = _binary_files(spark, location.qualified())
-    else:
-        files = _report_files(spark, location.qualified(), depth=1)
+    target = SharedFolder(spark, path)
+    files = _binary_files(spark, target.location) if target.is_file() else _report_files(spark, target.location, 1)
     details = {
         "patient_id": F.lit(patient_id).cast("string"),
         "metadata": F.lit(metadata).cast("string"),
@@ -52,18 +49,18 @@ def scan_uploads(
     return _as_uploads(files.withColumns(details))
 
 
-def scan_upload_folders(root: str, manifest: DataFrame) -> DataFrame:
-    """The report files directly in each folder under `root`, as uploads that keep their `file_id`.
+def scan_upload_folders(root: str, manifest: DataFrame, levels: int = 1) -> DataFrame:
+    """The report files directly in each folder that lies `levels` below `root`, as uploads with a `file_id`.
 
-    `manifest` says what was given with each upload: per `folder` and `filename`, its `file_id`,
-    `batch_no`, `uploaded_at`, `patient_id` and `metadata`. Files that it does not list are found
-    too, with nulls for these.
+    `manifest` says what was given with each upload: per `folder` (relative to `root`) and `filename`,
+    its `file_id`, `batch_no`, `uploaded_at`, `patient_id` and `metadata`. Files that it does not list
+    are found too, with nulls for these.
     """
     spark = manifest.sparkSession
-    files = _report_files(spark, SharedPath(spark, root).qualified(), depth=2)
+    files = _report_files(spark, SharedFolder(spark, root).location, depth=levels + 1)
+    folder = F.substring_index(F.substring_index("path", "/", -levels - 1), "/", levels)
     # Digests are taken before the join, so that a caller who does not need the bytes never shuffles them.
-    digested = _with_digest(files.withColumn("folder", F.expr("split_part(path, '/', -2)")))
-    described = digested.join(manifest, ["folder", "filename"], "left")
+    described = _with_digest(files.withColumn("folder", folder)).join(manifest, ["folder", "filename"], "left")
     return _upload_columns(described.selectExpr("*", "struct(batch_no, file_id) AS arrival"), "file_id")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pulselake.functions.payloads import payload_text
 from pulselake.functions.times import from_micros
-from pulselake.operators.frames import union_all
+from pulselake.operators.frames import spread_if_small, union_all
 from pulselake.operators.merge import last_per_key
 from pulselake.sources.documents import landed_uploads
 from pulselake.sources.resource import Resource, arrival, json_feed
@@ -40,6 +40,8 @@ SCHEMAS = {
         first_name STRING, last_name STRING, first_seen TIMESTAMP, last_seen TIMESTAMP""",
 }
 
+_PAYLOAD_TABLES = ("api_pages", "observation_feed", "patient_feed", "lab_files")
+
 # The landed table that holds each resource's deliveries, apart from those in API pages.
 DELIVERY_TABLES = {
     "profile": "profile_records",
@@ -94,6 +96,8 @@ class Landing:
         """A landed table, read with its declared schema if it has one."""
         reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
         rows = reader.parquet(f"{self.folder}/{name}.parquet")
+        if name in _PAYLOAD_TABLES:
+            rows = spread_if_small(rows, rows.columns[0])
         return rows if self.batch_no is None else rows.where(F.col("batch_no") == self.batch_no)
 
     def uploads(self) -> DataFrame:

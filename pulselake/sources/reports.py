@@ -8,46 +8,38 @@ as text results; the source line stays in every observation's payload for audit.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulselake.functions.payloads import evaluated_once, payload_text
+from pulselake.functions.payloads import payload_text
 from pulselake.functions.text import null_if_empty
 from pulselake.sources.fhir import PATIENT_PREFIX
 
 DEFAULT_PATIENT = "self"
 
-# The layout of a report line, and the forms of its value and range cells.
-_SPACE = r"\p{IsWhite_Space}"
+# The layout of a report line, and the forms of its cells. A cell is words with single spaces between them.
+_SPACE, _WORD = r"\p{IsWhite_Space}", r"\P{IsWhite_Space}++"
+_LINE_BREAK = r"\R|[\x1C-\x1E]"
+_CELL = f"{_WORD}(?:{_SPACE}{_WORD})*+"
+_RESULT_LINE = f"^{_SPACE}*+{_CELL}{_SPACE}++{_CELL}{_SPACE}++{_WORD}"
 _NUMBER = r"([0-9]+(?:\.[0-9]+)?)"
-_LINE_BREAK = r"\r\n|[\n\r\x0B\x1C-\x1E\x85\x{2028}\x{2029}]"
-_MARGINS = rf"^{_SPACE}+|(?<!{_SPACE}){_SPACE}++\z"
-_CELL_GAP = rf"{_SPACE}{{2,}}"
-_VALUE = rf"^[<>]?{_NUMBER}{_SPACE}*([A-Za-z/%µ]*){_SPACE}*([HL*!]?)"
-_RANGE = rf"^{_NUMBER}{_SPACE}*-{_SPACE}*{_NUMBER}"
-_COLLECTED = r"Collected: ([0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2})?)"
-
-
-def _cells(line: Column) -> Column:
-    return F.split(F.regexp_replace(line, _MARGINS, ""), _CELL_GAP)
+_VALUE = f"^[<>]?{_NUMBER}{_SPACE}*([A-Za-z/%µ]*){_SPACE}*([HL*!]?)"
+_RANGE = f"^{_NUMBER}{_SPACE}*-{_SPACE}*{_NUMBER}"
+_COLLECTED = "Collected: ([0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2})?)"
 
 
 def _with_cells(lines: DataFrame) -> DataFrame:
-    return (
-        lines.withColumn("_cells", evaluated_once(_cells(F.col("line"))))
-        .where("size(_cells) >= 3")
-        .selectExpr(
-            "*",
-            "size(_cells) AS cell_count",
-            "get(_cells, 0) AS test_name",
-            "get(_cells, 1) AS value_cell",
-            "try_element_at(_cells, -1) AS range_cell",
-        )
-        .drop("_cells")
+    return lines.withColumn("_cells", F.regexp_extract_all("line", F.lit(_CELL), 0)).selectExpr(
+        "* EXCEPT (_cells)",
+        "size(_cells) AS cell_count",
+        "get(_cells, 0) AS test_name",
+        "get(_cells, 1) AS value_cell",
+        "try_element_at(_cells, -1) AS range_cell",
     )
 
 
 def result_lines(pages: DataFrame) -> DataFrame:
     """From page `text`, one row per result line: `line_no`, the unstripped `line` and its cells."""
     lines = pages.select("*", F.posexplode(F.split("text", _LINE_BREAK)).alias("line_no", "line"))
-    return _with_cells(lines.withColumn("line_no", F.col("line_no") + 1).drop("text"))
+    numbered = lines.withColumn("line_no", F.col("line_no") + 1).drop("text")
+    return _with_cells(numbered.where(F.col("line").rlike(_RESULT_LINE)))
 
 
 def with_values(lines: DataFrame) -> DataFrame:
@@ -73,7 +65,7 @@ def with_findings(decoded: DataFrame) -> DataFrame:
     stamp = F.regexp_extract(F.get("pages", 0), _COLLECTED, 1)
     collected_at = F.concat(F.rpad(null_if_empty(stamp), len("YYYY-MM-DD HH:MM"), " 00:00"), F.lit(":00Z"))
     findings = {
-        "lines": F.filter(all_lines, lambda line: F.size(_cells(line)) >= 3),
+        "lines": F.filter(all_lines, lambda line: line.rlike(_RESULT_LINE)),
         "collected_at": collected_at.try_cast("timestamp"),
     }
     return decoded.withColumns(findings).drop("pages")

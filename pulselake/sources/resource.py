@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from pulselake.functions.payloads import evaluated_once, is_json_object, parse_payload
+from pulselake.functions.schemas import struct_type
 from pulselake.functions.text import null_if_empty
 from pulselake.functions.times import parse_instant
 from pulselake.storage.warehouse import TableSpec
@@ -66,6 +67,8 @@ class Resource:
         required: Members or feed columns without which a record is rejected, in reporting order.
         empty_is_missing: Whether empty text fails a required member too.
         takes_whole_feed: Claim every feed row, whatever its `resource`.
+        summed: Fields that add up over a key's deliveries instead of being replaced. Their loads
+            must come in order.
         arrival_type: Type of the feed's `arrival`.
         sort_by: Fields that readers filter on.
     """
@@ -78,6 +81,7 @@ class Resource:
     required: tuple[str, ...] = ()
     empty_is_missing: bool = False
     takes_whole_feed: bool = False
+    summed: tuple[str, ...] = ()
     arrival_type: str = ARRIVAL_TYPE
     sort_by: tuple[str, ...] = ()
 
@@ -97,19 +101,17 @@ class Resource:
         """The declared members as a struct. Times stay text until `flatten`."""
         members = [
             StructField(member.name, StringType()) if member.dataType == TimestampType() else member
-            for member in StructType.fromDDL(self.schema)
+            for member in struct_type(self.schema)
         ]
         return parse_payload(raw, StructType(members))
 
     def first_missing(self, record: str = "record") -> Column:
         """'missing ' and the first required name that has no value; null if the record is loadable."""
-        members = StructType.fromDDL(self.schema).names
-        reasons = []
-        for name in self.required:
-            value = F.col(f"{record}.{name}" if name in members else name)
-            value = null_if_empty(value) if self.empty_is_missing else value
-            reasons.append(F.when(F.isnull(value), f"missing {name}"))
-        return F.coalesce(*reasons, F.expr("string(NULL)"))
+        members = struct_type(self.schema).names
+        values = {name: f"{record}.`{name}`" if name in members else f"`{name}`" for name in self.required}
+        test = "nullif({}, '') IS NULL" if self.empty_is_missing else "{} IS NULL"
+        reasons = [f"WHEN {test.format(value)} THEN 'missing {name}'" for name, value in values.items()]
+        return F.expr(f"CASE {' '.join(reasons)} END" if reasons else "string(NULL)")
 
     def decode(self, feed: DataFrame) -> DataFrame:
         """This resource's rows of a feed, with the parsed `record` and the completed `reason`."""
@@ -118,7 +120,7 @@ class Resource:
 
     def flatten(self, decoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The fields, `raw`, `arrival` and `received_at` of each delivery, and the columns in `keep`."""
-        declared = StructType.fromDDL(self.schema)
+        declared = struct_type(self.schema)
         found = decoded.schema["record"].dataType
         as_text = [m.name for m in declared if m.dataType == TimestampType() != found[m.name].dataType]
         if as_text:

@@ -1,4 +1,4 @@
-"""Paths on any file system that the session's Hadoop configuration can reach."""
+"""Folders on any file system that the session's Hadoop configuration can reach."""
 
 from contextlib import closing
 from uuid import uuid4
@@ -6,44 +6,49 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
-class SharedPath:
-    """The few metadata operations that DataFrame readers and writers do not offer."""
+class SharedFolder:
+    """The few metadata operations that DataFrame readers and writers do not offer.
 
-    def __init__(self, spark: SparkSession, location: str):
-        self._spark = spark
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+    Names and patterns are relative to the folder. `location` is its absolute path with the scheme,
+    as Spark's file sources report it.
+    """
 
-    def qualified(self) -> str:
-        """The absolute form with its scheme, as Spark's file sources report it."""
-        return self._files.makeQualified(self._path).toString()
+    def __init__(self, spark: SparkSession, location: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._root = self._files.makeQualified(self._path(location))
+        self.location = self._root.toString()
 
     def is_file(self) -> bool:
-        """Whether a plain file lies here."""
-        return self._files.isFile(self._path)
+        """Whether the location turns out to be a plain file."""
+        return self._files.isFile(self._root)
 
-    def make_folder(self) -> None:
-        """Create this folder and its parents, if absent."""
-        self._files.mkdirs(self._path)
+    def make_folder(self, name: str) -> None:
+        """Create a subfolder and its parents, if absent."""
+        self._files.mkdirs(self._path(self._root, name))
 
-    def matches(self) -> list[str]:
-        """The paths that match this one as a glob pattern, sorted."""
-        return [status.getPath().toString() for status in self._files.globStatus(self._path) or []]
+    def matches(self, pattern: str) -> list[str]:
+        """The full paths that match a glob pattern, sorted."""
+        return [status.getPath().toString() for status in self._glob(pattern)]
 
-    def last_match(self) -> str | None:
-        """The greatest path that matches this one as a glob pattern."""
-        found = self._files.globStatus(self._path)
+    def last_match(self, pattern: str) -> str | None:
+        """The greatest full path that matches a glob pattern."""
+        found = self._glob(pattern)
         return found[-1].getPath().toString() if found else None
 
-    def read_text(self) -> str:
+    def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
-        with closing(self._files.open(self._path)) as stream:
+        with closing(self._files.open(self._path(self._root, name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def publish_text(self, text: str) -> None:
+    def publish_text(self, name: str, text: str) -> None:
         """Write a new small file so that readers see all of it or none."""
-        draft = SharedPath(self._spark, f"{self._path.toString()}.{uuid4().hex}.draft")._path
+        target, draft = self._path(self._root, name), self._path(self._root, f"{name}.{uuid4().hex}.draft")
         with closing(self._files.create(draft, False)) as stream:
             stream.write(text.encode())
-        if self._files.exists(self._path) or not self._files.rename(draft, self._path):
-            raise FileExistsError(f"{self.qualified()} was written by another job")
+        if self._files.exists(target) or not self._files.rename(draft, target):
+            raise FileExistsError(f"{self.location}/{name} was written by another job")
+
+    def _glob(self, pattern: str):
+        found = self._files.globStatus(self._path(self._root, pattern))
+        return [] if found is None else found

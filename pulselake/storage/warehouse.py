@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pulselake.storage.paths import SharedPath
+from pulselake.functions.schemas import struct_type
+from pulselake.storage.paths import SharedFolder
 from pulselake.storage.scratch import scratch_folder
 
 
@@ -52,10 +53,12 @@ class _Version:
 class Table:
     """Reads and writes of one table."""
 
-    def __init__(self, spark: SparkSession, location: str, spec: TableSpec):
+    def __init__(self, spark: SparkSession, root: SharedFolder, spec: TableSpec):
         self.spark = spark
-        self.location = location
         self.spec = spec
+        self._root = root
+        self._folder = spec.name.replace(".", "/")
+        self.location = f"{root.location}/{self._folder}"
 
     def exists(self) -> bool:
         """Whether the table was ever created or written, even with no rows."""
@@ -143,18 +146,18 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Data folders that the current version does not read, for a retention policy to remove."""
         used = set(self._current().folders)
-        found = SharedPath(self.spark, f"{self.location}/data-*").matches()
+        found = self._root.matches(f"{self._folder}/data-*")
         return [path for path in found if path.rsplit("/", 1)[1] not in used]
 
     def _declared(self, number: int) -> _Version:
-        schema = StructType.fromDDL(self.spec.columns) if self.spec.columns else StructType()
+        schema = struct_type(self.spec.columns) if self.spec.columns else StructType()
         return _Version(number, schema.jsonValue(), asdict(self.spec))
 
     def _current(self) -> _Version:
-        newest = SharedPath(self.spark, f"{self.location}/version-*.json").last_match()
+        newest = self._root.last_match(f"{self._folder}/version-*.json")
         if newest is None:
             return self._declared(0)
-        return _Version(**json.loads(SharedPath(self.spark, newest).read_text()))
+        return _Version(**json.loads(self._root.read_text(newest)))
 
     def _scan(self, version: _Version, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(version.schema)
@@ -182,8 +185,7 @@ class Table:
 
     def _publish(self, version: _Version) -> None:
         version.number += 1
-        target = SharedPath(self.spark, f"{self.location}/version-{version.number:010d}.json")
-        target.publish_text(json.dumps(asdict(version)))
+        self._root.publish_text(f"{self._folder}/version-{version.number:010d}.json", json.dumps(vars(version)))
 
 
 class Warehouse:
@@ -191,7 +193,8 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self._root = SharedFolder(spark, root)
+        self.root = self._root.location
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -200,7 +203,7 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """A handle on a table. One with declared columns reads as empty until it is written."""
-        return Table(self.spark, f"{self.root}/{spec.name.replace('.', '/')}", spec)
+        return Table(self.spark, self._root, spec)
 
     def table_named(self, name: str) -> Table:
         """A handle on the existing table 'layer.table', as it was declared when it was written."""
@@ -212,9 +215,9 @@ class Warehouse:
 
     def create_layer(self, layer: str) -> None:
         """Create an empty namespace, if absent."""
-        SharedPath(self.spark, f"{self.root}/{layer}").make_folder()
+        self._root.make_folder(layer)
 
     def table_names(self) -> list[str]:
         """The names of all existing tables."""
-        first_versions = SharedPath(self.spark, f"{self.root}/*/*/version-{1:010d}.json").matches()
+        first_versions = self._root.matches(f"*/*/version-{1:010d}.json")
         return [".".join(path.split("/")[-3:-1]) for path in first_versions]
