@@ -113,7 +113,8 @@ def recovery_revisions(deliveries: DataFrame) -> DataFrame:
         *group, *order, "scores", "coalesce(later, 0) + 1 AS remaining"
     )
     following = Running(F.min, F.struct(*order, "remaining"))
-    return with_running(changes, group, order, slice_by, before={"earlier": count}, after={"next": following}).selectExpr(
+    versions = with_running(changes, group, order, slice_by, before={"earlier": count}, after={"next": following})
+    return versions.selectExpr(
         "cycle_id",
         "int(coalesce(earlier, 0) + 1) AS version_no",
         "scores.*",

@@ -24,7 +24,8 @@ def field_census(feed: DataFrame) -> DataFrame:
     scratch = Scratch(feed.sparkSession)
     objects = (
         feed.where("is_record")
-        .selectExpr("resource", "raw", "1 AS occurrences", "arrival.batch_no AS first_batch", "first_batch AS last_batch")
+        .selectExpr("resource", "raw", "1 AS occurrences", "arrival.batch_no AS first_batch")
+        .withColumn("last_batch", F.col("first_batch"))
         .groupBy("resource", F.regexp_replace("raw", _TOKEN, "$1$2$3").alias("shape"))
         .agg(F.min("raw").alias("object"), *_tallies())
         .withColumn("path", F.expr("string(NULL)"))

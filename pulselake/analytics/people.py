@@ -13,8 +13,9 @@ from pulselake.storage.scratch import Scratch
 def patient_users(patients: DataFrame, profiles: DataFrame) -> DataFrame:
     """(patient_id, user_id): for each patient, the least user whose profile has one of their addresses."""
     owners = profiles.groupBy(folded("email").alias("address")).agg(F.min("user_id").alias("user_id")).dropna()
-    addresses = patients.selectExpr("id AS patient_id", "explode(emails) AS email").withColumn("address", folded("email"))
-    return lookup_join(addresses, owners, ["address"], "inner").groupBy("patient_id").agg(F.min("user_id").alias("user_id"))
+    addresses = patients.select("id", F.explode("emails").alias("email")).withColumn("address", folded("email"))
+    matches = lookup_join(addresses, owners, ["address"], "inner")
+    return matches.groupBy(F.expr("id AS patient_id")).agg(F.min("user_id").alias("user_id"))
 
 
 def link_people(profiles: DataFrame, patients: DataFrame) -> DataFrame:

@@ -49,7 +49,8 @@ def predict_recovery(
     training = examples.where("NOT is_test")
     training_mean = training.agg(F.avg("actual")).first()[0]
     if training_mean is None:
-        return RecoveryForecast(examples.selectExpr("cycle_id", "is_test", "actual", "double(NULL) AS predicted"), None, None)
+        unpredicted = examples.selectExpr("cycle_id", "is_test", "actual", "double(NULL) AS predicted")
+        return RecoveryForecast(unpredicted, None, None)
 
     model = LinearRegression(labelCol="actual", regParam=0.1, solver="normal").fit(training)
     predictions = model.transform(examples).selectExpr(

@@ -16,6 +16,7 @@ from pulselake.storage.scratch import Scratch
 
 STAGES = list(STAGE_MILLIS)
 _CELL_MINUTES = 5
+_CELLS_PER_SPREAD = 4
 _RESTARTS = 6
 
 
@@ -30,7 +31,7 @@ class SleepPatterns:
 def cluster_nights(sleeps: DataFrame, clusters: int = 4) -> SleepPatterns:
     """K-means on the standardised stage durations of all sleeps that are not naps.
 
-    Nights are first pooled into cells of five minutes per stage, each weighted by its count. The
+    Nights are first pooled into cells of at most five minutes per stage, each weighted by its count. The
     iterations and restarts then run on a table whose size follows the range of human sleep rather
     than the number of nights. The final centres and distances are exact.
     """
@@ -45,14 +46,11 @@ def cluster_nights(sleeps: DataFrame, clusters: int = 4) -> SleepPatterns:
     spreads = nights.agg(*[F.stddev_pop(stage) for stage in STAGES]).first()
     scales = [1 / spread if spread else 0.0 for spread in spreads]
     point = [F.col(stage) * scale for stage, scale in zip(STAGES, scales)]
-    if any(scales):
-        cells = nights.groupBy(*[F.floor(F.col(stage) / _CELL_MINUTES) for stage in STAGES])
-        pooled = cells.agg(F.count("*").alias("size"), *means).select("size", F.array(*point).alias("point"))
-        centres = _best_centres(scratch.keep(pooled), clusters)
-    else:
-        centres = [[0.0] * len(STAGES)]
-
-    distances = F.array(*[_distance(point, centre) for centre in centres])
+    cell = [F.floor(F.col(s) * max(1 / _CELL_MINUTES, _CELLS_PER_SPREAD * scale)) for s, scale in zip(STAGES, scales)]
+    cells = nights.groupBy(*cell).agg(F.count("*").alias("size"), *means).select("size", F.array(*point).alias("point"))
+    centres = _best_centres(scratch.keep(cells), clusters)
+
+    distances = F.array(*[_distance(point, centre) for centre in centres]).cast("array<double>")
     assigned = nights.withColumn("cluster_no", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
     found = sorted(assigned.groupBy("cluster_no").agg(F.count("*").alias("size"), *means).collect())
     to_own_mean = [
@@ -65,6 +63,8 @@ def cluster_nights(sleeps: DataFrame, clusters: int = 4) -> SleepPatterns:
 
 def _best_centres(cells: DataFrame, clusters: int) -> list[list[float]]:
     """A single start can settle in a poor local optimum, so the best of several is taken."""
+    if len(few := cells.take(clusters + 1)) <= clusters:
+        return sorted(cell.point for cell in few)
     cells = cells.withColumn("features", array_to_vector(F.col("point")))
     starts = [KMeans(k=clusters, weightCol="size", seed=seed, maxIter=30, tol=0.01) for seed in range(_RESTARTS)]
     models = run_together(cells.sparkSession, [partial(start.fit, cells) for start in starts])

@@ -54,9 +54,8 @@ def classify_sports(workouts: DataFrame) -> SportSuggestions:
 
 def _fit(training: DataFrame) -> list[dict]:
     """Per sport, commonest first: its size and each feature's count, mean and variance."""
-    stats = [
-        F.expr(f"struct(count(x[{i}]) AS n, avg(x[{i}]) AS mean, var_pop(x[{i}]) AS var)") for i in range(len(_FEATURES))
-    ]
+    features = [f"x[{number}]" for number in range(len(_FEATURES))]
+    stats = [F.expr(f"struct(count({x}) AS n, avg({x}) AS mean, var_pop({x}) AS var)") for x in features]
     per_sport = training.groupBy("sport").agg(F.count("*").alias("size"), F.array(*stats).alias("stats"))
     sports = [row.asDict(True) for row in per_sport.orderBy(F.desc("size"), "sport").limit(VOCABULARY_SIZE).collect()]
     for feature in zip(*[sport["stats"] for sport in sports]):

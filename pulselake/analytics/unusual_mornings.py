@@ -22,7 +22,7 @@ MIN_OTHER_MORNINGS = 7
 # The population's day-to-day covariance weighs as much as this many of a user's own mornings.
 PRIOR_MORNINGS = 20
 # The 99.9th percentile of the chi-squared distribution with 1 to 5 degrees of freedom.
-_CHI_SQUARED_LIMITS = [10.828, 13.816, 16.266, 18.467, 20.515]
+_CHI_SQUARED_LIMITS = np.array([10.828, 13.816, 16.266, 18.467, 20.515])
 _PAIRS = list(combinations_with_replacement(SIGNALS, 2))
 _MIN_EIGENVALUE = 0.05
 _MIN_VARIANCE = 1e-9
@@ -35,6 +35,9 @@ def unusual_mornings(recoveries: DataFrame, sleeps: DataFrame) -> DataFrame:
     the population's covariance. Only the `signals_used`, those measured that morning and on seven
     others, count; without any, the verdict `is_unusual` is null. `leading_signal` is the one that
     departs most, by `leading_z` standard deviations.
+
+    The normal is learned twice, the second time without the mornings that the first found unusual,
+    so that one extreme morning does not hide the milder ones.
     """
     scratch = Scratch(recoveries.sparkSession)
     breathing = sleeps.selectExpr("id AS sleep_id", "user_id", "sleep_respiratory_rate")
@@ -43,26 +46,33 @@ def unusual_mornings(recoveries: DataFrame, sleeps: DataFrame) -> DataFrame:
         .selectExpr("cycle_id", "user_id", "measured_at", *[f"{sql} AS {name}" for name, sql in SIGNALS.items()])
         .dropna(how="all", subset=list(SIGNALS))
     )
+    first_verdicts = _verdicts(mornings.withColumn("ordinary", F.lit(True)), scratch)
+    screened = scratch.keep(first_verdicts.selectExpr(*mornings.columns, "is_unusual IS NOT TRUE AS ordinary"))
+    return _verdicts(screened, scratch).drop(*SIGNALS, "ordinary")
+
+
+def _verdicts(mornings: DataFrame, scratch: Scratch) -> DataFrame:
+    """Learn each user's normal from their `ordinary` mornings, and judge all mornings by it."""
     normals = scratch.keep(
-        mornings.groupBy("user_id").agg(
+        mornings.where("ordinary")
+        .groupBy("user_id")
+        .agg(
             F.array(*[F.avg(name) for name in SIGNALS]).alias("means"),
             F.array(*[F.regr_count(a, b) for a, b in _PAIRS]).alias("counts"),
             F.array(*[F.zeroifnull(F.regr_sxy(a, b)) for a, b in _PAIRS]).alias("scatter"),
         )
     )
     departures = F.array(*[F.col(name) - F.col("means")[i] for i, name in enumerate(SIGNALS)])
-    verdict = _judge(_pooled_covariance(normals))(departures, "counts", "scatter")
-    limit = F.get(F.lit(_CHI_SQUARED_LIMITS), F.col("signals_used") - 1)
+    moments = [F.coalesce(name, F.array_repeat(F.lit(0), len(_PAIRS))) for name in ("counts", "scatter")]
     return (
         lookup_join(mornings, normals, ["user_id"])
-        .withColumn("verdict", verdict)
-        .select("cycle_id", "user_id", "measured_at", "verdict.*")
-        .withColumn("is_unusual", F.col("distance") ** 2 > limit)
+        .withColumn("verdict", _judge(_pooled_covariance(normals))(departures, "ordinary", *moments))
+        .select(*mornings.columns, "verdict.*")
     )
 
 
 def _pooled_covariance(normals: DataFrame) -> np.ndarray:
-    pooled = [f"coalesce(try_divide(sum(scatter[{i}]), sum(greatest(counts[{i}] - 1, 0))), 0)" for i in range(len(_PAIRS))]
+    pooled = [f"sum(scatter[{i}]) / greatest(sum(greatest(counts[{i}] - 1, 0)), 1)" for i in range(len(_PAIRS))]
     return _symmetric(np.array([normals.selectExpr(*pooled).first()], dtype=float))[0]
 
 
@@ -78,16 +88,20 @@ def _outer(vectors: np.ndarray) -> np.ndarray:
 
 
 def _judge(pooled: np.ndarray):
-    @F.pandas_udf("signals_used INT, distance DOUBLE, leading_signal STRING, leading_z DOUBLE")
-    def judge(departures: pd.Series, pair_counts: pd.Series, scatters: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf("signals_used INT, distance DOUBLE, leading_signal STRING, leading_z DOUBLE, is_unusual BOOLEAN")
+    def judge(departures: pd.Series, ordinary: pd.Series, pair_counts: pd.Series, scatters: pd.Series) -> pd.DataFrame:
         departure = np.stack(departures).astype(float)
-        counts, scatter = _symmetric(np.stack(pair_counts)), _symmetric(np.stack(scatters))
-        others = np.einsum("nii->ni", counts) - 1
-        used = ~np.isnan(departure) & (others >= MIN_OTHER_MORNINGS)
-
-        # Take the morning out of its own normal, or an extreme one would hide behind the spread it causes.
-        departure = np.where(used, departure, 0.0) * np.sqrt(1 + 1 / np.maximum(others, 1))
-        covariance = (scatter - _outer(departure) + PRIOR_MORNINGS * pooled) / (counts - 2 + PRIOR_MORNINGS)
+        measured = ~np.isnan(departure)
+        in_own_normal = measured & ordinary.to_numpy()[:, None]
+        counts = _symmetric(np.stack(pair_counts)) - _outer(in_own_normal)
+        others = np.einsum("nii->ni", counts)
+        used = measured & (others >= MIN_OTHER_MORNINGS)
+
+        # Take the morning out of its own normal, and allow for the uncertainty of the others' mean.
+        inflation = np.sqrt(1 + 1 / np.maximum(others, 1))
+        departure = np.where(used, departure, 0.0) * np.where(in_own_normal, inflation, 1 / inflation)
+        scatter = _symmetric(np.stack(scatters)) - _outer(departure * in_own_normal)
+        covariance = (scatter + PRIOR_MORNINGS * pooled) / (counts - 1 + PRIOR_MORNINGS)
         spread = np.sqrt(np.maximum(np.einsum("nii->ni", covariance), _MIN_VARIANCE))
         z = departure / spread
         correlation = np.where(_outer(used), covariance / _outer(spread), np.eye(len(SIGNALS)))
@@ -95,16 +109,16 @@ def _judge(pooled: np.ndarray):
         # Covariances over different subsets of mornings need not fit together; the floor keeps them usable.
         eigenvalues, axes = np.linalg.eigh(correlation)
         squared = (np.einsum("nij,ni->nj", axes, z) ** 2 / np.maximum(eigenvalues, _MIN_EIGENVALUE)).sum(axis=1)
+        # Hotelling's correction widens the limit for a covariance that is only estimated.
+        limit, freedom = _CHI_SQUARED_LIMITS[used.sum(axis=1) - 1], others.max(axis=1) - 1 + PRIOR_MORNINGS
+        limit = limit * (1 + (limit + used.sum(axis=1)) / (2 * freedom))
         leading = np.abs(z).argmax(axis=1)
-        verdicts = pd.DataFrame(
-            {
-                "signals_used": used.sum(axis=1),
-                "distance": np.sqrt(squared),
-                "leading_signal": np.array(list(SIGNALS))[leading],
-                "leading_z": z[np.arange(len(z)), leading],
-            }
-        )
-        verdicts.loc[~used.any(axis=1), ["distance", "leading_signal", "leading_z"]] = None
-        return verdicts
+        verdicts = {
+            "distance": np.sqrt(squared),
+            "leading_signal": np.array(list(SIGNALS))[leading],
+            "leading_z": z[np.arange(len(z)), leading],
+            "is_unusual": pd.array(squared > limit, "boolean"),
+        }
+        return pd.DataFrame(verdicts).where(pd.Series(used.any(axis=1)), axis=0).assign(signals_used=used.sum(axis=1))
 
     return judge

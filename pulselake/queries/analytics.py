@@ -11,8 +11,7 @@ from pulselake.analytics.sleep_patterns import cluster_nights
 from pulselake.analytics.sport_classifier import classify_sports
 from pulselake.analytics.unusual_mornings import unusual_mornings
 from pulselake.models import marts
-from pulselake.queries.labs import parsed_observations
-from pulselake.queries.marts import mart_rows
+from pulselake.queries.shared import mart_rows, parsed_observations
 from pulselake.sources.fhir import OBSERVATIONS, PATIENTS
 from pulselake.sources.landing import Landing
 from pulselake.sources.pages import scan_pages
@@ -47,7 +46,8 @@ def recovery_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sleep, workouts and vitals side by side, per user and day."""
     landing = Landing(spark, data_dir)
-    return days.daily_summary(*[mart_rows(landing, mart) for mart in (marts.SLEEP_SESSIONS, marts.WORKOUTS, marts.VITALS)])
+    contents = [mart_rows(landing, mart) for mart in (marts.SLEEP_SESSIONS, marts.WORKOUTS, marts.VITALS)]
+    return days.daily_summary(*contents)
 
 
 def cycle_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,8 @@ def workout_relative_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each workout's share of the maximum heart rate and energy per kilogram, by the measurement known then."""
     landing = Landing(spark, data_dir)
     workouts = landing.current(WORKOUTS, ["record.score.average_heart_rate AS exact_heart_rate"])
-    return training.relative_intensity(workouts, landing.deliveries(BODY, ["record.max_heart_rate AS exact_heart_rate"]))
+    measurements = landing.deliveries(BODY, ["record.max_heart_rate AS exact_heart_rate"])
+    return training.relative_intensity(workouts, measurements)
 
 
 def weekly_training_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +154,7 @@ def report_code_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 def recovery_score_model(spark: SparkSession, data_dir: str, test_from: datetime = HELD_OUT_FROM) -> DataFrame:
     """Each recovery score beside its prediction from sleep and earlier strain. The held-out error is logged."""
     landing = Landing(spark, data_dir)
-    forecast = predict_recovery(landing.current(RECOVERIES), landing.current(SLEEPS), landing.current(CYCLES), test_from)
+    forecast = predict_recovery(*map(landing.current, (RECOVERIES, SLEEPS, CYCLES)), test_from)
     logger.info("held-out RMSE %s, against %s for the training mean", forecast.test_rmse, forecast.baseline_rmse)
     return forecast.predictions
 

@@ -29,7 +29,8 @@ LATEST_LOG_ROW = """
 SELECT account_id, resource, page_id, fetched_at, http_status,
     row_number() OVER (ORDER BY fetched_at DESC, batch_no DESC, page_id DESC) = 1 AS is_newest
 FROM api_pages
-QUALIFY row_number() OVER (PARTITION BY account_id, resource ORDER BY fetched_at DESC, batch_no DESC, page_id DESC) = 1"""
+QUALIFY row_number() OVER (
+    PARTITION BY account_id, resource ORDER BY fetched_at DESC, batch_no DESC, page_id DESC) = 1"""
 
 ORPHAN_LINK_AUDIT = f"""
 WITH links AS (
@@ -89,7 +90,8 @@ WHERE user_id IS NOT NULL AND day IS NOT NULL"""
 
 CYCLE_FACTS = f"""
 SELECT c.id AS cycle_id, c.user_id, c.start_time, c.score.strain, r.score.recovery_score,
-    r.score.hrv_rmssd_milli AS hrv_rmssd, s.id AS main_sleep_id, s.score.sleep_efficiency_percentage AS sleep_efficiency,
+    r.score.hrv_rmssd_milli AS hrv_rmssd, s.id AS main_sleep_id,
+    s.score.sleep_efficiency_percentage AS sleep_efficiency,
     (SELECT count(*) FROM {CURRENT_SLEEPS} n WHERE n.nap AND n.cycle_id = c.id) AS nap_count
 FROM {CURRENT_CYCLES} c
 LEFT JOIN {CURRENT_RECOVERIES} r ON r.cycle_id = c.id
@@ -130,7 +132,8 @@ SELECT ['week_sport', 'week', 'sport', 'total'][grouping(week_start, sport) + 1]
     sum(coalesce(score.kilojoule, 0) / 4.184) AS calories, sum(coalesce(score.distance_meter, 0) / 1000) AS distance_km,
     sum(coalesce(score.zone_durations.zone_four_milli, 0) + coalesce(score.zone_durations.zone_five_milli, 0)) / 60000
         AS hard_minutes
-FROM (SELECT *, {week("start_time")} AS week_start, {_SPORT} AS sport FROM {CURRENT_WORKOUTS} WHERE start_time IS NOT NULL)
+FROM (SELECT *, {week("start_time")} AS week_start, {_SPORT} AS sport
+    FROM {CURRENT_WORKOUTS} WHERE start_time IS NOT NULL)
 GROUP BY CUBE (week_start, sport) HAVING count(*) > 0"""
 
 PERSONAL_BESTS = f"""
@@ -190,16 +193,20 @@ compared AS (
     SELECT d.*, count(b.value)::INT AS baseline_days,
         CASE WHEN count(b.value) >= 7 THEN {_denoised("avg(b.value)")} END AS baseline_mean,
         CASE WHEN count(b.value) >= 7 THEN {_denoised("stddev_samp(b.value)")} END AS baseline_sd
-    FROM daily d LEFT JOIN daily b ON b.user_id = d.user_id AND b.metric = d.metric AND b.day BETWEEN d.day - 28 AND d.day - 1
+    FROM daily d
+    LEFT JOIN daily b ON b.user_id = d.user_id AND b.metric = d.metric AND b.day BETWEEN d.day - 28 AND d.day - 1
     GROUP BY ALL)
 SELECT *, {_denoised("(value - baseline_mean) / nullif(baseline_sd, 0)")} AS z_score FROM compared"""
 
 STRAIN_RECOVERY_CORRELATION = f"""
 WITH followed AS (
-    SELECT user_id, score.strain, start_time, lead(id) OVER in_order AS cycle_id, lead(start_time) OVER in_order AS next_start
-    FROM {CURRENT_CYCLES} WHERE start_time IS NOT NULL WINDOW in_order AS (PARTITION BY user_id ORDER BY start_time, id)),
+    SELECT user_id, score.strain, start_time,
+        lead(id) OVER in_order AS cycle_id, lead(start_time) OVER in_order AS next_start
+    FROM {CURRENT_CYCLES} WHERE start_time IS NOT NULL
+    WINDOW in_order AS (PARTITION BY user_id ORDER BY start_time, id)),
 paired AS (
-    SELECT c.user_id, strain, r.score.recovery_score AS recovery FROM followed c JOIN {CURRENT_RECOVERIES} r USING (cycle_id)
+    SELECT c.user_id, strain, r.score.recovery_score AS recovery
+    FROM followed c JOIN {CURRENT_RECOVERIES} r USING (cycle_id)
     WHERE next_start <= start_time + INTERVAL 36 HOURS AND strain + recovery IS NOT NULL),
 measured AS (
     SELECT user_id, count(*) AS pairs, avg(strain) AS mean_strain, avg(recovery) AS mean_recovery,
@@ -223,7 +230,8 @@ FROM (
 GROUP BY ALL"""
 
 LAB_TRENDS = f"""
-SELECT id, patient_id, code, unit, effective_datetime AS collected_at, value_num, row_number() OVER series::INT AS result_no,
+SELECT id, patient_id, code, unit, effective_datetime AS collected_at, value_num,
+    row_number() OVER series::INT AS result_no,
     value_num - lag(value_num) OVER series AS value_change,
     ({day("effective_datetime")} - lag({day("effective_datetime")}) OVER series)::INT AS days_since,
     lead(id) OVER series IS NULL AS is_latest
@@ -235,7 +243,8 @@ LAB_VITALS_CONTEXT = f"""
 WITH links AS (
     SELECT id AS patient_id, min(user_id) AS user_id
     FROM {patient_addresses(CURRENT_PATIENTS)} JOIN {CURRENT_PROFILES} ON lower(trim(email, ' ')) = address GROUP BY id)
-SELECT id, patient_id, links.user_id, code, effective_datetime AS collected_at, value_num, count(cycle_id) AS recoveries,
+SELECT id, patient_id, links.user_id, code, effective_datetime AS collected_at, value_num,
+    count(cycle_id) AS recoveries,
     avg(score.resting_heart_rate) AS mean_resting_hr, avg(score.hrv_rmssd_milli) AS mean_hrv,
     avg(score.recovery_score) AS mean_recovery
 FROM {CURRENT_OBSERVATIONS} JOIN links USING (patient_id)
@@ -244,7 +253,8 @@ LEFT JOIN {CURRENT_RECOVERIES} r ON r.user_id = links.user_id
 WHERE effective_datetime IS NOT NULL GROUP BY ALL"""
 
 REPORT_CODE_MAPPING = f"""
-WITH names AS (SELECT lower(trim(test_name, ' ')) AS name, count(*) AS report_rows FROM {PARSED_OBSERVATIONS} GROUP BY ALL),
+WITH names AS (
+    SELECT lower(trim(test_name, ' ')) AS name, count(*) AS report_rows FROM {PARSED_OBSERVATIONS} GROUP BY ALL),
 votes AS (
     SELECT lower(trim(code_display, ' ')) AS name, code, count(*) AS support
     FROM {CURRENT_OBSERVATIONS} WHERE code IS NOT NULL GROUP BY ALL)

@@ -13,36 +13,20 @@ from pulselake.operators.frames import union_labelled
 from pulselake.plans.canonical import (
     CANONICAL_RESOURCES,
     WEARABLE_RESOURCES,
-    all_sightings,
     dispatch,
     foreign_key_violations,
     load_canonical,
     mixed_feed,
 )
-from pulselake.plans.identity import import_identities, register_users
-from pulselake.sources.fhir import OBSERVATIONS, PATIENTS
+from pulselake.queries.shared import resolved_identities, warehouse_with_known_users
+from pulselake.sources.fhir import PATIENTS
 from pulselake.sources.landing import Landing
-from pulselake.sources.resource import Resource
 from pulselake.sources.wearable import PROFILE, SLEEPS
 from pulselake.storage.warehouse import Warehouse
 
 _OWNER = (*SOURCE_USER, "internal_user_id")
 
 
-def warehouse_with_known_users(landing: Landing) -> Warehouse:
-    """A new warehouse whose identity table starts from the landed `known_identities`."""
-    warehouse = Warehouse.in_scratch(landing.spark)
-    import_identities(warehouse, landing.table("known_identities"))
-    return warehouse
-
-
-def resolved_identities(landing: Landing, resources: Sequence[Resource]) -> DataFrame:
-    """The identity table after registering everyone who appears in the resources."""
-    warehouse = warehouse_with_known_users(landing)
-    register_users(warehouse, all_sightings({resource: landing.decoded(resource) for resource in resources}))
-    return warehouse.table(IDENTITIES).read()
-
-
 def _loaded(landing: Landing, facts: Sequence[canonical.Fact]) -> Warehouse:
     warehouse = warehouse_with_known_users(landing)
     resources = {resource for fact in facts for resource in fact.contributors}

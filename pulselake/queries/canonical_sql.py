@@ -7,6 +7,7 @@ from pulselake.queries.shared_sql import (
     READABLE_OBSERVATIONS,
     RECOVERY_DELIVERIES,
     SLEEP_DELIVERIES,
+    VITAL_MEMBERS,
     WORKOUT_DELIVERIES,
     first_arrivals,
     five_vitals,
@@ -49,7 +50,8 @@ LAST_ATTRIBUTES = """(
     SELECT user_id::VARCHAR AS source_user_id,
         arg_max(COLUMNS('^(email|first_name|last_name)$'), [batch_no, seq])
     FROM profile_records WHERE user_id IS NOT NULL GROUP BY user_id)"""
-MERGED_ATTRIBUTES = ", ".join(f"coalesce(p.{name}, known.{name}) AS {name}" for name in ("email", "first_name", "last_name"))
+MERGED_ATTRIBUTES = """coalesce(p.email, known.email) AS email, coalesce(p.first_name, known.first_name) AS first_name,
+    coalesce(p.last_name, known.last_name) AS last_name"""
 
 IDENTITY_ATTRIBUTE_MERGE = f"""
 SELECT source_user_id, {MERGED_ATTRIBUTES},
@@ -112,19 +114,22 @@ ANTI JOIN known_identities USING ({_USER})
 GROUP BY ALL"""
 
 CANONICAL_DISPATCH = f"""
-WITH records AS MATERIALIZED (SELECT *, fetched_at AS received_at FROM {LOADABLE_RECORDS} WHERE resource NOT IN ('cycles', 'body')),
+WITH records AS MATERIALIZED (
+    SELECT *, fetched_at AS received_at FROM {LOADABLE_RECORDS} WHERE resource NOT IN ('cycles', 'body')),
 offers AS (
     SELECT *, (r->>('$.score.' || member))::DOUBLE AS value
     FROM (
-        SELECT *, unnest(if(resource = 'sleeps', ['respiratory_rate'],
-            ['recovery_score', 'resting_heart_rate', 'hrv_rmssd_milli', 'spo2_percentage', 'skin_temp_celsius'])) AS member
+        SELECT *, unnest(if(resource = 'sleeps', ['respiratory_rate'], {VITAL_MEMBERS})) AS member
         FROM records WHERE user_id IS NOT NULL)
     WHERE (resource = 'recoveries' AND value IS NOT NULL) OR (resource = 'sleeps' AND value <> 0 AND {_STORABLE})),
 facts AS (
-    SELECT resource AS kind, {_WEARABLE_USER} FROM {first_arrivals(f"records WHERE {_STORABLE}", "resource, record_key")}
+    SELECT resource AS kind, {_WEARABLE_USER}
+    FROM {first_arrivals(f"records WHERE {_STORABLE}", "resource, record_key")}
     UNION ALL SELECT 'vitals', {_WEARABLE_USER} FROM {first_arrivals("offers", "record_key, member")}
     UNION ALL SELECT 'labs', {_USER} FROM ({_LAB_FACTS})),
-profiles AS (SELECT {_WEARABLE_USER}, r->>'email' AS email FROM {last_arrivals("records WHERE resource = 'profile'", "user_id")})
+profiles AS (
+    SELECT {_WEARABLE_USER}, r->>'email' AS email
+    FROM {last_arrivals("records WHERE resource = 'profile'", "user_id")})
 SELECT {_USER}, users.internal_user_id, coalesce(profiles.email, known.email) AS email,
     count(*) FILTER (kind = 'sleeps') AS sleep_rows, count(*) FILTER (kind = 'workouts') AS workout_rows,
     count(*) FILTER (kind = 'vitals') AS vital_rows, count(*) FILTER (kind = 'labs') AS lab_rows

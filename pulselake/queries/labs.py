@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulselake.models import marts, staging
-from pulselake.operators.merge import first_per_key
 from pulselake.plans import documents
 from pulselake.plans.load import load_feed
-from pulselake.queries import RUN_TIME
-from pulselake.queries.wearable import typed_columns
+from pulselake.queries.shared import distinct_documents, parsed_observations, typed_columns
 from pulselake.sources import reports
 from pulselake.sources.documents import decode_documents, page_texts
 from pulselake.sources.fhir import OBSERVATIONS, PATIENTS
@@ -41,7 +39,8 @@ def content_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     documents.store_documents(warehouse, uploads)
     stored = warehouse.table(documents.DOCUMENTS).read()
     copies = uploads.groupBy("sha256").agg(F.count("*").alias("copies"))
-    return stored.select("sha256", "filename", "patient_id", "uploaded_at", "metadata", "size_bytes").join(copies, "sha256")
+    described = stored.select("sha256", "filename", "patient_id", "uploaded_at", "metadata", "size_bytes")
+    return described.join(copies, "sha256")
 
 
 def pending_documents_topk(spark: SparkSession, data_dir: str, count: int = 50) -> DataFrame:
@@ -82,17 +81,6 @@ def report_result_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.result_lines(pages.select("file_id", "page_no", "text"))
 
 
-def distinct_documents(landing: Landing) -> DataFrame:
-    """Each uploaded content once, as it first came, without storing it."""
-    return first_per_key(landing.uploads(), ["sha256"]).selectExpr("*", "arrival.batch_no")
-
-
-def parsed_observations(landing: Landing, dated: bool = False) -> DataFrame:
-    """The raw observations that ingesting all reports would store."""
-    findings = reports.with_findings(decode_documents(distinct_documents(landing)))
-    return documents.raw_observations(findings, RUN_TIME, dated)
-
-
 def document_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of each page of each distinct document, and one row for each that cannot be decoded."""
     return page_texts(decode_documents(distinct_documents(Landing(spark, data_dir))))

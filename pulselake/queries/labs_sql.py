@@ -36,9 +36,11 @@ def result_lines(files: str) -> str:
     WITH split AS (
         SELECT * EXCLUDE (text), regexp_split_to_array(text, '\r\n|[\n\r\v\x1c-\x1e\x{{85}}\p{{Zl}}\p{{Zp}}]') AS lines
         FROM {_pages(files)}),
-    numbered AS (SELECT * EXCLUDE (lines), unnest(lines) AS line, generate_subscripts(lines, 1)::INT AS line_no FROM split),
+    numbered AS (
+        SELECT * EXCLUDE (lines), unnest(lines) AS line, generate_subscripts(lines, 1)::INT AS line_no FROM split),
     cut AS (
-        SELECT *, regexp_split_to_array(regexp_replace(line, '^{_SPACE}+|{_SPACE}+$', '', 'g'), '{_SPACE}{{2,}}') AS cells
+        SELECT *, regexp_replace(line, '^{_SPACE}+|{_SPACE}+$', '', 'g') AS stripped,
+            regexp_split_to_array(stripped, '{_SPACE}{{2,}}') AS cells
         FROM numbered)
     SELECT *, len(cells)::INT AS cell_count, cells[1] AS test_name, cells[2] AS value_cell, cells[-1] AS range_cell,
         regexp_extract(value_cell, '^[<>]?{_NUMBER}(?:{_SPACE}*([A-Za-z/%\x{{b5}}]+))?(?:{_SPACE}*([HL*!]))?',
@@ -62,7 +64,8 @@ SELECT sha256, filename, patient_id, uploaded_at, coalesce(metadata, '{{}}') AS
 FROM {DOCUMENTS}"""
 
 PENDING_DOCUMENTS_TOPK = f"""
-SELECT row_number() OVER (ORDER BY uploaded_at, sha256)::INT AS queue_position, sha256, filename, patient_id, uploaded_at
+SELECT row_number() OVER (ORDER BY uploaded_at, sha256)::INT AS queue_position,
+    sha256, filename, patient_id, uploaded_at
 FROM {DOCUMENTS} WHERE pages IS NULL OR batch_no > (SELECT min(batch_no) FROM lab_files)
 QUALIFY queue_position <= 50"""
 
@@ -71,7 +74,8 @@ SELECT sha256, page_no, text, false AS failed, NULL::VARCHAR AS error FROM {_pag
 UNION ALL SELECT sha256, 0, NULL, true, 'content is not valid UTF-8' FROM {DOCUMENTS} WHERE pages IS NULL"""
 
 REPORT_RESULT_LINES = f"""
-SELECT file_id, page_no, line_no, line, cell_count, test_name, value_cell, range_cell FROM {result_lines(REPORT_FILES)}"""
+SELECT file_id, page_no, line_no, line, cell_count, test_name, value_cell, range_cell
+FROM {result_lines(REPORT_FILES)}"""
 
 LAB_PARSE_DRY_RUN = f"SELECT file_id, page_no, line_no, test_name, {_RESULT_VALUES} FROM {result_lines(REPORT_FILES)}"
 
@@ -118,6 +122,7 @@ WITH stamps AS (
 dated AS (
     SELECT * REPLACE (
         test_name AS code,
-        CASE WHEN clock < ' 24' THEN try_cast(stamp['day'] || clock || ':00+00' AS TIMESTAMPTZ) END AS effective_datetime)
+        CASE WHEN clock < ' 24' THEN try_cast(stamp['day'] || clock || ':00+00' AS TIMESTAMPTZ) END
+            AS effective_datetime)
     FROM {PARSED_OBSERVATIONS} JOIN stamps USING (sha256))
 SELECT * EXCLUDE (test_name) FROM (SELECT id, {LAB_RESULT_COLUMNS} FROM dated)"""

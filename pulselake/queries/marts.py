@@ -12,15 +12,11 @@ from pulselake.operators.incremental import MarkPolicy
 from pulselake.operators.merge import upsert_latest
 from pulselake.plans.marts import check_report, update_mart
 from pulselake.queries import RUN_TIME
+from pulselake.queries.shared import mart_rows
 from pulselake.sources.landing import Landing
 from pulselake.storage.warehouse import Warehouse
 
 
-def mart_rows(landing: Landing, mart: Mart, run_time: datetime = RUN_TIME) -> DataFrame:
-    """What a full build of a mart holds, without storing it."""
-    return mart.rows(mart.stage(landing.current(mart.source)), run_time)
-
-
 def _build(spark: SparkSession, data_dir: str, mart: Mart, run_time: datetime = RUN_TIME) -> DataFrame:
     warehouse = Warehouse.in_scratch(spark)
     update_mart(warehouse, mart, run_time, raw=Landing(spark, data_dir).current(mart.source))

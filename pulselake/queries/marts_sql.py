@@ -70,8 +70,8 @@ CHECKED_MARTS = {
 
 
 def merged_run_by_run(candidates: str, key: str, time: str, per: str = "1", lookback_days: int = 0) -> str:
-    """The final mart, given every run's candidate rows with the run's number in `run`, as a subquery."""
-    return f"""(
+    """The final mart, given every run's candidate rows with the run's number in `run`."""
+    return f"""
     WITH RECURSIVE candidates AS MATERIALIZED (SELECT *, {per} AS owner FROM {candidates}),
     mart AS (
         SELECT 1::BIGINT AS after_run, c.* FROM (SELECT 1) LEFT JOIN candidates c ON c.run = 1
@@ -87,7 +87,7 @@ def merged_run_by_run(candidates: str, key: str, time: str, per: str = "1", look
             SELECT * REPLACE (after_run + 1 AS after_run) FROM mart ANTI JOIN taken USING ({key})
             WHERE after_run < (SELECT max(run) FROM candidates)))
     SELECT * EXCLUDE (after_run, run, owner) FROM mart
-    WHERE run IS NOT NULL AND after_run = (SELECT max(run) FROM candidates))"""
+    WHERE run IS NOT NULL AND after_run = (SELECT max(run) FROM candidates)"""
 
 
 def _current_per_run(table: str, deliveries: str, key: str) -> str:
@@ -98,9 +98,11 @@ def _current_per_run(table: str, deliveries: str, key: str) -> str:
 
 
 _SLEEPS_PER_RUN = f"""(
-    SELECT run, {SLEEP_SESSION_COLUMNS}, loaded_batch FROM {_current_per_run("sleep_records", SLEEP_DELIVERIES, "id")})"""
+    SELECT run, {SLEEP_SESSION_COLUMNS}, loaded_batch
+    FROM {_current_per_run("sleep_records", SLEEP_DELIVERIES, "id")})"""
 _WORKOUTS_PER_RUN = f"""(
-    SELECT run, {WORKOUT_COLUMNS}, loaded_batch FROM {_current_per_run("workout_records", WORKOUT_DELIVERIES, "id")})"""
+    SELECT run, {WORKOUT_COLUMNS}, loaded_batch
+    FROM {_current_per_run("workout_records", WORKOUT_DELIVERIES, "id")})"""
 _VITALS_PER_RUN = f"""(
     SELECT run, {vital_columns("run_time")}, loaded_batch
     FROM {five_vitals(_current_per_run("recovery_records", RECOVERY_DELIVERIES, "cycle_id"))})"""
@@ -108,12 +110,12 @@ _LAB_RESULTS_PER_RUN = f"""(
     SELECT run, {LAB_RESULT_COLUMNS}, loaded_batch
     FROM {_current_per_run("observation_feed", OBSERVATION_DELIVERIES, "id")})"""
 
-MART_SLEEP_SESSIONS_INCREMENTAL = "SELECT * FROM " + merged_run_by_run(_SLEEPS_PER_RUN, "sleep_id", "start_time")
-MART_WORKOUTS_INCREMENTAL = "SELECT * FROM " + merged_run_by_run(_WORKOUTS_PER_RUN, "workout_id", "start_time")
-MART_VITALS_INCREMENTAL = "SELECT * FROM " + merged_run_by_run(_VITALS_PER_RUN, "vital_key", "measure_time")
-MART_LAB_RESULTS_INCREMENTAL = "SELECT * FROM " + merged_run_by_run(_LAB_RESULTS_PER_RUN, "lab_result_key", "collected_at")
-MART_PER_USER_MARK = "SELECT * FROM " + merged_run_by_run(_SLEEPS_PER_RUN, "sleep_id", "start_time", per="user_id")
-MART_LOOKBACK_MERGE = "SELECT * FROM " + merged_run_by_run(_WORKOUTS_PER_RUN, "workout_id", "start_time", lookback_days=7)
+MART_SLEEP_SESSIONS_INCREMENTAL = merged_run_by_run(_SLEEPS_PER_RUN, "sleep_id", "start_time")
+MART_WORKOUTS_INCREMENTAL = merged_run_by_run(_WORKOUTS_PER_RUN, "workout_id", "start_time")
+MART_VITALS_INCREMENTAL = merged_run_by_run(_VITALS_PER_RUN, "vital_key", "measure_time")
+MART_LAB_RESULTS_INCREMENTAL = merged_run_by_run(_LAB_RESULTS_PER_RUN, "lab_result_key", "collected_at")
+MART_PER_USER_MARK = merged_run_by_run(_SLEEPS_PER_RUN, "sleep_id", "start_time", per="user_id")
+MART_LOOKBACK_MERGE = merged_run_by_run(_WORKOUTS_PER_RUN, "workout_id", "start_time", lookback_days=7)
 
 MART_DRIFT_AUDIT = f"""
 WITH incremental AS MATERIALIZED ({MART_SLEEP_SESSIONS_INCREMENTAL}),

@@ -21,8 +21,7 @@ UNION ALL
 SELECT run, 'vitals', user_id::VARCHAR, concat(user_id, member, {instant_text("measured")}), measured,
     (r->>('$.score.' || member))::DOUBLE AS value
 FROM (
-    SELECT *, coalesce({_CREATED}, {_UPDATED}, run_time) AS measured,
-        unnest(['recovery_score', 'resting_heart_rate', 'hrv_rmssd_milli', 'spo2_percentage', 'skin_temp_celsius']) AS member
+    SELECT *, coalesce({_CREATED}, {_UPDATED}, run_time) AS measured, unnest({shared.VITAL_MEMBERS}) AS member
     FROM stored WHERE resource = 'recoveries')
 WHERE value IS NOT NULL
 UNION ALL
@@ -43,16 +42,18 @@ WITH loads AS MATERIALIZED (
     GROUP BY batch_no),
 stored AS MATERIALIZED (FROM {refreshed_records("loads")} JOIN loads USING (run)),
 parsed AS MATERIALIZED (SELECT o.*, run FROM {PARSED_OBSERVATIONS} o JOIN loads ON o.batch_no <= loads.batch_no)
-SELECT {_CONTROL_TOTALS} FROM {merged_run_by_run(f"({_MART_ENTRIES})", "mart, key", "happened", per="mart")}
+SELECT {_CONTROL_TOTALS} FROM ({merged_run_by_run(f"({_MART_ENTRIES})", "mart, key", "happened", per="mart")})
 GROUP BY ALL"""
 
 BOOTSTRAP_TABLES = """
 SELECT *, if(table_name = 'user_identity', (SELECT count(*) FROM known_identities), 0) AS row_count
 FROM (
     SELECT 'wearable_raw' AS layer,
-        unnest(['user_basic_profile', 'user_body_measurement', 'cycles', 'sleeps', 'recoveries', 'workouts']) AS table_name
+        unnest(['user_basic_profile', 'user_body_measurement', 'cycles', 'sleeps', 'recoveries', 'workouts'])
+            AS table_name
     UNION ALL SELECT 'lab_raw', unnest(['patient', 'observations', 'lab_pdfs'])
-    UNION ALL SELECT 'unified', unnest(['user_identity', 'sleep_sessions', 'workouts', 'biometrics_vitals', 'lab_results']))"""
+    UNION ALL SELECT 'unified',
+        unnest(['user_identity', 'sleep_sessions', 'workouts', 'biometrics_vitals', 'lab_results']))"""
 
 WINDOW_DELETE = f"""
 SELECT * FROM (

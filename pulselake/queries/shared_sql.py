@@ -5,6 +5,7 @@ from pulselake import queries
 RUN_TIME = f"TIMESTAMPTZ '{queries.RUN_TIME}'"
 EPOCH = "TIMESTAMPTZ '1970-01-01 00:00:00+00'"
 COLLECTIONS = "('cycles', 'sleeps', 'recoveries', 'workouts')"
+VITAL_MEMBERS = "['recovery_score', 'resting_heart_rate', 'hrv_rmssd_milli', 'spo2_percentage', 'skin_temp_celsius']"
 
 
 def in_window(instant: str) -> str:

@@ -14,10 +14,8 @@ from pulselake.plans.load import summarise
 from pulselake.plans.marts import update_mart
 from pulselake.plans.wearable import records_in_window
 from pulselake.queries import RUN_TIME, SINCE, UNTIL
-from pulselake.queries.canonical import resolved_identities, warehouse_with_known_users
 from pulselake.queries.labs import report_result_lines
-from pulselake.queries.marts import mart_rows
-from pulselake.queries.wearable import typed_columns
+from pulselake.queries.shared import mart_rows, resolved_identities, typed_columns, warehouse_with_known_users
 from pulselake.sources import reports
 from pulselake.sources.fhir import OBSERVATIONS, PATIENTS
 from pulselake.sources.landing import Landing
@@ -38,7 +36,9 @@ def resource_route(spark: SparkSession, data_dir: str) -> DataFrame:
     return routed.withColumn("table_name", table_name).selectExpr(*_PLACE, "resource", "table_name")
 
 
-def time_window_filter(spark: SparkSession, data_dir: str, since: datetime = SINCE, until: datetime = UNTIL) -> DataFrame:
+def time_window_filter(
+    spark: SparkSession, data_dir: str, since: datetime = SINCE, until: datetime = UNTIL
+) -> DataFrame:
     """The records that a load restricted to a time window takes."""
     passing = records_in_window(Landing(spark, data_dir).table("api_pages"), RESOURCES, since, until)
     return passing.where("is_record").selectExpr(*_PLACE, "resource")

@@ -35,7 +35,8 @@ DECLARED_TABLE_SCAN = "SELECT * FROM known_identities"
 _FIRST_CYCLES = shared.first_arrivals(shared.CYCLE_DELIVERIES, "id")
 
 UPSERT_LATEST = f"""
-SELECT id, c.user_id, c.score_state, c.score.strain AS cycle_strain, f.received_at AS created_at, c.received_at AS updated_at
+SELECT id, c.user_id, c.score_state, c.score.strain AS cycle_strain,
+    f.received_at AS created_at, c.received_at AS updated_at
 FROM {shared.CURRENT_CYCLES} c JOIN {_FIRST_CYCLES} f USING (id)"""
 
 UPSERT_SINGLETON = """
@@ -78,7 +79,8 @@ def _after_first_load(deliveries: str, table: str) -> str:
 HIGH_WATER_FILTER = f"""
 SELECT id AS sleep_id, user_id, start_time FROM {shared.CURRENT_SLEEPS}
 WHERE start_time > (
-    SELECT coalesce(max(start_time), {shared.EPOCH}) FROM {_after_first_load(shared.SLEEP_DELIVERIES, "sleep_records")})"""
+    SELECT coalesce(max(start_time), {shared.EPOCH})
+    FROM {_after_first_load(shared.SLEEP_DELIVERIES, "sleep_records")})"""
 
 INCREMENTAL_MERGE = f"""
 WITH old AS (SELECT {LAB_RESULT_COLUMNS} FROM {_after_first_load(shared.OBSERVATION_DELIVERIES, "observation_feed")}),
@@ -92,7 +94,8 @@ CHECK_NOT_NULL = " UNION ALL ".join(
 )
 
 CHECK_UNIQUE = " UNION ALL ".join(
-    f"SELECT '{mart}' AS mart, {columns[0]} AS mart_key, count(*) AS occurrences FROM ({rows}) GROUP BY 2 HAVING count(*) > 1"
+    f"""SELECT '{mart}' AS mart, {columns[0]} AS mart_key, count(*) AS occurrences
+    FROM ({rows}) GROUP BY mart_key HAVING occurrences > 1"""
     for mart, (rows, columns) in CHECKED_MARTS.items()
 )
 
@@ -107,7 +110,8 @@ CANONICAL_RECOVERY_VITALS = f"SELECT {_VITAL} FROM {VITAL_OFFERS} WHERE resource
 CANONICAL_VITALS_UNION = f"SELECT resource, {_VITAL} FROM {VITAL_OFFERS}"
 
 REPORT_VALUES = f"""
-SELECT file_id, page_no, line_no, value_cell, value_num, value_text, unit, abnormal_flag FROM {result_lines(REPORT_FILES)}"""
+SELECT file_id, page_no, line_no, value_cell, value_num, value_text, unit, abnormal_flag
+FROM {result_lines(REPORT_FILES)}"""
 
 REPORT_RANGES = f"""
 SELECT file_id, page_no, line_no, range_cell, reference_low, reference_high FROM {result_lines(REPORT_FILES)}"""

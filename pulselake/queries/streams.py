@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from pulselake.models.identity import ATTRIBUTES, IDENTITIES, WEARABLE
 from pulselake.plans.documents import DOCUMENTS
-from pulselake.queries.canonical import warehouse_with_known_users
-from pulselake.queries.wearable import stored_records
+from pulselake.queries.shared import stored_records, warehouse_with_known_users
 from pulselake.sources.landing import Landing
 from pulselake.sources.wearable import COLLECTIONS, PROFILE
 from pulselake.storage.scratch import scratch_folder

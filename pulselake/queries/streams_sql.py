@@ -34,7 +34,8 @@ LEFT JOIN {LAST_ATTRIBUTES} p USING (source_user_id)
 WHERE source_system = 'wearable'"""
 
 STREAM_VITALS_MART = f"""
-SELECT * EXCLUDE (source) FROM (SELECT cycle_id, {vital_columns("received_at")} FROM {five_vitals(CURRENT_RECOVERIES)})"""
+SELECT * EXCLUDE (source)
+FROM (SELECT cycle_id, {vital_columns("received_at")} FROM {five_vitals(CURRENT_RECOVERIES)})"""
 
 STREAM_DAILY_WORKOUT_TOTALS = f"""
 SELECT user_id, {day("start_time")} AS day, count(*) AS workouts, sum(score.kilojoule / 4.184) AS calories,

@@ -1,16 +1,16 @@
 """From landed API pages to the raw wearable tables."""
 
-from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulselake.operators.frames import row_counts, union_labelled
+from pulselake.operators.frames import row_counts
 from pulselake.plans.load import QUARANTINE
 from pulselake.plans.wearable import ingest_pages, write_feed
 from pulselake.queries import SINCE, UNTIL
+from pulselake.queries.shared import stored_records, typed_columns
 from pulselake.sources.landing import Landing
 from pulselake.sources.paging import fetch_collections
 from pulselake.sources.resource import ARRIVAL_TYPE, Resource
@@ -20,7 +20,6 @@ from pulselake.sources.wearable import (
     COLLECTION_NAMES,
     COLLECTIONS,
     CYCLES,
-    INTERVALS,
     PROFILE,
     RECOVERIES,
     RESOURCES,
@@ -30,40 +29,6 @@ from pulselake.sources.wearable import (
 from pulselake.storage.scratch import scratch_folder
 from pulselake.storage.warehouse import Warehouse
 
-_MAIN_SCORES = {
-    CYCLES: "cycle_strain",
-    SLEEPS: "sleep_performance_percentage",
-    RECOVERIES: "recovery_score_value",
-    WORKOUTS: "workout_strain",
-}
-
-
-def stored_records(warehouse: Warehouse, resources: Sequence[Resource], *columns: str) -> DataFrame:
-    """Several raw tables as one list: `resource`, `record_key` and the chosen columns that they have in common."""
-    listed = {
-        resource.name: warehouse.table(resource.table)
-        .read()
-        .selectExpr(
-            f"string({resource.key[0]}) AS record_key",
-            "user_id",
-            f"timestamp({'start' if resource in INTERVALS else 'NULL'}) AS start_time",
-            f"string({'score_state' if resource in COLLECTIONS else 'NULL'}) AS score_state",
-            f"double({_MAIN_SCORES.get(resource, 'NULL')}) AS main_score",
-            "arrival.seq AS page_id",
-            "created_at",
-            "updated_at",
-        )
-        for resource in resources
-    }
-    return union_labelled(listed, "resource").select("resource", "record_key", *columns)
-
-
-def typed_columns(resource: Resource) -> list[str]:
-    """SQL for a resource's fields as they are reported: without bookkeeping, and with a flag for the score."""
-    reported = {"start": "start AS start_time", "end": "end AS end_time", "score": "score IS NOT NULL AS has_score"}
-    hidden = ("account_id", "measured_at", "code_text", "emails")
-    return [reported.get(field.name, field.name) for field in resource.fields if field.name not in hidden]
-
 
 def page_envelope_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every good page as JSON, with its place and key, stored by resource."""

@@ -22,7 +22,6 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from pulselake.functions.payloads import evaluated_once, is_json_object, parse_payload
 from pulselake.functions.schemas import struct_type
-from pulselake.functions.text import null_if_empty
 from pulselake.functions.times import parse_instant
 from pulselake.storage.warehouse import TableSpec
 

@@ -20,7 +20,8 @@ def at(text: str) -> datetime:
 
 def arrow_table(ddl: str, rows: list) -> pa.Table:
     schema = to_arrow_schema(struct_type(ddl))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
 
 
 def frame(spark: SparkSession, ddl: str, rows: list) -> DataFrame:

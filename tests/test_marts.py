@@ -65,7 +65,7 @@ def test_an_empty_mart_has_the_epoch_as_its_mark_and_a_repeat_takes_nothing(run)
 def test_a_rebuild_repairs_drift(run, warehouse):
     def drift():
         rebuilt = SLEEP_SESSIONS.model(marts.staging_view(warehouse, SLEEP_SESSIONS))
-        return values(mart_drift(warehouse.table(SLEEP_SESSIONS.table).read(), rebuilt, "sleep_id"), "sleep_id", "drift")
+        return values(mart_drift(warehouse.read("marts.sleep_sessions"), rebuilt, "sleep_id"), "sleep_id", "drift")
 
     run(1, FIRST)
     run(2, [sleep(5, "nobody", 4, 15), sleep(6, "late", 2, 12)])
@@ -84,7 +84,7 @@ def test_the_whole_record_is_kept_and_sql_sees_every_layer(spark, run, warehouse
 def test_failed_checks_are_raised_together_and_change_no_mart(spark, warehouse):
     morning = {"user_id": 1, "created_at": at("2025-09-01T07:00:00.12"), "score": {"resting_heart_rate": 0.0}}
     undated = {"user_id": 1, "score": {"recovery_score": 50.0}}
-    recoveries = [delivery(number, cycle_id=number, **members) for number, members in enumerate([morning, morning, undated])]
+    recoveries = [delivery(n, cycle_id=n, **members) for n, members in enumerate([morning, morning, undated])]
     upsert_latest(warehouse.table(RECOVERIES.table), deliveries(spark, RECOVERIES, recoveries))
     upsert_latest(warehouse.table(SLEEPS.table), deliveries(spark, SLEEPS, [sleep(1, "nobody", None, 2)]))
     marts.update_marts(warehouse, at("2025-10-02"))
@@ -95,4 +95,4 @@ def test_failed_checks_are_raised_together_and_change_no_mart(spark, warehouse):
     assert failed == {("sleep_sessions", "user_id", "not_null", 1), ("vitals", "vital_key", "unique", 1)}
     assert values(marts.failing_keys(warehouse, VITALS)) == [("c01b7fbfb1a18bcdf4d4930ed9721ce6", 2)]
     assert values(marts.failing_rows(warehouse, SLEEP_SESSIONS), "sleep_id") == ["nobody"]
-    assert values(warehouse.table(VITALS.table).read(), "measure_time") == [*[morning["created_at"]] * 2, at("2025-10-02")]
+    assert values(warehouse.read("marts.vitals"), "measure_time") == [*[morning["created_at"]] * 2, at("2025-10-02")]

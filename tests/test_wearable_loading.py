@@ -168,7 +168,7 @@ def test_the_feed_is_stored_by_resource(spark, warehouse, tmp_path):
 
 def test_a_described_source_gets_the_same_validation_upsert_and_report(spark, warehouse):
     def load(*events):
-        rows = frame(spark, "event_id BIGINT, event_type STRING, user_id BIGINT, raw STRING, value DOUBLE", list(events))
+        rows = frame(spark, "event_id BIGINT, event_type STRING, user_id BIGINT, raw STRING, value DOUBLE", events)
         order = "struct(cast(NULL AS TIMESTAMP_NTZ) AS ts, event_id, value) AS arrival"
         feed = json_feed(rows.selectExpr("*", "event_type AS resource", order, "timestamp(NULL) AS received_at"))
         return load_feed(warehouse, feed, [EVENTS])
