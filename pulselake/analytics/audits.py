@@ -30,7 +30,9 @@ def broken_links(cycles: DataFrame, sleeps: DataFrame, recoveries: DataFrame) ->
     def check(records: DataFrame, key: str, pointer: str, targets: DataFrame) -> DataFrame:
         links = records.where(F.isnotnull(pointer)).selectExpr(f"{key} AS record", f"{pointer} AS target", "user_id")
         owners = targets.selectExpr("id AS target", "user_id AS owner", "true AS found")
-        return lookup_join(links, owners, ["target"]).selectExpr(
+        # Pointers that are their record's key cannot be hot, and a plain join reuses the partitioning.
+        joined = links.join(owners, "target", "left") if pointer == key else lookup_join(links, owners, ["target"])
+        return joined.selectExpr(
             "string(record) AS record_key",
             "string(target) AS target_key",
             "user_id",

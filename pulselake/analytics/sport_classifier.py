@@ -1,9 +1,10 @@
 """Suggesting a sport for workouts that lack one."""
 
-import json
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pulselake.functions.text import folded
@@ -18,10 +19,9 @@ _FEATURES = {
     "climb_rate": "ln(workout_altitude_gain_meter * 3600 / seconds + 1)",
 }
 _MIN_VARIANCE = 0.01
-# Sport names are free text. A name is a sport of its own only among this many commonest, which
-# bounds the model's size; every workout is still given a prediction.
+# Sport names are free text. Only this many of the commonest are suggested, which bounds the model's
+# size; every workout is still given a prediction.
 VOCABULARY_SIZE = 1_000
-_MODEL_TYPE = "ARRAY<STRUCT<sport: STRING, size: BIGINT, stats: ARRAY<STRUCT<n: BIGINT, mean: DOUBLE, var: DOUBLE>>>>"
 
 
 @dataclass(frozen=True)
@@ -40,49 +40,44 @@ def classify_sports(workouts: DataFrame) -> SportSuggestions:
     absence of a measurement as evidence: yoga has no distance.
     """
     split = "CASE WHEN sport IS NULL THEN 'unlabelled' WHEN id RLIKE '^[012]' THEN 'test' ELSE 'train' END"
+    features = [f"{sql} AS {name}" for name, sql in _FEATURES.items()]
     examples = Scratch(workouts.sparkSession).keep(
         workouts.where("end > start")
         .withColumns({"sport": folded("sport_name"), "seconds": elapsed_micros("start", "end") / 1e6})
-        .selectExpr("id AS workout_id", "sport", f"{split} AS split", f"array({', '.join(_FEATURES.values())}) AS x")
+        .selectExpr("id AS workout_id", "sport", f"{split} AS split", *features)
     )
-    sports = _fit(examples.where("split = 'train'"))
-    predictions = examples.withColumn("predicted_sport", _likeliest(sports)).drop("x")
-    commonest = F.lit(sports[0]["sport"] if sports else None)
+    sports = _moments(examples.where("split = 'train'"))
+    prediction = _likeliest(sports) if sports else F.expr("string(NULL)")
+    predictions = examples.withColumn("predicted_sport", prediction).drop(*_FEATURES)
+    commonest = F.lit(sports[0].sport if sports else None)
     hits = [F.avg((F.col("sport") == guess).cast("int")) for guess in (F.col("predicted_sport"), commonest)]
     return SportSuggestions(predictions, *predictions.where("split = 'test'").agg(*hits).first())
 
 
-def _fit(training: DataFrame) -> list[dict]:
+def _moments(training: DataFrame) -> list[Row]:
     """Per sport, commonest first: its size and each feature's count, mean and variance."""
-    features = [f"x[{number}]" for number in range(len(_FEATURES))]
-    stats = [F.expr(f"struct(count({x}) AS n, avg({x}) AS mean, var_pop({x}) AS var)") for x in features]
-    per_sport = training.groupBy("sport").agg(F.count("*").alias("size"), F.array(*stats).alias("stats"))
-    sports = [row.asDict(True) for row in per_sport.orderBy(F.desc("size"), "sport").limit(VOCABULARY_SIZE).collect()]
-    for feature in zip(*[sport["stats"] for sport in sports]):
-        _smooth(feature)
-    return sports
-
-
-def _smooth(feature: tuple[dict, ...]) -> None:
-    """Lend each sport one observation of the pooled spread, so that a rare sport is not overconfident."""
-    measured = [stat for stat in feature if stat["n"]]
-    total = sum(stat["n"] for stat in measured) or 1
-    pooled_mean, pooled_var = (sum(stat["n"] * stat[name] for stat in measured) / total for name in ("mean", "var"))
-    for stat in feature:
-        stat["mean"] = stat["mean"] if stat["n"] else pooled_mean
-        stat["var"] = (stat["n"] * (stat["var"] or 0.0) + pooled_var) / (stat["n"] + 1) + _MIN_VARIANCE
-
-
-def _likeliest(sports: list[dict]) -> Column:
-    def log_posterior(sport: Column) -> Column:
-        def log_likelihood(value: Column, stat: Column) -> Column:
-            presence = (stat["n"] + 1) / (sport["size"] + 2)
-            density = -(F.log(stat["var"]) + (value - stat["mean"]) ** 2 / stat["var"]) / 2
-            return F.coalesce(F.log(presence) + density, F.log(1 - presence))
-
-        evidence = F.zip_with("x", sport["stats"], log_likelihood)
-        total = F.aggregate(evidence, F.log(sport["size"]), lambda so_far, term: so_far + term)
-        return F.struct(total.alias("score"), sport["sport"].alias("sport"))
-
-    model = F.from_json(F.lit(json.dumps(sports)), _MODEL_TYPE)
-    return F.array_max(F.transform(model, log_posterior))["sport"]
+    moments = {"counts": F.count, "means": F.avg, "variances": F.var_pop}
+    per_sport = training.groupBy("sport").agg(
+        F.count("*").alias("size"),
+        *[F.array(*[F.zeroifnull(moment(x)) for x in _FEATURES]).alias(name) for name, moment in moments.items()],
+    )
+    return per_sport.orderBy(F.desc("size"), "sport").limit(VOCABULARY_SIZE).collect()
+
+
+def _likeliest(sports: list[Row]) -> Column:
+    names, sizes, counts, means, variances = map(np.array, zip(*sports))
+    # Each sport borrows one observation of the pooled spread, so that a rare one is not overconfident.
+    shares = counts / np.maximum(counts.sum(axis=0), 1)
+    means = np.where(counts > 0, means, (shares * means).sum(axis=0))
+    variances = (counts * variances + (shares * variances).sum(axis=0)) / (counts + 1) + _MIN_VARIANCE
+    presence = (counts + 1) / (sizes[:, None] + 2)
+
+    @F.pandas_udf("string")
+    def likeliest(features: pd.DataFrame) -> pd.Series:
+        scores = np.log(sizes)
+        for value, mean, variance, present in zip(features.to_numpy(float).T, means.T, variances.T, presence.T):
+            density = -(np.log(variance) + (value[:, None] - mean) ** 2 / variance) / 2
+            scores = scores + np.where(np.isnan(density), np.log(1 - present), np.log(present) + density)
+        return pd.Series(names[scores.argmax(axis=1)])
+
+    return likeliest(F.struct(*_FEATURES))

@@ -116,13 +116,24 @@ class Mart:
         """The stored mart, whose columns come from the model."""
         return TableSpec(f"marts.{self.name}", (self.key,), unique=not self.hashed_key, sort_by=(self.time_column,))
 
-    def rows(self, staged: DataFrame, run_time: datetime) -> DataFrame:
-        """The mart's rows for a staging view."""
-        if self.undated_at_run_time:
-            # Unlike `coalesce`, two branches let a filter on the time reach the scan.
-            undated = staged.where(F.isnull(self.time_column)).withColumn(self.time_column, F.lit(run_time))
-            staged = staged.where(F.isnotnull(self.time_column)).unionByName(undated)
-        return self.model(staged)
+    @property
+    def view_name(self) -> str:
+        """The name of the staging view in SQL."""
+        return f"staging_{self.source.name}"
+
+    def rows(self, staged: DataFrame, run_time: datetime, for_time_filter: bool = False) -> DataFrame:
+        """The mart's rows for a staging view.
+
+        With `for_time_filter`, undated rows form a branch of their own, so that a later filter on
+        the time reaches the scan. One on a `coalesce` would not.
+        """
+        if not self.undated_at_run_time:
+            return self.model(staged)
+        time = F.col(self.time_column)
+        if not for_time_filter:
+            return self.model(staged.withColumn(self.time_column, F.coalesce(time, F.lit(run_time))))
+        undated = staged.where(time.isNull()).withColumn(self.time_column, F.lit(run_time))
+        return self.model(staged.where(time.isNotNull()).unionByName(undated))
 
 
 SLEEP_SESSIONS = Mart(

@@ -31,7 +31,9 @@ def spread_if_small(payloads: DataFrame, key: str) -> DataFrame:
 
     A scan of more than a few megabytes per core is returned as it is.
     """
+    if payloads.isStreaming:
+        return payloads
     cores = payloads.sparkSession.sparkContext.defaultParallelism
-    size = int(payloads._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    size = int(payloads._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     tasks = min(cores, size // _BYTES_PER_PARSING_TASK)
     return payloads.repartition(tasks, key) if tasks > 2 * (size // _SMALLEST_FILE_SPLIT + 1) else payloads

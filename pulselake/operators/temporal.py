@@ -106,12 +106,14 @@ def trailing_sums(
 
 def _sweep(questions: DataFrame, offers: DataFrame, group: Sequence[str], combine: Mapping) -> DataFrame:
     """Give each question the combined columns of its group's offers whose `_at` is not after its own."""
-    timeline = questions.withColumn("_asks", F.lit(True)).unionByName(offers, allowMissingColumns=True)
+    # A question without a time has no answer. It goes to a group of its own, not into one slice with its like.
+    alone = F.expr("CASE WHEN _at IS NULL THEN xxhash64(*) END")
+    timeline = questions.withColumns({"_asks": F.lit(True), "_alone": alone})
     answered = with_running(
-        timeline,
-        group,
+        timeline.unionByName(offers, allowMissingColumns=True),
+        [*group, "_alone"],
         order=["_at", "_asks"],
         slice_by=F.shiftright("_at", _SLICE_BITS),
         before={name: Running(function, F.col(name)) for name, function in combine.items()},
     )
-    return answered.where("_asks").drop("_asks")
+    return answered.where("_asks").drop("_asks", "_alone")

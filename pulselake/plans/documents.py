@@ -157,7 +157,7 @@ def _after_attempt(findings: DataFrame, run_time: datetime) -> DataFrame:
 
 def dry_run(uploads: DataFrame, decoder: Decoder = text_layer, key: str = "filename") -> DryRun:
     """Parse every upload, copies included, and store nothing. `key` names each file in the results."""
-    pages = page_texts(decode_documents(uploads, decoder), [key, "patient_id"])
+    pages = page_texts(decode_documents(spread_if_small(uploads, key), decoder), [key, "patient_id"])
     results = reports.with_ranges(reports.with_values(reports.result_lines(pages.drop("failed", "error"))))
     failures = pages.where("failed").select(key, "error")
     outcomes = results.selectExpr("false AS failed").unionByName(failures.selectExpr("true AS failed"))

@@ -26,6 +26,7 @@ QUARANTINE = TableSpec(
 )
 LOAD_LOG = TableSpec(
     "meta.load_log",
+    key=("load_id", "resource"),
     columns="""load_id STRING, resource STRING, records_fetched BIGINT, records_loaded BIGINT, bad_pages BIGINT,
         status STRING, error STRING, started_at TIMESTAMP, finished_at TIMESTAMP""",
 )
@@ -69,11 +70,10 @@ def load_routed(
         run_together(spark, [*first, partial(quarantine, warehouse, batch)])
         run_together(spark, [partial(store, resource) for resource in resources if resource in write_last])
 
-        load_id = uuid4().hex
-        stamps = {"load_id": F.lit(load_id), "started_at": F.lit(started_at), "finished_at": F.lit(utc_now())}
+        stamps = {"load_id": F.lit(uuid4().hex), "started_at": F.lit(started_at), "finished_at": F.lit(utc_now())}
         log = warehouse.table(LOAD_LOG)
-        log.append(summarise(batch, resources).withColumns(stamps))
-    return log.read().where(F.col("load_id") == load_id).drop("load_id")
+        log.merge(summarise(batch, resources).withColumns(stamps))
+    return log.read_last_writes().drop("load_id")
 
 
 def quarantine(warehouse: Warehouse, deliveries: DataFrame) -> None:

@@ -34,7 +34,7 @@ def register_views(warehouse: Warehouse) -> None:
     for name in warehouse.table_names():
         warehouse.read(name).createOrReplaceTempView(name.replace(".", "_"))
     for mart in MARTS:
-        staging_view(warehouse, mart).createOrReplaceTempView(f"staging_{mart.source.name}")
+        staging_view(warehouse, mart).createOrReplaceTempView(mart.view_name)
 
 
 def update_mart(
@@ -48,7 +48,8 @@ def update_mart(
 ) -> None:
     """Build a mart the first time; afterwards merge in, by key, the rows beyond its high-water mark.
 
-    Columns that the model has gained join the stored mart, and columns it has lost stay.
+    Columns that the model has gained join the stored mart, and columns it has lost stay. The staging
+    view that the run read remains available to SQL as a temporary view.
 
     Args:
         run_time: The time that undated vitals take; now by default.
@@ -58,14 +59,16 @@ def update_mart(
         stamp: Constant columns to write on this run's rows.
     """
     staged = staging_view(warehouse, mart) if raw is None else mart.stage(raw)
-    rows = mart.rows(staged, run_time or utc_now())
+    staged.createOrReplaceTempView(mart.view_name)
+    table = warehouse.table(mart.table)
+    incremental = table.exists() and not rebuild
+    rows = mart.rows(staged, run_time or utc_now(), for_time_filter=incremental)
     if stamp:
         rows = rows.withColumns({name: F.lit(value) for name, value in stamp.items()})
-    table = warehouse.table(mart.table)
-    if rebuild or not table.exists():
-        table.replace(rows)
-    else:
+    if incremental:
         table.merge(policy.new_rows(rows, table.read(), mart.time_column))
+    else:
+        table.replace(rows)
 
 
 def update_marts(

@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulselake.functions.payloads import evaluated_once
 from pulselake.functions.times import from_micros, in_window, parse_instant, previous_utc_day, utc_day, utc_now
 from pulselake.operators.frames import union_all
 from pulselake.operators.lookup import lookup_join
@@ -72,7 +73,8 @@ def records_in_window(
         timed = [resource.name for resource in chosen if resource in INTERVALS]
         start = F.coalesce(*[f"{name}_record.start" for name in timed], F.lit(None))
         exempt = ~F.col("is_record") | ~F.col("target").isin(timed)
-        return _routed(pages, chosen).where(exempt | in_window(parse_instant(start), since, until))
+        timed_records = _routed(pages, chosen).withColumn("_start", evaluated_once(parse_instant(start)))
+        return timed_records.where(exempt | in_window(F.col("_start"), since, until)).drop("_start")
 
     parts = []
     if others := [resource for resource in resources if resource is not RECOVERIES]:

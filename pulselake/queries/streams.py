@@ -13,7 +13,7 @@ from pulselake.sources.wearable import COLLECTIONS, PROFILE
 from pulselake.storage.scratch import scratch_folder
 from pulselake.storage.warehouse import Warehouse
 from pulselake.streaming import ingest, marts, monitors
-from pulselake.streaming.files import StreamJob, replay
+from pulselake.streaming.files import StreamJob, replay, state_partition_per_core
 
 
 def _first_load_then_rest(landing: Landing, table: str) -> list[Column]:
@@ -66,7 +66,9 @@ def stream_abnormal_lab_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses and failures per resource and quarter of an hour, kept from the page stream."""
-    return _backfill(Landing(spark, data_dir), "api_pages", monitors.fetch_health).table(monitors.FETCH_HEALTH).read()
+    with state_partition_per_core(spark):
+        warehouse = _backfill(Landing(spark, data_dir), "api_pages", monitors.fetch_health)
+    return warehouse.table(monitors.FETCH_HEALTH).read()
 
 
 def stream_sleep_recovery_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,5 +77,6 @@ def stream_sleep_recovery_pairs(spark: SparkSession, data_dir: str) -> DataFrame
     tables = ["sleep_records", "recovery_records"]
     # Watermarks need the increments in order of time, which the order of loads does not guarantee.
     early = F.col("received_at") <= F.lit(landing.loads(*tables)[0].run_time)
-    replay(landing, tables, [early, ~early], partial(monitors.sleep_recovery_pairs, folder))
+    with state_partition_per_core(spark):
+        replay(landing, tables, [early, ~early], partial(monitors.sleep_recovery_pairs, folder))
     return spark.read.schema(monitors.PAIR_COLUMNS).parquet(folder)

@@ -1,7 +1,7 @@
 """From landed API pages to the raw wearable tables."""
 
+from contextlib import suppress
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ from pulselake.sources.wearable import (
     WORKOUTS,
 )
 from pulselake.storage.scratch import scratch_folder
-from pulselake.storage.warehouse import Warehouse
+from pulselake.storage.warehouse import Table, TableSpec, Warehouse
 
 
 def page_envelope_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,17 +92,25 @@ def daily_window_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_records(warehouse, COLLECTIONS, "user_id", "start_time", "score_state", "page_id")
 
 
+class _Outage(Warehouse):
+    """A warehouse in which two tables cannot be reached, which stops a load with only the others written."""
+
+    def table(self, spec: TableSpec) -> Table:
+        if spec in (SLEEPS.table, WORKOUTS.table):
+            raise InterruptedError(f"{spec.name} cannot be reached")
+        return super().table(spec)
+
+
 def wearable_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load batch by batch, leave the last load half written, then finish it and repeat it."""
+    """A recovery drill: load batch by batch, stop the last load midway, then run it again twice."""
     warehouse = Warehouse.in_scratch(spark)
-    batches = [load.table("api_pages") for load in Landing(spark, data_dir).loads("api_pages")]
-    for pages in batches[:-1]:
+    *earlier, last = [load.table("api_pages") for load in Landing(spark, data_dir).loads("api_pages")]
+    for pages in earlier:
         ingest_pages(warehouse, pages)
-    for pages in batches[-1:]:
-        ingest_pages(warehouse, pages, [PROFILE.name, BODY.name, CYCLES.name])
-        restart = partial(ingest_pages, Warehouse(spark, warehouse.root), pages)
-        restart()
-        restart()
+    with suppress(InterruptedError):
+        ingest_pages(_Outage(spark, warehouse.root), last)
+    for _ in range(2):
+        ingest_pages(Warehouse(spark, warehouse.root), last)
     return stored_records(warehouse, [PROFILE, *COLLECTIONS], "user_id", "page_id", "created_at", "updated_at")
 
 

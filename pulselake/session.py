@@ -1,7 +1,10 @@
 """Spark session settings, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -14,9 +17,18 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streaming state may then outgrow the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
+# By session and setting, the values that `overriding` has to put back.
+_displaced: dict[tuple[SparkSession, str], list[str]] = defaultdict(list)
+_displaced_lock = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without `master`, spark-submit decides."""
@@ -24,6 +36,26 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block, for what Spark offers no per-query option for.
+
+    Blocks of several threads may overlap; the last one to end restores the caller's values.
+    """
+    with _displaced_lock:
+        for name, value in settings.items():
+            _displaced[spark, name].append(spark.conf.get(name))
+            spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _displaced_lock:
+            for name in settings:
+                spark.conf.set(name, _displaced[spark, name].pop())
+                if not _displaced[spark, name]:
+                    del _displaced[spark, name]
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable]) -> list:
     """Submit independent actions at once, so that one's last tasks do not leave the cluster idle.
 

@@ -40,8 +40,6 @@ SCHEMAS = {
         first_name STRING, last_name STRING, first_seen TIMESTAMP, last_seen TIMESTAMP""",
 }
 
-_PAYLOAD_TABLES = ("api_pages", "observation_feed", "patient_feed", "lab_files")
-
 # The landed table that holds each resource's deliveries, apart from those in API pages.
 DELIVERY_TABLES = {
     "profile": "profile_records",
@@ -58,7 +56,7 @@ DELIVERY_TABLES = {
 def payload_feed(rows: DataFrame, resource: Resource) -> DataFrame:
     """The feed of a landed table that has one JSON `payload` per row."""
     name = F.lit(resource.name).alias("resource")
-    return json_feed(rows.select(name, arrival(), "received_at", F.expr("payload AS raw")))
+    return json_feed(spread_if_small(rows, "seq").select(name, arrival(), "received_at", F.expr("payload AS raw")))
 
 
 def decode_landed(rows: DataFrame, resource: Resource) -> DataFrame:
@@ -96,8 +94,6 @@ class Landing:
         """A landed table, read with its declared schema if it has one."""
         reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
         rows = reader.parquet(f"{self.folder}/{name}.parquet")
-        if name in _PAYLOAD_TABLES:
-            rows = spread_if_small(rows, rows.columns[0])
         return rows if self.batch_no is None else rows.where(F.col("batch_no") == self.batch_no)
 
     def uploads(self) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pulselake.functions.payloads import evaluated_once, is_json_object, parse_payload
 from pulselake.functions.times import utc_day
+from pulselake.operators.frames import spread_if_small
 from pulselake.sources.resource import Resource, arrival
 from pulselake.sources.wearable import COLLECTION_NAMES, RESOURCES
 
@@ -39,7 +40,8 @@ def scan_pages(pages: DataFrame, resources: Sequence[Resource] = RESOURCES) -> D
         .otherwise(F.array(page_body()))
     )
     return (
-        pages.where(F.col("resource").isin([resource.name for resource in resources]))
+        spread_if_small(pages, "page_id")
+        .where(F.col("resource").isin([resource.name for resource in resources]))
         .withColumn("reason", evaluated_once(page_problem()))
         .select("*", F.posexplode(contents).alias("position", "raw"))
         .select(

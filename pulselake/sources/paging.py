@@ -16,6 +16,7 @@ from pulselake.functions.payloads import parse_payload
 from pulselake.functions.text import null_if_empty
 from pulselake.functions.times import utc_now
 from pulselake.operators.chains import LINKS_PER_TASK, follow_chains
+from pulselake.operators.frames import spread_if_small
 from pulselake.operators.lookup import lookup_join
 from pulselake.operators.merge import first_per_key
 from pulselake.sources.pages import ENVELOPE, page_body, page_problem
@@ -71,7 +72,8 @@ def fetch_collections(
     """
     pages = source(PageQuery(since, until, min(page_size, MAX_PAGE_SIZE)))
     pages = pages.where(F.col("resource").isin(COLLECTION_NAMES))
-    good = pages.where(F.isnull(page_problem())).withColumn("envelope", parse_payload(page_body(), ENVELOPE))
+    good = spread_if_small(pages, "page_id").where(F.isnull(page_problem()))
+    good = good.withColumn("envelope", parse_payload(page_body(), ENVELOPE))
     scratch = Scratch(pages.sparkSession)
     answers = scratch.keep(_linked_answers(good))
     links = answers.selectExpr("fetch_id AS chain", "page_id AS node", "successor", "is_start")

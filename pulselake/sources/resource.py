@@ -143,12 +143,13 @@ def route(feed: DataFrame, resources: Sequence[Resource]) -> DataFrame:
     """
     target = F.coalesce(*[F.when(resource.claims(), resource.name) for resource in resources])
     own = {resource.name: F.col("target") == resource.name for resource in resources}
-    records = {f"{r.name}_record": r.parse(F.when(own[r.name], _readable_raw())) for r in resources}
+    records = [r.parse(F.when(own[r.name], _readable_raw())).alias(f"{r.name}_record") for r in resources]
     reasons = [F.when(own[r.name], r.first_missing(f"{r.name}_record")) for r in resources]
     return (
         feed.withColumn("target", target)
         .where("target IS NOT NULL")
-        .withColumns(records)
+        .withColumn("_records", evaluated_once(F.struct(*records)))
+        .selectExpr("* EXCEPT (_records)", "_records.*")
         .withColumn("reason", F.coalesce("reason", *reasons))
     )
 

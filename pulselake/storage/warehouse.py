@@ -16,9 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pulselake.functions.schemas import struct_type
+from pulselake.session import overriding
 from pulselake.storage.paths import SharedFolder
 from pulselake.storage.scratch import scratch_folder
 
+# Spark's default timestamp encoding has no statistics, so time filters could skip nothing.
+_TIMESTAMPS_WITH_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -177,9 +181,8 @@ class Table:
         if order := [name for name in self.spec.sort_by if name in rows.columns]:
             rows = rows.sortWithinPartitions(*order)
         folder = f"data-{version.number + 1:010d}-{uuid4().hex[:8]}"
-        # Spark's default timestamp encoding has no statistics, so time filters could skip nothing.
-        rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        rows.write.parquet(f"{self.location}/{folder}")
+        with overriding(rows.sparkSession, _TIMESTAMPS_WITH_STATISTICS):
+            rows.write.parquet(f"{self.location}/{folder}")
         version.schema = StructType(list(known.values())).jsonValue()
         version.folders.append(folder)
 

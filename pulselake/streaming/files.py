@@ -1,21 +1,25 @@
 """Reading landed tables as streams of files."""
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from pulselake.session import run_together
+from pulselake.session import overriding, run_together
 from pulselake.sources.landing import SCHEMAS, Landing
 from pulselake.storage.scratch import scratch_folder
 
 StreamJob = Callable[..., DataStreamWriter]
 
 
-def read_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The Parquet files that appear in `folder`, with the declared schema of the landed `table`."""
-    return spark.readStream.schema(SCHEMAS[table]).parquet(folder)
+def read_stream(spark: SparkSession, folder: str, table: str, **options: str) -> DataFrame:
+    """The Parquet files that appear in `folder`, with the declared schema of the landed `table`.
+
+    `options` go to Spark's file source; `maxBytesPerTrigger` bounds the size of an increment.
+    """
+    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(folder)
 
 
 def catch_up(job: DataStreamWriter, checkpoint: str) -> None:
@@ -23,6 +27,15 @@ def catch_up(job: DataStreamWriter, checkpoint: str) -> None:
     job.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
+def state_partition_per_core(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, a stream that starts on a new checkpoint keeps one partition of state per core.
+
+    Spark never coalesces such partitions and commits each one after every increment, so the
+    generous partition count that suits batch jobs makes a stateful stream crawl.
+    """
+    return overriding(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
+
+
 def replay(landing: Landing, tables: Sequence[str], increments: Sequence[Column], job: StreamJob) -> None:
     """Backfill a streaming job from tables that have already landed.
 
@@ -33,4 +46,5 @@ def replay(landing: Landing, tables: Sequence[str], increments: Sequence[Column]
     for condition in increments:
         writers = {table: landing.table(table).where(condition).write.mode("append") for table in tables}
         run_together(spark, [partial(writer.parquet, f"{inbox}/{table}") for table, writer in writers.items()])
-        catch_up(job(*[read_stream(spark, f"{inbox}/{table}", table) for table in tables]), f"{inbox}/checkpoint")
+        streams = [read_stream(spark, f"{inbox}/{table}", table) for table in tables]
+        catch_up(job(*streams), f"{inbox}/checkpoint")

@@ -67,7 +67,7 @@ def test_versions_are_reduced_before_the_shuffle_and_unused_members_are_not_read
 def test_the_high_water_mark_reaches_the_scan(spark, warehouse, data_dir, mart):
     for load in Landing(spark, data_dir).loads_of(mart.source)[:2]:
         upsert_latest(warehouse.table(mart.source.table), load.deliveries(mart.source))
-    rows = mart.rows(staging_view(warehouse, mart), RUN_TIME)
+    rows = mart.rows(staging_view(warehouse, mart), RUN_TIME, for_time_filter=True)
     taken = MarkPolicy().new_rows(rows, rows.limit(0), mart.time_column)
     assert re.search(rf"PushedFilters: \[[^\]]*GreaterThan\(`?{mart.source.sort_by[0]}", final_plan(taken))
 
@@ -90,6 +90,8 @@ def test_parsing_takes_one_scan_and_stays_in_the_jvm(spark, data_dir, query, shu
 def test_filters_do_not_parse_a_payload_again(spark, data_dir):
     # Once to validate, once to read the members.
     assert final_plan(steps.flatten_observations(spark, data_dir).where("value_num > 0")).count("from_json(") == 2
+    # Three scans validate and split their pages; seven kinds of record are read from them.
+    assert final_plan(steps.time_window_filter(spark, data_dir)).count("from_json(") == 3 * 2 + 7
 
 
 @pytest.mark.parametrize(
