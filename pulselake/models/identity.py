@@ -3,10 +3,14 @@
 Users are never matched by email or name. Equal ids in different systems are different users.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulselake.operators.lookup import lookup_join
+from pulselake.operators.checks import orphans
+from pulselake.operators.frames import union_labelled
+from pulselake.operators.lookup import lookup_join, narrowed_to
 from pulselake.sources.resource import ARRIVAL_TYPE
 from pulselake.storage.warehouse import TableSpec
 
@@ -61,7 +65,7 @@ def merge_sightings(identities: DataFrame, sighted: DataFrame) -> DataFrame:
         keeps_stored = f"seen_{name} IS NULL OR seen_{name}.arrival < {name}_arrival"
         attributes.append(f"if({keeps_stored}, {name}, seen_{name}.value) AS {name}")
         attributes.append(f"greatest({name}_arrival, seen_{name}.arrival) AS {name}_arrival")
-    return seen.join(identities, SOURCE_USER, "left").selectExpr(
+    return seen.join(narrowed_to(identities, sighted, SOURCE_USER), SOURCE_USER, "left").selectExpr(
         *SOURCE_USER,
         "internal_user_id",
         *attributes,
@@ -76,3 +80,11 @@ def merge_sightings(identities: DataFrame, sighted: DataFrame) -> DataFrame:
 def attach_identity(facts: DataFrame, identities: DataFrame) -> DataFrame:
     """Add `internal_user_id` to rows that name a source user; null for an unregistered one."""
     return lookup_join(facts, identities.select(*SOURCE_USER, "internal_user_id"), SOURCE_USER)
+
+
+def orphaned_facts(facts: Mapping[str, DataFrame], identities: DataFrame) -> DataFrame:
+    """Per named fact table and source user, the number of rows whose internal id is not among `identities`."""
+    owner = ["internal_user_id", *SOURCE_USER]
+    owners = union_labelled({name: rows.select(*owner) for name, rows in facts.items()}, "table_name")
+    counted = owners.groupBy("table_name", *owner).agg(F.count("*").alias("orphan_rows"))
+    return orphans(counted, identities, "internal_user_id").drop("internal_user_id")

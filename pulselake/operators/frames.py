@@ -1,4 +1,4 @@
-"""Stacking, counting and spreading frames."""
+"""Stacking, measuring and spreading frames."""
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
@@ -26,6 +26,11 @@ def row_counts(frames: Mapping[str, DataFrame], label: str, count: str) -> DataF
     return union_labelled({name: rows.agg(F.count("*").alias(count)) for name, rows in frames.items()}, label)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of a frame's size, which for a scan comes from the sizes of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread_if_small(payloads: DataFrame, key: str) -> DataFrame:
     """Use more cores for a file scan that is too small for Spark to split, yet slow to parse.
 
@@ -34,6 +39,6 @@ def spread_if_small(payloads: DataFrame, key: str) -> DataFrame:
     if payloads.isStreaming:
         return payloads
     cores = payloads.sparkSession.sparkContext.defaultParallelism
-    size = int(payloads._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    size = estimated_bytes(payloads)
     tasks = min(cores, size // _BYTES_PER_PARSING_TASK)
     return payloads.repartition(tasks, key) if tasks > 2 * (size // _SMALLEST_FILE_SPLIT + 1) else payloads

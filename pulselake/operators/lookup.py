@@ -1,10 +1,12 @@
-"""Joining many rows to one row per key, when a single key may hold a large share of the rows."""
+"""Looking rows up by key, when one key may be hot or one side much smaller than the other."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulselake.operators.frames import estimated_bytes
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join on `key`, with null matching null.
@@ -15,3 +17,17 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     """
     lookup = lookup.withColumn("_lookup_key", F.struct(*key)).drop(*key)
     return rows.join(lookup, F.struct(*key) == F.col("_lookup_key"), how).drop("_lookup_key")
+
+
+def narrowed_to(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """At least those stored rows whose key occurs in `batch`, for joining the batch to them.
+
+    Spark cannot broadcast the outer side of a join, so even a tiny batch would shuffle a whole
+    table. If the batch's keys are within the broadcast threshold and the table is not, they filter
+    the table as it is scanned. Otherwise the table is returned as it is.
+    """
+    threshold = stored.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    keys = batch.select(*key)
+    if estimated_bytes(stored) <= threshold or estimated_bytes(keys) > threshold:
+        return stored
+    return stored.join(keys, list(key), "semi")

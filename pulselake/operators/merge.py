@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulselake.functions.schemas import column_list
+from pulselake.operators.lookup import narrowed_to
 from pulselake.storage.warehouse import Table
 
 _FIRST_DELIVERY = "min(struct(arrival AS first_arrival, received_at AS created_at)) AS _first"
@@ -68,7 +69,7 @@ def upsert_latest(
         carried |= {name: f"coalesce(_stored.{name} + {name}, _stored.{name}, {name})" for name in summed}
         stored = table.read().selectExpr(*key, f"struct(arrival, {column_list(carried)}) AS _stored")
         changes = (
-            changes.join(stored, key, "left")
+            changes.join(narrowed_to(stored, deliveries, key), key, "left")
             .where("_stored IS NULL OR arrival > _stored.arrival")
             .withColumns({name: F.expr(sql) for name, sql in carried.items()})
             .drop("_stored")
@@ -97,7 +98,9 @@ def unseen_rows(table: Table, deliveries: DataFrame, order: Sequence[str] = ("ar
     """The first delivery of each key that the table does not hold yet. Only stored keys are read."""
     key = list(table.spec.key)
     first = first_per_key(deliveries, key, order)
-    return first.join(table.read().select(*key), key, "anti") if table.has_files() else first
+    if not table.has_files():
+        return first
+    return first.join(narrowed_to(table.read().select(*key), deliveries, key), key, "anti")
 
 
 def insert_if_absent(table: Table, deliveries: DataFrame, order: Sequence[str] = ("arrival",)) -> None:

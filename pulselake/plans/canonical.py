@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.models.canonical import FACTS, Fact
-from pulselake.models.identity import IDENTITIES, SOURCE_USER, attach_identity, sightings
-from pulselake.operators.checks import orphans
+from pulselake.models.identity import IDENTITIES, attach_identity, orphaned_facts, sightings
 from pulselake.operators.frames import union_all, union_labelled
 from pulselake.operators.merge import unseen_rows
 from pulselake.plans.identity import register_users
-from pulselake.plans.load import quarantine
+from pulselake.plans.load import quarantine, stage_batch
 from pulselake.session import run_together
 from pulselake.sources.fhir import OBSERVATIONS
 from pulselake.sources.landing import Landing
@@ -32,15 +31,14 @@ def mixed_feed(landing: Landing) -> DataFrame:
     return union_all([scan_pages(landing.table("api_pages"), WEARABLE_RESOURCES), landing.feed(OBSERVATIONS)])
 
 
-def dispatch(warehouse: Warehouse, feed: DataFrame) -> None:
-    """Load a mixed feed of wearable records and lab observations into the five canonical tables."""
+def dispatch(warehouse: Warehouse, feed: DataFrame, resources: Sequence[Resource] = CANONICAL_RESOURCES) -> None:
+    """Load a mixed feed of wearable records and lab observations into the canonical tables, parsing it once."""
     with Scratch(warehouse.spark) as scratch:
-        batch = scratch.keep(route(feed, CANONICAL_RESOURCES), partition_by=["target"])
-        decoded = {resource: share_of(batch, resource).where("reason IS NULL") for resource in WEARABLE_RESOURCES}
+        batch = stage_batch(route(feed, resources), resources, scratch)
         # Observations have rules of their own: one without an id is still a canonical result.
-        decoded[OBSERVATIONS] = share_of(batch, OBSERVATIONS)
-        load_canonical(warehouse, decoded)
-        quarantine(warehouse, batch.where(F.col("target") != OBSERVATIONS.name))
+        usable = F.isnull("reason") | (F.col("target") == OBSERVATIONS.name)
+        load_canonical(warehouse, {resource: share_of(batch.where(usable), resource) for resource in resources})
+        quarantine(warehouse, batch.where(~usable))
 
 
 def all_sightings(decoded: Mapping[Resource, DataFrame]) -> DataFrame:
@@ -78,7 +76,4 @@ def foreign_key_violations(warehouse: Warehouse, identities: DataFrame | None =
     By default the stored identity table is checked; pass a backup to see what restoring it would orphan.
     """
     identities = warehouse.table(IDENTITIES).read() if identities is None else identities
-    owner = ["internal_user_id", *SOURCE_USER]
-    owners = {fact.name: warehouse.table(fact.table).read().select(*owner) for fact in FACTS}
-    counted = union_labelled(owners, "table_name").groupBy("table_name", *owner).agg(F.count("*").alias("orphan_rows"))
-    return orphans(counted, identities, "internal_user_id").drop("internal_user_id")
+    return orphaned_facts({fact.name: warehouse.table(fact.table).read() for fact in FACTS}, identities)

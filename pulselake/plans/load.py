@@ -57,8 +57,7 @@ def load_routed(
     """
     spark, started_at = warehouse.spark, utc_now()
     with Scratch(spark) as scratch:
-        # Every payload is parsed once, and the whole batch is safely read before any table changes.
-        batch = scratch.keep(routed, partition_by=["target"] if len(resources) > 1 else [])
+        batch = stage_batch(routed, resources, scratch)
 
         def store(resource: Resource) -> None:
             table, deliveries = warehouse.table(resource.table), resource.accepted(share_of(batch, resource))
@@ -76,6 +75,11 @@ def load_routed(
     return log.read_last_writes().drop("load_id")
 
 
+def stage_batch(routed: DataFrame, resources: Sequence[Resource], scratch: Scratch) -> DataFrame:
+    """Parse every payload once, and have the whole batch safely read before any table changes."""
+    return scratch.keep(routed, partition_by=["target"] if len(resources) > 1 else [])
+
+
 def quarantine(warehouse: Warehouse, deliveries: DataFrame) -> None:
     """Keep the deliveries that have a `reason`, with their payloads. A replay doubles none."""
     optional = [name for name in ("account_id", "is_record") if name in deliveries.columns]

@@ -1,41 +1,28 @@
 """Identity resolution and the canonical tables."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulselake.analytics.audits import reconcile_sleep_layers
 from pulselake.analytics.people import link_people
 from pulselake.models import canonical
-from pulselake.models.identity import ATTRIBUTES, IDENTITIES, SOURCE_USER, WEARABLE
+from pulselake.models.identity import ATTRIBUTES, IDENTITIES, SOURCE_USER, WEARABLE, attach_identity, orphaned_facts
 from pulselake.operators.frames import union_labelled
-from pulselake.plans.canonical import (
-    CANONICAL_RESOURCES,
-    WEARABLE_RESOURCES,
-    dispatch,
-    foreign_key_violations,
-    load_canonical,
-    mixed_feed,
-)
+from pulselake.operators.merge import first_per_key
+from pulselake.plans.canonical import CANONICAL_RESOURCES, WEARABLE_RESOURCES, dispatch, load_canonical, mixed_feed
 from pulselake.queries.shared import resolved_identities, warehouse_with_known_users
-from pulselake.sources.fhir import PATIENTS
+from pulselake.sources.fhir import OBSERVATIONS, PATIENTS
 from pulselake.sources.landing import Landing
 from pulselake.sources.wearable import PROFILE, SLEEPS
-from pulselake.storage.warehouse import Warehouse
 
 _OWNER = (*SOURCE_USER, "internal_user_id")
 
 
-def _loaded(landing: Landing, facts: Sequence[canonical.Fact]) -> Warehouse:
-    warehouse = warehouse_with_known_users(landing)
-    resources = {resource for fact in facts for resource in fact.contributors}
-    load_canonical(warehouse, {resource: landing.decoded(resource) for resource in resources}, facts)
-    return warehouse
-
-
 def _fact_table(spark: SparkSession, data_dir: str, fact: canonical.Fact) -> DataFrame:
-    return _loaded(Landing(spark, data_dir), [fact]).table(fact.table).read().drop("raw", "created_at")
+    landing = Landing(spark, data_dir)
+    warehouse = warehouse_with_known_users(landing)
+    load_canonical(warehouse, {resource: landing.decoded(resource) for resource in fact.contributors}, [fact])
+    return warehouse.table(fact.table).read().drop("raw", "arrival", "created_at")
 
 
 def identity_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,12 +40,12 @@ def identity_attribute_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canonical_sleep_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sleep's first storable delivery, under its user's internal id."""
-    return _fact_table(spark, data_dir, canonical.SLEEP_SESSIONS).drop("arrival")
+    return _fact_table(spark, data_dir, canonical.SLEEP_SESSIONS)
 
 
 def canonical_workouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each workout's first storable delivery, under its user's internal id."""
-    return _fact_table(spark, data_dir, canonical.WORKOUTS).drop("arrival")
+    return _fact_table(spark, data_dir, canonical.WORKOUTS)
 
 
 def canonical_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +56,11 @@ def canonical_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canonical_lab_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each observation's first delivery, named by its `seq`, under its patient's internal id."""
-    results = _fact_table(spark, data_dir, canonical.LAB_RESULTS)
-    return results.selectExpr("arrival.seq", "* EXCEPT (arrival, result_key)")
+    landing = Landing(spark, data_dir)
+    warehouse = warehouse_with_known_users(landing)
+    dispatch(warehouse, landing.feed(OBSERVATIONS), [OBSERVATIONS])
+    results = warehouse.table(canonical.LAB_RESULTS.table).read()
+    return results.selectExpr("arrival.seq", "* EXCEPT (raw, arrival, created_at, result_key)")
 
 
 def canonical_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +80,13 @@ def canonical_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The canonical facts that would lose their user if the identity table were restored to its first state."""
     landing = Landing(spark, data_dir)
-    return foreign_key_violations(_loaded(landing, canonical.FACTS), landing.table("known_identities"))
+    decoded = {resource: landing.decoded(resource) for resource in CANONICAL_RESOURCES}
+    identities = resolved_identities(landing, CANONICAL_RESOURCES)
+    facts = {
+        fact.name: attach_identity(first_per_key(fact.offers(decoded).where("reason IS NULL"), fact.key), identities)
+        for fact in canonical.FACTS
+    }
+    return orphaned_facts(facts, landing.table("known_identities"))
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

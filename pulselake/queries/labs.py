@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulselake.models import marts, staging
+from pulselake.operators.merge import first_per_key
 from pulselake.plans import documents
 from pulselake.plans.load import load_feed
 from pulselake.queries.shared import distinct_documents, parsed_observations, typed_columns
@@ -45,11 +46,10 @@ def content_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_documents_topk(spark: SparkSession, data_dir: str, count: int = 50) -> DataFrame:
     """The head of the queue when all uploads are stored, but only the first load has been worked off."""
-    warehouse, landing = Warehouse.in_scratch(spark), Landing(spark, data_dir)
-    for first in landing.loads("lab_files")[:1]:
-        documents.ingest_documents(warehouse, first.uploads(), run_time=first.run_time)
-        documents.store_documents(warehouse, landing.uploads().where(F.col("arrival.batch_no") > first.batch_no))
-    return documents.oldest_documents(documents.queued_documents(warehouse), count)
+    landing = Landing(spark, data_dir)
+    stored = first_per_key(decode_documents(landing.uploads()), ["sha256"])
+    untried = F.col("arrival.batch_no") > landing.loads("lab_files")[0].batch_no
+    return documents.oldest_documents(stored.where(untried | F.isnotnull("error")), count)
 
 
 def lab_document_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from pulselake.operators.merge import upsert_latest
 from pulselake.plans.marts import check_report, update_mart
 from pulselake.queries import RUN_TIME
 from pulselake.queries.shared import mart_rows
+from pulselake.session import run_together
 from pulselake.sources.landing import Landing
 from pulselake.storage.warehouse import Warehouse
 
@@ -24,10 +26,16 @@ def _build(spark: SparkSession, data_dir: str, mart: Mart, run_time: datetime =
 
 
 def _update_per_load(warehouse: Warehouse, data_dir: str, mart: Mart, policy: MarkPolicy = MarkPolicy()) -> DataFrame:
-    """After each load, upsert its records into the raw table and update the mart from there."""
+    """After each load, upsert its records into the raw table and update the mart from there.
+
+    A frame keeps the state it was read at, so each update can run beside the next load's upsert.
+    """
+    raw, updates = warehouse.table(mart.source.table), []
     for load in Landing(warehouse.spark, data_dir).loads_of(mart.source):
-        upsert_latest(warehouse.table(mart.source.table), load.deliveries(mart.source))
-        update_mart(warehouse, mart, load.run_time, policy, stamp={"loaded_batch": load.batch_no})
+        run_together(warehouse.spark, [*updates, partial(upsert_latest, raw, load.deliveries(mart.source))])
+        stamp = {"loaded_batch": load.batch_no}
+        updates = [partial(update_mart, warehouse, mart, load.run_time, policy, raw=raw.read(), stamp=stamp)]
+    run_together(warehouse.spark, updates)
     return warehouse.table(mart.table).read().drop("raw")
 
 

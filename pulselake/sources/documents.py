@@ -17,6 +17,9 @@ from pulselake.storage.paths import SharedFolder
 # Maps a column of bytes to STRUCT<pages: ARRAY<STRING>, error: STRING>, exactly one of them null.
 Decoder = Callable[[Column], Column]
 
+# On a mounted folder Hadoop looks for a checksum file beside each file, and fails if the name has a colon.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 def is_report_file(relative_path: Column, size: Column) -> Column:
     """A non-empty '.pdf' that lies directly in its upload folder and is not hidden."""
@@ -66,7 +69,7 @@ def scan_upload_folders(root: str, manifest: DataFrame, levels: int = 1) -> Data
 
 def _binary_files(spark: SparkSession, path: str, **options: str) -> DataFrame:
     literal_path = "".join(f"\\{character}" if character in "\\*?[]{}" else character for character in path)
-    files = spark.read.format("binaryFile").options(**options).load(literal_path)
+    files = spark.read.format("binaryFile").options(**_NO_CHECKSUM_FILES, **options).load(literal_path)
     return files.withColumn("filename", F.substring_index("path", "/", -1))
 
 

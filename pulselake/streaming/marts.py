@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pulselake.analytics.training import daily_totals
 from pulselake.functions.times import utc_day
 from pulselake.models import marts, staging
-from pulselake.operators.lookup import lookup_join
+from pulselake.operators.lookup import lookup_join, narrowed_to
 from pulselake.operators.merge import last_per_key
 from pulselake.sources.landing import decode_landed
 from pulselake.sources.resource import ARRIVAL_TYPE
@@ -86,6 +86,6 @@ def _newer_than(applied: DataFrame, deliveries: DataFrame, key: str) -> DataFram
     """Each key's last delivery, unless a later one is applied, with the applied row as `superseded`."""
     return (
         last_per_key(deliveries, [key])
-        .join(applied.selectExpr(key, "struct(*) AS superseded"), key, "left")
+        .join(narrowed_to(applied, deliveries, [key]).selectExpr(key, "struct(*) AS superseded"), key, "left")
         .where("superseded IS NULL OR arrival > superseded.arrival")
     )

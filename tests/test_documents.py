@@ -71,13 +71,13 @@ def test_pages_keep_blanks_and_failures_are_rows(uploads):
 
 def test_a_folder_scan_finds_only_report_files_directly_in_it(spark, tmp_path):
     folder = tmp_path / "my labs [2025]"
-    names = ["a.pdf", "résumé 100%.pdf", "b.PDF", "c.txt", ".d.pdf", "_e.pdf", "_f=1.pdf", "old/g.pdf", "year=1/h.pdf"]
-    for name in names:
+    names = ["10:30 #1?.pdf", "a%2Fb+c*.pdf", "résumé 100%.pdf"]
+    for name in [*names, "b.PDF", "c.txt", ".d.pdf", "_e.pdf", "_f=1.pdf", "old/g.pdf", "year=1/h.pdf"]:
         (folder / name).parent.mkdir(exist_ok=True)
         (folder / name).write_text(name)
     (folder / "empty.pdf").touch()
     found = values(scan_uploads(spark, str(folder), "p1"), "filename", "patient_id", "metadata", "sha256")
-    assert found == [(name, "p1", "{}", hashlib.sha256(name.encode()).hexdigest()) for name in names[:2]]
+    assert found == [(name, "p1", "{}", hashlib.sha256(name.encode()).hexdigest()) for name in names]
     assert values(scan_uploads(spark, str(folder / "c.txt")), "filename") == ["c.txt"]
 
 

@@ -9,7 +9,7 @@ from pulselake.functions.times import HOUR, time_slice
 from pulselake.models.marts import MARTS
 from pulselake.operators.frames import spread_if_small
 from pulselake.operators.incremental import MarkPolicy
-from pulselake.operators.lookup import lookup_join
+from pulselake.operators.lookup import lookup_join, narrowed_to
 from pulselake.operators.merge import upsert_latest
 from pulselake.operators.ordered import Running, with_running
 from pulselake.plans.marts import staging_view
@@ -57,6 +57,14 @@ def test_a_lookup_of_a_hot_key_is_split(one_third_hot, configure):
     assert "skew=true" in final_plan(lookup_join(one_third_hot, marks, ["user_id"]))
 
 
+def test_a_small_batch_filters_a_large_table_without_a_shuffle(spark):
+    stored = spark.range(2_000_000)
+    narrowed = narrowed_to(stored, spark.range(-1, 2), ["id"])
+    assert values(narrowed) == [0, 1]
+    assert "hashpartitioning" not in final_plan(narrowed)
+    assert narrowed_to(stored, spark.range(10**9), ["id"]) is stored
+
+
 def test_versions_are_reduced_before_the_shuffle_and_unused_members_are_not_read(spark, data_dir):
     plan = final_plan(analytics.personal_bests(spark, data_dir))
     assert len(re.findall(r"WindowGroupLimit.*Partial", plan)) == 2
