@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.functions.text import folded
-from pulselake.models.identity import LAB, WEARABLE
 from pulselake.operators.components import connected_groups
 from pulselake.operators.lookup import lookup_join
+from pulselake.sources.fhir import LAB
+from pulselake.sources.wearable import WEARABLE
 from pulselake.storage.scratch import Scratch
 
 

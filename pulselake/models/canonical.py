@@ -20,7 +20,7 @@ from pulselake.models import staging
 from pulselake.models.identity import SOURCE_USER, with_source_user
 from pulselake.operators.frames import union_labelled
 from pulselake.sources import fhir, wearable
-from pulselake.sources.resource import ARRIVAL_TYPE, UNREADABLE, Resource
+from pulselake.sources.resource import ARRIVAL_TYPE, UNREADABLE, Owner, Resource
 from pulselake.storage.warehouse import TableSpec
 
 _DELIVERY = ("arrival", "received_at")
@@ -28,8 +28,9 @@ _LINEAGE = f"""raw_source_id STRING, source_system STRING, source_user_id STRING
     raw STRING, arrival {ARRIVAL_TYPE}, created_at TIMESTAMP"""
 
 
-def _offers(staged: DataFrame, reason: Column, *columns: Column | str) -> DataFrame:
-    return with_source_user(staged).select(
+def as_offers(staged: DataFrame, owner: Owner, reason: Column, *columns: Column | str) -> DataFrame:
+    """Offers with the given fact columns, from deliveries that name their record in `raw_id`."""
+    return with_source_user(staged, owner).select(
         F.expr("string(raw_id) AS raw_source_id"), *SOURCE_USER, *columns, "raw", *_DELIVERY, reason.alias("reason")
     )
 
@@ -47,8 +48,9 @@ def sleep_minutes() -> dict[str, Column]:
 def sleep_sessions(decoded: DataFrame) -> DataFrame:
     """A session per sleep that has an id, a user and a start."""
     keep = [*_DELIVERY, *staging.STAGE_MILLIS.values()]
-    return _offers(
+    return as_offers(
         staging.stage_sleeps(wearable.SLEEPS.flatten(decoded), keep),
+        wearable.WEARABLE_USER,
         _first_missing(id="raw_id", user_id="user_id", start="start_time"),
         "start_time",
         "end_time",
@@ -62,7 +64,8 @@ def workouts(decoded: DataFrame) -> DataFrame:
     """A row per workout that has an id, a user and a start. Energy stays in kilojoules."""
     staged = staging.stage_workouts(wearable.WORKOUTS.flatten(decoded), _DELIVERY)
     measures = [name for name in staged.columns if name not in ("raw_id", "user_id", "raw", *_DELIVERY)]
-    return _offers(staged, _first_missing(id="raw_id", user_id="user_id", start="start_time"), *measures)
+    reason = _first_missing(id="raw_id", user_id="user_id", start="start_time")
+    return as_offers(staged, wearable.WEARABLE_USER, reason, *measures)
 
 
 def respiratory_vitals(decoded: DataFrame) -> DataFrame:
@@ -84,8 +87,9 @@ def respiratory_vitals(decoded: DataFrame) -> DataFrame:
 def recovery_vitals(decoded: DataFrame) -> DataFrame:
     """Each non-null vital of a recovery, zeros included. An undated recovery takes its delivery time."""
     staged = staging.stage_recoveries(wearable.RECOVERIES.flatten(decoded), _DELIVERY)
-    return _offers(
+    return as_offers(
         staging.unpivot_vitals(staged),
+        wearable.WEARABLE_USER,
         _first_missing(cycle_id="raw_id", user_id="user_id"),
         F.expr("coalesce(measure_time, received_at) AS recorded_at"),
         F.expr("metric AS type"),
@@ -104,8 +108,9 @@ def lab_results(decoded: DataFrame) -> DataFrame:
     no_quantity = """record.valueQuantity IS NULL
         OR (value_num IS NULL AND unit IS NULL AND get_json_object(raw, '$.valueQuantity') = '{}')"""
     test_name = "coalesce(nullif(test_name, ''), record.code.text)"
-    return _offers(
+    return as_offers(
         staging.stage_observations(flattened, [*_DELIVERY, "record", "reason"]),
+        fhir.LAB_PATIENT,
         F.when(F.col("reason") == UNREADABLE, UNREADABLE).otherwise(_first_missing(patient="patient_id")),
         F.expr("coalesce('id:' || raw_id, 'delivery:' || to_json(arrival)) AS result_key"),
         F.expr("code AS loinc_code"),

@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 from pulselake.operators.checks import orphans
 from pulselake.operators.frames import union_labelled
 from pulselake.operators.lookup import lookup_join, narrowed_to
-from pulselake.sources.resource import ARRIVAL_TYPE
+from pulselake.sources.resource import ARRIVAL_TYPE, Owner
 from pulselake.storage.warehouse import TableSpec
 
-WEARABLE = "wearable"
-LAB = "lab"
 SOURCE_USER = ["source_system", "source_user_id"]
 ATTRIBUTES = ("email", "first_name", "last_name")
 
@@ -31,16 +29,15 @@ IDENTITIES = TableSpec(
 )
 
 
-def with_source_user(deliveries: DataFrame) -> DataFrame:
-    """Add `source_system` and `source_user_id` to flattened lab or wearable deliveries."""
-    system, user = (LAB, "patient_id") if "patient_id" in deliveries.columns else (WEARABLE, "user_id")
-    return deliveries.withColumns({"source_system": F.lit(system), "source_user_id": F.col(user).cast("string")})
+def with_source_user(rows: DataFrame, owner: Owner) -> DataFrame:
+    """Add `source_system` and `source_user_id`."""
+    return rows.withColumns({"source_system": F.lit(owner.system), "source_user_id": F.col(owner.field).cast("string")})
 
 
-def sightings(deliveries: DataFrame) -> DataFrame:
+def sightings(deliveries: DataFrame, owner: Owner) -> DataFrame:
     """One row per flattened delivery that names a user, with whatever attributes it carries."""
     attributes = [name if name in deliveries.columns else f"string(NULL) AS {name}" for name in ATTRIBUTES]
-    named = with_source_user(deliveries).where("source_user_id IS NOT NULL")
+    named = with_source_user(deliveries, owner).where("source_user_id IS NOT NULL")
     return named.selectExpr(*SOURCE_USER, "arrival", "received_at", *attributes)
 
 

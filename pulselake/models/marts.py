@@ -12,7 +12,6 @@ from pulselake.functions.text import surrogate_key
 from pulselake.functions.times import elapsed_micros, instant_text
 from pulselake.functions.units import kilocalories, minutes_of_rounded_seconds
 from pulselake.models import staging
-from pulselake.models.identity import WEARABLE
 from pulselake.sources import fhir, wearable
 from pulselake.sources.resource import Resource
 from pulselake.storage.warehouse import TableSpec
@@ -60,7 +59,7 @@ def vitals(staged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         "metric",
         "value",
         "unit",
-        F.lit(WEARABLE).alias("source"),
+        F.lit(wearable.WEARABLE).alias("source"),
         *keep,
     )
 

@@ -43,7 +43,7 @@ def dispatch(warehouse: Warehouse, feed: DataFrame, resources: Sequence[Resource
 
 def all_sightings(decoded: Mapping[Resource, DataFrame]) -> DataFrame:
     """Every mention of a user in the decoded deliveries, even in one that cannot be loaded."""
-    return union_all(sightings(resource.flatten(rows)) for resource, rows in decoded.items())
+    return union_all(sightings(resource.flatten(rows), resource.owner) for resource, rows in decoded.items())
 
 
 def load_canonical(warehouse: Warehouse, decoded: Mapping[Resource, DataFrame], facts: Sequence[Fact] = FACTS) -> None:

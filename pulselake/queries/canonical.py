@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from pulselake.analytics.audits import reconcile_sleep_layers
 from pulselake.analytics.people import link_people
 from pulselake.models import canonical
-from pulselake.models.identity import ATTRIBUTES, IDENTITIES, SOURCE_USER, WEARABLE, attach_identity, orphaned_facts
+from pulselake.models.identity import ATTRIBUTES, IDENTITIES, SOURCE_USER, attach_identity, orphaned_facts
 from pulselake.operators.frames import union_labelled
 from pulselake.operators.merge import first_per_key
 from pulselake.plans.canonical import CANONICAL_RESOURCES, WEARABLE_RESOURCES, dispatch, load_canonical, mixed_feed
 from pulselake.queries.shared import resolved_identities, warehouse_with_known_users
 from pulselake.sources.fhir import OBSERVATIONS, PATIENTS
 from pulselake.sources.landing import Landing
-from pulselake.sources.wearable import PROFILE, SLEEPS
+from pulselake.sources.wearable import PROFILE, SLEEPS, WEARABLE
 
 _OWNER = (*SOURCE_USER, "internal_user_id")
 

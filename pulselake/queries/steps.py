@@ -205,7 +205,7 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 def identity_attach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each workout with its user's internal id, after the workouts' users have been registered."""
     landing = Landing(spark, data_dir)
-    workouts = identity.with_source_user(landing.current(WORKOUTS))
+    workouts = identity.with_source_user(landing.current(WORKOUTS), WORKOUTS.owner)
     attached = identity.attach_identity(workouts, resolved_identities(landing, [WORKOUTS]))
     return attached.selectExpr("id AS workout_id", "source_user_id", "internal_user_id")
 

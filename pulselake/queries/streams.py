@@ -4,12 +4,14 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from pulselake.models.identity import ATTRIBUTES, IDENTITIES, WEARABLE
+from pulselake.models.identity import ATTRIBUTES, IDENTITIES
 from pulselake.plans.documents import DOCUMENTS
 from pulselake.queries.shared import stored_records, warehouse_with_known_users
+from pulselake.sources.documents import landed_uploads
 from pulselake.sources.landing import Landing
-from pulselake.sources.wearable import COLLECTIONS, PROFILE
+from pulselake.sources.wearable import COLLECTIONS, PROFILE, WEARABLE
 from pulselake.storage.scratch import scratch_folder
 from pulselake.storage.warehouse import Warehouse
 from pulselake.streaming import ingest, marts, monitors
@@ -35,7 +37,11 @@ def stream_raw_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_new_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document store after streaming all uploads into it."""
-    stored = _backfill(Landing(spark, data_dir), "lab_files", ingest.new_documents).table(DOCUMENTS).read()
+
+    def job(warehouse: Warehouse, lab_files: DataFrame) -> DataStreamWriter:
+        return ingest.new_documents(warehouse, landed_uploads(lab_files))
+
+    stored = _backfill(Landing(spark, data_dir), "lab_files", job).table(DOCUMENTS).read()
     return stored.selectExpr("sha256", "batch_no AS first_batch", "parsed_at IS NOT NULL AS parsed", "observations")
 
 

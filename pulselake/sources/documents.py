@@ -8,8 +8,9 @@ from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from pulselake.functions.times import utc_now
 from pulselake.storage.paths import SharedFolder
@@ -17,6 +18,7 @@ from pulselake.storage.paths import SharedFolder
 # Maps a column of bytes to STRUCT<pages: ARRAY<STRING>, error: STRING>, exactly one of them null.
 Decoder = Callable[[Column], Column]
 
+_BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 # On a mounted folder Hadoop looks for a checksum file beside each file, and fails if the name has a colon.
 _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
@@ -42,14 +44,22 @@ def scan_uploads(
 ) -> DataFrame:
     """The report files directly in a folder, or one file of any name, as uploads for one patient."""
     target = SharedFolder(spark, path)
-    files = _binary_files(spark, target.location) if target.is_file() else _report_files(spark, target.location, 1)
-    details = {
-        "patient_id": F.lit(patient_id).cast("string"),
-        "metadata": F.lit(metadata).cast("string"),
-        "uploaded_at": F.lit(uploaded_at or utc_now()),
-        "arrival": F.expr("struct(0 AS batch_no, filename)"),
-    }
-    return _as_uploads(files.withColumns(details))
+    if target.is_file():
+        files = _binary_files(spark.read, target.location)
+    else:
+        files = _report_files(spark.read, target.location, depth=1)
+    return _uploads_of(files, patient_id, metadata, F.lit(uploaded_at or utc_now()))
+
+
+def watch_uploads(
+    spark: SparkSession, folder: str, patient_id: str | None = None, metadata: str | None = None
+) -> DataFrame:
+    """The report files that appear directly in a folder, as a stream of uploads for one patient.
+
+    Files must appear whole, as by a rename. Spark goes by path, and misses one that is changed in place.
+    """
+    files = _report_files(spark.readStream, SharedFolder(spark, folder).location, depth=1)
+    return _uploads_of(files, patient_id, metadata, F.col("modificationTime"))
 
 
 def scan_upload_folders(root: str, manifest: DataFrame, levels: int = 1) -> DataFrame:
@@ -60,22 +70,22 @@ def scan_upload_folders(root: str, manifest: DataFrame, levels: int = 1) -> Data
     are found too, with nulls for these.
     """
     spark = manifest.sparkSession
-    files = _report_files(spark, SharedFolder(spark, root).location, depth=levels + 1)
+    files = _report_files(spark.read, SharedFolder(spark, root).location, depth=levels + 1)
     folder = F.substring_index(F.substring_index("path", "/", -levels - 1), "/", levels)
     # Digests are taken before the join, so that a caller who does not need the bytes never shuffles them.
     described = _with_digest(files.withColumn("folder", folder)).join(manifest, ["folder", "filename"], "left")
     return _upload_columns(described.selectExpr("*", "struct(batch_no, file_id) AS arrival"), "file_id")
 
 
-def _binary_files(spark: SparkSession, path: str, **options: str) -> DataFrame:
+def _binary_files(reader: DataFrameReader | DataStreamReader, path: str, **options: str) -> DataFrame:
     literal_path = "".join(f"\\{character}" if character in "\\*?[]{}" else character for character in path)
-    files = spark.read.format("binaryFile").options(**_NO_CHECKSUM_FILES, **options).load(literal_path)
+    files = reader.format("binaryFile").schema(_BINARY_FILE).options(**_NO_CHECKSUM_FILES, **options).load(literal_path)
     return files.withColumn("filename", F.substring_index("path", "/", -1))
 
 
-def _report_files(spark: SparkSession, root: str, depth: int) -> DataFrame:
+def _report_files(reader: DataFrameReader | DataStreamReader, root: str, depth: int) -> DataFrame:
     """A recursive listing cut to one depth; a plain one would take 'a=b' subfolders for partitions."""
-    files = _binary_files(spark, root, recursiveFileLookup="true", pathGlobFilter="*.pdf")
+    files = _binary_files(reader, root, recursiveFileLookup="true", pathGlobFilter="*.pdf")
     at_depth = F.regexp_count("_metadata.file_path", F.lit("/")) == root.rstrip("/").count("/") + depth
     return files.where(at_depth & is_report_file(F.col("filename"), F.col("length")))
 
@@ -102,6 +112,16 @@ def _as_uploads(files: DataFrame, *keep: str) -> DataFrame:
     return _upload_columns(_with_digest(files), *keep)
 
 
+def _uploads_of(files: DataFrame, patient_id: str | None, metadata: str | None, uploaded_at: Column) -> DataFrame:
+    details = {
+        "patient_id": F.lit(patient_id).cast("string"),
+        "metadata": F.lit(metadata).cast("string"),
+        "uploaded_at": uploaded_at,
+        "arrival": F.expr("struct(0 AS batch_no, filename)"),
+    }
+    return _as_uploads(files.withColumns(details))
+
+
 def text_layer(content: Column) -> Column:
     """The default decoder, for documents that are UTF-8 text with form feeds between the pages."""
     text = content.cast("string")

@@ -1,7 +1,9 @@
 """FHIR-like Patient and Observation payloads, and the raw table of each."""
 
-from pulselake.sources.resource import Field, Resource
+from pulselake.sources.resource import Field, Owner, Resource
 
+LAB = "lab"
+LAB_PATIENT = Owner(LAB, "patient_id")
 PATIENT_PREFIX = "Patient/"
 
 PATIENTS = Resource(
@@ -39,6 +41,7 @@ OBSERVATIONS = Resource(
         referenceRange ARRAY<STRUCT<low: STRUCT<value: DOUBLE>, high: STRUCT<value: DOUBLE>>>,
         interpretation STRUCT<coding: ARRAY<STRUCT<code: STRING>>>""",
     table_name="lab_raw.observations",
+    owner=LAB_PATIENT,
     key=("id",),
     required=("id",),
     empty_is_missing=True,

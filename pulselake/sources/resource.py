@@ -53,6 +53,13 @@ class Field(NamedTuple):
     sql: str
 
 
+class Owner(NamedTuple):
+    """The source system that a resource's users belong to, and the field that names one."""
+
+    system: str
+    field: str
+
+
 @dataclass(frozen=True)
 class Resource:
     """All that the loader needs to know about one kind of record.
@@ -70,6 +77,7 @@ class Resource:
             must come in order.
         arrival_type: Type of the feed's `arrival`.
         sort_by: Fields that readers filter on.
+        owner: Whose record it is, for identity resolution.
     """
 
     name: str
@@ -83,6 +91,7 @@ class Resource:
     summed: tuple[str, ...] = ()
     arrival_type: str = ARRIVAL_TYPE
     sort_by: tuple[str, ...] = ()
+    owner: Owner | None = None
 
     @property
     def table(self) -> TableSpec:
@@ -119,10 +128,9 @@ class Resource:
 
     def flatten(self, decoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The fields, `raw`, `arrival` and `received_at` of each delivery, and the columns in `keep`."""
-        declared = struct_type(self.schema)
+        times = [member.name for member in struct_type(self.schema) if member.dataType == TimestampType()]
         found = decoded.schema["record"].dataType
-        as_text = [m.name for m in declared if m.dataType == TimestampType() != found[m.name].dataType]
-        if as_text:
+        if as_text := [name for name in times if found[name].dataType == StringType()]:
             members = [
                 parse_instant(F.col(f"record.{name}")).alias(name) if name in as_text else f"record.{name}"
                 for name in found.names

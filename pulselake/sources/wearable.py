@@ -3,7 +3,10 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pulselake.sources.resource import Field, Resource
+from pulselake.sources.resource import Field, Owner, Resource
+
+WEARABLE = "wearable"
+WEARABLE_USER = Owner(WEARABLE, "user_id")
 
 # The members of each collection's `score` object, as the service names them.
 CYCLE_SCORE = "STRUCT<strain: DOUBLE, kilojoule: DOUBLE, average_heart_rate: DOUBLE, max_heart_rate: DOUBLE>"
@@ -54,6 +57,7 @@ PROFILE = Resource(
     name="profile",
     schema="user_id BIGINT, email STRING, first_name STRING, last_name STRING",
     table_name="wearable_raw.user_basic_profile",
+    owner=WEARABLE_USER,
     key=("user_id",),
     required=("user_id", "email", "first_name", "last_name"),
     fields=(_USER, *_members("", "record", "STRING", "email", "first_name", "last_name")),
@@ -81,6 +85,7 @@ CYCLES = Resource(
     name="cycles",
     schema=f"id BIGINT, user_id BIGINT, start TIMESTAMP, end TIMESTAMP, score_state STRING, score {CYCLE_SCORE}",
     table_name="wearable_raw.cycles",
+    owner=WEARABLE_USER,
     key=("id",),
     required=("id", "user_id"),
     sort_by=("start",),
@@ -100,6 +105,7 @@ SLEEPS = Resource(
     schema=f"""id STRING, cycle_id BIGINT, user_id BIGINT, start TIMESTAMP, end TIMESTAMP, nap BOOLEAN,
         score_state STRING, score {SLEEP_SCORE}""",
     table_name="wearable_raw.sleeps",
+    owner=WEARABLE_USER,
     key=("id",),
     required=("id",),
     sort_by=("start",),
@@ -149,6 +155,7 @@ RECOVERIES = Resource(
     schema=f"""cycle_id BIGINT, sleep_id STRING, user_id BIGINT, created_at TIMESTAMP, updated_at TIMESTAMP,
         score_state STRING, score {RECOVERY_SCORE}""",
     table_name="wearable_raw.recoveries",
+    owner=WEARABLE_USER,
     key=("cycle_id",),
     required=("cycle_id",),
     sort_by=("measured_at",),
@@ -179,6 +186,7 @@ WORKOUTS = Resource(
     schema=f"""id STRING, v1_id BIGINT, user_id BIGINT, sport_name STRING, start TIMESTAMP, end TIMESTAMP,
         score_state STRING, score {WORKOUT_SCORE}""",
     table_name="wearable_raw.workouts",
+    owner=WEARABLE_USER,
     key=("id",),
     required=("id",),
     sort_by=("start",),

@@ -88,12 +88,7 @@ class Table:
         version = self._current()
         rows = self._scan(version, version.folders)
         if version.merges:
-            newer = self._scan(version, version.merges).select(*self.spec.key, "_version")
-            if not self.spec.unique:
-                newer = newer.groupBy(*self.spec.key).agg(F.max("_version").alias("_version"))
-            same_key = " AND ".join(f"stored.`{name}` = newer.`{name}`" for name in self.spec.key)
-            replaced = F.expr(f"{same_key} AND stored._version < newer._version")
-            rows = rows.where("_deleted IS NULL").alias("stored").join(newer.alias("newer"), replaced, "anti")
+            rows = self._without_replaced(rows.where("_deleted IS NULL"), self._scan(version, version.merges))
         return rows.drop("_version", "_deleted")
 
     def read_last_writes(self) -> DataFrame:
@@ -172,6 +167,18 @@ class Table:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*[f"{self.location}/{name}" for name in folders])
 
+    def _without_replaced(self, rows: DataFrame, merged: DataFrame) -> DataFrame:
+        """The rows whose key no later merge has written or deleted. A null key replaces nothing."""
+        key = list(self.spec.key)
+        newer = merged.dropna(subset=key).select(*key, "_version")
+        equal = "stored.`{0}` = newer.`{0}`"
+        if not self.spec.unique:
+            # Such a key may be hot. Comparing structs puts a shuffle under the join, where Spark can split it.
+            newer = newer.groupBy(*key).agg(F.max("_version").alias("_version"))
+            equal = "struct(stored.`{0}`) = struct(newer.`{0}`)"
+        replaced = " AND ".join([*map(equal.format, key), "stored._version < newer._version"])
+        return rows.alias("stored").join(newer.alias("newer"), F.expr(replaced), "anti")
+
     def _write(self, version: _Version, rows: DataFrame) -> None:
         """Write `rows`, cast to the table's types, as a further folder of `version`."""
         known = {column.name: column for column in StructType.fromJson(version.schema)}

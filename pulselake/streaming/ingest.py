@@ -7,7 +7,7 @@ from pulselake.plans.canonical import all_sightings
 from pulselake.plans.documents import ingest_documents
 from pulselake.plans.identity import register_users
 from pulselake.plans.load import load_feed
-from pulselake.sources.documents import Decoder, landed_uploads, text_layer
+from pulselake.sources.documents import Decoder, text_layer
 from pulselake.sources.landing import decode_landed
 from pulselake.sources.pages import scan_pages
 from pulselake.sources.wearable import PROFILE, RESOURCES
@@ -23,13 +23,16 @@ def raw_tables(warehouse: Warehouse, pages: DataFrame) -> DataStreamWriter:
     return pages.writeStream.foreachBatch(load)
 
 
-def new_documents(warehouse: Warehouse, lab_files: DataFrame, decoder: Decoder = text_layer) -> DataStreamWriter:
-    """Store and parse each distinct uploaded report once. One that fails stays queued."""
+def new_documents(warehouse: Warehouse, uploads: DataFrame, decoder: Decoder = text_layer) -> DataStreamWriter:
+    """Store and parse each distinct uploaded report once. One that fails stays queued.
+
+    `uploads` comes from `watch_uploads`, or from `landed_uploads` on a stream of landed files.
+    """
 
     def load(increment: DataFrame, _: int) -> None:
-        ingest_documents(warehouse, landed_uploads(increment), decoder=decoder)
+        ingest_documents(warehouse, increment, decoder=decoder)
 
-    return lab_files.writeStream.foreachBatch(load)
+    return uploads.writeStream.foreachBatch(load)
 
 
 def identity_registry(warehouse: Warehouse, profile_records: DataFrame) -> DataStreamWriter:

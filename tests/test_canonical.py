@@ -1,5 +1,7 @@
 """Identity resolution, the canonical tables, and how they read observations differently from the raw table."""
 
+from dataclasses import replace
+
 import pytest
 
 from pulselake.models import canonical
@@ -8,7 +10,8 @@ from pulselake.plans.canonical import all_sightings, foreign_key_violations, loa
 from pulselake.plans.identity import import_identities, register_users
 from pulselake.plans.load import QUARANTINE
 from pulselake.sources.fhir import OBSERVATIONS
-from pulselake.sources.resource import UNREADABLE
+from pulselake.sources.landing import decode_landed
+from pulselake.sources.resource import UNREADABLE, Field, Owner, Resource
 from pulselake.sources.wearable import PROFILE, RECOVERIES, SLEEPS
 from tests.builders import at, decoded, deliveries, delivery, landed, payload, values
 
@@ -86,6 +89,21 @@ def test_the_first_storable_delivery_wins_and_a_replay_adds_nothing(spark, wareh
     assert orphaned == [("biometrics_vitals", "5", 1), ("sleep_sessions", "5", 1)]
 
 
+def test_a_further_source_can_contribute_to_a_canonical_table(spark, warehouse, known):
+    fields = (Field("raw_id", "STRING", "record.id"), Field("wearer", "STRING", "record.wearer"))
+    meter = Resource("meter", "id STRING, wearer STRING", "meter_raw.readings", ("raw_id",), fields)
+    meter = replace(meter, owner=Owner("meter", "wearer"))
+
+    def glucose(rows):
+        flattened = meter.flatten(rows, ["reason", "'glucose' AS type"])
+        return canonical.as_offers(flattened, meter.owner, flattened.reason, "type")
+
+    readings = decode_landed(landed(spark, "patient_feed", [payload(1, {"id": "r", "wearer": "1"})]), meter)
+    load_canonical(warehouse, {meter: readings}, [replace(canonical.VITALS, contributors={meter: glucose})])
+    stored = values(warehouse.table(canonical.VITALS.table).read(), "source_system", "internal_user_id", "type")
+    assert stored == [("meter", 41, "glucose")]
+
+
 def test_observations_in_the_raw_and_the_canonical_table(spark):
     # Members: (raw column, its value, canonical column, its value)
     cases = [

@@ -15,6 +15,7 @@ from pulselake.operators.ordered import Running, with_running
 from pulselake.plans.marts import staging_view
 from pulselake.queries import RUN_TIME, analytics, canonical, labs, steps
 from pulselake.sources.landing import Landing
+from pulselake.storage.warehouse import TableSpec
 from tests.builders import final_plan, values
 
 
@@ -43,7 +44,7 @@ def test_a_hot_group_is_spread_over_all_tasks(one_third_hot, configure):
     assert max(counts) >= 19_999
 
 
-def test_a_lookup_of_a_hot_key_is_split(one_third_hot, configure):
+def test_joins_on_a_hot_key_are_split(one_third_hot, warehouse, configure):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -55,6 +56,10 @@ def test_a_lookup_of_a_hot_key_is_split(one_third_hot, configure):
     )
     marks = one_third_hot.groupBy("user_id").agg(F.max("time").alias("mark"))
     assert "skew=true" in final_plan(lookup_join(one_third_hot, marks, ["user_id"]))
+    table = warehouse.table(TableSpec("layer.repeats", ("user_id",), unique=False))
+    for rows in (one_third_hot, one_third_hot.where("user_id = 1")):
+        table.merge(rows)
+    assert "skew=true" in final_plan(table.read())
 
 
 def test_a_small_batch_filters_a_large_table_without_a_shuffle(spark):
