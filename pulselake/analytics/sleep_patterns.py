@@ -2,22 +2,23 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pulselake.functions.units import MILLIS_PER_MINUTE
 from pulselake.models.staging import STAGE_MILLIS
-from pulselake.session import run_together
 from pulselake.storage.scratch import Scratch
 
 STAGES = list(STAGE_MILLIS)
-_CELL_MINUTES = 5
-_CELLS_PER_SPREAD = 4
-_RESTARTS = 6
+_SCALED = [f"scaled_{stage}" for stage in STAGES]
+# Lengths are in standard deviations.
+_FINEST_CELL = 1 / 16
+_SETTLED = 0.01
+_MAX_CELLS = 3_000
+_STARTS = 40
+_MAX_PASSES = 20
 
 
 @dataclass(frozen=True)
@@ -31,46 +32,75 @@ class SleepPatterns:
 def cluster_nights(sleeps: DataFrame, clusters: int = 4) -> SleepPatterns:
     """K-means on the standardised stage durations of all sleeps that are not naps.
 
-    Nights are first pooled into cells of at most five minutes per stage, each weighted by its count. The
-    iterations and restarts then run on a table whose size follows the range of human sleep rather
-    than the number of nights. The final centres and distances are exact.
+    Each pass assigns all nights and averages them. A random start overlooks a small, distant
+    pattern about every other time, and a pass is too dear to try many. So the start is chosen on a
+    histogram of all nights, after which a few passes suffice.
     """
-    spark = sleeps.sparkSession
-    scratch = Scratch(spark)
+    scratch = Scratch(sleeps.sparkSession)
     minutes = [(F.col(millis) / MILLIS_PER_MINUTE).alias(stage) for stage, millis in STAGE_MILLIS.items()]
     complete = sleeps.where("nap IS NOT TRUE").select(F.expr("id AS sleep_id"), "user_id", *minutes)
-    nights = scratch.keep(complete.dropna(subset=STAGES))
-    means = [F.avg(stage).alias(stage) for stage in STAGES]
-
-    # Distances do not depend on the origin, so standardising only has to divide.
-    spreads = nights.agg(*[F.stddev_pop(stage) for stage in STAGES]).first()
-    scales = [1 / spread if spread else 0.0 for spread in spreads]
-    point = [F.col(stage) * scale for stage, scale in zip(STAGES, scales)]
-    cell = [F.floor(F.col(s) * max(1 / _CELL_MINUTES, _CELLS_PER_SPREAD * scale)) for s, scale in zip(STAGES, scales)]
-    cells = nights.groupBy(*cell).agg(F.count("*").alias("size"), *means).select("size", F.array(*point).alias("point"))
-    centres = _best_centres(scratch.keep(cells), clusters)
-
-    distances = F.array(*[_distance(point, centre) for centre in centres]).cast("array<double>")
-    assigned = nights.withColumn("cluster_no", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
-    found = sorted(assigned.groupBy("cluster_no").agg(F.count("*").alias("size"), *means).collect())
-    to_own_mean = [
-        F.when(F.col("cluster_no") == row.cluster_no, _distance(point, [row[s] * k for s, k in zip(STAGES, scales)]))
-        for row in found
-    ]
-    distance = F.coalesce(*to_own_mean, F.expr("double(NULL)"))
-    return SleepPatterns(assigned.select("sleep_id", "user_id", "cluster_no", distance.alias("distance")), found)
-
-
-def _best_centres(cells: DataFrame, clusters: int) -> list[list[float]]:
-    """A single start can settle in a poor local optimum, so the best of several is taken."""
-    if len(few := cells.take(clusters + 1)) <= clusters:
-        return sorted(cell.point for cell in few)
-    cells = cells.withColumn("features", array_to_vector(F.col("point")))
-    starts = [KMeans(k=clusters, weightCol="size", seed=seed, maxIter=30, tol=0.01) for seed in range(_RESTARTS)]
-    models = run_together(cells.sparkSession, [partial(start.fit, cells) for start in starts])
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return sorted(centre.tolist() for centre in best.clusterCenters())
-
-
-def _distance(point: Sequence[Column], centre: Sequence[float]) -> Column:
-    return F.sqrt(sum((coordinate - middle) ** 2 for coordinate, middle in zip(point, centre)))
+    nights = _standardised(scratch.keep(complete.dropna(subset=STAGES)))
+
+    centres = _best_start(_histogram(nights, scratch), clusters)
+    for _ in range(_MAX_PASSES):
+        distances = _distances(centres)
+        nearest = F.array_position(distances, F.array_min(distances)) - 1
+        assigned = nights.withColumn("cluster_no", nearest.cast("int"))
+        means = [F.avg(name).alias(name) for name in (*STAGES, *_SCALED)]
+        found = sorted(assigned.groupBy("cluster_no").agg(F.count("*").alias("size"), *means).collect())
+        previous = centres.copy()
+        for cluster in found:
+            centres[cluster.cluster_no] = [cluster[name] for name in _SCALED]
+        if np.abs(centres - previous).max() < _SETTLED:
+            break
+
+    distance = F.get(_distances(centres), "cluster_no").alias("distance")
+    reported = [Row(**{name: cluster[name] for name in ("cluster_no", "size", *STAGES)}) for cluster in found]
+    return SleepPatterns(assigned.select("sleep_id", "user_id", "cluster_no", distance), reported)
+
+
+def _standardised(nights: DataFrame) -> DataFrame:
+    moments = nights.agg(*[F.struct(F.avg(stage), F.stddev_pop(stage)) for stage in STAGES]).first()
+    scaled = [(F.col(stage) - mean) / sd if sd else F.lit(0.0) for stage, (mean, sd) in zip(STAGES, moments)]
+    return nights.withColumns(dict(zip(_SCALED, scaled)))
+
+
+def _distances(centres: np.ndarray) -> Column:
+    squares = [" + ".join(f"pow({name} - {x}D, 2)" for name, x in zip(_SCALED, centre)) for centre in centres.tolist()]
+    return F.array(*[F.expr(f"sqrt({square})") for square in squares])
+
+
+def _histogram(nights: DataFrame, scratch: Scratch) -> list[Row]:
+    """The number and mean of the nights in each cell of a grid, made coarser until it has few cells."""
+    cells, width = nights.withColumn("size", F.lit(1)), _FINEST_CELL
+    means = [F.expr(f"sum(size * {name}) / sum(size) AS {name}") for name in _SCALED]
+    while True:
+        grouped = cells.groupBy(*[F.floor(F.col(name) / width) for name in _SCALED])
+        cells = scratch.keep(grouped.agg(F.sum("size").alias("size"), *means).select("size", *_SCALED))
+        if cells.count() <= _MAX_CELLS:
+            return sorted(cells.collect())
+        width *= 3
+
+
+def _best_start(cells: Sequence[Row], clusters: int) -> np.ndarray:
+    """The best of many weighted k-means runs on the histogram, each seeded by k-means++."""
+    if not cells:
+        return np.zeros((1, len(STAGES)))
+    sizes, points = np.array(cells)[:, 0], np.array(cells)[:, 1:]
+    generator = np.random.default_rng(0)
+
+    def squared(centres: np.ndarray) -> np.ndarray:
+        return ((points[:, None] - centres) ** 2).sum(axis=2)
+
+    def run() -> np.ndarray:
+        centres, odds = points[:0], sizes
+        while len(centres) < clusters and odds.any():
+            centres = np.vstack([centres, generator.choice(points, p=odds / odds.sum())])
+            odds = sizes * squared(centres).min(axis=1)
+        for _ in range(_MAX_PASSES):
+            nearest = squared(centres).argmin(axis=1)
+            members = sizes * (nearest == np.unique(nearest)[:, None])
+            centres = members @ points / members.sum(axis=1, keepdims=True)
+        return centres
+
+    return min((run() for _ in range(_STARTS)), key=lambda centres: sizes @ squared(centres).min(axis=1))

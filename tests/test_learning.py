@@ -72,7 +72,7 @@ def _best_cost_of_many_starts(points: np.ndarray) -> float:
     return min(costs)
 
 
-@pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
 def test_sleep_clusters_are_about_as_tight_as_a_long_search_finds(spark, data_root, size):
     sleeps = Landing(spark, str(data_root / size)).current(SLEEPS)
     patterns = cluster_nights(sleeps)

@@ -3,6 +3,7 @@
 import importlib
 import pkgutil
 from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 import pytest
 
@@ -12,6 +13,16 @@ from tests.odd_landing import write_odd_landing
 
 CLOCK_COLUMNS = ("started_at", "finished_at")
 JSON_COLUMNS = {"page_envelope_scan": ["raw"], "report_observations": ["payload"]}
+# One query of each kind that has to create its own state, or has rows even without input.
+ON_EMPTY_TABLES = (
+    "daily_update",
+    "wearable_ingest",
+    "mart_checks",
+    "mart_vitals_incremental",
+    "canonical_dispatch",
+    "person_linkage",
+    "stream_vitals_mart",
+)
 
 
 def _queries_with_sql() -> dict[str, tuple]:
@@ -31,8 +42,10 @@ PAIRS = _queries_with_sql()
 @pytest.fixture(scope="module")
 def results(spark, data_root, tmp_path_factory, request):
     """Both sides of every selected comparison. On tables this small Spark mostly waits, so several run at once."""
-    folders = {"sample": data_root / "sf0.001", "odd": tmp_path_factory.mktemp("odd")}
-    write_odd_landing(folders["odd"])
+    folders = {"sample": data_root / "sf0.001"}
+    for tables, scale in (("odd", 1), ("empty", 0)):
+        folders[tables] = tmp_path_factory.mktemp(tables)
+        write_odd_landing(folders[tables], scale=scale)
 
     def both_sides(name: str, tables: str):
         query, sql = PAIRS[name]
@@ -44,7 +57,6 @@ def results(spark, data_root, tmp_path_factory, request):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["sample", "odd"])
-@pytest.mark.parametrize("name", PAIRS)
+@pytest.mark.parametrize(("name", "tables"), [*product(PAIRS, ["sample", "odd"]), *product(ON_EMPTY_TABLES, ["empty"])])
 def test_query_gives_the_rows_of_its_sql(results, name, tables):
     assert_same_rows(*results[name, tables].result(), json_columns=JSON_COLUMNS.get(name, ()))

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -94,6 +95,15 @@ def test_another_job_opens_a_table_by_name(spark, warehouse, table):
         reopened.read("layer.others")
 
 
+def test_stored_times_have_statistics_and_the_session_is_left_as_it_was(spark, warehouse):
+    before = spark.conf.get("spark.sql.parquet.outputTimestampType")
+    table = warehouse.table(TableSpec("layer.times"))
+    table.append(spark.sql("SELECT timestamp_seconds(1) AS time"))
+    (file,) = table.read().inputFiles()
+    assert pq.read_metadata(urlparse(file).path).row_group(0).column(0).statistics.has_min_max
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType") == before
+
+
 def test_scratch_removes_only_its_own_folder(spark):
     lasting = Scratch(spark).keep(spark.range(2))
     with Scratch(spark) as scratch:
