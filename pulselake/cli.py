@@ -95,12 +95,12 @@ def check(arguments: Arguments) -> None:
 
 def full_refresh(arguments: Arguments) -> None:
     """Load everything, update the marts and check them."""
-    _end_to_end(refresh.full_refresh, arguments)
+    _end_to_end(refresh.full_refresh, _landing(arguments), arguments)
 
 
 def daily_update(arguments: Arguments) -> None:
-    """Replace the previous day from one load, add new reports, update the marts and check them."""
-    _end_to_end(refresh.daily_update, arguments)
+    """Replace the previous day from the newest load, add new reports, update the marts and check them."""
+    _end_to_end(refresh.daily_update, _landing(arguments).loads("api_pages")[-1], arguments)
 
 
 def delete_window(arguments: Arguments) -> None:
@@ -118,8 +118,8 @@ def compact(arguments: Arguments) -> None:
     print(*maintenance.compact(_warehouse(arguments)), sep="\n")
 
 
-def _end_to_end(run: Callable, arguments: Arguments) -> None:
-    pages = _landing(arguments).table("api_pages")
+def _end_to_end(run: Callable, landing: Landing, arguments: Arguments) -> None:
+    pages = landing.table("api_pages")
     report = run(_warehouse(arguments), pages, arguments.labs, arguments.run_time, _decoder(arguments))
     print(len(report), "checks passed")
 

@@ -49,14 +49,18 @@ def ingest_pages(
         body_per_account: Keep one body measurement per account instead of one in all.
     """
     chosen = [BODY_PER_ACCOUNT if body_per_account and found is BODY else found for found in resources_named(resources)]
+    run_time = run_time or utc_now()
     if daily_refresh:
-        since, until = previous_utc_day(run_time or utc_now())
-    if not isinstance(pages, DataFrame):
+        since, until = previous_utc_day(run_time)
+    landed = isinstance(pages, DataFrame)
+    if not landed:
         pages = pages(PageQuery(since, until))
     if not daily_refresh:
         return load_routed(warehouse, records_in_window(pages, chosen, since, until), chosen)
 
-    outdated = _outdated_keys(warehouse, pages)
+    # A landed page says which day it answers for. A source answers for the day it was asked, whenever it does.
+    asked = {} if landed else {"daily_refresh": F.lit(True), "fetched_at": F.lit(run_time)}
+    outdated = _outdated_keys(warehouse, pages.withColumns(asked))
     # Recoveries are deleted by the stored cycles, so those must outlast a stop between the two writes.
     write_last = [CYCLES] if outdated else []
     return load_routed(warehouse, _routed(pages, chosen), chosen, outdated, write_last)

@@ -126,7 +126,7 @@ class Landing:
             self.table(name).select("batch_no", F.unix_micros(times.get(name, "received_at")).alias("at"))
             for name in tables
         )
-        found = arrivals.groupBy("batch_no").agg(F.max("at")).collect() or [(0, 0)]
+        found = arrivals.groupBy("batch_no").agg(F.max("at")).collect() or [(self.batch_no or 0, 0)]
         return [replace(self, batch_no=number, run_time=from_micros(last)) for number, last in sorted(found)]
 
     def loads_of(self, resource: Resource) -> list["Landing"]:

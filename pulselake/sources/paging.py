@@ -122,11 +122,7 @@ def _linked_answers(good: DataFrame) -> DataFrame:
 
 
 def live_source(
-    requests: DataFrame,
-    get_page: GetPage,
-    batch_no: int,
-    daily_refresh: bool = False,
-    slice_length: timedelta | None = None,
+    requests: DataFrame, get_page: GetPage, batch_no: int, slice_length: timedelta | None = None
 ) -> PageSource:
     """A page source that calls `get_page` on the executors, for each (account_id, resource) row.
 
@@ -153,7 +149,7 @@ def live_source(
             .withColumn("fetch_id", F.monotonically_increasing_id())
             .mapInArrow(fetch, _RESPONSE)
             .withColumn("page_id", F.monotonically_increasing_id())
-            .withColumns({"batch_no": F.lit(batch_no), "daily_refresh": F.lit(daily_refresh)})
+            .withColumns({"batch_no": F.lit(batch_no), "daily_refresh": F.lit(False)})
         )
         return Scratch(spark).keep(pages)
 

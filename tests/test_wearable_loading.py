@@ -147,15 +147,18 @@ def test_a_refresh_that_stopped_between_tables_can_be_repeated(ingest, stored, m
         assert (stored(CYCLES, "id"), stored(RECOVERIES, "cycle_id")) == ([2], [2])
 
 
-def test_a_page_source_is_asked_for_the_previous_day(spark, warehouse):
+def test_a_page_source_refreshes_the_day_it_was_asked_for(spark, warehouse, ingest, stored):
     asked = []
 
-    def source(query):
+    def answering_a_day_late(query):
         asked.append((query.since, query.until))
-        return landed(spark, "api_pages", [])
+        return landed(spark, "api_pages", [page(2, "cycles", [], batch_no=2)])
 
-    ingest_pages(warehouse, source, ["cycles"], at("2020-01-01"), daily_refresh=True, run_time=at("2025-09-12T01:00"))
-    assert asked == [(at("2025-09-11"), at("2025-09-12"))]
+    ingest([page(1, "cycles", [cycle(1, EARLIER), cycle(2, YESTERDAY)])], "cycles")
+    options = {"since": at("2020-01-01"), "daily_refresh": True, "run_time": at("2025-09-11T23:59")}
+    ingest_pages(warehouse, answering_a_day_late, ["cycles"], **options)
+    assert asked == [(at("2025-09-10"), at("2025-09-11"))]
+    assert stored(CYCLES, "id") == [2]
 
 
 def test_the_feed_is_stored_by_resource(spark, warehouse, tmp_path):
