@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.analytics.sleep import NEED_MILLIS
+from pulselake.functions.times import shifted
 from pulselake.models.staging import STAGE_MILLIS
 from pulselake.operators.lookup import lookup_join
 from pulselake.operators.temporal import as_of_join
@@ -65,7 +66,7 @@ def _examples(recoveries: DataFrame, sleeps: DataFrame, cycles: DataFrame, test_
         F.expr("id AS sleep_id"),
         "user_id",
         (F.col("start") >= F.lit(test_from)).alias("is_test"),
-        (F.col("start") - EARLIER_BY).alias("known_until"),
+        shifted("start", -EARLIER_BY).alias("known_until"),
         *[name for name in _INPUT_LIMITS if name in sleeps.columns],
     )
     strains = cycles.where("cycle_strain IS NOT NULL").select("user_id", "start", "id", "cycle_strain")

@@ -32,14 +32,15 @@ def weekly_rollup(workouts: DataFrame) -> DataFrame:
             F.sum(F.zeroifnull("zone_four_milli") + F.zeroifnull("zone_five_milli")).alias("hard_millis"),
         )
     )
-    return per_user.cube("week_start", "sport").agg(
+    totals = per_user.cube("week_start", "sport").agg(
         F.expr("array('week_sport', 'week', 'sport', 'total')[int(grouping_id())] AS level"),
         F.sum("workouts").alias("workouts"),
         F.count_distinct("user_id").alias("users"),
         kilocalories(F.sum("kilojoules")).alias("calories"),
         (F.sum("meters") / 1000).alias("distance_km"),
         (F.sum("hard_millis") / MILLIS_PER_MINUTE).alias("hard_minutes"),
-    ).selectExpr("level", "* EXCEPT (level)")
+    )
+    return totals.selectExpr("level", "* EXCEPT (level)")
 
 
 def personal_bests(workouts: DataFrame, count: int = 3) -> DataFrame:

@@ -73,6 +73,11 @@ def elapsed_micros(start: Column | str, end: Column | str) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 
 
+def shifted(instant: Column | str, span: timedelta) -> Column:
+    """The instant exactly `span` later. Adding an interval would follow the session's daylight saving."""
+    return F.timestamp_micros(F.unix_micros(instant) + micros(span))
+
+
 def in_window(instant: Column, since: datetime | None, until: datetime | None) -> Column:
     """True from `since` (included) to `until` (excluded), either of which may be open. False for null."""
     inside = instant.isNotNull()

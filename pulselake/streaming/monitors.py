@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pulselake.analytics.labs import range_status
+from pulselake.functions.times import DAY, micros, shifted, time_slice
 from pulselake.operators.merge import insert_if_absent
 from pulselake.sources.fhir import OBSERVATIONS
 from pulselake.sources.landing import decode_landed
@@ -79,12 +80,18 @@ def sleep_recovery_pairs(
 
     sleeps = scored(sleep_records, "id", "lower(id) AS id", "score.sleep_performance_percentage")
     recoveries = scored(recovery_records, "sleep_id", "lower(sleep_id) AS id", "user_id", "score.recovery_score")
+    # The period splits a hot id over tasks. A recovery's partners lie in one of two neighbouring periods.
+    periods = [time_slice(shifted("received_at", span), 2 * DAY) for span in (-DAY, DAY)]
+    sleeps = sleeps.withColumn("period", time_slice("received_at", 2 * DAY)).alias("sleep")
+    recoveries = recoveries.withColumn("period", F.explode(F.array(*periods))).alias("recovery")
+    # Spark evicts state by the intervals, which leave room for daylight saving. The last test is the exact one.
     together = F.expr(
-        """sleep.id = recovery.id
-        AND recovery.received_at >= sleep.received_at - INTERVAL 24 HOURS
-        AND recovery.received_at <= sleep.received_at + INTERVAL 24 HOURS"""
+        f"""sleep.id = recovery.id AND sleep.period = recovery.period
+        AND recovery.received_at >= sleep.received_at - INTERVAL 26 HOURS
+        AND recovery.received_at <= sleep.received_at + INTERVAL 26 HOURS
+        AND abs(unix_micros(recovery.received_at) - unix_micros(sleep.received_at)) <= {micros(DAY)}"""
     )
-    pairs = sleeps.alias("sleep").join(recoveries.alias("recovery"), together).selectExpr(
+    pairs = sleeps.join(recoveries, together).selectExpr(
         "sleep.seq AS sleep_seq",
         "recovery.seq AS recovery_seq",
         "sleep.id AS sleep_id",
