@@ -1,6 +1,6 @@
 """Intermediate results, written under `spark.checkpoint.dir` so that they outlive any executor."""
 
-import tempfile
+import os
 from collections.abc import Sequence
 from uuid import uuid4
 
@@ -8,14 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """The path of a folder that no one has used, inside the session's shared checkpoint folder."""
+    """The path of a folder that no one has used, inside the session's shared checkpoint folder.
+
+    A session without one uses its warehouse folder, if that is shared. A local session may be sent
+    elsewhere by the environment variable PULSELAKE_LOCAL_SCRATCH.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        root = spark.conf.get("spark.sql.warehouse.dir")
+        if context.master.partition("[")[0] == "local":
+            root = os.environ.get("PULSELAKE_LOCAL_SCRATCH", root)
+        elif root.startswith("file:"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="pulselake-"))
-        root = context.getCheckpointDir()
     return f"{root.rstrip('/')}/pulselake-{uuid4().hex}"
 
 
