@@ -86,15 +86,15 @@ class TextCnn:
         return self
 
     def _features(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """One column of buckets per word, with padding after each text, and the column where each text starts."""
+        """One column of buckets per word, with padding around each text, and the column where each text starts."""
         texts = [text.lower() for text in texts]
         points = code_points(" ".join(texts))
         starts, stops = runs(in_word(points))
         words = runs_per_text(starts, texts)
-        columns = np.arange(len(starts)) + self._span * np.repeat(np.arange(len(texts)), words)
+        columns = np.arange(len(starts)) + self._span * np.repeat(np.arange(len(texts)) + 1, words)
         hashes = RollingHash(points)
         ends = [stops, *[np.minimum(stops, starts + length) for length in self.settings.stem_lengths]]
-        features = np.full((len(ends), len(starts) + self._span * len(texts)), _PADDING, np.int32)
+        features = np.full((len(ends), len(starts) + self._span * (len(texts) + 1)), _PADDING, np.int32)
         for row, end in enumerate(ends):
             features[row, columns] = 1 + (hashes.spans(starts, end) >> row) % (self.settings.buckets - 1)
         return features, np.cumsum(words + self._span) - (words + self._span)
