@@ -7,8 +7,9 @@ rows simply get equal results, and an empty table stays empty.
 
 import re
 from array import array
-from collections.abc import Iterable
+from collections.abc import Sequence
 from functools import cached_property
+from itertools import compress, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -62,16 +63,13 @@ class PieceCodec:
         words = _WORD.findall(" " + text.replace(_SPACE, " ")) if text else []
         return np.frombuffer(b"".join(map(self._packed_ids.__getitem__, words)), np.int32)
 
-    def decode(self, ids: Iterable[int | None]) -> str:
+    def decode(self, ids: Sequence[int | None]) -> str:
         """The text of some ids. Control ids, nulls and ids outside the vocabulary stand for nothing."""
-        ids = list(filter(self._surfaces.get, ids))
-        content = b"".join(map(self._surfaces.get, ids))
-        if ids and ids[0] in self._word_starts:
-            content = content[1:]
-        try:
-            return content.decode()
-        except UnicodeDecodeError:
-            return content.decode(errors="surrogateescape").translate(_BAD_BYTES)
+        surfaces = list(map(self._surfaces.get, ids))
+        # An id without a text parts the bytes on either side of it.
+        stretches = [surfaces] if all(surfaces) else [[*run] for has_text, run in groupby(surfaces, bool) if has_text]
+        text = "".join(_as_text(b"".join(stretch)) for stretch in stretches)
+        return text[1:] if next(compress(ids, surfaces), None) in self._word_starts else text
 
     @cached_property
     def _packed_ids(self) -> Memo:
@@ -122,5 +120,12 @@ def round_trip(documents: DataFrame, model_file: str) -> DataFrame:
     return with_fields(documents, over_texts(there_and_back, "ids ARRAY<INT>, decoded STRING"))
 
 
+def _as_text(content: bytes) -> str:
+    try:
+        return content.decode()
+    except UnicodeDecodeError:
+        return content.decode(errors="surrogateescape").translate(_BAD_BYTES)
+
+
 def _shared_codec(rows: DataFrame, model_file: str) -> Broadcast:
     return broadcast_model(rows.sparkSession, PieceCodec(model_file))
