@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.llm.batches import list_array
-from pulselake.llm.sampling import bounded_sample
 from pulselake.operators.merge import top_per_key
+from pulselake.operators.sampling import bounded_sample
 from pulselake.storage.scratch import Scratch
 
 # Distances are stored in single precision. Bounds are loosened by this share of the lengths involved.

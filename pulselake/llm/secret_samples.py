@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.llm.columns import whole_text
-from pulselake.llm.sampling import bounded_sample
+from pulselake.operators.sampling import bounded_sample
 
 # The alphabets in which keys are written: hexadecimal, base 32, base 36, base 62 and both kinds of base 64.
 _KEY_ALPHABETS = (
@@ -62,10 +62,18 @@ def _key(random: Random) -> str:
 
 
 def _name(random: Random, words: list[str]) -> str:
-    """Words and numbers in one of the styles of identifiers, paths and slugs."""
+    """A few parts in one of the styles of identifiers, paths and slugs."""
     case = random.choice([str.lower, str.lower, str.capitalize, str.capitalize, str.upper])
-    parts = [
-        str(random.randrange(10 ** random.choice([1, 2, 4, 8, 20]))) if random.random() < 0.1 else case(word)
-        for word in random.choices(words, k=random.randint(1, 5))
-    ]
+    parts = [case(_part(random, words)) for _ in range(random.randint(1, 5))]
     return random.choice(["", "", "_", "-", "/"]).join(parts)
+
+
+def _part(random: Random, words: list[str]) -> str:
+    """Mostly a word; else a number, some letters that stand for a word of any other language, or a ruler."""
+    kinds = {
+        random.choice(words): 80,
+        str(random.randrange(10 ** random.choice([1, 2, 4, 8, 20]))): 10,
+        "".join(random.choices(ascii_lowercase + 3 * "aeiou", k=random.randint(3, 20))): 8,
+        random.choice("-_/x0") * random.randint(3, 20): 2,
+    }
+    return random.choices(list(kinds), list(kinds.values()))[0]

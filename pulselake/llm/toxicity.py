@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from pulselake.llm.batches import broadcast_model, over_texts
 from pulselake.llm.bloom import BlockedBloomFilter
 from pulselake.llm.columns import spare_name, whole_text, with_match
-from pulselake.llm.sampling import bounded_sample
 from pulselake.llm.text_cnn import CnnSettings, TextCnn
 from pulselake.operators.frames import union_all
 from pulselake.operators.lookup import lookup_join
+from pulselake.operators.sampling import bounded_sample
 from pulselake.storage.scratch import Scratch
 
 DEFAULT_THRESHOLD = 0.5
