@@ -1,6 +1,6 @@
 """Grouping nights into patterns by their stage durations."""
 
-from collections.abc import Sequence
+import json
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,12 +13,6 @@ from pulselake.storage.scratch import Scratch
 
 STAGES = list(STAGE_MILLIS)
 _SCALED = [f"scaled_{stage}" for stage in STAGES]
-# Lengths are in standard deviations.
-_FINEST_CELL = 1 / 16
-_SETTLED = 0.01
-_MAX_CELLS = 3_000
-_STARTS = 40
-_MAX_PASSES = 20
 
 
 @dataclass(frozen=True)
@@ -29,34 +23,28 @@ class SleepPatterns:
     clusters: list[Row]
 
 
-def cluster_nights(sleeps: DataFrame, clusters: int = 4) -> SleepPatterns:
+def cluster_nights(sleeps: DataFrame, clusters: int = 4, starts: int = 32, tolerance: float = 2e-3) -> SleepPatterns:
     """K-means on the standardised stage durations of all sleeps that are not naps.
 
-    Each pass assigns all nights and averages them. A random start overlooks a small, distant
-    pattern about every other time, and a pass is too dear to try many. So the start is chosen on a
-    histogram of all nights, after which a few passes suffice.
+    A single start overlooks a small, distant pattern about every other time. So many `starts` go
+    through the same passes over all nights, and the cheapest wins. A start has converged once a
+    pass lowers its sum of squared distances by less than the share `tolerance`.
     """
-    scratch = Scratch(sleeps.sparkSession)
     minutes = [(F.col(millis) / MILLIS_PER_MINUTE).alias(stage) for stage, millis in STAGE_MILLIS.items()]
     complete = sleeps.where("nap IS NOT TRUE").select(F.expr("id AS sleep_id"), "user_id", *minutes)
-    nights = _standardised(scratch.keep(complete.dropna(subset=STAGES)))
-
-    centres = _best_start(_histogram(nights, scratch), clusters)
-    for _ in range(_MAX_PASSES):
-        distances = _distances(centres)
-        nearest = F.array_position(distances, F.array_min(distances)) - 1
-        assigned = nights.withColumn("cluster_no", nearest.cast("int"))
-        means = [F.avg(name).alias(name) for name in (*STAGES, *_SCALED)]
-        found = sorted(assigned.groupBy("cluster_no").agg(F.count("*").alias("size"), *means).collect())
-        previous = centres.copy()
-        for cluster in found:
-            centres[cluster.cluster_no] = [cluster[name] for name in _SCALED]
-        if np.abs(centres - previous).max() < _SETTLED:
-            break
-
-    distance = F.get(_distances(centres), "cluster_no").alias("distance")
+    nights = _standardised(Scratch(sleeps.sparkSession).keep(complete.dropna(subset=STAGES)))
+
+    centres = _cheapest_converged(nights, _seeds(nights, clusters, starts), tolerance)
+    assigned = _assigned(nights, centres[None])
+    means = [F.avg(name).alias(name) for name in (*STAGES, *_SCALED)]
+    found = sorted(assigned.groupBy("cluster_no").agg(F.count("*").alias("size"), *means).collect())
+    for cluster in found:
+        centres[cluster.cluster_no] = [cluster[name] for name in _SCALED]
+
+    distance = F.sqrt(F.expr(_squared_distance("centre"))).alias("distance")
+    centred = assigned.withColumn("centre", _constant(centres[None])[0][F.col("cluster_no")])
     reported = [Row(**{name: cluster[name] for name in ("cluster_no", "size", *STAGES)}) for cluster in found]
-    return SleepPatterns(assigned.select("sleep_id", "user_id", "cluster_no", distance), reported)
+    return SleepPatterns(centred.select("sleep_id", "user_id", "cluster_no", distance), reported)
 
 
 def _standardised(nights: DataFrame) -> DataFrame:
@@ -65,42 +53,49 @@ def _standardised(nights: DataFrame) -> DataFrame:
     return nights.withColumns(dict(zip(_SCALED, scaled)))
 
 
-def _distances(centres: np.ndarray) -> Column:
-    squares = [" + ".join(f"pow({name} - {x}D, 2)" for name, x in zip(_SCALED, centre)) for centre in centres.tolist()]
-    return F.array(*[F.expr(f"sqrt({square})") for square in squares])
-
-
-def _histogram(nights: DataFrame, scratch: Scratch) -> list[Row]:
-    """The number and mean of the nights in each cell of a grid, made coarser until it has few cells."""
-    cells, width = nights.withColumn("size", F.lit(1)), _FINEST_CELL
-    means = [F.expr(f"sum(size * {name}) / sum(size) AS {name}") for name in _SCALED]
-    while True:
-        grouped = cells.groupBy(*[F.floor(F.col(name) / width) for name in _SCALED])
-        cells = scratch.keep(grouped.agg(F.sum("size").alias("size"), *means).select("size", *_SCALED))
-        if cells.count() <= _MAX_CELLS:
-            return sorted(cells.collect())
-        width *= 3
-
-
-def _best_start(cells: Sequence[Row], clusters: int) -> np.ndarray:
-    """The best of many weighted k-means runs on the histogram, each seeded by k-means++."""
-    if not cells:
-        return np.zeros((1, len(STAGES)))
-    sizes, points = np.array(cells)[:, 0], np.array(cells)[:, 1:]
-    generator = np.random.default_rng(0)
-
-    def squared(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    def run() -> np.ndarray:
-        centres, odds = points[:0], sizes
-        while len(centres) < clusters and odds.any():
-            centres = np.vstack([centres, generator.choice(points, p=odds / odds.sum())])
-            odds = sizes * squared(centres).min(axis=1)
-        for _ in range(_MAX_PASSES):
-            nearest = squared(centres).argmin(axis=1)
-            members = sizes * (nearest == np.unique(nearest)[:, None])
-            centres = members @ points / members.sum(axis=1, keepdims=True)
-        return centres
-
-    return min((run() for _ in range(_STARTS)), key=lambda centres: sizes @ squared(centres).min(axis=1))
+def _seeds(nights: DataFrame, clusters: int, starts: int) -> np.ndarray:
+    """K-means++ for all starts at once: each pass draws a night, with the odds of its squared distance."""
+    centres = np.zeros((starts, clusters, len(STAGES)))
+    luck = -F.log((F.shiftrightunsigned(F.xxhash64("sleep_id", "start", "drawn"), 11) + 1) / float(2**53))
+    for drawn in range(clusters):
+        odds = F.col("squared") if drawn else F.lit(1.0)
+        assigned = _assigned(nights, centres[:, : max(drawn, 1)]).withColumn("drawn", F.lit(drawn))
+        winners = [F.max_by(name, F.try_divide(odds, luck)) for name in _SCALED]
+        for start, *night in assigned.groupBy("start").agg(*winners).collect():
+            centres[start, drawn] = night
+    return centres
+
+
+def _cheapest_converged(nights: DataFrame, centres: np.ndarray, tolerance: float) -> np.ndarray:
+    """Lloyd's passes, each one aggregation for all the starts that are still improving."""
+    costs, improving = np.full(len(centres), np.inf), np.arange(len(centres))
+    while len(improving):
+        clusters = _assigned(nights, centres[improving]).groupBy("start", "cluster_no")
+        new_costs = np.zeros(len(improving))
+        for start, cluster_no, cost, *mean in sorted(clusters.agg(F.sum("squared"), *map(F.avg, _SCALED)).collect()):
+            centres[improving[start], cluster_no] = mean
+            new_costs[start] += cost
+        goes_on = new_costs < (1 - tolerance) * costs[improving]
+        costs[improving], improving = new_costs, improving[goes_on]
+    return centres[costs.argmin()]
+
+
+def _assigned(nights: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Each night once per `start`, with the nearest of that start's centres and the `squared` distance to it."""
+    squares = [f"{_squared_distance(f'centres[{number}]')} AS to{number}" for number in range(centres.shape[1])]
+    names = ", ".join(f"to{number}" for number in range(centres.shape[1]))
+    return (
+        nights.select("*", F.posexplode(_constant(centres)).alias("start", "centres"))
+        .selectExpr("* EXCEPT (centres)", *squares)
+        .withColumn("squared", F.expr(f"least({names}, double('infinity'))"))
+        .withColumn("cluster_no", F.expr(f"int(array_position(array({names}), squared) - 1)"))
+    )
+
+
+def _squared_distance(centre: str) -> str:
+    return " + ".join(f"pow({name} - {centre}[{axis}], 2)" for axis, name in enumerate(_SCALED))
+
+
+def _constant(centres: np.ndarray) -> Column:
+    """The centres as one value rather than many literals, so that every pass runs the same generated code."""
+    return F.from_json(F.lit(json.dumps(centres.tolist())), "ARRAY<ARRAY<ARRAY<DOUBLE>>>")

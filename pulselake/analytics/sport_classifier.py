@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pulselake.functions.text import folded
 from pulselake.functions.times import elapsed_micros
+from pulselake.operators.sampling import bounded_sample
 from pulselake.storage.scratch import Scratch
 
 # Measurements that are roughly normal within a sport and say different things about it.
@@ -19,9 +20,7 @@ _FEATURES = {
     "climb_rate": "ln(workout_altitude_gain_meter * 3600 / seconds + 1)",
 }
 _MIN_VARIANCE = 0.01
-# Sport names are free text. Only this many of the commonest are suggested, which bounds the model's
-# size; every workout is still given a prediction.
-VOCABULARY_SIZE = 1_000
+_SCORES_AT_ONCE = 2**20
 
 
 @dataclass(frozen=True)
@@ -33,11 +32,14 @@ class SportSuggestions:
     baseline_accuracy: float | None
 
 
-def classify_sports(workouts: DataFrame) -> SportSuggestions:
+def classify_sports(workouts: DataFrame, max_training_rows: int = 200_000) -> SportSuggestions:
     """Learn sports from named, scored workouts and predict one for each. Ids starting 0, 1 or 2 are held out.
 
     The model is Gaussian naive Bayes, fitted by one aggregation. Unlike MLlib's, it treats the
     absence of a measurement as evidence: yoga has no distance.
+
+    Sport names are free text, so the model is bounded by fitting it on a repeatable sample of at most
+    `max_training_rows` workouts. Every sport among those can be suggested.
     """
     split = "CASE WHEN sport IS NULL THEN 'unlabelled' WHEN id RLIKE '^[012]' THEN 'test' ELSE 'train' END"
     features = [f"{sql} AS {name}" for name, sql in _FEATURES.items()]
@@ -46,7 +48,7 @@ def classify_sports(workouts: DataFrame) -> SportSuggestions:
         .withColumns({"sport": folded("sport_name"), "seconds": elapsed_micros("start", "end") / 1e6})
         .selectExpr("id AS workout_id", "sport", f"{split} AS split", *features)
     )
-    sports = _moments(examples.where("split = 'train'"))
+    sports = _moments(bounded_sample(examples.where("split = 'train'"), "workout_id", max_training_rows))
     prediction = _likeliest(sports) if sports else F.expr("string(NULL)")
     predictions = examples.withColumn("predicted_sport", prediction).drop(*_FEATURES)
     commonest = F.lit(sports[0].sport if sports else None)
@@ -61,7 +63,7 @@ def _moments(training: DataFrame) -> list[Row]:
         F.count("*").alias("size"),
         *[F.array(*[F.zeroifnull(moment(x)) for x in _FEATURES]).alias(name) for name, moment in moments.items()],
     )
-    return per_sport.orderBy(F.desc("size"), "sport").limit(VOCABULARY_SIZE).collect()
+    return per_sport.orderBy(F.desc("size"), "sport").collect()
 
 
 def _likeliest(sports: list[Row]) -> Column:
@@ -72,12 +74,16 @@ def _likeliest(sports: list[Row]) -> Column:
     variances = (counts * variances + (shares * variances).sum(axis=0)) / (counts + 1) + _MIN_VARIANCE
     presence = (counts + 1) / (sizes[:, None] + 2)
 
-    @F.pandas_udf("string")
-    def likeliest(features: pd.DataFrame) -> pd.Series:
+    def best(features: np.ndarray) -> np.ndarray:
         scores = np.log(sizes)
-        for value, mean, variance, present in zip(features.to_numpy(float).T, means.T, variances.T, presence.T):
+        for value, mean, variance, present in zip(features.T, means.T, variances.T, presence.T):
             density = -(np.log(variance) + (value[:, None] - mean) ** 2 / variance) / 2
             scores = scores + np.where(np.isnan(density), np.log(1 - present), np.log(present) + density)
-        return pd.Series(names[scores.argmax(axis=1)])
+        return names[scores.argmax(axis=1)]
+
+    @F.pandas_udf("string")
+    def likeliest(features: pd.DataFrame) -> pd.Series:
+        parts = np.array_split(features.to_numpy(float), len(features) * len(names) // _SCORES_AT_ONCE + 1)
+        return pd.Series(np.concatenate([best(part) for part in parts]))
 
     return likeliest(F.struct(*_FEATURES))

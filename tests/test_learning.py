@@ -60,6 +60,19 @@ def test_sport_classifier_beats_the_commonest_without_seeing_test_labels(landing
     assert set(values(untrained.predictions, "predicted_sport")) == {None}
 
 
+def test_thousands_of_sports_can_all_be_suggested(spark):
+    workouts = spark.range(24_000).selectExpr(
+        "md5(string(id)) AS id",
+        "concat('sport ', id % 3000) AS sport_name",
+        "timestamp_seconds(0) AS start",
+        "timestamp_seconds(3600) AS end",
+        "int(id % 3000) AS workout_average_heart_rate",
+        *[f"double(NULL) AS workout_{name}_meter" for name in ("distance", "altitude_gain")],
+    )
+    assert classify_sports(workouts).test_accuracy > 0.95
+    assert len(set(values(classify_sports(workouts, max_training_rows=50).predictions, "predicted_sport"))) <= 50
+
+
 def _best_cost_of_many_starts(points: np.ndarray) -> float:
     generator, costs = np.random.default_rng(0), []
     for _ in range(60):
