@@ -1,12 +1,13 @@
 """Lab results against their ranges, over time, across the population and beside wearable vitals."""
 
 from datetime import timedelta
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.analytics.vitals import PERCENTILE_ACCURACY
-from pulselake.functions.times import HOUR, time_slice, utc_day
+from pulselake.functions.times import HOUR, micros, time_slice, utc_day
 from pulselake.models.staging import stage_recoveries
 from pulselake.operators.lookup import lookup_join
 from pulselake.operators.ordered import Running, with_running
@@ -58,7 +59,7 @@ def trends(observations: DataFrame) -> DataFrame:
         results,
         ["patient_id", "code", "unit"],
         order,
-        time_slice("collected_at", HOUR),
+        _trend_slice(results),
         before={"earlier": Running(F.sum, F.lit(1)), "previous": Running(F.max, F.struct(*order, "value_num"))},
         after={"followed": Running(F.max, F.lit(True))},
     )
@@ -71,6 +72,17 @@ def trends(observations: DataFrame) -> DataFrame:
     )
 
 
+def _trend_slice(results: DataFrame) -> Column:
+    """A result's hour. Results with only a date all tie at midnight, so on the hour the start of the id counts too.
+
+    That start is what all ids have in common, and two characters more.
+    """
+    common = commonprefix([end or "" for end in results.agg(F.min("id"), F.max("id")).first()])
+    on_the_hour = F.unix_micros("collected_at") % micros(HOUR) == 0
+    id_start = F.when(on_the_hour, F.substring("id", 1, len(common) + 2))
+    return F.struct(time_slice("collected_at", HOUR), ~on_the_hour, id_start)
+
+
 def value_percentiles(observations: DataFrame) -> DataFrame:
     """Per test and unit, the approximate median and central 95 percent interval."""
     return (

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulselake.operators.lookup import lookup_join
+from pulselake.operators.lookup import lookup_join, salted_join
 from pulselake.storage.scratch import Scratch
 
 # Heart-rate variability is skewed, so its logarithm is modelled.
@@ -65,7 +65,7 @@ def _verdicts(mornings: DataFrame, scratch: Scratch) -> DataFrame:
     departures = F.array(*[F.col(name) - F.col("means")[i] for i, name in enumerate(SIGNALS)])
     moments = [F.coalesce(name, F.array_repeat(F.lit(0), len(_PAIRS))) for name in ("counts", "scatter")]
     return (
-        lookup_join(mornings, normals, ["user_id"])
+        salted_join(mornings, normals, "user_id", spread_by="cycle_id")
         .withColumn("verdict", _judge(_pooled_covariance(normals))(departures, "ordinary", *moments))
         .select(*mornings.columns, "verdict.*")
     )

@@ -2,23 +2,26 @@
 
 import argparse
 import logging
+import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pulselake.models.marts import MARTS, Mart
 from pulselake.operators.incremental import MarkPolicy
-from pulselake.plans import canonical, documents, maintenance, marts, refresh, wearable
-from pulselake.plans.identity import import_identities
+from pulselake.plans import canonical, documents, fetch, maintenance, marts, refresh, wearable
+from pulselake.plans.identity import IdentityClash, import_identities
 from pulselake.plans.load import load_feed
 from pulselake.session import build_session
-from pulselake.sources.documents import Decoder, scan_uploads, text_layer
+from pulselake.sources.documents import Decoder, listed_files, scan_uploads, text_layer
 from pulselake.sources.fhir import OBSERVATIONS, PATIENTS
 from pulselake.sources.landing import Landing
+from pulselake.sources.paging import live_source
 from pulselake.sources.pdf import pdf_decoder
-from pulselake.sources.wearable import RESOURCES
+from pulselake.sources.wearable import RESOURCES, resources_named
 from pulselake.storage.warehouse import Warehouse
 
 Arguments = argparse.Namespace
@@ -43,6 +46,17 @@ def ingest(arguments: Arguments) -> None:
     _show(report)
 
 
+def fetch_ingest(arguments: Arguments) -> None:
+    """Fetch accounts from the service through a page function, load them, and list the fetches that failed."""
+    names = [resource.name for resource in resources_named(arguments.resources)]
+    accounts = build_session().read.parquet(arguments.accounts).select("account_id").distinct()
+    requests = accounts.withColumn("resource", F.explode(F.lit(names)))
+    source = live_source(requests, pkgutil.resolve_name(arguments.page_function), arguments.batch_no)
+    run = fetch.fetch_and_load(_warehouse(arguments), source, names, arguments.since, arguments.until)
+    _show(run.resources)
+    _show(run.failed_fetches)
+
+
 def ingest_lab_feeds(arguments: Arguments) -> None:
     """Load landed patient entries and coded observations into the raw lab tables."""
     landing = _landing(arguments)
@@ -51,24 +65,31 @@ def ingest_lab_feeds(arguments: Arguments) -> None:
 
 
 def ingest_reports(arguments: Arguments) -> None:
-    """Store the lab reports at a path, and parse all that are queued."""
-    run = documents.ingest_documents(
-        _warehouse(arguments),
-        arguments.path,
-        arguments.patient_id,
-        decoder=_decoder(arguments),
-        limit=arguments.limit,
-        dated=arguments.dated,
-    )
+    """Store the lab reports at a path, parse all that are queued, and say what became of each file."""
+    warehouse = _warehouse(arguments)
+    run = documents.ingest_documents(warehouse, arguments.path, limit=arguments.limit, **_report_options(arguments))
+    _show(run.files.select("filename", "outcome", "result_lines", "error"))
     print(run)
 
 
+def show_queue(arguments: Arguments) -> None:
+    """List the reports that wait to be parsed, with the error of their last attempt."""
+    _show(documents.queued_documents(_warehouse(arguments)).select("sha256", "filename", "attempts", "error"))
+
+
+def queue_again(arguments: Arguments) -> None:
+    """Queue parsed reports again, so that the next run replaces their results."""
+    chosen = arguments.sha256 and build_session().range(1).select(F.explode(F.lit(arguments.sha256)).alias("sha256"))
+    documents.queue_again(_warehouse(arguments), chosen)
+
+
 def parse_reports(arguments: Arguments) -> None:
     """Parse the lab reports at a path, and store nothing."""
     uploads = scan_uploads(build_session(), arguments.path, arguments.patient_id)
     found = documents.dry_run(uploads, _decoder(arguments))
+    unopened = listed_files(uploads).join(uploads.where("size_bytes > 0"), "filename", "anti")
     _show(found.totals)
-    _show(found.failures)
+    _show(found.failures.union(unopened.withColumn("error", F.lit(documents.UNOPENED))))
 
 
 def import_known_identities(arguments: Arguments) -> None:
@@ -95,12 +116,12 @@ def check(arguments: Arguments) -> None:
 
 def full_refresh(arguments: Arguments) -> None:
     """Load everything, update the marts and check them."""
-    _end_to_end(refresh.full_refresh, _landing(arguments), arguments)
+    _end_to_end(refresh.full_refresh, arguments)
 
 
 def daily_update(arguments: Arguments) -> None:
-    """Replace the previous day from the newest load, add new reports, update the marts and check them."""
-    _end_to_end(refresh.daily_update, _landing(arguments).loads("api_pages")[-1], arguments)
+    """Replace the previous day from each unfinished load, add new reports, update the marts and check them."""
+    _end_to_end(refresh.daily_update, arguments)
 
 
 def delete_window(arguments: Arguments) -> None:
@@ -113,17 +134,22 @@ def reset(arguments: Arguments) -> None:
     maintenance.reset_wearable_tables(_warehouse(arguments), arguments.including_users)
 
 
-def compact(arguments: Arguments) -> None:
-    """Rewrite each table as one folder, and print the folders that are no longer used."""
-    print(*maintenance.compact(_warehouse(arguments)), sep="\n")
+def unused_folders(arguments: Arguments) -> None:
+    """Print the folders of superseded partitions, which may be removed once no running job reads them."""
+    print(*maintenance.unused_folders(_warehouse(arguments)), sep="\n")
 
 
-def _end_to_end(run: Callable, landing: Landing, arguments: Arguments) -> None:
-    pages = landing.table("api_pages")
-    report = run(_warehouse(arguments), pages, arguments.labs, arguments.run_time, _decoder(arguments))
+def _end_to_end(run: Callable, arguments: Arguments) -> None:
+    pages = _landing(arguments).table("api_pages")
+    report = run(_warehouse(arguments), pages, arguments.labs, arguments.run_time, **_report_options(arguments))
     print(len(report), "checks passed")
 
 
+def _report_options(arguments: Arguments) -> dict:
+    options = {name: getattr(arguments, name) for name in ("patient_id", "dated", "max_attempts")}
+    return {**options, "decoder": _decoder(arguments)}
+
+
 def _warehouse(arguments: Arguments) -> Warehouse:
     return Warehouse(build_session(), arguments.warehouse)
 
@@ -141,7 +167,10 @@ def _marts(arguments: Arguments) -> list[Mart]:
 
 
 def _show(rows: DataFrame) -> None:
-    rows.show(truncate=False)
+    """Print every row, with tabs between the values. Only one partition is held at a time."""
+    print(*rows.columns, sep="\t")
+    for row in rows.toLocalIterator():
+        print(*["" if value is None else value for value in row], sep="\t")
 
 
 def _instant(text: str) -> datetime:
@@ -153,6 +182,9 @@ _OPTIONS = {
     "warehouse": {"help": "root folder of the tables"},
     "landing": {"help": "folder of the landed tables"},
     "path": {"help": "a report, or a folder of them"},
+    "accounts": {"help": "Parquet table with the account_id of each account to fetch"},
+    "page_function": {"help": "module:function that makes one request; the executors must be able to import it"},
+    "batch_no": {"type": int, "help": "the number of this load; a later load has a greater one"},
     "start": {"type": _instant, "help": "start of the window, included"},
     "end": {"type": _instant, "help": "end of the window, excluded"},
     "--batch": {"type": int, "help": "read only the landed rows of this load"},
@@ -165,6 +197,8 @@ _OPTIONS = {
     "--patient-id": {"help": "whom the reports belong to; default: self"},
     "--pdf": {"action": "store_true", "help": "decode with pdfplumber instead of reading UTF-8 text"},
     "--limit": {"type": int, "help": "parse only this many of the oldest queued reports"},
+    "--max-attempts": {"type": int, "help": "do not try a report again that has failed this often"},
+    "--sha256": {"nargs": "+", "help": "digests of the reports; default: all"},
     "--dated": {"action": "store_true", "help": "give results the report's time, and their name as a code"},
     "--select": {"nargs": "+", "choices": [mart.name for mart in MARTS], "help": "default: all"},
     "--run-time": {"type": _instant, "help": "the run's clock; default: now"},
@@ -174,26 +208,30 @@ _OPTIONS = {
     "--including-users": {"action": "store_true", "help": "empty profiles and body measurements too"},
 }
 
+_REPORT_OPTIONS = "--patient-id --pdf --dated --max-attempts"
 _COMMANDS = {
     bootstrap: "warehouse",
     ingest: "warehouse landing --batch --resources --since --until --daily-refresh --body-per-account",
+    fetch_ingest: "warehouse accounts page_function batch_no --resources --since --until",
     ingest_lab_feeds: "warehouse landing --batch",
-    ingest_reports: "warehouse path --patient-id --pdf --limit --dated",
+    ingest_reports: f"warehouse path --limit {_REPORT_OPTIONS}",
+    show_queue: "warehouse",
+    queue_again: "warehouse --sha256",
     parse_reports: "path --patient-id --pdf",
     import_known_identities: "warehouse landing",
     load_canonical: "warehouse landing --batch",
     update_marts: "warehouse --select --run-time --per-user --lookback-days --rebuild",
     check: "warehouse --select",
-    full_refresh: "warehouse landing --labs --pdf --run-time",
-    daily_update: "warehouse landing --batch --labs --pdf --run-time",
+    full_refresh: f"warehouse landing --labs --run-time {_REPORT_OPTIONS}",
+    daily_update: f"warehouse landing --batch --labs --run-time {_REPORT_OPTIONS}",
     delete_window: "warehouse start end",
     reset: "warehouse --including-users",
-    compact: "warehouse",
+    unused_folders: "warehouse",
 }
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if mart checks failed."""
+    """Run one command. The exit status is 1 if mart checks failed or an import of identities was refused."""
     parser = argparse.ArgumentParser(prog="pulselake", description="Times without a zone are UTC.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for command, options in _COMMANDS.items():
@@ -209,4 +247,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     except marts.ChecksFailed as failure:
         print(f"checks failed: {failure}", file=sys.stderr)
         return 1
+    except IdentityClash as refusal:
+        _show(refusal.clashes)
+        print(refusal, file=sys.stderr)
+        return 1
     return 0

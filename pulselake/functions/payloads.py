@@ -2,21 +2,37 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+
+from pulselake.functions.schemas import struct_type
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _LOSSLESS = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX"}
 
 
-def is_json_object(text: Column) -> Column:
-    """True if the text is exactly one valid JSON object; false otherwise, and for null.
+def whole_object(text: Column, members: str = "") -> Column:
+    """The `members` (DDL) of a text that is exactly one valid JSON object in which they have their types; else null.
 
-    Spark's parser stops after the first value and would overlook whatever trails it. Here the text
-    is made the first element of an array, and the parser has to reach the marker that follows it.
+    Spark's parser stops after the first value and would overlook whatever trails it. So the text is
+    put in an array before its own digest, which no text can hold, and the parser has to get that far.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"__last__":true}]'))
-    elements = F.from_json(wrapped, "ARRAY<STRUCT<__last__: BOOLEAN>>", _STRICT)
-    return elements.eqNullSafe(F.expr("array(struct(boolean(NULL) AS __last__), struct(true AS __last__))"))
+    digest = F.hex(F.xxhash64(text))
+    wrapped = F.concat(F.lit('{"all":['), text, F.lit(',{"":"'), digest, F.lit('"}]}'))
+    element = StructType([*(struct_type(members) if members else []), StructField("", StringType())])
+    schema = StructType().add("all", ArrayType(element)).add("broken", StringType())
+    parsed = F.from_json(wrapped, schema, {**_STRICT, "columnNameOfCorruptRecord": "broken"})
+
+    def first_if_whole(found: Column) -> Column:
+        is_whole = found["broken"].isNull() & (F.size(found["all"]) == 2) & (F.get(found["all"], 1)[""] == digest)
+        return F.when(is_whole, F.get(found["all"], 0).dropFields("") if members else F.get(found["all"], 0))
+
+    # The lambda's argument is parsed once, however often it is used.
+    return F.transform(F.array(parsed), first_if_whole)[0]
+
+
+def is_json_object(text: Column) -> Column:
+    """True if the text is exactly one valid JSON object; false otherwise, and for null."""
+    return whole_object(text).isNotNull()
 
 
 def parse_payload(text: Column, schema: str | DataType) -> Column:

@@ -139,7 +139,7 @@ class Fact:
     def table(self) -> TableSpec:
         """The stored table: the fact's columns, and where each row came from."""
         key = ("source_system", *self.key)
-        return TableSpec(f"unified.{self.name}", key, f"{_LINEAGE}, {self.columns}", sort_by=(self.time_column,))
+        return TableSpec(f"unified.{self.name}", key, f"{_LINEAGE}, {self.columns}", day_of=self.time_column)
 
     def draws_on(self, resources: Collection[Resource]) -> bool:
         """Whether any of the resources contributes to this table."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pulselake.operators.checks import orphans
 from pulselake.operators.frames import union_labelled
-from pulselake.operators.lookup import lookup_join, narrowed_to
+from pulselake.operators.lookup import lookup_join
 from pulselake.sources.resource import ARRIVAL_TYPE, Owner
 from pulselake.storage.warehouse import TableSpec
 
@@ -62,7 +62,7 @@ def merge_sightings(identities: DataFrame, sighted: DataFrame) -> DataFrame:
         keeps_stored = f"seen_{name} IS NULL OR seen_{name}.arrival < {name}_arrival"
         attributes.append(f"if({keeps_stored}, {name}, seen_{name}.value) AS {name}")
         attributes.append(f"greatest({name}_arrival, seen_{name}.arrival) AS {name}_arrival")
-    return seen.join(narrowed_to(identities, sighted, SOURCE_USER), SOURCE_USER, "left").selectExpr(
+    return seen.join(identities, SOURCE_USER, "left").selectExpr(
         *SOURCE_USER,
         "internal_user_id",
         *attributes,
@@ -74,6 +74,27 @@ def merge_sightings(identities: DataFrame, sighted: DataFrame) -> DataFrame:
     )
 
 
+def import_verdicts(identities: DataFrame, known: DataFrame) -> DataFrame:
+    """Each identity of `known` beside the `stored_id` of its user and the holder of its `imported_id`.
+
+    The `verdict` is 'same', 'id_taken' if another user holds the id, 'other_id' if the user has
+    another one, 'ambiguous' if `known` itself pairs the id or the user in several ways, or else 'new'.
+    """
+    pairs = known.selectExpr(*SOURCE_USER, "internal_user_id AS imported_id").distinct()
+    stored = identities.selectExpr(*SOURCE_USER, "internal_user_id AS stored_id")
+    holders = stored.toDF("holder_system", "holder_user_id", "imported_id")
+    compared = lookup_join(lookup_join(pairs, stored, SOURCE_USER), holders, ["imported_id"])
+    for name, key in (("ids", SOURCE_USER), ("users", ["imported_id"])):
+        compared = lookup_join(compared, pairs.groupBy(*key).agg(F.count("*").alias(name)), key)
+    verdict = """CASE
+        WHEN stored_id = imported_id THEN 'same'
+        WHEN holder_user_id IS NOT NULL THEN 'id_taken'
+        WHEN stored_id IS NOT NULL THEN 'other_id'
+        WHEN ids > 1 OR users > 1 THEN 'ambiguous'
+        ELSE 'new' END AS verdict"""
+    return compared.selectExpr("* EXCEPT (ids, users)", verdict)
+
+
 def attach_identity(facts: DataFrame, identities: DataFrame) -> DataFrame:
     """Add `internal_user_id` to rows that name a source user; null for an unregistered one."""
     return lookup_join(facts, identities.select(*SOURCE_USER, "internal_user_id"), SOURCE_USER)

@@ -96,7 +96,7 @@ class Mart:
         key: Should be unique and never null; the checks say where it is not.
         time_column: What the high-water mark follows, in both the staging view and the mart.
         not_null: Further columns that should never be null.
-        hashed_key: Whether the key is derived from values that different records may share.
+        hashed_key: Whether the key is a hash of the time and other values, which different records may share.
         undated_at_run_time: Whether rows without a time take that of the run.
     """
 
@@ -113,7 +113,7 @@ class Mart:
     @property
     def table(self) -> TableSpec:
         """The stored mart, whose columns come from the model."""
-        return TableSpec(f"marts.{self.name}", (self.key,), unique=not self.hashed_key, sort_by=(self.time_column,))
+        return TableSpec(f"marts.{self.name}", (self.key,), day_of=self.time_column, key_fixes_day=self.hashed_key)
 
     @property
     def view_name(self) -> str:

@@ -1,63 +1,27 @@
 """Following linked lists of any length."""
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulselake.operators.frames import union_all
 from pulselake.operators.lookup import lookup_join
 from pulselake.storage.scratch import Scratch
 
-# Two numbers per link: a chain of this size takes a few megabytes in a task.
-LINKS_PER_TASK = 100_000
 
-
-def follow_chains(links: DataFrame, scratch: Scratch, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def follow_chains(links: DataFrame, scratch: Scratch) -> DataFrame:
     """The nodes reached from each chain's start, as (node, step) with the start at step 0.
 
     `links` has one row per node: `chain`, a bigint `node` unique over all chains, its `successor`
     or null, and `is_start`. A walk ends where there is no successor or it meets itself.
 
-    Chains that are counted to be small are walked inside a task. Larger ones stay spread over the
-    cluster and take a number of joins that is logarithmic in their length.
+    This is pointer doubling: the first `stride` nodes of a chain are numbered, and `jump` leads
+    `stride` nodes ahead. The rounds are logarithmic in the longest walk, and a chain takes part
+    only until its own walk has ended.
     """
-    links = links.select("chain", "node", "successor", "is_start")
-    large = links.groupBy("chain").count().where(F.col("count") > links_per_task).select("chain")
-    if large.isEmpty():
-        return _walk_in_tasks(links)
-    small_chains = _walk_in_tasks(lookup_join(links, large, ["chain"], "anti"))
-    return small_chains.unionByName(_walk_by_doubling(lookup_join(links, large, ["chain"], "semi"), scratch))
-
-
-def _walk_in_tasks(links: DataFrame) -> DataFrame:
-    @F.pandas_udf("ARRAY<BIGINT>")
-    def paths(starts: pd.Series, nodes: pd.Series, successors: pd.Series) -> pd.Series:
-        return pd.Series([_path(*chain) for chain in zip(starts, nodes, successors)], dtype=object)
-
-    # A last node points at itself, which keeps nulls, and with them floats, out of the arrays.
-    link = F.struct("node", F.coalesce("successor", "node").alias("successor"))
-    return (
-        links.groupBy("chain")
-        .agg(F.expr("max(node) FILTER (WHERE is_start) AS start"), F.collect_list(link).alias("links"))
-        .where("start IS NOT NULL")
-        .select(F.posexplode(paths("start", "links.node", "links.successor")).alias("step", "node"))
-        .selectExpr("node", "bigint(step) AS step")
-    )
-
-
-def _path(node: int, nodes, successors) -> list[int]:
-    unvisited = dict(zip(nodes.tolist(), successors.tolist()))
-    path = []
-    while node in unvisited:
-        path.append(node)
-        node = unvisited.pop(node)
-    return path
-
-
-def _walk_by_doubling(links: DataFrame, scratch: Scratch) -> DataFrame:
-    """Pointer doubling: the first `stride` nodes are numbered, and `jump` leads `stride` nodes ahead."""
-    state = links.selectExpr("node", "successor AS jump", "if(is_start, 0L, NULL) AS step")
-    stride = 1
-    while not state.where(f"step = {stride - 1}").isEmpty():
+    state = links.selectExpr("chain", "node", "successor AS jump", "if(is_start, 0L, NULL) AS step")
+    reached, stride = [state.where("step = 0")], 1
+    while not (unfinished := state.where(f"step = {stride - 1}").select("chain")).isEmpty():
+        state = lookup_join(state, unfinished, ["chain"], "semi")
         arrivals = (
             state.dropna(subset=["step", "jump"])
             .groupBy(F.col("jump").alias("node"))
@@ -66,8 +30,9 @@ def _walk_by_doubling(links: DataFrame, scratch: Scratch) -> DataFrame:
         onward = state.selectExpr("node AS jump", "jump AS double_jump")
         state = scratch.keep(
             lookup_join(state.join(arrivals, "node", "left"), onward, ["jump"]).selectExpr(
-                "node", "double_jump AS jump", "coalesce(step, arrival) AS step"
+                "chain", "node", "double_jump AS jump", "coalesce(step, arrival) AS step"
             )
         )
+        reached.append(state.where(F.col("step") >= stride))
         stride *= 2
-    return state.where("step IS NOT NULL").select("node", "step")
+    return union_all(reached).select("node", "step")

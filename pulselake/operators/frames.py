@@ -1,4 +1,4 @@
-"""Stacking, measuring and spreading frames."""
+"""Stacking and counting frames."""
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
@@ -6,10 +6,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Compressed payloads of this size keep a core busy parsing for longer than a task takes to start.
-_BYTES_PER_PARSING_TASK = 192 * 1024
-_SMALLEST_FILE_SPLIT = 4 * 1024 * 1024
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
@@ -24,21 +20,3 @@ def union_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
 def row_counts(frames: Mapping[str, DataFrame], label: str, count: str) -> DataFrame:
     """One row per frame, even an empty one: its name in `label` and its size in `count`."""
     return union_labelled({name: rows.agg(F.count("*").alias(count)) for name, rows in frames.items()}, label)
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's estimate of a frame's size, which for a scan comes from the sizes of its files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def spread_if_small(payloads: DataFrame, key: str) -> DataFrame:
-    """Use more cores for a file scan that is too small for Spark to split, yet slow to parse.
-
-    A scan of more than a few megabytes per core is returned as it is.
-    """
-    if payloads.isStreaming:
-        return payloads
-    cores = payloads.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(payloads)
-    tasks = min(cores, size // _BYTES_PER_PARSING_TASK)
-    return payloads.repartition(tasks, key) if tasks > 2 * (size // _SMALLEST_FILE_SPLIT + 1) else payloads

@@ -34,12 +34,12 @@ class MarkPolicy:
     def new_rows(self, candidates: DataFrame, stored: DataFrame, time_column: str) -> DataFrame:
         """The candidates that lie beyond the mark of `stored`."""
         if self.per is None:
-            return candidates.where(F.col(time_column) > F.lit(self._shared_mark(stored, time_column)))
+            return candidates.where(F.col(time_column) > F.lit(self.shared_mark(stored, time_column)))
         marks = stored.groupBy(self.per).agg(F.max(time_column).alias("_mark"))
         mark = F.zeroifnull(F.unix_micros("_mark")) - micros(self.lookback)
         return lookup_join(candidates, marks, [self.per]).where(F.unix_micros(time_column) > mark).drop("_mark")
 
-    def _shared_mark(self, stored: DataFrame, time_column: str) -> datetime:
-        """The mark as a value, because only a literal lets the scan skip older data."""
+    def shared_mark(self, stored: DataFrame, time_column: str) -> datetime:
+        """The one mark of all rows as a value, because only a literal lets the scan skip older data."""
         mark = high_water_mark(stored, time_column).select(F.unix_micros("mark")).first()[0]
         return from_micros(mark) - self.lookback

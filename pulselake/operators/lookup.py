@@ -1,12 +1,10 @@
-"""Looking rows up by key, when one key may be hot or one side much smaller than the other."""
+"""Looking rows up by key, when one key may be hot."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulselake.operators.frames import estimated_bytes
-
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join on `key`, with null matching null.
@@ -19,15 +17,16 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     return rows.join(lookup, F.struct(*key) == F.col("_lookup_key"), how).drop("_lookup_key")
 
 
-def narrowed_to(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """At least those stored rows whose key occurs in `batch`, for joining the batch to them.
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """A left join that spreads each hot key evenly over all tasks, for when the work after it is heavy.
 
-    Spark cannot broadcast the outer side of a join, so even a tiny batch would shuffle a whole
-    table. If the batch's keys are within the broadcast threshold and the table is not, they filter
-    the table as it is scanned. Otherwise the table is returned as it is.
+    Spark splits only partitions that are large in bytes. Here a key is hot from a quarter of one
+    task's share of the rows, so there are at most four per task, and their list can be broadcast.
     """
-    threshold = stored.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    keys = batch.select(*key)
-    if estimated_bytes(stored) <= threshold or estimated_bytes(keys) > threshold:
-        return stored
-    return stored.join(keys, list(key), "semi")
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = rows.groupBy(key).count()
+    hot = sizes.where(F.col("count") * 4 * tasks > rows.count()).select(key, F.lit(16 * tasks).alias("_salts"))
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = rows.join(F.broadcast(hot), key, "left").withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    copied = lookup.join(F.broadcast(hot), key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.drop("_salts").join(copied.drop("_salts"), [key, "_salt"], "left").drop("_salt")

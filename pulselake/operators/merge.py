@@ -5,16 +5,21 @@ order never matters, so any task can be retried and any load replayed. Every ope
 a key's deliveries before the shuffle, so a key that is delivered without end burdens no one task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulselake.functions.schemas import column_list
-from pulselake.operators.lookup import narrowed_to
 from pulselake.storage.warehouse import Table
 
-_FIRST_DELIVERY = "min(struct(arrival AS first_arrival, received_at AS created_at)) AS _first"
+
+class Withdrawal(NamedTuple):
+    """Stored rows that are to leave: the `keys` in question, and the test that picks the `outdated` among rows."""
+
+    keys: DataFrame
+    outdated: Callable[[DataFrame], DataFrame]
 
 
 def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:
@@ -38,69 +43,66 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ("
 
 def latest_versions(deliveries: DataFrame, key: Sequence[str], summed: Sequence[str] = ()) -> DataFrame:
     """Each key's last delivery, with `received_at` turned into `created_at` and `updated_at`."""
-    replaced = column_list(name for name in deliveries.columns if name not in (*key, *summed, "received_at"))
-    return (
-        deliveries.groupBy(*key)
-        .agg(
-            F.expr(f"max_by(struct({replaced}, received_at AS updated_at), arrival) AS _last"),
-            F.expr(_FIRST_DELIVERY),
-            *[F.sum(name).alias(name) for name in summed],
-        )
-        .select(*key, *summed, "_last.*", "_first.*")
-    )
+    return _folded(_as_versions(deliveries), key, {name: F.sum(name) for name in summed})
 
 
 def upsert_latest(
-    table: Table, deliveries: DataFrame, deleted_keys: DataFrame | None = None, summed: Sequence[str] = ()
+    table: Table, deliveries: DataFrame, withdrawal: Withdrawal | None = None, summed: Sequence[str] = ()
 ) -> None:
-    """Last write wins: a key's last arrival replaces every value, nulls included.
+    """Last write wins: a key's last arrival replaces every value, nulls included, and its first gives `created_at`.
 
-    A stored row that arrived later than the batch's stays, and so does a key's `created_at`. Only
-    the stored keys and arrivals are read, and only changed rows are written.
+    So loads may come in any order. One join with the stored keys finds the days that hold the
+    batch's keys, and only those days are read and rewritten.
 
     Args:
-        deleted_keys: Keys that leave in the same step, unless the batch delivers them anew.
-        summed: Columns whose values are added to the stored ones instead of replacing them.
+        withdrawal: Rows that leave in the same step, unless the batch delivers them anew.
+        summed: Columns whose values are added to the stored ones, if the batch has the later arrival.
     """
     key = list(table.spec.key)
-    changes = latest_versions(deliveries, key, summed)
-    if table.has_files():
-        carried = {name: f"coalesce(_stored.{name}, {name})" for name in ("first_arrival", "created_at")}
-        carried |= {name: f"coalesce(_stored.{name} + {name}, _stored.{name}, {name})" for name in summed}
-        stored = table.read().selectExpr(*key, f"struct(arrival, {column_list(carried)}) AS _stored")
-        changes = (
-            changes.join(narrowed_to(stored, deliveries, key), key, "left")
-            .where("_stored IS NULL OR arrival > _stored.arrival")
-            .withColumns({name: F.expr(sql) for name, sql in carried.items()})
-            .drop("_stored")
-        )
-    table.merge(changes, deleted_keys)
+    keys = deliveries.select(*key)
+    touched = table.partitions_holding(keys.union(withdrawal.keys) if withdrawal else keys)
+    if not touched:
+        table.append(latest_versions(deliveries, key, summed))
+        return
 
+    stored = table.read(touched)
+    if withdrawal:
+        stored = stored.join(withdrawal.outdated(stored).join(keys, key, "anti"), key, "anti")
+    batch = latest_versions(deliveries, key, summed) if summed else _as_versions(deliveries)
+    both = batch.unionByName(stored.withColumn("_stored", F.lit(True)), allowMissingColumns=True)
+    is_stale = "max(arrival) = max(arrival) FILTER (WHERE _stored)"
+    sums = {name: F.expr(f"if({is_stale}, sum({name}) FILTER (WHERE _stored), sum({name}))") for name in summed}
+    table.rewrite(touched, _folded(both, key, sums).drop("_stored"))
 
-def backdate_created_at(table: Table, deliveries: DataFrame) -> None:
-    """Correct `created_at` of keys whose first delivery was processed after a later one."""
-    if not table.has_files():
-        return
-    key = list(table.spec.key)
-    stored = table.read()
-    earlier = (
-        deliveries.groupBy(*key)
-        .agg(F.expr(_FIRST_DELIVERY))
-        .join(stored.select(*key, "first_arrival"), key)
-        .where("_first.first_arrival < first_arrival")
-        .select(*key, "_first.*")
+
+def _as_versions(deliveries: DataFrame) -> DataFrame:
+    return deliveries.selectExpr(
+        "* EXCEPT (received_at)", "received_at AS updated_at", "arrival AS first_arrival", "received_at AS created_at"
+    )
+
+
+def _folded(versions: DataFrame, key: Sequence[str], sums: dict[str, Column]) -> DataFrame:
+    first = ("first_arrival", "created_at")
+    replaced = column_list(name for name in versions.columns if name not in (*key, *sums, *first))
+    return (
+        versions.groupBy(*key)
+        .agg(
+            F.expr(f"max_by(struct({replaced}), arrival) AS _last"),
+            F.min(F.struct(*first)).alias("_first"),
+            *[total.alias(name) for name, total in sums.items()],
+        )
+        .select(*key, *sums, "_last.*", "_first.*")
     )
-    if not earlier.isEmpty():
-        table.merge(stored.drop("first_arrival", "created_at").join(earlier, key))
 
 
 def unseen_rows(table: Table, deliveries: DataFrame, order: Sequence[str] = ("arrival",)) -> DataFrame:
     """The first delivery of each key that the table does not hold yet. Only stored keys are read."""
     key = list(table.spec.key)
     first = first_per_key(deliveries, key, order)
-    if not table.has_files():
+    if not table.partitions():
         return first
-    return first.join(narrowed_to(table.read().select(*key), deliveries, key), key, "anti")
+    # Spark can broadcast a small batch into the semi join, which spares the stored keys a shuffle.
+    return first.join(table.read().select(*key).join(deliveries.select(*key), key, "semi"), key, "anti")
 
 
 def insert_if_absent(table: Table, deliveries: DataFrame, order: Sequence[str] = ("arrival",)) -> None:

@@ -1,19 +1,25 @@
-"""Storing uploaded lab reports once, and working off the queue of unparsed ones."""
+"""Storing uploaded lab reports once, and working off the queue of unparsed ones.
+
+A document's bytes are written once and never again. What changes is kept in two narrow tables: the
+queue, which is as small as the backlog, and the record of the parsed documents.
+"""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulselake.functions.schemas import struct_type
 from pulselake.functions.times import utc_now
-from pulselake.operators.frames import spread_if_small
+from pulselake.operators.lookup import lookup_join
 from pulselake.operators.merge import unseen_rows
+from pulselake.operators.ordered import with_serial_number
 from pulselake.session import run_together
 from pulselake.sources import reports
-from pulselake.sources.documents import Decoder, decode_documents, page_texts, scan_uploads, text_layer
+from pulselake.sources.documents import Decoder, decode_documents, listed_files, page_texts, scan_uploads, text_layer
 from pulselake.sources.fhir import OBSERVATIONS
 from pulselake.sources.resource import arrival
 from pulselake.storage.scratch import Scratch
@@ -21,23 +27,47 @@ from pulselake.storage.warehouse import TableSpec, Warehouse
 
 logger = logging.getLogger(__name__)
 
-# A document is queued while its `parsed_at` is null. The last four columns describe its last attempt.
+_NAMING = ("sha256", "filename", "patient_id", "uploaded_at")
+_QUEUE_ORDER = ("uploaded_at", "sha256")
+UNOPENED = "the file could not be opened"
+
 DOCUMENTS = TableSpec(
     "lab_raw.lab_pdfs",
     key=("sha256",),
     columns="""sha256 STRING, filename STRING, patient_id STRING, uploaded_at TIMESTAMP, batch_no INT,
-        metadata STRING, size_bytes BIGINT, pdf_data BINARY, parsed_at TIMESTAMP,
-        attempts INT, result_lines BIGINT, observations BIGINT, error STRING""",
+        metadata STRING, size_bytes BIGINT, pdf_data BINARY""",
+    day_of="uploaded_at",
+)
+# `error` is that of the last attempt. A document that is queued `again` may have observations to replace.
+QUEUE = TableSpec(
+    "meta.document_queue",
+    key=("sha256",),
+    columns="""sha256 STRING, filename STRING, patient_id STRING, uploaded_at TIMESTAMP, attempts INT, error STRING,
+        again BOOLEAN""",
+    undated_partitions=1,
+)
+PARSED = TableSpec(
+    "meta.parsed_documents",
+    key=("sha256",),
+    columns="sha256 STRING, parsed_at TIMESTAMP, attempts INT, result_lines BIGINT, observations BIGINT",
+    day_of="parsed_at",
 )
 
 
 @dataclass(frozen=True)
 class DocumentRun:
-    """The totals of one run. `files_stored` counts every report file, copies included."""
+    """What one run did.
+
+    Attributes:
+        files_stored: Every file that could be read, copies included.
+        files: Each file with its `result_lines`, its `error` and its `outcome`: parsed, failed,
+            duplicate, unreadable, or waiting if a limit held it back.
+    """
 
     files_stored: int
     documents_parsed: int
     documents_failed: int
+    files: DataFrame | None = field(default=None, compare=False, repr=False)
 
 
 @dataclass(frozen=True)
@@ -60,48 +90,81 @@ def ingest_documents(
     uploads: DataFrame | str,
     patient_id: str | None = None,
     run_time: datetime | None = None,
-    decoder: Decoder = text_layer,
-    limit: int | None = None,
-    dated: bool = False,
+    **queue_options,
 ) -> DocumentRun:
     """Store the unseen uploads, then parse every queued document into raw observations.
 
+    A file that cannot be opened or decoded is reported, and stops no other.
+
     Args:
         uploads: Uploads, or the path of a file or folder to scan.
         patient_id: Whom the files at a path belong to.
-        limit: Parse only this many of the oldest queued documents; the others wait for the next run.
-        dated: Give observations the report's collection time, and their test name as a code.
+        queue_options: For `parse_queue`.
     """
-    run_time = run_time or utc_now()
+    run_time, scratch, listed = run_time or utc_now(), Scratch(warehouse.spark), None
     if isinstance(uploads, str):
         uploads = scan_uploads(warehouse.spark, uploads, patient_id, uploaded_at=run_time)
-    files, _ = run_together(warehouse.spark, [uploads.count, partial(store_documents, warehouse, uploads)])
-    run = DocumentRun(files, *parse_queue(warehouse, run_time, decoder, limit, dated))
+        listed = listed_files(uploads)
+    files = store_documents(warehouse, uploads, scratch)
+    if listed is not None:
+        unopened = listed.join(files, "filename", "anti").withColumn("read_error", F.lit(UNOPENED))
+        files = files.unionByName(unopened, allowMissingColumns=True)
+    work = [files.where("read_error IS NULL").count, partial(parse_queue, warehouse, run_time, **queue_options)]
+    stored, (parsed, failed) = run_together(warehouse.spark, work)
+    run = DocumentRun(stored, parsed, failed, _with_outcomes(warehouse, files))
     logger.info("%s", run)
     return run
 
 
-def store_documents(warehouse: Warehouse, uploads: DataFrame) -> None:
-    """Queue each content that is not stored yet, under the name, patient and metadata it first came with."""
-    table = warehouse.table(DOCUMENTS)
-    unseen = unseen_rows(table, uploads.drop("file_id"))
-    table.append(unseen.selectExpr("* EXCEPT (arrival)", "arrival.batch_no", "0 AS attempts"))
+def store_documents(warehouse: Warehouse, uploads: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+    """Queue each content that is not stored yet, under the name, patient and metadata it first came with.
 
+    First arrivals are chosen on digests, so only their bytes go any further. Returns the uploads
+    without their bytes, and with `is_first` for those that were stored.
+    """
+    table, scratch = warehouse.table(DOCUMENTS), scratch or Scratch(warehouse.spark)
+    files = scratch.keep(uploads.drop("pdf_data"))
+    deliveries = files.where("read_error IS NULL").groupBy(*_NAMING, "arrival").count()
+    firsts = scratch.keep(unseen_rows(table, deliveries))
+    if most_repeats := firsts.agg(F.max("count")).first()[0]:
+        # The queue comes first: after a stop in between, the content is still unseen, and both are done again.
+        warehouse.table(QUEUE).merge(firsts.selectExpr(*_NAMING, "0 AS attempts", "false AS again"))
+        identity = [*_NAMING, "arrival"]
+        contents = lookup_join(uploads, firsts.select(*identity), identity, "semi")
+        if most_repeats > 1:
+            # A row that landed twice cannot be told from its copy without bringing the two together.
+            contents = contents.dropDuplicates(["sha256"])
+        table.append(contents.select(*_NAMING, "arrival.batch_no", "metadata", "size_bytes", "pdf_data"), regroup=False)
+    chosen = firsts.selectExpr("sha256", "arrival AS first_arrival")
+    marked = lookup_join(files, chosen, ["sha256"]).withColumn("is_first", F.expr("arrival <=> first_arrival"))
+    return marked.drop("first_arrival")
+
+
+def stored_documents(warehouse: Warehouse) -> DataFrame:
+    """Every document with its state. It is queued while its `parsed_at` is null."""
+    return warehouse.table(DOCUMENTS).read().join(_states(warehouse), "sha256")
 
-def queued_documents(warehouse: Warehouse) -> DataFrame:
-    """The unparsed documents.
 
-    Each run of the queue writes all that remain in it back, so they are found among the last writes
-    without opening the files of older documents.
-    """
-    return warehouse.table(DOCUMENTS).read_last_writes().where("parsed_at IS NULL")
+def queued_documents(warehouse: Warehouse) -> DataFrame:
+    """The unparsed documents, with the `error` of their last attempt."""
+    return warehouse.table(QUEUE).read()
 
 
 def oldest_documents(documents: DataFrame, count: int = 50) -> DataFrame:
-    """The `count` documents uploaded first, with their `queue_position` from 1."""
-    order = ["uploaded_at", "sha256"]
-    oldest = documents.select("sha256", "filename", "patient_id", "uploaded_at").orderBy(*order).limit(count)
-    return oldest.select(F.row_number().over(Window.orderBy(*order)).alias("queue_position"), "*")
+    """A short report of the `count` documents uploaded first, with their `queue_position` from 1."""
+    oldest = documents.select(*_NAMING).orderBy(*_QUEUE_ORDER).limit(count)
+    return oldest.select(F.row_number().over(Window.orderBy(*_QUEUE_ORDER)).alias("queue_position"), "*")
+
+
+def queue_again(warehouse: Warehouse, digests: DataFrame | None = None) -> None:
+    """Put parsed documents back into the queue, as after a decoder is fixed: those with a `sha256` in `digests`, or all.
+
+    Their observations stay until they are parsed anew, and are then replaced.
+    """
+    parsed = warehouse.table(PARSED).read().select("sha256", "attempts")
+    chosen = parsed if digests is None else parsed.join(digests, "sha256", "semi")
+    entries = warehouse.table(DOCUMENTS).read().select(*_NAMING).join(chosen, "sha256")
+    warehouse.table(QUEUE).merge(entries.withColumn("again", F.lit(True)))
 
 
 def parse_queue(
@@ -109,30 +172,42 @@ def parse_queue(
     run_time: datetime,
     decoder: Decoder = text_layer,
     limit: int | None = None,
+    max_attempts: int | None = None,
     dated: bool = False,
 ) -> tuple[int, int]:
     """Try the queued documents, and return how many were parsed and how many failed.
 
-    A document is marked only after its observations are stored, and even if it has none. One that
-    fails stays queued with its error.
-    """
-    queue = spread_if_small(queued_documents(warehouse), "sha256")
-    taken, waiting = queue, queue.limit(0)
-    if limit is not None:
-        oldest = oldest_documents(queue, limit).select("sha256")
-        taken, waiting = queue.join(oldest, "sha256", "semi"), queue.join(oldest, "sha256", "anti")
+    A document leaves the queue only after its observations are stored, and even if it has none. One
+    that fails stays, with its error. Only the days on which queued documents were uploaded are read.
 
+    Args:
+        limit: Parse only this many of the oldest queued documents; the others wait for the next run.
+        max_attempts: Leave documents alone that have failed this often, and with them their days.
+        dated: Give observations the report's collection time, and their test name as a code.
+    """
+    queue, store = warehouse.table(QUEUE), warehouse.table(DOCUMENTS)
     with Scratch(warehouse.spark) as scratch:
+        taken = waiting = queue.read()
+        if max_attempts is not None:
+            taken = taken.where(F.isnull("error") | (F.col("attempts") < max_attempts))
+        if limit is not None:
+            taken = with_serial_number(taken, _QUEUE_ORDER, "place", scratch).where(F.col("place") <= limit)
+        attempts = taken.selectExpr("sha256", "attempts + 1 AS attempts", "again")
+        decoded = decode_documents(store.read(store.partitions_for(taken)).join(attempts, "sha256"), decoder)
         # Decoding once makes the observations and the marks agree, even if a decoder fails at random.
-        findings = scratch.keep(reports.with_findings(decode_documents(taken, decoder)))
-
-        def store() -> None:
-            warehouse.table(OBSERVATIONS.table).merge(raw_observations(findings, run_time, dated))
-            warehouse.table(DOCUMENTS).merge(_after_attempt(findings, run_time).unionByName(waiting))
+        undecoded = F.expr("startswith(get(pages, 0), '%PDF-')")
+        findings = scratch.keep(reports.with_findings(decoded.withColumn("undecoded", undecoded)).drop("pdf_data"))
 
-        counts = findings.selectExpr("count_if(error IS NULL)", "count_if(error IS NOT NULL)")
-        _, totals = run_together(warehouse.spark, [store, counts.first])
-    return tuple(totals)
+        kinds = ("error IS NULL", "error IS NOT NULL", "error IS NULL AND again", "undecoded")
+        parsed, failed, repeated, pdfs = findings.selectExpr(*[f"count_if({kind})" for kind in kinds]).first()
+        if pdfs:
+            logger.warning("%d documents are PDFs that were read as text; queue them again for a PDF decoder", pdfs)
+        if parsed:
+            _record_successes(warehouse, findings.where("error IS NULL"), run_time, dated, replacing=repeated > 0)
+        if parsed or failed:
+            still_failing = findings.where("error IS NOT NULL").select(*waiting.columns)
+            queue.replace(waiting.join(findings, "sha256", "anti").unionByName(still_failing))
+    return parsed, failed
 
 
 def raw_observations(findings: DataFrame, run_time: datetime, dated: bool = False) -> DataFrame:
@@ -140,26 +215,58 @@ def raw_observations(findings: DataFrame, run_time: datetime, dated: bool = Fals
     delivered = reports.observations(findings, dated).withColumns(
         {"arrival": arrival(seq="0"), "received_at": F.lit(run_time)}
     )
-    return OBSERVATIONS.flatten(delivered).selectExpr(
+    return OBSERVATIONS.flatten(delivered, ["sha256 AS document_sha256"]).selectExpr(
         "* EXCEPT (received_at)", "arrival AS first_arrival", "received_at AS created_at", "received_at AS updated_at"
     )
 
 
-def _after_attempt(findings: DataFrame, run_time: datetime) -> DataFrame:
-    outcome = {
-        "parsed_at": F.when(F.isnull("error"), F.lit(run_time)),
-        "attempts": F.col("attempts") + 1,
-        "result_lines": F.zeroifnull(F.array_size("lines")),
-        "observations": F.zeroifnull(F.array_size(F.array_distinct("lines"))),
-    }
-    return findings.withColumns(outcome).drop("lines", "collected_at")
+def report_observations(warehouse: Warehouse) -> DataFrame:
+    """The `id` of each stored observation that came from a report, with that report's `document_sha256`."""
+    stored = warehouse.table(OBSERVATIONS.table).read()
+    return stored.to(struct_type("id STRING, document_sha256 STRING")).dropna()
 
 
 def dry_run(uploads: DataFrame, decoder: Decoder = text_layer, key: str = "filename") -> DryRun:
     """Parse every upload, copies included, and store nothing. `key` names each file in the results."""
-    pages = page_texts(decode_documents(spread_if_small(uploads, key), decoder), [key, "patient_id"])
+    pages = page_texts(decode_documents(uploads, decoder), [key, "patient_id"])
     results = reports.with_ranges(reports.with_values(reports.result_lines(pages.drop("failed", "error"))))
     failures = pages.where("failed").select(key, "error")
     outcomes = results.selectExpr("false AS failed").unionByName(failures.selectExpr("true AS failed"))
     totals = outcomes.selectExpr("count_if(NOT failed) AS results", "count_if(failed) AS undecodable_files")
     return DryRun(results, failures, totals)
+
+
+def _record_successes(
+    warehouse: Warehouse, findings: DataFrame, run_time: datetime, dated: bool, replacing: bool
+) -> None:
+    observations, stale = warehouse.table(OBSERVATIONS.table), None
+    if replacing:
+        reparsed = findings.where("again").selectExpr("sha256 AS document_sha256")
+        stale = report_observations(warehouse).join(reparsed, "document_sha256", "semi")
+    observations.merge(raw_observations(findings, run_time, dated), stale)
+    counts = ["size(lines) AS result_lines", "size(array_distinct(lines)) AS observations"]
+    marks = findings.selectExpr("sha256", "attempts", *counts).withColumn("parsed_at", F.lit(run_time))
+    warehouse.table(PARSED).merge(marks)
+
+
+def _states(warehouse: Warehouse) -> DataFrame:
+    queued = queued_documents(warehouse).selectExpr(
+        "sha256", "attempts", "0L AS result_lines", "0L AS observations", "error"
+    )
+    parsed = warehouse.table(PARSED).read().join(queued, "sha256", "anti")
+    return parsed.unionByName(queued, allowMissingColumns=True)
+
+
+def _with_outcomes(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    outcome = """CASE
+        WHEN read_error IS NOT NULL THEN 'unreadable'
+        WHEN NOT is_first THEN 'duplicate'
+        WHEN error IS NOT NULL THEN 'failed'
+        WHEN parsed_at IS NOT NULL THEN 'parsed'
+        ELSE 'waiting' END AS outcome"""
+    return lookup_join(files, _states(warehouse), ["sha256"]).selectExpr(
+        *[name for name in files.columns if name not in ("read_error", "is_first")],
+        outcome,
+        "if(is_first, zeroifnull(result_lines), 0L) AS result_lines",
+        "if(is_first, error, read_error) AS error",
+    )

@@ -1,6 +1,6 @@
 """The loader behind every source: validate, quarantine, upsert and report."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 from uuid import uuid4
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pulselake.functions.payloads import payload_text
 from pulselake.functions.text import surrogate_key
 from pulselake.functions.times import utc_now
-from pulselake.operators.merge import backdate_created_at, upsert_latest
+from pulselake.operators.merge import Withdrawal, upsert_latest
 from pulselake.session import run_together
 from pulselake.sources.resource import Resource, route, share_of
 from pulselake.storage.scratch import Scratch
@@ -22,57 +22,59 @@ QUARANTINE = TableSpec(
     key=("reject_id",),
     columns="""reject_id STRING, target STRING, resource STRING, arrival STRING, received_at TIMESTAMP,
         account_id BIGINT, is_record BOOLEAN, reason STRING, raw STRING""",
-    unique=False,
+    day_of="received_at",
 )
+# `refreshed_batch` names the landed load that a daily refresh applied; it is null for other loads.
 LOAD_LOG = TableSpec(
     "meta.load_log",
     key=("load_id", "resource"),
     columns="""load_id STRING, resource STRING, records_fetched BIGINT, records_loaded BIGINT, bad_pages BIGINT,
-        status STRING, error STRING, started_at TIMESTAMP, finished_at TIMESTAMP""",
+        status STRING, error STRING, started_at TIMESTAMP, finished_at TIMESTAMP, refreshed_batch INT""",
+    day_of="started_at",
 )
 
 
-def load_feed(warehouse: Warehouse, feed: DataFrame, resources: Sequence[Resource], late: bool = False) -> DataFrame:
+def load_feed(warehouse: Warehouse, feed: DataFrame, resources: Sequence[Resource]) -> DataFrame:
     """Upsert a feed into the raw tables of `resources`, and return this load's rows of the load log.
 
     A bad record goes to the quarantine and stops neither another record nor another resource.
-    Set `late` if the feed may hold deliveries that are older than some already loaded.
     """
-    return load_routed(warehouse, route(feed, resources), resources, late=late)
+    return load_routed(warehouse, route(feed, resources), resources)
 
 
 def load_routed(
     warehouse: Warehouse,
     routed: DataFrame,
     resources: Sequence[Resource],
-    deletions: Mapping[str, DataFrame] | None = None,
+    select: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    withdrawals: Mapping[Resource, Withdrawal] | None = None,
     write_last: Collection[Resource] = (),
-    late: bool = False,
+    refreshed_batch: int | None = None,
 ) -> DataFrame:
     """Like `load_feed`, for a feed that is already routed.
 
     Args:
-        deletions: By resource name, the stored keys to remove in the same step as the upsert.
+        select: Picks the rows to load once the feed is parsed and staged, so that it may read them repeatedly.
+        withdrawals: The stored rows to remove in the same step as each upsert.
         write_last: Resources whose tables may change only once all others have.
+        refreshed_batch: The landed load to log as applied.
     """
-    spark, started_at = warehouse.spark, utc_now()
+    spark, started_at, load_id = warehouse.spark, utc_now(), uuid4().hex
+    log = warehouse.table(LOAD_LOG)
     with Scratch(spark) as scratch:
-        batch = stage_batch(routed, resources, scratch)
+        batch = select(stage_batch(routed, resources, scratch))
 
         def store(resource: Resource) -> None:
             table, deliveries = warehouse.table(resource.table), resource.accepted(share_of(batch, resource))
-            if late:
-                backdate_created_at(table, deliveries)
-            upsert_latest(table, deliveries, (deletions or {}).get(resource.name), resource.summed)
+            upsert_latest(table, deliveries, (withdrawals or {}).get(resource), resource.summed)
 
         first = [partial(store, resource) for resource in resources if resource not in write_last]
         run_together(spark, [*first, partial(quarantine, warehouse, batch)])
         run_together(spark, [partial(store, resource) for resource in resources if resource in write_last])
 
-        stamps = {"load_id": F.lit(uuid4().hex), "started_at": F.lit(started_at), "finished_at": F.lit(utc_now())}
-        log = warehouse.table(LOAD_LOG)
-        log.merge(summarise(batch, resources).withColumns(stamps))
-    return log.read_last_writes().drop("load_id")
+        stamps = dict(load_id=load_id, started_at=started_at, finished_at=utc_now(), refreshed_batch=refreshed_batch)
+        log.append(summarise(batch, resources).withColumns({name: F.lit(value) for name, value in stamps.items()}))
+    return log.read(log.days(since=started_at)).where(F.col("load_id") == load_id).drop("load_id")
 
 
 def stage_batch(routed: DataFrame, resources: Sequence[Resource], scratch: Scratch) -> DataFrame:

@@ -49,7 +49,7 @@ def update_mart(
     """Build a mart the first time; afterwards merge in, by key, the rows beyond its high-water mark.
 
     Columns that the model has gained join the stored mart, and columns it has lost stay. The staging
-    view that the run read remains available to SQL as a temporary view.
+    view as of this run remains available to SQL as a temporary view.
 
     Args:
         run_time: The time that undated vitals take; now by default.
@@ -58,17 +58,25 @@ def update_mart(
         raw: Current records to use in place of the stored raw table.
         stamp: Constant columns to write on this run's rows.
     """
-    staged = staging_view(warehouse, mart) if raw is None else mart.stage(raw)
+    table, source = warehouse.table(mart.table), warehouse.table(mart.source.table)
+    staged = mart.stage(source.read() if raw is None else raw)
     staged.createOrReplaceTempView(mart.view_name)
-    table = warehouse.table(mart.table)
-    incremental = table.exists() and not rebuild
-    rows = mart.rows(staged, run_time or utc_now(), for_time_filter=incremental)
-    if stamp:
-        rows = rows.withColumns({name: F.lit(value) for name, value in stamp.items()})
-    if incremental:
-        table.merge(policy.new_rows(rows, table.read(), mart.time_column))
+
+    def rows_of(some: DataFrame, for_time_filter: bool) -> DataFrame:
+        rows = mart.rows(some, run_time or utc_now(), for_time_filter)
+        return rows.withColumns({name: F.lit(value) for name, value in stamp.items()}) if stamp else rows
+
+    if rebuild or not table.exists():
+        table.replace(rows_of(staged, for_time_filter=False))
+    elif policy.per is not None:
+        table.merge(policy.new_rows(rows_of(staged, for_time_filter=False), table.read(), mart.time_column))
     else:
-        table.replace(rows)
+        # One mark is in the mart's last day, and what lies beyond it is in the raw days from there on.
+        mark = policy.shared_mark(table.read(table.days()[-1:]), mart.time_column)
+        if raw is None:
+            undated = source.partitions().difference(source.days()) if mart.undated_at_run_time else ()
+            staged = mart.stage(source.read([*source.days(since=mark), *undated]))
+        table.merge(rows_of(staged, for_time_filter=True).where(F.col(mart.time_column) > F.lit(mark)))
 
 
 def update_marts(

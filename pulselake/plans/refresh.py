@@ -11,7 +11,6 @@ from pulselake.plans.maintenance import bootstrap
 from pulselake.plans.marts import check_marts, update_marts
 from pulselake.plans.wearable import ingest_pages
 from pulselake.session import run_together
-from pulselake.sources.documents import Decoder, text_layer
 from pulselake.sources.paging import PageSource
 from pulselake.storage.warehouse import Warehouse
 
@@ -21,15 +20,16 @@ def full_refresh(
     pages: DataFrame | PageSource,
     labs: DataFrame | str | None = None,
     run_time: datetime | None = None,
-    decoder: Decoder = text_layer,
+    **report_options,
 ) -> list[Row]:
     """Create what is missing, load all pages and lab reports, bring the marts up to date and check them.
 
-    `labs` is a folder or a frame of uploads. Marts that exist are updated incrementally. Returns the
-    check report, or raises `ChecksFailed` after everything is written.
+    `labs` is a folder or a frame of uploads, and `report_options` go to `ingest_documents`. Marts that
+    exist are updated incrementally. Returns the check report, or raises `ChecksFailed` after
+    everything is written.
     """
     bootstrap(warehouse)
-    return _run(warehouse, pages, labs, run_time or utc_now(), decoder, daily_refresh=False)
+    return _run(warehouse, pages, labs, run_time or utc_now(), report_options, daily_refresh=False)
 
 
 def daily_update(
@@ -37,13 +37,14 @@ def daily_update(
     pages: DataFrame | PageSource,
     labs: DataFrame | str | None = None,
     run_time: datetime | None = None,
-    decoder: Decoder = text_layer,
+    **report_options,
 ) -> list[Row]:
-    """Replace the previous UTC day from one load's pages, add new lab reports, update and check the marts.
+    """Replace the previous UTC day from the pages, add new lab reports, update and check the marts.
 
-    Returns and raises like `full_refresh`.
+    Of several landed loads, every unfinished one is applied in order, so a missed day is caught up.
+    Takes, returns and raises like `full_refresh`.
     """
-    return _run(warehouse, pages, labs, run_time or utc_now(), decoder, daily_refresh=True)
+    return _run(warehouse, pages, labs, run_time or utc_now(), report_options, daily_refresh=True)
 
 
 def _run(
@@ -51,12 +52,12 @@ def _run(
     pages: DataFrame | PageSource,
     labs: DataFrame | str | None,
     run_time: datetime,
-    decoder: Decoder,
+    report_options: dict,
     daily_refresh: bool,
 ) -> list[Row]:
     loads = [partial(ingest_pages, warehouse, pages, daily_refresh=daily_refresh, run_time=run_time)]
     if labs is not None:
-        loads.append(partial(ingest_documents, warehouse, labs, run_time=run_time, decoder=decoder))
+        loads.append(partial(ingest_documents, warehouse, labs, run_time=run_time, **report_options))
     run_together(warehouse.spark, loads)
     update_marts(warehouse, run_time)
     return check_marts(warehouse)

@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulselake.functions.payloads import evaluated_once
 from pulselake.functions.times import from_micros, in_window, parse_instant, previous_utc_day, utc_day, utc_now
 from pulselake.operators.frames import union_all
 from pulselake.operators.lookup import lookup_join
-from pulselake.plans.load import load_routed, quarantine
+from pulselake.operators.merge import Withdrawal
+from pulselake.plans.load import LOAD_LOG, load_routed, quarantine
 from pulselake.sources.pages import refreshed_days, scan_pages
 from pulselake.sources.paging import PageQuery, PageSource
 from pulselake.sources.resource import Resource, route
@@ -23,6 +24,7 @@ from pulselake.sources.wearable import (
     RESOURCES,
     resources_named,
 )
+from pulselake.storage.scratch import Scratch
 from pulselake.storage.warehouse import Warehouse
 
 
@@ -44,7 +46,8 @@ def ingest_pages(
         since: Load only records that start at or after this time. Profile and body ignore the window.
         until: Load only records that start before this time.
         daily_refresh: Replace the previous UTC day, which overrides `since` and `until`. Stored
-            records of that day that the service no longer returns are deleted.
+            records of that day that the service no longer returns are deleted. Landed pages are
+            applied load by load, from the first load that is not finished, and each gets its report.
         run_time: The time whose previous day a page source is asked for; now by default.
         body_per_account: Keep one body measurement per account instead of one in all.
     """
@@ -56,40 +59,48 @@ def ingest_pages(
     if not landed:
         pages = pages(PageQuery(since, until))
     if not daily_refresh:
-        return load_routed(warehouse, records_in_window(pages, chosen, since, until), chosen)
+        if since is None and until is None:
+            return load_routed(warehouse, routed_pages(pages, chosen), chosen)
+        needed = list(dict.fromkeys([*chosen, CYCLES])) if RECOVERIES in chosen else chosen
+        select = partial(records_in_window, resources=chosen, since=since, until=until)
+        return load_routed(warehouse, routed_pages(pages, needed), chosen, select)
 
     # A landed page says which day it answers for. A source answers for the day it was asked, whenever it does.
     asked = {} if landed else {"daily_refresh": F.lit(True), "fetched_at": F.lit(run_time)}
-    outdated = _outdated_keys(warehouse, pages.withColumns(asked))
-    # Recoveries are deleted by the stored cycles, so those must outlast a stop between the two writes.
-    write_last = [CYCLES] if outdated else []
-    return load_routed(warehouse, _routed(pages, chosen), chosen, outdated, write_last)
+    reports, finished = [], _finished_loads(warehouse) if landed else {}
+    for batch_no, window in _refreshed_windows(pages.withColumns(asked)).items():
+        if due := [resource for resource in chosen if batch_no not in finished.get(resource.name, ())]:
+            load = pages.where(F.col("batch_no") == batch_no)
+            with Scratch(warehouse.spark) as scratch:
+                withdrawals = _withdrawals(warehouse, load.withColumns(asked), *window, scratch) if window else {}
+                # Recoveries are deleted by the stored cycles, so those must outlast a stop between the two writes.
+                options = {"withdrawals": withdrawals, "write_last": [CYCLES] if window else []}
+                reports.append(load_routed(warehouse, routed_pages(load, due), due, refreshed_batch=batch_no, **options))
+    return union_all(reports or [load_routed(warehouse, routed_pages(pages.limit(0), chosen), chosen)])
+
+
+def routed_pages(pages: DataFrame, resources: Sequence[Resource]) -> DataFrame:
+    """The routed feed of some pages."""
+    return route(scan_pages(pages, resources), resources)
 
 
 def records_in_window(
-    pages: DataFrame, resources: Sequence[Resource], since: datetime | None, until: datetime | None
+    routed: DataFrame, resources: Sequence[Resource], since: datetime | None, until: datetime | None
 ) -> DataFrame:
-    """The routed feed of the pages, cut to a window. A recovery has no start and goes by its cycle's."""
-    if since is None and until is None:
-        return _routed(pages, resources)
-
-    def by_own_start(chosen: Sequence[Resource]) -> DataFrame:
-        timed = [resource.name for resource in chosen if resource in INTERVALS]
-        start = F.coalesce(*[f"{name}_record.start" for name in timed], F.lit(None))
-        exempt = ~F.col("is_record") | ~F.col("target").isin(timed)
-        timed_records = _routed(pages, chosen).withColumn("_start", evaluated_once(parse_instant(start)))
-        return timed_records.where(exempt | in_window(F.col("_start"), since, until)).drop("_start")
-
-    parts = []
-    if others := [resource for resource in resources if resource is not RECOVERIES]:
-        parts.append(by_own_start(others))
-    if RECOVERIES in resources:
-        cycles = by_own_start([CYCLES]).where("reason IS NULL")
-        passing = cycles.selectExpr("cycles_record.id AS _cycle", "true AS _passes").distinct()
-        recoveries = _routed(pages, [RECOVERIES]).withColumn("_cycle", F.col("recoveries_record.cycle_id"))
-        matched = lookup_join(recoveries, passing, ["_cycle"])
-        parts.append(matched.where("_passes OR NOT is_record").drop("_cycle", "_passes"))
-    return union_all(parts)
+    """The rows of `resources` that start in a window. A recovery goes by its cycle's start, so the feed needs cycles."""
+    timed = [resource.name for resource in INTERVALS if f"{resource.name}_record" in routed.columns]
+    start = F.coalesce(*[f"{name}_record.start" for name in timed], F.lit(None).cast("string"))
+    by_own_start = routed.where(
+        ~F.col("is_record") | ~F.col("target").isin(timed) | in_window(parse_instant(start), since, until)
+    )
+    others = by_own_start.where(F.col("target").isin([r.name for r in resources if r is not RECOVERIES]))
+    if RECOVERIES not in resources:
+        return others
+    cycles = by_own_start.where((F.col("target") == CYCLES.name) & F.isnull("reason"))
+    passing = cycles.selectExpr("cycles_record.id AS _cycle", "true AS _passes").distinct()
+    recoveries = routed.where(F.col("target") == RECOVERIES.name)
+    matched = lookup_join(recoveries.withColumn("_cycle", F.col("recoveries_record.cycle_id")), passing, ["_cycle"])
+    return others.unionByName(matched.where("_passes OR NOT is_record").drop("_cycle", "_passes"))
 
 
 def write_feed(warehouse: Warehouse, pages: DataFrame, folder: str) -> DataFrame:
@@ -99,7 +110,7 @@ def write_feed(warehouse: Warehouse, pages: DataFrame, folder: str) -> DataFrame
     pages, also go to the quarantine.
     """
     keys = [f"lower(string({r.name}_record.{r.key[0]}))" for r in RESOURCES if r is not BODY]
-    feed = _routed(pages, RESOURCES).withColumn("record_key", F.expr(f"coalesce({', '.join(keys)})"))
+    feed = routed_pages(pages, RESOURCES).withColumn("record_key", F.expr(f"coalesce({', '.join(keys)})"))
     feed = feed.drop(*[f"{resource.name}_record" for resource in RESOURCES])
     feed.write.partitionBy("resource").parquet(folder)
     written = warehouse.spark.read.schema(feed.schema).parquet(folder)
@@ -107,39 +118,49 @@ def write_feed(warehouse: Warehouse, pages: DataFrame, folder: str) -> DataFrame
     return written.where("is_record")
 
 
-def _routed(pages: DataFrame, resources: Sequence[Resource]) -> DataFrame:
-    return route(scan_pages(pages, resources), resources)
+def _refreshed_windows(pages: DataFrame) -> dict[int, tuple[datetime, datetime] | None]:
+    """For each load in order, the span of the days that it refreshes, if any."""
+    fetched_at = F.when(F.col("daily_refresh"), F.unix_micros("fetched_at"))
+    windows = {}
+    for batch_no, *times in sorted(pages.groupBy("batch_no").agg(F.min(fetched_at), F.max(fetched_at)).collect()):
+        days = [previous_utc_day(from_micros(time)) for time in times if time is not None]
+        windows[batch_no] = (days[0][0], days[1][1]) if days else None
+    return windows
+
+
+def _finished_loads(warehouse: Warehouse) -> dict[str, list[int]]:
+    """By resource, the loads that must not be applied again, since a later one may have deleted their records."""
+    applied = warehouse.table(LOAD_LOG).read().groupBy("resource").agg(F.collect_set("refreshed_batch"))
+    return {resource: sorted(numbers)[:-1] for resource, numbers in applied.collect()}
 
 
-def _outdated_keys(warehouse: Warehouse, pages: DataFrame) -> dict[str, DataFrame]:
-    """By resource, the keys that earlier loads stored for the accounts and days that `pages` refresh.
+def _withdrawals(
+    warehouse: Warehouse, pages: DataFrame, since: datetime, until: datetime, scratch: Scratch
+) -> dict[Resource, Withdrawal]:
+    """What earlier loads stored for the accounts and days that `pages` refresh. Only those days are read.
 
     Rows of the refreshing load itself never count, so repeating it deletes nothing further.
     """
-    fetched_at = F.unix_micros("fetched_at")
-    first, last = pages.where("daily_refresh").agg(F.min(fetched_at), F.max(fetched_at)).first()
-    if first is None:
-        return {}
-    # Literal bounds let the scans skip all other days.
-    since, until = previous_utc_day(from_micros(first))[0], previous_utc_day(from_micros(last))[1]
-    refreshed = refreshed_days(pages)
+    refreshed = scratch.keep(refreshed_days(pages))
+
+    def recent(resource: Resource) -> DataFrame:
+        table = warehouse.table(resource.table)
+        return table.read(table.days(since, until))
+
+    def dated(stored: DataFrame) -> DataFrame:
+        return stored.select("id", "account_id", utc_day("start").alias("day"), F.expr("arrival.batch_no AS stored_by"))
+
+    cycles = dated(recent(CYCLES)).selectExpr("id AS cycle_id", "day", "stored_by")
 
     def outdated(resource: Resource, stored: DataFrame) -> DataFrame:
+        if resource is RECOVERIES:
+            stored_by = F.expr("greatest(stored_by, arrival.batch_no)")
+            stored = stored.join(cycles, "cycle_id").withColumn("stored_by", stored_by)
+        else:
+            stored = dated(stored)
         days = refreshed.where(F.col("resource") == resource.name).drop("resource")
         matched = lookup_join(stored, days, ["account_id", "day"], "inner")
         return matched.where("stored_by < batch_no").select(*resource.key)
 
-    recent = {
-        resource: warehouse.table(resource.table)
-        .read()
-        .where(in_window(F.col("start"), since, until))
-        .select("id", "account_id", utc_day("start").alias("day"), F.expr("arrival.batch_no AS stored_by"))
-        for resource in INTERVALS
-    }
-    recent[RECOVERIES] = (
-        warehouse.table(RECOVERIES.table)
-        .read()
-        .join(recent[CYCLES].selectExpr("id AS cycle_id", "day", "stored_by"), "cycle_id")
-        .withColumn("stored_by", F.expr("greatest(stored_by, arrival.batch_no)"))
-    )
-    return {resource.name: outdated(resource, stored) for resource, stored in recent.items()}
+    keys = {resource: recent(resource).select("id") for resource in INTERVALS} | {RECOVERIES: cycles.select("cycle_id")}
+    return {resource: Withdrawal(keys[resource], partial(outdated, resource)) for resource in keys}

@@ -6,14 +6,30 @@ from pyspark.sql import functions as F
 from pulselake.analytics.audits import reconcile_sleep_layers
 from pulselake.analytics.people import link_people
 from pulselake.models import canonical
-from pulselake.models.identity import ATTRIBUTES, IDENTITIES, SOURCE_USER, attach_identity, orphaned_facts
+from pulselake.models.identity import (
+    ATTRIBUTES,
+    IDENTITIES,
+    SOURCE_USER,
+    attach_identity,
+    import_verdicts,
+    orphaned_facts,
+)
 from pulselake.operators.frames import union_labelled
 from pulselake.operators.merge import first_per_key
-from pulselake.plans.canonical import CANONICAL_RESOURCES, WEARABLE_RESOURCES, dispatch, load_canonical, mixed_feed
+from pulselake.plans.canonical import (
+    CANONICAL_RESOURCES,
+    WEARABLE_RESOURCES,
+    all_sightings,
+    dispatch,
+    load_canonical,
+    mixed_feed,
+)
+from pulselake.plans.identity import IdentityClash, import_identities, register_users
 from pulselake.queries.shared import resolved_identities, warehouse_with_known_users
 from pulselake.sources.fhir import OBSERVATIONS, PATIENTS
 from pulselake.sources.landing import Landing
 from pulselake.sources.wearable import PROFILE, SLEEPS, WEARABLE
+from pulselake.storage.warehouse import Warehouse
 
 _OWNER = (*SOURCE_USER, "internal_user_id")
 
@@ -38,6 +54,19 @@ def identity_attribute_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return wearable_users.select("source_user_id", *ATTRIBUTES, "first_seen", "last_seen")
 
 
+def identity_import_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the sighted users first, then try to import the known ones: each one's verdict, and the import's."""
+    warehouse, landing = Warehouse.in_scratch(spark), Landing(spark, data_dir)
+    register_users(warehouse, all_sightings({resource: landing.decoded(resource) for resource in CANONICAL_RESOURCES}))
+    known = landing.table("known_identities")
+    verdicts = import_verdicts(warehouse.table(IDENTITIES).read(), known)
+    try:
+        import_identities(warehouse, known)
+    except IdentityClash:
+        return verdicts.withColumn("accepted", F.lit(False))
+    return verdicts.withColumn("accepted", F.lit(True))
+
+
 def canonical_sleep_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sleep's first storable delivery, under its user's internal id."""
     return _fact_table(spark, data_dir, canonical.SLEEP_SESSIONS)

@@ -1,10 +1,11 @@
 """From lab feeds and uploaded reports to the raw lab tables."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulselake.models import marts, staging
-from pulselake.operators.merge import first_per_key
 from pulselake.plans import documents
 from pulselake.plans.load import load_feed
 from pulselake.queries.shared import distinct_documents, parsed_observations, typed_columns
@@ -15,6 +16,8 @@ from pulselake.sources.landing import Landing
 from pulselake.sources.resource import Resource
 from pulselake.storage.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 RESULT_VALUES = ("value_num", "value_text", "unit", "abnormal_flag", "reference_low", "reference_high")
 
 
@@ -46,10 +49,10 @@ def content_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_documents_topk(spark: SparkSession, data_dir: str, count: int = 50) -> DataFrame:
     """The head of the queue when all uploads are stored, but only the first load has been worked off."""
-    landing = Landing(spark, data_dir)
-    stored = first_per_key(decode_documents(landing.uploads()), ["sha256"])
-    untried = F.col("arrival.batch_no") > landing.loads("lab_files")[0].batch_no
-    return documents.oldest_documents(stored.where(untried | F.isnotnull("error")), count)
+    warehouse, landing = Warehouse.in_scratch(spark), Landing(spark, data_dir)
+    documents.ingest_documents(warehouse, landing.loads("lab_files")[0].uploads())
+    documents.store_documents(warehouse, landing.uploads())
+    return documents.oldest_documents(documents.queued_documents(warehouse), count)
 
 
 def lab_document_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,14 +68,21 @@ def document_parse_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.in_scratch(spark)
     for load in Landing(spark, data_dir).loads("lab_files"):
         documents.ingest_documents(warehouse, load.uploads(), run_time=load.run_time)
-    stored = warehouse.table(documents.DOCUMENTS).read()
+    stored = documents.stored_documents(warehouse)
     return stored.select("sha256", "filename", "parsed_at", "attempts", "result_lines", "observations", "error")
 
 
 def lab_parse_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The value, unit, flag and range of every result line of every report file. Nothing is stored."""
-    results = documents.dry_run(Landing(spark, data_dir).uploads(), key="file_id").results
-    return results.select("file_id", "page_no", "line_no", "test_name", *RESULT_VALUES)
+    """The value, unit, flag and range of every result line of every report file. Nothing is stored.
+
+    The totals and every undecodable file go to the log, if that is on at the level INFO.
+    """
+    found = documents.dry_run(Landing(spark, data_dir).uploads(), key="file_id")
+    if logger.isEnabledFor(logging.INFO):
+        logger.info("%d results, %d undecodable files", *found.totals.first())
+        for failure in found.failures.toLocalIterator():
+            logger.info("file %d: %s", *failure)
+    return found.results.select("file_id", "page_no", "line_no", "test_name", *RESULT_VALUES)
 
 
 def report_result_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,9 @@ from pulselake.models.marts import LAB_RESULTS, MARTS, SLEEP_SESSIONS
 from pulselake.operators import checks, incremental, merge
 from pulselake.operators.frames import union_labelled
 from pulselake.plans import documents, maintenance
-from pulselake.plans.load import summarise
+from pulselake.plans.load import stage_batch, summarise
 from pulselake.plans.marts import update_mart
-from pulselake.plans.wearable import records_in_window
+from pulselake.plans.wearable import records_in_window, routed_pages
 from pulselake.queries import RUN_TIME, SINCE, UNTIL
 from pulselake.queries.labs import report_result_lines
 from pulselake.queries.shared import mart_rows, resolved_identities, typed_columns, warehouse_with_known_users
@@ -20,8 +20,9 @@ from pulselake.sources import reports
 from pulselake.sources.fhir import OBSERVATIONS, PATIENTS
 from pulselake.sources.landing import Landing
 from pulselake.sources.pages import scan_pages
-from pulselake.sources.resource import Resource, route
+from pulselake.sources.resource import Resource
 from pulselake.sources.wearable import BODY, BODY_PER_ACCOUNT, CYCLES, PROFILE, RECOVERIES, RESOURCES, SLEEPS, WORKOUTS
+from pulselake.storage.scratch import Scratch
 from pulselake.storage.warehouse import TableSpec, Warehouse
 
 _PLACE = ("arrival.seq AS page_id", "arrival.position")
@@ -31,7 +32,7 @@ _VITAL = ("arrival.seq", "raw_source_id", "type", "source_user_id", "recorded_at
 
 def resource_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table that each record of the API pages is sent to."""
-    routed = route(scan_pages(Landing(spark, data_dir).table("api_pages")), RESOURCES).where("is_record")
+    routed = routed_pages(Landing(spark, data_dir).table("api_pages"), RESOURCES).where("is_record")
     table_name = F.coalesce(*[F.when(F.col("target") == r.name, r.table_name) for r in RESOURCES])
     return routed.withColumn("table_name", table_name).selectExpr(*_PLACE, "resource", "table_name")
 
@@ -40,13 +41,14 @@ def time_window_filter(
     spark: SparkSession, data_dir: str, since: datetime = SINCE, until: datetime = UNTIL
 ) -> DataFrame:
     """The records that a load restricted to a time window takes."""
-    passing = records_in_window(Landing(spark, data_dir).table("api_pages"), RESOURCES, since, until)
+    routed = routed_pages(Landing(spark, data_dir).table("api_pages"), RESOURCES).drop("raw")
+    passing = records_in_window(stage_batch(routed, RESOURCES, Scratch(spark)), RESOURCES, since, until)
     return passing.where("is_record").selectExpr(*_PLACE, "resource")
 
 
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What loading the API pages would report for each resource, without loading them."""
-    return summarise(route(scan_pages(Landing(spark, data_dir).table("api_pages")), RESOURCES), RESOURCES)
+    return summarise(routed_pages(Landing(spark, data_dir).table("api_pages"), RESOURCES), RESOURCES)
 
 
 def _flatten_pages(spark: SparkSession, data_dir: str, resource: Resource) -> DataFrame:
@@ -244,4 +246,4 @@ def mark_parsed(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIM
     """Each stored document's `parsed_at` after one run of the queue; null for those that failed."""
     warehouse = Warehouse.in_scratch(spark)
     documents.ingest_documents(warehouse, Landing(spark, data_dir).uploads(), run_time=run_time)
-    return warehouse.table(documents.DOCUMENTS).read().select("sha256", "parsed_at")
+    return documents.stored_documents(warehouse).select("sha256", "parsed_at")

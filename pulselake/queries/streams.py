@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pulselake.models.identity import ATTRIBUTES, IDENTITIES
-from pulselake.plans.documents import DOCUMENTS
+from pulselake.plans.documents import stored_documents
 from pulselake.queries.shared import stored_records, warehouse_with_known_users
 from pulselake.sources.documents import landed_uploads
 from pulselake.sources.landing import Landing
@@ -15,7 +15,7 @@ from pulselake.sources.wearable import COLLECTIONS, PROFILE, WEARABLE
 from pulselake.storage.scratch import scratch_folder
 from pulselake.storage.warehouse import Warehouse
 from pulselake.streaming import ingest, marts, monitors
-from pulselake.streaming.files import StreamJob, replay, state_partition_per_core
+from pulselake.streaming.files import StreamJob, replay, state_partitions
 
 
 def _first_load_then_rest(landing: Landing, table: str) -> list[Column]:
@@ -41,7 +41,7 @@ def stream_new_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     def job(warehouse: Warehouse, lab_files: DataFrame) -> DataStreamWriter:
         return ingest.new_documents(warehouse, landed_uploads(lab_files))
 
-    stored = _backfill(Landing(spark, data_dir), "lab_files", job).table(DOCUMENTS).read()
+    stored = stored_documents(_backfill(Landing(spark, data_dir), "lab_files", job))
     return stored.selectExpr("sha256", "batch_no AS first_batch", "parsed_at IS NOT NULL AS parsed", "observations")
 
 
@@ -70,19 +70,19 @@ def stream_abnormal_lab_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(monitors.LAB_ALERTS).read().drop("batch_no")
 
 
-def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Responses and failures per resource and quarter of an hour, kept from the page stream."""
-    with state_partition_per_core(spark):
+def stream_fetch_health(spark: SparkSession, data_dir: str, partitions: int = 8) -> DataFrame:
+    """Responses and failures per resource and quarter of an hour, kept in `partitions` of stream state."""
+    with state_partitions(spark, partitions):
         warehouse = _backfill(Landing(spark, data_dir), "api_pages", monitors.fetch_health)
     return warehouse.table(monitors.FETCH_HEALTH).read()
 
 
-def stream_sleep_recovery_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scored sleeps paired with their recoveries by a join of the two streams."""
+def stream_sleep_recovery_pairs(spark: SparkSession, data_dir: str, partitions: int = 8) -> DataFrame:
+    """Scored sleeps paired with their recoveries by a join of the two streams, in `partitions` of state."""
     landing, folder = Landing(spark, data_dir), scratch_folder(spark)
     tables = ["sleep_records", "recovery_records"]
     # Watermarks need the increments in order of time, which the order of loads does not guarantee.
     early = F.col("received_at") <= F.lit(landing.loads(*tables)[0].run_time)
-    with state_partition_per_core(spark):
+    with state_partitions(spark, partitions):
         replay(landing, tables, [early, ~early], partial(monitors.sleep_recovery_pairs, folder))
     return spark.read.schema(monitors.PAIR_COLUMNS).parquet(folder)

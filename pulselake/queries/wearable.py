@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulselake.operators.frames import row_counts
+from pulselake.plans.fetch import fetch_and_load
 from pulselake.plans.load import QUARANTINE
 from pulselake.plans.wearable import ingest_pages, write_feed
 from pulselake.queries import SINCE, UNTIL
@@ -56,6 +57,11 @@ def paged_window_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch_collections(lambda _: Landing(spark, data_dir).table("api_pages")).walks
 
 
+def wearable_fetch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch and load with the landed pages standing in for the service, and report on each account and resource."""
+    return fetch_and_load(Warehouse.in_scratch(spark), lambda _: Landing(spark, data_dir).table("api_pages")).accounts
+
+
 def wearable_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all pages into the six raw tables, and report on each resource."""
     warehouse = Warehouse.in_scratch(spark)
@@ -87,8 +93,7 @@ def wearable_window_ingest(
 def daily_window_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply load after load, each daily one replacing the previous day, and list what remains."""
     warehouse = Warehouse.in_scratch(spark)
-    for load in Landing(spark, data_dir).loads("api_pages"):
-        ingest_pages(warehouse, load.table("api_pages"), COLLECTION_NAMES, daily_refresh=True)
+    ingest_pages(warehouse, Landing(spark, data_dir).table("api_pages"), COLLECTION_NAMES, daily_refresh=True)
     return stored_records(warehouse, COLLECTIONS, "user_id", "start_time", "score_state", "page_id")
 
 

@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Loads repeat the same plans, and one load generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Listing a few hundred daily folders takes less time than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streaming state may then outgrow the executors' heaps.

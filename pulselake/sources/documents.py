@@ -1,13 +1,17 @@
 """Finding uploaded lab reports, and decoding their bytes into pages of text.
 
 An upload has `filename`, `patient_id`, `metadata`, `uploaded_at`, `arrival`, the bytes in `pdf_data`,
-and their `size_bytes` and `sha256`.
+and their `size_bytes` and `sha256`. One that could not be opened has a `read_error` instead.
 """
 
+import re
 from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
+from urllib.parse import unquote
 
 import pandas as pd
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -18,14 +22,17 @@ from pulselake.storage.paths import SharedFolder
 # Maps a column of bytes to STRUCT<pages: ARRAY<STRING>, error: STRING>, exactly one of them null.
 Decoder = Callable[[Column], Column]
 
+_REPORT_NAME = r"(?s)^[^._/][^/]*\.pdf(?!.)"
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 # On a mounted folder Hadoop looks for a checksum file beside each file, and fails if the name has a colon.
 _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+# The paths are names, not patterns. A file that cannot be opened gives no row, but stays among the `listed_files`.
+_LISTED_PATHS = {"__globPaths__": "false", "ignoreMissingFiles": "true", "ignoreCorruptFiles": "true"}
 
 
 def is_report_file(relative_path: Column, size: Column) -> Column:
     """A non-empty '.pdf' that lies directly in its upload folder and is not hidden."""
-    return relative_path.rlike(r"^[^._/][^/]*\.pdf\z") & (size > 0)
+    return relative_path.rlike(_REPORT_NAME) & (size > 0)
 
 
 def landed_uploads(lab_files: DataFrame) -> DataFrame:
@@ -44,21 +51,49 @@ def scan_uploads(
 ) -> DataFrame:
     """The report files directly in a folder, or one file of any name, as uploads for one patient."""
     target = SharedFolder(spark, path)
-    if target.is_file():
-        files = _binary_files(spark.read, target.location)
-    else:
-        files = _report_files(spark.read, target.location, depth=1)
+    files = _single_file(spark, target) if target.is_file() else _report_files(spark, target, levels=0)
     return _uploads_of(files, patient_id, metadata, F.lit(uploaded_at or utc_now()))
 
 
+def listed_files(scanned: DataFrame) -> DataFrame:
+    """The `filename` of each file that a scan of a folder has found, whether or not it can still be opened."""
+    names = [unquote(path.rpartition("/")[2]) for path in scanned.inputFiles()]
+    return scanned.sparkSession.createDataFrame(pa.table({"filename": pa.array(names, pa.string())}))
+
+
+def read_named_files(named: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Uploads from rows of `path`, `patient_id`, `metadata`, `uploaded_at` and `arrival`, whatever the files' names.
+
+    The executors open the files with Arrow, since Spark's own reader hides names that start with '.'
+    or '_', and skips empty files. A file that cannot be opened gives a row with its `read_error`.
+    """
+
+    def attempt(path: str) -> tuple[bytes | None, str | None]:
+        try:
+            with _open(path) as stream:
+                return stream.readall(), None
+        except (OSError, pa.ArrowException) as failure:
+            return None, f"{type(failure).__name__}: {failure}"
+
+    @F.pandas_udf("content BINARY, read_error STRING")
+    def read(paths: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([attempt(path) for path in paths], columns=["content", "read_error"])
+
+    files = _named(named).withColumn("_file", read.asNondeterministic()("path")).select("*", "_file.*")
+    return _as_uploads(files, *keep)
+
+
 def watch_uploads(
     spark: SparkSession, folder: str, patient_id: str | None = None, metadata: str | None = None
 ) -> DataFrame:
     """The report files that appear directly in a folder, as a stream of uploads for one patient.
 
     Files must appear whole, as by a rename. Spark goes by path, and misses one that is changed in place.
+    Subfolders are not listed, at the price that Hadoop's pattern matching allows no colon in a name.
     """
-    files = _report_files(spark.readStream, SharedFolder(spark, folder).location, depth=1)
+    literal = "".join(f"\\{sign}" if sign in "\\*?[]{}" else sign for sign in SharedFolder(spark, folder).location)
+    files = _binary_files(spark.readStream, f"{literal}/*.pdf")
+    files = _directly_in(files, SharedFolder(spark, folder))
     return _uploads_of(files, patient_id, metadata, F.col("modificationTime"))
 
 
@@ -70,26 +105,51 @@ def scan_upload_folders(root: str, manifest: DataFrame, levels: int = 1) -> Data
     are found too, with nulls for these.
     """
     spark = manifest.sparkSession
-    files = _report_files(spark.read, SharedFolder(spark, root).location, depth=levels + 1)
+    files = _report_files(spark, SharedFolder(spark, root), levels)
     folder = F.substring_index(F.substring_index("path", "/", -levels - 1), "/", levels)
     # Digests are taken before the join, so that a caller who does not need the bytes never shuffles them.
     described = _with_digest(files.withColumn("folder", folder)).join(manifest, ["folder", "filename"], "left")
     return _upload_columns(described.selectExpr("*", "struct(batch_no, file_id) AS arrival"), "file_id")
 
 
-def _binary_files(reader: DataFrameReader | DataStreamReader, path: str, **options: str) -> DataFrame:
-    literal_path = "".join(f"\\{character}" if character in "\\*?[]{}" else character for character in path)
-    files = reader.format("binaryFile").schema(_BINARY_FILE).options(**_NO_CHECKSUM_FILES, **options).load(literal_path)
+def _binary_files(reader: DataFrameReader | DataStreamReader, paths: str | list[str], **options: str) -> DataFrame:
+    options = {"recursiveFileLookup": "true", **_NO_CHECKSUM_FILES, **options}
+    return _named(reader.format("binaryFile").schema(_BINARY_FILE).options(**options).load(paths))
+
+
+def _named(files: DataFrame) -> DataFrame:
     return files.withColumn("filename", F.substring_index("path", "/", -1))
 
 
-def _report_files(reader: DataFrameReader | DataStreamReader, root: str, depth: int) -> DataFrame:
-    """A recursive listing cut to one depth; a plain one would take 'a=b' subfolders for partitions."""
-    files = _binary_files(reader, root, recursiveFileLookup="true", pathGlobFilter="*.pdf")
-    at_depth = F.regexp_count("_metadata.file_path", F.lit("/")) == root.rstrip("/").count("/") + depth
+def _report_files(spark: SparkSession, root: SharedFolder, levels: int) -> DataFrame:
+    """The report files directly in the folders `levels` below `root`. Nothing deeper is listed."""
+    folders = root.matches("/".join("*" * levels)) if levels else [root.location]
+    paths = [path for path in root.non_empty_files(folders) if re.search(_REPORT_NAME, path.rpartition("/")[2])]
+    if not paths:
+        return _named(spark.createDataFrame([], _BINARY_FILE).limit(0))
+    return _binary_files(spark.read, paths, **_LISTED_PATHS)
+
+
+def _directly_in(files: DataFrame, folder: SharedFolder) -> DataFrame:
+    """The report files among `files`, without those in a subfolder that is itself named like a report."""
+    at_depth = F.regexp_count("_metadata.file_path", F.lit("/")) == folder.location.rstrip("/").count("/") + 1
     return files.where(at_depth & is_report_file(F.col("filename"), F.col("length")))
 
 
+def _single_file(spark: SparkSession, file: SharedFolder) -> DataFrame:
+    """One file, read without Spark's file source, which would hide some names and skip an empty file."""
+    return _named(spark.createDataFrame(pa.table({"path": [file.location], "content": [file.read_bytes()]})))
+
+
+def _open(path: str) -> pa.NativeFile:
+    scheme, _, rest = path.partition(":")
+    if path.startswith("/") or scheme == "file":
+        return fs.LocalFileSystem().open_input_stream(path.removeprefix("file:"), compression=None)
+    authority, _, name = rest.removeprefix("//").partition("/")
+    files, base = fs.FileSystem.from_uri(f"{scheme}://{authority}")
+    return files.open_input_stream(f"{base}/{name}", compression=None)
+
+
 def _with_digest(files: DataFrame) -> DataFrame:
     return files.selectExpr("*", "sha2(content, 256) AS sha256", "bigint(length(content)) AS size_bytes")
 
@@ -105,6 +165,7 @@ def _upload_columns(digested: DataFrame, *keep: str) -> DataFrame:
         "uploaded_at",
         "arrival",
         "content AS pdf_data",
+        "read_error" if "read_error" in digested.columns else "string(NULL) AS read_error",
     )
 
 
@@ -125,11 +186,8 @@ def _uploads_of(files: DataFrame, patient_id: str | None, metadata: str | None,
 def text_layer(content: Column) -> Column:
     """The default decoder, for documents that are UTF-8 text with form feeds between the pages."""
     text = content.cast("string")
-    readable = F.is_valid_utf8(text)
-    return F.struct(
-        F.when(readable, F.split(text, "\f")).alias("pages"),
-        F.when(~readable, "content is not valid UTF-8").alias("error"),
-    )
+    error = F.when(F.length(content) == 0, "content is empty").when(~F.is_valid_utf8(text), "content is not valid UTF-8")
+    return F.struct(F.when(error.isNull(), F.split(text, "\f")).alias("pages"), error.alias("error"))
 
 
 def python_decoder(read_pages: Callable[[bytes], Iterable[str | None]]) -> Decoder:

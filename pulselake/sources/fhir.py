@@ -45,7 +45,7 @@ OBSERVATIONS = Resource(
     key=("id",),
     required=("id",),
     empty_is_missing=True,
-    sort_by=("effective_datetime",),
+    day_of="effective_datetime",
     fields=(
         Field("id", "STRING", "record.id"),
         Field(

@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulselake.functions.payloads import evaluated_once, is_json_object, parse_payload
+from pulselake.functions.payloads import evaluated_once, is_json_object, parse_payload, whole_object
 from pulselake.functions.times import utc_day
-from pulselake.operators.frames import spread_if_small
 from pulselake.sources.resource import Resource, arrival
 from pulselake.sources.wearable import COLLECTION_NAMES, RESOURCES
 
@@ -29,20 +28,30 @@ def page_problem() -> Column:
     )
 
 
+def opened(pages: DataFrame) -> DataFrame:
+    """Add each page's `envelope`, and the `reason` if it is not a good page.
+
+    One parse checks a page and splits it. Only a page that fails is looked at again.
+    """
+    tidy = F.when(F.col("http_status") == 200, whole_object(page_body(), ENVELOPE))
+    checked = pages.withColumn("envelope", evaluated_once(tidy))
+    checked = checked.withColumn("reason", evaluated_once(F.when(F.isnull("envelope"), page_problem())))
+    return checked.withColumn("envelope", F.coalesce("envelope", parse_payload(page_body(), ENVELOPE)))
+
+
+def page_records() -> Column:
+    """The records of a good page that is `opened`. A profile or body is its own record."""
+    return F.when(F.col("resource").isin(COLLECTION_NAMES), F.col("envelope.records")).otherwise(F.array(page_body()))
+
+
 def scan_pages(pages: DataFrame, resources: Sequence[Resource] = RESOURCES) -> DataFrame:
     """A feed with one row per record of a good page, and one row with the `reason` per bad page.
 
     It carries `account_id` along; `arrival.seq` is the page's id.
     """
-    contents = (
-        F.when(F.isnotnull("reason"), F.array("body"))
-        .when(F.col("resource").isin(COLLECTION_NAMES), parse_payload(page_body(), ENVELOPE)["records"])
-        .otherwise(F.array(page_body()))
-    )
+    contents = F.when(F.isnull("reason"), page_records()).otherwise(F.array("body"))
     return (
-        spread_if_small(pages, "page_id")
-        .where(F.col("resource").isin([resource.name for resource in resources]))
-        .withColumn("reason", evaluated_once(page_problem()))
+        opened(pages.where(F.col("resource").isin([resource.name for resource in resources])))
         .select("*", F.posexplode(contents).alias("position", "raw"))
         .select(
             "resource",

@@ -12,14 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pulselake.functions.payloads import parse_payload
 from pulselake.functions.text import null_if_empty
 from pulselake.functions.times import utc_now
-from pulselake.operators.chains import LINKS_PER_TASK, follow_chains
-from pulselake.operators.frames import spread_if_small
+from pulselake.operators.chains import follow_chains
 from pulselake.operators.lookup import lookup_join
 from pulselake.operators.merge import first_per_key
-from pulselake.sources.pages import ENVELOPE, page_body, page_problem
+from pulselake.sources.pages import opened, page_records
 from pulselake.sources.wearable import COLLECTION_NAMES
 from pulselake.storage.scratch import Scratch
 
@@ -63,21 +61,26 @@ def fetch_collections(
     since: datetime | None = None,
     until: datetime | None = None,
     page_size: int = MAX_PAGE_SIZE,
-    links_per_task: int = LINKS_PER_TASK,
 ) -> Fetched:
-    """Ask `source` for a window, and follow each fetch from its first page to its last.
+    """Ask `source` for a window, and follow each fetch of a collection from its first page to its last."""
+    pages = source(PageQuery(since, until, min(page_size, MAX_PAGE_SIZE)))
+    return follow_cursors(pages.where(F.col("resource").isin(COLLECTION_NAMES)))
+
+
+def follow_cursors(pages: DataFrame) -> Fetched:
+    """Walk each fetch among some responses. That of a profile or body ends with its first good page.
 
     The answer to a cursor is the first good page that was requested with it, so retried and
     doubled responses do no harm. Only ids and cursors take part in the walk, never the bodies.
     """
-    pages = source(PageQuery(since, until, min(page_size, MAX_PAGE_SIZE)))
-    pages = pages.where(F.col("resource").isin(COLLECTION_NAMES))
-    good = spread_if_small(pages, "page_id").where(F.isnull(page_problem()))
-    good = good.withColumn("envelope", parse_payload(page_body(), ENVELOPE))
+    paged = F.col("resource").isin(COLLECTION_NAMES)
+    cursor = F.coalesce(null_if_empty("envelope.next_token"), null_if_empty("envelope.nextToken"))
+    cursors = {"page_token": F.when(paged, F.col("page_token")), "cursor": F.when(paged, cursor)}
+    good = opened(pages).where("reason IS NULL").withColumns(cursors)
     scratch = Scratch(pages.sparkSession)
     answers = scratch.keep(_linked_answers(good))
     links = answers.selectExpr("fetch_id AS chain", "page_id AS node", "successor", "is_start")
-    reached = follow_chains(links, scratch, links_per_task).selectExpr("node AS page_id", "step + 1 AS page_no")
+    reached = follow_chains(links, scratch).selectExpr("node AS page_id", "step + 1 AS page_no")
 
     ends = (
         answers.join(reached, "page_id")
@@ -92,8 +95,8 @@ def fetch_collections(
         "last.page_id AS last_page_id",
         "coalesce(last.outcome, 'broken') AS outcome",
     )
-    record = F.posexplode("envelope.records").alias("position", "raw")
-    records = good.join(reached, "page_id").select("fetch_id", "account_id", "resource", "page_no", record)
+    record = F.posexplode(page_records()).alias("position", "raw")
+    records = good.join(reached, "page_id").select("fetch_id", "account_id", "resource", "fetched_at", "page_no", record)
     return Fetched(walks, records)
 
 
@@ -104,8 +107,8 @@ def _linked_answers(good: DataFrame) -> DataFrame:
         "page_token",
         "batch_no",
         "page_id",
-        F.coalesce(null_if_empty("envelope.next_token"), null_if_empty("envelope.nextToken")).alias("cursor"),
-        F.zeroifnull(F.array_size("envelope.records")).alias("records"),
+        "cursor",
+        F.zeroifnull(F.array_size(page_records())).alias("records"),
     )
     answers = first_per_key(described, ["fetch_id", "page_token"], ["batch_no", "page_id"])
     onward = answers.where("page_token IS NOT NULL").selectExpr(

@@ -76,7 +76,7 @@ class Resource:
         summed: Fields that add up over a key's deliveries instead of being replaced. Their loads
             must come in order.
         arrival_type: Type of the feed's `arrival`.
-        sort_by: Fields that readers filter on.
+        day_of: The time field by whose UTC day the raw table is partitioned.
         owner: Whose record it is, for identity resolution.
     """
 
@@ -90,7 +90,7 @@ class Resource:
     takes_whole_feed: bool = False
     summed: tuple[str, ...] = ()
     arrival_type: str = ARRIVAL_TYPE
-    sort_by: tuple[str, ...] = ()
+    day_of: str | None = None
     owner: Owner | None = None
 
     @property
@@ -99,7 +99,7 @@ class Resource:
         columns = [f"`{field.name}` {field.type}" for field in self.fields]
         columns += ["raw STRING", "created_at TIMESTAMP", "updated_at TIMESTAMP"]
         columns += [f"first_arrival {self.arrival_type}", f"arrival {self.arrival_type}"]
-        return TableSpec(self.table_name, self.key, ", ".join(columns), sort_by=self.sort_by)
+        return TableSpec(self.table_name, self.key, ", ".join(columns), self.day_of)
 
     def claims(self) -> Column:
         """Whether a feed row belongs to this resource."""

@@ -88,7 +88,7 @@ CYCLES = Resource(
     owner=WEARABLE_USER,
     key=("id",),
     required=("id", "user_id"),
-    sort_by=("start",),
+    day_of="start",
     fields=(
         Field("id", "BIGINT", "record.id"),
         _USER,
@@ -108,7 +108,7 @@ SLEEPS = Resource(
     owner=WEARABLE_USER,
     key=("id",),
     required=("id",),
-    sort_by=("start",),
+    day_of="start",
     fields=(
         _UUID,
         Field("cycle_id", "BIGINT", "record.cycle_id"),
@@ -158,7 +158,7 @@ RECOVERIES = Resource(
     owner=WEARABLE_USER,
     key=("cycle_id",),
     required=("cycle_id",),
-    sort_by=("measured_at",),
+    day_of="measured_at",
     fields=(
         Field("cycle_id", "BIGINT", "record.cycle_id"),
         Field("sleep_id", "STRING", "lower(record.sleep_id)"),
@@ -189,7 +189,7 @@ WORKOUTS = Resource(
     owner=WEARABLE_USER,
     key=("id",),
     required=("id",),
-    sort_by=("start",),
+    day_of="start",
     fields=(
         _UUID,
         Field("v1_id", "BIGINT", "record.v1_id"),

@@ -1,5 +1,6 @@
 """Folders on any file system that the session's Hadoop configuration can reach."""
 
+from collections.abc import Sequence
 from contextlib import closing
 from uuid import uuid4
 
@@ -14,41 +15,62 @@ class SharedFolder:
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._spark = spark
+        self._path = self._java("org.apache.hadoop.fs.Path")
         self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._root = self._files.makeQualified(self._path(location))
-        self.location = self._root.toString()
+        self.location = self._files.makeQualified(self._path(location)).toString()
+        if self.location.startswith("file:"):
+            # Without a checksum file beside it, a file can be replaced in one step, and may have a colon in its name.
+            self._files = self._files.getRawFileSystem()
 
     def is_file(self) -> bool:
         """Whether the location turns out to be a plain file."""
-        return self._files.isFile(self._root)
+        return self._files.isFile(self._at(""))
+
+    def has(self, name: str) -> bool:
+        """Whether a file or folder exists."""
+        return self._files.exists(self._at(name))
 
     def make_folder(self, name: str) -> None:
         """Create a subfolder and its parents, if absent."""
-        self._files.mkdirs(self._path(self._root, name))
+        self._files.mkdirs(self._at(name))
+
+    def names(self, name: str) -> list[str]:
+        """The names directly in a subfolder, sorted. Nothing below them is listed."""
+        return sorted(status.getPath().getName() for status in self._files.listStatus(self._at(name)))
+
+    def non_empty_files(self, folders: Sequence[str]) -> list[str]:
+        """The full paths of the files with content that lie directly in some folders, given by their full paths."""
+        folders = filter(self._files.isDirectory, map(self._path, folders))
+        statuses = (status for folder in folders for status in self._files.listStatus(folder))
+        return [status.getPath().toString() for status in statuses if status.isFile() and status.getLen()]
 
     def matches(self, pattern: str) -> list[str]:
         """The full paths that match a glob pattern, sorted."""
-        return [status.getPath().toString() for status in self._glob(pattern)]
+        return [status.getPath().toString() for status in self._files.globStatus(self._at(pattern)) or ()]
 
-    def last_match(self, pattern: str) -> str | None:
-        """The greatest full path that matches a glob pattern."""
-        found = self._glob(pattern)
-        return found[-1].getPath().toString() if found else None
+    def read_bytes(self, name: str = "") -> bytes:
+        """The content of a small file."""
+        with closing(self._files.open(self._at(name))) as stream:
+            return bytes(stream.readAllBytes())
 
-    def read_text(self, name: str) -> str:
-        """The content of a small UTF-8 file."""
-        with closing(self._files.open(self._path(self._root, name))) as stream:
-            return bytes(stream.readAllBytes()).decode()
-
-    def publish_text(self, name: str, text: str) -> None:
-        """Write a new small file so that readers see all of it or none."""
-        target, draft = self._path(self._root, name), self._path(self._root, f"{name}.{uuid4().hex}.draft")
+    def put_text(self, name: str, text: str) -> None:
+        """Write a small file by a rename, so that readers see either its old content or its new one."""
+        target, draft = self._at(name), self._at(f"{name}.{uuid4().hex}.draft")
         with closing(self._files.create(draft, False)) as stream:
             stream.write(text.encode())
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"{self.location}/{name} was written by another job")
+        if self.location.startswith("file:") or not self._files.exists(target):
+            if not self._files.rename(draft, target):
+                raise OSError(f"{self.location}/{name} could not be written")
+            return
+        rename = self._java("org.apache.hadoop.fs.Options$Rename")
+        options = self._spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        context = self._java("org.apache.hadoop.fs.FileContext").getFileContext(target.toUri(), self._files.getConf())
+        context.rename(draft, target, options)
+
+    def _java(self, class_name: str):
+        return getattr(self._spark._jvm, class_name)
 
-    def _glob(self, pattern: str):
-        found = self._files.globStatus(self._path(self._root, pattern))
-        return [] if found is None else found
+    def _at(self, name: str):
+        return self._path(f"{self.location}/{name}")

@@ -1,27 +1,36 @@
-"""Named Parquet tables that a job can change without rewriting them.
+"""Named tables of plain Parquet, partitioned by UTC day.
 
-Plain Parquet has no MERGE, and overwriting a folder that the same plan reads destroys it. So every
-write goes to a new folder, and a small JSON file, published last, lists the folders that make up
-the table. A job that stops halfway leaves the table as it was, a daily load writes only its own
-rows, and a DataFrame keeps showing the state at which it was read. A table takes one writer at a
-time; nothing is atomic across tables, and nothing here deletes a file.
+Overwriting a folder that the same plan reads destroys it. So a job writes the partitions that it
+changes to a new place, and last of all replaces `current.json`, which has the table's schema and
+the folders that hold its rows. Those folders hold nothing else, so a read is a scan of the wanted
+days, and a job that stops halfway leaves the table as it was.
+
+A table takes one writer at a time. Nothing is atomic across tables, and no data file is ever deleted.
 """
 
 import json
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection
+from dataclasses import dataclass
+from datetime import datetime, timedelta, timezone
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from pulselake.functions.schemas import struct_type
+from pulselake.functions.times import utc_day
 from pulselake.session import overriding
 from pulselake.storage.paths import SharedFolder
 from pulselake.storage.scratch import scratch_folder
 
-# Spark's default timestamp encoding has no statistics, so time filters could skip nothing.
-_TIMESTAMPS_WITH_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+_UNDATED = "undated-"
+_WRITE_SETTINGS = {
+    # Spark's default timestamp encoding has no statistics, so time filters could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Each day costs a file however few rows it has, so even small days are written side by side.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+}
 
 
 @dataclass(frozen=True)
@@ -32,26 +41,36 @@ class TableSpec:
         name: 'layer.table'.
         key: The columns by which `Table.merge` replaces rows.
         columns: DDL. Leave it out for a table that takes its schema from its first write.
-        unique: False if many rows may share a key.
-        sort_by: Order within each file, so that filters on these columns skip most of it.
+        day_of: The time or date column whose UTC day is a row's partition.
+        key_fixes_day: Whether rows with equal keys always have the same day, as when the key hashes the time.
+        undated_partitions: Over how many partitions the rows without a day are spread, by their key.
     """
 
     name: str
     key: tuple[str, ...] = ()
     columns: str | None = None
-    unique: bool = True
-    sort_by: tuple[str, ...] = ()
+    day_of: str | None = None
+    key_fixes_day: bool = False
+    undated_partitions: int = 4
+
+    def partition(self, rows: DataFrame) -> Column:
+        """The name of each row's partition, such as '2025-09-01' or 'undated-3'."""
+        bucket = F.pmod(F.hash(F.concat_ws("", *self.key)), F.lit(self.undated_partitions))
+        undated = F.concat(F.lit(_UNDATED), bucket)
+        if self.day_of not in rows.columns:
+            return undated
+        day = F.col(self.day_of) if rows.schema[self.day_of].dataType == DateType() else utc_day(self.day_of)
+        # Days outside the four-digit years share the first or last partition, so that names sort like days.
+        day = F.when(day.isNotNull(), F.least(F.greatest(day, F.expr("DATE'0001-01-01'")), F.expr("DATE'9999-12-31'")))
+        return F.coalesce(day.cast("string"), undated)
 
 
-@dataclass
-class _Version:
-    """One state of a table. `merges` are those of its `folders` that replace older rows by key."""
+@dataclass(frozen=True)
+class _State:
+    """The content of `current.json`. A folder is '<write>/_day=<partition>'."""
 
-    number: int
     schema: dict
-    spec: dict
-    folders: list[str] = field(default_factory=list)
-    merges: list[str] = field(default_factory=list)
+    folders: list[str]
 
 
 class Table:
@@ -66,136 +85,133 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table was ever created or written, even with no rows."""
-        return self._current().number > 0
-
-    def has_files(self) -> bool:
-        """False if the table is certainly empty, which is known without running a Spark job."""
-        return bool(self._current().folders)
-
-    def stored_spec(self) -> TableSpec:
-        """The declaration that is kept with the table."""
-        spec = self._current().spec
-        return TableSpec(**{**spec, "key": tuple(spec["key"]), "sort_by": tuple(spec["sort_by"])})
+        return self._root.has(f"{self._folder}/current.json")
 
     def create(self) -> None:
         """Create the table with its declared columns. An existing table stays as it is."""
-        version = self._current()
-        if version.number == 0:
-            self._publish(version)
-
-    def read(self) -> DataFrame:
-        """The table's rows as of now."""
-        version = self._current()
-        rows = self._scan(version, version.folders)
-        if version.merges:
-            rows = self._without_replaced(rows.where("_deleted IS NULL"), self._scan(version, version.merges))
-        return rows.drop("_version", "_deleted")
-
-    def read_last_writes(self) -> DataFrame:
-        """Only the rows of the last merge and those appended since; all rows if there was no merge."""
-        version = self._current()
-        first = version.folders.index(version.merges[-1]) if version.merges else 0
-        rows = self._scan(version, version.folders[first:])
-        return rows.where("_deleted IS NULL").drop("_version", "_deleted")
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, whatever their keys."""
-        version = self._current()
-        self._write(version, rows)
-        self._publish(version)
-
-    def merge(self, rows: DataFrame, deleted_keys: DataFrame | None = None) -> None:
+        if not self.exists():
+            self._switch(self._declared(), self._declared())
+
+    def partitions(self) -> set[str]:
+        """The names of the partitions that have rows, which are known without running a Spark job."""
+        return set(map(_partition_of, self._current().folders))
+
+    def days(self, since: datetime | None = None, until: datetime | None = None) -> list[str]:
+        """In order, the dated partitions that overlap a window, from `since` (included) to `until` (excluded)."""
+        first = _day_name(since) if since else ""
+        last = _day_name(until - timedelta(microseconds=1)) if until else _UNDATED
+        return sorted(name for name in self.partitions() if first <= name <= last)
+
+    def partitions_holding(self, keys: DataFrame) -> set[str]:
+        """At least the partitions in which rows with these keys are stored.
+
+        If a key can move to another day, this takes one scan of the stored key columns. Otherwise
+        it reads nothing stored, and `keys` needs the `day_of` column too.
+        """
+        state = self._current()
+        if not state.folders:
+            return set()
+        if self.spec.key_fixes_day or self.spec.day_of is None:
+            return self.partitions_for(keys)
+        stored = self._scan(state, state.folders).select(*self.spec.key, "_metadata.file_path")
+        found = stored.withColumn("file_path", F.split_part("file_path", F.lit("/"), F.lit(-2)))
+        found = found.join(keys.select(*self.spec.key), list(self.spec.key), "semi").select("file_path").distinct()
+        return {_partition_of(folder) for (folder,) in found.collect()}
+
+    def partitions_for(self, rows: DataFrame) -> set[str]:
+        """The partitions that these rows belong in."""
+        return {name for (name,) in rows.select(self.spec.partition(rows)).distinct().collect()}
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of some partitions, or of all, as of now."""
+        state, wanted = self._current(), None if partitions is None else set(partitions)
+        return self._scan(state, [name for name in state.folders if wanted is None or _partition_of(name) in wanted])
+
+    def append(self, rows: DataFrame, regroup: bool = True) -> None:
+        """Add rows, whatever their keys. Without `regroup` they are not shuffled, and each task writes its own days."""
+        self.rewrite((), rows, regroup)
+
+    def merge(
+        self, rows: DataFrame, deleted: DataFrame | None = None, partitions: Collection[str] | None = None
+    ) -> None:
         """In one step, remove the stored rows with a key of either frame and add all of `rows`.
 
-        New columns join the table and are null in older rows; columns that `rows` lacks stay.
+        A null key replaces nothing. A caller that knows which `partitions` hold the keys saves the search.
         """
         if not self.spec.key:
             raise ValueError(f"{self.spec.name} has no key to merge on")
-        if deleted_keys is not None:
-            markers = deleted_keys.select(*self.spec.key, F.lit(True).alias("_deleted"))
-            rows = rows.unionByName(markers, allowMissingColumns=True)
-        version = self._current()
-        replaces_rows = bool(version.folders) or deleted_keys is not None
-        self._write(version, rows)
-        if replaces_rows:
-            version.merges.append(version.folders[-1])
-        self._publish(version)
-
-    def delete(self, keys: DataFrame) -> None:
+        locating = list(dict.fromkeys([*self.spec.key, *[self.spec.day_of] * self.spec.key_fixes_day]))
+        keys = rows.select(*locating)
+        if deleted is not None:
+            keys = keys.unionByName(deleted.select(*locating))
+        touched = self.partitions_holding(keys) if partitions is None else partitions
+        if touched := self.partitions().intersection(touched):
+            others = self.read(touched).join(keys.select(*self.spec.key), list(self.spec.key), "anti")
+            rows = others.unionByName(rows, allowMissingColumns=True)
+        self.rewrite(touched, rows)
+
+    def delete(self, keys: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Remove the stored rows with these keys."""
-        self.merge(keys.select(*self.spec.key).limit(0), keys)
+        self.merge(self.read(()), keys, partitions)
+
+    def rewrite(self, partitions: Collection[str], rows: DataFrame, regroup: bool = True) -> None:
+        """In one step, empty some partitions and add `rows`, which may be computed from them.
+
+        New columns join the table and are null in older rows; columns that `rows` lacks stay.
+        """
+        before, emptied = self._current(), set(partitions)
+        written = self._write(before.schema, rows, regroup)
+        kept = [folder for folder in before.folders if _partition_of(folder) not in emptied]
+        self._switch(before, _State(written.schema, kept + written.folders))
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. They may be computed from the table itself."""
-        version = self._declared(self._current().number)
-        self._write(version, rows)
-        self._publish(version)
+        self._switch(self._current(), self._write(self._declared().schema, rows, regroup=True))
 
     def truncate(self) -> None:
         """Empty the table and keep its schema."""
-        version = self._current()
-        version.folders, version.merges = [], []
-        self._publish(version)
-
-    def compact(self) -> None:
-        """Rewrite the table as one folder, so that reading it needs no join."""
-        if len(self._current().folders) > 1:
-            self.replace(self.read())
+        before = self._current()
+        self._switch(before, _State(before.schema, []))
 
     def unused_folders(self) -> list[str]:
-        """Data folders that the current version does not read, for a retention policy to remove."""
-        used = set(self._current().folders)
-        found = self._root.matches(f"{self._folder}/data-*")
-        return [path for path in found if path.rsplit("/", 1)[1] not in used]
-
-    def _declared(self, number: int) -> _Version:
-        schema = struct_type(self.spec.columns) if self.spec.columns else StructType()
-        return _Version(number, schema.jsonValue(), asdict(self.spec))
-
-    def _current(self) -> _Version:
-        newest = self._root.last_match(f"{self._folder}/version-*.json")
-        if newest is None:
-            return self._declared(0)
-        return _Version(**json.loads(self._root.read_text(newest)))
-
-    def _scan(self, version: _Version, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
+        """Partition folders that the table no longer reads, for a retention policy to remove."""
+        used = {f"{self.location}/{folder}" for folder in self._current().folders}
+        return [path for path in self._root.matches(f"{self._folder}/*/_day=*") if path not in used]
+
+    def _declared(self) -> _State:
+        return _State((struct_type(self.spec.columns) if self.spec.columns else StructType()).jsonValue(), [])
+
+    def _current(self) -> _State:
+        if not self.exists():
+            return self._declared()
+        return _State(**json.loads(self._root.read_bytes(f"{self._folder}/current.json")))
+
+    def _scan(self, state: _State, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(state.schema)
         if not schema.fields:
             raise LookupError(f"table {self.spec.name} does not exist")
-        schema = schema.add("_version", "integer").add("_deleted", "boolean")
         if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*[f"{self.location}/{name}" for name in folders])
-
-    def _without_replaced(self, rows: DataFrame, merged: DataFrame) -> DataFrame:
-        """The rows whose key no later merge has written or deleted. A null key replaces nothing."""
-        key = list(self.spec.key)
-        newer = merged.dropna(subset=key).select(*key, "_version")
-        equal = "stored.`{0}` = newer.`{0}`"
-        if not self.spec.unique:
-            # Such a key may be hot. Comparing structs puts a shuffle under the join, where Spark can split it.
-            newer = newer.groupBy(*key).agg(F.max("_version").alias("_version"))
-            equal = "struct(stored.`{0}`) = struct(newer.`{0}`)"
-        replaced = " AND ".join([*map(equal.format, key), "stored._version < newer._version"])
-        return rows.alias("stored").join(newer.alias("newer"), F.expr(replaced), "anti")
-
-    def _write(self, version: _Version, rows: DataFrame) -> None:
-        """Write `rows`, cast to the table's types, as a further folder of `version`."""
-        known = {column.name: column for column in StructType.fromJson(version.schema)}
-        written = [known.setdefault(column.name, column) for column in rows.schema.toNullable()]
-        known.pop("_deleted", None)
-        rows = rows.to(StructType(written)).withColumn("_version", F.lit(version.number + 1))
-        if order := [name for name in self.spec.sort_by if name in rows.columns]:
-            rows = rows.sortWithinPartitions(*order)
-        folder = f"data-{version.number + 1:010d}-{uuid4().hex[:8]}"
-        with overriding(rows.sparkSession, _TIMESTAMPS_WITH_STATISTICS):
-            rows.write.parquet(f"{self.location}/{folder}")
-        version.schema = StructType(list(known.values())).jsonValue()
-        version.folders.append(folder)
-
-    def _publish(self, version: _Version) -> None:
-        version.number += 1
-        self._root.publish_text(f"{self._folder}/version-{version.number:010d}.json", json.dumps(vars(version)))
+            return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+        return self.spark.read.schema(schema).parquet(*[f"{self.location}/{folder}" for folder in folders])
+
+    def _write(self, schema: dict, rows: DataFrame, regroup: bool) -> _State:
+        """Write `rows`, cast to the known types, to a new place. Returns the widened schema and the new folders."""
+        known = {column.name: column for column in StructType.fromJson(schema)}
+        rows = rows.to(StructType([known.setdefault(column.name, column) for column in rows.schema.toNullable()]))
+        rows = rows.withColumn("_day", self.spec.partition(rows))
+        name = f"write-{uuid4().hex[:16]}"
+        with overriding(rows.sparkSession, _WRITE_SETTINGS):
+            # Unlike a repartition, a rebalance splits a large day over many tasks.
+            regrouped = rows.hint("rebalance", "_day") if regroup else rows
+            regrouped.write.partitionBy("_day").parquet(f"{self.location}/{name}")
+        folders = [f"{name}/{part}" for part in self._root.names(f"{self._folder}/{name}") if part.startswith("_day=")]
+        return _State(StructType(list(known.values())).jsonValue(), folders)
+
+    def _switch(self, before: _State, after: _State) -> None:
+        """Make `after` the table. The comparison catches a second writer in most cases, but is no lock."""
+        if self._current() != before:
+            raise FileExistsError(f"{self.spec.name} was written by another job meanwhile")
+        self._root.put_text(f"{self._folder}/current.json", json.dumps(vars(after)))
 
 
 class Warehouse:
@@ -215,13 +231,9 @@ class Warehouse:
         """A handle on a table. One with declared columns reads as empty until it is written."""
         return Table(self.spark, self._root, spec)
 
-    def table_named(self, name: str) -> Table:
-        """A handle on the existing table 'layer.table', as it was declared when it was written."""
-        return self.table(self.table(TableSpec(name)).stored_spec())
-
     def read(self, name: str) -> DataFrame:
         """The rows of the existing table 'layer.table'."""
-        return self.table_named(name).read()
+        return self.table(TableSpec(name)).read()
 
     def create_layer(self, layer: str) -> None:
         """Create an empty namespace, if absent."""
@@ -229,5 +241,12 @@ class Warehouse:
 
     def table_names(self) -> list[str]:
         """The names of all existing tables."""
-        first_versions = self._root.matches(f"*/*/version-{1:010d}.json")
-        return [".".join(path.split("/")[-3:-1]) for path in first_versions]
+        return [".".join(path.split("/")[-3:-1]) for path in self._root.matches("*/*/current.json")]
+
+
+def _partition_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
+def _day_name(instant: datetime) -> str:
+    return instant.astimezone(timezone.utc).date().isoformat()

@@ -1,5 +1,6 @@
 """Reading landed tables as streams of files."""
 
+import logging
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from functools import partial
@@ -11,6 +12,8 @@ from pulselake.session import overriding, run_together
 from pulselake.sources.landing import SCHEMAS, Landing
 from pulselake.storage.scratch import scratch_folder
 
+logger = logging.getLogger(__name__)
+
 StreamJob = Callable[..., DataStreamWriter]
 
 
@@ -22,18 +25,27 @@ def read_stream(spark: SparkSession, folder: str, table: str, **options: str) ->
     return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(folder)
 
 
-def catch_up(job: DataStreamWriter, checkpoint: str) -> None:
-    """Process all that has landed since the checkpoint, then stop."""
-    job.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+def catch_up(job: DataStreamWriter, checkpoint: str) -> int:
+    """Process all that has landed since the checkpoint, then stop. Returns how many rows a watermark dropped."""
+    query = job.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    dropped, ended = {}, False
+    while not ended:
+        # Spark remembers only the last increments, so they are noted along the way.
+        ended = query.awaitTermination(timeout=10)
+        for progress in query.recentProgress:
+            dropped[progress.batchId] = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+    if late := sum(dropped.values()):
+        logger.warning("%d rows landed too late and were dropped", late)
+    return late
 
 
-def state_partition_per_core(spark: SparkSession) -> AbstractContextManager:
-    """Within the block, a stream that starts on a new checkpoint keeps one partition of state per core.
+def state_partitions(spark: SparkSession, count: int) -> AbstractContextManager:
+    """Within the block, a stream that starts on a new checkpoint keeps its state in `count` partitions, for good.
 
-    Spark never coalesces such partitions and commits each one after every increment, so the
-    generous partition count that suits batch jobs makes a stateful stream crawl.
+    Spark never coalesces such partitions and commits each one after every increment, so the generous
+    count that suits batch jobs makes a stream crawl. One per core that the stream will ever get is enough.
     """
-    return overriding(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
+    return overriding(spark, {"spark.sql.shuffle.partitions": str(count)})
 
 
 def replay(landing: Landing, tables: Sequence[str], increments: Sequence[Column], job: StreamJob) -> None:

@@ -18,7 +18,7 @@ def raw_tables(warehouse: Warehouse, pages: DataFrame) -> DataStreamWriter:
     """Fold API pages into the six raw tables. In whatever order files land, the last arrival wins."""
 
     def load(increment: DataFrame, _: int) -> None:
-        load_feed(warehouse, scan_pages(increment), RESOURCES, late=True)
+        load_feed(warehouse, scan_pages(increment), RESOURCES)
 
     return pages.writeStream.foreachBatch(load)
 

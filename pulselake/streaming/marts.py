@@ -1,4 +1,8 @@
-"""Streams that keep derived tables exact while records arrive late, are rescored or move."""
+"""Streams that keep derived tables exact while records arrive late, are rescored or move.
+
+An increment is joined once with a narrow table of the applied versions, which says on which days
+its records stood so far. Every other read and write is confined to those days and the new ones.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,37 +11,43 @@ from pyspark.sql.streaming import DataStreamWriter
 from pulselake.analytics.training import daily_totals
 from pulselake.functions.times import utc_day
 from pulselake.models import marts, staging
-from pulselake.operators.lookup import lookup_join, narrowed_to
+from pulselake.operators.lookup import lookup_join
 from pulselake.operators.merge import last_per_key
 from pulselake.sources.landing import decode_landed
 from pulselake.sources.resource import ARRIVAL_TYPE
 from pulselake.sources.wearable import RECOVERIES, WORKOUTS
 from pulselake.storage.scratch import Scratch
-from pulselake.storage.warehouse import TableSpec, Warehouse
+from pulselake.storage.warehouse import Table, TableSpec, Warehouse
 
 LIVE_VITALS = TableSpec(
     "marts.live_vitals",
     key=("cycle_id",),
-    unique=False,
     columns="""cycle_id BIGINT, metric STRING, vital_key STRING, user_id BIGINT, measure_time TIMESTAMP,
         value DOUBLE, unit STRING""",
-    sort_by=("measure_time",),
+    day_of="measure_time",
 )
 DAILY_WORKOUT_TOTALS = TableSpec(
     "marts.daily_workout_totals",
     key=("user_id", "day"),
     columns="user_id BIGINT, day DATE, workouts BIGINT, calories DOUBLE, max_strain DOUBLE",
-    sort_by=("day",),
+    day_of="day",
+    key_fixes_day=True,
 )
 
 # The version of each record that the derived table reflects. It is written after that table, so an
 # increment that stopped between the two writes is applied again in full.
-APPLIED_RECOVERIES = TableSpec("meta.applied_recoveries", ("cycle_id",), f"cycle_id BIGINT, arrival {ARRIVAL_TYPE}")
+APPLIED_RECOVERIES = TableSpec(
+    "meta.applied_recoveries",
+    key=("cycle_id",),
+    columns=f"cycle_id BIGINT, measure_time TIMESTAMP, arrival {ARRIVAL_TYPE}",
+    day_of="measure_time",
+)
 APPLIED_WORKOUTS = TableSpec(
     "meta.applied_workouts",
     key=("id",),
     columns=f"""id STRING, user_id BIGINT, start TIMESTAMP, workout_kilojoule DOUBLE, workout_strain DOUBLE,
         arrival {ARRIVAL_TYPE}""",
+    day_of="start",
 )
 
 
@@ -49,11 +59,12 @@ def live_vitals(warehouse: Warehouse, recovery_records: DataFrame) -> DataStream
         with Scratch(warehouse.spark) as scratch:
             deliveries = RECOVERIES.accepted(decode_landed(increment, RECOVERIES))
             staged = staging.stage_recoveries(deliveries, ["cycle_id", "arrival", "received_at"]).drop("raw")
-            news = scratch.keep(_newer_than(applied.read(), staged, "cycle_id"))
-            timed = news.withColumn("measure_time", F.coalesce("measure_time", "received_at"))
-            superseded = news.where("superseded IS NOT NULL")
-            mart.merge(marts.vitals(timed, ["cycle_id"]).drop("source"), deleted_keys=superseded)
-            applied.merge(news.select("cycle_id", "arrival"))
+            timed = staged.withColumn("measure_time", F.coalesce("measure_time", "received_at"))
+            news = scratch.keep(_newer_than(applied, timed))
+            superseded = _superseded(news)
+            old_days = applied.partitions_for(superseded)
+            mart.merge(marts.vitals(news, ["cycle_id"]).drop("source"), superseded, old_days)
+            applied.merge(news.select(*superseded.columns), partitions=old_days)
 
     return recovery_records.writeStream.foreachBatch(update)
 
@@ -68,24 +79,28 @@ def daily_workout_totals(warehouse: Warehouse, workout_records: DataFrame) -> Da
     day = utc_day("start").alias("day")
 
     def update(increment: DataFrame, _: int) -> None:
-        before = applied.read()
         with Scratch(warehouse.spark) as scratch:
-            deliveries = WORKOUTS.accepted(decode_landed(increment, WORKOUTS)).select(*before.columns)
-            changes = scratch.keep(_newer_than(before, deliveries, "id"))
-            news = changes.drop("superseded")
-            days = news.unionByName(changes.select("superseded.*")).select("user_id", day).dropna().distinct()
-            on_these_days = lookup_join(before.select("*", day), days, ["user_id", "day"], "semi").drop("day")
-            after = on_these_days.join(news, "id", "anti").unionByName(news)
-            totals.merge(daily_totals(after), deleted_keys=days)
-            applied.merge(news)
+            deliveries = WORKOUTS.accepted(decode_landed(increment, WORKOUTS)).select(*applied.read(()).columns)
+            changes = scratch.keep(_newer_than(applied, deliveries))
+            news, superseded = changes.drop("superseded"), _superseded(changes)
+            days = news.unionByName(superseded).select("user_id", day).dropna().distinct()
+            touched = totals.partitions_for(days)
+            on_these_days = lookup_join(applied.read(touched).select("*", day), days, ["user_id", "day"], "semi")
+            after = on_these_days.drop("day").join(news, "id", "anti").unionByName(news)
+            totals.merge(daily_totals(after), days, touched)
+            applied.merge(news, partitions=applied.partitions_for(superseded))
 
     return workout_records.writeStream.foreachBatch(update)
 
 
-def _newer_than(applied: DataFrame, deliveries: DataFrame, key: str) -> DataFrame:
+def _newer_than(applied: Table, deliveries: DataFrame) -> DataFrame:
     """Each key's last delivery, unless a later one is applied, with the applied row as `superseded`."""
-    return (
-        last_per_key(deliveries, [key])
-        .join(narrowed_to(applied, deliveries, [key]).selectExpr(key, "struct(*) AS superseded"), key, "left")
-        .where("superseded IS NULL OR arrival > superseded.arrival")
-    )
+    key = list(applied.spec.key)
+    # Spark can broadcast a small increment into the semi join, which spares the applied rows a shuffle.
+    known = applied.read().join(deliveries.select(*key), key, "semi").selectExpr(*key, "struct(*) AS superseded")
+    compared = last_per_key(deliveries, key).join(known, key, "left")
+    return compared.where("superseded IS NULL OR arrival > superseded.arrival")
+
+
+def _superseded(changes: DataFrame) -> DataFrame:
+    return changes.where("superseded IS NOT NULL").select("superseded.*")

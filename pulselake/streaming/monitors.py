@@ -10,6 +10,7 @@ from pulselake.operators.merge import insert_if_absent
 from pulselake.sources.fhir import OBSERVATIONS
 from pulselake.sources.landing import decode_landed
 from pulselake.sources.pages import page_problem
+from pulselake.storage.scratch import Scratch
 from pulselake.storage.warehouse import TableSpec, Warehouse
 
 LAB_ALERTS = TableSpec(
@@ -17,12 +18,15 @@ LAB_ALERTS = TableSpec(
     key=("id",),
     columns="""id STRING, patient_id STRING, code STRING, value_num DOUBLE, direction STRING, seq BIGINT,
         alerted_at TIMESTAMP, batch_no INT""",
+    day_of="alerted_at",
 )
 FETCH_HEALTH = TableSpec(
     "meta.fetch_health",
     key=("window_start", "resource"),
     columns="""window_start TIMESTAMP, resource STRING, responses BIGINT, rate_limited BIGINT, unauthorised BIGINT,
         server_errors BIGINT, broken_pages BIGINT""",
+    day_of="window_start",
+    key_fixes_day=True,
 )
 PAIR_COLUMNS = """sleep_seq BIGINT, recovery_seq BIGINT, sleep_id STRING, user_id BIGINT, recovery_score DOUBLE,
     sleep_performance DOUBLE, paired_at TIMESTAMP"""
@@ -61,8 +65,13 @@ def fetch_health(warehouse: Warehouse, pages: DataFrame) -> DataStreamWriter:
         )
         .selectExpr("window.start AS window_start", "* EXCEPT (window)")
     )
-    table = warehouse.table(FETCH_HEALTH)
-    return counts.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.merge(changed))
+
+    def update(changed: DataFrame, _: int) -> None:
+        # A merge reads its rows more than once, and each reading would update the stream's state.
+        with Scratch(warehouse.spark) as scratch:
+            warehouse.table(FETCH_HEALTH).merge(scratch.keep(changed))
+
+    return counts.writeStream.outputMode("update").foreachBatch(update)
 
 
 def sleep_recovery_pairs(
@@ -70,8 +79,8 @@ def sleep_recovery_pairs(
 ) -> DataStreamWriter:
     """Append to `folder` each scored sleep and recovery delivery that belong together and came within 24 hours.
 
-    A delivery may land up to `lateness` behind the newest of its stream. The watermarks drop from
-    the state whatever can no longer be paired.
+    A delivery may land up to `lateness` behind the newest of its stream; `catch_up` reports how many
+    came later than that. The watermarks drop from the state whatever can no longer be paired.
     """
 
     def scored(records: DataFrame, sleep_id: str, *columns: str) -> DataFrame:

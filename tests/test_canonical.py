@@ -7,7 +7,7 @@ import pytest
 from pulselake.models import canonical
 from pulselake.models.identity import IDENTITIES
 from pulselake.plans.canonical import all_sightings, foreign_key_violations, load_canonical
-from pulselake.plans.identity import import_identities, register_users
+from pulselake.plans.identity import IdentityClash, import_identities, register_users
 from pulselake.plans.load import QUARANTINE
 from pulselake.sources.fhir import OBSERVATIONS
 from pulselake.sources.landing import decode_landed
@@ -43,6 +43,21 @@ def test_new_users_are_numbered_in_order_of_appearance_and_keep_their_ids(spark,
     assert values(users, "internal_user_id", "source_user_id", "is_new") == expected
 
 
+def test_an_import_is_refused_whole_if_it_would_mix_up_users(spark, warehouse, known):
+    def offered(*pairs):
+        rows = [{"internal_user_id": number, "source_system": "wearable", "source_user_id": user} for number, user in pairs]
+        return landed(spark, "known_identities", rows)
+
+    register(spark, warehouse, [delivery(1, user_id=2)])
+    with pytest.raises(IdentityClash) as refusal:
+        import_identities(warehouse, offered((7, "1"), (41, "3"), (50, "2"), (60, "4"), (60, "5"), (70, "6")))
+    verdicts = [("2", "other_id"), ("3", "id_taken"), ("4", "ambiguous"), ("5", "ambiguous")]
+    assert values(refusal.value.clashes, "source_user_id", "verdict") == verdicts
+    assert values(warehouse.table(IDENTITIES).read(), "internal_user_id") == [7, 40, 41]
+    import_identities(warehouse, offered((7, "1"), (70, "6")))
+    assert values(warehouse.table(IDENTITIES).read(), "internal_user_id") == [7, 40, 41, 70]
+
+
 @pytest.mark.parametrize("order", [(0, 1), (1, 0)])
 def test_attributes_keep_their_last_value_in_any_order_of_loads(spark, warehouse, known, order):
     loads = [

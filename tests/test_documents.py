@@ -4,12 +4,21 @@ import hashlib
 import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from pulselake.plans import documents
-from pulselake.plans.documents import DOCUMENTS, DocumentRun, ingest_documents
+from pulselake.plans.documents import DOCUMENTS, PARSED, QUEUE, DocumentRun, ingest_documents
 from pulselake.sources import reports
-from pulselake.sources.documents import decode_documents, landed_uploads, page_texts, python_decoder, scan_uploads
+from pulselake.sources.documents import (
+    decode_documents,
+    landed_uploads,
+    page_texts,
+    python_decoder,
+    read_named_files,
+    scan_upload_folders,
+    scan_uploads,
+)
 from pulselake.sources.fhir import OBSERVATIONS
 from pulselake.sources.pdf import Word, layout_text, pdf_decoder
 from pulselake.sources.resource import json_feed
@@ -78,7 +87,54 @@ def test_a_folder_scan_finds_only_report_files_directly_in_it(spark, tmp_path):
     (folder / "empty.pdf").touch()
     found = values(scan_uploads(spark, str(folder), "p1"), "filename", "patient_id", "metadata", "sha256")
     assert found == [(name, "p1", "{}", hashlib.sha256(name.encode()).hexdigest()) for name in names]
-    assert values(scan_uploads(spark, str(folder / "c.txt")), "filename") == ["c.txt"]
+    assert len(scan_uploads(spark, str(folder)).inputFiles()) == len(names)
+    assert scan_uploads(spark, str(tmp_path)).isEmpty()
+    for name in ("c.txt", "_e.pdf", ".d.pdf", "empty.pdf", names[0]):
+        assert values(scan_uploads(spark, str(folder / name)), "filename") == [name]
+
+
+def test_a_scan_of_many_folders_takes_each_files_details_from_the_manifest(spark, tmp_path):
+    for name in ("one/a.pdf", "two/a.pdf", "two/unlisted.pdf", "two/old/a.pdf", "top.pdf"):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(name)
+    columns = "folder STRING, filename STRING, file_id BIGINT, patient_id STRING"
+    rows = [("one", "a.pdf", 1, "p1"), ("two", "a.pdf", 2, "p2"), ("two", "gone.pdf", 3, "p3")]
+    manifest = frame(spark, f"{columns}, batch_no INT, uploaded_at TIMESTAMP, metadata STRING", rows)
+    assert values(scan_upload_folders(str(tmp_path), manifest), "file_id", "patient_id", "string(pdf_data)") == [
+        (None, None, "two/unlisted.pdf"),
+        (1, "p1", "one/a.pdf"),
+        (2, "p2", "two/a.pdf"),
+    ]
+
+
+def test_a_file_that_vanishes_after_the_listing_is_reported_and_stops_no_other(warehouse, tmp_path, monkeypatch):
+    for name, content in {"a b%.pdf": GLUCOSE.encode(), "copy.pdf": GLUCOSE.encode(), "d.pdf": DAMAGED}.items():
+        (tmp_path / name).write_bytes(content)
+    (tmp_path / "gone.pdf").write_text("soon gone")
+
+    def scan_then_lose_a_file(*arguments, **options):
+        found = scan_uploads(*arguments, **options)
+        (tmp_path / "gone.pdf").unlink()
+        return found
+
+    monkeypatch.setattr(documents, "scan_uploads", scan_then_lose_a_file)
+    run = ingest_documents(warehouse, str(tmp_path))
+    assert run == DocumentRun(3, 1, 1)
+    assert values(run.files, "filename", "outcome", "result_lines", "error IS NULL") == [
+        ("a b%.pdf", "parsed", 1, True),
+        ("copy.pdf", "duplicate", 0, True),
+        ("d.pdf", "failed", 0, False),
+        ("gone.pdf", "unreadable", 0, False),
+    ]
+
+
+def test_named_files_are_read_whatever_their_names(spark, warehouse, tmp_path):
+    (tmp_path / "_a.txt").write_text(GLUCOSE)
+    (tmp_path / ".empty").touch()
+    rows = [(str(tmp_path / name), {"batch_no": 1}) for name in ("_a.txt", ".empty", "gone")]
+    columns = "path STRING, arrival STRUCT<batch_no: INT>, patient_id STRING, metadata STRING, uploaded_at TIMESTAMP"
+    run = ingest_documents(warehouse, read_named_files(frame(spark, columns, rows)))
+    assert values(run.files, "filename", "outcome") == [(".empty", "failed"), ("_a.txt", "parsed"), ("gone", "unreadable")]
 
 
 def test_documents_are_stored_once_and_only_failures_are_tried_again(warehouse, uploads):
@@ -89,7 +145,7 @@ def test_documents_are_stored_once_and_only_failures_are_tried_again(warehouse,
     assert ingest_documents(warehouse, again, run_time=at("2025-09-02")) == DocumentRun(1, 0, 1)
 
     columns = ("filename", "parsed_at", "attempts", "result_lines", "observations", "error IS NULL", "pdf_data")
-    assert values(warehouse.table(DOCUMENTS).read(), *columns) == [
+    assert values(documents.stored_documents(warehouse), *columns) == [
         ("report1.pdf", at("2025-09-01"), 1, 3, 2, True, report.encode()),
         ("report3.pdf", None, 2, 0, 0, False, DAMAGED),
         ("report4.pdf", at("2025-09-01"), 1, 0, 0, True, b"hi"),
@@ -100,24 +156,47 @@ def test_documents_are_stored_once_and_only_failures_are_tried_again(warehouse,
 def test_a_limited_run_takes_the_oldest_and_leaves_the_rest_queued(warehouse, uploads):
     ingest_documents(warehouse, uploads(*[lab_file(number, f"T  {number}  1-9") for number in (3, 1, 2)]), limit=2)
     assert values(documents.queued_documents(warehouse), "filename", "attempts") == [("report3.pdf", 0)]
-    warehouse.table(DOCUMENTS).compact()
     assert documents.parse_queue(warehouse, at("2025-09-02")) == (1, 0)
     assert values(warehouse.table(OBSERVATIONS.table).read(), "value_num") == [1, 2, 3]
 
 
-@pytest.mark.parametrize("failing", [OBSERVATIONS.table, DOCUMENTS], ids=lambda spec: spec.name)
-def test_a_stopped_run_leaves_its_documents_queued(warehouse, uploads, monkeypatch, failing):
-    merge = Table.merge
+def test_each_content_is_written_once_whatever_is_retried_or_held_back(warehouse, uploads, tmp_path):
+    files = [lab_file(1, DAMAGED), lab_file(2, GLUCOSE), lab_file(2, GLUCOSE), lab_file(3, GLUCOSE), lab_file(4, "hi")]
+    for limit in (1, 2, None):
+        ingest_documents(warehouse, uploads(*files), limit=limit)
+    written = [pq.ParquetFile(file).read() for file in tmp_path.rglob("*.parquet")]
+    contents = [content for part in written if "pdf_data" in part.column_names for content in part["pdf_data"]]
+    assert sorted(content.as_py() for content in contents) == [GLUCOSE.encode(), DAMAGED, b"hi"]
+    assert documents.parse_queue(warehouse, at("2025-09-02"), max_attempts=3) == (0, 0)
+
+
+def test_a_pdf_that_was_read_as_text_is_noticed_and_can_be_parsed_again(warehouse, uploads, caplog):
+    ingest_documents(warehouse, uploads(lab_file(1, "%PDF-1.4\n1  0  obj"), lab_file(2, GLUCOSE)))
+    assert "1 documents are PDFs" in caplog.text
+    documents.queue_again(warehouse, warehouse.table(DOCUMENTS).read().where("filename = 'report1.pdf'"))
+
+    assert documents.parse_queue(warehouse, at("2025-09-02"), python_decoder(lambda _: 1 / 0)) == (0, 1)
+    assert values(warehouse.table(OBSERVATIONS.table).read(), "code_text") == ["1", "GLUCOSE"]
+    assert documents.parse_queue(warehouse, at("2025-09-03"), python_decoder(lambda _: ["LDL  9  1-9"])) == (1, 0)
+    assert values(warehouse.table(OBSERVATIONS.table).read(), "code_text") == ["GLUCOSE", "LDL"]
+    assert values(documents.stored_documents(warehouse), "attempts") == [1, 3]
+
+
+@pytest.mark.parametrize("failing", [QUEUE, DOCUMENTS, OBSERVATIONS.table, PARSED], ids=lambda spec: spec.name)
+def test_a_stopped_run_loses_no_document(warehouse, uploads, monkeypatch, failing):
+    switch = Table._switch
 
-    def stop(table, rows):
+    def stop(table, *states):
         if table.spec == failing:
             raise OSError("stopped")
-        merge(table, rows)
+        switch(table, *states)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Table, "merge", stop)
+        patch.setattr(Table, "_switch", stop)
         ingest_documents(warehouse, uploads(lab_file(1, GLUCOSE)))
-    assert ingest_documents(warehouse, uploads()) == DocumentRun(0, 1, 0)
+    # Once the bytes are stored, the document need not be uploaded again.
+    again = uploads(lab_file(1, GLUCOSE)) if failing in (QUEUE, DOCUMENTS) else uploads()
+    assert ingest_documents(warehouse, again) == DocumentRun(again.count(), 1, 0)
     assert warehouse.table(OBSERVATIONS.table).read().count() == 1
 
 

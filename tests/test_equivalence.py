@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from pulselake.operators.merge import backdate_created_at, upsert_latest
+from pulselake.operators.merge import upsert_latest
 from pulselake.plans.canonical import dispatch, mixed_feed
 from pulselake.plans.documents import store_documents
 from pulselake.plans.wearable import ingest_pages
@@ -53,7 +53,6 @@ def test_upserts_commute(spark, landing, warehouse):
     shuffled, at_once = warehouse.table(SLEEPS.table), Warehouse.in_scratch(spark).table(SLEEPS.table)
     for part in range(3):
         some = deliveries.where(f"pmod(hash(arrival), 3) = {part}")
-        backdate_created_at(shuffled, some)
         upsert_latest(shuffled, some)
     upsert_latest(at_once, deliveries.repartition(7))
     assert_same_rows(shuffled.read(), at_once.read())
@@ -61,7 +60,7 @@ def test_upserts_commute(spark, landing, warehouse):
 
 def test_a_table_behaves_like_a_list_under_random_writes(spark, warehouse):
     generator, model = random.Random(0), []
-    table = warehouse.table(TableSpec("layer.things", ("k",), "k INT, v INT", unique=False))
+    table = warehouse.table(TableSpec("layer.things", ("k",), "k INT, v INT"))
     for step in range(14):
         rows = [(generator.randrange(6), step) for _ in range(generator.randrange(4))]
         batch = frame(spark, "k INT, v INT", rows)
@@ -69,6 +68,4 @@ def test_a_table_behaves_like_a_list_under_random_writes(spark, warehouse):
         outcomes = [(table.append, model + rows), (table.merge, others + rows), (table.delete, others)]
         write, model = generator.choice(outcomes)
         write(batch)
-        if step == 8:
-            table.compact()
         assert values(table.read()) == sorted(model)

@@ -99,6 +99,7 @@ def test_json_validity_agrees_with_a_strict_parser(evaluate):
     texts = [whole[:length] for length in range(len(whole) + 1)]
     texts += [whole + tail for tail in (" ", "x", "}", "]", ",{}", "{}", "] [{")]
     texts += ["[]", "[{}]", "null", "1", '""', "{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": "\t"}', "{a: 1}"]
+    texts += ['{"id": "a", "__last__": true}', '{},{"__last__":true}] junk', '{"": [1]}', '{},{"":"0"}]} junk']
     generator = random.Random(2)
     for _ in range(3000):
         place = generator.randrange(len(whole))

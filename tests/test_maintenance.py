@@ -1,4 +1,7 @@
-"""Bootstrap, deletion, reset and compaction, and the command line that runs the jobs."""
+"""Bootstrap, deletion, reset and retention, and the command line that runs the jobs."""
+
+import sys
+from types import SimpleNamespace
 
 import pytest
 
@@ -19,7 +22,7 @@ def test_deleting_a_window_takes_recoveries_along_and_can_be_repeated(spark, war
     removed = maintenance.delete_window(warehouse, since, until)
     assert removed == {"cycles": 1, "sleeps": 0, "workouts": 0, "recoveries": 1}
     assert set(maintenance.delete_window(warehouse, since, until).values()) == {0}
-    assert len(maintenance.compact(warehouse)) == 4
+    assert len(maintenance.unused_folders(warehouse)) == 2
     assert values(warehouse.read(CYCLES.table_name), "id") == [1, 2]
     assert values(warehouse.read(RECOVERIES.table_name), "cycle_id") == [1, 2, 3]
 
@@ -71,7 +74,9 @@ def test_each_job_has_a_command(command, warehouse):
         "import-known-identities {warehouse} {landing}",
         "load-canonical {warehouse} {landing}",
         "delete-window {warehouse} 2025-01-01 2025-01-02",
-        "compact {warehouse}",
+        "queue-again {warehouse} --sha256 00",
+        "show-queue {warehouse}",
+        "unused-folders {warehouse}",
     ]
     assert [command(line) for line in lines] == [0] * len(lines)
     assert values(warehouse.read("wearable_raw.sleeps"), "id") == ["b"]
@@ -79,3 +84,41 @@ def test_each_job_has_a_command(command, warehouse):
     assert warehouse.read("wearable_raw.sleeps").count() == 0
     assert values(warehouse.read("lab_raw.observations"), "patient_id") == ["p", "q"]
     assert values(warehouse.read("unified.sleep_sessions"), "internal_user_id") == [6, 6]
+
+
+def test_the_daily_update_catches_up_a_missed_load_and_passes_report_options_on(command, warehouse, tmp_path):
+    (tmp_path / "labs" / "report.pdf").write_text("Collected: 2025-09-01\nGLUCOSE  95 mg/dL  65-99")
+    assert command("daily-update {warehouse} {landing} --labs {labs} --dated --patient-id q") == 0
+    assert values(warehouse.read("marts.sleep_sessions"), "sleep_id") == ["a", "b"]
+    assert values(warehouse.read("marts.lab_results"), "user_id", "collected_at") == [("q", at("2025-09-01"))]
+
+
+@pytest.mark.parametrize("line", ["parse-reports {labs}", "ingest-reports {warehouse} {labs}"])
+def test_every_undecodable_file_is_named(command, tmp_path, capsys, line):
+    names = [f"damaged{number}.pdf" for number in range(25)]
+    for name in names:
+        # Made-up damage: this byte is not UTF-8.
+        (tmp_path / "labs" / name).write_bytes(name.encode() + b"\xff")
+    assert command(line) == 0
+    printed = capsys.readouterr().out
+    assert all(name in printed for name in names) and printed.count("not valid UTF-8") == 25
+
+
+def test_an_import_after_a_registration_is_refused_before_any_write(command, warehouse, capsys):
+    assert command("load-canonical {warehouse} {landing}") == 0
+    before = warehouse.read("unified.user_identity").inputFiles()
+    assert command("import-known-identities {warehouse} {landing}") == 1
+    assert "other_id" in capsys.readouterr().out
+    assert warehouse.read("unified.user_identity").inputFiles() == before
+
+
+def test_accounts_are_fetched_through_a_named_page_function(command, warehouse, monkeypatch, capsys):
+    def get_page(account_id, resource, query, token):
+        answers = {None: '{"records": [{"id": "a"}], "next_token": "t"}', "t": '{"records": [{"id": "a", "nap": true}]}'}
+        return (200, answers[token]) if resource == "sleeps" else (401, None)
+
+    monkeypatch.setitem(sys.modules, "service", SimpleNamespace(get_page=get_page))
+    options = "service:get_page 1 --resources sleeps profile"
+    assert command(f"fetch-ingest {{warehouse}} {{landing}}/api_pages.parquet {options}") == 0
+    assert values(warehouse.read("wearable_raw.sleeps"), "id", "nap") == [("a", True)]
+    assert "profile\t0\tbroken\thttp status 401" in capsys.readouterr().out

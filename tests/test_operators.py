@@ -117,8 +117,7 @@ def test_a_huge_value_does_not_spoil_later_trailing_sums(spark):
     assert values(found, "total") == [0.25]
 
 
-@pytest.mark.parametrize("links_per_task", [0, 10, 1000])
-def test_chains_are_walked_alike_in_tasks_and_by_joins(spark, scratch, links_per_task):
+def test_chains_are_walked_to_their_ends_or_until_they_loop(spark, scratch):
     generator, base = random.Random(5), 2**60
     links = [(0, base + n, base + n + 1 if n < 69 else base + 30, n == 0) for n in range(70)]
     links += [(1, 5000, 5001, False), (1, 5001, None, False)]
@@ -133,7 +132,7 @@ def test_chains_are_walked_alike_in_tasks_and_by_joins(spark, scratch, links_per
             expected[node] = step
             node, step = successors[node], step + 1
     rows = frame(spark, "chain INT, node BIGINT, successor BIGINT, is_start BOOLEAN", links)
-    assert values(follow_chains(rows, scratch, links_per_task)) == sorted(expected.items())
+    assert values(follow_chains(rows, scratch)) == sorted(expected.items())
 
 
 def test_groups_span_long_chains_and_large_ties(spark, scratch):

@@ -3,8 +3,7 @@
 import json
 from datetime import timedelta
 
-import pytest
-
+from pulselake.plans.fetch import fetch_and_load
 from pulselake.sources.paging import fetch_collections, live_source
 from tests.builders import at, frame, landed, page, values
 
@@ -14,8 +13,7 @@ def answer(page_id: int, fetch_id: int, token: str | None, ids: list[int], statu
     return page(page_id, "cycles", body, fetch_id=fetch_id, page_token=token, http_status=status)
 
 
-@pytest.mark.parametrize("links_per_task", [1, 100])
-def test_walks_end_complete_broken_or_in_a_loop(spark, links_per_task):
+def test_walks_end_complete_broken_or_in_a_loop(spark):
     pages = [
         answer(9, 1, None, [1, 2], next_token="", nextToken="a"),
         answer(3, 1, "a", [0], status=429),
@@ -29,7 +27,7 @@ def test_walks_end_complete_broken_or_in_a_loop(spark, links_per_task):
         answer(13, 4, None, [0], status=500),
         page(14, "profile", {}),
     ]
-    fetched = fetch_collections(lambda _: landed(spark, "api_pages", pages), links_per_task=links_per_task)
+    fetched = fetch_collections(lambda _: landed(spark, "api_pages", pages))
     assert values(fetched.walks) == [
         (1, 3, 3, 1, "complete"),
         (2, 1, 1, 10, "broken"),
@@ -64,3 +62,31 @@ def test_a_live_source_is_asked_slice_by_slice_in_pages_of_at_most_25(spark):
         *[("loop", 2, 0)] * 2,
     ]
     assert values(fetched.records, "int(get_json_object(raw, '$.id'))") == list(range(96))
+
+
+def test_a_fetch_loads_what_it_reaches_in_cursor_order_and_reports_where_it_failed(spark, warehouse):
+    def sleeps(page_id: int, fetch_id: int, token: str | None, records: list[dict], cursor: str | None = None) -> dict:
+        body = {"records": records, "next_token": cursor}
+        return page(page_id, "sleeps", body, fetch_id=fetch_id, page_token=token, account_id=fetch_id)
+
+    pages = [
+        sleeps(9, 1, None, [{"id": "a", "cycle_id": 1}, {"id": "b", "cycle_id": 1}, {}], "next"),
+        sleeps(1, 1, "next", [{"id": "a", "cycle_id": 2}]),
+        sleeps(8, 1, "never sent", [{"id": "z"}]),
+        sleeps(2, 2, None, [{"id": "b", "cycle_id": 3}], "lost"),
+        page(3, "body", {}, fetch_id=3, http_status=429),
+        page(4, "body", {"height_meter": 1.7}, fetch_id=3),
+        page(5, "body", {"height_meter": 1.8}, fetch_id=3),
+        page(6, "profile", None, http_status=401),
+    ]
+    for _ in range(2):
+        run = fetch_and_load(warehouse, lambda _: landed(spark, "api_pages", pages))
+        assert values(run.accounts) == [
+            (1, "body", 1, 0, 1, 1, 1, "success"),
+            (1, "profile", 1, 1, 0, 0, 0, "error"),
+            (1, "sleeps", 1, 0, 4, 3, 1, "error"),
+            (2, "sleeps", 1, 1, 1, 1, 1, "error"),
+        ]
+    assert values(warehouse.read("wearable_raw.sleeps"), "id", "cycle_id") == [("a", 2), ("b", 3)]
+    assert values(warehouse.read("wearable_raw.user_body_measurement"), "height_meter") == [1.7]
+    assert values(run.failed_fetches, "fetch_id", "cause") == [(2, "a cursor got no answer"), (6, "http status 401")]

@@ -1,22 +1,26 @@
 """Properties of the physical plans that decide whether a job holds up on a cluster."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from pulselake.analytics.labs import trends
+from pulselake.analytics.unusual_mornings import unusual_mornings
 from pulselake.functions.times import HOUR, time_slice
-from pulselake.models.marts import MARTS
-from pulselake.operators.frames import spread_if_small
+from pulselake.models.marts import MARTS, SLEEP_SESSIONS
 from pulselake.operators.incremental import MarkPolicy
-from pulselake.operators.lookup import lookup_join, narrowed_to
+from pulselake.operators.lookup import lookup_join
 from pulselake.operators.merge import upsert_latest
 from pulselake.operators.ordered import Running, with_running
-from pulselake.plans.marts import staging_view
-from pulselake.queries import RUN_TIME, analytics, canonical, labs, steps
+from pulselake.plans.marts import staging_view, update_mart
+from pulselake.plans.wearable import ingest_pages
+from pulselake.queries import RUN_TIME, SINCE, UNTIL, analytics, canonical, labs, steps
 from pulselake.sources.landing import Landing
-from pulselake.storage.warehouse import TableSpec
-from tests.builders import final_plan, values
+from pulselake.sources.wearable import RECOVERIES, SLEEPS
+from pulselake.storage.warehouse import Table
+from tests.builders import at, deliveries, delivery, final_plan, values
 
 
 @pytest.fixture
@@ -44,7 +48,7 @@ def test_a_hot_group_is_spread_over_all_tasks(one_third_hot, configure):
     assert max(counts) >= 19_999
 
 
-def test_joins_on_a_hot_key_are_split(one_third_hot, warehouse, configure):
+def test_joins_on_a_hot_key_are_split(one_third_hot, configure):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -56,18 +60,26 @@ def test_joins_on_a_hot_key_are_split(one_third_hot, warehouse, configure):
     )
     marks = one_third_hot.groupBy("user_id").agg(F.max("time").alias("mark"))
     assert "skew=true" in final_plan(lookup_join(one_third_hot, marks, ["user_id"]))
-    table = warehouse.table(TableSpec("layer.repeats", ("user_id",), unique=False))
-    for rows in (one_third_hot, one_third_hot.where("user_id = 1")):
-        table.merge(rows)
-    assert "skew=true" in final_plan(table.read())
 
 
-def test_a_small_batch_filters_a_large_table_without_a_shuffle(spark):
-    stored = spark.range(2_000_000)
-    narrowed = narrowed_to(stored, spark.range(-1, 2), ["id"])
-    assert values(narrowed) == [0, 1]
-    assert "hashpartitioning" not in final_plan(narrowed)
-    assert narrowed_to(stored, spark.range(10**9), ["id"]) is stored
+def _largest_task_share(rows, configure) -> float:
+    configure({"spark.sql.adaptive.enabled": "false"})
+    tasks = values(rows.withColumn("task", F.spark_partition_id()), "task", "hash(*)")
+    return max(Counter(task for task, _ in tasks).values()) / len(tasks)
+
+
+def test_a_hot_users_mornings_are_judged_evenly_over_all_tasks(spark, one_third_hot, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    measured = one_third_hot.selectExpr("id AS cycle_id", "user_id", "50D + id % 7 AS recovery_resting_heart_rate")
+    recoveries = measured.unionByName(deliveries(spark, RECOVERIES, []), allowMissingColumns=True)
+    assert _largest_task_share(unusual_mornings(recoveries, deliveries(spark, SLEEPS, [])), configure) < 1.2 / 8
+
+
+def test_one_patients_results_of_one_date_are_spread_over_all_tasks(spark, configure):
+    tied = ["'self' AS patient_id", "'a' AS code", "'g' AS unit", "timestamp_seconds(0) AS effective_datetime"]
+    results = spark.range(20_000).selectExpr("'ob-' || md5(string(id)) AS id", "1D AS value_num", *tied)
+    assert _largest_task_share(trends(results), configure) < 1.5 / 8
+    assert [number for _, number in values(trends(results), "id", "result_no")] == list(range(1, 20_001))
 
 
 def test_versions_are_reduced_before_the_shuffle_and_unused_members_are_not_read(spark, data_dir):
@@ -82,7 +94,31 @@ def test_the_high_water_mark_reaches_the_scan(spark, warehouse, data_dir, mart):
         upsert_latest(warehouse.table(mart.source.table), load.deliveries(mart.source))
     rows = mart.rows(staging_view(warehouse, mart), RUN_TIME, for_time_filter=True)
     taken = MarkPolicy().new_rows(rows, rows.limit(0), mart.time_column)
-    assert re.search(rf"PushedFilters: \[[^\]]*GreaterThan\(`?{mart.source.sort_by[0]}", final_plan(taken))
+    assert re.search(rf"PushedFilters: \[[^\]]*GreaterThan\(`?{mart.source.day_of}", final_plan(taken))
+
+
+def test_a_mart_update_reads_only_the_days_from_its_mark(spark, warehouse, monkeypatch):
+    def load(days: range) -> None:
+        rows = [delivery(day, id=str(day), start_time=at(f"2025-09-0{day}")) for day in days]
+        upsert_latest(warehouse.table(SLEEPS.table), deliveries(spark, SLEEPS, rows))
+        update_mart(warehouse, SLEEP_SESSIONS)
+
+    load(range(1, 6))
+    merged = []
+    monkeypatch.setattr(Table, "merge", lambda table, rows: merged.append(rows))
+    load(range(6, 7))
+    assert sorted(file.split("/")[-2] for file in merged[0].inputFiles()) == ["_day=2025-09-05", "_day=2025-09-06"]
+    assert values(merged[0], "sleep_id") == ["6"]
+
+
+def test_an_upsert_joins_only_to_find_its_days(spark, warehouse, monkeypatch):
+    rows = [delivery(day, id=str(day), start_time=at(f"2025-09-0{day}")) for day in range(1, 6)]
+    upsert_latest(warehouse.table(SLEEPS.table), deliveries(spark, SLEEPS, rows))
+    written = []
+    monkeypatch.setattr(Table, "rewrite", lambda table, days, rows: written.extend([days, rows]))
+    upsert_latest(warehouse.table(SLEEPS.table), deliveries(spark, SLEEPS, rows[2:3]))
+    assert written[0] == {"2025-09-03"} and len(written[1].inputFiles()) == 1
+    assert "Join" not in final_plan(written[1])
 
 
 @pytest.mark.parametrize(
@@ -103,8 +139,19 @@ def test_parsing_takes_one_scan_and_stays_in_the_jvm(spark, data_dir, query, shu
 def test_filters_do_not_parse_a_payload_again(spark, data_dir):
     # Once to validate, once to read the members.
     assert final_plan(steps.flatten_observations(spark, data_dir).where("value_num > 0")).count("from_json(") == 2
-    # Three scans validate and split their pages; seven kinds of record are read from them.
-    assert final_plan(steps.time_window_filter(spark, data_dir)).count("from_json(") == 3 * 2 + 7
+
+
+def test_a_window_takes_one_scan_of_the_pages(spark, warehouse, data_dir):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    pages = Landing(spark, data_dir).table("api_pages")
+    ingest_pages(warehouse, pages.mapInArrow(counting, pages.schema), ["recoveries"], since=SINCE, until=UNTIL)
+    assert scanned.value == pages.count()
 
 
 @pytest.mark.parametrize(
@@ -119,8 +166,3 @@ def test_filters_do_not_parse_a_payload_again(spark, data_dir):
 )
 def test_joins_on_time_need_neither_all_pairs_nor_a_single_task(spark, data_dir, query):
     assert not re.search("NestedLoop|Cartesian|SinglePartition", final_plan(query(spark, data_dir)))
-
-
-def test_only_small_scans_are_spread(spark):
-    large = spark.range(10**12)
-    assert spread_if_small(large, "id") is large

@@ -1,5 +1,7 @@
 """Tables and scratch folders."""
 
+import re
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -8,16 +10,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
+from pulselake.operators.merge import upsert_latest
+from pulselake.sources.wearable import CYCLES
 from pulselake.storage.scratch import Scratch, scratch_folder
 from pulselake.storage.warehouse import TableSpec, Warehouse
-from tests.builders import frame, values
+from tests.builders import at, deliveries, delivery, final_plan, frame, values
 
 COLUMNS = "k INT, v STRING"
 
 
 @pytest.fixture
 def table(spark, warehouse):
-    stored = warehouse.table(TableSpec("layer.things", ("k",), COLUMNS, unique=False))
+    stored = warehouse.table(TableSpec("layer.things", ("k",), COLUMNS))
     stored.append(frame(spark, COLUMNS, [(1, "a"), (2, "b"), (2, "c"), (None, "n")]))
     return stored
 
@@ -31,15 +35,52 @@ def test_a_deleted_key_can_come_back(spark, table):
     table.delete(frame(spark, "k INT", [(1,), (2,), (9,)]))
     assert values(table.read()) == [(None, "n")]
     table.append(frame(spark, COLUMNS, [(1, "again")]))
-    table.merge(frame(spark, COLUMNS, [(2, "too")]), deleted_keys=frame(spark, "k INT", [(2,)]))
+    table.merge(frame(spark, COLUMNS, [(2, "too")]), deleted=frame(spark, "k INT", [(2,)]))
     assert values(table.read()) == [(None, "n"), (1, "again"), (2, "too")]
 
 
-def test_a_merge_writes_only_its_own_rows(spark, table):
-    before = set(table.read().inputFiles())
-    table.merge(frame(spark, COLUMNS, [(1, "x")]))
-    assert before < set(table.read().inputFiles())
-    assert values(table.read_last_writes()) == [(1, "x")]
+@pytest.fixture
+def load_cycles(spark, warehouse, configure):
+    """Upsert cycles, given as {id: day in September}, and return the partitions whose files changed."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table, numbers = warehouse.table(CYCLES.table), count()
+
+    def load(days: dict[int, int | None]) -> set[str]:
+        starts = {key: day and at(f"2025-09-0{day}T23:59") for key, day in days.items()}
+        rows = [delivery(next(numbers), id=key, user_id=1, start_time=start) for key, start in starts.items()]
+        before = set(table.read().inputFiles())
+        upsert_latest(table, deliveries(spark, CYCLES, rows))
+        return {Path(file).parent.name.partition("=")[2] for file in before ^ set(table.read().inputFiles())}
+
+    load({1: 1, 2: 2, 3: 2, 4: 3})
+    return load
+
+
+def test_a_load_of_one_day_rewrites_only_that_day(load_cycles, warehouse):
+    assert load_cycles({2: 2, 5: 2}) == {"2025-09-02"}
+    assert values(warehouse.table(CYCLES.table).read(), "id") == [1, 2, 3, 4, 5]
+
+
+def test_a_key_that_moves_leaves_its_old_day_even_if_that_becomes_empty(load_cycles, warehouse):
+    table = warehouse.table(CYCLES.table)
+    assert load_cycles({1: 4, 2: 4}) == {"2025-09-01", "2025-09-02", "2025-09-04"}
+    assert [values(table.read([day]), "id") for day in table.days()] == [[3], [4], [1, 2]]
+    assert table.days(at("2025-09-02T23:00"), at("2025-09-04")) == ["2025-09-02", "2025-09-03"]
+
+
+def test_undated_rows_are_spread_and_can_get_a_day(load_cycles, warehouse):
+    assert load_cycles(dict.fromkeys(range(10, 50))) == {f"undated-{number}" for number in range(4)}
+    assert len(load_cycles({10: 1})) == 2
+    assert warehouse.table(CYCLES.table).read().count() == 44
+
+
+def test_a_table_is_plain_parquet_that_is_read_without_a_join(load_cycles, warehouse):
+    load_cycles({1: 3, 2: 2})
+    stored = warehouse.table(CYCLES.table).read()
+    assert not re.search("Join|Exchange", final_plan(stored))
+    plain = [pq.ParquetFile(urlparse(file).path).read() for file in stored.inputFiles()]
+    assert sorted(key for part in plain for key in part["id"].to_pylist()) == [1, 2, 3, 4]
+    assert all(set(part.column_names) == set(stored.columns) for part in plain)
 
 
 def test_columns_are_gained_and_never_lost(spark, table):
@@ -69,7 +110,7 @@ def test_a_second_writer_is_refused(spark, warehouse, table, monkeypatch):
 
     def overtaken(*arguments):
         warehouse.table(table.spec).append(frame(spark, COLUMNS, [(7, "first")]))
-        write(*arguments)
+        return write(*arguments)
 
     monkeypatch.setattr(table, "_write", overtaken)
     with pytest.raises(FileExistsError):
@@ -77,19 +118,17 @@ def test_a_second_writer_is_refused(spark, warehouse, table, monkeypatch):
     assert values(table.read().where("k = 7"), "v") == ["first"]
 
 
-def test_compaction_keeps_the_rows_and_deletes_nothing(spark, table):
+def test_superseded_partitions_are_listed_and_not_deleted(spark, table):
+    before = {Path(urlparse(file).path).parent for file in table.read().inputFiles()}
     table.merge(frame(spark, COLUMNS, [(2, "x")]))
-    before = values(table.read())
-    table.compact()
-    assert values(table.read()) == before
-    assert [Path(urlparse(folder).path).is_dir() for folder in table.unused_folders()] == [True, True]
+    (unused,) = (Path(urlparse(folder).path) for folder in table.unused_folders())
+    assert unused in before and unused.is_dir()
 
 
 def test_another_job_opens_a_table_by_name(spark, warehouse, table):
     table.merge(frame(spark, COLUMNS, [(2, "x")]))
     reopened = Warehouse(spark, warehouse.root)
     assert reopened.table_names() == ["layer.things"]
-    assert reopened.table_named("layer.things").spec == table.spec
     assert values(reopened.read("layer.things")) == values(table.read())
     with pytest.raises(LookupError):
         reopened.read("layer.others")
@@ -117,4 +156,4 @@ def test_a_cluster_must_name_a_shared_scratch_folder():
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context)
     assert scratch_folder(named).startswith("hdfs:///shared/pulselake-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
+        scratch_folder(SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/local"}, sparkContext=context))

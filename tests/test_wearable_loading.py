@@ -11,6 +11,7 @@ from pulselake.sources.resource import UNREADABLE, json_feed
 from pulselake.sources.wearable import BODY, BODY_PER_ACCOUNT, CYCLES, PROFILE, RECOVERIES, SLEEPS
 from pulselake.storage.warehouse import Table, Warehouse
 from tests.builders import at, frame, landed, page, values
+from tests.comparison import assert_same_rows
 
 # Load 2 is fetched on 12 September, so it refreshes the 11th.
 YESTERDAY, EARLIER = "2025-09-11T05:00:00Z", "2025-09-10T23:59:59.999999Z"
@@ -125,21 +126,42 @@ def test_a_daily_refresh_replaces_only_what_was_answered_for(ingest, stored):
     assert stored(SLEEPS, "id") == ["a"]
 
 
+def test_several_loads_at_once_equal_one_by_one_however_often_they_are_applied(spark, ingest, warehouse):
+    today = "2025-09-12T05:00:00Z"
+    loads = [
+        [page(1, "cycles", [cycle(1, YESTERDAY), cycle(2, YESTERDAY)]), page(2, "recoveries", [{"cycle_id": 2}])],
+        [
+            refresh_page(3, "cycles", [cycle(2, YESTERDAY), cycle(3, today)]),
+            refresh_page(4, "recoveries", [{"cycle_id": 3}]),
+        ],
+        [page(5, "cycles", [cycle(4, today)], 3, daily_refresh=True), page(6, "recoveries", [], 3, daily_refresh=True)],
+    ]
+    both, stepwise = ("cycles", "recoveries"), Warehouse.in_scratch(spark)
+    for pages in loads:
+        ingest_pages(stepwise, landed(spark, "api_pages", pages), both, daily_refresh=True)
+    assert values(stepwise.read(CYCLES.table_name), "id") == [2, 4]
+    assert stepwise.read(RECOVERIES.table_name).isEmpty()
+    for _ in range(3):
+        ingest([page for pages in loads for page in pages], *both, daily_refresh=True)
+        for name in (CYCLES.table_name, RECOVERIES.table_name):
+            assert_same_rows(warehouse.read(name), stepwise.read(name))
+
+
 @pytest.mark.parametrize("failing", [CYCLES, RECOVERIES], ids=lambda resource: resource.name)
 def test_a_refresh_that_stopped_between_tables_can_be_repeated(ingest, stored, monkeypatch, failing):
     both = ("cycles", "recoveries")
     ingest([page(1, "cycles", [cycle(1, YESTERDAY)]), page(2, "recoveries", [{"cycle_id": 1}, {"cycle_id": 2}])], *both)
     # Recovery 2 gets its cycle only now, so it is not this refresh's to delete.
     refresh = [refresh_page(3, "cycles", [cycle(2, YESTERDAY)]), refresh_page(4, "recoveries", [])]
-    publish = Table._publish
+    switch = Table._switch
 
-    def stop_before_publishing(table, version):
+    def stop_before_switching(table, *states):
         if table.spec == failing.table:
             raise OSError("stopped")
-        publish(table, version)
+        switch(table, *states)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Table, "_publish", stop_before_publishing)
+        patch.setattr(Table, "_switch", stop_before_switching)
         ingest(refresh, *both, daily_refresh=True)
     assert stored(CYCLES, "id") == [1]
     for _ in range(2):
