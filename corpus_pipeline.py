@@ -24,8 +24,9 @@ def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each line only in the first document that holds it. A document that loses all its lines stays, empty."""
-    return _recounted(in_same_columns(docs, drop_repeated_lines))
+    """Leave each line only in the first document that holds it. A document that this leaves blank goes."""
+    has_content = (F.col("n_dropped") == 0) | F.col("text").rlike(r"\S")
+    return _recounted(in_same_columns(docs, lambda rows: drop_repeated_lines(rows).where(has_content)))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
