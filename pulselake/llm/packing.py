@@ -59,8 +59,8 @@ def pack(
 def assemble(packed: DataFrame) -> DataFrame:
     """One row per sequence: its `length`, its pieces' `ids` end to end, and their `doc_ids` and `offsets`."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
-    sequences = packed.where("sequence_id IS NOT NULL").groupBy("sequence_id").agg(F.sum("length").alias("length"), parts)
-    return sequences.select(
+    sequences = packed.where("sequence_id IS NOT NULL").groupBy("sequence_id")
+    return sequences.agg(F.sum("length").alias("length"), parts).select(
         "sequence_id",
         "length",
         F.aggregate("parts.ids", F.lit(b""), lambda before, ids: F.concat(before, ids)).alias("ids"),

@@ -4,7 +4,7 @@ import pytest
 
 from pulselake.llm import language_id, queries
 from tests.builders import values
-from tests.llm.corpus import SYLLABLES, ODD_ROWS, assert_clashing_columns_kept, documents, prose, with_clashing_columns
+from tests.llm.corpus import ODD_ROWS, SYLLABLES, assert_clashing_columns_kept, documents, prose, with_clashing_columns
 
 TRAINING = [(number, prose(number, 300, lang), lang) for lang in SYLLABLES for number in range(20)]
 

@@ -76,7 +76,7 @@ def test_groups_chains_and_borderline_pairs_agree_with_brute_force(spark, percen
         texts += map(" ".join, versions)
     texts += [numbered_words("chain", 5 * step, 5 * step + 104) for step in range(25)]
     # 85 and 84 of 100 shingles.
-    texts += [numbered_words(name, 0, stop) for name, stops in (("at", (104, 89)), ("below", (104, 88))) for stop in stops]
+    texts += [numbered_words(name, 0, stop) for name, stop in (("at", 104), ("at", 89), ("low", 104), ("low", 88))]
     texts += ["Two words", "two\nWORDS", "two words more", ""]
     generator.shuffle(texts)
 

@@ -48,7 +48,8 @@ def test_any_text_gets_the_ids_of_the_library(both_tokenizers, parts):
 def test_each_item_goes_into_the_fullest_bin_that_takes_it(sizes):
     filled = {}
     for size, chosen, offset in zip(sizes, *best_fit(sizes, 20)):
-        assert offset == filled.get(chosen, 0) == max((load for load in filled.values() if load + size <= 20), default=0)
+        fullest = max((load for load in filled.values() if load + size <= 20), default=0)
+        assert offset == filled.get(chosen, 0) == fullest
         filled[chosen] = offset + size
 
 

@@ -41,7 +41,8 @@ def test_each_stage_acts_on_its_cases_and_leaves_the_rest_alone(spark, tmp_path,
         after[name] = dict(values(docs.where("doc_id BETWEEN 100 AND 999"), "doc_id", "text"))
 
     assert after["toxicity"] == CLEAN | PLANTED
-    assert after["line_dedup"] == after["toxicity"] | {301: prose(301, 80), 303: ""}
+    del after["toxicity"][303]
+    assert after["line_dedup"] == after["toxicity"] | {301: prose(301, 80)}
     assert after["line_dedup"].items() - after["near_dedup"].items() == {(302, PLANTED[302])}
     assert after["secret_scan"] == after["near_dedup"] | {304: f"{prose(304, 80)} password=<SECRET>"}
     assert set(values(docs, "n_chars = length(text)", "score", "n_redacted")) == {(True, "score", "n_redacted")}

@@ -68,7 +68,7 @@ def test_even_a_saturated_filter_agrees_with_brute_force(spark, max_filter_bytes
     rules = {place(): generator.choice(["allow", "block"]) for _ in range(400)}
     places, expected = [place() for _ in range(500)], []
     for host, path in places:
-        fitting = [(h + p, verdict) for (h, p), verdict in rules.items() if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        fitting = [(h + p, rules[h, p]) for h, p in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
         best = min(fitting, key=lambda rule: (-len(rule[0]), rule[1] != "block", rule[0]), default=(None, "allow"))
         expected.append((host, path, *best))
     table = frame(spark, RULE_COLUMNS, [(*rule, verdict) for rule, verdict in rules.items()])
