@@ -21,7 +21,7 @@ class BacktrackingEncoder:
     A character that is not in the vocabulary becomes a token of its own.
     """
 
-    def __init__(self, scores: Mapping[str, float], remembered_pairs: int = 200_000):
+    def __init__(self, scores: Mapping[str, float], remembered_pairs: int = 340_000):
         self._scores = scores
         reachable = {token for token in scores if len(token) > 1 and self.merge(token) == [token]}
         self._automaton = ahocorasick.Automaton()
@@ -47,21 +47,19 @@ class BacktrackingEncoder:
 
     def split(self, text: str) -> list[str]:
         """The same tokens as `merge`, in time linear in the length of the text."""
-        longest = self._longest_matches(text)
+        longest, compatible, next_shorter = self._longest_matches(text), self._compatible, self._next_shorter.get
         failed = bytearray(len(text) // 8 + 1)
         tokens, position, token = [], 0, longest[0]
-        while position < len(text):
-            if token is None:
-                failed[position >> 3] |= 1 << (position & 7)
-                position -= len(tokens[-1])
-                token = self._next_shorter.get(tokens.pop())
-                continue
+        while token:
             end = position + len(token)
-            if not failed[end >> 3] >> (end & 7) & 1 and (not tokens or self._compatible[tokens[-1], token]):
+            if (not tokens or compatible[tokens[-1], token]) and not failed[end >> 3] >> (end & 7) & 1:
                 tokens.append(token)
                 position, token = end, longest[end]
-            else:
-                token = self._next_shorter.get(token)
+                continue
+            while not (token := next_shorter(token)):
+                failed[position >> 3] |= 1 << (position & 7)
+                token = tokens.pop()
+                position -= len(token)
         return tokens
 
     def _longest_matches(self, text: str) -> list[str | None]:

@@ -7,9 +7,9 @@ rows simply get equal results, and an empty table stays empty.
 
 import re
 from array import array
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import cached_property
-from itertools import compress, groupby
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +27,8 @@ _SPACE = "▁"
 _UNKNOWN = " ⁇ ".encode()
 _BAD_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
-_WORD = re.compile(" +[^ ]*")
 _AWKWARD_TEXT = "  ﬁve\tＡ  b\n\U0010fffd "
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 690_000
 
 
 class PieceCodec:
@@ -41,17 +40,19 @@ class PieceCodec:
 
     def __init__(self, model_file: str):
         model = SentencePieceProcessor(model_file=model_file)
-        self._ids, self._scores, self._byte_ids, self._surfaces = {}, {}, {}, {}
+        self._ids, self._scores, self._byte_ids, surfaces = {}, {}, {}, []
         for number in range(model.get_piece_size()):
             piece = model.id_to_piece(number).replace(_SPACE, " ")
             if model.is_byte(number):
                 self._byte_ids[int(piece[1:-1], 16)] = number
-                self._surfaces[number] = bytes.fromhex(piece[3:-1])
+                surfaces.append(bytes.fromhex(piece[3:-1]))
             elif model.is_control(number) or model.is_unknown(number):
-                self._surfaces[number] = _UNKNOWN if model.is_unknown(number) else b""
+                surfaces.append(_UNKNOWN if model.is_unknown(number) else None)
             else:
                 self._ids[piece], self._scores[piece] = number, model.get_score(number)
-                self._surfaces[number] = piece.encode()
+                surfaces.append(piece.encode())
+        self._surfaces = pa.array([*surfaces, None], pa.large_binary())
+        self._words = _word_pattern(self._ids)
         self._word_starts = {number for piece, number in self._ids.items() if piece.startswith(" ")}
 
         probe = _AWKWARD_TEXT + "".join(self._ids)
@@ -60,16 +61,22 @@ class PieceCodec:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text, without begin or end ids."""
-        words = _WORD.findall(" " + text.replace(_SPACE, " ")) if text else []
+        words = self._words.findall(" " + text.replace(_SPACE, " ")) if text else []
         return np.frombuffer(b"".join(map(self._packed_ids.__getitem__, words)), np.int32)
 
-    def decode(self, ids: Sequence[int | None]) -> str:
-        """The text of some ids. Control ids, nulls and ids outside the vocabulary stand for nothing."""
-        surfaces = list(map(self._surfaces.get, ids))
+    def decode(self, ids: Sequence[int] | np.ndarray) -> str:
+        """The text of some ids. Control ids and ids outside the vocabulary stand for nothing."""
+        ids = np.minimum(np.asarray(ids, np.int64).view(np.uint64), len(self._surfaces) - 1)
+        surfaces = self._surfaces.take(ids)
+        _, offsets, content = surfaces.buffers()
+        bounds = np.frombuffer(offsets, np.int64, len(ids) + 1)
+        has_text = np.diff(bounds) > 0
+        if not has_text.any():
+            return ""
         # An id without a text parts the bytes on either side of it.
-        stretches = [surfaces] if all(surfaces) else [[*run] for has_text, run in groupby(surfaces, bool) if has_text]
-        text = "".join(_as_text(b"".join(stretch)) for stretch in stretches)
-        return text[1:] if next(compress(ids, surfaces), None) in self._word_starts else text
+        cuts = [0, *bounds[1:][~has_text], bounds[-1]]
+        text = "".join(_as_text(content[start:stop].to_pybytes()) for start, stop in pairwise(cuts))
+        return text[1:] if ids[has_text.argmax()] in self._word_starts else text
 
     @cached_property
     def _packed_ids(self) -> Memo:
@@ -98,14 +105,14 @@ def encode(documents: DataFrame, model_file: str) -> DataFrame:
 
 
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
-    """Add the text that each row's `ids` stand for, as `decoded`. Null ids give an empty text."""
+    """Add the text that each row's `ids` stand for, as `decoded`. Nulls stand for nothing."""
     codec = _shared_codec(encoded, model_file)
 
     @F.arrow_udf("string")
     def decoded(rows: pa.Array) -> pa.Array:
-        return pa.array([codec.value.decode(ids.as_py() or ()) for ids in rows], pa.string())
+        return pa.array([codec.value.decode(ids.values) for ids in rows], pa.string())
 
-    return encoded.withColumn("decoded", decoded("ids"))
+    return encoded.withColumn("decoded", decoded(F.coalesce(F.array_compact("ids"), F.array())))
 
 
 def round_trip(documents: DataFrame, model_file: str) -> DataFrame:
@@ -114,12 +121,25 @@ def round_trip(documents: DataFrame, model_file: str) -> DataFrame:
 
     def there_and_back(texts: list[str]) -> pa.Array:
         ids = [codec.value.encode(text) for text in texts]
-        decoded = pa.array([codec.value.decode(row.tolist()) for row in ids], pa.string())
+        decoded = pa.array([codec.value.decode(row) for row in ids], pa.string())
         return pa.StructArray.from_arrays([list_array(ids), decoded], ["ids", "decoded"])
 
     return with_fields(documents, over_texts(there_and_back, "ids ARRAY<INT>, decoded STRING"))
 
 
+def _word_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """Cuts text only where no piece can span the cut: before spaces, and around runs of letters.
+
+    The letters are the characters that some chain of pieces links with 'e'.
+    """
+    alphabets, letters = {frozenset(piece) - {" "} for piece in pieces}, {"e"}
+    while linked := {alphabet for alphabet in alphabets if alphabet & letters}:
+        alphabets -= linked
+        letters.update(*linked)
+    listed = re.escape("".join(sorted(letters)))
+    return re.compile(f" *+(?:[{listed}]+|[^ {listed}]+)| +")
+
+
 def _as_text(content: bytes) -> str:
     try:
         return content.decode()
