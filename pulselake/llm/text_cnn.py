@@ -69,18 +69,16 @@ class TextCnn:
             return self
 
         random = np.random.default_rng(settings.seed)
-        examples = [self._features([text])[0] for text in texts]
-        own_shares = self._initialise([[examples[index] for index in members] for members in classes], random)
-        own_parts = [own_shares[label, example].sum(axis=0) for example, label in zip(examples, labels)]
+        own_shares = self._initialise([[texts[index] for index in members] for members in classes], random)
         dense = _Adam([self.filters, self.filter_bias, self.weights, self.bias], settings.learning_rate)
         for _ in range(settings.steps):
             batch = np.concatenate([random.choice(members, settings.batch_size // 2) for members in classes])
-            features = np.concatenate([examples[index] for index in batch], axis=1)
+            features, starts = self._features([texts[index] for index in batch])
+            stops = np.append(starts[1:], features.shape[1])
             vectors = self._vectors(features)
-            vectors[:, 0] -= np.concatenate([own_parts[index] for index in batch])
+            vectors[:, 0] -= own_shares[np.repeat(labels[batch], stops - starts), features].sum(axis=0)
             dropped = random.random(len(vectors)) < settings.word_dropout
             features[:, dropped], vectors[dropped] = _PADDING, 0
-            stops = np.cumsum([len(own_parts[index]) for index in batch])
             dense.step(self._backpropagate(features, self._windows(vectors), stops, labels[batch]))
         self.bias += np.log(prior_odds)
         return self
@@ -112,19 +110,21 @@ class TextCnn:
         logits = (hidden * self.weights).sum(axis=1, dtype=np.float64) + self.bias
         return hidden, (1 + np.tanh(logits / 2)) / 2
 
-    def _initialise(self, classes: list[list[np.ndarray]], random: np.random.Generator) -> np.ndarray:
+    def _initialise(self, classes: list[list[str]], random: np.random.Generator) -> np.ndarray:
         """Start one dimension at each bucket's log-count ratio, and let every filter listen to it.
 
         Max pooling passes gradients to one window per filter. From a random start, that is seldom the
         one telling word of a long text. Returns, by label and bucket, what a single text adds to the
         ratio. Training takes that out again, or a text's rare words would give its label away.
         """
-        settings, sizes = self.settings, [len(examples) for examples in classes]
-        without, within = (
-            np.bincount(np.concatenate([np.unique(example) for example in examples]), minlength=settings.buckets)
-            for examples in classes
-        )
-        seen = np.setdiff1d(np.flatnonzero(without + within), [_PADDING])
+        settings, sizes = self.settings, [len(texts) for texts in classes]
+        without, within = holders = np.zeros((2, settings.buckets), np.int32)
+        for counts, texts in zip(holders, classes):
+            for text in texts:
+                # An indexed increment counts a bucket once, however often the text has it.
+                counts[self._features([text])[0]] += 1
+        holders[:, _PADDING] = 0
+        seen = np.flatnonzero(without + within)
         without, within, smoothing = without[seen], within[seen], settings.smoothing / min(sizes)
 
         def ratio(negatives: np.ndarray, positives: np.ndarray) -> np.ndarray:

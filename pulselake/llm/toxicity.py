@@ -8,7 +8,7 @@ and a document that is labelled both ways counts as toxic.
 """
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulselake.llm.batches import broadcast_model, over_texts
@@ -58,14 +58,13 @@ def train(
     return TextCnn(settings).fit([row.text for row in sample], [row.toxic for row in sample], prior_odds)
 
 
-def with_scores(documents: DataFrame, model: TextCnn) -> DataFrame:
-    """Add each row's `score`, from 0 to 1. All texts without a word, null ones too, score alike."""
-    shared = broadcast_model(documents.sparkSession, model)
-    scores = over_texts(lambda texts: pa.array(shared.value.probabilities(texts)), "double")
-    return documents.withColumn("score", scores)
+def score_of(spark: SparkSession, model: TextCnn) -> Column:
+    """The score of the column `text`, from 0 to 1. All texts without a word, null ones too, score alike."""
+    shared = broadcast_model(spark, model)
+    return over_texts(lambda texts: pa.array(shared.value.probabilities(texts)), "double")
 
 
-def calibrate(documents: DataFrame, labels: DataFrame, model: TextCnn, min_examples: int = 10) -> DataFrame:
+def calibrate(documents: DataFrame, labels: DataFrame, score: Column, min_examples: int = 10) -> DataFrame:
     """Per `lang`, null included, the `threshold` with the best F1 over all its labelled documents, and that `f1`.
 
     The threshold lies midway between the scores on either side of it. A language with fewer than
@@ -74,7 +73,7 @@ def calibrate(documents: DataFrame, labels: DataFrame, model: TextCnn, min_examp
     labels = _usable(labels)
     with Scratch(documents.sparkSession) as scratch:
         labelled = BlockedBloomFilter(labels, "doc_id", scratch).possible_hits(documents, F.col("doc_id"))
-        scored = with_scores(labelled, model).select("doc_id", "lang", "score")
+        scored = labelled.select("doc_id", "lang", score.alias("score"))
         thresholds = best_thresholds(lookup_join(scored, labels, ["doc_id"], "inner"), min_examples)
         return Scratch(documents.sparkSession).keep(thresholds.coalesce(1))
 
@@ -106,8 +105,8 @@ def with_verdicts(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
 
 def judge_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Train and calibrate on the labels, then add `score`, `threshold` and `rejected` to every row."""
-    model = train(documents, labels)
-    return with_verdicts(with_scores(documents, model), calibrate(documents, labels, model))
+    score = score_of(documents.sparkSession, train(documents, labels))
+    return with_verdicts(documents.withColumn("score", score), calibrate(documents, labels, score))
 
 
 def _usable(labels: DataFrame) -> DataFrame:
