@@ -127,13 +127,18 @@ def lab_results(decoded: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True, eq=False)
 class Fact:
-    """A canonical table, and the transformation by which each resource contributes to it."""
+    """A canonical table, and the transformation by which each resource contributes to it.
+
+    Attributes:
+        several_per_delivery: Whether one delivery gives several rows, which then share its payload.
+    """
 
     name: str
     key: tuple[str, ...]
     columns: str
     time_column: str
     contributors: Mapping[Resource, Callable[[DataFrame], DataFrame]]
+    several_per_delivery: bool = False
 
     @property
     def table(self) -> TableSpec:
@@ -174,6 +179,7 @@ VITALS = Fact(
         value_text STRING, quality_flags ARRAY<STRING>""",
     time_column="recorded_at",
     contributors={wearable.SLEEPS: respiratory_vitals, wearable.RECOVERIES: recovery_vitals},
+    several_per_delivery=True,
 )
 LAB_RESULTS = Fact(
     name="lab_results",

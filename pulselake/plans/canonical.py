@@ -60,9 +60,14 @@ def load_canonical(warehouse: Warehouse, decoded: Mapping[Resource, DataFrame],
 
     def store(fact: Fact) -> None:
         table = warehouse.table(fact.table)
-        storable = offers[fact].where("reason IS NULL").drop("reason", "resource")
-        unseen = unseen_rows(table, storable.withColumnRenamed("received_at", "created_at"))
-        table.append(attach_identity(unseen, identities))
+        storable = offers[fact].where("reason IS NULL").drop("reason").withColumnRenamed("received_at", "created_at")
+        rows = attach_identity(unseen_rows(table, storable), identities)
+        if fact.several_per_delivery:
+            # Each payload is shuffled once, and meets its rows only after their own shuffles.
+            delivery = ["resource", "arrival"]
+            payloads = {r.name: decoded[r].select("arrival", "raw") for r in fact.contributors if r in decoded}
+            rows = rows.drop("raw").join(union_labelled(payloads, "resource").dropDuplicates(delivery), delivery)
+        table.append(rows.drop("resource"))
 
     details = ["resource", "arrival", "received_at", "reason", "raw", "true AS is_record"]
     rejects = {fact.table.name: rows.where("reason IS NOT NULL").selectExpr(*details) for fact, rows in offers.items()}
