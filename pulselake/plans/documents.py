@@ -157,7 +157,7 @@ def oldest_documents(documents: DataFrame, count: int = 50) -> DataFrame:
 
 
 def queue_again(warehouse: Warehouse, digests: DataFrame | None = None) -> None:
-    """Put parsed documents back into the queue, as after a decoder is fixed: those with a `sha256` in `digests`, or all.
+    """Queue parsed documents again, as after a decoder is fixed: those with a `sha256` in `digests`, or all.
 
     Their observations stay until they are parsed anew, and are then replaced.
     """

@@ -50,8 +50,8 @@ def fetch_and_load(
     chosen = resources_named(resources)
     pages = source(PageQuery(since, until)).where(F.col("resource").isin([resource.name for resource in chosen]))
     fetched = follow_cursors(pages)
-    fetches = pages.groupBy("fetch_id").agg(F.min(F.struct("batch_no", "page_id", "account_id", "resource")).alias("at"))
-    fetches = fetches.select("fetch_id", "at.*")
+    first_response = F.min(F.struct("batch_no", "page_id", "account_id", "resource")).alias("first")
+    fetches = pages.groupBy("fetch_id").agg(first_response).select("fetch_id", "first.*")
     feed = lookup_join(fetched.records, fetches.drop("account_id", "resource"), ["fetch_id"]).select(
         "resource",
         arrival("page_id", f"int((page_no - 1) * {_POSITIONS_PER_PAGE} + position)"),

@@ -27,6 +27,8 @@ from pulselake.sources.wearable import (
 from pulselake.storage.scratch import Scratch
 from pulselake.storage.warehouse import Warehouse
 
+Window = tuple[datetime, datetime]
+
 
 def ingest_pages(
     warehouse: Warehouse,
@@ -66,16 +68,11 @@ def ingest_pages(
         return load_routed(warehouse, routed_pages(pages, needed), chosen, select)
 
     # A landed page says which day it answers for. A source answers for the day it was asked, whenever it does.
-    asked = {} if landed else {"daily_refresh": F.lit(True), "fetched_at": F.lit(run_time)}
-    reports, finished = [], _finished_loads(warehouse) if landed else {}
-    for batch_no, window in _refreshed_windows(pages.withColumns(asked)).items():
+    asked = {"asked_at": F.when(F.col("daily_refresh"), F.col("fetched_at")) if landed else F.lit(run_time)}
+    pages, reports, finished = pages.withColumns(asked), [], _finished_loads(warehouse) if landed else {}
+    for batch_no, window in _refreshed_windows(pages).items():
         if due := [resource for resource in chosen if batch_no not in finished.get(resource.name, ())]:
-            load = pages.where(F.col("batch_no") == batch_no)
-            with Scratch(warehouse.spark) as scratch:
-                withdrawals = _withdrawals(warehouse, load.withColumns(asked), *window, scratch) if window else {}
-                # Recoveries are deleted by the stored cycles, so those must outlast a stop between the two writes.
-                options = {"withdrawals": withdrawals, "write_last": [CYCLES] if window else []}
-                reports.append(load_routed(warehouse, routed_pages(load, due), due, refreshed_batch=batch_no, **options))
+            reports.append(_refresh(warehouse, pages, due, batch_no, window))
     return union_all(reports or [load_routed(warehouse, routed_pages(pages.limit(0), chosen), chosen)])
 
 
@@ -87,7 +84,7 @@ def routed_pages(pages: DataFrame, resources: Sequence[Resource]) -> DataFrame:
 def records_in_window(
     routed: DataFrame, resources: Sequence[Resource], since: datetime | None, until: datetime | None
 ) -> DataFrame:
-    """The rows of `resources` that start in a window. A recovery goes by its cycle's start, so the feed needs cycles."""
+    """The rows of `resources` that start in a window. A recovery goes by its cycle, so the feed needs those."""
     timed = [resource.name for resource in INTERVALS if f"{resource.name}_record" in routed.columns]
     start = F.coalesce(*[f"{name}_record.start" for name in timed], F.lit(None).cast("string"))
     by_own_start = routed.where(
@@ -118,11 +115,28 @@ def write_feed(warehouse: Warehouse, pages: DataFrame, folder: str) -> DataFrame
     return written.where("is_record")
 
 
-def _refreshed_windows(pages: DataFrame) -> dict[int, tuple[datetime, datetime] | None]:
+def _refresh(
+    warehouse: Warehouse, pages: DataFrame, resources: Sequence[Resource], batch_no: int, window: Window | None
+) -> DataFrame:
+    """Apply one load: what it no longer returns for its window leaves, in the same step as its records enter."""
+    load = pages.where(F.col("batch_no") == batch_no)
+    with Scratch(warehouse.spark) as scratch:
+        return load_routed(
+            warehouse,
+            routed_pages(load, resources),
+            resources,
+            withdrawals=window and _withdrawals(warehouse, load, *window, scratch),
+            # Recoveries are deleted by the stored cycles, so those must outlast a stop between the two writes.
+            write_last=[CYCLES] if window else [],
+            refreshed_batch=batch_no,
+        )
+
+
+def _refreshed_windows(pages: DataFrame) -> dict[int, Window | None]:
     """For each load in order, the span of the days that it refreshes, if any."""
-    fetched_at = F.when(F.col("daily_refresh"), F.unix_micros("fetched_at"))
+    asked_at = F.unix_micros("asked_at")
     windows = {}
-    for batch_no, *times in sorted(pages.groupBy("batch_no").agg(F.min(fetched_at), F.max(fetched_at)).collect()):
+    for batch_no, *times in sorted(pages.groupBy("batch_no").agg(F.min(asked_at), F.max(asked_at)).collect()):
         days = [previous_utc_day(from_micros(time)) for time in times if time is not None]
         windows[batch_no] = (days[0][0], days[1][1]) if days else None
     return windows

@@ -186,7 +186,7 @@ def _uploads_of(files: DataFrame, patient_id: str | None, metadata: str | None,
 def text_layer(content: Column) -> Column:
     """The default decoder, for documents that are UTF-8 text with form feeds between the pages."""
     text = content.cast("string")
-    error = F.when(F.length(content) == 0, "content is empty").when(~F.is_valid_utf8(text), "content is not valid UTF-8")
+    error = F.when(text == "", "content is empty").when(~F.is_valid_utf8(text), "content is not valid UTF-8")
     return F.struct(F.when(error.isNull(), F.split(text, "\f")).alias("pages"), error.alias("error"))
 
 

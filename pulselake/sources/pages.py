@@ -68,10 +68,11 @@ def scan_pages(pages: DataFrame, resources: Sequence[Resource] = RESOURCES) -> D
 def refreshed_days(pages: DataFrame) -> DataFrame:
     """Each (resource, account_id, day) that a daily refresh has answered for, with its last `batch_no`.
 
-    Only good pages count, so a fetch that failed outright gives no licence to delete anything.
+    A page answers for the day before its `asked_at`, which is null if it is no refresh. Only good
+    pages count, so a fetch that failed outright gives no licence to delete anything.
     """
     return (
-        pages.where(F.col("daily_refresh") & F.col("resource").isin(COLLECTION_NAMES) & F.isnull(page_problem()))
-        .groupBy("resource", "account_id", F.date_sub(utc_day("fetched_at"), 1).alias("day"))
+        pages.where(F.isnotnull("asked_at") & F.col("resource").isin(COLLECTION_NAMES) & F.isnull(page_problem()))
+        .groupBy("resource", "account_id", F.date_sub(utc_day("asked_at"), 1).alias("day"))
         .agg(F.max("batch_no").alias("batch_no"))
     )

@@ -96,8 +96,8 @@ def follow_cursors(pages: DataFrame) -> Fetched:
         "coalesce(last.outcome, 'broken') AS outcome",
     )
     record = F.posexplode(page_records()).alias("position", "raw")
-    records = good.join(reached, "page_id").select("fetch_id", "account_id", "resource", "fetched_at", "page_no", record)
-    return Fetched(walks, records)
+    origin = ("fetch_id", "account_id", "resource", "fetched_at", "page_no")
+    return Fetched(walks, good.join(reached, "page_id").select(*origin, record))
 
 
 def _linked_answers(good: DataFrame) -> DataFrame:

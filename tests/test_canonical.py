@@ -45,8 +45,7 @@ def test_new_users_are_numbered_in_order_of_appearance_and_keep_their_ids(spark,
 
 def test_an_import_is_refused_whole_if_it_would_mix_up_users(spark, warehouse, known):
     def offered(*pairs):
-        rows = [{"internal_user_id": number, "source_system": "wearable", "source_user_id": user} for number, user in pairs]
-        return landed(spark, "known_identities", rows)
+        return landed(spark, "known_identities", [(number, "wearable", user) for number, user in pairs])
 
     register(spark, warehouse, [delivery(1, user_id=2)])
     with pytest.raises(IdentityClash) as refusal:

@@ -134,7 +134,8 @@ def test_named_files_are_read_whatever_their_names(spark, warehouse, tmp_path):
     rows = [(str(tmp_path / name), {"batch_no": 1}) for name in ("_a.txt", ".empty", "gone")]
     columns = "path STRING, arrival STRUCT<batch_no: INT>, patient_id STRING, metadata STRING, uploaded_at TIMESTAMP"
     run = ingest_documents(warehouse, read_named_files(frame(spark, columns, rows)))
-    assert values(run.files, "filename", "outcome") == [(".empty", "failed"), ("_a.txt", "parsed"), ("gone", "unreadable")]
+    expected = [(".empty", "failed"), ("_a.txt", "parsed"), ("gone", "unreadable")]
+    assert values(run.files, "filename", "outcome") == expected
 
 
 def test_documents_are_stored_once_and_only_failures_are_tried_again(warehouse, uploads):

@@ -1,5 +1,6 @@
 """Bootstrap, deletion, reset and retention, and the command line that runs the jobs."""
 
+import json
 import sys
 from types import SimpleNamespace
 
@@ -114,8 +115,8 @@ def test_an_import_after_a_registration_is_refused_before_any_write(command, war
 
 def test_accounts_are_fetched_through_a_named_page_function(command, warehouse, monkeypatch, capsys):
     def get_page(account_id, resource, query, token):
-        answers = {None: '{"records": [{"id": "a"}], "next_token": "t"}', "t": '{"records": [{"id": "a", "nap": true}]}'}
-        return (200, answers[token]) if resource == "sleeps" else (401, None)
+        body = {"records": [{"id": "a", "nap": token == "t"}], "next_token": None if token else "t"}
+        return (200, json.dumps(body)) if resource == "sleeps" else (401, None)
 
     monkeypatch.setitem(sys.modules, "service", SimpleNamespace(get_page=get_page))
     options = "service:get_page 1 --resources sleeps profile"

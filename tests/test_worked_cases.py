@@ -107,14 +107,15 @@ def test_personal_bests_ignore_superseded_scores_and_break_ties_by_time(run):
 def test_fitness_and_fatigue_decay_over_rest_days(run):
     efforts = [("a", MONDAY, 21.0), ("b", MONDAY + HOUR, 21.0), ("c", MONDAY + 2 * DAY, None)]
     workouts = [{"id": name, "user_id": 1, "start_time": start, "score": {"strain": s}} for name, start, s in efforts]
-    found = values(run(analytics.fitness_fatigue, workout_records=workouts), "day(day)", "daily_load", "fitness", "fatigue")
+    found = run(analytics.fitness_fatigue, workout_records=workouts)
     expected = [(1, 42, 1, 6), (2, 0, 41 / 42, 36 / 7), (3, 0, 1681 / 1764, 216 / 49)]
-    assert found == [pytest.approx(day) for day in expected]
+    assert values(found, "day(day)", "daily_load", "fitness", "fatigue") == [pytest.approx(day) for day in expected]
 
 
 def test_a_long_sleep_repays_no_debt_and_just_enough_is_not_short(run):
     def sleep(name: str, light: int, **members) -> dict:
-        stages = {f"total_{stage}_sleep_time_milli": time for stage, time in (("rem", 1), ("slow_wave", 2), ("light", light))}
+        times = {"rem": 1, "slow_wave": 2, "light": light}
+        stages = {f"total_{stage}_sleep_time_milli": time for stage, time in times.items()}
         score = {"stage_summary": stages, "sleep_needed": {"baseline_milli": 12, "need_from_recent_nap_milli": -2}}
         return {"id": name, "user_id": 1, "end_time": MONDAY, "score": score, **members}
 
@@ -143,7 +144,7 @@ def test_a_baseline_needs_seven_of_the_28_days_before(run):
 
 def test_a_cycle_pairs_with_one_that_starts_exactly_36_hours_later(run):
     starts = [MONDAY + number * 36 * HOUR for number in range(4)] + [MONDAY + 144 * HOUR + MICROSECOND]
-    cycles = [{"id": n, "user_id": 1, "start_time": start, "score": {"strain": n + 1.0}} for n, start in enumerate(starts)]
+    cycles = [{"id": n, "user_id": 1, "start_time": t, "score": {"strain": n + 1.0}} for n, t in enumerate(starts)]
     recoveries = [{"cycle_id": n, "score": {"recovery_score": score}} for n, score in enumerate([1.0, 90, 80, 70, 1])]
     found = run(analytics.strain_recovery_correlation, cycle_records=cycles, recovery_records=recoveries)
     assert values(found) == [pytest.approx((1, 3, 2, 80, -1, -10))]
@@ -152,7 +153,8 @@ def test_a_cycle_pairs_with_one_that_starts_exactly_36_hours_later(run):
 def test_a_value_on_a_bound_is_normal_and_a_missing_flag_conflicts(run):
     def result(value: float | None, flag: str | None) -> dict:
         bounds = [{"low": {"value": 1}, "high": {"value": 5}}]
-        return {"valueQuantity": {"value": value}, "referenceRange": bounds, "interpretation": {"coding": [{"code": flag}]}}
+        flags = {"coding": [{"code": flag}]}
+        return {"valueQuantity": {"value": value}, "referenceRange": bounds, "interpretation": flags}
 
     cases = [(1, None), (5, "H"), (0.9, "L"), (5.1, None), (None, "H")]
     found = run(analytics.lab_range_status, observation_feed=observations(*[result(*case) for case in cases]))
@@ -161,9 +163,9 @@ def test_a_value_on_a_bound_is_normal_and_a_missing_flag_conflicts(run):
 
 
 def test_a_trend_goes_by_time_then_id_and_counts_calendar_days(run):
-    cases = [("2025-09-02", 7, None), ("2025-09-02", 4, None), ("2025-09-01T23:59:00Z", 5, None), ("2025-09-03", 1, "g")]
-    cases += [("2025-09-02T00:00:01Z", 4, None)]
-    results = [{"effectiveDateTime": time, "valueQuantity": {"value": value, "unit": unit}} for time, value, unit in cases]
+    cases = [("2025-09-02", 7, None), ("2025-09-02", 4, None), ("2025-09-01T23:59:00Z", 5, None)]
+    cases += [("2025-09-03", 1, "g"), ("2025-09-02T00:00:01Z", 4, None)]
+    results = [{"effectiveDateTime": time, "valueQuantity": {"value": x, "unit": unit}} for time, x, unit in cases]
     found = run(analytics.lab_trends, observation_feed=observations(*results))
     assert values(found, "id", "result_no", "value_change", "days_since", "is_latest") == [
         ("o0", 2, 2, 1, False),
@@ -202,8 +204,8 @@ def test_links_are_faulty_if_their_target_is_missing_or_another_users(run):
 
 
 def test_the_census_counts_a_present_null_and_does_not_enter_arrays(run):
-    pages = [page(1, "cycles", [{"score": None, "x": [{"y": 1}]}, {}]), page(2, "cycles", [{"score": {"a": "1"}}] * 2, 3)]
-    pages += [page(3, "cycles", [{"score": None}], 2), page(4, "cycles", [{"lost": 1}], http_status=500)]
+    pages = [page(1, "cycles", [{"score": None, "x": [{"y": 1}]}, {}]), page(3, "cycles", [{"score": None}], 2)]
+    pages += [page(2, "cycles", [{"score": {"a": "1"}}] * 2, 3), page(4, "cycles", [{"lost": 1}], http_status=500)]
     assert values(run(analytics.payload_field_census, api_pages=pages).drop("resource")) == [
         ("score", "null", 2, 1, 2),
         ("score", "object", 2, 3, 3),
