@@ -5,68 +5,25 @@ A group of near copies may hold a third of the corpus, so candidates are never l
 1. Equal texts become one node.
 2. A node with fewer than two half keys that others share meets nobody, and leaves.
 3. A node leaves too if so many of its shingles are its own that nobody in its buckets can be similar.
-4. Each remaining node is verified against one anchor, the most typical node of its buckets. That
-   settles the bulk of every group with one comparison per node.
-5. Where a bucket still holds nodes that are not known to be connected, they are compared exactly,
-   in blocks of bounded size.
+4. The remaining nodes are verified against an anchor each, and the strays among them block by block.
+5. The links are contracted into connected components.
 
-Steps 2 to 5 lose no candidate's link, and every link is confirmed on the full sets of shingles.
+Steps 2 to 4 lose no candidate's link, and every link is confirmed on the full sets of shingles.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from fractions import Fraction
-from functools import cached_property
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulselake.llm.batches import list_array, over_texts
 from pulselake.llm.bloom import BlockedBloomFilter
-from pulselake.llm.columns import spare_name, whole_text, with_fields, with_match
-from pulselake.llm.minhash import TensoredBands, shingle_hashes, shingles
+from pulselake.llm.columns import spare_name, whole_text, with_match
+from pulselake.llm.minhash import Similarity
+from pulselake.llm.near_candidates import bucket_members, crowded_nodes, private_shingles, signed_nodes
+from pulselake.llm.near_links import verified_links
 from pulselake.operators.components import connected_groups
 from pulselake.operators.lookup import lookup_join
 from pulselake.storage.scratch import Scratch
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """Which documents are linked, and what finding them may cost.
-
-    Attributes:
-        threshold: The least Jaccard similarity of two linked sets, compared without rounding.
-        shingle_words: The words in a shingle. Words are parted by ASCII white space.
-        max_miss_rate: How often a pair exactly at the threshold may fail to become a candidate.
-        shingles_per_block: About the most shingles in each of the two blocks that one comparison holds.
-    """
-
-    threshold: float = 0.8
-    shingle_words: int = 5
-    max_miss_rate: float = 1e-5
-    shingles_per_block: int = 100_000
-
-    def __post_init__(self):
-        if not 0 < self.threshold <= 1:
-            raise ValueError("threshold must be above 0 and at most 1")
-
-    @cached_property
-    def bands(self) -> TensoredBands:
-        """The half keys that it takes to reach `max_miss_rate`."""
-        return TensoredBands.for_similarity(self.threshold, self.max_miss_rate)
-
-    @cached_property
-    def ratio(self) -> tuple[int, int]:
-        """The threshold as numerator and denominator."""
-        return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
-
-    def is_reached(self, size: int, other_size: int, differing: int) -> bool:
-        """Whether two sets of these sizes, which differ in so many shingles, are linked."""
-        part, whole = self.ratio
-        return whole * (size + other_size - differing) >= part * (size + other_size + differing)
-
-
 def with_components(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Add `n_shingles`, `component_id` (the smallest `doc_id` that links lead to) and `kept` (it is the row's own).
 
@@ -104,171 +61,19 @@ def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """Per `digest` of a text with words: its `size`, its component's id and `rows`, and whether it `is_first` there."""
     texts = documents.select("doc_id", _digest().alias("digest"), "text")
     with Scratch(documents.sparkSession) as scratch:
-        nodes = scratch.keep(_nodes(texts, similarity))
-        crowded = scratch.keep(_crowded(nodes))
+        nodes = scratch.keep(signed_nodes(texts, similarity))
+        crowded = scratch.keep(crowded_nodes(nodes))
         wanted = BlockedBloomFilter(crowded, "digest", scratch).possible_hits(texts, F.col("digest"))
         contents = wanted.select("digest", whole_text().alias("text")).dropDuplicates(["digest"])
         contents = scratch.keep(contents.join(crowded, "digest").select("node", "size", "text"))
 
-        members = scratch.keep(_bucket_members(crowded, _private_shingles(contents, similarity), similarity))
-        stars = scratch.keep(_stars(members, contents, similarity))
-        blocks = scratch.keep(_in_blocks(stars, similarity))
-        links = _links_between_stars(_open_block_pairs(members, blocks, scratch), blocks, contents, similarity)
-        ties = scratch.keep(links.union(stars.where("node <> star").select("node", "star")))
-        ends = ties.select(F.explode(F.array("one", "other")).alias("member"), F.col("other").alias("tie"))
+        members = scratch.keep(bucket_members(crowded, private_shingles(contents, similarity), similarity))
+        links = verified_links(members, contents, similarity, scratch)
+        ends = links.select(F.explode(F.array("one", "other")).alias("member"), F.col("other").alias("tie"))
         groups = connected_groups(ends, scratch).selectExpr("member AS node", "group")
         return Scratch(documents.sparkSession).keep(_named_components(nodes, groups, scratch))
 
 
-def _nodes(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per distinct text with words: a `node` number, its `size` and `halves`, its `rows` and their least `doc_id`."""
-
-    def sign(some_texts: list[str]) -> pa.Array:
-        sets = shingle_hashes(some_texts, similarity.shingle_words)
-        halves = list_array(similarity.bands.half_keys(sets))
-        return pa.StructArray.from_arrays([pa.array(map(len, sets), pa.int64()), halves], ["size", "halves"])
-
-    return (
-        with_fields(texts, over_texts(sign, "size BIGINT, halves ARRAY<BIGINT>"))
-        .where("size > 0")
-        .groupBy("digest", "size", "halves")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("rows"))
-        .withColumn("node", F.monotonically_increasing_id())
-    )
-
-
-def _crowded(nodes: DataFrame) -> DataFrame:
-    """The nodes with two or more `halves` that others have too. `rank` is higher the more often they do."""
-    halves = nodes.select("node", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").count().where("count > 1")
-    tie_break = F.shiftrightunsigned(F.xxhash64("digest"), 1) / float(2**63)
-    return (
-        lookup_join(halves, shared, ["half"], "inner")
-        .groupBy("node")
-        .agg(F.sort_array(F.collect_list("half")).alias("halves"), F.sum("count").alias("agreements"))
-        .where(F.size("halves") > 1)
-        .join(nodes.select("node", "digest", "size"), "node")
-        .select("node", "digest", "size", "halves", (F.col("agreements") + tie_break).alias("rank"))
-    )
-
-
-def _private_shingles(contents: DataFrame, similarity: Similarity) -> DataFrame:
-    """How many `private` shingles each node has that no other has. A clash of hashes only lowers the count."""
-
-    def hashes(texts: list[str]) -> pa.Array:
-        return list_array([found.view("int64") for found in shingle_hashes(texts, similarity.shingle_words)])
-
-    return (
-        contents.select("node", over_texts(hashes, "ARRAY<BIGINT>").alias("shingles"))
-        .select("node", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
-        .where("holders = 1")
-        .groupBy("node")
-        .agg(F.count("*").alias("private"))
-    )
-
-
-def _bucket_members(crowded: DataFrame, private: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each `node` under every table `key` where it could have a link, with the bucket's `leader` and its `rank`.
-
-    A node can share no more than its common shingles, which bounds the size of a partner: its
-    `reach`. Of two linked nodes, the smaller reaches at least its own size. So a node stays in a
-    bucket only if it reaches the smallest member of that kind.
-    """
-    part, whole = similarity.ratio
-    common = F.col("size") - F.zeroifnull("private")
-    entries = (
-        crowded.join(private, "node", "left")
-        .where(whole * common >= part * F.col("size"))
-        .withColumn("reach", F.call_function("div", (part + whole) * common, F.lit(part)) - F.col("size"))
-        .select("node", "size", "reach", "rank", F.explode(similarity.bands.table_keys(F.col("halves"))).alias("key"))
-    )
-    buckets = entries.groupBy("key").agg(
-        F.max_by("node", "rank").alias("leader"),
-        F.max("rank").alias("rank"),
-        F.min(F.when(F.col("reach") >= F.col("size"), F.col("size"))).alias("smallest"),
-        F.count("*").alias("members"),
-    )
-    members = lookup_join(entries.select("key", "node", "reach"), buckets.where("members > 1"), ["key"], "inner")
-    return members.where("reach >= smallest").select("key", "node", "leader", "rank")
-
-
-def _stars(members: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each node's `anchor`, and its `star`: the anchor if the two are linked, and otherwise itself."""
-
-    def verify(texts: list[str], others: list[str]) -> pa.Array:
-        sets = {text: shingles(text, similarity.shingle_words) for text in {*texts, *others}}
-        pairs = [(sets[text], sets[other]) for text, other in zip(texts, others)]
-        return pa.array([similarity.is_reached(len(one), len(other), len(one ^ other)) for one, other in pairs])
-
-    anchored = members.groupBy("node").agg(F.max_by("leader", "rank").alias("anchor")).join(contents, "node")
-    pairs = lookup_join(anchored, contents.selectExpr("node AS anchor", "text AS anchor_text"), ["anchor"], "inner")
-    verified = pairs.withColumn("linked", over_texts(verify, "boolean", ["text", "anchor_text"]))
-    return verified.selectExpr("node", "size", "anchor", "linked", "if(linked, anchor, node) AS star")
-
-
-def _in_blocks(stars: DataFrame, similarity: Similarity) -> DataFrame:
-    """Deal the nodes of each anchor into blocks of bounded size, keeping those linked to it apart from the strays."""
-    totals = stars.groupBy("anchor", "linked").agg(
-        F.ceil(F.sum("size") / similarity.shingles_per_block).alias("parts")
-    )
-    block = F.struct("linked", "anchor", F.pmod(F.xxhash64("node"), "parts").alias("part"))
-    return lookup_join(stars, totals, ["anchor", "linked"], "inner").select("node", "star", block.alias("block"))
-
-
-def _open_block_pairs(members: DataFrame, blocks: DataFrame, scratch: Scratch) -> DataFrame:
-    """The blocks `one` and `other` that share a bucket, unless all their nodes are linked to the same anchor.
-
-    The blocks of a bucket's largest star are on one side of the join only, so they are never paired up.
-    """
-    present = scratch.keep(members.join(blocks, "node").select("key", "block").distinct())
-    largest = present.where("block.linked").groupBy("key").agg(F.mode("block.anchor", True).alias("largest"))
-    outsiders = lookup_join(present, largest, ["key"]).where("NOT block.linked OR block.anchor <> largest")
-    return (
-        lookup_join(outsiders, present.selectExpr("key", "block AS other"), ["key"], "inner")
-        .where("NOT (block.linked AND other.linked AND block.anchor = other.anchor)")
-        .selectExpr("least(block, other) AS one", "greatest(block, other) AS other")
-        .distinct()
-    )
-
-
-def _links_between_stars(pairs: DataFrame, blocks: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each pair of blocks, enough verified links from star `one` to star `other` to connect what can be."""
-
-    def compare(rows: pa.Table) -> pa.Table:
-        links = pa.array([*_spanning_links(rows, similarity)], pa.struct({"one": pa.int64(), "other": pa.int64()}))
-        return pa.Table.from_struct_array(links)
-
-    sides = pairs.select("one", "other", F.posexplode(F.array_distinct(F.array("one", "other"))).alias("side", "block"))
-    rows = sides.join(blocks.join(contents, "node"), "block").select("one", "other", "side", "star", "text")
-    return rows.groupBy("one", "other").applyInArrow(compare, "one BIGINT, other BIGINT")
-
-
-def _spanning_links(rows: pa.Table, similarity: Similarity) -> Iterator[tuple[int, int]]:
-    """Compare the texts of two sides, or those of a single side with each other, until their stars are joined.
-
-    Each set is held as its difference from the first. Two sets differ exactly where their
-    differences do, and among near copies those are short.
-    """
-    sides, joined, reference = ([], []), {}, None
-    for side, star, text in zip(*[rows[name].to_pylist() for name in ("side", "star", "text")]):
-        found = shingles(text, similarity.shingle_words)
-        reference = reference or found
-        sides[side].append((star, len(found), found ^ reference))
-        joined[star] = {star}
-    for index, (star, size, changes) in enumerate(sides[0]):
-        for other, other_size, other_changes in sides[1] or sides[0][:index]:
-            if other in joined[star]:
-                continue
-            differing = len(changes) + len(other_changes) - 2 * len(changes & other_changes)
-            if similarity.is_reached(size, other_size, differing):
-                yield star, other
-                smaller, larger = sorted([joined[star], joined[other]], key=len)
-                larger |= smaller
-                joined.update(dict.fromkeys(smaller, larger))
-
-
 def _named_components(nodes: DataFrame, groups: DataFrame, scratch: Scratch) -> DataFrame:
     grouped = scratch.keep(nodes.drop("halves").join(groups, "node", "left"))
     linked, alone = grouped.where("group IS NOT NULL"), grouped.where("group IS NULL")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from pulselake.llm import language_id, markov, pivot_search, sentence_pieces
 from pulselake.llm.line_dedup import drop_repeated_lines
-from pulselake.llm.near_duplicates import Similarity, with_components
+from pulselake.llm.minhash import Similarity
+from pulselake.llm.near_duplicates import with_components
 from pulselake.llm.packing import pack
 from pulselake.llm.secret_samples import labelled_samples
 from pulselake.llm.secret_scan import KNOWN_KINDS, find_secrets

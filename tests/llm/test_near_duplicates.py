@@ -9,9 +9,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from pulselake.llm import near_duplicates
-from pulselake.llm.minhash import TensoredBands, shingle_hashes, shingles
-from pulselake.llm.near_duplicates import Similarity, drop_near_duplicates, with_components
+from pulselake.llm import near_links
+from pulselake.llm.minhash import Similarity, TensoredBands, shingle_hashes, shingles
+from pulselake.llm.near_duplicates import drop_near_duplicates, with_components
 from tests.builders import values
 from tests.llm.corpus import (
     LONG_TEXT,
@@ -86,13 +86,13 @@ def test_groups_chains_and_borderline_pairs_agree_with_brute_force(spark, percen
 
 
 def test_a_large_group_and_its_lookalikes_need_no_pairwise_comparison(spark, monkeypatch):
-    compare, block_pairs = near_duplicates._links_between_stars, []
+    compare, block_pairs = near_links._links_between_stars, []
 
     def counting(pairs, *arguments):
         block_pairs.append(pairs.count())
         return compare(pairs, *arguments)
 
-    monkeypatch.setattr(near_duplicates, "_links_between_stars", counting)
+    monkeypatch.setattr(near_links, "_links_between_stars", counting)
     template = numbered_words("w", 0, 100)
     texts = [f"{template} {numbered_words(f'own{n}-', 0, 1 if n < 1500 else 25)}" for n in range(3000)]
     found = with_components(documents(spark, texts), Similarity(0.85, shingles_per_block=10_000))
