@@ -90,19 +90,24 @@ class Block:
     def __init__(self, rows: pa.Table, width: int = 0):
         self.ids, self.vectors = rows["vec_id"].to_numpy(), _matrix(rows["vector"], width)
         self.distances = np.ascontiguousarray(_matrix(rows["distances"]).T)
-        self.norms = np.linalg.norm(self.vectors, axis=1)
+        self._norms = np.linalg.norm(self.vectors, axis=1)
+        self._singles, self._gaps = self.vectors.astype(np.float32), np.empty_like(self.distances)
 
     def search(self, own_id: int, query: np.ndarray, distances: np.ndarray, k: int) -> tuple[np.ndarray, int]:
         """The `k` best pairs of id and score, and how many rows had to be scored."""
-        bounds = self._score_bounds(np.linalg.norm(query), distances)
+        norm, query = np.linalg.norm(query), np.pad(query, (0, self.vectors.shape[1] - len(query)))
+        # No partial sum exceeds the product of the norms, and below 2**24 single precision is exact.
+        vectors = self._singles if norm * self._norms.max() < 2**23 else self.vectors
+        bounds = self._score_bounds(norm, distances)
         order = np.argsort(-bounds)
         order = order[self.ids[order] != own_id]
         best, scored, stop = np.empty((0, 2), np.int64), 0, len(order)
         while scored < stop:
-            batch = order[scored : min(2 * scored + 8 * k, stop)]
+            batch = order[scored : min(3 * scored + 8 * k, stop)]
             scored += len(batch)
-            found = np.column_stack([self.ids[batch], self.vectors[batch, : len(query)] @ query])
-            best = np.concatenate([best, found[found[:, 1] >= best[-1, 1]] if len(best) == k else found])
+            scores = (vectors.take(batch, axis=0) @ query.astype(vectors.dtype)).astype(np.int64)
+            rivals = scores >= best[-1, 1] if len(best) == k else slice(None)
+            best = np.concatenate([best, np.column_stack([self.ids[batch[rivals]], scores[rivals]])])
             best = best[np.lexsort([best[:, 0], -best[:, 1]])[:k]]
             if len(best) == k:
                 # A row whose bound equals the k-th score could still win the tie.
@@ -110,9 +115,9 @@ class Block:
         return best, scored
 
     def _score_bounds(self, norm: float, distances: np.ndarray) -> np.ndarray:
-        least_distances = np.abs(self.distances - distances[:, None]).max(axis=0)
-        least_distances = (least_distances - _ROUNDING * (norm + self.norms + distances.max())).clip(0)
-        return ((1 + _ROUNDING) * (norm**2 + self.norms**2) - least_distances**2) / 2
+        gaps = np.abs(np.subtract(self.distances, distances[:, None], out=self._gaps), out=self._gaps)
+        least_distances = (gaps.max(axis=0) - _ROUNDING * (norm + self._norms + distances.max())).clip(0)
+        return ((1 + _ROUNDING) * (norm**2 + self._norms**2) - least_distances**2) / 2
 
 
 def _search_block(queries: pa.Table, candidates: pa.Table, k: int) -> Iterator[tuple[int, int, int, int]]:
