@@ -7,13 +7,12 @@ position from which there was no way on never has to be tried again.
 """
 
 from collections.abc import Mapping
+from functools import lru_cache
 from itertools import pairwise
 from math import inf
 
 import ahocorasick
 
-from pulselake.llm.batches import Memo
-
 
 class BacktrackingEncoder:
     """Splits text as SentencePiece's merges do: best score first, and leftmost first among equals.
@@ -31,7 +30,7 @@ class BacktrackingEncoder:
             prefixes = (token[:length] for length in range(len(token) - 1, 1, -1))
             self._next_shorter[token] = next((prefix for prefix in prefixes if prefix in reachable), token[0])
         self._automaton.make_automaton()
-        self._compatible = Memo(lambda pair: tuple(self.merge("".join(pair))) == pair, remembered_pairs)
+        self._compatible = lru_cache(remembered_pairs)(lambda left, right: self.merge(left + right) == [left, right])
 
     def merge(self, text: str) -> list[str]:
         """The encoding by its definition. It takes quadratic time, and serves to check pairs of tokens."""
@@ -52,7 +51,7 @@ class BacktrackingEncoder:
         tokens, position, token = [], 0, longest[0]
         while token:
             end = position + len(token)
-            if (not tokens or compatible[tokens[-1], token]) and not failed[end >> 3] >> (end & 7) & 1:
+            if (not tokens or compatible(tokens[-1], token)) and not failed[end >> 3] >> (end & 7) & 1:
                 tokens.append(token)
                 position, token = end, longest[end]
                 continue

@@ -5,9 +5,7 @@ broadcast, and each worker encodes a word once and remembers it. Nothing is shuf
 rows simply get equal results, and an empty table stays empty.
 """
 
-import re
-from array import array
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import cached_property
 from itertools import pairwise
 
@@ -19,8 +17,9 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from pulselake.llm.backtracking import BacktrackingEncoder
-from pulselake.llm.batches import Memo, broadcast_model, list_array, over_texts
+from pulselake.llm.batches import broadcast_model, list_array, over_texts
 from pulselake.llm.columns import with_fields
+from pulselake.llm.word_cache import WordCache
 
 # How SentencePiece writes a space and an unknown piece, and what it makes of each byte that is not UTF-8.
 _SPACE = "▁"
@@ -28,7 +27,6 @@ _UNKNOWN = " ⁇ ".encode()
 _BAD_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
 _AWKWARD_TEXT = "  ﬁve\tＡ  b\n\U0010fffd "
-_REMEMBERED_WORDS = 690_000
 
 
 class PieceCodec:
@@ -52,17 +50,15 @@ class PieceCodec:
                 self._ids[piece], self._scores[piece] = number, model.get_score(number)
                 surfaces.append(piece.encode())
         self._surfaces = pa.array([*surfaces, None], pa.large_binary())
-        self._words = _word_pattern(self._ids)
         self._word_starts = {number for piece, number in self._ids.items() if piece.startswith(" ")}
 
         probe = _AWKWARD_TEXT + "".join(self._ids)
-        if len(self._byte_ids) != 256 or self.encode(probe).tolist() != model.encode(probe):
+        if len(self._byte_ids) != 256 or self.encode([probe])[0].tolist() != model.encode(probe):
             raise ValueError(f"{model_file} is not a plain BPE model with byte fallback")
 
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a text, without begin or end ids."""
-        words = self._words.findall(" " + text.replace(_SPACE, " ")) if text else []
-        return np.frombuffer(b"".join(map(self._packed_ids.__getitem__, words)), np.int32)
+    def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """The ids of each text, without begin or end ids."""
+        return self._words.encode([f" {text}".replace(_SPACE, " ").encode() if text else b"" for text in texts])
 
     def decode(self, ids: Sequence[int] | np.ndarray) -> str:
         """The text of some ids. Control ids and ids outside the vocabulary stand for nothing."""
@@ -79,28 +75,30 @@ class PieceCodec:
         return text[1:] if ids[has_text.argmax()] in self._word_starts else text
 
     @cached_property
-    def _packed_ids(self) -> Memo:
-        encoder = BacktrackingEncoder(self._scores)
+    def _words(self) -> WordCache:
+        split, ids = BacktrackingEncoder(self._scores).split, self._ids
 
-        def pack(word: str) -> bytes:
-            ids = array("i")
-            for piece in encoder.split(word):
-                if piece in self._ids:
-                    ids.append(self._ids[piece])
-                else:
-                    ids.extend(map(self._byte_ids.get, piece.encode()))
-            return ids.tobytes()
+        def spelled_out(piece: str) -> list[int]:
+            return [ids[piece]] if piece in ids else [self._byte_ids[byte] for byte in piece.encode()]
 
-        return Memo(pack, _REMEMBERED_WORDS)
+        def encode_word(word: bytes) -> list[int]:
+            pieces = split(word.decode())
+            known = [*map(ids.get, pieces)]
+            return [number for piece in pieces for number in spelled_out(piece)] if None in known else known
+
+        # Two bytes belong together only within a character, or if some piece has them side by side.
+        joinable = np.zeros((256, 256), bool)
+        joinable[:, 0x80:0xC0] = joinable[*zip(*{pair for piece in ids for pair in pairwise(piece.encode())})] = True
+        return WordCache(encode_word, joinable)
 
     def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_packed_ids"}
+        return {name: value for name, value in vars(self).items() if name != "_words"}
 
 
 def encode(documents: DataFrame, model_file: str) -> DataFrame:
     """Add the `ids` of each `text`. A null or empty text has none."""
     codec = _shared_codec(documents, model_file)
-    ids = over_texts(lambda texts: list_array([codec.value.encode(text) for text in texts]), "array<int>")
+    ids = over_texts(lambda texts: list_array(codec.value.encode(texts)), "array<int>")
     return documents.withColumn("ids", ids)
 
 
@@ -120,26 +118,13 @@ def round_trip(documents: DataFrame, model_file: str) -> DataFrame:
     codec = _shared_codec(documents, model_file)
 
     def there_and_back(texts: list[str]) -> pa.Array:
-        ids = [codec.value.encode(text) for text in texts]
+        ids = codec.value.encode(texts)
         decoded = pa.array([codec.value.decode(row) for row in ids], pa.string())
         return pa.StructArray.from_arrays([list_array(ids), decoded], ["ids", "decoded"])
 
     return with_fields(documents, over_texts(there_and_back, "ids ARRAY<INT>, decoded STRING"))
 
 
-def _word_pattern(pieces: Iterable[str]) -> re.Pattern:
-    """Cuts text only where no piece can span the cut: before spaces, and around runs of letters.
-
-    The letters are the characters that some chain of pieces links with 'e'.
-    """
-    alphabets, letters = {frozenset(piece) - {" "} for piece in pieces}, {"e"}
-    while linked := {alphabet for alphabet in alphabets if alphabet & letters}:
-        alphabets -= linked
-        letters.update(*linked)
-    listed = re.escape("".join(sorted(letters)))
-    return re.compile(f" *+(?:[{listed}]+|[^ {listed}]+)| +")
-
-
 def _as_text(content: bytes) -> str:
     try:
         return content.decode()

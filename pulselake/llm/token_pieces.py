@@ -2,18 +2,20 @@
 
 import json
 import re
-import struct
 from collections.abc import Sequence
 from functools import cached_property
 from pathlib import Path
+from string import ascii_letters
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pulselake.llm.batches import Memo, broadcast_model, over_texts
+from pulselake.llm.batches import broadcast_model, over_texts
 from pulselake.llm.columns import spare_name
+from pulselake.llm.word_cache import WordCache
 
 BYTES_PER_ID = 4
 
@@ -29,12 +31,12 @@ _WORD_PRETOKENIZERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 # Latin-1 letters and the punctuation after them. No normalisation joins these, and the pattern parts them.
-_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!#$%&)*,.:;?]*)")
-_REMEMBERED_WORDS = 690_000
+_PUNCTUATION = "!#$%&)*,.:;?"
+_PLAIN_WORD = re.compile(f" *([A-Za-zÀ-ÖØ-öø-ÿ]+)([{_PUNCTUATION}]*)")
 
 
 class CachingTokenizer:
-    """Gives the ids of the `tokenizers` library as little-endian 32-bit numbers, adding no special tokens.
+    """Gives the ids of the `tokenizers` library, adding no special tokens.
 
     A word tokenizer is asked only once for each word, which is many times faster. Any other
     tokenizer gets whole texts.
@@ -46,14 +48,14 @@ class CachingTokenizer:
         self._by_word = (
             (steps["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
             and (steps["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_PRETOKENIZERS
-            and all(re.fullmatch(r"<\S+>", token["content"]) for token in steps["added_tokens"])
+            and all(re.fullmatch(r"<[|\w]+>", token["content"]) for token in steps["added_tokens"])
         )
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a whole text."""
+    def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """The ids of each whole text."""
         if not self._by_word:
-            return self._ask_library(text)
-        return b"".join(map(self._words.__getitem__, text.encode().split()))
+            return [np.array(self._ask_library(text), np.int32) for text in texts]
+        return self._words.encode([_with_fewer_forms(text).encode() for text in texts])
 
     @cached_property
     def _library(self) -> Tokenizer:
@@ -63,26 +65,24 @@ class CachingTokenizer:
         return tokenizer
 
     @cached_property
-    def _words(self) -> Memo:
-        return Memo(self._encode_word, _REMEMBERED_WORDS)
+    def _words(self) -> WordCache:
+        merge, spell = self._library.model.tokenize, self._library.pre_tokenizer.pre_tokenize_str
+        spellings = [spell(sign.lower())[0][0] if sign.isalpha() else sign for sign in map(chr, range(256))]
 
-    @cached_property
-    def _spellings(self) -> dict[int, str]:
-        """How the vocabulary writes each plain letter."""
-        letters = filter(_PLAIN_WORD.fullmatch, map(chr, range(256)))
-        return {ord(letter): self._library.pre_tokenizer.pre_tokenize_str(letter)[0][0] for letter in letters}
+        def encode_word(content: bytes) -> list[int]:
+            """A plain word goes straight to the merges, in the vocabulary's spelling."""
+            if not (plain := _PLAIN_WORD.fullmatch(word := content.decode())):
+                return self._ask_library(word)
+            letters, punctuation = plain.groups()
+            tokens = merge(letters.translate(spellings))
+            return [token.id for token in (tokens + merge(punctuation) if punctuation else tokens)]
 
-    def _encode_word(self, content: bytes) -> bytes:
-        """Share the work among a word's forms, and send a bare word straight to the merges."""
-        word = content.decode()
-        if not (plain := _PLAIN_WORD.fullmatch(word)):
-            return self._ask_library(word)
-        if (bare := plain[1].lower()) != word:
-            return self._words[bare.encode()] + self._words[plain[2].encode()]
-        return _packed([token.id for token in self._library.model.tokenize(bare.translate(self._spellings))])
+        joinable = np.ones((256, 256), bool)
+        joinable[:, ord(" ")] = joinable[np.ix_([*ascii_letters.encode()], [*_PUNCTUATION.encode()])] = False
+        return WordCache(encode_word, joinable)
 
-    def _ask_library(self, text: str) -> bytes:
-        return _packed(self._library.encode(text, add_special_tokens=False).ids)
+    def _ask_library(self, text: str) -> list[int]:
+        return self._library.encode(text, add_special_tokens=False).ids
 
 
 def cut_into_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 4096) -> DataFrame:
@@ -93,10 +93,10 @@ def cut_into_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capa
     numbers. A null or empty text is one piece of the end id alone. Repeated rows each give their pieces.
     """
     tokenizer = broadcast_model(documents.sparkSession, CachingTokenizer(tokenizer_file))
-    end, size = _packed([end_id]), capacity * BYTES_PER_ID
+    end, size = end_id.to_bytes(BYTES_PER_ID, "little"), capacity * BYTES_PER_ID
 
     def cut(texts: list[str]) -> pa.Array:
-        encoded = [tokenizer.value.encode(text) + end for text in texts]
+        encoded = [ids.astype("<u4").tobytes() + end for ids in tokenizer.value.encode(texts)]
         return pa.array([[ids[at : at + size] for at in range(0, len(ids), size)] for ids in encoded])
 
     every, number, ids = (spare_name(documents, name) for name in ("_pieces", "_number", "_ids"))
@@ -110,5 +110,7 @@ def cut_into_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capa
     return pieces.select("*", F.posexplode(every).alias(number, ids)).withColumns(results).drop(every, number, ids)
 
 
-def _packed(ids: Sequence[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+def _with_fewer_forms(text: str) -> str:
+    """Normalise what cannot change the ids. Case can go first only if there is no special token and no mark."""
+    is_plain = "<" not in text and len(text.encode("latin-1", "ignore")) == len(text)
+    return (text.lower() if is_plain else text).replace("\n", " ")

@@ -41,7 +41,9 @@ def loads(packed, capacity: int) -> list[int]:
 @given(st.lists(st.text() | st.text(st.characters(max_codepoint=255)) | st.sampled_from(TRICKY)))
 def test_any_text_gets_the_ids_of_the_library(both_tokenizers, parts):
     ours, library = both_tokenizers
-    assert unpacked(ours.encode("".join(parts))) == library.encode("".join(parts), add_special_tokens=False).ids
+    texts = ["".join(parts), *parts]
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [ids.tolist() for ids in ours.encode(texts)] == expected
 
 
 @given(st.lists(st.integers(1, 20)))

@@ -9,7 +9,6 @@ from sentencepiece import SentencePieceProcessor
 
 from pulselake.llm import sentence_pieces
 from pulselake.llm.backtracking import BacktrackingEncoder
-from pulselake.llm.batches import Memo
 from pulselake.llm.queries import PIECE_MODEL, tokenizer_file
 from tests.builders import frame, values
 from tests.llm.corpus import ODD_ROWS, assert_clashing_columns_kept, documents, in_order, with_clashing_columns
@@ -45,14 +44,14 @@ def test_backtracking_equals_merging_for_any_vocabulary_with_ties(scores, text):
 @given(st.lists(st.text() | st.sampled_from([" ", " " * 17, "▁", "\r\n", "the", "ing", "====", "<s>", "<0x41>"])))
 def test_any_text_is_encoded_and_decoded_as_the_library_does(codec, library, parts):
     ids = library.encode("".join(parts))
-    assert codec.encode("".join(parts)).tolist() == ids
+    assert codec.encode(["".join(parts)])[0].tolist() == ids
     assert codec.decode(ids) == library.decode(ids)
 
 
 def test_long_words_and_runs_take_linear_time(codec, library):
     generator = random.Random(0)
     for text in ("a" * 100_001, " " * 100_001, "".join(generator.choices("etaoinsh=-", k=100_000))):
-        assert codec.encode(text).tolist() == library.encode(text)
+        assert codec.encode([text])[0].tolist() == library.encode(text)
 
 
 def test_arbitrary_ids_are_decoded_as_the_library_does(codec, library):
@@ -78,9 +77,3 @@ def test_null_ids_and_broken_bytes_have_defined_results(spark, model_file):
     assert values(sentence_pieces.decode(rows, model_file), "decoded") == ["", "a"]
     broken = spark.sql("SELECT cast(X'61FF' AS STRING) AS text")
     assert values(sentence_pieces.round_trip(broken, model_file), "decoded") == ["a\N{REPLACEMENT CHARACTER}"]
-
-
-def test_the_memo_stays_bounded_and_keeps_its_oldest_entries():
-    memo = Memo(str.upper, capacity=8, longest_key=3)
-    assert [memo[f"k{number}"] for number in range(200)] == [f"K{number}" for number in range(200)]
-    assert len(memo) <= 8 and "k0" in memo and "k199" not in memo
