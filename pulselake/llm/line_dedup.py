@@ -41,25 +41,33 @@ def drop_repeated_lines(
             lookup_join(hashed, widespread, _HASH, "inner")
             .where(~(F.lit(keep_first) & F.col("doc_id").eqNullSafe(F.col("first_holder"))))
             .groupBy(*identity)
-            .agg(F.collect_set("position").alias("positions"))
+            .agg(F.sort_array(F.collect_set("position")).alias("positions"))
+            .select(*identity, F.size("positions").alias("count"), _flags(F.col("positions")).alias("flags"))
         )
 
-    loss, lines = spare_name(documents, "_loss"), spare_name(documents, "_lines")
-    dropped = F.coalesce(F.col(loss)["positions"], F.array())
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
+    loss = spare_name(documents, "_loss")
+    kept = F.zip_with(_lines(), F.col(loss)["flags"], lambda line, goes: F.when(~goes.eqNullSafe(True), line))
     results = {
-        "text": F.array_join(F.transform(kept, lambda position: F.col(lines)[position]), "\n"),
-        "n_lines": F.size(lines).cast("long"),
-        "n_dropped": F.size(dropped).cast("long"),
+        "text": F.when(F.col(loss).isNull(), whole_text()).otherwise(F.array_join(kept, "\n")),
+        "n_lines": F.size(_lines()).cast("long"),
+        "n_dropped": F.zeroifnull(F.col(loss)["count"]).cast("long"),
     }
-    matched = with_match(documents, identity, losses, loss)
-    return matched.withColumn(lines, _lines()).withColumns(results).drop(loss, lines)
+    return with_match(documents, identity, losses, loss).withColumns(results).drop(loss)
 
 
 def _lines() -> Column:
     return F.split(whole_text(), "\n")
 
 
+def _flags(positions: Column) -> Column:
+    """For sorted positions, one flag per line up to the last of them, so that lines can be picked in a single pass."""
+
+    def up_to(position: Column, previous: Column) -> Column:
+        return F.array_append(F.array_repeat(F.lit(False), position - previous - 1), True)
+
+    return F.flatten(F.array_compact(F.zip_with(positions, F.array_prepend(positions, -1), up_to)))
+
+
 def _hashed_lines(documents: DataFrame, identity: dict[str, Column], min_length: int) -> DataFrame:
     stripped = F.transform(_lines(), lambda line: F.btrim(line, F.lit(_WHITE_SPACE)))
     return (

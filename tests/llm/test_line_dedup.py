@@ -64,6 +64,12 @@ def test_random_and_odd_rows_agree_with_brute_force(spark, min_documents, keep_f
     assert_clashing_columns_kept(found)
 
 
+def test_a_filter_on_a_rewritten_text_of_very_many_lines_takes_linear_time(spark):
+    own = "\n".join(map(str, range(300_000)))
+    found = drop_repeated_lines(documents(spark, ["a shared line", f"\n{own}\na shared line\n"]))
+    assert values(found.where("text LIKE '%7%'"), "text") == [f"\n{own}\n"]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert values(drop_repeated_lines(documents(spark, [])), *RESULT) == []
 
