@@ -16,6 +16,9 @@ from pulselake.llm.minhash import Similarity, shingles
 from pulselake.operators.lookup import lookup_join
 from pulselake.storage.scratch import Scratch
 
+# A short text fills a block as if it had this many shingles, which bounds the texts that one task compares.
+_LEAST_WEIGHT = 100
+
 
 def verified_links(members: DataFrame, contents: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """Links from node `one` to node `other` that connect the same nodes as all similar pairs of each bucket would.
@@ -44,9 +47,8 @@ def _stars(members: DataFrame, contents: DataFrame, similarity: Similarity) -> D
 
 def _in_blocks(stars: DataFrame, similarity: Similarity) -> DataFrame:
     """Deal the nodes of each anchor into blocks of bounded size, keeping those linked to it apart from the strays."""
-    totals = stars.groupBy("anchor", "linked").agg(
-        F.ceil(F.sum("size") / similarity.shingles_per_block).alias("parts")
-    )
+    weight = F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT)))
+    totals = stars.groupBy("anchor", "linked").agg(F.ceil(weight / similarity.shingles_per_block).alias("parts"))
     block = F.struct("linked", "anchor", F.pmod(F.xxhash64("node"), "parts").alias("part"))
     return lookup_join(stars, totals, ["anchor", "linked"], "inner").select("node", "star", block.alias("block"))
 
