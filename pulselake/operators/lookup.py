@@ -17,6 +17,15 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     return rows.join(lookup, F.struct(*key) == F.col("_lookup_key"), how).drop("_lookup_key")
 
 
+def among(rows: DataFrame, batch: DataFrame, key: Sequence[str], how: str = "semi") -> DataFrame:
+    """The rows whose key occurs in `batch`, or with `how='anti'` the others. A null key occurs nowhere.
+
+    Only the batch's distinct keys take part, so Spark can broadcast them if they are few, and
+    `rows` are then filtered where they are read.
+    """
+    return lookup_join(rows, batch.select(*key).dropna().distinct(), key, how)
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
     """A left join that spreads each hot key evenly over all tasks, for when the work after it is heavy.
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulselake.functions.schemas import column_list
+from pulselake.operators.lookup import among
 from pulselake.storage.warehouse import Table
 
 
@@ -67,7 +68,7 @@ def upsert_latest(
 
     stored = table.read(touched)
     if withdrawal:
-        stored = stored.join(withdrawal.outdated(stored).join(keys, key, "anti"), key, "anti")
+        stored = stored.join(among(withdrawal.outdated(stored), keys, key, "anti"), key, "anti")
     batch = latest_versions(deliveries, key, summed) if summed else _as_versions(deliveries)
     both = batch.unionByName(stored.withColumn("_stored", F.lit(True)), allowMissingColumns=True)
     is_stale = "max(arrival) = max(arrival) FILTER (WHERE _stored)"
@@ -101,8 +102,7 @@ def unseen_rows(table: Table, deliveries: DataFrame, order: Sequence[str] = ("ar
     first = first_per_key(deliveries, key, order)
     if not table.partitions():
         return first
-    # Spark can broadcast a small batch into the semi join, which spares the stored keys a shuffle.
-    return first.join(table.read().select(*key).join(deliveries.select(*key), key, "semi"), key, "anti")
+    return first.join(among(table.read().select(*key), deliveries, key), key, "anti")
 
 
 def insert_if_absent(table: Table, deliveries: DataFrame, order: Sequence[str] = ("arrival",)) -> None:

@@ -23,6 +23,7 @@ QUARANTINE = TableSpec(
     columns="""reject_id STRING, target STRING, resource STRING, arrival STRING, received_at TIMESTAMP,
         account_id BIGINT, is_record BOOLEAN, reason STRING, raw STRING""",
     day_of="received_at",
+    key_fixes_day=True,
 )
 # `refreshed_batch` names the landed load that a daily refresh applied; it is null for other loads.
 LOAD_LOG = TableSpec(
@@ -88,7 +89,7 @@ def quarantine(warehouse: Warehouse, deliveries: DataFrame) -> None:
     rejects = deliveries.where("reason IS NOT NULL").select(
         "target", "resource", payload_text("arrival").alias("arrival"), "received_at", "reason", "raw", *optional
     )
-    reject_id = surrogate_key(*map(F.col, ("target", "resource", "arrival", "raw")))
+    reject_id = surrogate_key(*map(F.col, ("target", "resource", "arrival", "raw")), F.unix_micros("received_at"))
     warehouse.table(QUARANTINE).merge(rejects.withColumn("reject_id", reject_id))
 
 

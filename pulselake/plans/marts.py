@@ -48,8 +48,8 @@ def update_mart(
 ) -> None:
     """Build a mart the first time; afterwards merge in, by key, the rows beyond its high-water mark.
 
-    Columns that the model has gained join the stored mart, and columns it has lost stay. The staging
-    view as of this run remains available to SQL as a temporary view.
+    Columns that the model has gained join the stored mart, and columns it has lost stay. A run that
+    needs the whole staging view leaves it available to SQL as a temporary view.
 
     Args:
         run_time: The time that undated vitals take; now by default.
@@ -59,24 +59,27 @@ def update_mart(
         stamp: Constant columns to write on this run's rows.
     """
     table, source = warehouse.table(mart.table), warehouse.table(mart.source.table)
-    staged = mart.stage(source.read() if raw is None else raw)
-    staged.createOrReplaceTempView(mart.view_name)
 
-    def rows_of(some: DataFrame, for_time_filter: bool) -> DataFrame:
-        rows = mart.rows(some, run_time or utc_now(), for_time_filter)
+    def rows_of(staged: DataFrame, for_time_filter: bool = False) -> DataFrame:
+        rows = mart.rows(staged, run_time or utc_now(), for_time_filter)
         return rows.withColumns({name: F.lit(value) for name, value in stamp.items()}) if stamp else rows
 
+    def all_rows() -> DataFrame:
+        staged = mart.stage(source.read() if raw is None else raw)
+        staged.createOrReplaceTempView(mart.view_name)
+        return rows_of(staged)
+
     if rebuild or not table.exists():
-        table.replace(rows_of(staged, for_time_filter=False))
+        table.replace(all_rows())
     elif policy.per is not None:
-        table.merge(policy.new_rows(rows_of(staged, for_time_filter=False), table.read(), mart.time_column))
+        table.merge(policy.new_rows(all_rows(), table.read(), mart.time_column))
     else:
         # One mark is in the mart's last day, and what lies beyond it is in the raw days from there on.
         mark = policy.shared_mark(table.read(table.days()[-1:]), mart.time_column)
         if raw is None:
             undated = source.partitions().difference(source.days()) if mart.undated_at_run_time else ()
-            staged = mart.stage(source.read([*source.days(since=mark), *undated]))
-        table.merge(rows_of(staged, for_time_filter=True).where(F.col(mart.time_column) > F.lit(mark)))
+            raw = source.read([*source.days(since=mark), *undated])
+        table.merge(rows_of(mart.stage(raw), for_time_filter=True).where(F.col(mart.time_column) > F.lit(mark)))
 
 
 def update_marts(

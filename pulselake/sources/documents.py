@@ -17,15 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from pulselake.functions.times import utc_now
-from pulselake.storage.paths import SharedFolder
+from pulselake.storage.paths import NO_CHECKSUM_FILES, SharedFolder
 
 # Maps a column of bytes to STRUCT<pages: ARRAY<STRING>, error: STRING>, exactly one of them null.
 Decoder = Callable[[Column], Column]
 
 _REPORT_NAME = r"(?s)^[^._/][^/]*\.pdf(?!.)"
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-# On a mounted folder Hadoop looks for a checksum file beside each file, and fails if the name has a colon.
-_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 # The paths are names, not patterns. A file that cannot be opened gives no row, but stays among the `listed_files`.
 _LISTED_PATHS = {"__globPaths__": "false", "ignoreMissingFiles": "true", "ignoreCorruptFiles": "true"}
 
@@ -91,9 +89,9 @@ def watch_uploads(
     Files must appear whole, as by a rename. Spark goes by path, and misses one that is changed in place.
     Subfolders are not listed, at the price that Hadoop's pattern matching allows no colon in a name.
     """
-    literal = "".join(f"\\{sign}" if sign in "\\*?[]{}" else sign for sign in SharedFolder(spark, folder).location)
-    files = _binary_files(spark.readStream, f"{literal}/*.pdf")
-    files = _directly_in(files, SharedFolder(spark, folder))
+    watched = SharedFolder(spark, folder)
+    literal = "".join(f"\\{sign}" if sign in "\\*?[]{}" else sign for sign in watched.location)
+    files = _directly_in(_binary_files(spark.readStream, f"{literal}/*.pdf"), watched)
     return _uploads_of(files, patient_id, metadata, F.col("modificationTime"))
 
 
@@ -113,7 +111,7 @@ def scan_upload_folders(root: str, manifest: DataFrame, levels: int = 1) -> Data
 
 
 def _binary_files(reader: DataFrameReader | DataStreamReader, paths: str | list[str], **options: str) -> DataFrame:
-    options = {"recursiveFileLookup": "true", **_NO_CHECKSUM_FILES, **options}
+    options = {"recursiveFileLookup": "true", **NO_CHECKSUM_FILES, **options}
     return _named(reader.format("binaryFile").schema(_BINARY_FILE).options(**options).load(paths))
 
 

@@ -6,6 +6,10 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Options for readers and writers. On a mounted folder Hadoop keeps a checksum file beside each file, which doubles
+# the cost of a small one, and fails if the name has a colon. Parquet has checksums of its own.
+NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 class SharedFolder:
     """The few metadata operations that DataFrame readers and writers do not offer.

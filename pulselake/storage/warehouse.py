@@ -20,8 +20,9 @@ from pyspark.sql.types import DateType, StructType
 
 from pulselake.functions.schemas import struct_type
 from pulselake.functions.times import utc_day
+from pulselake.operators.lookup import among
 from pulselake.session import overriding
-from pulselake.storage.paths import SharedFolder
+from pulselake.storage.paths import NO_CHECKSUM_FILES, SharedFolder
 from pulselake.storage.scratch import scratch_folder
 
 _UNDATED = "undated-"
@@ -115,7 +116,7 @@ class Table:
             return self.partitions_for(keys)
         stored = self._scan(state, state.folders).select(*self.spec.key, "_metadata.file_path")
         found = stored.withColumn("file_path", F.split_part("file_path", F.lit("/"), F.lit(-2)))
-        found = found.join(keys.select(*self.spec.key), list(self.spec.key), "semi").select("file_path").distinct()
+        found = among(found, keys, self.spec.key).select("file_path").distinct()
         return {_partition_of(folder) for (folder,) in found.collect()}
 
     def partitions_for(self, rows: DataFrame) -> set[str]:
@@ -146,7 +147,7 @@ class Table:
             keys = keys.unionByName(deleted.select(*locating))
         touched = self.partitions_holding(keys) if partitions is None else partitions
         if touched := self.partitions().intersection(touched):
-            others = self.read(touched).join(keys.select(*self.spec.key), list(self.spec.key), "anti")
+            others = among(self.read(touched), keys, self.spec.key, "anti")
             rows = others.unionByName(rows, allowMissingColumns=True)
         self.rewrite(touched, rows)
 
@@ -203,7 +204,7 @@ class Table:
         with overriding(rows.sparkSession, _WRITE_SETTINGS):
             # Unlike a repartition, a rebalance splits a large day over many tasks.
             regrouped = rows.hint("rebalance", "_day") if regroup else rows
-            regrouped.write.partitionBy("_day").parquet(f"{self.location}/{name}")
+            regrouped.write.options(**NO_CHECKSUM_FILES).partitionBy("_day").parquet(f"{self.location}/{name}")
         folders = [f"{name}/{part}" for part in self._root.names(f"{self._folder}/{name}") if part.startswith("_day=")]
         return _State(StructType(list(known.values())).jsonValue(), folders)
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pulselake.analytics.training import daily_totals
 from pulselake.functions.times import utc_day
 from pulselake.models import marts, staging
-from pulselake.operators.lookup import lookup_join
+from pulselake.operators.lookup import among, lookup_join
 from pulselake.operators.merge import last_per_key
 from pulselake.sources.landing import decode_landed
 from pulselake.sources.resource import ARRIVAL_TYPE
@@ -96,8 +96,7 @@ def daily_workout_totals(warehouse: Warehouse, workout_records: DataFrame) -> Da
 def _newer_than(applied: Table, deliveries: DataFrame) -> DataFrame:
     """Each key's last delivery, unless a later one is applied, with the applied row as `superseded`."""
     key = list(applied.spec.key)
-    # Spark can broadcast a small increment into the semi join, which spares the applied rows a shuffle.
-    known = applied.read().join(deliveries.select(*key), key, "semi").selectExpr(*key, "struct(*) AS superseded")
+    known = among(applied.read(), deliveries, key).selectExpr(*key, "struct(*) AS superseded")
     compared = last_per_key(deliveries, key).join(known, key, "left")
     return compared.where("superseded IS NULL OR arrival > superseded.arrival")
 

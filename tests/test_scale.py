@@ -139,6 +139,8 @@ def test_parsing_takes_one_scan_and_stays_in_the_jvm(spark, data_dir, query, shu
 def test_filters_do_not_parse_a_payload_again(spark, data_dir):
     # Once to validate, once to read the members.
     assert final_plan(steps.flatten_observations(spark, data_dir).where("value_num > 0")).count("from_json(") == 2
+    # Once to check and split the page, once to read the record. Two more are reached only by a page that fails.
+    assert final_plan(steps.flatten_sleeps(spark, data_dir).where("nap")).count("from_json(") == 2 + 2
 
 
 def test_a_window_takes_one_scan_of_the_pages(spark, warehouse, data_dir):
