@@ -8,12 +8,14 @@ order of their proportions, each only if it raises the likelihood by more than a
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulselake.llm import stretches
 from pulselake.llm.batches import broadcast_model, over_texts
 from pulselake.llm.columns import whole_text, with_fields
 from pulselake.llm.hashing import code_points
@@ -49,7 +51,7 @@ class LanguageModel:
         """The main language, its proportion among all languages, and the chosen languages with their shares."""
         if not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, []
-        buckets, counts = np.unique(_gram_buckets(text), return_counts=True)
+        buckets, counts = gram_counts(text)
         likelihoods, weights = self.probabilities.take(buckets, axis=1), (counts / counts.sum()).astype(np.float32)
         penalty = self.fixed_penalty / counts.sum() + self.penalty_per_gram
 
@@ -100,7 +102,8 @@ def train(documents: DataFrame, smoothing: float = 0.01, max_languages: int = 25
         tallies = defaultdict(lambda: np.zeros(2**_BUCKET_BITS, np.int64))
         for batch in batches:
             for language, text in zip(*batch.columns):
-                np.add.at(tallies[rows[language.as_py()]], _gram_buckets(text.as_py()), 1)
+                for buckets in _gram_buckets(text.as_py()):
+                    np.add.at(tallies[rows[language.as_py()]], buckets, 1)
         for row, tally in tallies.items():
             seen = np.flatnonzero(tally)
             yield pa.record_batch({"cell": seen + (row << _BUCKET_BITS), "grams": tally[seen]})
@@ -132,13 +135,27 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return with_fields(documents, found)
 
 
-def _gram_buckets(text: str) -> np.ndarray:
-    """The buckets of all n-grams of two or more characters, once the text is lower-case words and single spaces."""
-    points = code_points(f" {text.lower()} ")
-    letters = in_word(points)
-    points = np.where(letters, points, ord(" "))[letters | np.append(True, letters[:-1])]
-    hashes, buckets = points * _MULTIPLIER, []
-    for last in range(1, _LONGEST_GRAM):
-        hashes = (hashes[:-1] ^ points[last:]) * _MULTIPLIER
-        buckets.append(hashes >> (32 - _BUCKET_BITS))
-    return np.concatenate(buckets)
+def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that the n-grams of a whole text fall into, in order, and how many fall into each."""
+
+    def added(one: tuple, other: tuple) -> tuple[np.ndarray, np.ndarray]:
+        totals = np.bincount(*map(np.append, one, other)).astype(np.int64)
+        return np.flatnonzero(totals), totals[totals > 0]
+
+    return reduce(added, (np.unique(buckets, return_counts=True) for buckets in _gram_buckets(text)))
+
+
+def _gram_buckets(text: str) -> Iterator[np.ndarray]:
+    """By stretch, the buckets of all n-grams of two or more characters, in lower-case words and single spaces."""
+    text, carried = f"{text.lower()} ", code_points(" ")
+    for part in stretches.overlapping(len(text)):
+        points = np.concatenate([carried, code_points(text[part])])
+        letters = in_word(points)
+        points = np.where(letters, points, ord(" "))[letters | np.append(True, letters[:-1])]
+        hashes, buckets = points * _MULTIPLIER, []
+        for last in range(1, _LONGEST_GRAM):
+            hashes = (hashes[:-1] ^ points[last:]) * _MULTIPLIER
+            # The n-grams that end among the carried characters belong to the stretch before.
+            buckets.append(hashes[max(len(carried) - last, 0) :] >> (32 - _BUCKET_BITS))
+        carried = points[1 - _LONGEST_GRAM :]
+        yield np.concatenate(buckets)

@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pulselake.llm import stretches
 from pulselake.llm.hashing import RollingHash, mix, runs, runs_per_text
 
 _IN_WORD = np.array([not bytes([code]).isspace() for code in range(256)])
@@ -29,11 +30,9 @@ def shingles(text: str, width: int) -> set[tuple[bytes, ...]]:
 def shingle_hashes(texts: Sequence[str], width: int) -> list[np.ndarray]:
     """For each text, the 64-bit hashes of its `shingles`."""
     contents = [text.encode().lower() for text in texts]
-    symbols = np.frombuffer(b" ".join(contents), np.uint8)
-    starts, stops = runs(_IN_WORD.take(symbols))
-    words = RollingHash(RollingHash(symbols).spans(starts, stops))
-    hashes, first = [], 0
-    for size in runs_per_text(starts, contents).tolist():
+    words, sizes = _word_hashes(contents)
+    words, hashes, first = RollingHash(words), [], 0
+    for size in sizes.tolist():
         span = max(min(width, size), 1)
         found = np.sort(words.spans(slice(first, first + size - span + 1), slice(first + span, first + size + 1)))
         hashes.append(np.append(found[:1], found[1:][found[1:] != found[:-1]]))
@@ -41,6 +40,17 @@ def shingle_hashes(texts: Sequence[str], width: int) -> list[np.ndarray]:
     return hashes
 
 
+def _word_hashes(contents: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the words of all texts in a row, and how many words each text has."""
+    hashes, sizes = [], 0
+    for offset, stretch in stretches.of_whole_words(b" ".join(contents)):
+        symbols = np.frombuffer(stretch, np.uint8)
+        starts, stops = runs(_IN_WORD.take(symbols))
+        hashes.append(RollingHash(symbols).spans(starts, stops))
+        sizes += runs_per_text(offset + starts, contents)
+    return np.concatenate(hashes), sizes
+
+
 @dataclass(frozen=True)
 class TensoredBands:
     """Two sets meet in a table exactly if at least two of their `halves` agree."""

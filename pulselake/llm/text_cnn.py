@@ -11,6 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+from pulselake.llm import stretches
 from pulselake.llm.hashing import RollingHash, code_points, runs, runs_per_text
 from pulselake.llm.letters import in_word
 
@@ -54,8 +55,14 @@ class TextCnn:
     def probabilities(self, texts: Sequence[str]) -> np.ndarray:
         """How likely each whole text is to have the label 1."""
         features, starts = self._features(texts)
-        responses = self.filters @ self._windows(self._vectors(features)).T
-        return self._output(np.maximum.reduceat(responses, starts, axis=1).T)[1]
+        pooled = np.full((len(texts), len(self.filters)), -np.inf, np.float32)
+        for part in stretches.overlapping(features.shape[1], self._span - 1):
+            responses = self.filters @ self._windows(self._vectors(features[:, part])).T
+            offsets = starts - part.start
+            present = slice(np.searchsorted(offsets, 0, "right") - 1, np.searchsorted(offsets, responses.shape[1]))
+            greatest = np.maximum.reduceat(responses, offsets[present].clip(0), axis=1).T
+            pooled[present] = np.maximum(pooled[present], greatest)
+        return self._output(pooled)[1]
 
     def fit(self, texts: Sequence[str], labels: Sequence[int], prior_odds: float = 1.0) -> "TextCnn":
         """Train on batches that hold both labels equally often, then shift to the `prior_odds` of the label 1.
@@ -86,16 +93,24 @@ class TextCnn:
     def _features(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """One column of buckets per word, with padding around each text, and the column where each text starts."""
         texts = [text.lower() for text in texts]
-        points = code_points(" ".join(texts))
+        found = [self._words(*stretch) for stretch in stretches.of_whole_words(" ".join(texts))]
+        words = sum(runs_per_text(starts, texts) for starts, _ in found)
+        shape = (1 + len(self.settings.stem_lengths), words.sum() + self._span * (len(texts) + 1))
+        features, placed = np.full(shape, _PADDING, np.int32), 0
+        for starts, buckets in found:
+            gaps = np.repeat(np.arange(len(texts)) + 1, runs_per_text(starts, texts))
+            features[:, placed + np.arange(len(starts)) + self._span * gaps] = buckets
+            placed += len(starts)
+        return features, np.cumsum(words + self._span) - (words + self._span)
+
+    def _words(self, offset: int, stretch: str) -> tuple[np.ndarray, np.ndarray]:
+        """Where each word of a stretch starts, and the buckets of the word and of its stems."""
+        points = code_points(stretch)
         starts, stops = runs(in_word(points))
-        words = runs_per_text(starts, texts)
-        columns = np.arange(len(starts)) + self._span * np.repeat(np.arange(len(texts)) + 1, words)
         hashes = RollingHash(points)
         ends = [stops, *[np.minimum(stops, starts + length) for length in self.settings.stem_lengths]]
-        features = np.full((len(ends), len(starts) + self._span * (len(texts) + 1)), _PADDING, np.int32)
-        for row, end in enumerate(ends):
-            features[row, columns] = 1 + (hashes.spans(starts, end) >> row) % (self.settings.buckets - 1)
-        return features, np.cumsum(words + self._span) - (words + self._span)
+        buckets = [1 + (hashes.spans(starts, end) >> row) % (self.settings.buckets - 1) for row, end in enumerate(ends)]
+        return offset + starts, np.array(buckets, np.int32)
 
     def _vectors(self, features: np.ndarray) -> np.ndarray:
         return sum(self.embeddings.take(buckets, axis=0) for buckets in features)

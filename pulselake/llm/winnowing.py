@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulselake.llm import stretches
 from pulselake.llm.batches import list_array, over_texts
 from pulselake.llm.columns import with_fields
 from pulselake.llm.hashing import RollingHash, code_points
@@ -32,9 +33,17 @@ class Winnowing:
         """The chosen hashes of a text and where their k-grams start."""
         if not text:
             return np.empty(0, np.int64), np.empty(0, np.int32)
-        hashes = RollingHash(code_points(text)).grams(min(self.gram, len(text)))
-        positions = rightmost_minima(hashes, min(self.window, len(hashes)))
-        return hashes[positions].view(np.int64), positions
+        gram = min(self.gram, len(text))
+        window = min(self.window, len(text) - gram + 1)
+        hashes, positions, last = [], [], -1
+        for part in stretches.overlapping(len(text), gram + window - 2):
+            grams = RollingHash(code_points(text[part])).grams(gram)
+            minima = rightmost_minima(grams, window)
+            # The windows on either side of a cut may choose the same hash.
+            chosen, last = minima[minima > last - part.start], part.start + int(minima[-1])
+            hashes.append(grams[chosen])
+            positions.append(chosen + part.start)
+        return np.concatenate(hashes).view(np.int64), np.concatenate(positions)
 
 
 def rightmost_minima(hashes: np.ndarray, window: int) -> np.ndarray:
