@@ -8,6 +8,8 @@ Nothing is shuffled: repeated rows get equal results, and an empty table stays e
 import re
 from bisect import bisect_right
 from itertools import accumulate
+from operator import attrgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,8 +18,6 @@ from pulselake.llm.batches import broadcast_model, over_texts
 from pulselake.llm.columns import with_fields
 from pulselake.llm.markov import RandomnessModel
 
-Span = tuple[str, int, int]
-
 # The known forms of secrets: a pattern whose last group is the secret, and the least length of that.
 _KNOWN_FORMS = {
     "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 8),
@@ -26,14 +26,24 @@ _KNOWN_FORMS = {
 }
 KNOWN_KINDS = tuple(_KNOWN_FORMS)
 RANDOM_KIND = "random"
-_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "value_start": pa.int32()}))
+_SPANS_DDL = "ARRAY<STRUCT<kind: STRING, start: INT, end: INT, value_start: INT>>"
 _REDACTED = pa.struct([("text", pa.string()), ("n_redacted", pa.int64())])
 
 
+class Span(NamedTuple):
+    """A whole finding, such as 'token: ...'. The secret itself runs from `value_start` to its end."""
+
+    kind: str
+    start: int
+    end: int
+    value_start: int
+
+
 def find_secrets(
     documents: DataFrame, model: RandomnessModel, min_length: int = 20, min_ratio: float = 10.0
 ) -> DataFrame:
-    """Add each row's `secrets`: structs of `kind`, `start` and `end`, in code points with the end excluded.
+    """Add each row's `secrets`: structs with the fields of `Span`, in code points with the end excluded.
 
     They are in order of start, and then of kind: assign, access, hex, random. Spans of different
     kinds may overlap, but a random one never lies within another. A null or empty text has none.
@@ -47,7 +57,7 @@ def find_secrets(
     def find(texts: list[str]) -> pa.Array:
         return pa.array([_spans(text, shared.value, min_length, min_ratio) for text in texts], _SPANS)
 
-    return documents.withColumn("secrets", over_texts(find, "ARRAY<STRUCT<kind: STRING, start: INT, end: INT>>"))
+    return documents.withColumn("secrets", over_texts(find, _SPANS_DDL))
 
 
 def redact_secrets(
@@ -55,7 +65,7 @@ def redact_secrets(
 ) -> DataFrame:
     """Put `mask` in the place of what `find_secrets` finds in each `text`, and add `n_redacted`.
 
-    Overlapping spans share one mask. A null text becomes an empty one.
+    An assignment keeps its name, and overlapping secrets share one mask. A null text becomes an empty one.
     """
     shared = broadcast_model(documents.sparkSession, model)
 
@@ -68,29 +78,25 @@ def redact_secrets(
 
 def _spans(text: str, model: RandomnessModel, min_length: int, min_ratio: float) -> list[Span]:
     spans = [
-        (kind, *match.span(match.lastindex))
+        Span(kind, *match.span(), match.start(match.lastindex))
         for kind, (pattern, least) in _KNOWN_FORMS.items()
         for match in re.finditer(pattern, text)
         if len(match[match.lastindex]) >= least
     ]
-    spans.sort(key=_start)
-    starts, covered_to = [*map(_start, spans)], [*accumulate((end for _, _, end in spans), max, initial=0)]
+    spans.sort(key=attrgetter("start"))
+    starts, covered_to = [span.start for span in spans], [*accumulate((span.end for span in spans), max, initial=0)]
     for run in re.finditer(f"[A-Za-z0-9+/_-]{{{min_length},}}={{0,2}}", text):
         is_new = run.end() > covered_to[bisect_right(starts, run.start())]
         if is_new and model.log_likelihood_ratio(run[0].rstrip("=")) >= min_ratio:
-            spans.append((RANDOM_KIND, *run.span()))
-    return sorted(spans, key=_start)
-
-
-def _start(span: Span) -> int:
-    return span[1]
+            spans.append(Span(RANDOM_KIND, *run.span(), run.start()))
+    return sorted(spans, key=attrgetter("start"))
 
 
 def _between(text: str, spans: list[Span]) -> list[str]:
-    """The parts of the text before, between and after the spans."""
+    """The parts of the text before, between and after the secrets."""
     parts, position = [], 0
-    for _, start, end in spans:
-        if start >= position:
-            parts.append(text[position:start])
-        position = max(position, end)
+    for span in sorted(spans, key=attrgetter("value_start")):
+        if span.value_start >= position:
+            parts.append(text[position : span.value_start])
+        position = max(position, span.end)
     return [*parts, text[position:]]

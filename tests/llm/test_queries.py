@@ -49,7 +49,7 @@ def test_known_secrets_are_those_of_the_patterns_and_prose_gains_no_others(spark
     expected = []
     for doc_id, text in texts:
         matches = [(kind, least, match) for kind, form, least in forms for match in re.finditer(form, text)]
-        spans = [(kind, *match.span(1)) for kind, least, match in matches if len(match[1]) >= least]
+        spans = [(kind, *match.span()) for kind, least, match in matches if len(match[1]) >= least]
         listed = ",".join("{}:{}:{}".format(*span) for span in sorted(spans, key=lambda span: span[1]))
         expected.append((doc_id, *[listed.count(kind) for kind, *_ in forms], sha256(listed), listed))
     assert values(queries.secret_spans(spark, folder)) == expected

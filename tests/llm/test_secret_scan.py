@@ -21,15 +21,15 @@ from tests.llm.corpus import (
 
 HEX, KEY = "0123456789abcdef" * 2, "q7Zk2Xv9RbT4mWc8YpL3nHd6"
 SPANS = {
-    "\N{TEST TUBE} PassWord = 'hunter22'": [("assign", 14, 22)],
+    "\N{TEST TUBE} PassWord = 'hunter22'": [("assign", 2, 22, 14)],
     "passwd=seven77": [],
-    '{"apikey":"a.b-c_d+e"}': [("assign", 11, 20)],
+    '{"apikey":"a.b-c_d+e"}': [("assign", 2, 20, 11)],
     "token=secret: abcdefghij": [],
     "ſecret=abcdefghij": [],
-    f"token: {HEX}": [("assign", 7, 39), ("hex", 7, 39)],
+    f"token: {HEX}": [("assign", 0, 39, 7), ("hex", 7, 39, 7)],
     f"x {HEX[1:]}.": [],
-    f"{HEX} AKIAABCDEFGHIJKL AKIAABCDEFGHIJK": [("hex", 0, 32), ("access", 33, 49)],
-    f"Bearer {KEY}== and secret={KEY}": [("random", 7, 33), ("assign", 45, 69)],
+    f"{HEX} AKIAABCDEFGHIJKL AKIAABCDEFGHIJK": [("hex", 0, 32, 0), ("access", 33, 49, 33)],
+    f"Bearer {KEY}== and secret={KEY}": [("random", 7, 33, 7), ("assign", 38, 69, 45)],
 }
 NAMES = """
     AbstractSingletonProxyFactoryBean getElementsByClassName MAX_CONCURRENT_DOWNLOADS internationalization_of_dates
@@ -47,7 +47,7 @@ def model(spark) -> markov.RandomnessModel:
 def test_spans_follow_the_patterns_in_code_points(spark, model):
     found = values(find_secrets(documents(spark, list(SPANS)), model, min_length=24, min_ratio=15), "doc_id", "secrets")
     spans = [[tuple(span.values()) for span in secrets] for _, secrets in found]
-    assert [[span for span in row if span != ("random", 2, 33)] for row in spans] == list(SPANS.values())
+    assert [[span for span in row if span != ("random", 2, 33, 2)] for row in spans] == list(SPANS.values())
 
 
 def test_held_out_keys_and_identifiers_are_told_apart(model):
