@@ -18,30 +18,50 @@ from pulselake.storage.scratch import Scratch
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose score reaches the threshold of their language, as learned from `labels`."""
+    """Drop the documents whose score reaches the threshold of their language, as learned from `labels`.
+
+    Texts are scored whole, a null one like an empty one, and repeated rows stay or go together. A
+    score equal to the threshold goes. A null language is calibrated like any other, and without
+    labelled documents all stay.
+    """
     labels = Landing(spark, sf_dir).table("labels")
     return in_same_columns(docs, lambda rows: judge_toxicity(rows, labels).where("NOT rejected"))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each line only in the first document that holds it. A document that this leaves blank goes."""
+    """Leave each line only in the first document that holds it. A document that this leaves blank goes.
+
+    One that came blank or null stays, a null text as an empty one. Rows with the same `doc_id` take
+    no lines from each other, and those without one come last. `n_chars` is counted anew.
+    """
     has_content = (F.col("n_dropped") == 0) | F.col("text").rlike(r"\S")
     return _recounted(in_same_columns(docs, lambda rows: drop_repeated_lines(rows).where(has_content)))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that is linked by five-word shingles at a similarity of 0.8."""
+    """Keep one document of each group that is linked by five-word shingles at a similarity of 0.8.
+
+    The smallest `doc_id` stays, in a single row even if it is repeated or tied; a row without an id
+    stays only if none of its group has one. Null and blank texts resemble nothing, and all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials and random keys by a mask. No document goes."""
+    """Replace credentials and random keys by a mask. No document goes.
+
+    Texts are scanned whole, a null one becomes empty, and `n_chars` is counted anew.
+    """
     model = markov.train(labelled_samples(docs))
     return _recounted(in_same_columns(docs, lambda rows: redact_secrets(rows, model)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token `ids` and its place in a sequence of 4,096 tokens."""
+    """One row per piece of a document, with its token `ids` and its place in a sequence of 4,096 tokens.
+
+    Only longer documents are cut. A null or empty text is its end id alone, and repeated rows and
+    those without a `doc_id` are packed like any other. Further columns are left behind.
+    """
     pieces = cut_into_pieces(docs.select("doc_id", "text"), tokenizer_file(WORD_TOKENIZER), END_ID)
     return pack(pieces).withColumn("ids_crc32", F.crc32("ids"))
 
@@ -58,8 +78,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`, each to what the one before wrote under `spark.checkpoint.dir`.
 
-    All stages but the last return the columns that they were given, further ones included. A null
-    text counts as empty, a repeated row goes with the near duplicates, and an empty table gives no pieces.
+    All stages but the last return the columns that they were given, further ones unchanged whatever
+    their names. Every stage turns an empty table into an empty one.
     """
     docs, scratch = Landing(spark, sf_dir).table("documents"), Scratch(spark)
     for _, stage in STAGES:
