@@ -1,6 +1,6 @@
 """Workouts: totals, records, context and accumulated load."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulselake.functions.numbers import ratio
@@ -13,6 +13,8 @@ from pulselake.operators.temporal import as_of_join, covering_interval_join
 
 FITNESS_DAYS = 42
 FATIGUE_DAYS = 7
+# Undoing this many days of the fastest decay stays far within the range of a double.
+_PERIOD_DAYS = 1024
 
 
 def _sport() -> Column:
@@ -100,40 +102,56 @@ def fitness_fatigue(workouts: DataFrame) -> DataFrame:
     """Exponential averages of daily strain over 42 days (fitness) and 7 days (fatigue).
 
     There is a row for every day from a user's first workout to the last. Strain is summed per day
-    first, so the recurrence runs over at most one element per calendar day. It steps from training
-    day to training day; the rest days in between only decay, and are filled in afterwards.
+    first, so a user's windows hold at most one row per calendar day. Levels are worked out for the
+    training days; the rest days in between only decay, and are filled in afterwards.
     """
-
-    def decayed(level: Column, horizon: int, days: Column) -> Column:
-        return level * F.pow(F.lit((horizon - 1) / horizon), days)
-
-    def advance(history: Column, today: Column) -> Column:
-        last = F.try_element_at(history, F.lit(-1))
-        days = F.datediff(today["day"], last["day"])
-        levels = [
-            (F.zeroifnull(decayed(last[name], horizon, days)) + today["load"] / horizon).alias(name)
-            for name, horizon in (("fitness", FITNESS_DAYS), ("fatigue", FATIGUE_DAYS))
-        ]
-        return F.array_append(history, F.struct(today["day"].alias("day"), today["load"].alias("load"), *levels))
-
-    no_history = F.array().cast("ARRAY<STRUCT<day: DATE, load: DOUBLE, fitness: DOUBLE, fatigue: DOUBLE>>")
+    in_order = Window.partitionBy("user_id").orderBy("day")
     training_days = (
         workouts.dropna(subset=["user_id", "start"])
         .groupBy("user_id", utc_day("start").alias("day"))
         .agg(F.sum(F.zeroifnull("workout_strain")).alias("load"))
-        .groupBy("user_id")
-        .agg(F.aggregate(F.sort_array(F.collect_list(F.struct("day", "load"))), no_history, advance).alias("history"))
-        .selectExpr("user_id", "inline(transform(history, (state, i) -> struct(state, get(history, i + 1) AS next)))")
+        .withColumn("next_day", F.lead("day").over(in_order))
     )
+    levels = _with_level(_with_level(training_days, "fitness", FITNESS_DAYS), "fatigue", FATIGUE_DAYS)
     rest = F.col("rest")
     return (
-        training_days.selectExpr("*", "explode(sequence(0, coalesce(datediff(next.day, state.day) - 1, 0))) AS rest")
+        levels.selectExpr("*", "explode(sequence(0, coalesce(datediff(next_day, day) - 1, 0))) AS rest")
         .select(
             "user_id",
-            F.date_add("state.day", rest).alias("day"),
-            F.when(rest == 0, F.col("state.load")).otherwise(0.0).alias("daily_load"),
-            decayed(F.col("state.fitness"), FITNESS_DAYS, rest).alias("fitness"),
-            decayed(F.col("state.fatigue"), FATIGUE_DAYS, rest).alias("fatigue"),
+            F.date_add("day", rest).alias("day"),
+            F.when(rest == 0, F.col("load")).otherwise(0.0).alias("daily_load"),
+            _decayed(F.col("fitness"), FITNESS_DAYS, rest).alias("fitness"),
+            _decayed(F.col("fatigue"), FATIGUE_DAYS, rest).alias("fatigue"),
         )
         .withColumn("load_ratio", F.try_divide("fatigue", "fitness"))
     )
+
+
+def _decayed(level: Column, horizon: int, days: Column) -> Column:
+    return level * F.pow(F.lit((horizon - 1) / horizon), days)
+
+
+def _with_level(training_days: DataFrame, name: str, horizon: int) -> DataFrame:
+    """Add, as `name`, the exponential average of all of a user's `load` up to each `day`.
+
+    Loads that are dated back to one day simply add up, which makes the average a running sum. Dating
+    back too far would overflow, so the sum restarts in each period, and earlier periods add their totals.
+    """
+
+    def period_of(day: str) -> Column:
+        return F.unix_date(day) - F.pmod(F.unix_date(day), F.lit(_PERIOD_DAYS))
+
+    def carried(total: Column, earlier: Column) -> Column:
+        return total + _decayed(earlier["total"], horizon, F.col("period") - earlier["period"])
+
+    age = F.unix_date("day") - F.col("period")
+    in_period = Window.partitionBy("user_id", "period").orderBy("day")
+    before = Window.partitionBy("user_id").orderBy("period", "day").rowsBetween(Window.unboundedPreceding, -1)
+    closing = F.when(period_of("next_day") > F.col("period"), F.struct("period", "total"))
+    return (
+        training_days.withColumn("period", period_of("day"))
+        .withColumn("total", F.sum(_decayed(F.col("load") / horizon, horizon, -age)).over(in_period))
+        .withColumn("earlier", F.collect_list(closing).over(before))
+        .withColumn(name, _decayed(F.aggregate("earlier", F.col("total"), carried), horizon, age))
+        .drop("period", "total", "earlier")
+    )
