@@ -41,7 +41,8 @@ class PivotTable:
 def build_pivot_table(vectors: DataFrame, scale: int = 256, pivots: int = 32, sample_size: int = 2048) -> PivotTable:
     """Index every row of `vec_id` and `embedding`, with each component x as floor(`scale` * x).
 
-    The pivots are picked from a sample of at most `sample_size` rows, and affect only the speed.
+    The pivots are picked from a sample of at most `sample_size` rows, and affect only the speed. It is
+    drawn by id, so many rows under a few ids may leave it empty; without pivots, the norms alone give the bounds.
 
     A row takes no part if its id or vector is null, if a component is null or not finite, or if
     the vector is so long that a score could overflow 64 bits. Shorter vectors count as padded with zeros.
@@ -116,7 +117,8 @@ class Block:
 
     def _score_bounds(self, norm: float, distances: np.ndarray) -> np.ndarray:
         gaps = np.abs(np.subtract(self.distances, distances[:, None], out=self._gaps), out=self._gaps)
-        least_distances = (gaps.max(axis=0) - _ROUNDING * (norm + self._norms + distances.max())).clip(0)
+        slack = _ROUNDING * (norm + self._norms + distances.max(initial=0))
+        least_distances = (gaps.max(axis=0, initial=0) - slack).clip(0)
         return ((1 + _ROUNDING) * (norm**2 + self._norms**2) - least_distances**2) / 2
 
 
