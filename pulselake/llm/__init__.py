@@ -4,6 +4,7 @@ The operators take a DataFrame of documents, with `doc_id` and `text`, and follo
 
 - A null text is an empty one, and bytes that are not UTF-8 read as U+FFFD. Texts are always read whole,
   so a task needs memory in proportion to its longest text, but not to the number of its rows.
+- An empty table gives an empty result.
 - Other columns pass through, whatever their names. One that is named like a result is replaced by it.
 - What a job reads twice is written under `spark.checkpoint.dir`, so it survives the loss of any executor.
 """

@@ -5,15 +5,18 @@ two runs are easy to compare. Tokenizer files are taken from the folder that TOK
 """
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulselake.llm import language_id, markov, pivot_search, sentence_pieces
+from pulselake.llm.collocations import mine_collocations, strongest
 from pulselake.llm.line_dedup import drop_repeated_lines
 from pulselake.llm.minhash import Similarity
 from pulselake.llm.near_duplicates import with_components
 from pulselake.llm.packing import pack
+from pulselake.llm.personal_data import PLAIN_KINDS, find_personal_data
 from pulselake.llm.secret_samples import labelled_samples
 from pulselake.llm.secret_scan import KNOWN_KINDS, find_secrets
 from pulselake.llm.token_pieces import cut_into_pieces
@@ -67,19 +70,7 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its secrets of each known form, the digest of their spans, and all spans, random ones too."""
     documents = Landing(spark, folder).table("documents")
-
-    def of_kinds(*kinds: str) -> Column:
-        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
-
-    def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-
-    return find_secrets(documents, markov.train(labelled_samples(documents))).select(
-        "doc_id",
-        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in KNOWN_KINDS],
-        F.sha2(listed(of_kinds(*KNOWN_KINDS)), 256).alias("base_sha256"),
-        listed(F.col("secrets")).alias("spans"),
-    )
+    return _span_report(find_secrets(documents, markov.train(labelled_samples(documents))), "secrets", KNOWN_KINDS)
 
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,3 +100,29 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest inner product."""
     vectors = Landing(spark, folder).table("embeddings")
     return pivot_search.top_k(pivot_search.build_pivot_table(vectors), vectors.where("vec_id % 50 = 0"))
+
+
+def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to five words, with the counts behind their scores."""
+    ranked = strongest(mine_collocations(Landing(spark, folder).table("documents")), 2000)
+    return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its plain identifiers of each kind, the digest of their spans, and all spans, disguised too."""
+    return _span_report(find_personal_data(Landing(spark, folder).table("documents")), "personal_data", PLAIN_KINDS)
+
+
+def _span_report(documents: DataFrame, column: str, counted: Sequence[str]) -> DataFrame:
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter(column, lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return documents.select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in counted],
+        F.sha2(listed(of_kinds(*counted)), 256).alias("base_sha256"),
+        listed(F.col(column)).alias("spans"),
+    )

@@ -40,3 +40,29 @@ scored AS (
     FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id WHERE q.vec_id % 50 = 0)
 SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
 FROM scored QUALIFY rank <= 5"""
+
+TOP_COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(
+        unnest(string_split_regex({_LOWER.format("coalesce(text, '')")}, '[.,;:!?\x0A-\x0D]')), '[^ \x09]+') AS words
+    FROM documents),
+starts AS (
+    SELECT lang, words[start:start + 4] AS words FROM (SELECT *, generate_subscripts(words, 1) AS start FROM pieces)),
+counts AS (
+    SELECT lang, words[:size] AS words, count(*) AS f
+    FROM (SELECT *, generate_subscripts(words, 1) AS size FROM starts) GROUP BY ALL),
+candidates AS (
+    SELECT lang, words, array_to_string(words, ' ') AS phrase, f AS a FROM counts WHERE len(words) > 1 AND f >= 100),
+cuts AS (
+    SELECT c.lang, phrase, a, cut, first.f AS l, rest.f AS r, n,
+        (1000::HUGEINT * a * n // (l::HUGEINT * r))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS cut FROM candidates) c
+    JOIN counts first ON first.lang = c.lang AND first.words = c.words[:cut]
+    JOIN counts rest ON rest.lang = c.lang AND rest.words = c.words[cut + 1:]
+    JOIN (SELECT lang, count(*) AS n FROM starts GROUP BY lang) totals ON totals.lang = c.lang
+    QUALIFY row_number() OVER (PARTITION BY c.lang, phrase ORDER BY score, cut) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+FROM cuts WHERE NOT EXISTS (
+    FROM candidates longer WHERE longer.lang = cuts.lang AND longer.phrase <> cuts.phrase AND longer.a >= cuts.a
+        AND contains(' ' || longer.phrase || ' ', ' ' || cuts.phrase || ' '))
+QUALIFY rank <= 2000"""

@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from pulselake.llm import queries, queries_sql
 from tests.builders import values
 from tests.comparison import assert_same_rows, run_sql
+from tests.llm.test_personal_data import PATTERNS, by_the_patterns
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +31,8 @@ def sha256(text: str) -> str:
 
 
 @pytest.mark.parametrize(
-    "query", [queries.deduplicated_lines, queries.near_duplicate_components, queries.nearest_vectors]
+    "query",
+    [queries.deduplicated_lines, queries.near_duplicate_components, queries.nearest_vectors, queries.top_collocations],
 )
 def test_query_gives_the_rows_of_its_sql(spark, folder, query):
     assert_same_rows(query(spark, folder), run_sql(getattr(queries_sql, query.__name__.upper()), folder))
@@ -65,3 +67,12 @@ def test_packed_pieces_are_those_of_the_library_in_nearly_the_fewest_sequences(s
     packed = queries.packed_sequences(spark, folder)
     assert values(packed.drop("sequence_id", "offset")) == expected
     assert len(set(values(packed, "sequence_id"))) <= sum(length for *_, length, _ in expected) / 4096 + 2
+
+
+def test_plain_identifiers_are_those_of_the_patterns_and_clean_documents_gain_none(spark, folder, texts):
+    for (doc_id, text), (*found, spans) in zip(texts, values(queries.personal_data_spans(spark, folder)), strict=True):
+        plain = ["{}:{}:{}".format(*span) for span in by_the_patterns(text)]
+        listed = ",".join(plain)
+        assert found == [doc_id, *map(listed.count, PATTERNS), sha256(listed)]
+        assert ",".join(span for span in spans.split(",") if not span.startswith("disguised_")) == listed
+        assert bool(spans) == bool(plain)
