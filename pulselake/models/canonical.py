@@ -21,7 +21,7 @@ from pulselake.models.identity import SOURCE_USER, with_source_user
 from pulselake.operators.frames import union_labelled
 from pulselake.sources import fhir, wearable
 from pulselake.sources.resource import ARRIVAL_TYPE, UNREADABLE, Owner, Resource
-from pulselake.storage.warehouse import TableSpec
+from pulselake.storage.layout import TableSpec
 
 _DELIVERY = ("arrival", "received_at")
 _LINEAGE = f"""raw_source_id STRING, source_system STRING, source_user_id STRING, internal_user_id BIGINT,
@@ -143,8 +143,8 @@ class Fact:
     @property
     def table(self) -> TableSpec:
         """The stored table: the fact's columns, and where each row came from."""
-        key = ("source_system", *self.key)
-        return TableSpec(f"unified.{self.name}", key, f"{_LINEAGE}, {self.columns}", day_of=self.time_column)
+        layout = {"day_of": self.time_column, "grain": "month", "sought_by": self.key[0]}
+        return TableSpec(f"unified.{self.name}", ("source_system", *self.key), f"{_LINEAGE}, {self.columns}", **layout)
 
     def draws_on(self, resources: Collection[Resource]) -> bool:
         """Whether any of the resources contributes to this table."""

@@ -12,7 +12,7 @@ from pulselake.operators.checks import orphans
 from pulselake.operators.frames import union_labelled
 from pulselake.operators.lookup import lookup_join
 from pulselake.sources.resource import ARRIVAL_TYPE, Owner
-from pulselake.storage.warehouse import TableSpec
+from pulselake.storage.layout import TableSpec
 
 SOURCE_USER = ["source_system", "source_user_id"]
 ATTRIBUTES = ("email", "first_name", "last_name")
@@ -26,6 +26,7 @@ IDENTITIES = TableSpec(
         email STRING, first_name STRING, last_name STRING, first_seen TIMESTAMP, last_seen TIMESTAMP,
         is_new BOOLEAN, first_batch INT,
         email_arrival {ARRIVAL_TYPE}, first_name_arrival {ARRIVAL_TYPE}, last_name_arrival {ARRIVAL_TYPE}""",
+    sought_by="source_user_id",
 )
 
 
@@ -41,22 +42,26 @@ def sightings(deliveries: DataFrame, owner: Owner) -> DataFrame:
     return named.selectExpr(*SOURCE_USER, "arrival", "received_at", *attributes)
 
 
-def merge_sightings(identities: DataFrame, sighted: DataFrame) -> DataFrame:
-    """The next identity row of every sighted user. New users have no `internal_user_id` yet.
-
-    Each attribute keeps its last non-null value. The extra column `debut`, a user's first load and
-    earliest time in it, is the order in which new users are numbered.
-    """
+def summarise_sightings(sighted: DataFrame) -> DataFrame:
+    """One row per sighted user, with the first and last sighting and each attribute's last non-null value."""
     last_values = [
         F.expr(f"max(struct(arrival, {name} AS value)) FILTER (WHERE {name} IS NOT NULL) AS seen_{name}")
         for name in ATTRIBUTES
     ]
-    seen = sighted.groupBy(*SOURCE_USER).agg(
+    return sighted.groupBy(*SOURCE_USER).agg(
         F.expr("min(struct(arrival.batch_no, received_at)) AS debut"),
         F.expr("min(received_at) AS earliest"),
         F.expr("max(received_at) AS latest"),
         *last_values,
     )
+
+
+def merge_sightings(identities: DataFrame, seen: DataFrame) -> DataFrame:
+    """The next identity row of every user in a summary of sightings. New users have no `internal_user_id` yet.
+
+    Each attribute keeps its last non-null value. The extra column `debut`, a user's first load and
+    earliest time in it, is the order in which new users are numbered.
+    """
     attributes = []
     for name in ATTRIBUTES:
         keeps_stored = f"seen_{name} IS NULL OR seen_{name}.arrival < {name}_arrival"

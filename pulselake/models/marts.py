@@ -14,7 +14,7 @@ from pulselake.functions.units import kilocalories, minutes_of_rounded_seconds
 from pulselake.models import staging
 from pulselake.sources import fhir, wearable
 from pulselake.sources.resource import Resource
-from pulselake.storage.warehouse import TableSpec
+from pulselake.storage.layout import TableSpec
 
 
 def sleep_sessions(staged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -112,8 +112,9 @@ class Mart:
 
     @property
     def table(self) -> TableSpec:
-        """The stored mart, whose columns come from the model."""
-        return TableSpec(f"marts.{self.name}", (self.key,), day_of=self.time_column, key_fixes_day=self.hashed_key)
+        """The stored mart, whose columns come from the model and whose grain is that of its source."""
+        layout = {"day_of": self.time_column, "key_fixes_day": self.hashed_key, "grain": self.source.grain}
+        return TableSpec(f"marts.{self.name}", (self.key,), **layout)
 
     @property
     def view_name(self) -> str:

@@ -6,22 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def check_table(rows: DataFrame, unique: str, not_null: Sequence[str]) -> DataFrame:
+def check_table(rows: DataFrame, unique: str, not_null: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """One row per check, from a single scan: column_name, check_name, rows_checked, failures, passed.
 
-    A 'not_null' check fails once per row, the 'unique' check once per repeated non-null value.
+    A 'not_null' check fails once per row, the 'unique' check once per repeated non-null value. Rows that
+    differ in the columns `by` are checked apart.
     """
     nulls = [F.expr(f"count_if(`{name}` IS NULL) AS `{name}`") for name in not_null]
-    checks = [f"'{name}', 'not_null', coalesce(sum(`{name}`), 0)" for name in not_null]
-    checks.append(f"'{unique}', 'unique', count_if(_key IS NOT NULL AND _rows > 1)")
+    totals = [F.expr(f"coalesce(sum(`{name}`), 0) AS `{name}`") for name in not_null]
+    repeats = F.expr("count_if(_key IS NOT NULL AND _rows > 1) AS _repeats")
+    checks = [*[f"'{name}', 'not_null', `{name}`" for name in not_null], f"'{unique}', 'unique', _repeats"]
+    stacked = f"stack({len(checks)}, {', '.join(checks)}) AS (column_name, check_name, failures)"
     return (
-        rows.groupBy(F.expr(f"`{unique}` AS _key"))
+        rows.groupBy(*by, F.expr(f"`{unique}` AS _key"))
         .agg(F.expr("count(*) AS _rows"), *nulls)
-        .selectExpr(
-            f"stack({len(checks)}, {', '.join(checks)}) AS (column_name, check_name, failures)",
-            "coalesce(sum(_rows), 0) AS rows_checked",
-        )
-        .selectExpr("column_name", "check_name", "rows_checked", "failures", "failures = 0 AS passed")
+        .groupBy(*by)
+        .agg(F.expr("coalesce(sum(_rows), 0) AS rows_checked"), repeats, *totals)
+        .selectExpr(*by, "rows_checked", stacked)
+        .selectExpr(*by, "column_name", "check_name", "rows_checked", "failures", "failures = 0 AS passed")
     )
 
 

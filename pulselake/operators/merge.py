@@ -5,24 +5,15 @@ order never matters, so any task can be retried and any load replayed. Every ope
 a key's deliveries before the shuffle, so a key that is delivered without end burdens no one task.
 """
 
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulselake.functions.schemas import column_list
-from pulselake.operators.lookup import among
 from pulselake.storage.warehouse import Table
 
 
-class Withdrawal(NamedTuple):
-    """Stored rows that are to leave: the `keys` in question, and the test that picks the `outdated` among rows."""
-
-    keys: DataFrame
-    outdated: Callable[[DataFrame], DataFrame]
-
-
 def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:
     """Each key's first `count` rows in `order`, numbered from 1 in `place`.
 
@@ -44,45 +35,39 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ("
 
 def latest_versions(deliveries: DataFrame, key: Sequence[str], summed: Sequence[str] = ()) -> DataFrame:
     """Each key's last delivery, with `received_at` turned into `created_at` and `updated_at`."""
-    return _folded(_as_versions(deliveries), key, {name: F.sum(name) for name in summed})
+    return fold_versions(as_versions(deliveries), key, {name: F.sum(name) for name in summed})
 
 
-def upsert_latest(
-    table: Table, deliveries: DataFrame, withdrawal: Withdrawal | None = None, summed: Sequence[str] = ()
-) -> None:
+def upsert_latest(table: Table, deliveries: DataFrame, summed: Sequence[str] = ()) -> None:
     """Last write wins: a key's last arrival replaces every value, nulls included, and its first gives `created_at`.
 
-    So loads may come in any order. One join with the stored keys finds the days that hold the
-    batch's keys, and only those days are read and rewritten.
+    So loads may come in any order. Only the partitions that hold the batch's keys are read and rewritten.
 
     Args:
-        withdrawal: Rows that leave in the same step, unless the batch delivers them anew.
         summed: Columns whose values are added to the stored ones, if the batch has the later arrival.
     """
     key = list(table.spec.key)
-    keys = deliveries.select(*key)
-    touched = table.partitions_holding(keys.union(withdrawal.keys) if withdrawal else keys)
+    touched = table.partitions_holding(deliveries)
     if not touched:
         table.append(latest_versions(deliveries, key, summed))
         return
 
-    stored = table.read(touched)
-    if withdrawal:
-        stored = stored.join(among(withdrawal.outdated(stored), keys, key, "anti"), key, "anti")
-    batch = latest_versions(deliveries, key, summed) if summed else _as_versions(deliveries)
-    both = batch.unionByName(stored.withColumn("_stored", F.lit(True)), allowMissingColumns=True)
+    batch = latest_versions(deliveries, key, summed) if summed else as_versions(deliveries)
+    both = batch.unionByName(table.read(touched).withColumn("_stored", F.lit(True)), allowMissingColumns=True)
     is_stale = "max(arrival) = max(arrival) FILTER (WHERE _stored)"
     sums = {name: F.expr(f"if({is_stale}, sum({name}) FILTER (WHERE _stored), sum({name}))") for name in summed}
-    table.rewrite(touched, _folded(both, key, sums).drop("_stored"))
+    table.rewrite(touched, fold_versions(both, key, sums).drop("_stored"))
 
 
-def _as_versions(deliveries: DataFrame) -> DataFrame:
+def as_versions(deliveries: DataFrame) -> DataFrame:
+    """Deliveries in the shape of stored rows, each as if it were the only one of its key."""
     return deliveries.selectExpr(
         "* EXCEPT (received_at)", "received_at AS updated_at", "arrival AS first_arrival", "received_at AS created_at"
     )
 
 
-def _folded(versions: DataFrame, key: Sequence[str], sums: dict[str, Column]) -> DataFrame:
+def fold_versions(versions: DataFrame, key: Sequence[str], sums: dict[str, Column]) -> DataFrame:
+    """One row per key: its last version, the times of its first, and the aggregates in `sums` over all."""
     first = ("first_arrival", "created_at")
     replaced = column_list(name for name in versions.columns if name not in (*key, *sums, *first))
     return (
@@ -102,7 +87,7 @@ def unseen_rows(table: Table, deliveries: DataFrame, order: Sequence[str] = ("ar
     first = first_per_key(deliveries, key, order)
     if not table.partitions():
         return first
-    return first.join(among(table.read().select(*key), deliveries, key), key, "anti")
+    return first.join(table.matching(deliveries).select(*key), key, "anti")
 
 
 def insert_if_absent(table: Table, deliveries: DataFrame, order: Sequence[str] = ("arrival",)) -> None:

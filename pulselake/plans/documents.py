@@ -19,17 +19,17 @@ from pulselake.operators.merge import unseen_rows
 from pulselake.operators.ordered import with_serial_number
 from pulselake.session import run_together
 from pulselake.sources import reports
-from pulselake.sources.documents import Decoder, decode_documents, listed_files, page_texts, scan_uploads, text_layer
+from pulselake.sources.documents import Decoder, decode_documents, page_texts, scan_uploads, text_layer
 from pulselake.sources.fhir import OBSERVATIONS
 from pulselake.sources.resource import arrival
+from pulselake.storage.layout import TableSpec
 from pulselake.storage.scratch import Scratch
-from pulselake.storage.warehouse import TableSpec, Warehouse
+from pulselake.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 _NAMING = ("sha256", "filename", "patient_id", "uploaded_at")
 _QUEUE_ORDER = ("uploaded_at", "sha256")
-UNOPENED = "the file could not be opened"
 
 DOCUMENTS = TableSpec(
     "lab_raw.lab_pdfs",
@@ -37,14 +37,16 @@ DOCUMENTS = TableSpec(
     columns="""sha256 STRING, filename STRING, patient_id STRING, uploaded_at TIMESTAMP, batch_no INT,
         metadata STRING, size_bytes BIGINT, pdf_data BINARY""",
     day_of="uploaded_at",
+    grain="month",
 )
 # `error` is that of the last attempt. A document that is queued `again` may have observations to replace.
+# `stored_in` is the file that holds its bytes, which never move.
 QUEUE = TableSpec(
     "meta.document_queue",
     key=("sha256",),
     columns="""sha256 STRING, filename STRING, patient_id STRING, uploaded_at TIMESTAMP, attempts INT, error STRING,
-        again BOOLEAN""",
-    undated_partitions=1,
+        again BOOLEAN, stored_in STRING""",
+    bucket_rows=1_000_000,
 )
 PARSED = TableSpec(
     "meta.parsed_documents",
@@ -76,7 +78,7 @@ class DryRun:
 
     Attributes:
         results: One row per result line of each file, with its values and range.
-        failures: The files that cannot be decoded, with the `error`.
+        failures: The files that cannot be opened or decoded, with the `error`.
         totals: One row with the numbers of `results` and of `undecodable_files`.
     """
 
@@ -101,14 +103,10 @@ def ingest_documents(
         patient_id: Whom the files at a path belong to.
         queue_options: For `parse_queue`.
     """
-    run_time, scratch, listed = run_time or utc_now(), Scratch(warehouse.spark), None
+    run_time = run_time or utc_now()
     if isinstance(uploads, str):
         uploads = scan_uploads(warehouse.spark, uploads, patient_id, uploaded_at=run_time)
-        listed = listed_files(uploads)
-    files = store_documents(warehouse, uploads, scratch)
-    if listed is not None:
-        unopened = listed.join(files, "filename", "anti").withColumn("read_error", F.lit(UNOPENED))
-        files = files.unionByName(unopened, allowMissingColumns=True)
+    files = store_documents(warehouse, uploads)
     work = [files.where("read_error IS NULL").count, partial(parse_queue, warehouse, run_time, **queue_options)]
     stored, (parsed, failed) = run_together(warehouse.spark, work)
     run = DocumentRun(stored, parsed, failed, _with_outcomes(warehouse, files))
@@ -116,25 +114,26 @@ def ingest_documents(
     return run
 
 
-def store_documents(warehouse: Warehouse, uploads: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+def store_documents(warehouse: Warehouse, uploads: DataFrame) -> DataFrame:
     """Queue each content that is not stored yet, under the name, patient and metadata it first came with.
 
     First arrivals are chosen on digests, so only their bytes go any further. Returns the uploads
     without their bytes, and with `is_first` for those that were stored.
     """
-    table, scratch = warehouse.table(DOCUMENTS), scratch or Scratch(warehouse.spark)
+    table, scratch = warehouse.table(DOCUMENTS), Scratch(warehouse.spark)
     files = scratch.keep(uploads.drop("pdf_data"))
     deliveries = files.where("read_error IS NULL").groupBy(*_NAMING, "arrival").count()
     firsts = scratch.keep(unseen_rows(table, deliveries))
     if most_repeats := firsts.agg(F.max("count")).first()[0]:
-        # The queue comes first: after a stop in between, the content is still unseen, and both are done again.
-        warehouse.table(QUEUE).merge(firsts.selectExpr(*_NAMING, "0 AS attempts", "false AS again"))
         identity = [*_NAMING, "arrival"]
         contents = lookup_join(uploads, firsts.select(*identity), identity, "semi")
         if most_repeats > 1:
             # A row that landed twice cannot be told from its copy without bringing the two together.
             contents = contents.dropDuplicates(["sha256"])
-        table.append(contents.select(*_NAMING, "arrival.batch_no", "metadata", "size_bytes", "pdf_data"), regroup=False)
+        contents = contents.select(*_NAMING, "arrival.batch_no", "metadata", "size_bytes", "pdf_data")
+        # The queue comes first: after a stop in between, the content is still unseen, and both are done again.
+        with table.appending(contents) as written:
+            warehouse.table(QUEUE).merge(written.selectExpr(*_NAMING, "0 AS attempts", "false AS again", "stored_in"))
     chosen = firsts.selectExpr("sha256", "arrival AS first_arrival")
     marked = lookup_join(files, chosen, ["sha256"]).withColumn("is_first", F.expr("arrival <=> first_arrival"))
     return marked.drop("first_arrival")
@@ -163,7 +162,7 @@ def queue_again(warehouse: Warehouse, digests: DataFrame | None = None) -> None:
     """
     parsed = warehouse.table(PARSED).read().select("sha256", "attempts")
     chosen = parsed if digests is None else parsed.join(digests, "sha256", "semi")
-    entries = warehouse.table(DOCUMENTS).read().select(*_NAMING).join(chosen, "sha256")
+    entries = warehouse.table(DOCUMENTS).read(located=True).select(*_NAMING, "stored_in").join(chosen, "sha256")
     warehouse.table(QUEUE).merge(entries.withColumn("again", F.lit(True)))
 
 
@@ -178,11 +177,11 @@ def parse_queue(
     """Try the queued documents, and return how many were parsed and how many failed.
 
     A document leaves the queue only after its observations are stored, and even if it has none. One
-    that fails stays, with its error. Only the days on which queued documents were uploaded are read.
+    that fails stays, with its error. Only the files that hold the documents to be tried are read.
 
     Args:
         limit: Parse only this many of the oldest queued documents; the others wait for the next run.
-        max_attempts: Leave documents alone that have failed this often, and with them their days.
+        max_attempts: Leave documents alone that have failed this often.
         dated: Give observations the report's collection time, and their test name as a code.
     """
     queue, store = warehouse.table(QUEUE), warehouse.table(DOCUMENTS)
@@ -192,8 +191,9 @@ def parse_queue(
             taken = taken.where(F.isnull("error") | (F.col("attempts") < max_attempts))
         if limit is not None:
             taken = with_serial_number(taken, _QUEUE_ORDER, "place", scratch).where(F.col("place") <= limit)
-        attempts = taken.selectExpr("sha256", "attempts + 1 AS attempts", "again")
-        decoded = decode_documents(store.read(store.partitions_for(taken)).join(attempts, "sha256"), decoder)
+        attempts = taken.selectExpr("sha256", "attempts + 1 AS attempts", "again", "stored_in")
+        files = [file for (file,) in taken.select("stored_in").distinct().collect()]
+        decoded = decode_documents(store.read_files(files).join(attempts, "sha256"), decoder)
         # Decoding once makes the observations and the marks agree, even if a decoder fails at random.
         undecoded = F.expr("startswith(get(pages, 0), '%PDF-')")
         findings = scratch.keep(reports.with_findings(decoded.withColumn("undecoded", undecoded)).drop("pdf_data"))
@@ -228,7 +228,8 @@ def report_observations(warehouse: Warehouse) -> DataFrame:
 
 def dry_run(uploads: DataFrame, decoder: Decoder = text_layer, key: str = "filename") -> DryRun:
     """Parse every upload, copies included, and store nothing. `key` names each file in the results."""
-    pages = page_texts(decode_documents(uploads, decoder), [key, "patient_id"])
+    decoded = decode_documents(uploads, decoder).withColumn("error", F.coalesce("read_error", "error"))
+    pages = page_texts(decoded, [key, "patient_id"])
     results = reports.with_ranges(reports.with_values(reports.result_lines(pages.drop("failed", "error"))))
     failures = pages.where("failed").select(key, "error")
     outcomes = results.selectExpr("false AS failed").unionByName(failures.selectExpr("true AS failed"))

@@ -1,6 +1,6 @@
 """The loader behind every source: validate, quarantine, upsert and report."""
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from uuid import uuid4
 
@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from pulselake.functions.payloads import payload_text
 from pulselake.functions.text import surrogate_key
 from pulselake.functions.times import utc_now
-from pulselake.operators.merge import Withdrawal, upsert_latest
+from pulselake.operators.merge import upsert_latest
 from pulselake.session import run_together
 from pulselake.sources.resource import Resource, route, share_of
+from pulselake.storage.layout import TableSpec
 from pulselake.storage.scratch import Scratch
-from pulselake.storage.warehouse import TableSpec, Warehouse
+from pulselake.storage.warehouse import Warehouse
 
 # `target` is what the delivery was meant for. `arrival` is JSON, because its type varies by source.
 QUARANTINE = TableSpec(
@@ -24,14 +25,15 @@ QUARANTINE = TableSpec(
         account_id BIGINT, is_record BOOLEAN, reason STRING, raw STRING""",
     day_of="received_at",
     key_fixes_day=True,
+    grain="month",
 )
-# `refreshed_batch` names the landed load that a daily refresh applied; it is null for other loads.
+# `refreshed_batch` names the landed load that a daily refresh applied; it is null for other loads, and after a reset.
 LOAD_LOG = TableSpec(
     "meta.load_log",
-    key=("load_id", "resource"),
     columns="""load_id STRING, resource STRING, records_fetched BIGINT, records_loaded BIGINT, bad_pages BIGINT,
         status STRING, error STRING, started_at TIMESTAMP, finished_at TIMESTAMP, refreshed_batch INT""",
     day_of="started_at",
+    grain="month",
 )
 
 
@@ -43,54 +45,69 @@ def load_feed(warehouse: Warehouse, feed: DataFrame, resources: Sequence[Resourc
     return load_routed(warehouse, route(feed, resources), resources)
 
 
+def upsert_each(warehouse: Warehouse, deliveries: Mapping[Resource, DataFrame]) -> None:
+    """Upsert each resource's flattened deliveries into its raw table."""
+    upserts = [partial(upsert_latest, warehouse.table(r.table), rows, r.summed) for r, rows in deliveries.items()]
+    run_together(warehouse.spark, upserts)
+
+
 def load_routed(
     warehouse: Warehouse,
     routed: DataFrame,
     resources: Sequence[Resource],
     select: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-    withdrawals: Mapping[Resource, Withdrawal] | None = None,
-    write_last: Collection[Resource] = (),
+    store: Callable[[Warehouse, Mapping[Resource, DataFrame]], None] = upsert_each,
     refreshed_batch: int | None = None,
 ) -> DataFrame:
     """Like `load_feed`, for a feed that is already routed.
 
     Args:
         select: Picks the rows to load once the feed is parsed and staged, so that it may read them repeatedly.
-        withdrawals: The stored rows to remove in the same step as each upsert.
-        write_last: Resources whose tables may change only once all others have.
+        store: Writes the loadable deliveries to their tables.
         refreshed_batch: The landed load to log as applied.
     """
     spark, started_at, load_id = warehouse.spark, utc_now(), uuid4().hex
     log = warehouse.table(LOAD_LOG)
     with Scratch(spark) as scratch:
         batch = select(stage_batch(routed, resources, scratch))
-
-        def store(resource: Resource) -> None:
-            table, deliveries = warehouse.table(resource.table), resource.accepted(share_of(batch, resource))
-            upsert_latest(table, deliveries, (withdrawals or {}).get(resource), resource.summed)
-
-        first = [partial(store, resource) for resource in resources if resource not in write_last]
-        run_together(spark, [*first, partial(quarantine, warehouse, batch)])
-        run_together(spark, [partial(store, resource) for resource in resources if resource in write_last])
+        deliveries = {resource: resource.accepted(share_of(batch, resource)) for resource in resources}
+        run_together(spark, [partial(store, warehouse, deliveries), partial(quarantine, warehouse, batch)])
 
         stamps = dict(load_id=load_id, started_at=started_at, finished_at=utc_now(), refreshed_batch=refreshed_batch)
         log.append(summarise(batch, resources).withColumns({name: F.lit(value) for name, value in stamps.items()}))
     return log.read(log.days(since=started_at)).where(F.col("load_id") == load_id).drop("load_id")
 
 
+def finished_loads(warehouse: Warehouse) -> dict[str, set[int]]:
+    """By resource, the landed loads that a daily refresh has applied since the resource was last reset."""
+    log = warehouse.table(LOAD_LOG)
+    applied = log.read().groupBy("resource").agg(F.collect_set("refreshed_batch"))
+    return {resource: set(numbers) for resource, numbers in applied.collect()} if log.partitions() else {}
+
+
+def reopen_loads(warehouse: Warehouse, resources: Sequence[Resource]) -> None:
+    """Let every load count as unfinished again for these resources. The log keeps its other columns."""
+    log, names = warehouse.table(LOAD_LOG), [resource.name for resource in resources]
+    if any(map(finished_loads(warehouse).get, names)):
+        standing = F.when(~F.col("resource").isin(names), F.col("refreshed_batch"))
+        log.replace(log.read().withColumn("refreshed_batch", standing))
+
+
 def stage_batch(routed: DataFrame, resources: Sequence[Resource], scratch: Scratch) -> DataFrame:
     """Parse every payload once, and have the whole batch safely read before any table changes."""
     return scratch.keep(routed, partition_by=["target"] if len(resources) > 1 else [])
 
 
 def quarantine(warehouse: Warehouse, deliveries: DataFrame) -> None:
-    """Keep the deliveries that have a `reason`, with their payloads. A replay doubles none."""
+    """Append the deliveries that have a `reason`, with their payloads. A replay doubles none."""
     optional = [name for name in ("account_id", "is_record") if name in deliveries.columns]
     rejects = deliveries.where("reason IS NOT NULL").select(
         "target", "resource", payload_text("arrival").alias("arrival"), "received_at", "reason", "raw", *optional
     )
     reject_id = surrogate_key(*map(F.col, ("target", "resource", "arrival", "raw")), F.unix_micros("received_at"))
-    warehouse.table(QUARANTINE).merge(rejects.withColumn("reject_id", reject_id))
+    table, rejects = warehouse.table(QUARANTINE), rejects.withColumn("reject_id", reject_id)
+    if months := table.partitions_for(rejects):
+        table.append(rejects.join(table.read(months).select("reject_id"), "reject_id", "anti"))
 
 
 def summarise(routed: DataFrame, resources: Sequence[Resource]) -> DataFrame:

@@ -1,17 +1,17 @@
 """Loading the wearable service's responses into the raw tables."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulselake.functions.times import from_micros, in_window, parse_instant, previous_utc_day, utc_day, utc_now
+from pulselake.functions.times import in_window, parse_instant, utc_now
 from pulselake.operators.frames import union_all
 from pulselake.operators.lookup import lookup_join
-from pulselake.operators.merge import Withdrawal
-from pulselake.plans.load import LOAD_LOG, load_routed, quarantine
+from pulselake.plans.activity import store_records
+from pulselake.plans.load import finished_loads, load_routed, quarantine
 from pulselake.sources.pages import refreshed_days, scan_pages
 from pulselake.sources.paging import PageQuery, PageSource
 from pulselake.sources.resource import Resource, route
@@ -24,11 +24,8 @@ from pulselake.sources.wearable import (
     RESOURCES,
     resources_named,
 )
-from pulselake.storage.scratch import Scratch
 from pulselake.storage.warehouse import Warehouse
 
-Window = tuple[datetime, datetime]
-
 
 def ingest_pages(
     warehouse: Warehouse,
@@ -39,9 +36,13 @@ def ingest_pages(
     daily_refresh: bool = False,
     run_time: datetime | None = None,
     body_per_account: bool = False,
+    batches: Collection[int] | None = None,
 ) -> DataFrame:
     """Upsert the records of good pages into the raw tables, and return the report on each resource.
 
+    Loads may come in any order: an older one overwrites no newer version, and revives no record that a
+    later refresh has deleted.
+
     Args:
         pages: Landed responses, or a source to ask for the window.
         resources: Names of the resources to load; all six by default.
@@ -49,31 +50,27 @@ def ingest_pages(
         until: Load only records that start before this time.
         daily_refresh: Replace the previous UTC day, which overrides `since` and `until`. Stored
             records of that day that the service no longer returns are deleted. Landed pages are
-            applied load by load, from the first load that is not finished, and each gets its report.
+            applied load by load, leaving out the finished ones, and each gets its report.
         run_time: The time whose previous day a page source is asked for; now by default.
         body_per_account: Keep one body measurement per account instead of one in all.
+        batches: Apply only the loads with these numbers, even if they are finished.
     """
     chosen = [BODY_PER_ACCOUNT if body_per_account and found is BODY else found for found in resources_named(resources)]
-    run_time = run_time or utc_now()
-    if daily_refresh:
-        since, until = previous_utc_day(run_time)
-    landed = isinstance(pages, DataFrame)
+    run_time, landed = run_time or utc_now(), isinstance(pages, DataFrame)
     if not landed:
-        pages = pages(PageQuery(since, until))
-    if not daily_refresh:
-        if since is None and until is None:
-            return load_routed(warehouse, routed_pages(pages, chosen), chosen)
-        needed = list(dict.fromkeys([*chosen, CYCLES])) if RECOVERIES in chosen else chosen
-        select = partial(records_in_window, resources=chosen, since=since, until=until)
-        return load_routed(warehouse, routed_pages(pages, needed), chosen, select)
-
-    # A landed page says which day it answers for. A source answers for the day it was asked, whenever it does.
-    asked = {"asked_at": F.when(F.col("daily_refresh"), F.col("fetched_at")) if landed else F.lit(run_time)}
-    pages, reports, finished = pages.withColumns(asked), [], _finished_loads(warehouse) if landed else {}
-    for batch_no, window in _refreshed_windows(pages).items():
-        if due := [resource for resource in chosen if batch_no not in finished.get(resource.name, ())]:
-            reports.append(_refresh(warehouse, pages, due, batch_no, window))
-    return union_all(reports or [load_routed(warehouse, routed_pages(pages.limit(0), chosen), chosen)])
+        pages = pages(PageQuery.previous_day(run_time) if daily_refresh else PageQuery(since, until))
+    if batches is not None:
+        pages = pages.where(F.col("batch_no").isin(list(batches)))
+    if daily_refresh:
+        # A landed page says which day it answers for. A source answers for the day it was asked, whenever it does.
+        asked_at = F.when(F.col("daily_refresh"), F.col("fetched_at")) if landed else F.lit(run_time)
+        finished = finished_loads(warehouse) if landed and batches is None else {}
+        return _refresh(warehouse, pages.withColumn("asked_at", asked_at), chosen, finished)
+    if since is None and until is None:
+        return load_routed(warehouse, routed_pages(pages, chosen), chosen, store=store_records)
+    needed = list(dict.fromkeys([*chosen, CYCLES])) if RECOVERIES in chosen else chosen
+    select = partial(records_in_window, resources=chosen, since=since, until=until)
+    return load_routed(warehouse, routed_pages(pages, needed), chosen, select, store_records)
 
 
 def routed_pages(pages: DataFrame, resources: Sequence[Resource]) -> DataFrame:
@@ -116,65 +113,14 @@ def write_feed(warehouse: Warehouse, pages: DataFrame, folder: str) -> DataFrame
 
 
 def _refresh(
-    warehouse: Warehouse, pages: DataFrame, resources: Sequence[Resource], batch_no: int, window: Window | None
+    warehouse: Warehouse, pages: DataFrame, resources: Sequence[Resource], finished: Mapping[str, set[int]]
 ) -> DataFrame:
-    """Apply one load: what it no longer returns for its window leaves, in the same step as its records enter."""
-    load = pages.where(F.col("batch_no") == batch_no)
-    with Scratch(warehouse.spark) as scratch:
-        return load_routed(
-            warehouse,
-            routed_pages(load, resources),
-            resources,
-            withdrawals=window and _withdrawals(warehouse, load, *window, scratch),
-            # Recoveries are deleted by the stored cycles, so those must outlast a stop between the two writes.
-            write_last=[CYCLES] if window else [],
-            refreshed_batch=batch_no,
-        )
-
-
-def _refreshed_windows(pages: DataFrame) -> dict[int, Window | None]:
-    """For each load in order, the span of the days that it refreshes, if any."""
-    asked_at = F.unix_micros("asked_at")
-    windows = {}
-    for batch_no, *times in sorted(pages.groupBy("batch_no").agg(F.min(asked_at), F.max(asked_at)).collect()):
-        days = [previous_utc_day(from_micros(time)) for time in times if time is not None]
-        windows[batch_no] = (days[0][0], days[1][1]) if days else None
-    return windows
-
-
-def _finished_loads(warehouse: Warehouse) -> dict[str, list[int]]:
-    """By resource, the loads that must not be applied again, since a later one may have deleted their records."""
-    applied = warehouse.table(LOAD_LOG).read().groupBy("resource").agg(F.collect_set("refreshed_batch"))
-    return {resource: sorted(numbers)[:-1] for resource, numbers in applied.collect()}
-
-
-def _withdrawals(
-    warehouse: Warehouse, pages: DataFrame, since: datetime, until: datetime, scratch: Scratch
-) -> dict[Resource, Withdrawal]:
-    """What earlier loads stored for the accounts and days that `pages` refresh. Only those days are read.
-
-    Rows of the refreshing load itself never count, so repeating it deletes nothing further.
-    """
-    refreshed = scratch.keep(refreshed_days(pages))
-
-    def recent(resource: Resource) -> DataFrame:
-        table = warehouse.table(resource.table)
-        return table.read(table.days(since, until))
-
-    def dated(stored: DataFrame) -> DataFrame:
-        return stored.select("id", "account_id", utc_day("start").alias("day"), F.expr("arrival.batch_no AS stored_by"))
-
-    cycles = dated(recent(CYCLES)).selectExpr("id AS cycle_id", "day", "stored_by")
-
-    def outdated(resource: Resource, stored: DataFrame) -> DataFrame:
-        if resource is RECOVERIES:
-            stored_by = F.expr("greatest(stored_by, arrival.batch_no)")
-            stored = stored.join(cycles, "cycle_id").withColumn("stored_by", stored_by)
-        else:
-            stored = dated(stored)
-        days = refreshed.where(F.col("resource") == resource.name).drop("resource")
-        matched = lookup_join(stored, days, ["account_id", "day"], "inner")
-        return matched.where("stored_by < batch_no").select(*resource.key)
-
-    keys = {resource: recent(resource).select("id") for resource in INTERVALS} | {RECOVERIES: cycles.select("cycle_id")}
-    return {resource: Withdrawal(keys[resource], partial(outdated, resource)) for resource in keys}
+    """Apply each load that is not finished, and also the newest that is, since more of its pages may have landed."""
+    skipped = {resource: sorted(finished.get(resource.name, ()))[:-1] for resource in resources}
+    reports = []
+    for batch_no, refreshing_pages in sorted(pages.groupBy("batch_no").agg(F.count("asked_at")).collect()):
+        if due := [resource for resource in resources if batch_no not in skipped[resource]]:
+            load = pages.where((F.col("batch_no") == batch_no) & F.col("resource").isin([r.name for r in due]))
+            store = partial(store_records, marks=refreshed_days(load) if refreshing_pages else None)
+            reports.append(load_routed(warehouse, routed_pages(load, due), due, store=store, refreshed_batch=batch_no))
+    return union_all(reports or [load_routed(warehouse, routed_pages(pages.limit(0), resources), resources)])

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot key's join partition even when that costs a later stage another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Each day costs a file however few rows it has, so even small days are written side by side.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     # Loads repeat the same plans, and one load generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Listing a few hundred daily folders takes less time than starting a job to do it.

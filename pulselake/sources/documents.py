@@ -4,19 +4,16 @@ An upload has `filename`, `patient_id`, `metadata`, `uploaded_at`, `arrival`, th
 and their `size_bytes` and `sha256`. One that could not be opened has a `read_error` instead.
 """
 
-import re
 from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
-from urllib.parse import unquote
 
 import pandas as pd
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from pulselake.functions.times import utc_now
+from pulselake.sources.files import can_open, list_files, read_files, tasks_for
 from pulselake.storage.paths import NO_CHECKSUM_FILES, SharedFolder
 
 # Maps a column of bytes to STRUCT<pages: ARRAY<STRING>, error: STRING>, exactly one of them null.
@@ -24,8 +21,6 @@ Decoder = Callable[[Column], Column]
 
 _REPORT_NAME = r"(?s)^[^._/][^/]*\.pdf(?!.)"
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-# The paths are names, not patterns. A file that cannot be opened gives no row, but stays among the `listed_files`.
-_LISTED_PATHS = {"__globPaths__": "false", "ignoreMissingFiles": "true", "ignoreCorruptFiles": "true"}
 
 
 def is_report_file(relative_path: Column, size: Column) -> Column:
@@ -53,32 +48,9 @@ def scan_uploads(
     return _uploads_of(files, patient_id, metadata, F.lit(uploaded_at or utc_now()))
 
 
-def listed_files(scanned: DataFrame) -> DataFrame:
-    """The `filename` of each file that a scan of a folder has found, whether or not it can still be opened."""
-    names = [unquote(path.rpartition("/")[2]) for path in scanned.inputFiles()]
-    return scanned.sparkSession.createDataFrame(pa.table({"filename": pa.array(names, pa.string())}))
-
-
 def read_named_files(named: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Uploads from rows of `path`, `patient_id`, `metadata`, `uploaded_at` and `arrival`, whatever the files' names.
-
-    The executors open the files with Arrow, since Spark's own reader hides names that start with '.'
-    or '_', and skips empty files. A file that cannot be opened gives a row with its `read_error`.
-    """
-
-    def attempt(path: str) -> tuple[bytes | None, str | None]:
-        try:
-            with _open(path) as stream:
-                return stream.readall(), None
-        except (OSError, pa.ArrowException) as failure:
-            return None, f"{type(failure).__name__}: {failure}"
-
-    @F.pandas_udf("content BINARY, read_error STRING")
-    def read(paths: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([attempt(path) for path in paths], columns=["content", "read_error"])
-
-    files = _named(named).withColumn("_file", read.asNondeterministic()("path")).select("*", "_file.*")
-    return _as_uploads(files, *keep)
+    """Uploads from rows of `path`, `patient_id`, `metadata`, `uploaded_at` and `arrival`, whatever the files' names."""
+    return _as_uploads(_named(read_files(named)), *keep)
 
 
 def watch_uploads(
@@ -89,9 +61,7 @@ def watch_uploads(
     Files must appear whole, as by a rename. Spark goes by path, and misses one that is changed in place.
     Subfolders are not listed, at the price that Hadoop's pattern matching allows no colon in a name.
     """
-    watched = SharedFolder(spark, folder)
-    literal = "".join(f"\\{sign}" if sign in "\\*?[]{}" else sign for sign in watched.location)
-    files = _directly_in(_binary_files(spark.readStream, f"{literal}/*.pdf"), watched)
+    files = _matching_files(spark.readStream, SharedFolder(spark, folder), levels=0)
     return _uploads_of(files, patient_id, metadata, F.col("modificationTime"))
 
 
@@ -103,74 +73,66 @@ def scan_upload_folders(root: str, manifest: DataFrame, levels: int = 1) -> Data
     are found too, with nulls for these.
     """
     spark = manifest.sparkSession
-    files = _report_files(spark, SharedFolder(spark, root), levels)
     folder = F.substring_index(F.substring_index("path", "/", -levels - 1), "/", levels)
-    # Digests are taken before the join, so that a caller who does not need the bytes never shuffles them.
-    described = _with_digest(files.withColumn("folder", folder)).join(manifest, ["folder", "filename"], "left")
-    return _upload_columns(described.selectExpr("*", "struct(batch_no, file_id) AS arrival"), "file_id")
 
+    def described(files: DataFrame) -> DataFrame:
+        return files.withColumn("folder", folder).join(manifest, ["folder", "filename"], "left")
 
-def _binary_files(reader: DataFrameReader | DataStreamReader, paths: str | list[str], **options: str) -> DataFrame:
-    options = {"recursiveFileLookup": "true", **NO_CHECKSUM_FILES, **options}
-    return _named(reader.format("binaryFile").schema(_BINARY_FILE).options(**options).load(paths))
+    files = _report_files(spark, SharedFolder(spark, root), levels, described)
+    return _as_uploads(files.selectExpr("*", "struct(batch_no, file_id) AS arrival"), "file_id")
 
 
 def _named(files: DataFrame) -> DataFrame:
     return files.withColumn("filename", F.substring_index("path", "/", -1))
 
 
-def _report_files(spark: SparkSession, root: SharedFolder, levels: int) -> DataFrame:
-    """The report files directly in the folders `levels` below `root`. Nothing deeper is listed."""
-    folders = root.matches("/".join("*" * levels)) if levels else [root.location]
-    paths = [path for path in root.non_empty_files(folders) if re.search(_REPORT_NAME, path.rpartition("/")[2])]
-    if not paths:
-        return _named(spark.createDataFrame([], _BINARY_FILE).limit(0))
-    return _binary_files(spark.read, paths, **_LISTED_PATHS)
-
+def _report_files(
+    spark: SparkSession, root: SharedFolder, levels: int, described: Callable[[DataFrame], DataFrame] = _named
+) -> DataFrame:
+    """The report files directly in the folders `levels` below `root`, `described` before their bytes are read.
 
-def _directly_in(files: DataFrame, folder: SharedFolder) -> DataFrame:
-    """The report files among `files`, without those in a subfolder that is itself named like a report."""
-    at_depth = F.regexp_count("_metadata.file_path", F.lit("/")) == folder.location.rstrip("/").count("/") + 1
+    A scheme that only Hadoop knows is left to Spark's own reader, which fails on a file that it cannot open.
+    """
+    if not can_open(root.location):
+        return described(_matching_files(spark.read, root, levels))
+    # A file of unknown length is tried, so that its error is reported.
+    wanted = is_report_file(F.substring_index("path", "/", -1), F.coalesce("length", F.lit(1)))
+    listed = list_files(spark, root.location, levels, wanted)
+    files = read_files(described(_named(listed)).repartition(tasks_for(listed), "path"))
+    return files.withColumn("read_error", F.coalesce("list_error", "read_error"))
+
+
+def _matching_files(reader: DataFrameReader | DataStreamReader, root: SharedFolder, levels: int) -> DataFrame:
+    """The report files by a pattern, without those in a subfolder that is itself named like a report."""
+    literal = "".join(f"\\{sign}" if sign in "\\*?[]{}" else sign for sign in root.location)
+    reader = reader.format("binaryFile").schema(_BINARY_FILE).options(recursiveFileLookup=True, **NO_CHECKSUM_FILES)
+    # A batch read fails if its pattern matches nothing, so it takes the folder itself.
+    files = _named(reader.load(literal if isinstance(reader, DataFrameReader) else f"{literal}{'/*' * levels}/*.pdf"))
+    at_depth = F.regexp_count("_metadata.file_path", F.lit("/")) == root.location.rstrip("/").count("/") + levels + 1
     return files.where(at_depth & is_report_file(F.col("filename"), F.col("length")))
 
 
 def _single_file(spark: SparkSession, file: SharedFolder) -> DataFrame:
     """One file, read without Spark's file source, which would hide some names and skip an empty file."""
-    return _named(spark.createDataFrame(pa.table({"path": [file.location], "content": [file.read_bytes()]})))
-
-
-def _open(path: str) -> pa.NativeFile:
-    scheme, _, rest = path.partition(":")
-    if path.startswith("/") or scheme == "file":
-        return fs.LocalFileSystem().open_input_stream(path.removeprefix("file:"), compression=None)
-    authority, _, name = rest.removeprefix("//").partition("/")
-    files, base = fs.FileSystem.from_uri(f"{scheme}://{authority}")
-    return files.open_input_stream(f"{base}/{name}", compression=None)
-
+    row = spark.range(1, numPartitions=1).select(F.lit(file.location).alias("path"))
+    return _named(read_files(row) if can_open(file.location) else row.withColumn("content", F.lit(file.read_bytes())))
 
-def _with_digest(files: DataFrame) -> DataFrame:
-    return files.selectExpr("*", "sha2(content, 256) AS sha256", "bigint(length(content)) AS size_bytes")
 
-
-def _upload_columns(digested: DataFrame, *keep: str) -> DataFrame:
-    return digested.selectExpr(
+def _as_uploads(files: DataFrame, *keep: str) -> DataFrame:
+    return files.selectExpr(
         *keep,
         "filename",
         "patient_id",
         "coalesce(metadata, '{}') AS metadata",
-        "size_bytes",
-        "sha256",
+        "bigint(length(content)) AS size_bytes",
+        "sha2(content, 256) AS sha256",
         "uploaded_at",
         "arrival",
         "content AS pdf_data",
-        "read_error" if "read_error" in digested.columns else "string(NULL) AS read_error",
+        "read_error" if "read_error" in files.columns else "string(NULL) AS read_error",
     )
 
 
-def _as_uploads(files: DataFrame, *keep: str) -> DataFrame:
-    return _upload_columns(_with_digest(files), *keep)
-
-
 def _uploads_of(files: DataFrame, patient_id: str | None, metadata: str | None, uploaded_at: Column) -> DataFrame:
     details = {
         "patient_id": F.lit(patient_id).cast("string"),

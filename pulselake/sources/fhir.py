@@ -46,6 +46,7 @@ OBSERVATIONS = Resource(
     required=("id",),
     empty_is_missing=True,
     day_of="effective_datetime",
+    grain="month",
     fields=(
         Field("id", "STRING", "record.id"),
         Field(

@@ -12,6 +12,8 @@ from pulselake.sources.wearable import COLLECTION_NAMES, RESOURCES
 
 # Reading the records as strings keeps each one's JSON whole, unknown members included.
 ENVELOPE = "records ARRAY<STRING>, next_token STRING, nextToken STRING"
+# The status of a request that raised instead of answering. Its body says what was raised.
+NO_RESPONSE = 0
 
 
 def page_body() -> Column:
@@ -22,7 +24,8 @@ def page_body() -> Column:
 def page_problem() -> Column:
     """Why a page holds no usable answer; null for a good page."""
     return (
-        F.when(F.col("http_status") != 200, F.expr("concat('http status ', http_status)"))
+        F.when(F.col("http_status") == NO_RESPONSE, F.expr("concat_ws(': ', 'request failed', body)"))
+        .when(F.col("http_status") != 200, F.expr("concat('http status ', http_status)"))
         .when(F.isnull("body"), "missing body")
         .when(~is_json_object(page_body()), "body is not a JSON object")
     )

@@ -13,11 +13,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pulselake.functions.text import null_if_empty
-from pulselake.functions.times import utc_now
+from pulselake.functions.times import previous_utc_day, utc_now
 from pulselake.operators.chains import follow_chains
 from pulselake.operators.lookup import lookup_join
 from pulselake.operators.merge import first_per_key
-from pulselake.sources.pages import opened, page_records
+from pulselake.sources.pages import NO_RESPONSE, opened, page_records
 from pulselake.sources.wearable import COLLECTION_NAMES
 from pulselake.storage.scratch import Scratch
 
@@ -29,11 +29,21 @@ _RESPONSE = """fetched_at TIMESTAMP, fetch_id BIGINT, account_id BIGINT, resourc
 
 @dataclass(frozen=True)
 class PageQuery:
-    """What is asked of the service: a time window, either end optional, and a page size."""
+    """What is asked of the service: a time window, either end optional, and a page size.
+
+    Attributes:
+        daily_refresh: Whether the window is a day that the answer is to replace. The responses say so too.
+    """
 
     since: datetime | None = None
     until: datetime | None = None
     page_size: int = MAX_PAGE_SIZE
+    daily_refresh: bool = False
+
+    @classmethod
+    def previous_day(cls, run_time: datetime) -> "PageQuery":
+        """The query of a daily refresh."""
+        return cls(*previous_utc_day(run_time), daily_refresh=True)
 
 
 # Gives the service's responses to a query, with the columns of the landed `api_pages`.
@@ -49,10 +59,12 @@ class Fetched:
     Attributes:
         walks: Per `fetch_id`, the `pages` and `records` reached, the `last_page_id`, and the
             `outcome`: 'complete', 'broken' if a cursor got no answer, or 'loop' if one came back.
+        pages: The `page_no` and the number of `records` of each page reached.
         records: The records reached. Cursor order is `fetch_id`, `page_no`, `position`.
     """
 
     walks: DataFrame
+    pages: DataFrame
     records: DataFrame
 
 
@@ -97,7 +109,8 @@ def follow_cursors(pages: DataFrame) -> Fetched:
     )
     record = F.posexplode(page_records()).alias("position", "raw")
     origin = ("fetch_id", "account_id", "resource", "fetched_at", "page_no")
-    return Fetched(walks, good.join(reached, "page_id").select(*origin, record))
+    sizes = answers.join(reached, "page_id").select("fetch_id", "page_no", "records")
+    return Fetched(walks, sizes, good.join(reached, "page_id").select(*origin, record))
 
 
 def _linked_answers(good: DataFrame) -> DataFrame:
@@ -129,9 +142,10 @@ def live_source(
 ) -> PageSource:
     """A page source that calls `get_page` on the executors, for each (account_id, resource) row.
 
-    `get_page` owns sign-in, retries and back-off. A cursor can only be followed page after page,
-    so `slice_length` cuts a closed window into fetches that run in parallel. The responses are
-    written before they are returned, so that no later step asks the service again.
+    `get_page` owns sign-in, retries and back-off. Whatever it raises ends that one fetch with a failed page
+    that names the cause. A cursor can only be followed page after page, so `slice_length` cuts a closed
+    window into fetches that run in parallel; a daily refresh is never cut, since only a whole day may
+    replace one. The responses are written before they are returned, so that no later step asks the service again.
     """
     spark = requests.sparkSession
     arrow_schema = to_arrow_schema(StructType.fromDDL(_RESPONSE))
@@ -152,7 +166,7 @@ def live_source(
             .withColumn("fetch_id", F.monotonically_increasing_id())
             .mapInArrow(fetch, _RESPONSE)
             .withColumn("page_id", F.monotonically_increasing_id())
-            .withColumns({"batch_no": F.lit(batch_no), "daily_refresh": F.lit(False)})
+            .withColumns({"batch_no": F.lit(batch_no), "daily_refresh": F.lit(query.daily_refresh)})
         )
         return Scratch(spark).keep(pages)
 
@@ -160,7 +174,7 @@ def live_source(
 
 
 def _sliced(query: PageQuery, length: timedelta | None) -> list[PageQuery]:
-    if length is None or query.since is None or query.until is None or query.until <= query.since:
+    if query.daily_refresh or None in (length, query.since, query.until) or query.until <= query.since:
         return [query]
     starts = [query.since + number * length for number in range(-((query.since - query.until) // length))]
     return [PageQuery(start, min(start + length, query.until), query.page_size) for start in starts]
@@ -171,14 +185,26 @@ def _responses(get_page: GetPage, fetch: dict, query: PageQuery) -> Iterator[dic
     token, sent = None, set()
     while token not in sent:
         sent.add(token)
-        status, body = get_page(fetch["account_id"], fetch["resource"], query, token)
+        status, body = _attempt(get_page, fetch["account_id"], fetch["resource"], query, token)
         yield {**fetch, "fetched_at": utc_now(), "page_token": token, "http_status": status, "body": body}
         token = _cursor(body) if status == 200 else None
 
 
+def _attempt(get_page: GetPage, *request) -> tuple[int, str | None]:
+    """One request. If it raises, or answers with what no page can hold, that is the response and not the task's end."""
+    try:
+        status, body = get_page(*request)
+        if not 100 <= status <= 999:
+            raise ValueError(f"{status} is no HTTP status")
+        return int(status), pa.scalar(body, pa.string()).cast(pa.binary()).cast(pa.string()).as_py()
+    except Exception as failure:
+        return NO_RESPONSE, f"{type(failure).__name__}: {failure}".encode(errors="replace").decode()
+
+
 def _cursor(body: str | None) -> str | None:
+    """The next cursor as the walk over stored pages reads it, where a number is its text."""
     try:
-        envelope = json.loads(body or "{}")
-        return envelope.get("next_token") or envelope.get("nextToken") or None
-    except (ValueError, AttributeError):
+        envelope = json.loads(body or "{}", parse_int=str, parse_float=str)
+        return (envelope.get("next_token") or envelope.get("nextToken")).encode().decode() or None
+    except (ValueError, AttributeError, RecursionError):
         return None

@@ -23,7 +23,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 from pulselake.functions.payloads import evaluated_once, is_json_object, parse_payload
 from pulselake.functions.schemas import struct_type
 from pulselake.functions.times import parse_instant
-from pulselake.storage.warehouse import TableSpec
+from pulselake.storage.layout import Grain, TableSpec
 
 ARRIVAL_TYPE = "STRUCT<batch_no: INT, seq: BIGINT, position: INT>"
 UNREADABLE = "payload is not a JSON object"
@@ -76,7 +76,8 @@ class Resource:
         summed: Fields that add up over a key's deliveries instead of being replaced. Their loads
             must come in order.
         arrival_type: Type of the feed's `arrival`.
-        day_of: The time field by whose UTC day the raw table is partitioned.
+        day_of: The time field by whose UTC day the raw table is partitioned. Without one, it is by key.
+        grain: Whether a partition holds a day or a month.
         owner: Whose record it is, for identity resolution.
     """
 
@@ -91,6 +92,7 @@ class Resource:
     summed: tuple[str, ...] = ()
     arrival_type: str = ARRIVAL_TYPE
     day_of: str | None = None
+    grain: Grain = "day"
     owner: Owner | None = None
 
     @property
@@ -99,7 +101,7 @@ class Resource:
         columns = [f"`{field.name}` {field.type}" for field in self.fields]
         columns += ["raw STRING", "created_at TIMESTAMP", "updated_at TIMESTAMP"]
         columns += [f"first_arrival {self.arrival_type}", f"arrival {self.arrival_type}"]
-        return TableSpec(self.table_name, self.key, ", ".join(columns), self.day_of)
+        return TableSpec(self.table_name, self.key, ", ".join(columns), self.day_of, grain=self.grain)
 
     def claims(self) -> Column:
         """Whether a feed row belongs to this resource."""

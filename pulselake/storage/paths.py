@@ -1,6 +1,5 @@
 """Folders on any file system that the session's Hadoop configuration can reach."""
 
-from collections.abc import Sequence
 from contextlib import closing
 from uuid import uuid4
 
@@ -21,6 +20,7 @@ class SharedFolder:
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
         self._path = self._java("org.apache.hadoop.fs.Path")
+        self._text_of = self._java("org.apache.commons.io.IOUtils").toString
         self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
         self.location = self._files.makeQualified(self._path(location)).toString()
         if self.location.startswith("file:"):
@@ -43,11 +43,9 @@ class SharedFolder:
         """The names directly in a subfolder, sorted. Nothing below them is listed."""
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._at(name)))
 
-    def non_empty_files(self, folders: Sequence[str]) -> list[str]:
-        """The full paths of the files with content that lie directly in some folders, given by their full paths."""
-        folders = filter(self._files.isDirectory, map(self._path, folders))
-        statuses = (status for folder in folders for status in self._files.listStatus(folder))
-        return [status.getPath().toString() for status in statuses if status.isFile() and status.getLen()]
+    def size(self, name: str) -> int:
+        """The bytes of all files in a subfolder."""
+        return self._files.getContentSummary(self._at(name)).getLength()
 
     def matches(self, pattern: str) -> list[str]:
         """The full paths that match a glob pattern, sorted."""
@@ -58,6 +56,13 @@ class SharedFolder:
         with closing(self._files.open(self._at(name))) as stream:
             return bytes(stream.readAllBytes())
 
+    def read_text(self, name: str) -> str | None:
+        """The text of a small file, or None if there is no such file."""
+        if not self._files.exists(path := self._at(name)):
+            return None
+        with closing(self._files.open(path)) as stream:
+            return self._text_of(stream, "UTF-8")
+
     def put_text(self, name: str, text: str) -> None:
         """Write a small file by a rename, so that readers see either its old content or its new one."""
         target, draft = self._at(name), self._at(f"{name}.{uuid4().hex}.draft")

@@ -1,11 +1,15 @@
 """Intermediate results, written under `spark.checkpoint.dir` so that they outlive any executor."""
 
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+_releases: ContextVar[ExitStack | None] = ContextVar("releases", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """The path of a folder that no one has used, inside the session's shared checkpoint folder.
@@ -35,6 +39,8 @@ class Scratch:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = scratch_folder(spark)
+        if (releases := _releases.get()) is not None:
+            releases.push(self)
 
     def keep(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute `rows` now, and return them as read back."""
@@ -48,3 +54,11 @@ class Scratch:
     def __exit__(self, *exception) -> None:
         own_folder = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._folder)
         own_folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(own_folder, True)
+
+
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """At the end of a block whose results are all written, remove every `Scratch` that this thread made in it."""
+    with ExitStack() as releases:
+        releases.callback(_releases.reset, _releases.set(releases))
+        yield

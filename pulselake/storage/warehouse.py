@@ -1,4 +1,4 @@
-"""Named tables of plain Parquet, partitioned by UTC day.
+"""Named tables of plain Parquet, partitioned by UTC day or month, or else by key.
 
 Overwriting a folder that the same plan reads destroys it. So a job writes the partitions that it
 changes to a new place, and last of all replaces `current.json`, which has the table's schema and
@@ -9,61 +9,26 @@ A table takes one writer at a time. Nothing is atomic across tables, and no data
 """
 
 import json
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta, timezone
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import StructType
 
 from pulselake.functions.schemas import struct_type
-from pulselake.functions.times import utc_day
+from pulselake.operators.key_set import KeySet
 from pulselake.operators.lookup import among
 from pulselake.session import overriding
+from pulselake.storage.layout import UNDATED, Grain, TableSpec
 from pulselake.storage.paths import NO_CHECKSUM_FILES, SharedFolder
 from pulselake.storage.scratch import scratch_folder
 
-_UNDATED = "undated-"
-_WRITE_SETTINGS = {
-    # Spark's default timestamp encoding has no statistics, so time filters could skip nothing.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Each day costs a file however few rows it has, so even small days are written side by side.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
-}
-
-
-@dataclass(frozen=True)
-class TableSpec:
-    """A table's declaration.
-
-    Attributes:
-        name: 'layer.table'.
-        key: The columns by which `Table.merge` replaces rows.
-        columns: DDL. Leave it out for a table that takes its schema from its first write.
-        day_of: The time or date column whose UTC day is a row's partition.
-        key_fixes_day: Whether rows with equal keys always have the same day, as when the key hashes the time.
-        undated_partitions: Over how many partitions the rows without a day are spread, by their key.
-    """
-
-    name: str
-    key: tuple[str, ...] = ()
-    columns: str | None = None
-    day_of: str | None = None
-    key_fixes_day: bool = False
-    undated_partitions: int = 4
-
-    def partition(self, rows: DataFrame) -> Column:
-        """The name of each row's partition, such as '2025-09-01' or 'undated-3'."""
-        bucket = F.pmod(F.hash(F.concat_ws("", *self.key)), F.lit(self.undated_partitions))
-        undated = F.concat(F.lit(_UNDATED), bucket)
-        if self.day_of not in rows.columns:
-            return undated
-        day = F.col(self.day_of) if rows.schema[self.day_of].dataType == DateType() else utc_day(self.day_of)
-        # Days outside the four-digit years share the first or last partition, so that names sort like days.
-        day = F.when(day.isNotNull(), F.least(F.greatest(day, F.expr("DATE'0001-01-01'")), F.expr("DATE'9999-12-31'")))
-        return F.coalesce(day.cast("string"), undated)
+# Spark's default timestamp encoding has no statistics, so time filters could skip nothing.
+_WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 @dataclass(frozen=True)
@@ -72,15 +37,17 @@ class _State:
 
     schema: dict
     folders: list[str]
+    grain: Grain = "day"
+    buckets: int = 4
 
 
 class Table:
     """Reads and writes of one table."""
 
-    def __init__(self, spark: SparkSession, root: SharedFolder, spec: TableSpec):
+    def __init__(self, spark: SparkSession, root: SharedFolder, spec: TableSpec, changed: Callable[["Table"], None]):
         self.spark = spark
         self.spec = spec
-        self._root = root
+        self._root, self._changed = root, changed
         self._folder = spec.name.replace(".", "/")
         self.location = f"{root.location}/{self._folder}"
 
@@ -93,44 +60,76 @@ class Table:
         if not self.exists():
             self._switch(self._declared(), self._declared())
 
+    def folders(self) -> dict[str, list[str]]:
+        """By partition, the folders that hold its rows. While they are the same, so are the rows."""
+        found = {}
+        for folder in self._current().folders:
+            found.setdefault(_partition_of(folder), []).append(folder)
+        return found
+
     def partitions(self) -> set[str]:
         """The names of the partitions that have rows, which are known without running a Spark job."""
-        return set(map(_partition_of, self._current().folders))
+        return set(self.folders())
 
     def days(self, since: datetime | None = None, until: datetime | None = None) -> list[str]:
         """In order, the dated partitions that overlap a window, from `since` (included) to `until` (excluded)."""
         first = _day_name(since) if since else ""
-        last = _day_name(until - timedelta(microseconds=1)) if until else _UNDATED
-        return sorted(name for name in self.partitions() if first <= name <= last)
+        last = _day_name(until - timedelta(microseconds=1)) if until else UNDATED
+        return sorted(name for name in self.partitions() if first[: len(name)] <= name <= last)
 
-    def partitions_holding(self, keys: DataFrame) -> set[str]:
-        """At least the partitions in which rows with these keys are stored.
-
-        If a key can move to another day, this takes one scan of the stored key columns. Otherwise
-        it reads nothing stored, and `keys` needs the `day_of` column too.
-        """
+    def partition(self, rows: DataFrame) -> Column:
+        """The name of the partition that each row belongs in."""
         state = self._current()
-        if not state.folders:
-            return set()
-        if self.spec.key_fixes_day or self.spec.day_of is None:
-            return self.partitions_for(keys)
-        stored = self._scan(state, state.folders).select(*self.spec.key, "_metadata.file_path")
-        found = stored.withColumn("file_path", F.split_part("file_path", F.lit("/"), F.lit(-2)))
-        found = among(found, keys, self.spec.key).select("file_path").distinct()
-        return {_partition_of(folder) for (folder,) in found.collect()}
+        return self.spec.partition(rows, state.grain, state.buckets)
 
     def partitions_for(self, rows: DataFrame) -> set[str]:
         """The partitions that these rows belong in."""
-        return {name for (name,) in rows.select(self.spec.partition(rows)).distinct().collect()}
+        return {name for (name,) in rows.select(self.partition(rows)).distinct().collect()}
+
+    def partitions_holding(self, keys: DataFrame | KeySet) -> set[str]:
+        """At least the partitions in which rows with these keys are stored. See `matching`."""
+        state = self._current()
+        if not state.folders or (self.spec.day_of is None and state.buckets == 1):
+            return set(map(_partition_of, state.folders))
+        if self.spec.key_fixes_partition:
+            return self.partitions_for(self._key_set(keys).batch)
+        folders = self.matching(keys, located=True).select(F.substring_index("stored_in", "/", 2)).distinct()
+        return {_partition_of(folder) for (folder,) in folders.collect()}
+
+    def matching(self, keys: DataFrame | KeySet, located: bool = False) -> DataFrame:
+        """The stored rows with these keys.
+
+        If a key fixes its partition, no other is read, and `keys` needs the `day_of` column too. Otherwise
+        all files are consulted, but their statistics and Bloom filters keep most of their rows unread.
+        """
+        keys, pruned = self._key_set(keys), self.spec.key_fixes_partition
+        if not self.partitions():
+            return self.read((), located)
+        return keys.pick(self.read(self.partitions_for(keys.batch) if pruned else None, located))
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of some partitions, or of all, as of now."""
+    def read(self, partitions: Collection[str] | None = None, located: bool = False) -> DataFrame:
+        """The rows of some partitions, or of all, as of now. If `located`, each with the file it is `stored_in`."""
         state, wanted = self._current(), None if partitions is None else set(partitions)
-        return self._scan(state, [name for name in state.folders if wanted is None or _partition_of(name) in wanted])
+        folders = [name for name in state.folders if wanted is None or _partition_of(name) in wanted]
+        return self._scan(state, folders, located)
+
+    def read_files(self, files: Collection[str]) -> DataFrame:
+        """The rows of those of some files, named as in `stored_in`, that are part of the table."""
+        state = self._current()
+        folders = set(state.folders)
+        return self._scan(state, [file for file in files if file.rpartition("/")[0] in folders])
 
-    def append(self, rows: DataFrame, regroup: bool = True) -> None:
-        """Add rows, whatever their keys. Without `regroup` they are not shuffled, and each task writes its own days."""
-        self.rewrite((), rows, regroup)
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, whatever their keys."""
+        self.rewrite((), rows)
+
+    @contextmanager
+    def appending(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Write rows without a shuffle and give them back, located. They join the table if the block ends well."""
+        before = self._current()
+        written = self._write(before, rows, False)
+        yield self._scan(written, written.folders, located=True)
+        self._switch(before, replace(written, folders=before.folders + written.folders))
 
     def merge(
         self, rows: DataFrame, deleted: DataFrame | None = None, partitions: Collection[str] | None = None
@@ -153,66 +152,98 @@ class Table:
 
     def delete(self, keys: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Remove the stored rows with these keys."""
-        self.merge(self.read(()), keys, partitions)
+        if self.partitions():
+            self.merge(self.read(()), keys, partitions)
 
-    def rewrite(self, partitions: Collection[str], rows: DataFrame, regroup: bool = True) -> None:
+    def rewrite(self, partitions: Collection[str], rows: DataFrame) -> None:
         """In one step, empty some partitions and add `rows`, which may be computed from them.
 
         New columns join the table and are null in older rows; columns that `rows` lacks stay.
         """
-        before, emptied = self._current(), set(partitions)
-        written = self._write(before.schema, rows, regroup)
-        kept = [folder for folder in before.folders if _partition_of(folder) not in emptied]
-        self._switch(before, _State(written.schema, kept + written.folders))
+        before = self._current()
+        self._switch(before, self._resized(before, self._rewritten(before, set(partitions), rows)))
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. They may be computed from the table itself."""
-        self._switch(self._current(), self._write(self._declared().schema, rows, regroup=True))
+        before = self._current()
+        self._switch(before, self._resized(before, self._write(self._declared(), rows, True)))
 
     def truncate(self) -> None:
         """Empty the table and keep its schema."""
         before = self._current()
-        self._switch(before, _State(before.schema, []))
+        self._switch(before, replace(self._declared(), schema=before.schema))
 
     def unused_folders(self) -> list[str]:
         """Partition folders that the table no longer reads, for a retention policy to remove."""
         used = {f"{self.location}/{folder}" for folder in self._current().folders}
         return [path for path in self._root.matches(f"{self._folder}/*/_day=*") if path not in used]
 
+    def _key_set(self, keys: DataFrame | KeySet) -> KeySet:
+        return keys if isinstance(keys, KeySet) else KeySet(keys, self.spec.search_key)
+
     def _declared(self) -> _State:
-        return _State((struct_type(self.spec.columns) if self.spec.columns else StructType()).jsonValue(), [])
+        schema = struct_type(self.spec.columns) if self.spec.columns else StructType()
+        return _State(schema.jsonValue(), [], self.spec.grain, buckets=1)
 
     def _current(self) -> _State:
-        if not self.exists():
-            return self._declared()
-        return _State(**json.loads(self._root.read_bytes(f"{self._folder}/current.json")))
+        text = self._root.read_text(f"{self._folder}/current.json")
+        return self._declared() if text is None else _State(**json.loads(text))
 
-    def _scan(self, state: _State, folders: list[str]) -> DataFrame:
+    def _scan(self, state: _State, names: list[str], located: bool = False) -> DataFrame:
         schema = StructType.fromJson(state.schema)
         if not schema.fields:
             raise LookupError(f"table {self.spec.name} does not exist")
-        if not folders:
-            return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
-        return self.spark.read.schema(schema).parquet(*[f"{self.location}/{folder}" for folder in folders])
-
-    def _write(self, schema: dict, rows: DataFrame, regroup: bool) -> _State:
+        if names:
+            rows = self.spark.read.schema(schema).parquet(*[f"{self.location}/{name}" for name in names])
+        else:
+            rows = self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+        file = "substring_index(_metadata.file_path, '/', -3)" if names else "string(NULL)"
+        return rows.withColumn("stored_in", F.expr(file)) if located else rows
+
+    def _write(self, state: _State, rows: DataFrame, regroup: bool) -> _State:
         """Write `rows`, cast to the known types, to a new place. Returns the widened schema and the new folders."""
-        known = {column.name: column for column in StructType.fromJson(schema)}
+        known = {column.name: column for column in StructType.fromJson(state.schema)}
         rows = rows.to(StructType([known.setdefault(column.name, column) for column in rows.schema.toNullable()]))
-        rows = rows.withColumn("_day", self.spec.partition(rows))
-        name = f"write-{uuid4().hex[:16]}"
+        rows = rows.withColumn("_day", self.spec.partition(rows, state.grain, state.buckets))
+        # Unlike a repartition, a rebalance splits a large day over many tasks.
+        rows = (rows.hint("rebalance", "_day") if regroup else rows).sortWithinPartitions("_day", *self.spec.search_key)
+        name, options = f"write-{uuid4().hex[:16]}", NO_CHECKSUM_FILES | self.spec.parquet_options()
         with overriding(rows.sparkSession, _WRITE_SETTINGS):
-            # Unlike a repartition, a rebalance splits a large day over many tasks.
-            regrouped = rows.hint("rebalance", "_day") if regroup else rows
-            regrouped.write.options(**NO_CHECKSUM_FILES).partitionBy("_day").parquet(f"{self.location}/{name}")
+            rows.write.options(**options).partitionBy("_day").parquet(f"{self.location}/{name}")
         folders = [f"{name}/{part}" for part in self._root.names(f"{self._folder}/{name}") if part.startswith("_day=")]
-        return _State(StructType(list(known.values())).jsonValue(), folders)
+        return replace(state, schema=StructType(list(known.values())).jsonValue(), folders=folders)
+
+    def _rewritten(self, state: _State, emptied: set[str], rows: DataFrame) -> _State:
+        written = self._write(state, rows, True)
+        kept = [folder for folder in state.folders if _partition_of(folder) not in emptied]
+        return replace(written, folders=kept + written.folders)
+
+    def _resized(self, before: _State, after: _State) -> _State:
+        """`after`, with more key buckets if it has outgrown them. One changed bucket tells whether to count all."""
+        undated = [folder for folder in after.folders if UNDATED in folder]
+        if not (changed := set(undated).difference(before.folders)):
+            return after
+        bucket = _partition_of(min(changed))
+        sample = [folder for folder in undated if _partition_of(folder) == bucket]
+
+        def outgrown(bucket_rows: int) -> bool:
+            return self.spec.buckets_for(bucket_rows * after.buckets) > after.buckets
+
+        # A key takes at least a byte, so a small bucket need not even be counted.
+        size = sum(self._root.size(f"{self._folder}/{folder}") for folder in sample)
+        if not (outgrown(size) and outgrown(self._scan(after, sample).count())):
+            return after
+        rows = self._scan(after, undated)
+        if (buckets := self.spec.buckets_for(rows.count())) <= after.buckets:
+            return after
+        return self._rewritten(replace(after, buckets=buckets), set(map(_partition_of, undated)), rows)
 
     def _switch(self, before: _State, after: _State) -> None:
         """Make `after` the table. The comparison catches a second writer in most cases, but is no lock."""
         if self._current() != before:
             raise FileExistsError(f"{self.spec.name} was written by another job meanwhile")
         self._root.put_text(f"{self._folder}/current.json", json.dumps(vars(after)))
+        self._changed(self)
 
 
 class Warehouse:
@@ -230,7 +261,10 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """A handle on a table. One with declared columns reads as empty until it is written."""
-        return Table(self.spark, self._root, spec)
+        return Table(self.spark, self._root, spec, self.table_changed)
+
+    def table_changed(self, table: Table) -> None:
+        """Called after every change of a table, for a subclass to pass on."""
 
     def read(self, name: str) -> DataFrame:
         """The rows of the existing table 'layer.table'."""

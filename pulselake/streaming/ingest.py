@@ -6,11 +6,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from pulselake.plans.canonical import all_sightings
 from pulselake.plans.documents import ingest_documents
 from pulselake.plans.identity import register_users
-from pulselake.plans.load import load_feed
+from pulselake.plans.wearable import ingest_pages
 from pulselake.sources.documents import Decoder, text_layer
 from pulselake.sources.landing import decode_landed
-from pulselake.sources.pages import scan_pages
-from pulselake.sources.wearable import PROFILE, RESOURCES
+from pulselake.sources.wearable import PROFILE
 from pulselake.storage.warehouse import Warehouse
 
 
@@ -18,7 +17,7 @@ def raw_tables(warehouse: Warehouse, pages: DataFrame) -> DataStreamWriter:
     """Fold API pages into the six raw tables. In whatever order files land, the last arrival wins."""
 
     def load(increment: DataFrame, _: int) -> None:
-        load_feed(warehouse, scan_pages(increment), RESOURCES)
+        ingest_pages(warehouse, increment)
 
     return pages.writeStream.foreachBatch(load)
 

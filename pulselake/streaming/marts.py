@@ -1,6 +1,6 @@
 """Streams that keep derived tables exact while records arrive late, are rescored or move.
 
-An increment is joined once with a narrow table of the applied versions, which says on which days
+An increment's keys are looked up in a narrow table of the applied versions, which says on which days
 its records stood so far. Every other read and write is confined to those days and the new ones.
 """
 
@@ -11,13 +11,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from pulselake.analytics.training import daily_totals
 from pulselake.functions.times import utc_day
 from pulselake.models import marts, staging
-from pulselake.operators.lookup import among, lookup_join
+from pulselake.operators.lookup import lookup_join
 from pulselake.operators.merge import last_per_key
 from pulselake.sources.landing import decode_landed
 from pulselake.sources.resource import ARRIVAL_TYPE
 from pulselake.sources.wearable import RECOVERIES, WORKOUTS
+from pulselake.storage.layout import TableSpec
 from pulselake.storage.scratch import Scratch
-from pulselake.storage.warehouse import Table, TableSpec, Warehouse
+from pulselake.storage.warehouse import Table, Warehouse
 
 LIVE_VITALS = TableSpec(
     "marts.live_vitals",
@@ -96,7 +97,7 @@ def daily_workout_totals(warehouse: Warehouse, workout_records: DataFrame) -> Da
 def _newer_than(applied: Table, deliveries: DataFrame) -> DataFrame:
     """Each key's last delivery, unless a later one is applied, with the applied row as `superseded`."""
     key = list(applied.spec.key)
-    known = among(applied.read(), deliveries, key).selectExpr(*key, "struct(*) AS superseded")
+    known = applied.matching(deliveries).selectExpr(*key, "struct(*) AS superseded")
     compared = last_per_key(deliveries, key).join(known, key, "left")
     return compared.where("superseded IS NULL OR arrival > superseded.arrival")
 

@@ -10,8 +10,9 @@ from pulselake.operators.merge import insert_if_absent
 from pulselake.sources.fhir import OBSERVATIONS
 from pulselake.sources.landing import decode_landed
 from pulselake.sources.pages import page_problem
+from pulselake.storage.layout import TableSpec
 from pulselake.storage.scratch import Scratch
-from pulselake.storage.warehouse import TableSpec, Warehouse
+from pulselake.storage.warehouse import Warehouse
 
 LAB_ALERTS = TableSpec(
     "marts.lab_alerts",
@@ -19,6 +20,7 @@ LAB_ALERTS = TableSpec(
     columns="""id STRING, patient_id STRING, code STRING, value_num DOUBLE, direction STRING, seq BIGINT,
         alerted_at TIMESTAMP, batch_no INT""",
     day_of="alerted_at",
+    grain="month",
 )
 FETCH_HEALTH = TableSpec(
     "meta.fetch_health",
@@ -27,6 +29,7 @@ FETCH_HEALTH = TableSpec(
         server_errors BIGINT, broken_pages BIGINT""",
     day_of="window_start",
     key_fixes_day=True,
+    grain="month",
 )
 PAIR_COLUMNS = """sleep_seq BIGINT, recovery_seq BIGINT, sleep_id STRING, user_id BIGINT, recovery_score DOUBLE,
     sleep_performance DOUBLE, paired_at TIMESTAMP"""

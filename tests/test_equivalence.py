@@ -12,7 +12,8 @@ from pulselake.queries.shared import warehouse_with_known_users
 from pulselake.session import run_together
 from pulselake.sources.landing import Landing
 from pulselake.sources.wearable import SLEEPS
-from pulselake.storage.warehouse import TableSpec, Warehouse
+from pulselake.storage.layout import TableSpec
+from pulselake.storage.warehouse import Warehouse
 from tests.builders import frame, values
 from tests.comparison import assert_same_rows
 from tests.odd_landing import write_odd_landing
@@ -45,7 +46,7 @@ def test_load_by_load_with_a_replay_equals_all_at_once(spark, landing, name):
     stepwise, at_once = run_together(spark, [lambda: after([*loads, loads[0]]), lambda: after([landing])])
     assert stepwise.table_names() == at_once.table_names()
     for stored in set(at_once.table_names()) - {"meta.load_log"}:
-        assert_same_rows(stepwise.read(stored), at_once.read(stored))
+        assert_same_rows(stepwise.read(stored).drop("stored_in"), at_once.read(stored).drop("stored_in"))
 
 
 def test_upserts_commute(spark, landing, warehouse):

@@ -1,6 +1,7 @@
 """Tables and scratch folders."""
 
 import re
+from dataclasses import replace
 from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,8 +13,9 @@ from pyspark.errors import PySparkException
 
 from pulselake.operators.merge import upsert_latest
 from pulselake.sources.wearable import CYCLES
+from pulselake.storage.layout import TableSpec
 from pulselake.storage.scratch import Scratch, scratch_folder
-from pulselake.storage.warehouse import TableSpec, Warehouse
+from pulselake.storage.warehouse import Warehouse
 from tests.builders import at, deliveries, delivery, final_plan, frame, values
 
 COLUMNS = "k INT, v STRING"
@@ -43,7 +45,7 @@ def test_a_deleted_key_can_come_back(spark, table):
 def load_cycles(spark, warehouse, configure):
     """Upsert cycles, given as {id: day in September}, and return the partitions whose files changed."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    table, numbers = warehouse.table(CYCLES.table), count()
+    table, numbers = warehouse.table(replace(CYCLES.table, bucket_rows=10)), count()
 
     def load(days: dict[int, int | None]) -> set[str]:
         starts = {key: day and at(f"2025-09-0{day}T23:59") for key, day in days.items()}

@@ -163,7 +163,7 @@ def test_a_refresh_that_stopped_between_tables_can_be_repeated(ingest, stored, m
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Table, "_switch", stop_before_switching)
         ingest(refresh, *both, daily_refresh=True)
-    assert stored(CYCLES, "id") == [1]
+    assert stored(failing, *failing.key) == {CYCLES: [1], RECOVERIES: [1, 2]}[failing]
     for _ in range(2):
         ingest(refresh, *both, daily_refresh=True)
         assert (stored(CYCLES, "id"), stored(RECOVERIES, "cycle_id")) == ([2], [2])
