@@ -3,21 +3,26 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulselake.functions.times import in_window, utc_now
 from pulselake.operators.frames import union_all, union_labelled
 from pulselake.operators.lookup import lookup_join
+from pulselake.operators.ordered import Running, with_running
+from pulselake.plans.activity import store_records
 from pulselake.plans.load import load_routed
 from pulselake.sources.pages import page_problem
-from pulselake.sources.paging import PageQuery, PageSource, follow_cursors
+from pulselake.sources.paging import Fetched, PageQuery, PageSource, follow_cursors
 from pulselake.sources.resource import Resource, arrival, route
-from pulselake.sources.wearable import resources_named
+from pulselake.sources.wearable import COLLECTION_NAMES, CYCLES, INTERVALS, RECOVERIES, resources_named
+from pulselake.storage.scratch import Scratch
 from pulselake.storage.warehouse import Warehouse
 
-# A fetch's records are ordered by one number, which leaves this much room for each page.
-_POSITIONS_PER_PAGE = 100
+_OWNER = ["account_id", "resource"]
+_PAGES_PER_SLICE = 10_000
 
 
 @dataclass(frozen=True)
@@ -28,11 +33,13 @@ class FetchRun:
         resources: The load log's row for each resource.
         accounts: Per `account_id` and `resource`, the fetches, records and stored rows, and a `status`.
         failed_fetches: Each fetch that did not reach its end, with its `outcome` and `cause`.
+        deleted: Per `account_id` and `resource`, the `rows_deleted` by a daily refresh, even if it brought them anew.
     """
 
     resources: DataFrame
     accounts: DataFrame
     failed_fetches: DataFrame
+    deleted: DataFrame
 
 
 def fetch_and_load(
@@ -41,43 +48,87 @@ def fetch_and_load(
     resources: Sequence[str] | None = None,
     since: datetime | None = None,
     until: datetime | None = None,
+    daily_refresh: bool = False,
+    run_time: datetime | None = None,
 ) -> FetchRun:
     """Ask `source` for a window, and upsert the records that each fetch reaches by its cursors.
 
     A fetch that breaks off still delivers what it reached, and stops no other. The last record of a
-    key wins: by the arrival of its fetch's first response, then in cursor order. Nothing is deleted.
+    key wins: by the arrival of its fetch's first response, then in cursor order.
+
+    Args:
+        daily_refresh: Ask for the UTC day before `run_time` instead of the window, and replace that day for each
+            account and collection whose fetch of it reached its end. Any other fetch deletes nothing.
+        run_time: Now by default.
     """
     chosen = resources_named(resources)
-    pages = source(PageQuery(since, until)).where(F.col("resource").isin([resource.name for resource in chosen]))
+    query = PageQuery.previous_day(run_time or utc_now()) if daily_refresh else PageQuery(since, until)
+    pages = source(query).where(F.col("resource").isin([resource.name for resource in chosen]))
     fetched = follow_cursors(pages)
-    first_response = F.min(F.struct("batch_no", "page_id", "account_id", "resource")).alias("first")
-    fetches = pages.groupBy("fetch_id").agg(first_response).select("fetch_id", "first.*")
-    feed = lookup_join(fetched.records, fetches.drop("account_id", "resource"), ["fetch_id"]).select(
+    walks = Scratch(warehouse.spark).keep(fetched.walks.join(first_responses(pages), "fetch_id"))
+    routed = route(_feed(fetched, walks), chosen)
+
+    answered = walks.where(F.expr("daily_refresh AND outcome = 'complete'") & F.col("resource").isin(COLLECTION_NAMES))
+    answered = answered.where(F.lit(daily_refresh)).groupBy(*_OWNER).agg(F.max("batch_no").alias("batch_no"))
+    marks = answered.withColumn("day", F.lit(query.since.date())) if daily_refresh else None
+    deleted = _replaced_rows(warehouse, answered, query)
+    report = load_routed(warehouse, routed, chosen, store=partial(store_records, marks=marks))
+    return FetchRun(report, _per_account(warehouse, chosen, walks, routed), _failures(walks, pages), deleted)
+
+
+def first_responses(pages: DataFrame) -> DataFrame:
+    """Per `fetch_id`, what its first response says about the whole fetch."""
+    first = F.min(F.struct("batch_no", "page_id", *_OWNER, "daily_refresh")).alias("first")
+    return pages.groupBy("fetch_id").agg(first).select("fetch_id", "first.*")
+
+
+def stored_per_fetch(warehouse: Warehouse, resources: Sequence[Resource], fetches: DataFrame) -> DataFrame:
+    """Those of some `first_responses` that delivered the stored version of any record, with their `rows_stored`."""
+    arrivals = {resource.name: warehouse.table(resource.table).read().select("arrival.*") for resource in resources}
+    stored = union_labelled(arrivals, "resource").groupBy("resource", "batch_no", F.col("seq").alias("page_id"))
+    return fetches.join(stored.agg(F.count("*").alias("rows_stored")), ["resource", "batch_no", "page_id"])
+
+
+def _feed(fetched: Fetched, walks: DataFrame) -> DataFrame:
+    """A record arrives with its fetch's first response, and its position counts the fetch's records before it."""
+    earlier = {"earlier": Running(F.sum, F.col("records"))}
+    pages = with_running(fetched.pages, ["fetch_id"], ["page_no"], F.expr(f"page_no div {_PAGES_PER_SLICE}"), earlier)
+    pages = lookup_join(pages, walks.select("fetch_id", "batch_no", "page_id", *_OWNER), ["fetch_id"])
+    return fetched.records.drop(*_OWNER).join(pages, ["fetch_id", "page_no"]).select(
         "resource",
-        arrival("page_id", f"int((page_no - 1) * {_POSITIONS_PER_PAGE} + position)"),
+        arrival("page_id", "int(zeroifnull(earlier) + position)"),
         F.col("fetched_at").alias("received_at"),
         "raw",
         F.lit(None).cast("string").alias("reason"),
         F.lit(True).alias("is_record"),
         "account_id",
     )
-    routed, walks = route(feed, chosen), fetched.walks.join(fetches, "fetch_id")
-    report = load_routed(warehouse, routed, chosen)
-    return FetchRun(report, _per_account(warehouse, chosen, walks, routed), _failures(walks, pages))
+
+
+def _replaced_rows(warehouse: Warehouse, answered: DataFrame, query: PageQuery) -> DataFrame:
+    """How many of the rows that are stored now the `answered` fetches replace."""
+
+    def of_the_day(resource: Resource) -> DataFrame:
+        table = warehouse.table(resource.table)
+        days = table.days(query.since, query.until) if query.daily_refresh else ()
+        return table.read(days).where(in_window(F.col("start"), query.since, query.until))
+
+    stored = {resource: of_the_day(resource) for resource in INTERVALS}
+    stored[RECOVERIES] = warehouse.table(RECOVERIES.table).matching(stored[CYCLES].selectExpr("id AS cycle_id"))
+    owned = {resource.name: rows.select("account_id", "arrival") for resource, rows in stored.items()}
+    replaced = lookup_join(union_labelled(owned, "resource"), answered, _OWNER).where("arrival.batch_no < batch_no")
+    return replaced.groupBy(*_OWNER).agg(F.count("*").alias("rows_deleted"))
 
 
 def _per_account(warehouse: Warehouse, resources: Sequence[Resource], walks: DataFrame, routed: DataFrame) -> DataFrame:
-    owner = ["account_id", "resource"]
-    arrivals = {resource.name: warehouse.table(resource.table).read().select("arrival.*") for resource in resources}
-    stored = union_labelled(arrivals, "resource").groupBy("resource", "batch_no", F.col("seq").alias("page_id")).count()
     counts = union_all(
         [
-            walks.selectExpr(*owner, "1 AS fetches", "int(outcome <> 'complete') AS failed_fetches"),
-            routed.selectExpr(*owner, "1 AS records_fetched", "int(reason IS NULL) AS records_loaded"),
-            walks.join(stored, ["resource", "batch_no", "page_id"]).selectExpr(*owner, "count AS rows_stored"),
+            walks.selectExpr(*_OWNER, "1 AS fetches", "int(outcome <> 'complete') AS failed_fetches"),
+            routed.selectExpr(*_OWNER, "1 AS records_fetched", "int(reason IS NULL) AS records_loaded"),
+            stored_per_fetch(warehouse, resources, walks).select(*_OWNER, "rows_stored"),
         ]
     )
-    totals = counts.groupBy(*owner).agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in counts.columns[2:]])
+    totals = counts.groupBy(*_OWNER).agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in counts.columns[2:]])
     failed = (F.col("failed_fetches") > 0) | (F.col("records_loaded") < F.col("records_fetched"))
     return totals.withColumn("status", F.when(failed, "error").otherwise("success"))
 
@@ -87,4 +138,4 @@ def _failures(walks: DataFrame, pages: DataFrame) -> DataFrame:
     last_problems = bad_pages.groupBy("fetch_id").agg(F.expr("max_by(problem, struct(batch_no, page_id)) AS problem"))
     cause = "if(outcome = 'loop', 'a cursor came back', coalesce(problem, 'a cursor got no answer')) AS cause"
     failed = walks.where("outcome <> 'complete'").join(last_problems, "fetch_id", "left")
-    return failed.selectExpr("fetch_id", "account_id", "resource", "pages", "outcome", cause)
+    return failed.selectExpr("fetch_id", *_OWNER, "pages", "outcome", cause)

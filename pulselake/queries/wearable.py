@@ -6,9 +6,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulselake.operators.frames import row_counts
-from pulselake.plans.fetch import fetch_and_load
+from pulselake.operators.frames import row_counts, union_all
+from pulselake.operators.lookup import among
+from pulselake.plans.fetch import fetch_and_load, first_responses, stored_per_fetch
 from pulselake.plans.load import QUARANTINE
+from pulselake.plans.maintenance import reset_wearable_tables
 from pulselake.plans.wearable import ingest_pages, write_feed
 from pulselake.queries import SINCE, UNTIL
 from pulselake.queries.shared import stored_records, typed_columns
@@ -27,8 +29,9 @@ from pulselake.sources.wearable import (
     SLEEPS,
     WORKOUTS,
 )
-from pulselake.storage.scratch import scratch_folder
-from pulselake.storage.warehouse import Table, TableSpec, Warehouse
+from pulselake.storage.layout import TableSpec
+from pulselake.storage.scratch import Scratch, scratch_folder
+from pulselake.storage.warehouse import Table, Warehouse
 
 
 def page_envelope_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +65,28 @@ def wearable_fetch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch_and_load(Warehouse.in_scratch(spark), lambda _: Landing(spark, data_dir).table("api_pages")).accounts
 
 
+def daily_fetch_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch load by load, replacing the previous day where the service answered in full, and report on each run.
+
+    The landed pages stand in for the service. Per load, account and resource: the records reached and loaded,
+    the rows that the refresh deleted, and the rows that are still stored in the end in the version it brought.
+    """
+    warehouse, landing = Warehouse.in_scratch(spark), Landing(spark, data_dir)
+    pages, owner = landing.table("api_pages"), ["batch_no", "account_id", "resource"]
+    fetches = Scratch(spark).keep(first_responses(pages.where(F.col("resource").isin([r.name for r in RESOURCES]))))
+
+    def run(load: Landing) -> DataFrame:
+        begun = among(pages, fetches.where(F.col("batch_no") == load.batch_no), ["fetch_id"])
+        done = fetch_and_load(warehouse, lambda _: begun, daily_refresh=True, run_time=load.run_time)
+        report = done.accounts.drop("rows_stored").join(done.deleted, owner[1:], "left")
+        return Scratch(spark).keep(report.withColumn("batch_no", F.lit(load.batch_no)))
+
+    runs = union_all([run(load) for load in landing.loads("api_pages")])
+    stored = stored_per_fetch(warehouse, RESOURCES, fetches).groupBy(*owner).agg(F.sum("rows_stored").alias("stored"))
+    counts = ["zeroifnull(rows_deleted) AS rows_deleted", "zeroifnull(stored) AS rows_stored"]
+    return runs.join(stored, owner, "left").selectExpr(*owner, "records_fetched", "records_loaded", *counts, "status")
+
+
 def wearable_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all pages into the six raw tables, and report on each resource."""
     warehouse = Warehouse.in_scratch(spark)
@@ -97,6 +122,26 @@ def daily_window_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_records(warehouse, COLLECTIONS, "user_id", "start_time", "score_state", "page_id")
 
 
+def reset_and_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A rebuild drill: load everything, reset, load the daily refreshes first, and backfill the history under them.
+
+    For each record, the page whose version is stored before the reset, after the daily loads, and in the end.
+    """
+    warehouse, pages = Warehouse.in_scratch(spark), Landing(spark, data_dir).table("api_pages")
+    is_daily = dict(pages.groupBy("batch_no").agg(F.bool_or("daily_refresh")).collect())
+
+    def stored_after(batches: list[int], column: str) -> DataFrame:
+        ingest_pages(warehouse, pages, COLLECTION_NAMES, daily_refresh=True, batches=batches)
+        return stored_records(warehouse, COLLECTIONS, "page_id").withColumnRenamed("page_id", column)
+
+    before = stored_after(list(is_daily), "page_before")
+    reset_wearable_tables(warehouse)
+    daily = stored_after([batch for batch in is_daily if is_daily[batch]], "page_daily")
+    after = stored_after([batch for batch in is_daily if not is_daily[batch]], "page_after")
+    passes = union_all([before, daily, after])
+    return passes.groupBy("resource", "record_key").agg(*[F.max(name).alias(name) for name in passes.columns[2:]])
+
+
 class _Outage(Warehouse):
     """A warehouse in which two tables cannot be reached, which stops a load with only the others written."""
 

@@ -138,9 +138,17 @@ def refreshed_records(batches: str) -> str:
     FROM stored WHERE resource IS NOT NULL)"""
 
 
+def _refreshed_in_order(batches: str) -> str:
+    return f"(FROM {refreshed_records(batches)} WHERE run = (SELECT count(DISTINCT batch_no) FROM {batches}))"
+
+
 DAILY_WINDOW_REFRESH = f"""
-SELECT resource, record_key, user_id, start_time, score_state, page_id
-FROM {refreshed_records("api_pages")} WHERE run = (SELECT count(DISTINCT batch_no) FROM api_pages)"""
+SELECT resource, record_key, user_id, start_time, score_state, page_id FROM {_refreshed_in_order("api_pages")}"""
+
+RESET_AND_BACKFILL = f"""
+SELECT resource, record_key, whole.page_id AS page_before, daily.page_id AS page_daily, whole.page_id AS page_after
+FROM {_refreshed_in_order("api_pages")} whole
+FULL JOIN {_refreshed_in_order("(FROM api_pages WHERE daily_refresh)")} daily USING (resource, record_key)"""
 
 PAGED_WINDOW_FETCH = f"""
 WITH RECURSIVE answers AS MATERIALIZED (
@@ -160,3 +168,76 @@ SELECT fetch_id, coalesce(pages, 0) AS pages, coalesce(records, 0) AS records, p
         WHEN list_contains(sent, cursor) THEN 'loop' ELSE 'broken' END AS outcome
 FROM (SELECT DISTINCT fetch_id FROM api_pages WHERE resource IN {COLLECTIONS})
 LEFT JOIN (FROM walk QUALIFY pages = max(pages) OVER (PARTITION BY fetch_id)) USING (fetch_id)"""
+
+# `fetches` with their first response and whether they are complete, and the records `reached`, ordered by `seq`.
+_FETCHED = f"""
+WITH RECURSIVE asked AS MATERIALIZED (FROM {PAGES} WHERE resource IN {COLLECTIONS} OR resource IN ('profile', 'body')),
+answers AS MATERIALIZED (
+    SELECT fetch_id, page_id, if(resource IN {COLLECTIONS}, page_token, NULL) AS token, CASE
+        WHEN resource IN {COLLECTIONS} THEN coalesce(nullif(doc->>'next_token', ''), nullif(doc->>'nextToken', ''))
+        END AS cursor
+    FROM asked WHERE doc IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY fetch_id, token ORDER BY batch_no, page_id) = 1),
+walk AS (
+    SELECT fetch_id, 1 AS page_no, page_id, cursor, []::VARCHAR[] AS sent FROM answers WHERE token IS NULL
+    UNION ALL
+    SELECT w.fetch_id, page_no + 1, a.page_id, a.cursor, list_append(sent, w.cursor)
+    FROM walk w JOIN answers a ON a.fetch_id = w.fetch_id AND a.token = w.cursor
+    WHERE NOT list_contains(sent, w.cursor)),
+fetches AS MATERIALIZED (
+    SELECT fetch_id, batch_no, page_id, account_id, resource, daily_refresh,
+        fetch_id IN (SELECT fetch_id FROM walk WHERE cursor IS NULL) AS complete
+    FROM asked QUALIFY row_number() OVER (PARTITION BY fetch_id ORDER BY batch_no, page_id) = 1),
+reached AS MATERIALIZED (
+    SELECT f.batch_no, f.account_id, f.resource, coalesce(record_key, '') AS record_key, start_time, reason,
+        [f.page_id, page_no, position] AS seq
+    FROM walk w JOIN {PAGE_RECORDS} r ON r.page_id = w.page_id JOIN fetches f USING (fetch_id))"""
+
+
+def _fetch_report(owner: str, stored: str) -> str:
+    return f"""(
+    SELECT {owner}, fetches, failed_fetches, coalesce(fetched, 0) AS records_fetched,
+        coalesce(fetched - rejected, 0) AS records_loaded, coalesce(kept, 0) AS rows_stored,
+        if(failed_fetches > 0 OR rejected > 0, 'error', 'success') AS status
+    FROM (SELECT {owner}, count(*) AS fetches, count(*) FILTER (NOT complete) AS failed_fetches
+        FROM fetches GROUP BY ALL)
+    LEFT JOIN (SELECT {owner}, count(*) AS fetched, count(reason) AS rejected FROM reached GROUP BY ALL) USING ({owner})
+    LEFT JOIN (SELECT {owner}, count(*) AS kept FROM {stored} GROUP BY ALL) USING ({owner}))"""
+
+
+WEARABLE_FETCH_INGEST = f"""{_FETCHED}
+FROM {_fetch_report("account_id, resource", last_arrivals("reached WHERE reason IS NULL", "resource, record_key"))}"""
+
+DAILY_FETCH_REFRESH = f"""{_FETCHED},
+runs AS MATERIALIZED (
+    SELECT batch_no, row_number() OVER (ORDER BY batch_no) AS run, {day("max(fetched_at)")} - 1 AS day
+    FROM api_pages GROUP BY batch_no),
+delivered AS MATERIALIZED (
+    SELECT run, batch_no, account_id, resource, record_key, start_time
+    FROM {last_arrivals("reached WHERE reason IS NULL", "batch_no, resource, record_key")} JOIN runs USING (batch_no)),
+refreshed AS MATERIALIZED (
+    SELECT DISTINCT run, batch_no, account_id, resource, day FROM fetches JOIN runs USING (batch_no)
+    WHERE daily_refresh AND complete),
+stored AS (
+    SELECT 0::BIGINT AS run, d.* EXCLUDE (run) FROM (SELECT 1) LEFT JOIN delivered d ON false
+    UNION ALL
+    (FROM (
+        SELECT s.* REPLACE (s.run + 1 AS run)
+        FROM stored s
+        LEFT JOIN (FROM stored WHERE resource = 'cycles') c ON c.record_key = s.record_key
+        ANTI JOIN delivered d ON d.run = s.run + 1 AND d.resource = s.resource AND d.record_key = s.record_key
+        ANTI JOIN refreshed f ON f.run = s.run + 1 AND f.resource = s.resource AND f.account_id = s.account_id
+            AND f.day = {day("if(s.resource = 'recoveries', c.start_time, s.start_time)")}
+        UNION ALL
+        FROM delivered WHERE run = (SELECT max(run) + 1 FROM stored))
+    WHERE run IN (SELECT run FROM runs))),
+deleted AS (
+    SELECT f.batch_no, f.account_id, f.resource, count(*) AS gone
+    FROM stored s
+    LEFT JOIN (FROM stored WHERE resource = 'cycles') c ON c.record_key = s.record_key AND c.run = s.run
+    JOIN refreshed f ON f.run = s.run + 1 AND f.resource = s.resource AND f.account_id = s.account_id
+        AND f.day = {day("if(s.resource = 'recoveries', c.start_time, s.start_time)")}
+    GROUP BY ALL)
+SELECT * EXCLUDE (fetches, failed_fetches, gone), coalesce(gone, 0) AS rows_deleted
+FROM {_fetch_report("batch_no, account_id, resource", "stored WHERE run = (SELECT max(run) FROM runs)")}
+LEFT JOIN deleted USING (batch_no, account_id, resource)"""

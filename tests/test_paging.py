@@ -90,3 +90,45 @@ def test_a_fetch_loads_what_it_reaches_in_cursor_order_and_reports_where_it_fail
     assert values(warehouse.read("wearable_raw.sleeps"), "id", "cycle_id") == [("a", 2), ("b", 3)]
     assert values(warehouse.read("wearable_raw.user_body_measurement"), "height_meter") == [1.7]
     assert values(run.failed_fetches, "fetch_id", "cause") == [(2, "a cursor got no answer"), (6, "http status 401")]
+
+
+def test_a_later_page_wins_however_long_the_earlier_one_is(spark, warehouse):
+    first = {"records": [{"id": str(number), "cycle_id": 1} for number in range(150)], "next_token": "a"}
+    pages = [page(2, "sleeps", first), page(1, "sleeps", [{"id": "149", "cycle_id": 2}], fetch_id=2, page_token="a")]
+    fetch_and_load(warehouse, lambda _: landed(spark, "api_pages", pages), ["sleeps"])
+    assert values(warehouse.read("wearable_raw.sleeps").where("id = '149'"), "cycle_id") == [2]
+
+
+def test_a_request_that_raises_or_answers_nonsense_stops_only_its_own_fetch(spark, warehouse):
+    def get_page(account_id, resource, query, token):
+        if (account_id, token) == (2, "next"):
+            raise TimeoutError("no answer in 60 s")
+        # These faulty answers are made up.
+        nonsense = {3: None, 4: ("OK", "{}"), 5: (200, {"records": []}), 6: (200, b"\xff")}
+        body = {"records": [{"id": f"{account_id} {token}"}], "next_token": None if token else "next"}
+        return nonsense.get(account_id, (200, json.dumps(body)))
+
+    requests = spark.range(1, 7).selectExpr("id AS account_id", "'sleeps' AS resource")
+    run = fetch_and_load(warehouse, live_source(requests, get_page, batch_no=1), ["sleeps"])
+    assert values(warehouse.read("wearable_raw.sleeps"), "id") == ["1 next", "1 none", "2 none"]
+    causes = dict(values(run.failed_fetches, "account_id", "cause"))
+    assert causes[2] == "request failed: TimeoutError: no answer in 60 s"
+    assert list(causes) == [2, 3, 4, 5, 6] and all(cause.startswith("request failed") for cause in causes.values())
+
+
+def test_a_daily_fetch_replaces_yesterday_only_for_the_accounts_that_answered_in_full(spark, warehouse):
+    def get_page(account_id, resource, query, token):
+        days = {"kept": 11} if query.daily_refresh else {"older": 10, "kept": 11, "deleted": 11}
+        records = [{"id": f"{account_id} {name}", "start": f"2025-09-{day}T23:00:00Z"} for name, day in days.items()]
+        if token or (query.daily_refresh and (query.since.day, query.until.day) != (11, 12)):
+            raise ConnectionError("reset by peer")
+        return 200, json.dumps({"records": records, "next_token": "a" * (query.daily_refresh and account_id == 2)})
+
+    requests = spark.range(1, 3).selectExpr("id AS account_id", "'sleeps' AS resource")
+    fetch_and_load(warehouse, live_source(requests, get_page, 1), ["sleeps"])
+    source = live_source(requests, get_page, 2, slice_length=timedelta(hours=6))
+    run = fetch_and_load(warehouse, source, ["sleeps"], at("2020-01-01"), daily_refresh=True, run_time=at("2025-09-12"))
+    stored = values(warehouse.read("wearable_raw.sleeps"), "id")
+    assert stored == ["1 kept", "1 older", "2 deleted", "2 kept", "2 older"]
+    assert values(run.deleted) == [(1, "sleeps", 2)]
+    assert values(run.failed_fetches, "account_id", "cause") == [(2, "request failed: ConnectionError: reset by peer")]
