@@ -12,6 +12,7 @@ from pulselake.models.marts import MARTS, Mart
 from pulselake.operators import checks
 from pulselake.operators.frames import union_labelled
 from pulselake.operators.incremental import MarkPolicy
+from pulselake.plans.check_counts import added_up, update_check_counts
 from pulselake.session import run_together
 from pulselake.storage.warehouse import Warehouse
 
@@ -103,8 +104,11 @@ def check_report(contents: Mapping[Mart, DataFrame]) -> DataFrame:
 
 
 def check_marts(warehouse: Warehouse, marts: Sequence[Mart] = MARTS) -> list[Row]:
-    """Run all checks on the stored marts. Return the report, or raise `ChecksFailed` once all have run."""
-    report = check_report({mart: warehouse.table(mart.table).read() for mart in marts}).collect()
+    """Run all checks on the stored marts. Return the report, or raise `ChecksFailed` once all have run.
+
+    The report covers every row, but only the partitions that changed since the last check are checked again.
+    """
+    report = added_up(update_check_counts(warehouse, marts)).collect()
     if failures := [check for check in report if not check.passed]:
         raise ChecksFailed(failures)
     return report

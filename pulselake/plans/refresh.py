@@ -1,11 +1,11 @@
 """The two end-to-end runs: landed data in, checked marts out."""
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, Row
 
 from pulselake.functions.times import utc_now
+from pulselake.models.marts import LAB_RESULTS, MARTS
 from pulselake.plans.documents import ingest_documents
 from pulselake.plans.maintenance import bootstrap
 from pulselake.plans.marts import check_marts, update_marts
@@ -55,9 +55,16 @@ def _run(
     report_options: dict,
     daily_refresh: bool,
 ) -> list[Row]:
-    loads = [partial(ingest_pages, warehouse, pages, daily_refresh=daily_refresh, run_time=run_time)]
-    if labs is not None:
-        loads.append(partial(ingest_documents, warehouse, labs, run_time=run_time, **report_options))
-    run_together(warehouse.spark, loads)
-    update_marts(warehouse, run_time)
+    """Wearable and lab data share no table, so each goes on to its marts without waiting for the other."""
+
+    def wearable_side() -> None:
+        ingest_pages(warehouse, pages, daily_refresh=daily_refresh, run_time=run_time)
+        update_marts(warehouse, run_time, [mart for mart in MARTS if mart is not LAB_RESULTS])
+
+    def lab_side() -> None:
+        if labs is not None:
+            ingest_documents(warehouse, labs, run_time=run_time, **report_options)
+        update_marts(warehouse, run_time, [LAB_RESULTS])
+
+    run_together(warehouse.spark, [wearable_side, lab_side])
     return check_marts(warehouse)
