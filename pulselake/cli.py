@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from pulselake.models.marts import MARTS, Mart
 from pulselake.operators.incremental import MarkPolicy
 from pulselake.plans import canonical, documents, fetch, maintenance, marts, refresh, wearable
+from pulselake.plans.catalog import CatalogWarehouse
 from pulselake.plans.identity import IdentityClash, import_identities
 from pulselake.plans.load import load_feed
 from pulselake.session import build_session
-from pulselake.sources.documents import Decoder, listed_files, scan_uploads, text_layer
+from pulselake.sources.documents import Decoder, scan_uploads, text_layer
 from pulselake.sources.fhir import OBSERVATIONS, PATIENTS
 from pulselake.sources.landing import Landing
 from pulselake.sources.paging import live_source
@@ -46,14 +47,23 @@ def ingest(arguments: Arguments) -> None:
     _show(report)
 
 
+def backfill(arguments: Arguments) -> None:
+    """Apply chosen landed loads with their daily refreshes, finished or not. Their order changes nothing."""
+    warehouse, pages = _warehouse(arguments), _landing(arguments).table("api_pages")
+    _show(wearable.ingest_pages(warehouse, pages, arguments.resources, daily_refresh=True, batches=arguments.batches))
+
+
 def fetch_ingest(arguments: Arguments) -> None:
     """Fetch accounts from the service through a page function, load them, and list the fetches that failed."""
     names = [resource.name for resource in resources_named(arguments.resources)]
     accounts = build_session().read.parquet(arguments.accounts).select("account_id").distinct()
     requests = accounts.withColumn("resource", F.explode(F.lit(names)))
     source = live_source(requests, pkgutil.resolve_name(arguments.page_function), arguments.batch_no)
-    run = fetch.fetch_and_load(_warehouse(arguments), source, names, arguments.since, arguments.until)
+    options = {name: getattr(arguments, name) for name in ("since", "until", "daily_refresh", "run_time")}
+    run = fetch.fetch_and_load(_warehouse(arguments), source, names, **options)
     _show(run.resources)
+    if arguments.daily_refresh:
+        _show(run.deleted.groupBy("resource").agg(F.sum("rows_deleted").alias("rows_deleted")))
     _show(run.failed_fetches)
 
 
@@ -87,9 +97,8 @@ def parse_reports(arguments: Arguments) -> None:
     """Parse the lab reports at a path, and store nothing."""
     uploads = scan_uploads(build_session(), arguments.path, arguments.patient_id)
     found = documents.dry_run(uploads, _decoder(arguments))
-    unopened = listed_files(uploads).join(uploads.where("size_bytes > 0"), "filename", "anti")
     _show(found.totals)
-    _show(found.failures.union(unopened.withColumn("error", F.lit(documents.UNOPENED))))
+    _show(found.failures)
 
 
 def import_known_identities(arguments: Arguments) -> None:
@@ -134,6 +143,11 @@ def reset(arguments: Arguments) -> None:
     maintenance.reset_wearable_tables(_warehouse(arguments), arguments.including_users)
 
 
+def publish(arguments: Arguments) -> None:
+    """Enter all tables in Spark's catalog as they are now. Jobs that run with --catalog keep them current."""
+    CatalogWarehouse(build_session(), arguments.warehouse, arguments.catalog or "").publish()
+
+
 def unused_folders(arguments: Arguments) -> None:
     """Print the folders of superseded partitions, which may be removed once no running job reads them."""
     print(*maintenance.unused_folders(_warehouse(arguments)), sep="\n")
@@ -151,7 +165,9 @@ def _report_options(arguments: Arguments) -> dict:
 
 
 def _warehouse(arguments: Arguments) -> Warehouse:
-    return Warehouse(build_session(), arguments.warehouse)
+    if arguments.catalog is None:
+        return Warehouse(build_session(), arguments.warehouse)
+    return CatalogWarehouse(build_session(), arguments.warehouse, arguments.catalog)
 
 
 def _landing(arguments: Arguments) -> Landing:
@@ -185,8 +201,10 @@ _OPTIONS = {
     "accounts": {"help": "Parquet table with the account_id of each account to fetch"},
     "page_function": {"help": "module:function that makes one request; the executors must be able to import it"},
     "batch_no": {"type": int, "help": "the number of this load; a later load has a greater one"},
+    "batches": {"type": int, "nargs": "+", "help": "the numbers of the landed loads"},
     "start": {"type": _instant, "help": "start of the window, included"},
     "end": {"type": _instant, "help": "end of the window, excluded"},
+    "--catalog": {"nargs": "?", "const": "", "metavar": "PREFIX", "help": "keep the tables in Spark's catalog"},
     "--batch": {"type": int, "help": "read only the landed rows of this load"},
     "--resources": {"nargs": "+", "choices": [resource.name for resource in RESOURCES], "help": "default: all"},
     "--since": {"type": _instant, "help": "load only records that start at or after this time"},
@@ -212,7 +230,8 @@ _REPORT_OPTIONS = "--patient-id --pdf --dated --max-attempts"
 _COMMANDS = {
     bootstrap: "warehouse",
     ingest: "warehouse landing --batch --resources --since --until --daily-refresh --body-per-account",
-    fetch_ingest: "warehouse accounts page_function batch_no --resources --since --until",
+    backfill: "warehouse landing batches --resources",
+    fetch_ingest: "warehouse accounts page_function batch_no --resources --since --until --daily-refresh --run-time",
     ingest_lab_feeds: "warehouse landing --batch",
     ingest_reports: f"warehouse path --limit {_REPORT_OPTIONS}",
     show_queue: "warehouse",
@@ -226,6 +245,7 @@ _COMMANDS = {
     daily_update: f"warehouse landing --batch --labs --run-time {_REPORT_OPTIONS}",
     delete_window: "warehouse start end",
     reset: "warehouse --including-users",
+    publish: "warehouse",
     unused_folders: "warehouse",
 }
 
@@ -238,7 +258,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         name, summary = command.__name__.replace("_", "-"), command.__doc__
         subparser = commands.add_parser(name, help=summary, description=summary)
         subparser.set_defaults(command=command)
-        for option in options.split():
+        for option in options.replace("warehouse", "warehouse --catalog").split():
             subparser.add_argument(option, **_OPTIONS[option])
     arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")

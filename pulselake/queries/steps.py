@@ -10,6 +10,8 @@ from pulselake.models.marts import LAB_RESULTS, MARTS, SLEEP_SESSIONS
 from pulselake.operators import checks, incremental, merge
 from pulselake.operators.frames import union_labelled
 from pulselake.plans import documents, maintenance
+from pulselake.plans.catalog import CatalogWarehouse
+from pulselake.plans.identity import import_identities
 from pulselake.plans.load import stage_batch, summarise
 from pulselake.plans.marts import update_mart
 from pulselake.plans.wearable import records_in_window, routed_pages
@@ -22,8 +24,9 @@ from pulselake.sources.landing import Landing
 from pulselake.sources.pages import scan_pages
 from pulselake.sources.resource import Resource
 from pulselake.sources.wearable import BODY, BODY_PER_ACCOUNT, CYCLES, PROFILE, RECOVERIES, RESOURCES, SLEEPS, WORKOUTS
+from pulselake.storage.layout import TableSpec
 from pulselake.storage.scratch import Scratch
-from pulselake.storage.warehouse import TableSpec, Warehouse
+from pulselake.storage.warehouse import Warehouse
 
 _PLACE = ("arrival.seq AS page_id", "arrival.position")
 _LINE = ("file_id", "page_no", "line_no")
@@ -97,9 +100,10 @@ def flatten_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def declared_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The identity table, read by name after a bootstrap has run over it."""
+    """The identity table, read by name from the catalog after a bootstrap has run over it."""
     landing = Landing(spark, data_dir)
-    warehouse = warehouse_with_known_users(landing)
+    warehouse = CatalogWarehouse.in_scratch(spark)
+    import_identities(warehouse, landing.table("known_identities"))
     maintenance.bootstrap(warehouse)
     return warehouse.read(identity.IDENTITIES.name).select(*landing.table("known_identities").columns)
 

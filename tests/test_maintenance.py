@@ -123,3 +123,12 @@ def test_accounts_are_fetched_through_a_named_page_function(command, warehouse,
     assert command(f"fetch-ingest {{warehouse}} {{landing}}/api_pages.parquet {options}") == 0
     assert values(warehouse.read("wearable_raw.sleeps"), "id", "nap") == [("a", True)]
     assert "profile\t0\tbroken\thttp status 401" in capsys.readouterr().out
+
+
+def test_the_daily_fetch_and_the_backfill_are_commands_that_keep_the_catalog_current(spark, command, monkeypatch):
+    monkeypatch.setitem(sys.modules, "service", SimpleNamespace(get_page=lambda *_: (200, "")))
+    options = "service:get_page 3 --resources sleeps --daily-refresh --run-time 2025-09-11T01:00 --catalog daily_"
+    assert command(f"fetch-ingest {{warehouse}} {{landing}}/api_pages.parquet {options}") == 0
+    assert command("backfill {warehouse} {landing} 2 1 --resources sleeps --catalog daily_") == 0
+    assert command("publish {warehouse} --catalog again_") == 0
+    assert [values(spark.table(f"{prefix}_wearable_raw.sleeps"), "id") for prefix in ("daily", "again")] == [["b"]] * 2
