@@ -75,13 +75,14 @@ def document_parse_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def lab_parse_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value, unit, flag and range of every result line of every report file. Nothing is stored.
 
-    The totals and every undecodable file go to the log, if that is on at the level INFO.
+    The totals and every undecodable file go to the log, as warnings if there is such a file.
     """
     found = documents.dry_run(Landing(spark, data_dir).uploads(), key="file_id")
-    if logger.isEnabledFor(logging.INFO):
-        logger.info("%d results, %d undecodable files", *found.totals.first())
-        for failure in found.failures.toLocalIterator():
-            logger.info("file %d: %s", *failure)
+    results, undecodable = found.totals.first()
+    level = logging.WARNING if undecodable else logging.INFO
+    logger.log(level, "%d results, %d undecodable files", results, undecodable)
+    for failure in found.failures.toLocalIterator():
+        logger.warning("file %d: %s", *failure)
     return found.results.select("file_id", "page_no", "line_no", "test_name", *RESULT_VALUES)
 
 

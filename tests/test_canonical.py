@@ -9,11 +9,12 @@ from pulselake.models.identity import IDENTITIES
 from pulselake.plans.canonical import all_sightings, foreign_key_violations, load_canonical
 from pulselake.plans.identity import IdentityClash, import_identities, register_users
 from pulselake.plans.load import QUARANTINE
+from pulselake.queries.canonical import identity_import_check
 from pulselake.sources.fhir import OBSERVATIONS
-from pulselake.sources.landing import decode_landed
+from pulselake.sources.landing import DELIVERY_TABLES, decode_landed
 from pulselake.sources.resource import UNREADABLE, Field, Owner, Resource
 from pulselake.sources.wearable import PROFILE, RECOVERIES, SLEEPS
-from tests.builders import at, decoded, deliveries, delivery, landed, payload, values
+from tests.builders import at, decoded, deliveries, delivery, land_file, landed, payload, values
 
 KNOWN = [
     {"internal_user_id": 40, "source_system": "lab", "source_user_id": "9"},
@@ -145,3 +146,18 @@ def test_observations_in_the_raw_and_the_canonical_table(spark):
     unified = canonical.lab_results(decoded(spark, OBSERVATIONS, rows)).orderBy("arrival").toArrow().to_pylist()
     for (members, (raw_column, raw_value, column, value)), raw_row, row in zip(cases, raw, unified, strict=True):
         assert (raw_row[raw_column], row[column]) == (raw_value, value), members
+
+
+@pytest.mark.parametrize("clashing", [False, True])
+def test_the_import_check_names_the_stored_id_and_the_holder_of_each_identity(spark, tmp_path, clashing):
+    # Users 10, 20 and 30 are sighted together, and so get the ids 1, 2 and 3.
+    expected = [("10", 1, 1, "10", "same"), ("50", 8, None, None, "new")]
+    expected += [("20", 9, 2, None, "other_id"), ("40", 3, None, "30", "id_taken")] * clashing
+    tables = dict.fromkeys(DELIVERY_TABLES.values(), [])
+    tables["sleep_records"] = [delivery(user, id=str(user), user_id=user) for user in (10, 20, 30)]
+    tables["known_identities"] = [(number, "wearable", user) for user, number, *_ in expected]
+    for name, rows in tables.items():
+        land_file(tmp_path, name, name, rows)
+    found = identity_import_check(spark, str(tmp_path))
+    assert values(found, "source_user_id", "imported_id", "stored_id", "holder_user_id", "verdict") == sorted(expected)
+    assert set(values(found, "accepted", "holder_system")) == {(not clashing, "wearable"), (not clashing, None)}

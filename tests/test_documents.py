@@ -9,6 +9,7 @@ import pytest
 
 from pulselake.plans import documents
 from pulselake.plans.documents import DOCUMENTS, PARSED, QUEUE, DocumentRun, ingest_documents
+from pulselake.queries.labs import lab_parse_dry_run
 from pulselake.sources import reports
 from pulselake.sources.documents import (
     decode_documents,
@@ -23,7 +24,7 @@ from pulselake.sources.fhir import OBSERVATIONS
 from pulselake.sources.pdf import Word, layout_text, pdf_decoder
 from pulselake.sources.resource import json_feed
 from pulselake.storage.warehouse import Table
-from tests.builders import at, frame, lab_file, landed, values
+from tests.builders import at, frame, lab_file, land_file, landed, values
 from tests.comparison import assert_same_rows
 
 GLUCOSE = "GLUCOSE  95 mg/dL  65-99"
@@ -87,7 +88,8 @@ def test_a_folder_scan_finds_only_report_files_directly_in_it(spark, tmp_path):
     (folder / "empty.pdf").touch()
     found = values(scan_uploads(spark, str(folder), "p1"), "filename", "patient_id", "metadata", "sha256")
     assert found == [(name, "p1", "{}", hashlib.sha256(name.encode()).hexdigest()) for name in names]
-    assert len(scan_uploads(spark, str(folder)).inputFiles()) == len(names)
+    listing = spark.read.parquet(*scan_uploads(spark, str(folder)).inputFiles())
+    assert values(listing, "substring_index(path, '/', -1)") == names
     assert scan_uploads(spark, str(tmp_path)).isEmpty()
     for name in ("c.txt", "_e.pdf", ".d.pdf", "empty.pdf", names[0]):
         assert values(scan_uploads(spark, str(folder / name)), "filename") == [name]
@@ -241,3 +243,9 @@ def test_word_boxes_give_back_the_column_gaps(warehouse, uploads):
     ingest_documents(warehouse, uploads(lab_file(1, b"%PDF")), decoder=pdf_decoder(lambda _: [[], words]))
     stored = warehouse.table(OBSERVATIONS.table).read()
     assert values(stored, "code_text", "value_num", "unit", "reference_high") == [("Free T4", 1.6, "ng/dL", 1.7)]
+
+
+def test_the_dry_run_reports_its_totals_and_failures_at_the_default_log_level(spark, tmp_path, caplog):
+    land_file(tmp_path, "lab_files", "lab_files", [lab_file(1, GLUCOSE), lab_file(2, DAMAGED)])
+    lab_parse_dry_run(spark, str(tmp_path))
+    assert caplog.messages == ["1 results, 1 undecodable files", "file 2: content is not valid UTF-8"]
