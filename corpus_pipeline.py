@@ -1,5 +1,7 @@
 """From raw documents to packed training sequences, in five stages that each end in a Parquet table."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from pulselake.llm.secret_scan import redact_secrets
 from pulselake.llm.token_pieces import cut_into_pieces
 from pulselake.llm.toxicity import judge_toxicity
 from pulselake.sources.landing import Landing
-from pulselake.storage.scratch import Scratch
+from pulselake.storage.scratch import Scratch, releasing_scratch
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +52,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials and random keys by a mask. No document goes.
 
-    Texts are scanned whole, a null one becomes empty, and `n_chars` is counted anew.
+    Texts are scanned whole, a null one becomes empty, repeated rows are masked alike, and `n_chars` is counted anew.
     """
     model = markov.train(labelled_samples(docs))
     return _recounted(in_same_columns(docs, lambda rows: redact_secrets(rows, model)))
@@ -79,11 +81,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`, each to what the one before wrote under `spark.checkpoint.dir`.
 
     All stages but the last return the columns that they were given, further ones unchanged whatever
-    their names. Every stage turns an empty table into an empty one.
+    their names. Every stage turns an empty table into an empty one. Once a stage is written, its
+    intermediate results and the table of the stage before it are removed.
     """
-    docs, scratch = Landing(spark, sf_dir).table("documents"), Scratch(spark)
+    docs, output = Landing(spark, sf_dir).table("documents"), nullcontext()
     for _, stage in STAGES:
-        docs = scratch.keep(stage(spark, docs, sf_dir))
+        previous, output = output, Scratch(spark)
+        with previous, releasing_scratch():
+            docs = output.keep(stage(spark, docs, sf_dir))
     return docs
 
 
