@@ -9,8 +9,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A score travels as the nearest 64-bit integer, and the sign of what that leaves over.
-SCORE_COLUMNS = "score BIGINT, excess BIGINT"
 _LONGS = np.iinfo(np.int64)
 
 
@@ -53,7 +51,7 @@ def widest(*columns: pa.ChunkedArray) -> int:
 
 
 def carried(score: int) -> tuple[int, int]:
-    """The values of `SCORE_COLUMNS` for a score of any size."""
+    """A score of any size as two columns: the nearest 64-bit `score`, and the sign of the `excess` over that."""
     nearest = min(max(score, _LONGS.min), _LONGS.max)
     return nearest, (score > nearest) - (score < nearest)
 

@@ -5,36 +5,64 @@ difference between its distances and a query's is a lower bound on their own dis
 their norms that is an upper bound on their inner product. Candidates are scored in the order of
 their bounds, until the next bound is below the k-th score found.
 
+The vectors nearest to one pivot form its cell, and their ranges of distances bound the whole cell alike.
 Vectors are quantised to integers first, so scores and ties are exact.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.llm.batches import list_array
+from pulselake.llm.integer_vectors import (
+    best_first,
+    carried,
+    checked_score,
+    inner_products,
+    padded_matrix,
+    quantised,
+    usable_vectors,
+    widest,
+)
+from pulselake.llm.threshold_search import Window
 from pulselake.operators.merge import top_per_key
 from pulselake.operators.sampling import bounded_sample
 from pulselake.storage.scratch import Scratch
 
 # Distances are stored in single precision. Bounds are loosened by this share of the lengths involved.
 _ROUNDING = 1e-6
-_HIT = pa.struct([(name, pa.int64()) for name in ("query_row", "query_id", "vec_id", "score")])
-_HIT_COLUMNS = ", ".join(f"{field.name} BIGINT" for field in _HIT)
+_HIT = pa.struct(dict.fromkeys(("query_row", "query_id", "vec_id", "score", "excess"), pa.int64()))
+
+
+@dataclass(frozen=True)
+class Cells:
+    """Per cell, its number of rows, its greatest norm, and its least and greatest distance to each pivot."""
+
+    sizes: list[int]
+    norms: np.ndarray
+    nearest: np.ndarray
+    farthest: np.ndarray
+
+    def in_reach(self, norm: float, distances: np.ndarray, floor: int | None) -> np.ndarray:
+        """The cells in which a row could score `floor` or more with a query."""
+        with np.errstate(invalid="ignore"):
+            gaps = np.maximum(distances - self.farthest, self.nearest - distances).max(axis=1, initial=0)
+        bounds = _score_bounds(norm, distances, self.norms, gaps)
+        return np.flatnonzero((bounds >= (-inf if floor is None else floor)) & np.greater(self.sizes, 0))
 
 
 @dataclass(frozen=True)
 class PivotTable:
-    """The `pivots`, and `rows` of `row`, `vec_id`, the quantised `vector` and its `distances` to them."""
+    """The `pivots`, their `cells`, and `rows` of `row`, `vec_id`, `embedding`, `norm`, `distances` and `cell`."""
 
     rows: DataFrame
     pivots: np.ndarray
+    cells: Cells
     scale: int
 
 
@@ -44,12 +72,14 @@ def build_pivot_table(vectors: DataFrame, scale: int = 256, pivots: int = 32, sa
     The pivots are picked from a sample of at most `sample_size` rows, and affect only the speed. It is
     drawn by id, so many rows under a few ids may leave it empty; without pivots, the norms alone give the bounds.
 
-    A row takes no part if its id or vector is null, if a component is null or not finite, or if
-    the vector is so long that a score could overflow 64 bits. Shorter vectors count as padded with zeros.
+    A row takes no part if its id or vector is null, or if a component is null or not finite. Shorter
+    vectors count as padded with zeros.
     """
-    usable = _quantised(vectors, scale)
-    chosen = _farthest_first(_matrix(bounded_sample(usable, "vec_id", sample_size).toArrow()["vector"]), pivots)
-    return PivotTable(_measured(usable, chosen), chosen, scale)
+    usable = usable_vectors(vectors)
+    sample = bounded_sample(usable, "vec_id", sample_size).toArrow()["embedding"]
+    chosen = _farthest_first(_points(sample, scale), pivots)
+    rows = _measured(usable, chosen, scale)
+    return PivotTable(rows, chosen, _cells(rows, len(chosen)), scale)
 
 
 def top_k(
@@ -59,114 +89,141 @@ def top_k(
 
     Ties go to the smaller `vec_id`. Rows with the query's own id are left out, and a query gets fewer
     than `k` if there are no more. Repeated rows each count, as queries and as candidates. Queries that
-    could not be indexed get no rows.
+    could not be indexed get no rows. The job fails if a score that it would return does not fit 64 bits.
 
-    Both sides are cut into blocks, and a task searches one block for one block of queries, so
-    neither side is broadcast or has to fit in memory.
+    Cells are cut into blocks, so neither side is broadcast or has to fit in memory. A query first searches one
+    block of its own cell, and then goes only to the cells whose bound reaches the k-th score found there.
     """
-    asked = _measured(_quantised(queries, table.scale), table.pivots)
-    row_blocks = max(ceil(table.rows.count() / rows_per_block), 1)
-    query_blocks = max(ceil(asked.count() / queries_per_block), 1)
-
-    def own(blocks: int) -> Column:
-        return F.pmod(F.hash("row"), F.lit(blocks))
-
-    def every(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-
-    def search(some_queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        return pa.Table.from_struct_array(pa.array([*_search_block(some_queries, candidates, k)], _HIT))
-
-    cell = ["query_block", "row_block"]
-    left = asked.withColumn("query_block", own(query_blocks)).withColumn("row_block", every(row_blocks))
-    right = table.rows.withColumn("row_block", own(row_blocks)).withColumn("query_block", every(query_blocks))
-    hits = left.groupBy(*cell).cogroup(right.groupBy(*cell)).applyInArrow(search, _HIT_COLUMNS)
-    best = top_per_key(hits, ["query_row"], [F.desc("score"), F.asc("vec_id")], k)
-    return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+    scratch, cells = Scratch(queries.sparkSession), table.cells
+    asked = _measured(usable_vectors(queries), table.pivots, table.scale)
+    blocks = _per_cell([max(ceil(size / rows_per_block), 1) for size in cells.sizes])
+    rows, asked = (side.withColumn("block", F.pmod(F.hash("row"), blocks)) for side in (table.rows, asked))
+
+    def search(visits: DataFrame) -> DataFrame:
+        return _search(visits, rows, table, k, queries_per_block)
+
+    @F.arrow_udf("ARRAY<INT>")
+    def in_reach(norms: pa.Array, distances: pa.Array, floors: pa.Array) -> pa.Array:
+        reached = map(cells.in_reach, norms.to_numpy(), padded_matrix(distances), floors.to_pylist())
+        return list_array([found.astype(np.int32) for found in reached])
+
+    at_home = scratch.keep(search(asked.withColumn("floor", F.lit(None).cast("long"))))
+    floor = F.when((F.count("*") == k) & (F.min("excess") >= 0), F.min("score")).alias("floor")
+    floors = at_home.groupBy(F.expr("query_row AS row")).agg(floor)
+    routes = scratch.keep(asked.join(floors, "row", "left").withColumn("cells", in_reach("norm", "distances", "floor")))
+    visits = routes.selectExpr("* EXCEPT (cell, block, cells)", "array(cell, block) AS home", "explode(cells) AS cell")
+    visits = visits.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    hits = at_home.unionByName(search(visits.where("home <> array(cell, block)").drop("home")))
+    best = top_per_key(hits, ["query_row"], best_first(), k).withColumnRenamed("place", "rank")
+    return best.select("query_id", "rank", "vec_id", checked_score().alias("score"))
 
 
 class Block:
     """Some rows of a pivot table in memory."""
 
-    def __init__(self, rows: pa.Table, width: int = 0):
-        self.ids, self.vectors = rows["vec_id"].to_numpy(), _matrix(rows["vector"], width)
-        self.distances = np.ascontiguousarray(_matrix(rows["distances"]).T)
-        self._norms = np.linalg.norm(self.vectors, axis=1)
-        self._singles, self._gaps = self.vectors.astype(np.float32), np.empty_like(self.distances)
-
-    def search(self, own_id: int, query: np.ndarray, distances: np.ndarray, k: int) -> tuple[np.ndarray, int]:
-        """The `k` best pairs of id and score, and how many rows had to be scored."""
-        norm, query = np.linalg.norm(query), np.pad(query, (0, self.vectors.shape[1] - len(query)))
-        # No partial sum exceeds the product of the norms, and below 2**24 single precision is exact.
-        vectors = self._singles if norm * self._norms.max() < 2**23 else self.vectors
-        bounds = self._score_bounds(norm, distances)
+    def __init__(self, rows: pa.Table, scale: int, width: int = 0):
+        self.ids, self.norms = rows["vec_id"].to_numpy(), rows["norm"].to_numpy()
+        self.vectors = quantised(rows["embedding"], scale, width)
+        self.distances = np.ascontiguousarray(padded_matrix(rows["distances"]).T)
+
+    def fill(self, window: Window, queries: "Block", number: int) -> int:
+        """Fill a window with the best rows for one of some queries, and return how many had to be scored."""
+        distances = queries.distances[:, number]
+        with np.errstate(invalid="ignore"):
+            gaps = np.abs(self.distances - distances[:, None]).max(axis=0, initial=0)
+        bounds = _score_bounds(queries.norms[number], distances, self.norms, gaps)
         order = np.argsort(-bounds)
-        order = order[self.ids[order] != own_id]
-        best, scored, stop = np.empty((0, 2), np.int64), 0, len(order)
-        while scored < stop:
-            batch = order[scored : min(3 * scored + 8 * k, stop)]
+        waiting, scored = order[self.ids[order] != queries.ids[number]], 0
+        # A row whose bound equals the k-th score could still win the tie.
+        while len(waiting := waiting[bounds[waiting] >= _as_float(window.floor)]):
+            batch, waiting = np.split(waiting, [2 * scored + 8 * window.size])
+            window.offer(inner_products(self.vectors.take(batch, axis=0), queries.vectors[number]), self.ids[batch])
             scored += len(batch)
-            scores = (vectors.take(batch, axis=0) @ query.astype(vectors.dtype)).astype(np.int64)
-            rivals = scores >= best[-1, 1] if len(best) == k else slice(None)
-            best = np.concatenate([best, np.column_stack([self.ids[batch[rivals]], scores[rivals]])])
-            best = best[np.lexsort([best[:, 0], -best[:, 1]])[:k]]
-            if len(best) == k:
-                # A row whose bound equals the k-th score could still win the tie.
-                stop = scored + np.count_nonzero(bounds[order[scored:stop]] >= best[-1, 1])
-        return best, scored
-
-    def _score_bounds(self, norm: float, distances: np.ndarray) -> np.ndarray:
-        gaps = np.abs(np.subtract(self.distances, distances[:, None], out=self._gaps), out=self._gaps)
-        slack = _ROUNDING * (norm + self._norms + distances.max(initial=0))
-        least_distances = (gaps.max(axis=0, initial=0) - slack).clip(0)
-        return ((1 + _ROUNDING) * (norm**2 + self._norms**2) - least_distances**2) / 2
-
-
-def _search_block(queries: pa.Table, candidates: pa.Table, k: int) -> Iterator[tuple[int, int, int, int]]:
-    if len(queries) and len(candidates) and k > 0:
-        asked = Block(queries)
-        block = Block(candidates, asked.vectors.shape[1])
-        for row, own_id, vector, distances in zip(queries["row"], asked.ids, asked.vectors, asked.distances.T):
-            for vec_id, score in block.search(own_id, vector, distances, k)[0]:
-                yield row.as_py(), own_id, vec_id, score
-
-
-def _quantised(vectors: DataFrame, scale: int) -> DataFrame:
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    # Nulls, infinities and NaN all fail this comparison.
-    fits = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x) < float(2**62)
-    usable = vectors.where(F.col("vec_id").isNotNull() & fits)
-    return usable.select(F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x)).alias("vector"))
-
-
-def _measured(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """The rows with their `distances` to the pivots and a unique `row` number, written once."""
-
-    @F.arrow_udf("ARRAY<FLOAT>")
-    def distances(column: pa.Array) -> pa.Array:
-        vectors = _matrix(column, pivots.shape[1])
-        table = np.empty((len(vectors), len(pivots)), np.float32)
-        for index, pivot in enumerate(np.pad(pivots, [(0, 0), (0, vectors.shape[1] - pivots.shape[1])])):
-            table[:, index] = np.linalg.norm(vectors - pivot, axis=1)
-        return list_array(table)
-
-    measured = rows.withColumns({"distances": distances("vector"), "row": F.monotonically_increasing_id()})
-    return Scratch(rows.sparkSession).keep(measured)
-
-
-def _farthest_first(vectors: np.ndarray, count: int) -> np.ndarray:
-    """Pivots far from each other, which gives the tightest bounds. The first is the farthest from the origin."""
-    chosen, nearest = [], np.linalg.norm(vectors, axis=1)
-    for _ in range(min(count, len(vectors))):
-        chosen.append(nearest.argmax())
-        distances = np.linalg.norm(vectors - vectors[chosen[-1]], axis=1)
-        nearest = np.minimum(nearest, distances) if len(chosen) > 1 else distances
-    return vectors[chosen]
+        return scored
+
+
+def _search(visits: DataFrame, rows: DataFrame, table: PivotTable, k: int, queries_per_block: int) -> DataFrame:
+    """The best hits of each query in each block that it visits. A much visited block is copied to several tasks."""
+
+    def hits(queries: pa.Table, candidates: pa.Table) -> Iterator[tuple]:
+        width = widest(queries["embedding"], candidates["embedding"])
+        asked, block = Block(queries, scale, width), Block(candidates, scale, width)
+        for number, query in enumerate(queries.select(["row", "vec_id", "floor"]).to_pylist()):
+            block.fill(window := Window(k, -inf if query["floor"] is None else query["floor"]), asked, number)
+            yield from ((query["row"], query["vec_id"], key, *carried(score)) for score, key in window.best)
+
+    def search(queries: pa.Table, candidates: pa.Table) -> pa.Table:
+        found = [*hits(queries, candidates)] if len(queries) and len(candidates) and k > 0 else []
+        return pa.Table.from_struct_array(pa.array(found, _HIT))
+
+    visitors = dict(visits.groupBy("cell", "block").count().groupBy("cell").agg(F.max("count")).collect())
+    shares = _per_cell([ceil(visitors.get(cell, 0) / queries_per_block) for cell in range(len(table.cells.sizes))])
+    left = visits.withColumn("share", F.pmod(F.xxhash64("row"), shares).cast("int"))
+    right = rows.where(shares > 0).withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
+    task, scale = ["cell", "block", "share"], table.scale
+    columns = ", ".join(f"{field.name} BIGINT" for field in _HIT)
+    return left.groupBy(*task).cogroup(right.groupBy(*task)).applyInArrow(search, columns)
+
 
+def _score_bounds(norm: float, distances: np.ndarray, norms: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+    """Upper bounds on a query's scores, from the `gaps` between its distances and others'. Overflow gives none."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        least_distances = (gaps - _ROUNDING * (norm + norms + distances.max(initial=0))).clip(0)
+        bounds = ((1 + _ROUNDING) * (np.square(norm) + norms**2) - least_distances**2) / 2
+    return np.where(np.isfinite(bounds), bounds, inf)
 
-def _matrix(lists: pa.Array | pa.ChunkedArray, width: int = 0) -> np.ndarray:
-    """Arrow lists as the rows of a matrix at least `width` wide, padded with zeros."""
-    lengths, values = pc.list_value_length(lists).to_numpy(), pc.list_flatten(lists).to_numpy()
-    matrix = np.zeros((len(lists), lengths.max(initial=width)), values.dtype)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
-    return matrix
+
+def _as_float(score: int | float) -> float:
+    """A score for comparison with bounds. One beyond the range of doubles is replaced by a lower one."""
+    return -inf if score < -1e300 else float(min(score, 1e300))
+
+
+def _measured(rows: DataFrame, pivots: np.ndarray, scale: int) -> DataFrame:
+    """The rows with their `norm`, `distances` to the pivots, `cell` and a unique `row` number, written once."""
+
+    @F.arrow_udf("norm DOUBLE, distances ARRAY<FLOAT>, cell INT")
+    def measure(column: pa.Array) -> pa.Array:
+        points = _points(column, scale, pivots.shape[1])
+        distances = np.empty((len(points), len(pivots)), np.float32)
+        with np.errstate(over="ignore", invalid="ignore"):
+            norms = np.linalg.norm(points, axis=1)
+            for index, pivot in enumerate(np.pad(pivots, [(0, 0), (0, points.shape[1] - pivots.shape[1])])):
+                distances[:, index] = np.linalg.norm(points - pivot, axis=1)
+        cells = (distances.argmin(axis=1) if len(pivots) else np.zeros(len(points))).astype(np.int32)
+        return pa.StructArray.from_arrays([norms, list_array(distances), cells], ["norm", "distances", "cell"])
+
+    measured = rows.select("*", F.monotonically_increasing_id().alias("row"), measure("embedding").alias("measures"))
+    return Scratch(rows.sparkSession).keep(measured.selectExpr("* EXCEPT (measures)", "measures.*"))
+
+
+def _cells(rows: DataFrame, pivots: int) -> Cells:
+    count, distances = max(pivots, 1), [F.col("distances")[pivot] for pivot in range(pivots)]
+    cells = Cells([0] * count, np.zeros(count), *np.zeros((2, count, pivots)))
+    ranges = [F.array(*map(extreme, distances)) for extreme in (F.min, F.max)]
+    for cell, *summary in rows.groupBy("cell").agg(F.count("*"), F.max("norm"), *ranges).collect():
+        cells.sizes[cell], cells.norms[cell], cells.nearest[cell], cells.farthest[cell] = summary
+    return cells
+
+
+def _per_cell(numbers: list[int]) -> Column:
+    return F.get(F.lit(numbers), "cell")
+
+
+def _points(lists: pa.Array | pa.ChunkedArray, scale: int, width: int = 0) -> np.ndarray:
+    """The quantised vectors in doubles, which is precise enough for distances."""
+    with np.errstate(over="ignore"):
+        return np.floor(padded_matrix(lists, width).astype(np.float64) * scale)
+
+
+def _farthest_first(points: np.ndarray, count: int) -> np.ndarray:
+    """Pivots far from each other, which gives the tightest bounds. The first is the farthest from the origin.
+
+    A point that is too far out for single precision would bound nothing, and is no pivot.
+    """
+    points = points[np.abs(points).max(axis=1, initial=0) < 1e30]
+    chosen, nearest = [], np.linalg.norm(points, axis=1)
+    for _ in range(min(count, len(points))):
+        chosen.append(nearest.argmax())
+        distances = np.linalg.norm(points - points[chosen[-1]], axis=1)
+        nearest = np.minimum(nearest, distances) if len(chosen) > 1 else distances
+    return points[chosen]
