@@ -12,6 +12,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,8 @@ UNDETERMINED = "und"
 
 _LONGEST_GRAM = 4
 _BUCKET_BITS = 17
+# A task hands its counts on once it tallies this many languages, at a megabyte each.
+_OPEN_TALLIES = 64
 # Knuth's constant for multiplicative hashing.
 _MULTIPLIER = np.uint32(2654435761)
 _SHARES = pa.list_(pa.struct([("lang", pa.string()), ("share", pa.float64())]))
@@ -35,14 +38,23 @@ _RESULT = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("lang
 class LanguageModel:
     """The learned languages in alphabetical order, and each one's probability of every n-gram bucket.
 
+    Only the pairs of language and bucket that occurred are held, so a small language takes little room.
+
     Attributes:
+        background: The probability that every language gives each bucket.
+        first_entries: Where each bucket's entries begin in the next two arrays.
+        speakers: The language of each entry.
+        boosts: What that language adds to the background.
         fixed_penalty: The log-likelihood, in nats, that a further language has to gain in any text.
         penalty_per_gram: What it has to gain besides for each n-gram, so that stray words do not add up.
         tolerance: Estimation ends when no proportion moves by more than this.
     """
 
     languages: tuple[str, ...]
-    probabilities: np.ndarray
+    background: np.ndarray
+    first_entries: np.ndarray
+    speakers: np.ndarray
+    boosts: np.ndarray
     fixed_penalty: float = 40.0
     penalty_per_gram: float = 0.01
     tolerance: float = 0.002
@@ -52,7 +64,7 @@ class LanguageModel:
         if not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, []
         buckets, counts = gram_counts(text)
-        likelihoods, weights = self.probabilities.take(buckets, axis=1), (counts / counts.sum()).astype(np.float32)
+        likelihoods, weights = self.probabilities(buckets), (counts / counts.sum()).astype(np.float32)
         penalty = self.fixed_penalty / counts.sum() + self.penalty_per_gram
 
         proportions, attainable = self._fit_mixture(likelihoods, weights)
@@ -70,6 +82,16 @@ class LanguageModel:
         main = ranked[0][0]
         return self.languages[main], min(float(proportions[main]), 1.0), [(self.languages[i], s) for i, s in ranked]
 
+    def probabilities(self, buckets: np.ndarray) -> np.ndarray:
+        """Each language's probability of each of some buckets."""
+        firsts = self.first_entries.take(buckets)
+        sizes = self.first_entries[1:].take(buckets) - firsts
+        columns = np.repeat(np.arange(len(buckets)), sizes)
+        entries = (firsts - np.cumsum(sizes) + sizes).take(columns) + np.arange(len(columns))
+        boosts = np.zeros((len(self.languages), len(buckets)), np.float32)
+        boosts.ravel()[self.speakers.take(entries) * np.int64(len(buckets)) + columns] = self.boosts.take(entries)
+        return boosts + self.background.take(buckets)
+
     def _fit_mixture(self, likelihoods: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, float]:
         """The likeliest proportions of some languages, and their log-likelihood per n-gram."""
         shares, change = np.full(len(likelihoods), 1 / len(likelihoods), np.float32), 1.0
@@ -79,45 +101,50 @@ class LanguageModel:
         return shares, np.log(shares @ likelihoods) @ weights
 
 
-def train(documents: DataFrame, smoothing: float = 0.01, max_languages: int = 256) -> LanguageModel:
+def train(documents: DataFrame, smoothing: float = 0.01) -> LanguageModel:
     """Count the n-grams of every `text` whose `lang` is not null. Repeated rows count each time.
 
-    Each task adds up its own rows, so a dominant language shuffles no more than a rare one.
+    Each task adds up its own rows, so a dominant language shuffles no more than a rare one. Every language
+    is learned, and takes 8 bytes for each bucket that it uses: a megabyte at most.
 
     Args:
         smoothing: The share of each language's probability that follows all languages together, so
             that an n-gram which no language showed favours none.
-        max_languages: The bound on the model, which takes half a megabyte per language.
-
-    Raises:
-        ValueError: If there are more languages than that.
     """
-    labelled = documents.where(F.col("lang").isNotNull()).select(whole_text("lang").alias("lang"), whole_text())
-    languages = sorted(row.lang for row in labelled.select("lang").distinct().limit(max_languages + 1).collect())
-    if len(languages) > max_languages:
-        raise ValueError(f"there are more than {max_languages} languages; raise max_languages")
-    rows = {language: row for row, language in enumerate(languages)}
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tallies = defaultdict(lambda: np.zeros(2**_BUCKET_BITS, np.int64))
-        for batch in batches:
-            for language, text in zip(*batch.columns):
-                for buckets in _gram_buckets(text.as_py()):
-                    np.add.at(tallies[rows[language.as_py()]], buckets, 1)
-        for row, tally in tallies.items():
-            seen = np.flatnonzero(tally)
-            yield pa.record_batch({"cell": seen + (row << _BUCKET_BITS), "grams": tally[seen]})
-
-    partial_counts = labelled.mapInArrow(count_grams, "cell BIGINT, grams BIGINT")
-    totals = partial_counts.groupBy("cell").agg(F.sum("grams").alias("grams")).toArrow()
-    counts = np.zeros((len(languages), 2**_BUCKET_BITS), np.float32)
-    counts.flat[totals["cell"].to_numpy()] = totals["grams"].to_numpy()
-
-    learned = np.flatnonzero(counts.any(axis=1))
-    frequencies = counts[learned] / counts[learned].sum(axis=1, keepdims=True)
-    background = (frequencies.sum(axis=0) + 2.0**-_BUCKET_BITS) / (len(learned) + 1)
-    probabilities = (1 - smoothing) * frequencies + smoothing * background
-    return LanguageModel(tuple(languages[row] for row in learned), probabilities)
+        for language, text in (row for batch in batches for row in zip(*batch.columns)):
+            for buckets in _gram_buckets(text.as_py()):
+                np.add.at(tallies[language.as_py()], buckets, 1)
+            if len(tallies) == _OPEN_TALLIES:
+                yield from _emptied(tallies)
+        yield from _emptied(tallies)
+
+    labelled = documents.where(F.col("lang").isNotNull()).select(whole_text("lang").alias("lang"), whole_text())
+    partial_counts = labelled.mapInArrow(count_grams, "lang STRING, bucket BIGINT, grams BIGINT")
+    totals = partial_counts.groupBy("bucket", "lang").agg(F.sum("grams").alias("grams")).toArrow()
+    totals = totals.sort_by([("bucket", "ascending"), ("lang", "ascending")])
+    languages = totals["lang"].unique().sort()
+    speakers = pc.index_in(totals["lang"], languages).to_numpy()
+    buckets, grams = totals["bucket"].to_numpy(), totals["grams"].to_numpy()
+
+    frequencies = grams / np.bincount(speakers, grams)[speakers]
+    shared = (np.bincount(buckets, frequencies, 2**_BUCKET_BITS) + 2.0**-_BUCKET_BITS) / (len(languages) + 1)
+    return LanguageModel(
+        tuple(languages.to_pylist()),
+        background=(smoothing * shared).astype(np.float32),
+        first_entries=np.searchsorted(buckets, np.arange(2**_BUCKET_BITS + 1)),
+        speakers=speakers,
+        boosts=((1 - smoothing) * frequencies).astype(np.float32),
+    )
+
+
+def _emptied(tallies: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    while tallies:
+        language, tally = tallies.popitem()
+        seen = np.flatnonzero(tally)
+        yield pa.record_batch({"lang": pa.repeat(language, len(seen)), "bucket": seen, "grams": tally[seen]})
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:

@@ -1,5 +1,9 @@
 """Language identification: held-out accuracy, mixtures and their proportions."""
 
+import math
+import random
+from itertools import combinations
+
 import pytest
 
 from pulselake.llm import language_id, queries
@@ -48,16 +52,47 @@ def test_odd_rows_are_identified_by_their_texts_alone(spark, model):
     assert_clashing_columns_kept(found)
 
 
-def test_an_empty_table_teaches_nothing_and_too_many_languages_are_refused(spark):
+def test_an_empty_table_teaches_nothing(spark):
     untaught = language_id.train(documents(spark, []))
     assert untaught.identify("text") == ("und", 0, [])
     assert language_id.identify_languages(documents(spark, []), untaught).collect() == []
-    with pytest.raises(ValueError, match="max_languages"):
-        language_id.train(documents(spark, TRAINING), max_languages=2)
 
 
-def test_the_query_is_accurate_on_held_out_documents(spark, data_root):
+def test_three_hundred_languages_are_all_learned(spark):
+    def text(language: int, seed: int) -> str:
+        letters = [chr(0x4E00 + 5 * language + offset) for offset in range(5)]
+        return "".join(random.Random(seed).choices([*letters, " "], k=200))
+
+    model = language_id.train(documents(spark, [(n, text(n, 0), str(n)) for n in range(300)]).coalesce(1))
+    assert [model.identify(text(n, 1))[0] for n in range(300)] == [str(n) for n in range(300)]
+    assert len(model.boosts) < 300 * 600
+
+
+@pytest.mark.parametrize("sizes", [(300, 0, 0), (200, 100, 0), (60, 150, 100), (0, 300, 2)], ids=str)
+def test_the_chosen_set_is_the_best_of_all_sets_by_plain_expectation_maximisation(model, sizes):
+    text = " ".join(prose("mixed", size, lang) for size, lang in zip(sizes, model.languages))
+    buckets, counts = language_id.gram_counts(text)
+    grams, total = list(zip(model.probabilities(buckets).T.tolist(), counts.tolist())), counts.sum()
+
+    def penalised(chosen: tuple) -> tuple[float, dict]:
+        shares = dict.fromkeys(chosen, 1 / len(chosen))
+        for _ in range(30):
+            mixed = [sum(shares[k] * p[k] for k in chosen) for p, _ in grams]
+            shares = {k: sum(n * shares[k] * p[k] / m for (p, n), m in zip(grams, mixed)) / total for k in chosen}
+        likelihood = sum(n * math.log(m) for (_, n), m in zip(grams, mixed))
+        return likelihood - len(chosen) * (model.fixed_penalty + model.penalty_per_gram * total), shares
+
+    _, best = max(penalised(chosen) for size in (1, 2, 3) for chosen in combinations(range(3), size))
+    assert dict(model.identify(text)[2]) == pytest.approx({model.languages[k]: best[k] for k in best}, abs=0.005)
+
+
+def test_the_query_is_accurate_on_held_out_documents_and_never_reads_their_labels(spark, data_root, tmp_path):
     folder = data_root / "sf0.01"
     held_out = queries.document_languages(spark, str(folder)).where("held_out")
     judged = held_out.join(spark.read.parquet(str(folder / "documents.parquet")), "doc_id")
     assert judged.selectExpr("avg(int(lang_pred = lang))").first()[0] > 0.97
+
+    relabelled = "if(crc32(string(doc_id)) % 4 = 2, 'xx', lang) AS lang"
+    docs = spark.read.parquet(str(folder / "documents.parquet")).selectExpr("doc_id", "text", relabelled)
+    docs.repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
+    assert values(queries.document_languages(spark, str(tmp_path)).where("held_out")) == values(held_out)
