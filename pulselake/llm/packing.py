@@ -12,10 +12,11 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.llm.columns import spare_name
+from pulselake.operators.merge import top_per_key
 from pulselake.storage.scratch import Scratch
 
 
@@ -31,7 +32,7 @@ def pack(
     Args:
         nearly_full: The share of the capacity from which a bin is emitted.
         group_size: About the most items that one task packs.
-        fan_in: At most this many groups share a parent; fewer if their underfull bins would crowd it.
+        fan_in: At most this many groups share a parent. The rounds always go on to the root.
     """
     scratch, item, place = Scratch(pieces.sparkSession), spare_name(pieces, "_item"), spare_name(pieces, "_place")
     # Row numbers are safe to use once they are written.
@@ -44,12 +45,8 @@ def pack(
         rounds.append(scratch.keep(_best_fit_round(items, groups, capacity)))
         if groups == 1:
             break
-        items = _mergeable_bins(rounds[-1], capacity, nearly_full)
-        parents = _power_of_two(max(groups / fan_in, items.count() / group_size))
-        if parents >= groups:
-            # Most items still have a bin each, and within a group no two bins fit together.
-            break
-        groups = parents
+        items = _emptiest_bins(rounds[-1], groups, nearly_full * capacity, max(group_size // fan_in, fan_in))
+        groups = min(_power_of_two(groups / fan_in), groups // 2)
 
     places = reduce(_nested, reversed(rounds)).select(F.col("item").alias(item), F.struct("bin", "offset").alias(place))
     placed = numbered.join(places, item, "left")
@@ -104,15 +101,22 @@ def _best_fit_round(items: DataFrame, groups: int, capacity: int) -> DataFrame:
         loads = np.bincount(bins, sizes).astype(np.int64)
         return pa.table({"item": ids, "bin": ids[bins], "offset": offsets, "load": loads[bins]})
 
-    grouped = items.withColumn("group", F.xxhash64("item").bitwiseAND(groups - 1)).groupBy("group")
+    grouped = items.withColumn("group", _group(groups)).groupBy("group")
     return grouped.applyInArrow(pack_group, "item BIGINT, bin BIGINT, offset BIGINT, load BIGINT")
 
 
-def _mergeable_bins(placed: DataFrame, capacity: int, nearly_full: float) -> DataFrame:
-    """As items, the underfull bins that have room for the smallest of them."""
-    underfull = placed.where((F.col("item") == F.col("bin")) & (F.col("load") < nearly_full * capacity))
-    smallest = underfull.agg(F.zeroifnull(F.min("load"))).first()[0]
-    return underfull.where(F.col("load") + smallest <= capacity).select("item", F.col("load").alias("size"))
+def _emptiest_bins(placed: DataFrame, groups: int, below: float, count: int) -> DataFrame:
+    """As items, each group's `count` emptiest bins among those with a load `below` the mark.
+
+    Best fit leaves at most one bin of a group half empty, and every merge takes such a bin. So a parent
+    can save no more bins than it has children, and any of those merges works as well with an emptier partner.
+    """
+    underfull = placed.where((F.col("item") == F.col("bin")) & (F.col("load") < below))
+    return top_per_key(underfull, [_group(groups)], ["load", "item"], count).selectExpr("item", "load AS size")
+
+
+def _group(groups: int) -> Column:
+    return F.xxhash64("item").bitwiseAND(groups - 1)
 
 
 def _nested(later: DataFrame, earlier: DataFrame) -> DataFrame:

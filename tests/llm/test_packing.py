@@ -71,7 +71,16 @@ def test_merging_up_the_tree_fills_the_bins_that_groups_leave_underfull(spark):
     assert len(merged) < 1.04 * sum(sizes) / 200 < 0.9 * len(unmerged)
 
 
-def test_items_that_never_fit_together_end_the_rounds_and_odd_lengths_get_no_place(spark):
+def test_the_rounds_reach_the_root_even_if_nearly_every_item_keeps_a_bin_of_its_own(spark):
+    # One of 16 groups has only empty pieces, so that every other bin has room for the smallest. Two halves
+    # lie in groups that meet only at the root.
+    grouped = spark.range(320, numPartitions=1).selectExpr("id", "xxhash64(id) & 15 AS group")
+    halves = dict(values(grouped.where("group IN (2, 3)"), "group", "id")).values()
+    pieces = grouped.selectExpr(f"CASE WHEN group = 0 THEN 0 WHEN id IN {tuple(halves)} THEN 10 ELSE 11 END AS length")
+    assert sorted(set(loads(pack(pieces, 20, group_size=20, fan_in=2), 20))) == [11, 20]
+
+
+def test_items_that_never_fit_together_stay_apart_and_odd_lengths_get_no_place(spark):
     pieces = frame(spark, "length INT", [(6,)] * 300 + [(None,), (-1,), (11,)])
     packed = pack(pieces, 10, group_size=20)
     assert loads(packed.where("length = 6"), 10) == [6] * 300
