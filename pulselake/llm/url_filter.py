@@ -108,14 +108,14 @@ def _entries(rules: DataFrame, blocked_urls: DataFrame | None) -> DataFrame:
 
 
 def _forms(pages: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each `url` with every `form` under which it could be listed, down to the depth of the deepest rule."""
+    """Each `url` with every `form` under which it could be listed, no deeper than itself or the deepest rule."""
     labels, folders = entries.selectExpr("coalesce(max(labels), 1)", "coalesce(max(folders), 0)").first()
     url = whole_text("url")
     parts = pages.select(url.alias("url"), host_of(url).alias("host"), path_of(url).alias("path"))
-    domains = [F.substring_index("host", ".", -depth) for depth in range(1, labels + 1)]
-    parents = [F.concat(F.substring_index("path", "/", depth), F.lit("/")) for depth in range(1, folders + 1)]
-    prefixes = F.transform(
-        F.array(*domains), lambda domain: F.transform(F.array(F.lit(""), *parents), lambda path: F.concat(domain, path))
-    )
+    host_depths = f"sequence(1, least(regexp_count(host, '[.]') + 1, {labels}))"
+    path_depths = f"sequence(0, least(regexp_count(path, '/'), {folders}))"
+    domains = F.expr(f"transform({host_depths}, depth -> substring_index(host, '.', -depth))")
+    parents = F.expr(f"transform({path_depths}, depth -> if(depth = 0, '', substring_index(path, '/', depth) || '/'))")
+    prefixes = F.transform(domains, lambda domain: F.transform(parents, lambda parent: F.concat(domain, parent)))
     forms = F.array_distinct(F.array_append(F.flatten(prefixes), canonical(F.col("url"))))
     return parts.select("url", F.explode(forms).alias("form"))
