@@ -61,7 +61,8 @@ cuts AS (
     JOIN counts rest ON rest.lang = c.lang AND rest.words = c.words[cut + 1:]
     JOIN (SELECT lang, count(*) AS n FROM starts GROUP BY lang) totals ON totals.lang = c.lang
     QUALIFY row_number() OVER (PARTITION BY c.lang, phrase ORDER BY score, cut) = 1)
-SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
 FROM cuts WHERE NOT EXISTS (
     FROM candidates longer WHERE longer.lang = cuts.lang AND longer.phrase <> cuts.phrase AND longer.a >= cuts.a
         AND contains(' ' || longer.phrase || ' ', ' ' || cuts.phrase || ' '))

@@ -104,7 +104,10 @@ def with_verdicts(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
 
 
 def judge_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Train and calibrate on the labels, then add `score`, `threshold` and `rejected` to every row."""
+    """Train and calibrate on the labels, then add `score`, `threshold` and `rejected` to every row.
+
+    Repeated rows get equal results. They are fitted on once, and count each time towards a threshold.
+    """
     score = score_of(documents.sparkSession, train(documents, labels))
     return with_verdicts(documents.withColumn("score", score), calibrate(documents, labels, score))
 

@@ -69,3 +69,13 @@ def assert_native(rows: DataFrame) -> None:
 def in_order(rows: list[tuple]) -> list[tuple]:
     """Sorted as `values` sorts."""
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def plain_hash(text: str) -> int:
+    """The 64-bit hash of a word or k-gram by its definition: a polynomial, and then the SplitMix64 finaliser."""
+    value = 0
+    for character in reversed(text):
+        value = (value + ord(character) + 1) * 0x9E3779B97F4A7C15 % 2**64
+    value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+    value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+    return value ^ value >> 31

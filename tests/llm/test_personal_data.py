@@ -28,7 +28,9 @@ def by_the_patterns(text: str) -> list[tuple]:
         luhn = sum(digits[::-2]) + sum(2 * digit - 9 * (digit > 4) for digit in digits[-2::-2])
         if kind == "ip":
             return max(map(int, found.split("."))) <= 255
-        return {"email": True, "card": 12 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 9 <= len(digits) <= 15}[kind]
+        if kind == "card":
+            return 12 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 9 <= len(digits) <= 15
 
     matches = [(kind, match) for kind, pattern in PATTERNS.items() for match in re.finditer(pattern, text)]
     spans = [(kind, *match.span()) for kind, match in matches if passes(kind, match[0])]
@@ -99,7 +101,7 @@ def test_every_character_is_traced_to_its_source_in_order(text):
     assert spans == sorted(spans) and all(0 <= start < end <= len(text) for start, end in spans)
 
 
-@pytest.mark.parametrize("unit", ["a", "0", "1.", "a@", "+1", " ", "one ", " at ", "a-", "-at", "(", "one 1 ", "\u200b"])
+@pytest.mark.parametrize("unit", [*"a0 (\u200b", "1.", "a@", "+1", "one ", " at ", "a-", "-at", "one 1 "])
 def test_repetitive_texts_take_linear_time(unit):
     started = time.process_time()
     findings(unit * 100_000 + " a@b.org")

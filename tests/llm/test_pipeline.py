@@ -1,5 +1,7 @@
 """The corpus pipeline, stage by stage. The insults and credentials are made up."""
 
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
@@ -54,6 +56,9 @@ def test_each_stage_acts_on_its_cases_and_leaves_the_rest_alone(spark, tmp_path,
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]], ids=["empty", "one null text"])
-def test_a_run_on_next_to_nothing(spark, tmp_path, rows):
+def test_a_run_on_next_to_nothing_leaves_only_its_result(spark, tmp_path, rows):
     write_tables(spark, tmp_path, rows, [])
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
     assert values(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "length") == [(1, 1)] * len(rows)
+    assert len(set(shared.iterdir()) - before) == 1

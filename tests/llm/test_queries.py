@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from pulselake.llm import queries, queries_sql
 from tests.builders import values
 from tests.comparison import assert_same_rows, run_sql
+from tests.llm.corpus import documents
 from tests.llm.test_personal_data import PATTERNS, by_the_patterns
 
 
@@ -57,6 +58,14 @@ def test_known_secrets_are_those_of_the_patterns_and_prose_gains_no_others(spark
     assert values(queries.secret_spans(spark, folder)) == expected
 
 
+def test_a_planted_random_key_is_found_beyond_the_patterns(spark, folder, tmp_path):
+    # This key is made up.
+    planted = documents(spark, [(-1, "The key is q7Zx9LmW2vKp8RtY4nBs6HdJ3gFc5Ue1, they said.")])
+    docs = spark.read.parquet(f"{folder}/documents.parquet").unionByName(planted)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert values(queries.secret_spans(spark, str(tmp_path)).where("doc_id = -1"), "spans") == ["random:11:43"]
+
+
 def test_packed_pieces_are_those_of_the_library_in_nearly_the_fewest_sequences(spark, folder, texts):
     library, expected = Tokenizer.from_file(queries.tokenizer_file(queries.WORD_TOKENIZER)), []
     for doc_id, text in texts:

@@ -1,6 +1,8 @@
 """The toxicity classifier: its gradients, its held-out accuracy and its thresholds."""
 
+import math
 import random
+import re
 
 import numpy as np
 import pytest
@@ -14,6 +16,7 @@ from tests.llm.corpus import (
     ODD_ROWS,
     assert_clashing_columns_kept,
     documents,
+    plain_hash,
     with_clashing_columns,
     words,
 )
@@ -50,6 +53,26 @@ def test_one_word_at_the_end_of_a_long_text_counts_and_neighbours_in_a_batch_do_
     assert together[2:] == pytest.approx([model.probabilities([text])[0] for text in ("", "zonk", "")])
 
 
+def test_scores_equal_a_forward_pass_in_plain_loops(model):
+    def vector(word: str) -> list[float]:
+        forms = [word, *[word[:length] for length in SMALL.stem_lengths]]
+        buckets = [1 + (plain_hash(form) >> row) % (SMALL.buckets - 1) for row, form in enumerate(forms)]
+        return [sum(numbers) for numbers in zip(*model.embeddings[buckets].tolist())]
+
+    def probability(text: str) -> float:
+        padding = [[0.0] * SMALL.dimensions] * 3
+        vectors = [*padding, *map(vector, re.findall(r"[^\W\d_]+", text.lower())), *padding]
+        windows = [sum(vectors[start : start + 3], []) for start in range(len(vectors) - 2)]
+        logit = float(model.bias[0])
+        for weights, bias, weight in zip(model.filters.tolist(), model.filter_bias.tolist(), model.weights.tolist()):
+            response = bias + max(math.sumprod(weights, window) for window in windows)
+            logit += weight * max(response, 0.1 * response)
+        return 1 / (1 + math.exp(-logit))
+
+    texts = [*TEXTS[200:208], "", "Zonk, ÉCOLE!"]
+    assert model.probabilities(texts) == pytest.approx([*map(probability, texts)], rel=1e-4)
+
+
 def test_wide_filters_learn_the_order_of_words():
     texts = [sample(n, ["kill you" if n % 2 else "you kill"]) for n in range(400)]
     labels = [n % 2 for n in range(400)]

@@ -16,6 +16,7 @@ from tests.llm.corpus import (
     assert_clashing_columns_kept,
     documents,
     in_order,
+    plain_hash,
     prose,
     with_clashing_columns,
 )
@@ -56,6 +57,18 @@ def test_likeness_follows_the_overlap_and_matches_point_at_it(spark):
     assert {match["other_position"] - match["position"] for match in found[1][2]} == {1}
 
 
+def test_fingerprints_equal_those_of_plain_loops(spark):
+    def fingerprint(text: str) -> str:
+        hashes = [plain_hash(text[at : at + 16]) for at in range(max(len(text) - 15, 1))]
+        windows = [range(start, min(start + 49, len(hashes))) for start in range(max(len(hashes) - 48, 1))]
+        chosen = {min(places, key=lambda at: (hashes[at] >> 32, -at)) for places in windows}
+        return ",".join(f"{at}:{hashes[at]:X}" for at in sorted(chosen))
+
+    texts = [prose(1, 500), prose(2, 6, "de"), "short", "ab" * 100, "東京 \N{TEST TUBE}" * 30]
+    found = with_fingerprints(documents(spark, texts)).select("doc_id", winnowing.as_text(F.col("fingerprint")))
+    assert values(found) == list(enumerate(map(fingerprint, texts)))
+
+
 def test_odd_rows_get_the_fingerprints_of_their_texts(spark):
     found = with_fingerprints(with_clashing_columns(documents(spark, ODD_ROWS), "fingerprint"))
     expected = []
