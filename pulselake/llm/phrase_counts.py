@@ -34,12 +34,12 @@ class Sharding:
     """How the counting is cut up. No count depends on it.
 
     Attributes:
-        shard_bytes: The text in a shard, and in a range on average. A task needs about 30 times as much memory.
+        shard_bytes: The text in a shard, and in a range on average. A task needs about 40 times as much memory.
         fan_out: Into how many parts an automaton is cut in one round.
         sample_bytes: About how much text is drawn to find the hot prefixes, which bounds their number.
     """
 
-    shard_bytes: int = 6 * 2**20
+    shard_bytes: int = 4 * 2**20
     fan_out: int = 256
     sample_bytes: int = 4 * 2**20
 
@@ -114,8 +114,8 @@ def _range_automata(
     automata = _shard_automata(texts, ranges, span, longest, sharding.shard_bytes)
     while span > 1:
         span //= sharding.fan_out
-        automata = _united_and_cut(automata, ranges, span)
-    return _united_and_cut(automata, ranges, 1, least)
+        automata = _united_and_cut(automata, ranges, range_count, span)
+    return _united_and_cut(automata, ranges, range_count, 1, least)
 
 
 def _shard_automata(texts: DataFrame, ranges: Broadcast, span: int, longest: int, shard_bytes: int) -> DataFrame:
@@ -132,14 +132,14 @@ def _shard_automata(texts: DataFrame, ranges: Broadcast, span: int, longest: int
     return texts.mapInArrow(build, _AUTOMATA)
 
 
-def _united_and_cut(automata: DataFrame, ranges: Broadcast, span: int, least: int = 1) -> DataFrame:
+def _united_and_cut(automata: DataFrame, ranges: Broadcast, tasks: int, span: int, least: int = 1) -> DataFrame:
     """Unite the automata of each part and origin, and cut them into parts of `span` ranges with as many origins."""
 
     def unite(group: pa.Table) -> pa.Table:
         phrases = union([*_unpacked(group)], least)
         return _packed(phrases.automata(ranges.value.of(phrases) // span), group["origin"][0].as_py() % span)
 
-    return automata.groupBy("part", "origin").applyInArrow(unite, _AUTOMATA)
+    return automata.repartition(tasks, "part", "origin").groupBy("part", "origin").applyInArrow(unite, _AUTOMATA)
 
 
 def _packed(parts: Iterable[tuple[int, CountAutomaton]], origin: int) -> pa.Table:
