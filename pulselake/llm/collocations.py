@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pulselake.llm.phrase_counts import PhraseCounts, Sharding, count_phrases
 from pulselake.operators.lookup import lookup_join
 from pulselake.operators.merge import top_per_key
+from pulselake.operators.ordered import Running, with_running
 from pulselake.storage.scratch import Scratch
 
 # By the name of its count, each part of a `path` that is cut after `cut` words.
@@ -47,12 +48,16 @@ def mine_collocations(
 def strongest(collocations: DataFrame, count: int) -> DataFrame:
     """Each language's first `count` collocations, with their `rank`: by score, then frequency, then UTF-8 bytes.
 
-    A language is first narrowed down in as many shares as there are tasks, so a dominant one burdens none.
+    A language is first narrowed down in as many shares as there are tasks, and then ranked in bands of
+    scores, so a dominant one burdens no task.
     """
     tasks = int(collocations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
+    order = [-F.col("score"), -F.col("a"), F.col("phrase")]
     shortlist = top_per_key(collocations, ["lang", F.pmod(F.hash("phrase"), F.lit(tasks))], order, count)
-    return top_per_key(shortlist, ["lang"], order, count).withColumn("rank", F.col("place").cast("long")).drop("place")
+    shortlist = Scratch(collocations.sparkSession).keep(shortlist.drop("place"))
+    ahead = {"rank": Running(F.sum, F.lit(1))}
+    ranked = with_running(shortlist, ["lang"], order, -F.floor(32 * F.log1p("score")), ahead)
+    return ranked.withColumn("rank", F.zeroifnull("rank") + 1).where(F.col("rank") <= count)
 
 
 def _unabsorbed(frequent: DataFrame, percent: int) -> DataFrame:
