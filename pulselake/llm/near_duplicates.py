@@ -5,7 +5,7 @@ A group of near copies may hold a third of the corpus, so candidates are never l
 1. Equal texts become one node.
 2. A node with fewer than two half keys that others share meets nobody, and leaves.
 3. A node leaves too if so many of its shingles are its own that nobody in its buckets can be similar.
-4. The remaining nodes are verified against an anchor each, and the strays among them block by block.
+4. The remaining nodes are verified against an anchor and likely neighbours, and the strays block by block.
 5. The links are contracted into connected components.
 
 Steps 2 to 4 lose no candidate's link, and every link is confirmed on the full sets of shingles.
@@ -65,7 +65,7 @@ def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
         crowded = scratch.keep(crowded_nodes(nodes))
         wanted = BlockedBloomFilter(crowded, "digest", scratch).possible_hits(texts, F.col("digest"))
         contents = wanted.select("digest", whole_text().alias("text")).dropDuplicates(["digest"])
-        contents = scratch.keep(contents.join(crowded, "digest").select("node", "size", "text"))
+        contents = scratch.keep(contents.join(crowded, "digest").select("node", "size", "halves", "text"))
 
         members = scratch.keep(bucket_members(crowded, private_shingles(contents, similarity), similarity))
         links = verified_links(members, contents, similarity, scratch)

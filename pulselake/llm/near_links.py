@@ -1,8 +1,7 @@
 """Verifying the members of MinHash buckets on their full sets of shingles.
 
-Each node is compared with one anchor, the most typical node of its buckets. That settles the bulk
-of a group of any size with one comparison per node. Where a bucket still holds nodes that are not
-known to be connected, they are compared exactly, in blocks of bounded size.
+Stars settle the bulk of a group of any size with a few comparisons per node. Where a bucket still holds
+nodes that are not known to be connected, they are compared exactly, in blocks of bounded size.
 """
 
 from collections.abc import Iterator
@@ -11,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulselake.llm.batches import over_texts
 from pulselake.llm.minhash import Similarity, shingles
+from pulselake.llm.near_stars import anchored_stars, contracted_stars
 from pulselake.operators.lookup import lookup_join
 from pulselake.storage.scratch import Scratch
 
@@ -23,26 +22,14 @@ _LEAST_WEIGHT = 100
 def verified_links(members: DataFrame, contents: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """Links from node `one` to node `other` that connect the same nodes as all similar pairs of each bucket would.
 
-    `contents` has the `size` and `text` of every `node` among the `members`.
+    `contents` has the `size`, `halves` and `text` of every `node` among the `members`.
     """
-    stars = scratch.keep(_stars(members, contents, similarity))
+    anchored = scratch.keep(anchored_stars(members, contents, similarity))
+    stars = contracted_stars(anchored, members, contents, similarity, scratch)
     blocks = scratch.keep(_in_blocks(stars, similarity))
     between = _links_between_stars(_open_block_pairs(members, blocks, scratch), blocks, contents, similarity)
-    return scratch.keep(between.unionByName(stars.where("node <> star").selectExpr("node AS one", "star AS other")))
-
-
-def _stars(members: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each node's `anchor`, and its `star`: the anchor if the two are linked, and otherwise itself."""
-
-    def verify(texts: list[str], others: list[str]) -> pa.Array:
-        sets = {text: shingles(text, similarity.shingle_words) for text in {*texts, *others}}
-        pairs = [(sets[text], sets[other]) for text, other in zip(texts, others)]
-        return pa.array([similarity.is_reached(len(one), len(other), len(one ^ other)) for one, other in pairs])
-
-    anchored = members.groupBy("node").agg(F.max_by("leader", "rank").alias("anchor")).join(contents, "node")
-    pairs = lookup_join(anchored, contents.selectExpr("node AS anchor", "text AS anchor_text"), ["anchor"], "inner")
-    verified = pairs.withColumn("linked", over_texts(verify, "boolean", ["text", "anchor_text"]))
-    return verified.selectExpr("node", "size", "anchor", "linked", "if(linked, anchor, node) AS star")
+    spokes = (anchored if stars is anchored else anchored.unionByName(stars)).where("node <> star")
+    return scratch.keep(between.unionByName(spokes.selectExpr("node AS one", "star AS other")))
 
 
 def _in_blocks(stars: DataFrame, similarity: Similarity) -> DataFrame:

@@ -133,10 +133,11 @@ class Block:
             gaps = np.abs(self.distances - distances[:, None]).max(axis=0, initial=0)
         bounds = _score_bounds(queries.norms[number], distances, self.norms, gaps)
         order = np.argsort(-bounds)
-        waiting, scored = order[self.ids[order] != queries.ids[number]], 0
+        order = order[self.ids[order] != queries.ids[number]]
+        falling, scored = -bounds[order], 0
         # A row whose bound equals the k-th score could still win the tie.
-        while len(waiting := waiting[bounds[waiting] >= _as_float(window.floor)]):
-            batch, waiting = np.split(waiting, [2 * scored + 8 * window.size])
+        while scored < (stop := np.searchsorted(falling, -_as_float(window.floor), "right")):
+            batch = order[scored : min(8 * (scored + 8 * window.size), stop)]
             window.offer(inner_products(self.vectors.take(batch, axis=0), queries.vectors[number]), self.ids[batch])
             scored += len(batch)
         return scored

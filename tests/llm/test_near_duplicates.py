@@ -1,6 +1,7 @@
 """Near-duplicate detection against brute force, and the odds of its hashing."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -100,6 +101,25 @@ def test_a_large_group_and_its_lookalikes_need_no_pairwise_comparison(spark, mon
     assert block_pairs == [0]
 
 
+def test_doubling_a_family_of_template_pages_does_not_double_the_pairs_compared(spark, monkeypatch):
+    compare, compared = near_links._links_between_stars, []
+
+    def counting(pairs, blocks, *arguments):
+        sizes = Counter(row.block for row in blocks.collect())
+        compared.append(sum(sizes[one] * sizes[other] / (1 + (one == other)) for one, other in pairs.collect()))
+        return compare(pairs, blocks, *arguments)
+
+    monkeypatch.setattr(near_links, "_links_between_stars", counting)
+    generator = random.Random(0)
+    template = " {} ".join([*[numbered_words(f"w{field}-", 0, 9) for field in range(17)], numbered_words("end", 0, 25)])
+    for pages in (500, 1000):
+        texts = [template.format(*generator.choices(["yes", "no"], k=17)) for _ in range(pages)]
+        found = with_components(documents(spark, texts), Similarity(0.85))
+        assert values(found, "doc_id", "n_shingles", "component_id") == brute_force(texts, 85)
+    print("pairs compared:", compared)
+    assert compared[1] < 2 * compared[0] and compared[1] < 1000**2 / 20
+
+
 def test_odd_rows_get_components_and_one_row_of_each_stays(spark):
     rows = [*ODD_ROWS, (None, prose(4, 40)), (4, prose(4, 40).upper()), (7, LONG_TEXT + " more")]
     docs = with_clashing_columns(documents(spark, rows), "kept", "component_id")
