@@ -1,14 +1,18 @@
 """Finding toxic documents with a convolutional classifier and one threshold per language.
 
 A score depends on the text alone. The language only decides where the line is drawn, because a
-classifier is less sure of the languages that it saw less of.
+classifier is less sure of the languages that it saw less of. It is also too sure of the texts that it was
+fitted on, so the thresholds take the scores of those from networks that were fitted without them.
 
 Labels are rows of `doc_id` and `toxic` (0 or 1). Those with a null or another value are ignored,
 and a document that is labelled both ways counts as toxic.
 """
 
+from dataclasses import dataclass, replace
+from itertools import batched
+
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulselake.llm.batches import broadcast_model, over_texts
@@ -22,18 +26,37 @@ from pulselake.storage.scratch import Scratch
 
 DEFAULT_THRESHOLD = 0.5
 _THRESHOLD_STEPS = 1000
+_CROSS_SCORES = pa.schema({"digest": pa.int64(), "cross_score": pa.float64()})
+
+
+@dataclass(frozen=True)
+class Sample:
+    """Rows of `text`, its `digest` and `toxic` to fit on, and the odds of a toxic one among all labels."""
+
+    rows: list[Row]
+    prior_odds: float
+
+    def fit(self, settings: CnnSettings = CnnSettings()) -> TextCnn:
+        """The classifier. Without rows every score is 0, and with one kind of label every score is that label."""
+        texts, labels = [row.text for row in self.rows], [row.toxic for row in self.rows]
+        return TextCnn(settings).fit(texts, labels, self.prior_odds)
 
+    def cross_scores(self, settings: CnnSettings = CnnSettings(), folds: int = 3) -> pa.Table:
+        """Per `digest`, the `cross_score` from a classifier that saw neither the text nor a copy of it."""
 
-def train(
-    documents: DataFrame,
-    labels: DataFrame,
-    max_rows_per_label: int = 4000,
-    max_characters: int = 32_000_000,
-    settings: CnnSettings = CnnSettings(),
-) -> TextCnn:
-    """Fit the classifier on a bounded, repeatable sample of whole labelled documents.
+        def scores_in(fold: int) -> list[dict]:
+            model = replace(self, rows=[row for row in self.rows if row.digest % folds != fold]).fit(settings)
+            unseen = {row.digest: row.text for row in self.rows if row.digest % folds == fold}
+            scores = [score for texts in batched(unseen.values(), 64) for score in model.probabilities(texts)]
+            return [{"digest": digest, "cross_score": score} for digest, score in zip(unseen, scores)]
 
-    Without labelled documents every score is 0, and with one kind of label every score is that label.
+        return pa.Table.from_pylist([row for fold in range(folds) for row in scores_in(fold)], _CROSS_SCORES)
+
+
+def draw_sample(
+    documents: DataFrame, labels: DataFrame, max_rows_per_label: int = 4000, max_characters: int = 32_000_000
+) -> Sample:
+    """A bounded, repeatable sample of whole labelled documents.
 
     Args:
         max_rows_per_label: The sample has at most this many toxic rows, and as many others.
@@ -51,11 +74,10 @@ def train(
         .withColumn("characters", F.sum(F.length("text")).over(order))
         .withColumn("place", F.row_number().over(order))
         .where((F.col("place") <= max_rows_per_label) & (F.col("characters") <= max_characters // 2))
+        .withColumn("digest", _digest())
         .collect()
     )
-    sample.sort(key=lambda row: (row.toxic, row.place))
-    prior_odds = totals.get(1, 1) / totals.get(0, 1)
-    return TextCnn(settings).fit([row.text for row in sample], [row.toxic for row in sample], prior_odds)
+    return Sample(sorted(sample, key=lambda row: (row.toxic, row.place)), totals.get(1, 1) / totals.get(0, 1))
 
 
 def score_of(spark: SparkSession, model: TextCnn) -> Column:
@@ -64,18 +86,25 @@ def score_of(spark: SparkSession, model: TextCnn) -> Column:
     return over_texts(lambda texts: pa.array(shared.value.probabilities(texts)), "double")
 
 
-def calibrate(documents: DataFrame, labels: DataFrame, score: Column, min_examples: int = 10) -> DataFrame:
+def calibrate(
+    documents: DataFrame, labels: DataFrame, score: Column, cross_scores: pa.Table, min_examples: int = 10
+) -> DataFrame:
     """Per `lang`, null included, the `threshold` with the best F1 over all its labelled documents, and that `f1`.
 
-    The threshold lies midway between the scores on either side of it. A language with fewer than
-    `min_examples` rows of either label gets no row, and so the default.
+    A text of the sample counts with its cross score. The threshold lies midway between the scores on either side
+    of it, and most of what it rejects must be toxic. A language with no such threshold, or with fewer than
+    `min_examples` rows of either label, gets no row, and so the default.
     """
-    labels = _usable(labels)
-    with Scratch(documents.sparkSession) as scratch:
+    spark, labels = documents.sparkSession, _usable(labels)
+    with Scratch(spark) as scratch:
         labelled = BlockedBloomFilter(labels, "doc_id", scratch).possible_hits(documents, F.col("doc_id"))
-        scored = labelled.select("doc_id", "lang", score.alias("score"))
+        scored = (
+            labelled.select("doc_id", "lang", _digest().alias("digest"), score.alias("score"))
+            .join(F.broadcast(spark.createDataFrame(cross_scores)), "digest", "left")
+            .select("doc_id", "lang", F.coalesce("cross_score", "score").alias("score"))
+        )
         thresholds = best_thresholds(lookup_join(scored, labels, ["doc_id"], "inner"), min_examples)
-        return Scratch(documents.sparkSession).keep(thresholds.coalesce(1))
+        return Scratch(spark).keep(thresholds.coalesce(1))
 
 
 def best_thresholds(scored: DataFrame, min_examples: int) -> DataFrame:
@@ -85,14 +114,15 @@ def best_thresholds(scored: DataFrame, min_examples: int) -> DataFrame:
     language = Window.partitionBy("lang")
     from_top = language.orderBy(F.desc("step"))
     toxic, rows = F.sum("toxic").over(language), F.sum("rows").over(language)
+    caught, rejected = F.sum("toxic").over(from_top), F.sum("rows").over(from_top)
     cuts = histograms.select(
         "lang",
         ((F.col("step") + F.lead("step", 1, -1).over(from_top) + 1) / (2 * _THRESHOLD_STEPS)).alias("threshold"),
-        (2 * F.sum("toxic").over(from_top) / (F.sum("rows").over(from_top) + toxic)).alias("f1"),
-        F.least(toxic, rows - toxic).alias("examples"),
+        (2 * caught / (rejected + toxic)).alias("f1"),
+        ((2 * caught > rejected) & (F.least(toxic, rows - toxic) >= min_examples)).alias("is_sound"),
     )
     best = F.max(F.struct("f1", "threshold")).alias("best")
-    return cuts.where(F.col("examples") >= min_examples).groupBy("lang").agg(best).select("lang", "best.*")
+    return cuts.where("is_sound").groupBy("lang").agg(best).select("lang", "best.*")
 
 
 def with_verdicts(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
@@ -108,8 +138,13 @@ def judge_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     Repeated rows get equal results. They are fitted on once, and count each time towards a threshold.
     """
-    score = score_of(documents.sparkSession, train(documents, labels))
-    return with_verdicts(documents.withColumn("score", score), calibrate(documents, labels, score))
+    sample = draw_sample(documents, labels)
+    cross_scores, score = sample.cross_scores(), score_of(documents.sparkSession, sample.fit())
+    return with_verdicts(documents.withColumn("score", score), calibrate(documents, labels, score, cross_scores))
+
+
+def _digest() -> Column:
+    return F.xxhash64(whole_text())
 
 
 def _usable(labels: DataFrame) -> DataFrame:

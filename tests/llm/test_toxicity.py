@@ -112,12 +112,24 @@ def test_the_training_sample_is_bounded_and_does_not_depend_on_partitions(spark,
     monkeypatch.setattr(TextCnn, "fit", lambda self, *arguments: samples.append(arguments))
     docs, labels = documents(spark, TEXTS), frame(spark, LABELS, list(enumerate(TOXIC)))
     for rows in (docs, docs.repartition(7)):
-        toxicity.train(rows, labels, max_rows_per_label=10, settings=SMALL)
-    toxicity.train(docs, labels, max_characters=3000, settings=SMALL)
+        toxicity.draw_sample(rows, labels, max_rows_per_label=10).fit(SMALL)
+    toxicity.draw_sample(docs, labels, max_characters=3000).fit(SMALL)
     assert samples[0] == samples[1] and samples[0][1:] == ([0] * 10 + [1] * 10, 75 / 225)
     assert 2000 < sum(map(len, samples[2][0])) <= 3000 and set(samples[2][0]) <= set(TEXTS)
 
 
+def test_labels_that_can_only_be_memorised_earn_no_threshold(spark):
+    # Made-up noise: every third text is labelled toxic, and has nothing in common with the others but a copy.
+    letters = [["".join(random.Random(f"{n} {k}").choices("abcdefgh", k=9)) for k in range(20)] for n in range(150)]
+    texts = [*map(" ".join, letters)]
+    docs, labels = documents(spark, texts * 2), frame(spark, LABELS, [(n, int(n % 3 == 0)) for n in range(300)])
+    sample = toxicity.draw_sample(docs, labels)
+    score, cross_scores = toxicity.score_of(spark, sample.fit(SMALL)), sample.cross_scores(SMALL)
+    assert len(cross_scores) == len(texts)
+    assert min(values(toxicity.calibrate(docs, labels, score, cross_scores[:0]), "f1")) > 0.9
+    assert max(values(toxicity.calibrate(docs, labels, score, cross_scores), "f1"), default=0) < 0.5
+
+
 def test_odd_rows_and_odd_labels_all_get_a_verdict(spark):
     rows = [(100 + n, text, "en") for n, text in enumerate(TEXTS)] + ODD_ROWS
     labels = [(100 + n, toxic) for n, toxic in enumerate(TOXIC)] + [(100, 0), (1, 0), (2, None), (None, 1), (4, 7)]
