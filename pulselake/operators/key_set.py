@@ -8,9 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
+from pulselake.functions.schemas import column_list
 from pulselake.operators.lookup import among
 
 MOST_LISTED = 2000
+# The bound on a sieve's 64-bit words. With ten million keys in the batch, about one other key in a hundred passes.
+_SIEVE_WORDS = 2**21
+_BITS_PER_KEY = 4
 
 
 class KeySet:
@@ -18,7 +22,8 @@ class KeySet:
 
     Only literals reach a Parquet scan. So the values of the first key column are listed for up to
     `most_listed` rows, and the scan skips row groups by their Bloom filters and pages by their statistics.
-    A larger batch gives the scan only its least and greatest value, and is then joined. The result is the same.
+    A larger batch would hit most row groups anyway, and gives the scan only its least and greatest value. Its
+    join comes after a broadcast sieve, so the stored keys are read but not shuffled. The result is the same.
     """
 
     def __init__(self, batch: DataFrame, key: Sequence[str], most_listed: int = MOST_LISTED):
@@ -28,7 +33,17 @@ class KeySet:
     def pick(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the set."""
         rows = rows.where(self._predicate)
-        return rows if self._listed is not None and len(self._key) == 1 else among(rows, self.batch, self._key)
+        if self._listed is None:
+            return among(self._sieved(rows), self.batch, self._key)
+        return rows if len(self._key) == 1 else among(rows, self.batch, self._key)
+
+    def _sieved(self, rows: DataFrame) -> DataFrame:
+        """At least the rows whose key is in the set. Each key of the batch sets a few bits in one word."""
+        digest = f"xxhash64(concat_ws('', {column_list(self._key)}))"
+        word = f"pmod({digest}, {_SIEVE_WORDS})"
+        bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {58 - 6 * n}) & 63))" for n in range(_BITS_PER_KEY))
+        sieve = self.batch.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+        return rows.join(F.broadcast(sieve), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "semi")
 
     @cached_property
     def _listed(self) -> list | None:

@@ -10,41 +10,30 @@ from pyspark.sql import functions as F
 
 from pulselake.models.marts import Mart
 from pulselake.operators.checks import check_table, repeated_keys
-from pulselake.operators.frames import union_all
+from pulselake.operators.frames import union_labelled
 from pulselake.session import run_together
 from pulselake.storage.layout import TableSpec
 from pulselake.storage.warehouse import Table, Warehouse
 
-# `version` is a digest of the folders that were checked. Where a key does not fix its day, it may repeat across
-# partitions, so those failures stand in a row of their own, whose partition is `WHOLE_MART`.
-CHECK_COUNTS = TableSpec(
-    "meta.check_counts",
-    columns="""mart STRING, partition STRING, version STRING, column_name STRING, check_name STRING,
-        rows_checked BIGINT, failures BIGINT""",
-)
+# Where a key does not fix its day, it may repeat across partitions. Those failures are counted under this name.
 WHOLE_MART = "*"
 
 
+def counts_table(mart: Mart) -> TableSpec:
+    """A mart's counts per partition and check. `version` is a digest of the checks and of the folders they saw."""
+    columns = """partition STRING, version STRING, column_name STRING, check_name STRING,
+        rows_checked BIGINT, failures BIGINT"""
+    return TableSpec(f"check_counts.{mart.name}", columns=columns)
+
+
 def update_check_counts(warehouse: Warehouse, marts: Sequence[Mart]) -> DataFrame:
     """Check the partitions that have changed since they were last counted, and return the marts' counts.
 
     Changes are recognised by the folders that hold a partition, so it does not matter which job made them.
+    A mart whose declared checks have changed is checked in full.
     """
-    counts, versions, repeating = warehouse.table(CHECK_COUNTS), {mart.name: {} for mart in marts}, set()
-    if counts.partitions():
-        known = counts.read().where("check_name = 'unique'").select("mart", "partition", "version", "failures")
-        for mart, partition, version, failures in known.collect():
-            versions.setdefault(mart, {})[partition] = version
-            repeating |= {mart} if failures else set()
-
-    def recount(mart: Mart) -> DataFrame | None:
-        own = counts.read().where(F.col("mart") == mart.name)
-        return _recounted(warehouse.table(mart.table), mart, own, versions[mart.name], mart.name in repeating)
-
-    results = run_together(warehouse.spark, [partial(recount, mart) for mart in marts])
-    if changed := {mart.name: rows for mart, rows in zip(marts, results) if rows is not None}:
-        counts.replace(union_all([counts.read().where(~F.col("mart").isin(*changed)), *changed.values()]))
-    return counts.read().where(F.col("mart").isin([mart.name for mart in marts]))
+    counts = run_together(warehouse.spark, [partial(_updated_counts, warehouse, mart) for mart in marts])
+    return union_labelled({mart.name: rows for mart, rows in zip(marts, counts)}, "mart")
 
 
 def added_up(counts: DataFrame) -> DataFrame:
@@ -53,34 +42,37 @@ def added_up(counts: DataFrame) -> DataFrame:
     return counts.groupBy("mart", "column_name", "check_name").agg(*sums).withColumn("passed", F.col("failures") == 0)
 
 
-def _recounted(
-    table: Table, mart: Mart, counts: DataFrame, counted: Mapping[str, str], had_repeats: bool
-) -> DataFrame | None:
-    """All of a mart's counts, or None if the stored ones still hold."""
-    versions = {partition: _digest(folders) for partition, folders in table.folders().items()}
-    whole = _digest(versions.values())
-    if counted.get(WHOLE_MART) == whole:
-        return None
-    changed = {partition: version for partition, version in versions.items() if counted.get(partition) != version}
-    outdated = [partition for partition, version in counted.items() if versions.get(partition) != version]
+def _updated_counts(warehouse: Warehouse, mart: Mart) -> DataFrame:
+    table, counts = warehouse.table(mart.table), warehouse.table(counts_table(mart))
+    versions = {partition: _digest(mart, folders) for partition, folders in table.folders().items()}
+    versions[WHOLE_MART] = _digest(mart, versions.values())
+    stored = counts.read()
+    known = stored.where("check_name = 'unique'").collect() if counts.partitions() else []
+    outdated = [row.partition for row in known if versions.get(row.partition) != row.version]
+    if not (changed := dict(versions.items() - {(row.partition, row.version) for row in known})):
+        return stored
 
+    # If no key was repeated before, any that is now has a row in a changed partition.
+    repeats_anywhere = changed == versions or any(row.failures for row in known)
+    fresh = _fresh_counts(table, mart, changed, repeats_anywhere)
+    counts.replace(stored.where(~F.col("partition").isin(outdated)).unionByName(fresh))
+    return counts.read()
+
+
+def _fresh_counts(table: Table, mart: Mart, changed: Mapping[str, str], repeats_anywhere: bool) -> DataFrame:
     rows, not_null = table.read(changed), [mart.key, *mart.not_null]
     fresh = check_table(rows.withColumn("partition", table.partition(rows)), mart.key, not_null, by=["partition"])
-    # This gives each check a row even if the mart has none.
-    overall = check_table(table.read(()), mart.key, not_null).withColumn("partition", F.lit(WHOLE_MART))
+    # These give each check a row even if the mart has none.
+    checks = [*[(name, "not_null") for name in not_null], (mart.key, "unique")]
+    blanks = ", ".join(f"('{WHOLE_MART}', '{column}', '{check}', 0L, 0L, true)" for column, check in checks)
+    fresh = fresh.union(table.spark.sql(f"VALUES {blanks}")).drop("passed")
     if not table.spec.key_fixes_partition:
-        # If no key was repeated before, any that is now has a row in a changed partition.
-        suspects = table.read() if had_repeats or changed == versions else table.matching(rows)
-        repeats = repeated_keys(suspects, mart.key).agg(F.count("*")).scalar()
-        is_unique = F.col("check_name") == "unique"
-        fresh = fresh.withColumn("failures", F.when(is_unique, 0).otherwise(F.col("failures")))
-        overall = overall.withColumn("failures", F.when(is_unique, repeats).otherwise(0))
-
-    version_of = F.from_json(F.lit(json.dumps(changed | {WHOLE_MART: whole})), "MAP<STRING, STRING>")
-    stamps = {"mart": F.lit(mart.name), "version": version_of[F.col("partition")]}
-    kept = counts.where(~F.col("partition").isin(outdated))
-    return kept.unionByName(fresh.unionByName(overall).withColumns(stamps).drop("passed"))
+        repeats = repeated_keys(table.read() if repeats_anywhere else table.matching(rows), mart.key).count()
+        failures = f"CASE WHEN check_name <> 'unique' THEN failures WHEN partition = '{WHOLE_MART}' THEN {repeats}L END"
+        fresh = fresh.withColumn("failures", F.zeroifnull(F.expr(failures)))
+    version_of = F.from_json(F.lit(json.dumps(changed)), "MAP<STRING, STRING>")
+    return fresh.withColumn("version", version_of[F.col("partition")])
 
 
-def _digest(names: Iterable[str]) -> str:
-    return sha256(" ".join(sorted(names)).encode()).hexdigest()[:16]
+def _digest(mart: Mart, names: Iterable[str]) -> str:
+    return sha256(" ".join([mart.key, *mart.not_null, *sorted(names)]).encode()).hexdigest()[:16]

@@ -141,7 +141,7 @@ def store_documents(warehouse: Warehouse, uploads: DataFrame) -> DataFrame:
 
 def stored_documents(warehouse: Warehouse) -> DataFrame:
     """Every document with its state. It is queued while its `parsed_at` is null."""
-    return warehouse.table(DOCUMENTS).read().join(_states(warehouse), "sha256")
+    return warehouse.table(DOCUMENTS).read().join(_states(warehouse, warehouse.table(PARSED).read()), "sha256")
 
 
 def queued_documents(warehouse: Warehouse) -> DataFrame:
@@ -244,18 +244,18 @@ def _record_successes(
     if replacing:
         reparsed = findings.where("again").selectExpr("sha256 AS document_sha256")
         stale = report_observations(warehouse).join(reparsed, "document_sha256", "semi")
-    observations.merge(raw_observations(findings, run_time, dated), stale)
     counts = ["size(lines) AS result_lines", "size(array_distinct(lines)) AS observations"]
     marks = findings.selectExpr("sha256", "attempts", *counts).withColumn("parsed_at", F.lit(run_time))
-    warehouse.table(PARSED).merge(marks)
+    # A mark counts only once its document has left the queue, so it need not wait for the observations.
+    results = partial(observations.merge, raw_observations(findings, run_time, dated), stale)
+    run_together(warehouse.spark, [results, partial(warehouse.table(PARSED).merge, marks)])
 
 
-def _states(warehouse: Warehouse) -> DataFrame:
+def _states(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:
     queued = queued_documents(warehouse).selectExpr(
         "sha256", "attempts", "0L AS result_lines", "0L AS observations", "error"
     )
-    parsed = warehouse.table(PARSED).read().join(queued, "sha256", "anti")
-    return parsed.unionByName(queued, allowMissingColumns=True)
+    return parsed.join(queued, "sha256", "anti").unionByName(queued, allowMissingColumns=True)
 
 
 def _with_outcomes(warehouse: Warehouse, files: DataFrame) -> DataFrame:
@@ -265,7 +265,7 @@ def _with_outcomes(warehouse: Warehouse, files: DataFrame) -> DataFrame:
         WHEN error IS NOT NULL THEN 'failed'
         WHEN parsed_at IS NOT NULL THEN 'parsed'
         ELSE 'waiting' END AS outcome"""
-    return lookup_join(files, _states(warehouse), ["sha256"]).selectExpr(
+    return lookup_join(files, _states(warehouse, warehouse.table(PARSED).matching(files)), ["sha256"]).selectExpr(
         *[name for name in files.columns if name not in ("read_error", "is_first")],
         outcome,
         "if(is_first, zeroifnull(result_lines), 0L) AS result_lines",

@@ -1,11 +1,13 @@
 """An increment costs what it brings: measured in the bytes that it reads and the rows that it rewrites."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.models.identity import IDENTITIES
@@ -60,6 +62,19 @@ def rewritten_rows(table: Table, job: Callable) -> int:
     return sum(pq.read_metadata(urlparse(file).path).num_rows for file in set(table.read().inputFiles()) - before)
 
 
+def shuffled_rows(query: DataFrame) -> int:
+    """The rows that all exchanges of a collected query wrote."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(index)) for index in range(children.size()))
+
+    return below(query._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def spoil(files) -> None:
     """Overwrite some of the test's own files with made-up damage, so that any read of them fails."""
     for file in files:
@@ -80,6 +95,15 @@ def test_ten_times_the_history_costs_a_small_batch_far_less_than_ten_times_the_b
     assert upserts[30] < 2.5 * upserts[3]
 
 
+def test_a_batch_too_large_to_list_or_broadcast_shuffles_only_its_own_keys(spark, warehouse, configure):
+    table = warehouse.table(SLEEPS.table)
+    upsert_latest(table, sleeps(spark.range(10 * ROWS_PER_DAY), 1))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    found = table.matching(sleeps(spark.range(-ROWS_PER_DAY, 10 * ROWS_PER_DAY, 50), 2)).select("arrival.seq")
+    assert sorted(seq for (seq,) in found.collect()) == list(range(0, 10 * ROWS_PER_DAY, 50))
+    assert 4400 < shuffled_rows(found) < 4 * 4400
+
+
 @pytest.mark.parametrize("most_listed", [1, 2000], ids=["joined", "listed"])
 @pytest.mark.parametrize("key", ["id", "'it''s ' || id", "timestamp_seconds(id)", "string(X'FF') || id"])
 def test_a_key_set_finds_the_same_rows_whether_or_not_it_is_listed(spark, scratch, key, most_listed):
@@ -145,6 +169,13 @@ def test_counts_by_partition_add_up_to_a_full_check_after_every_change(spark, wa
         assert values(report.where("check_name = 'unique'"), "failures") == [repeats]
 
 
+def test_a_newly_declared_check_covers_the_partitions_that_did_not_change(spark, warehouse):
+    rows = mart_rows(spark, SLEEP_SESSIONS, [("a", None, 1), ("b", "u", 2)])
+    warehouse.table(SLEEP_SESSIONS.table).replace(rows)
+    update_check_counts(warehouse, [replace(SLEEP_SESSIONS, not_null=())])
+    assert_same_rows(added_up(update_check_counts(warehouse, [SLEEP_SESSIONS])), check_report({SLEEP_SESSIONS: rows}))
+
+
 @pytest.mark.parametrize("mart", [mart for mart in MARTS if mart.hashed_key], ids=lambda mart: mart.name)
 def test_checks_of_a_time_keyed_mart_never_open_an_unchanged_partition(spark, warehouse, mart):
     table, rows = warehouse.table(mart.table), [("a", None, 1), ("a", "u", 1), ("b", "u", 2), ("b", "u", 2)]
