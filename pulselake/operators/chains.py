@@ -1,12 +1,15 @@
 """Following linked lists of any length."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulselake.operators.frames import union_all
 from pulselake.operators.lookup import lookup_join
 from pulselake.storage.scratch import Scratch
 
+# A run lies within one slice of the node numbers, which bounds what one task sorts of a chain.
+_SLICE_BITS = 20
+
 
 def follow_chains(links: DataFrame, scratch: Scratch) -> DataFrame:
     """The nodes reached from each chain's start, as (node, step) with the start at step 0.
@@ -14,25 +17,51 @@ def follow_chains(links: DataFrame, scratch: Scratch) -> DataFrame:
     `links` has one row per node: `chain`, a bigint `node` unique over all chains, its `successor`
     or null, and `is_start`. A walk ends where there is no successor or it meets itself.
 
-    This is pointer doubling: the first `stride` nodes of a chain are numbered, and `jump` leads
-    `stride` nodes ahead. The rounds are logarithmic in the longest walk, and a chain takes part
-    only until its own walk has ended.
+    Nodes mostly follow each other in the order of their numbers, so such runs are contracted first. The runs
+    are then walked by pointer doubling: the first `stride` of a chain are numbered, and `jump` leads `stride`
+    runs or `span` nodes ahead. The rounds are logarithmic in the runs of the longest walk, and a chain takes
+    part only until its own walk has ended.
     """
-    state = links.selectExpr("chain", "node", "successor AS jump", "if(is_start, 0L, NULL) AS step")
-    reached, stride = [state.where("step = 0")], 1
-    while not (unfinished := state.where(f"step = {stride - 1}").select("chain")).isEmpty():
-        state = lookup_join(state, unfinished, ["chain"], "semi")
-        arrivals = (
-            state.dropna(subset=["step", "jump"])
-            .groupBy(F.col("jump").alias("node"))
-            .agg((F.min("step") + stride).alias("arrival"))
-        )
-        onward = state.selectExpr("node AS jump", "jump AS double_jump")
-        state = scratch.keep(
-            lookup_join(state.join(arrivals, "node", "left"), onward, ["jump"]).selectExpr(
-                "chain", "node", "double_jump AS jump", "coalesce(step, arrival) AS step"
-            )
-        )
-        reached.append(state.where(F.col("step") >= stride))
+    placed = scratch.keep(_in_runs(links))
+    state = placed.where("is_last").selectExpr(
+        "chain",
+        "head AS node",
+        "successor AS jump",
+        "offset + 1L AS span",
+        "successor IS NOT NULL AS goes_on",
+        "if(is_start, named_struct('run', 0L, 'step', 0L), NULL) AS at",
+    )
+    reached, stride = [state.where("at.run = 0")], 1
+    while not (unfinished := state.where(f"goes_on AND at.run = {stride - 1}").select("chain")).isEmpty():
+        state = scratch.keep(_doubled(lookup_join(state, unfinished, ["chain"], "semi"), stride))
+        reached.append(state.where(F.col("at.run") >= stride))
         stride *= 2
-    return union_all(reached).select("node", "step")
+    heads = union_all(reached).selectExpr("node AS head", "at.step")
+    return placed.join(heads, "head").selectExpr("node", "step + offset AS step")
+
+
+def _in_runs(links: DataFrame) -> DataFrame:
+    """Each node's `offset` from the `head` of its run. A walk can enter a run only there."""
+    order = Window.partitionBy("chain", F.shiftright("node", _SLICE_BITS)).orderBy("node")
+    entries = links.groupBy(F.col("successor").alias("node")).agg(F.count("*").alias("entries"))
+    continues = (F.lag("successor").over(order) == F.col("node")) & F.expr("entries = 1 AND NOT is_start")
+    head = F.last(F.when(F.col("is_head"), F.struct("node", "place", "is_start")), ignorenulls=True)
+    return (
+        links.join(entries, "node", "left")
+        .withColumns({"is_head": ~continues.eqNullSafe(True), "place": F.row_number().over(order)})
+        .withColumns({"run": head.over(order), "is_last": F.lead("is_head", 1, True).over(order)})
+        .withColumns({"head": F.col("run.node"), "offset": F.col("place") - F.col("run.place")})
+        .select("chain", "node", "successor", "is_last", "run.is_start", "head", "offset")
+    )
+
+
+def _doubled(state: DataFrame, stride: int) -> DataFrame:
+    arrivals = (
+        state.where("at IS NOT NULL AND jump IS NOT NULL")
+        .groupBy(F.col("jump").alias("node"))
+        .agg(F.expr(f"min(named_struct('run', at.run + {stride}, 'step', at.step + span)) AS arrival"))
+    )
+    onward = state.selectExpr("node AS jump", "jump AS double_jump", "span AS onward_span")
+    return lookup_join(state.join(arrivals, "node", "left"), onward, ["jump"]).selectExpr(
+        "chain", "node", "double_jump AS jump", "span + onward_span AS span", "goes_on", "coalesce(at, arrival) AS at"
+    )

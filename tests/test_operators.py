@@ -2,6 +2,7 @@
 
 import random
 from datetime import timedelta
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -135,6 +136,17 @@ def test_chains_are_walked_to_their_ends_or_until_they_loop(spark, scratch):
     assert values(follow_chains(rows, scratch)) == sorted(expected.items())
 
 
+@pytest.mark.parametrize(("shuffled", "most_writes"), [(False, 2), (True, 10)])
+def test_a_chain_takes_rounds_only_for_the_places_where_it_is_out_of_order(spark, scratch, shuffled, most_writes):
+    nodes, counting = list(range(-200, 200)), Mock(wraps=scratch)
+    if shuffled:
+        random.Random(6).shuffle(nodes)
+    links = [(0, node, successor, node == nodes[0]) for node, successor in zip(nodes, [*nodes[1:], None])]
+    rows = frame(spark, "chain INT, node BIGINT, successor BIGINT, is_start BOOLEAN", links)
+    assert values(follow_chains(rows, counting), "step", "node") == list(enumerate(nodes))
+    assert counting.keep.call_count <= most_writes
+
+
 def test_groups_span_long_chains_and_large_ties(spark, scratch):
     chain = [(member, f"link{member + offset}") for member in range(300) for offset in (0, 1)]
     crowd = [(member, "placeholder") for member in range(1000, 3000)] + [(2999, "own"), (3000, "own")]
