@@ -20,7 +20,7 @@ from pulselake.session import build_session
 from pulselake.sources.documents import Decoder, scan_uploads, text_layer
 from pulselake.sources.fhir import OBSERVATIONS, PATIENTS
 from pulselake.sources.landing import Landing
-from pulselake.sources.paging import live_source
+from pulselake.sources.paging import PageSource, live_source
 from pulselake.sources.pdf import pdf_decoder
 from pulselake.sources.wearable import RESOURCES, resources_named
 from pulselake.storage.warehouse import Warehouse
@@ -55,12 +55,8 @@ def backfill(arguments: Arguments) -> None:
 
 def fetch_ingest(arguments: Arguments) -> None:
     """Fetch accounts from the service through a page function, load them, and list the fetches that failed."""
-    names = [resource.name for resource in resources_named(arguments.resources)]
-    accounts = build_session().read.parquet(arguments.accounts).select("account_id").distinct()
-    requests = accounts.withColumn("resource", F.explode(F.lit(names)))
-    source = live_source(requests, pkgutil.resolve_name(arguments.page_function), arguments.batch_no)
     options = {name: getattr(arguments, name) for name in ("since", "until", "daily_refresh", "run_time")}
-    run = fetch.fetch_and_load(_warehouse(arguments), source, names, **options)
+    run = fetch.fetch_and_load(_warehouse(arguments), _service(arguments), arguments.resources, **options)
     _show(run.resources)
     if arguments.daily_refresh:
         _show(run.deleted.groupBy("resource").agg(F.sum("rows_deleted").alias("rows_deleted")))
@@ -125,12 +121,20 @@ def check(arguments: Arguments) -> None:
 
 def full_refresh(arguments: Arguments) -> None:
     """Load everything, update the marts and check them."""
-    _end_to_end(refresh.full_refresh, arguments)
+    _end_to_end(refresh.full_refresh, _landing(arguments).table("api_pages"), arguments)
 
 
 def daily_update(arguments: Arguments) -> None:
     """Replace the previous day from each unfinished load, add new reports, update the marts and check them."""
-    _end_to_end(refresh.daily_update, arguments)
+    _end_to_end(refresh.daily_update, _landing(arguments).table("api_pages"), arguments)
+
+
+def fetch_update(arguments: Arguments) -> None:
+    """Make the daily update straight from the service, and list the fetches that failed."""
+    try:
+        _end_to_end(refresh.full_refresh if arguments.full else refresh.daily_update, _service(arguments), arguments)
+    finally:
+        _show(fetch.failed_fetches(_warehouse(arguments), arguments.batch_no))
 
 
 def delete_window(arguments: Arguments) -> None:
@@ -153,8 +157,7 @@ def unused_folders(arguments: Arguments) -> None:
     print(*maintenance.unused_folders(_warehouse(arguments)), sep="\n")
 
 
-def _end_to_end(run: Callable, arguments: Arguments) -> None:
-    pages = _landing(arguments).table("api_pages")
+def _end_to_end(run: Callable, pages: DataFrame | PageSource, arguments: Arguments) -> None:
     report = run(_warehouse(arguments), pages, arguments.labs, arguments.run_time, **_report_options(arguments))
     print(len(report), "checks passed")
 
@@ -174,6 +177,15 @@ def _landing(arguments: Arguments) -> Landing:
     return Landing(build_session(), arguments.landing, getattr(arguments, "batch", None))
 
 
+def _service(arguments: Arguments) -> PageSource:
+    names = [resource.name for resource in resources_named(arguments.resources)]
+    accounts = build_session().read.parquet(arguments.accounts).select("account_id").distinct()
+    requests = accounts.withColumn("resource", F.explode(F.lit(names)))
+    if arguments.retry is not None:
+        requests = requests.join(fetch.failed_fetches(_warehouse(arguments), arguments.retry), requests.columns, "semi")
+    return live_source(requests, pkgutil.resolve_name(arguments.page_function), arguments.batch_no)
+
+
 def _decoder(arguments: Arguments) -> Decoder:
     return pdf_decoder() if arguments.pdf else text_layer
 
@@ -210,6 +222,8 @@ _OPTIONS = {
     "--since": {"type": _instant, "help": "load only records that start at or after this time"},
     "--until": {"type": _instant, "help": "load only records that start before this time"},
     "--daily-refresh": {"action": "store_true", "help": "replace the previous UTC day; overrides the window"},
+    "--retry": {"type": int, "metavar": "BATCH_NO", "help": "make only the fetches that failed in this earlier load"},
+    "--full": {"action": "store_true", "help": "fetch the whole history instead of replacing the previous day"},
     "--body-per-account": {"action": "store_true", "help": "keep one body measurement per account"},
     "--labs": {"help": "a lab report, or a folder of them"},
     "--patient-id": {"help": "whom the reports belong to; default: self"},
@@ -227,11 +241,12 @@ _OPTIONS = {
 }
 
 _REPORT_OPTIONS = "--patient-id --pdf --dated --max-attempts"
+_SERVICE = "accounts page_function batch_no --resources --retry"
 _COMMANDS = {
     bootstrap: "warehouse",
     ingest: "warehouse landing --batch --resources --since --until --daily-refresh --body-per-account",
     backfill: "warehouse landing batches --resources",
-    fetch_ingest: "warehouse accounts page_function batch_no --resources --since --until --daily-refresh --run-time",
+    fetch_ingest: f"warehouse {_SERVICE} --since --until --daily-refresh --run-time",
     ingest_lab_feeds: "warehouse landing --batch",
     ingest_reports: f"warehouse path --limit {_REPORT_OPTIONS}",
     show_queue: "warehouse",
@@ -243,6 +258,7 @@ _COMMANDS = {
     check: "warehouse --select",
     full_refresh: f"warehouse landing --labs --run-time {_REPORT_OPTIONS}",
     daily_update: f"warehouse landing --batch --labs --run-time {_REPORT_OPTIONS}",
+    fetch_update: f"warehouse {_SERVICE} --full --labs --run-time {_REPORT_OPTIONS}",
     delete_window: "warehouse start end",
     reset: "warehouse --including-users",
     publish: "warehouse",

@@ -14,16 +14,27 @@ from pulselake.operators.lookup import lookup_join
 from pulselake.operators.ordered import Running, with_running
 from pulselake.plans.activity import store_records
 from pulselake.plans.load import load_routed
+from pulselake.session import run_together
 from pulselake.sources.pages import page_problem
 from pulselake.sources.paging import Fetched, PageQuery, PageSource, follow_cursors
 from pulselake.sources.resource import Resource, arrival, route
 from pulselake.sources.wearable import COLLECTION_NAMES, CYCLES, INTERVALS, RECOVERIES, resources_named
+from pulselake.storage.layout import TableSpec
 from pulselake.storage.scratch import Scratch
 from pulselake.storage.warehouse import Warehouse
 
 _OWNER = ["account_id", "resource"]
 _PAGES_PER_SLICE = 10_000
 
+# No later daily run asks for the day that an account missed, so what was asked for is logged with each failure.
+FAILED_FETCHES = TableSpec(
+    "meta.failed_fetches",
+    columns="""batch_no INT, fetch_id BIGINT, account_id BIGINT, resource STRING, pages BIGINT, outcome STRING,
+        cause STRING, since TIMESTAMP, until TIMESTAMP, logged_at TIMESTAMP""",
+    day_of="logged_at",
+    grain="month",
+)
+
 
 @dataclass(frozen=True)
 class FetchRun:
@@ -53,8 +64,8 @@ def fetch_and_load(
 ) -> FetchRun:
     """Ask `source` for a window, and upsert the records that each fetch reaches by its cursors.
 
-    A fetch that breaks off still delivers what it reached, and stops no other. The last record of a
-    key wins: by the arrival of its fetch's first response, then in cursor order.
+    A fetch that breaks off still delivers what it reached, stops no other, and is logged in `FAILED_FETCHES`.
+    The last record of a key wins: by the arrival of its fetch's first response, then in cursor order.
 
     Args:
         daily_refresh: Ask for the UTC day before `run_time` instead of the window, and replace that day for each
@@ -71,9 +82,17 @@ def fetch_and_load(
     answered = walks.where(F.expr("daily_refresh AND outcome = 'complete'") & F.col("resource").isin(COLLECTION_NAMES))
     answered = answered.where(F.lit(daily_refresh)).groupBy(*_OWNER).agg(F.max("batch_no").alias("batch_no"))
     marks = answered.withColumn("day", F.lit(query.since.date())) if daily_refresh else None
-    deleted = _replaced_rows(warehouse, answered, query)
-    report = load_routed(warehouse, routed, chosen, store=partial(store_records, marks=marks))
-    return FetchRun(report, _per_account(warehouse, chosen, walks, routed), _failures(walks, pages), deleted)
+    deleted, failures = _replaced_rows(warehouse, answered, query), _failures(walks, pages)
+    asked = {"since": F.lit(query.since), "until": F.lit(query.until), "logged_at": F.lit(utc_now())}
+    load = partial(load_routed, warehouse, routed, chosen, store=partial(store_records, marks=marks))
+    log = partial(warehouse.table(FAILED_FETCHES).append, failures.withColumns(asked))
+    report, _ = run_together(warehouse.spark, [load, log])
+    return FetchRun(report, _per_account(warehouse, chosen, walks, routed), failures, deleted)
+
+
+def failed_fetches(warehouse: Warehouse, batch_no: int) -> DataFrame:
+    """The logged failures of one load. Their accounts and resources are the requests for a retry."""
+    return warehouse.table(FAILED_FETCHES).read().where(F.col("batch_no") == batch_no)
 
 
 def first_responses(pages: DataFrame) -> DataFrame:
@@ -85,7 +104,9 @@ def first_responses(pages: DataFrame) -> DataFrame:
 def stored_per_fetch(warehouse: Warehouse, resources: Sequence[Resource], fetches: DataFrame) -> DataFrame:
     """Those of some `first_responses` that delivered the stored version of any record, with their `rows_stored`."""
     arrivals = {resource.name: warehouse.table(resource.table).read().select("arrival.*") for resource in resources}
-    stored = union_labelled(arrivals, "resource").groupBy("resource", "batch_no", F.col("seq").alias("page_id"))
+    # With this bound, the statistics of the files that only earlier loads wrote keep them unread.
+    recent = union_labelled(arrivals, "resource").where(F.col("batch_no") >= fetches.agg(F.min("batch_no")).scalar())
+    stored = recent.groupBy("resource", "batch_no", F.col("seq").alias("page_id"))
     return fetches.join(stored.agg(F.count("*").alias("rows_stored")), ["resource", "batch_no", "page_id"])
 
 
@@ -138,4 +159,4 @@ def _failures(walks: DataFrame, pages: DataFrame) -> DataFrame:
     last_problems = bad_pages.groupBy("fetch_id").agg(F.expr("max_by(problem, struct(batch_no, page_id)) AS problem"))
     cause = "if(outcome = 'loop', 'a cursor came back', coalesce(problem, 'a cursor got no answer')) AS cause"
     failed = walks.where("outcome <> 'complete'").join(last_problems, "fetch_id", "left")
-    return failed.selectExpr("fetch_id", *_OWNER, "pages", "outcome", cause)
+    return failed.selectExpr("batch_no", "fetch_id", *_OWNER, "pages", "outcome", cause)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Row
 from pulselake.functions.times import utc_now
 from pulselake.models.marts import LAB_RESULTS, MARTS
 from pulselake.plans.documents import ingest_documents
+from pulselake.plans.fetch import fetch_and_load
 from pulselake.plans.maintenance import bootstrap
 from pulselake.plans.marts import check_marts, update_marts
 from pulselake.plans.wearable import ingest_pages
@@ -24,9 +25,9 @@ def full_refresh(
 ) -> list[Row]:
     """Create what is missing, load all pages and lab reports, bring the marts up to date and check them.
 
-    `labs` is a folder or a frame of uploads, and `report_options` go to `ingest_documents`. Marts that
-    exist are updated incrementally. Returns the check report, or raises `ChecksFailed` after
-    everything is written.
+    `pages` are landed responses, or a source whose failed fetches are logged and stop nothing. `labs` is
+    a folder or a frame of uploads, and `report_options` go to `ingest_documents`. Marts that exist are
+    updated incrementally. Returns the check report, or raises `ChecksFailed` after everything is written.
     """
     bootstrap(warehouse)
     return _run(warehouse, pages, labs, run_time or utc_now(), report_options, daily_refresh=False)
@@ -58,7 +59,8 @@ def _run(
     """Wearable and lab data share no table, so each goes on to its marts without waiting for the other."""
 
     def wearable_side() -> None:
-        ingest_pages(warehouse, pages, daily_refresh=daily_refresh, run_time=run_time)
+        load = ingest_pages if isinstance(pages, DataFrame) else fetch_and_load
+        load(warehouse, pages, daily_refresh=daily_refresh, run_time=run_time)
         update_marts(warehouse, run_time, [mart for mart in MARTS if mart is not LAB_RESULTS])
 
     def lab_side() -> None:

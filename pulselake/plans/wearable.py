@@ -13,7 +13,7 @@ from pulselake.operators.lookup import lookup_join
 from pulselake.plans.activity import store_records
 from pulselake.plans.load import finished_loads, load_routed, quarantine
 from pulselake.sources.pages import refreshed_days, scan_pages
-from pulselake.sources.paging import PageQuery, PageSource
+from pulselake.sources.paging import PageQuery, PageSource, follow_cursors
 from pulselake.sources.resource import Resource, route
 from pulselake.sources.wearable import (
     BODY,
@@ -50,7 +50,8 @@ def ingest_pages(
         until: Load only records that start before this time.
         daily_refresh: Replace the previous UTC day, which overrides `since` and `until`. Stored
             records of that day that the service no longer returns are deleted. Landed pages are
-            applied load by load, leaving out the finished ones, and each gets its report.
+            applied load by load, leaving out the finished ones, and each gets its report. A
+            source's fetch that breaks off deletes nothing.
         run_time: The time whose previous day a page source is asked for; now by default.
         body_per_account: Keep one body measurement per account instead of one in all.
         batches: Apply only the loads with these numbers, even if they are finished.
@@ -61,11 +62,14 @@ def ingest_pages(
         pages = pages(PageQuery.previous_day(run_time) if daily_refresh else PageQuery(since, until))
     if batches is not None:
         pages = pages.where(F.col("batch_no").isin(list(batches)))
+    # A landed page says which day it answers for. A source answers for the day it was asked, whenever it does.
+    if daily_refresh and landed:
+        pages = pages.withColumn("asked_at", F.when(F.col("daily_refresh"), F.col("fetched_at")))
+        return _refresh(warehouse, pages, chosen, finished_loads(warehouse) if batches is None else {})
     if daily_refresh:
-        # A landed page says which day it answers for. A source answers for the day it was asked, whenever it does.
-        asked_at = F.when(F.col("daily_refresh"), F.col("fetched_at")) if landed else F.lit(run_time)
-        finished = finished_loads(warehouse) if landed and batches is None else {}
-        return _refresh(warehouse, pages.withColumn("asked_at", asked_at), chosen, finished)
+        whole = follow_cursors(pages).walks.where("outcome = 'complete'")
+        pages = lookup_join(pages, whole.select("fetch_id", F.lit(run_time).alias("asked_at")), ["fetch_id"])
+        return _refresh(warehouse, pages, chosen, {})
     if since is None and until is None:
         return load_routed(warehouse, routed_pages(pages, chosen), chosen, store=store_records)
     needed = list(dict.fromkeys([*chosen, CYCLES])) if RECOVERIES in chosen else chosen

@@ -132,3 +132,27 @@ def test_the_daily_fetch_and_the_backfill_are_commands_that_keep_the_catalog_cur
     assert command("backfill {warehouse} {landing} 2 1 --resources sleeps --catalog daily_") == 0
     assert command("publish {warehouse} --catalog again_") == 0
     assert [values(spark.table(f"{prefix}_wearable_raw.sleeps"), "id") for prefix in ("daily", "again")] == [["b"]] * 2
+
+
+def test_the_daily_update_runs_from_the_service_and_a_retry_makes_up_for_a_failed_account(
+    spark, command, warehouse, tmp_path, monkeypatch, capsys
+):
+    def update(batch_no: int, failing: int, options: str = "") -> int:
+        def get_page(account_id, resource, query, token):
+            if account_id == failing:
+                raise TimeoutError("no answer")
+            sleep = {"id": f"s{account_id}", "user_id": account_id, "start": f"{query.since:%F}T0{account_id}:00:00Z"}
+            return 200, json.dumps({"records": [sleep]})
+
+        monkeypatch.setitem(sys.modules, "service", SimpleNamespace(get_page=get_page))
+        service = f"{tmp_path}/accounts service:get_page {batch_no} --resources sleeps"
+        return command(f"fetch-update {{warehouse}} {service} --run-time 2025-09-12T01:00 {options}")
+
+    spark.range(1, 3).toDF("account_id").write.parquet(str(tmp_path / "accounts"))
+    assert update(1, failing=2) == 0
+    assert "TimeoutError: no answer" in capsys.readouterr().out
+    assert values(warehouse.read("marts.sleep_sessions"), "sleep_id") == ["s1"]
+    assert update(2, failing=1, options="--retry 1") == 0
+    assert values(warehouse.read("marts.sleep_sessions"), "sleep_id") == ["s1", "s2"]
+    logged = values(warehouse.read("meta.failed_fetches"), "batch_no", "account_id", "since")
+    assert logged == [(1, 2, at("2025-09-11"))]

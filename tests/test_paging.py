@@ -4,6 +4,7 @@ import json
 from datetime import timedelta
 
 from pulselake.plans.fetch import fetch_and_load
+from pulselake.plans.wearable import ingest_pages
 from pulselake.sources.paging import fetch_collections, live_source
 from tests.builders import at, frame, landed, page, values
 
@@ -116,6 +117,17 @@ def test_a_request_that_raises_or_answers_nonsense_stops_only_its_own_fetch(spar
     assert list(causes) == [2, 3, 4, 5, 6] and all(cause.startswith("request failed") for cause in causes.values())
 
 
+def test_a_refresh_from_a_source_that_breaks_off_deletes_nothing(spark, warehouse):
+    def sleeps(account_id: int, batch_no: int, ids: str, cursor: str | None = None) -> dict:
+        body = {"records": [{"id": id, "start": "2025-09-11T23:00:00Z"} for id in ids], "next_token": cursor}
+        return page(10 * batch_no + account_id, "sleeps", body, batch_no, account_id=account_id)
+
+    ingest_pages(warehouse, landed(spark, "api_pages", [sleeps(1, 1, "ab"), sleeps(2, 1, "cd")]), ["sleeps"])
+    answers = landed(spark, "api_pages", [sleeps(1, 2, "a"), sleeps(2, 2, "c", "lost")])
+    ingest_pages(warehouse, lambda _: answers, ["sleeps"], daily_refresh=True, run_time=at("2025-09-12"))
+    assert values(warehouse.read("wearable_raw.sleeps"), "id") == ["a", "c", "d"]
+
+
 def test_a_daily_fetch_replaces_yesterday_only_for_the_accounts_that_answered_in_full(spark, warehouse):
     def get_page(account_id, resource, query, token):
         days = {"kept": 11} if query.daily_refresh else {"older": 10, "kept": 11, "deleted": 11}
