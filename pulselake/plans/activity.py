@@ -89,7 +89,7 @@ class _Load:
         if not self._stored_marks.partitions():
             return self._stored_marks.read()
         loads = union_all(rows.select("arrival.batch_no") for rows in self._deliveries.values())
-        return self._stored_marks.read().where(F.col("batch_no") > loads.agg(F.min("batch_no")).first()[0])
+        return self._stored_marks.read().where(F.col("batch_no") > loads.agg(F.min("batch_no")).scalar())
 
     def _store_intervals(self, resource: Resource) -> None:
         """A stored row has already passed the stored marks, and a withdrawn version stays withdrawn."""
@@ -106,15 +106,19 @@ class _Load:
         on_marked_days = self._history.read(months).where(F.col("day").isin([F.lit(day).cast("date") for day in days]))
         sources = [on_marked_days, self._cycles, self._deliveries.get(RECOVERIES, on_marked_days)]
         keys = KeySet(union_all(rows.select("cycle_id") for rows in sources), RECOVERIES.key)
-        touched = self._warehouse.table(RECOVERIES.table).partitions_holding(keys)
-
-        history, marks = self._history.matching(keys).unionByName(self._cycles), self._marks
-        if self._stored_marks.partitions():
-            cycle_days = self._stored_marks.partitions_for(history.select("day").to(marks.schema))
-            marks = marks.unionByName(self._stored_marks.read(cycle_days))
+        history = self._history.matching(keys).unionByName(self._cycles)
+        search = partial(self._warehouse.table(RECOVERIES.table).partitions_holding, keys)
+        touched, marks = run_together(self._warehouse.spark, [search, partial(self._marks_on, history)])
         judged = judge_recoveries(self._last_versions(RECOVERIES, keys, touched), history, marks)
         self._settle(RECOVERIES, touched, judged)
 
+    def _marks_on(self, history: DataFrame) -> DataFrame:
+        """This load's marks, and the stored ones of the days on which some cycles have stood."""
+        if not self._stored_marks.partitions():
+            return self._marks
+        days = self._stored_marks.partitions_for(history.select("day").to(self._marks.schema))
+        return self._marks.unionByName(self._stored_marks.read(days))
+
     def _last_versions(self, resource: Resource, keys: KeySet, touched: set[str]) -> DataFrame:
         """Those of the keys and of the touched partitions. `set_aside` is the arrival of a key's withdrawn version."""
         withdrawn = self._warehouse.table(withdrawn_table(resource)).matching(keys)

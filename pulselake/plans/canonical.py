@@ -37,8 +37,8 @@ def dispatch(warehouse: Warehouse, feed: DataFrame, resources: Sequence[Resource
         batch = stage_batch(route(feed, resources), resources, scratch)
         # Observations have rules of their own: one without an id is still a canonical result.
         usable = F.isnull("reason") | (F.col("target") == OBSERVATIONS.name)
-        load_canonical(warehouse, {resource: share_of(batch.where(usable), resource) for resource in resources})
-        quarantine(warehouse, batch.where(~usable))
+        decoded = {resource: share_of(batch.where(usable), resource) for resource in resources}
+        load_canonical(warehouse, decoded, unusable=batch.where(~usable))
 
 
 def all_sightings(decoded: Mapping[Resource, DataFrame]) -> DataFrame:
@@ -46,33 +46,25 @@ def all_sightings(decoded: Mapping[Resource, DataFrame]) -> DataFrame:
     return union_all(sightings(resource.flatten(rows), resource.owner) for resource, rows in decoded.items())
 
 
-def load_canonical(warehouse: Warehouse, decoded: Mapping[Resource, DataFrame], facts: Sequence[Fact] = FACTS) -> None:
+def load_canonical(
+    warehouse: Warehouse,
+    decoded: Mapping[Resource, DataFrame],
+    facts: Sequence[Fact] = FACTS,
+    unusable: DataFrame | None = None,
+) -> None:
     """Register the users of the deliveries, then add the facts that are not stored yet.
 
     The identity table is written first, so that no stored fact ever lacks its user. Deliveries
-    without a key, user or start go to the quarantine.
+    without a key, user or start go to the quarantine, together with any `unusable` rows of a routed feed.
     """
-    register_users(warehouse, all_sightings(decoded))
-    identities = warehouse.table(IDENTITIES).read()
-    offers = {fact: fact.offers(decoded) for fact in facts if fact.draws_on(decoded)}
-    if not offers:
-        return
-
-    def store(fact: Fact) -> None:
-        table = warehouse.table(fact.table)
-        storable = offers[fact].where("reason IS NULL").drop("reason").withColumnRenamed("received_at", "created_at")
-        rows = attach_identity(unseen_rows(table, storable), identities)
-        if fact.several_per_delivery:
-            # Each payload is shuffled once, and meets its rows only after their own shuffles.
-            delivery = ["resource", "arrival"]
-            payloads = {r.name: decoded[r].select("arrival", "raw") for r in fact.contributors if r in decoded}
-            rows = rows.drop("raw").join(union_labelled(payloads, "resource").dropDuplicates(delivery), delivery)
-        table.append(rows.drop("resource"))
-
-    details = ["resource", "arrival", "received_at", "reason", "raw", "true AS is_record"]
-    rejects = {fact.table.name: rows.where("reason IS NOT NULL").selectExpr(*details) for fact, rows in offers.items()}
-    keep_rejects = partial(quarantine, warehouse, union_labelled(rejects, "target").distinct())
-    run_together(warehouse.spark, [*[partial(store, fact) for fact in offers], keep_rejects])
+    spark, facts = warehouse.spark, [fact for fact in facts if fact.draws_on(decoded)]
+    with Scratch(spark) as scratch:
+        staging = [partial(_staged_offers, fact, decoded, scratch) for fact in facts]
+        _, *offers = run_together(spark, [lambda: register_users(warehouse, all_sightings(decoded)), *staging])
+        writes = [partial(_store, warehouse, fact, rows, decoded) for fact, rows in zip(facts, offers)]
+        if rejects := [*map(_rejects, facts, offers), *([] if unusable is None else [unusable])]:
+            writes.append(lambda: quarantine(warehouse, union_all(rejects)))
+        run_together(spark, writes)
 
 
 def foreign_key_violations(warehouse: Warehouse, identities: DataFrame | None = None) -> DataFrame:
@@ -82,3 +74,28 @@ def foreign_key_violations(warehouse: Warehouse, identities: DataFrame | None =
     """
     identities = warehouse.table(IDENTITIES).read() if identities is None else identities
     return orphaned_facts({fact.name: warehouse.table(fact.table).read() for fact in FACTS}, identities)
+
+
+def _staged_offers(fact: Fact, decoded: Mapping[Resource, DataFrame], scratch: Scratch) -> DataFrame:
+    """A fact's offers, computed once. Storable ones that share a payload leave it behind."""
+    offers = fact.offers(decoded)
+    if fact.several_per_delivery:
+        offers = offers.withColumn("raw", F.when(F.isnotnull("reason"), F.col("raw")))
+    return scratch.keep(offers)
+
+
+def _store(warehouse: Warehouse, fact: Fact, offers: DataFrame, decoded: Mapping[Resource, DataFrame]) -> None:
+    table = warehouse.table(fact.table)
+    storable = offers.where("reason IS NULL").drop("reason").withColumnRenamed("received_at", "created_at")
+    rows = attach_identity(unseen_rows(table, storable), warehouse.table(IDENTITIES).read())
+    if fact.several_per_delivery:
+        # Each payload is shuffled once, and meets its rows only after their own shuffles.
+        delivery = ["resource", "arrival"]
+        payloads = {r.name: decoded[r].select("arrival", "raw") for r in fact.contributors if r in decoded}
+        rows = rows.drop("raw").join(union_labelled(payloads, "resource").dropDuplicates(delivery), delivery)
+    table.append(rows.drop("resource"))
+
+
+def _rejects(fact: Fact, offers: DataFrame) -> DataFrame:
+    rejected = offers.where("reason IS NOT NULL").select("resource", "arrival", "received_at", "reason", "raw")
+    return rejected.distinct().withColumns({"target": F.lit(fact.table.name), "is_record": F.lit(True)})

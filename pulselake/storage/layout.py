@@ -1,6 +1,7 @@
 """What a table declares about itself, and how that places its rows in partitions and files."""
 
 from dataclasses import dataclass
+from functools import cache
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -56,13 +57,10 @@ class TableSpec:
 
     def partition(self, rows: DataFrame, grain: Grain, buckets: int) -> Column:
         """The name of each row's partition, such as '2025-09-01', '2025-09' or 'undated-3'."""
-        undated = F.concat(F.lit(UNDATED), F.pmod(F.hash(F.concat_ws("", *self.key)), F.lit(buckets)))
         if self.day_of not in rows.columns:
-            return undated
-        day = F.col(self.day_of) if rows.schema[self.day_of].dataType == DateType() else utc_day(self.day_of)
-        # Days outside the four-digit years share the first or last partition, so that names sort like days.
-        day = F.when(day.isNotNull(), F.least(F.greatest(day, F.expr("DATE'0001-01-01'")), F.expr("DATE'9999-12-31'")))
-        return F.coalesce(day.cast("string").substr(1, _NAME_LENGTHS[grain]), undated)
+            return _bucket_name(self.key, buckets)
+        dated = _dated_name(self.day_of, rows.schema[self.day_of].dataType == DateType(), grain)
+        return F.coalesce(dated, _bucket_name(self.key, buckets))
 
     def buckets_for(self, undated_rows: int) -> int:
         """How many key buckets suit so many rows. It is a power of two, so a growing table is seldom dealt anew."""
@@ -85,3 +83,16 @@ class TableSpec:
             # Parquet leaves the filter out if a column has a dictionary, which for a key is as large as the column.
             f"parquet.enable.dictionary#{column}": "false",
         }
+
+
+@cache
+def _bucket_name(key: tuple[str, ...], buckets: int) -> Column:
+    return F.concat(F.lit(UNDATED), F.pmod(F.hash(F.concat_ws("", *key)), F.lit(buckets)))
+
+
+@cache
+def _dated_name(column: str, is_date: bool, grain: Grain) -> Column:
+    day = F.col(column) if is_date else utc_day(column)
+    # Days outside the four-digit years share the first or last partition, so that names sort like days.
+    day = F.when(day.isNotNull(), F.least(F.greatest(day, F.expr("DATE'0001-01-01'")), F.expr("DATE'9999-12-31'")))
+    return day.cast("string").substr(1, _NAME_LENGTHS[grain])

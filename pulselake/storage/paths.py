@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 # Options for readers and writers. On a mounted folder Hadoop keeps a checksum file beside each file, which doubles
 # the cost of a small one, and fails if the name has a colon. Parquet has checksums of its own.
 NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+# For a writer whose folder is only named to readers once it is complete, and so needs no marker of success either.
+ONLY_DATA_FILES = NO_CHECKSUM_FILES | {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 class SharedFolder:

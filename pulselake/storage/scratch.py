@@ -8,6 +8,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pulselake.storage.paths import ONLY_DATA_FILES
+
 _releases: ContextVar[ExitStack | None] = ContextVar("releases", default=None)
 
 
@@ -45,7 +47,7 @@ class Scratch:
     def keep(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute `rows` now, and return them as read back."""
         location = f"{self._folder}/{uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(location)
+        rows.write.options(**ONLY_DATA_FILES).partitionBy(*partition_by).parquet(location)
         return self._spark.read.schema(rows.schema).parquet(location)
 
     def __enter__(self) -> "Scratch":

@@ -24,7 +24,7 @@ from pulselake.operators.key_set import KeySet
 from pulselake.operators.lookup import among
 from pulselake.session import overriding
 from pulselake.storage.layout import UNDATED, Grain, TableSpec
-from pulselake.storage.paths import NO_CHECKSUM_FILES, SharedFolder
+from pulselake.storage.paths import ONLY_DATA_FILES, SharedFolder
 from pulselake.storage.scratch import scratch_folder
 
 # Spark's default timestamp encoding has no statistics, so time filters could skip nothing.
@@ -207,7 +207,7 @@ class Table:
         rows = rows.withColumn("_day", self.spec.partition(rows, state.grain, state.buckets))
         # Unlike a repartition, a rebalance splits a large day over many tasks.
         rows = (rows.hint("rebalance", "_day") if regroup else rows).sortWithinPartitions("_day", *self.spec.search_key)
-        name, options = f"write-{uuid4().hex[:16]}", NO_CHECKSUM_FILES | self.spec.parquet_options()
+        name, options = f"write-{uuid4().hex[:16]}", ONLY_DATA_FILES | self.spec.parquet_options()
         with overriding(rows.sparkSession, _WRITE_SETTINGS):
             rows.write.options(**options).partitionBy("_day").parquet(f"{self.location}/{name}")
         folders = [f"{name}/{part}" for part in self._root.names(f"{self._folder}/{name}") if part.startswith("_day=")]
