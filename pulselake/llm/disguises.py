@@ -1,7 +1,9 @@
 """The transducers that undo the usual disguises of addresses and numbers, in English, German, French and Spanish."""
 
+import html
 import re
 import unicodedata
+from urllib.parse import unquote
 
 from pulselake.llm.transducers import Cascade, CharacterTransducer, Rule, RuleTransducer
 
@@ -62,7 +64,7 @@ def plain_character(character: str) -> str:
 
 
 def _bracketed(inside: str) -> str:
-    return rf" {{0,3}}[(\[{{<] ?(?:{inside}) ?[)\]}}>] {{0,3}}"
+    return rf" {{0,3}}[(\[{{<*'] ?(?:{inside}) ?[)\]}}>*'] {{0,3}}"
 
 
 def _spelled(words: str) -> str:
@@ -73,11 +75,23 @@ def _spelled(words: str) -> str:
 _NAME = rf"(?:(?:{'|'.join(_REPEATS)})[ -])?(?:{'|'.join(_DIGITS)})(?![a-z])"
 _MARKED_DOT = _bracketed(rf"{_DOT}|\.") + f"|_{_DOT}_|-{_DOT}-"
 # 'Point' and a spaced full stop are common in prose, so they count only before a digit or the end of a domain.
-_ANY_DOT = rf"{_MARKED_DOT}| dot | (?:{_DOT}|\.) (?=[0-9]|{_COMMON_TOP_LEVEL_DOMAINS}\b)"
+_ANY_DOT = rf"{_MARKED_DOT}|\s{{1,3}}dot\s{{1,3}}| (?:{_DOT}|\.) (?=[0-9]|{_COMMON_TOP_LEVEL_DOMAINS}\b)"
 _BETWEEN_DIGITS = rf"(?:{_MARKED_DOT}| {_DOT} |[ ().,-]{{0,2}})"
-_LABEL = "[a-z0-9-]{1,63}+"
+_HOST = r"(?!www\b)(?:[a-z0-9-]{1,63}+\.){0,4}"
 
+# Character references of HTML, and the signs of an address as a URL spells them.
+ESCAPES = RuleTransducer(
+    [
+        Rule("&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|commat|period|plus|nbsp);", html.unescape),
+        Rule("%(?:40|2[bBeE])", unquote),
+    ]
+)
 HOMOGLYPHS = CharacterTransducer(plain_character)
+# O, I and l pass for digits only within a number: in a group that has a real digit, or in one of four.
+LETTERS_AS_DIGITS = RuleTransducer(
+    [Rule("o", "0"), Rule("[il]", "1")],
+    within="[0-9](?<![0-9a-z]{2})[0-9oil]*+(?![a-z])(?:[ ().-]{1,2}(?:[oil]*+[0-9][0-9oil]*+|[oil]{4})(?![a-z]))*+",
+)
 # One number word beside a number is prose. It takes a second one, or digits on both sides.
 SPELLED_DIGITS = RuleTransducer(
     [Rule(rf"(?<![a-z]){_NAME}(?:(?:,? |-)(?={_NAME}))?", _spelled), Rule("plus ", "+")],
@@ -88,12 +102,18 @@ SPELLED_DIGITS = RuleTransducer(
 SIGNS = RuleTransducer(
     [
         Rule(_bracketed(f"{_AT}|@") + f"|_{_AT}_| @ ", "@"),
-        Rule(rf"[ -]{_AT}[ -](?={_MAIL_HOSTS}\.|(?!www\b)(?:{_LABEL}\.){{0,4}}[a-z0-9-]{{1,63}}(?:{_ANY_DOT}))", "@"),
+        Rule(rf"(?:-|\s{{1,3}}){_AT}(?:-|\s{{1,3}})(?={_MAIL_HOSTS}\.|{_HOST}[a-z0-9-]{{1,63}}(?:{_ANY_DOT}))", "@"),
         Rule(_ANY_DOT, "."),
+        Rule(r"plus (?<![a-z]plus )(?=[0-9]{1,3}[ -][0-9(])", "+"),
     ]
 )
+# Before a plain domain, a space may follow the sign, and a bare 'at' counts after a name like 'ann.lee' or 'ann77'.
+LOOSE_SIGNS = RuleTransducer(
+    [Rule(" at |@ ", "@")],
+    within=rf"[._@0-9](?:(?<=[a-z][^@])[a-z0-9]{{0,64}}+ at |(?<=@) ){_HOST}{_COMMON_TOP_LEVEL_DOMAINS}\b(?!/)",
+)
 
 
 def undisguised(text: str) -> Cascade:
     """The text in lower case with plain characters, digits and signs, and the way back to its source."""
-    return Cascade(text, (HOMOGLYPHS, SPELLED_DIGITS, SIGNS))
+    return Cascade(text, (ESCAPES, HOMOGLYPHS, LETTERS_AS_DIGITS, SPELLED_DIGITS, SIGNS, LOOSE_SIGNS))

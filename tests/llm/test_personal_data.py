@@ -18,7 +18,7 @@ PATTERNS = {
     "card": r"[0-9]([ -]?[0-9])+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-FRAGMENTS = [*"aZ0059..@@+- ()_é\u200b７…", "255", "256", "4111 1111", "1.1", " at ", "(dot)", " two", "one"]
+FRAGMENTS = [*"aZ0059..@@+- ()_é\u200b７…", "255", "256", "4111 1111", "1.1", " at ", "(dot)", " two", "one", "%40", "l"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join)
 
 
@@ -61,6 +61,14 @@ def test_adjacent_and_failing_matches_are_not_tried_again(text):
         ("аnn＠ехаmрlе．org", "email", "ann@example.org"),
         ("an\u200bn@exam\xadple.org", "email", "ann@example.org"),
         ("oﬃce.josé@example.org", "email", "office.jose@example.org"),
+        ("&#97;nn&#x40;example&period;org", "email", "ann@example.org"),
+        ("ann%40example%2Eorg", "email", "ann@example.org"),
+        ("ann  at\nexample\tdot  org", "email", "ann@example.org"),
+        ("ann *at* example 'dot' org", "email", "ann@example.org"),
+        ("ann.lee at example.org", "email", "ann.lee@example.org"),
+        ("ann@ example.org", "email", "ann@example.org"),
+        ("4lll llll 1I11 l111", "card", "4111 1111 1111 1111"),
+        ("plus 1 2O2 555 O142", "phone", "+1 202 555 0142"),
         ("192[.]0[.]2[.]17", "ip", "192.0.2.17"),
         ("one nine two dot zero dot two dot seven", "ip", "192.0.2.7"),
         ("４１１１ １１１１ １１１１ １１１１", "card", "4111 1111 1111 1111"),
@@ -85,6 +93,8 @@ def test_a_disguised_identifier_is_traced_to_its_own_characters(written, kind, v
         "At this point we stop, and at that point you start.",
         "Buy 3 @ 4.50 each, in version 1.2.3 dot something.",
         "Order 411111111111111 one more time.",
+        "Order 411111111111111 I said, or 4111111111111 ill.",
+        "Since 2019 at example.org; see index.html at example.org/docs, for 10%40 off, plus 12 more.",
     ],
 )
 def test_prose_is_left_alone(text):
@@ -101,7 +111,7 @@ def test_every_character_is_traced_to_its_source_in_order(text):
     assert spans == sorted(spans) and all(0 <= start < end <= len(text) for start, end in spans)
 
 
-@pytest.mark.parametrize("unit", [*"a0 (\u200b", "1.", "a@", "+1", "one ", " at ", "a-", "-at", "one 1 "])
+@pytest.mark.parametrize("unit", [*"a0 (\u200b", "1.", "a@", "+1", "one ", " at ", "a-", "-at", "one 1 ", "1o"])
 def test_repetitive_texts_take_linear_time(unit):
     started = time.process_time()
     findings(unit * 100_000 + " a@b.org")
