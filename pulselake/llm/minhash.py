@@ -12,6 +12,7 @@ from functools import cached_property
 from itertools import count
 
 import numpy as np
+from numpy.typing import ArrayLike
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -118,7 +119,7 @@ class Similarity:
         """The threshold as numerator and denominator."""
         return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
 
-    def is_reached(self, size: int, other_size: int, differing: int) -> bool:
-        """Whether two sets of these sizes, which differ in so many shingles, are linked."""
+    def is_reached(self, size: ArrayLike, other_size: ArrayLike, differing: ArrayLike) -> bool | np.ndarray:
+        """Whether two sets of these sizes, which differ in so many shingles, are linked; for arrays, pair by pair."""
         part, whole = self.ratio
         return whole * (size + other_size - differing) >= part * (size + other_size + differing)

@@ -68,7 +68,7 @@ def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
         contents = scratch.keep(contents.join(crowded, "digest").select("node", "size", "halves", "text"))
 
         members = scratch.keep(bucket_members(crowded, private_shingles(contents, similarity), similarity))
-        links = verified_links(members, contents, similarity, scratch)
+        links = verified_links(members, contents, similarity, nodes.count(), scratch)
         ends = links.select(F.explode(F.array("one", "other")).alias("member"), F.col("other").alias("tie"))
         groups = connected_groups(ends, scratch).selectExpr("member AS node", "group")
         return Scratch(documents.sparkSession).keep(_named_components(nodes, groups, scratch))

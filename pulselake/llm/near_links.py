@@ -4,39 +4,56 @@ Stars settle the bulk of a group of any size with a few comparisons per node. Wh
 nodes that are not known to be connected, they are compared exactly, in blocks of bounded size.
 """
 
-from collections.abc import Iterator
+from itertools import count
+from math import inf
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.llm.minhash import Similarity, shingles
-from pulselake.llm.near_stars import anchored_stars, contracted_stars
+from pulselake.llm.near_stars import anchored_stars, contracted_stars, likeliest_neighbours
 from pulselake.operators.lookup import lookup_join
 from pulselake.storage.scratch import Scratch
 
 # A short text fills a block as if it had this many shingles, which bounds the texts that one task compares.
 _LEAST_WEIGHT = 100
+# Comparing this many pairs for each text of the corpus costs less than it did to sign the texts.
+_PAIRS_PER_TEXT = 32
+_CELLS_PER_MATRIX = 2**22
 
 
-def verified_links(members: DataFrame, contents: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+def verified_links(
+    members: DataFrame, contents: DataFrame, similarity: Similarity, texts: int, scratch: Scratch
+) -> DataFrame:
     """Links from node `one` to node `other` that connect the same nodes as all similar pairs of each bucket would.
 
-    `contents` has the `size`, `halves` and `text` of every `node` among the `members`.
+    `contents` has the `size`, `halves` and `text` of every `node` among the `members`. Stars are contracted
+    until the open pairs are in proportion to the corpus's number of `texts`, or a round no longer halves them.
     """
-    anchored = scratch.keep(anchored_stars(members, contents, similarity))
-    stars = contracted_stars(anchored, members, contents, similarity, scratch)
-    blocks = scratch.keep(_in_blocks(stars, similarity))
-    between = _links_between_stars(_open_block_pairs(members, blocks, scratch), blocks, contents, similarity)
+    stars = anchored = scratch.keep(anchored_stars(members, contents, similarity))
+    open_before = inf
+    for seed in count():
+        blocks = scratch.keep(_in_blocks(stars, similarity))
+        pairs = scratch.keep(_open_block_pairs(members, blocks, scratch))
+        still_open = pairs.selectExpr("zeroifnull(sum(one.nodes * other.nodes / if(one = other, 2, 1)))").first()[0]
+        if not _PAIRS_PER_TEXT * texts < still_open <= open_before / 2:
+            break
+        seekers = blocks.join(pairs.selectExpr("explode(array(one, other)) AS block").distinct(), "block")
+        neighbours = likeliest_neighbours(seekers, members, stars, contents, seed)
+        stars = scratch.keep(contracted_stars(stars, neighbours, contents, similarity, scratch))
+        open_before = still_open
+    between = _links_between_stars(pairs, blocks, contents, similarity)
     spokes = (anchored if stars is anchored else anchored.unionByName(stars)).where("node <> star")
     return scratch.keep(between.unionByName(spokes.selectExpr("node AS one", "star AS other")))
 
 
 def _in_blocks(stars: DataFrame, similarity: Similarity) -> DataFrame:
     """Deal the nodes of each anchor into blocks of bounded size, keeping those linked to it apart from the strays."""
-    weight = F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT)))
-    totals = stars.groupBy("anchor", "linked").agg(F.ceil(weight / similarity.shingles_per_block).alias("parts"))
-    block = F.struct("linked", "anchor", F.pmod(F.xxhash64("node"), "parts").alias("part"))
+    parts = F.ceil(F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT))) / similarity.shingles_per_block)
+    totals = stars.groupBy("anchor", "linked").agg(parts.alias("parts"), (F.count("*") / parts).alias("nodes"))
+    block = F.struct("linked", "anchor", F.pmod(F.xxhash64("node"), "parts").alias("part"), "nodes")
     return lookup_join(stars, totals, ["anchor", "linked"], "inner").select("node", "star", block.alias("block"))
 
 
@@ -60,33 +77,41 @@ def _links_between_stars(pairs: DataFrame, blocks: DataFrame, contents: DataFram
     """For each pair of blocks, enough verified links from star `one` to star `other` to connect what can be."""
 
     def compare(rows: pa.Table) -> pa.Table:
-        links = pa.array([*_spanning_links(rows, similarity)], pa.struct({"one": pa.int64(), "other": pa.int64()}))
-        return pa.Table.from_struct_array(links)
+        stars, firsts = np.unique(rows["star"].to_numpy(), return_index=True)
+        joined = _joined_stars(rows, similarity)[firsts]
+        return pa.table({"one": stars, "other": joined}).filter(stars != joined)
 
     sides = pairs.select("one", "other", F.posexplode(F.array_distinct(F.array("one", "other"))).alias("side", "block"))
     rows = sides.join(blocks.join(contents, "node"), "block").select("one", "other", "side", "star", "text")
     return rows.groupBy("one", "other").applyInArrow(compare, "one BIGINT, other BIGINT")
 
 
-def _spanning_links(rows: pa.Table, similarity: Similarity) -> Iterator[tuple[int, int]]:
-    """Compare the texts of two sides, or those of a single side with each other, until their stars are joined.
+def _joined_stars(rows: pa.Table, similarity: Similarity) -> np.ndarray:
+    """For each row, the least star that links between the two sides, or within a single one, connect its own to."""
+    sides, joined = rows["side"].to_numpy(), rows["star"].to_numpy().copy()
+    left, right = np.flatnonzero(sides == 0), np.flatnonzero(sides == sides.max())
+    sizes, common = _overlaps(rows["text"].to_pylist(), left, right, similarity.shingle_words)
+    linked = similarity.is_reached(sizes[left, None], sizes[right], sizes[left, None] + sizes[right] - 2 * common)
+    for index in np.flatnonzero(linked.any(axis=1)):
+        if len(met := np.unique(joined[np.append(right[linked[index]], left[index])])) > 1:
+            joined[np.isin(joined, met)] = met[0]
+    return joined
 
-    Each set is held as its difference from the first. Two sets differ exactly where their
-    differences do, and among near copies those are short.
+
+def _overlaps(texts: list[str], left: np.ndarray, right: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The size of each text's set, and of the intersection of each `left` one with each `right` one.
+
+    A text is a row of zeros and ones over the shingles that recur, so intersections are matrix products.
     """
-    sides, joined, reference = ([], []), {}, None
-    for side, star, text in zip(*[rows[name].to_pylist() for name in ("side", "star", "text")]):
-        found = shingles(text, similarity.shingle_words)
-        reference = reference or found
-        sides[side].append((star, len(found), found ^ reference))
-        joined[star] = {star}
-    for index, (star, size, changes) in enumerate(sides[0]):
-        for other, other_size, other_changes in sides[1] or sides[0][:index]:
-            if other in joined[star]:
-                continue
-            differing = len(changes) + len(other_changes) - 2 * len(changes & other_changes)
-            if similarity.is_reached(size, other_size, differing):
-                yield star, other
-                smaller, larger = sorted([joined[star], joined[other]], key=len)
-                larger |= smaller
-                joined.update(dict.fromkeys(smaller, larger))
+    numbers = {}
+    sets = [np.array([numbers.setdefault(found, len(numbers)) for found in shingles(text, width)]) for text in texts]
+    sizes, held = np.array([*map(len, sets)]), np.concatenate(sets)
+    recurs = np.bincount(held) > 1
+    holders, columns = np.repeat(np.arange(len(sets)), sizes)[recurs[held]], recurs.cumsum()[held[recurs[held]]] - 1
+    common, step = np.zeros((len(left), len(right)), np.int64), _CELLS_PER_MATRIX // len(texts)
+    for part in np.unique(columns // step):
+        inside = columns // step == part
+        matrix = np.zeros((len(texts), min(step, recurs.sum())), np.float32)
+        matrix[holders[inside], columns[inside] % step] = 1
+        common += (matrix[left] @ matrix[right].T).astype(np.int64)
+    return sizes, common

@@ -3,12 +3,9 @@
 A star is a set of nodes that verified links connect. Each node is first compared with one anchor, the most
 typical node of its buckets, which is enough for copies of one text. Pages of one template have no such centre:
 each resembles only a few others. Their buckets stay tangled with many stars, so their nodes try their likeliest
-neighbours too, and linked stars are contracted, round after round.
+neighbours too, and linked stars are contracted.
 """
 
-from itertools import count
-from math import inf
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +17,7 @@ from pulselake.operators.lookup import lookup_join
 from pulselake.operators.merge import top_per_key
 from pulselake.storage.scratch import Scratch
 
-# Neither number limits what is found: stars that the rounds leave apart are still compared in full.
-_STARS_IN_A_TANGLE = 32
+# This does not limit what is found: stars that the rounds leave apart are still compared in full.
 _NEIGHBOURS_PER_ROUND = 4
 
 
@@ -33,31 +29,17 @@ def anchored_stars(members: DataFrame, contents: DataFrame, similarity: Similari
 
 
 def contracted_stars(
-    stars: DataFrame, members: DataFrame, contents: DataFrame, similarity: Similarity, scratch: Scratch
+    stars: DataFrame, neighbours: DataFrame, contents: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> DataFrame:
-    """The same rows once neighbours have joined what they can. A round follows as long as the tangled stars halve."""
-    before = inf
-    for number in count():
-        seekers = scratch.keep(_in_tangles(members, stars))
-        if not 0 < (tangled := seekers.select("star").distinct().count()) <= before / 2:
-            return stars
-        pairs = _likeliest_neighbours(seekers, members, stars, contents, number)
-        links = scratch.keep(_verified(pairs, contents, similarity).where("linked").select("star", "other_star"))
-        ends = links.selectExpr("explode(array(star, other_star)) AS member", "other_star AS tie")
-        groups = connected_groups(ends, scratch).withColumnRenamed("member", "star")
-        renamed = ["coalesce(group, anchor) AS anchor", "coalesce(group, star) AS star"]
-        joined = lookup_join(stars, groups, ["star"])
-        stars = scratch.keep(joined.selectExpr("node", "size", "linked OR group IS NOT NULL AS linked", *renamed))
-        before = tangled
-
-
-def _in_tangles(members: DataFrame, stars: DataFrame) -> DataFrame:
-    placed = members.join(stars, "node").select("key", "node", "star")
-    tangles = placed.select("key", "star").distinct().groupBy("key").count().where(F.col("count") > _STARS_IN_A_TANGLE)
-    return lookup_join(placed, tangles, ["key"], "semi").select("node", "star").distinct()
+    """The same rows once the stars of all `neighbours` that prove to be linked have become one."""
+    links = scratch.keep(_verified(neighbours, contents, similarity).where("linked").select("star", "other_star"))
+    ends = links.selectExpr("explode(array(star, other_star)) AS member", "other_star AS tie")
+    joined = lookup_join(stars, connected_groups(ends, scratch).withColumnRenamed("member", "star"), ["star"])
+    renamed = ["coalesce(group, anchor) AS anchor", "coalesce(group, star) AS star"]
+    return joined.selectExpr("node", "size", "linked OR group IS NOT NULL AS linked", *renamed)
 
 
-def _likeliest_neighbours(
+def likeliest_neighbours(
     seekers: DataFrame, members: DataFrame, stars: DataFrame, contents: DataFrame, seed: int
 ) -> DataFrame:
     """Each bucket offers one member at random, and a node takes those of other stars with most half keys in common."""

@@ -86,6 +86,16 @@ def test_groups_chains_and_borderline_pairs_agree_with_brute_force(spark, percen
     assert values(found, "doc_id", "n_shingles", "component_id") == brute_force(texts, percent)
 
 
+@pytest.mark.parametrize("cells", [20, 2**22])
+def test_matrix_products_count_the_shingles_that_sets_have_in_common(monkeypatch, cells):
+    monkeypatch.setattr(near_links, "_CELLS_PER_MATRIX", cells)
+    texts = [numbered_words("w", start, stop) for start, stop in [(0, 30), (10, 50), (90, 92), (0, 30), (20, 70)]]
+    sets = [shingles(text, 5) for text in texts]
+    sizes, common = near_links._overlaps(texts, np.arange(3), np.arange(3, 5), 5)
+    assert sizes.tolist() == [*map(len, sets)]
+    assert common.tolist() == [[len(one & other) for other in sets[3:]] for one in sets[:3]]
+
+
 def test_a_large_group_and_its_lookalikes_need_no_pairwise_comparison(spark, monkeypatch):
     compare, block_pairs = near_links._links_between_stars, []
 
