@@ -5,7 +5,7 @@ nodes that are not known to be connected, they are compared exactly, in blocks o
 """
 
 from itertools import count
-from math import inf
+from math import inf, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ _LEAST_WEIGHT = 100
 # Comparing this many pairs for each text of the corpus costs less than it did to sign the texts.
 _PAIRS_PER_TEXT = 32
 _CELLS_PER_MATRIX = 2**22
+_TILES_PER_TASK, _SMALLEST_TILE = 2, 16
 
 
 def verified_links(
@@ -44,7 +45,8 @@ def verified_links(
         neighbours = likeliest_neighbours(seekers, members, stars, contents, seed)
         stars = scratch.keep(contracted_stars(stars, neighbours, contents, similarity, scratch))
         open_before = still_open
-    between = _links_between_stars(pairs, blocks, contents, similarity)
+    tiles = _TILES_PER_TASK * int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    between = _links_between_stars(pairs, blocks, contents, similarity, max(sqrt(still_open / tiles), _SMALLEST_TILE))
     spokes = (anchored if stars is anchored else anchored.unionByName(stars)).where("node <> star")
     return scratch.keep(between.unionByName(spokes.selectExpr("node AS one", "star AS other")))
 
@@ -73,17 +75,27 @@ def _open_block_pairs(members: DataFrame, blocks: DataFrame, scratch: Scratch) -
     )
 
 
-def _links_between_stars(pairs: DataFrame, blocks: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each pair of blocks, enough verified links from star `one` to star `other` to connect what can be."""
+def _links_between_stars(
+    pairs: DataFrame, blocks: DataFrame, contents: DataFrame, similarity: Similarity, tile: float
+) -> DataFrame:
+    """For each pair of blocks, enough verified links from star `one` to star `other` to connect what can be.
+
+    A pair is cut into tiles of about `tile` texts a side, so that even a single large one occupies all tasks.
+    """
 
     def compare(rows: pa.Table) -> pa.Table:
         stars, firsts = np.unique(rows["star"].to_numpy(), return_index=True)
         joined = _joined_stars(rows, similarity)[firsts]
         return pa.table({"one": stars, "other": joined}).filter(stars != joined)
 
-    sides = pairs.select("one", "other", F.posexplode(F.array_distinct(F.array("one", "other"))).alias("side", "block"))
-    rows = sides.join(blocks.join(contents, "node"), "block").select("one", "other", "side", "star", "text")
-    return rows.groupBy("one", "other").applyInArrow(compare, "one BIGINT, other BIGINT")
+    sides = pairs.select("one", "other", F.posexplode(F.array("one", "other")).alias("side", "block"))
+    rows, place = sides.join(blocks.join(contents, "node"), "block"), ["one", "other", "one_cut", "other_cut"]
+    for side, name in enumerate(("one", "other")):
+        cuts = F.ceil(F.col(name)["nodes"] / tile)
+        own = F.when(F.col("side") == side, F.array(F.pmod(F.hash("node"), cuts)))
+        rows = rows.withColumn(f"{name}_cut", F.explode(own.otherwise(F.sequence(F.lit(0), cuts - 1))))
+    rows = rows.where("one <> other OR one_cut < other_cut OR one_cut = other_cut AND side = 0")
+    return rows.select(*place, "side", "star", "text").groupBy(*place).applyInArrow(compare, "one BIGINT, other BIGINT")
 
 
 def _joined_stars(rows: pa.Table, similarity: Similarity) -> np.ndarray:
