@@ -41,8 +41,12 @@ class Sample:
         texts, labels = [row.text for row in self.rows], [row.toxic for row in self.rows]
         return TextCnn(settings).fit(texts, labels, self.prior_odds)
 
-    def cross_scores(self, settings: CnnSettings = CnnSettings(), folds: int = 3) -> pa.Table:
-        """Per `digest`, the `cross_score` from a classifier that saw neither the text nor a copy of it."""
+    def cross_scores(self, settings: CnnSettings = CnnSettings(), folds: int = 2) -> pa.Table:
+        """Per `digest`, the `cross_score` from a classifier that saw neither the text nor a copy of it.
+
+        Each of those makes as many passes over its rows as the classifier of the whole sample does.
+        """
+        settings = replace(settings, steps=settings.steps * (folds - 1) // folds)
 
         def scores_in(fold: int) -> list[dict]:
             model = replace(self, rows=[row for row in self.rows if row.digest % folds != fold]).fit(settings)
