@@ -14,6 +14,7 @@ from pulselake.operators.frames import union_labelled
 from pulselake.operators.incremental import MarkPolicy
 from pulselake.plans.check_counts import added_up, update_check_counts
 from pulselake.session import run_together
+from pulselake.storage.scratch import Scratch
 from pulselake.storage.warehouse import Warehouse
 
 
@@ -70,16 +71,24 @@ def update_mart(
         staged.createOrReplaceTempView(mart.view_name)
         return rows_of(staged)
 
+    def stored_raw(days: Sequence[str]) -> DataFrame:
+        undated = source.partitions().difference(source.days()) if mart.undated_at_run_time else ()
+        return source.read([*days, *undated])
+
     if rebuild or not table.exists():
         table.replace(all_rows())
     elif policy.per is not None:
-        table.merge(policy.new_rows(all_rows(), table.read(), mart.time_column))
+        beyond_marks = partial(policy.new_rows, stored=table.read(), time_column=mart.time_column)
+        if raw is None:
+            # Two narrow columns tell which days hold new rows, so no other day's payloads are read or shuffled.
+            due = table.partitions_for(beyond_marks(all_rows()))
+            raw = stored_raw([day for day in source.days() if any(day[: len(new)] == new[: len(day)] for new in due)])
+        with Scratch(warehouse.spark) as scratch:
+            table.merge(scratch.keep(beyond_marks(rows_of(mart.stage(raw)))))
     else:
         # One mark is in the mart's last day, and what lies beyond it is in the raw days from there on.
         mark = policy.shared_mark(table.read(table.days()[-1:]), mart.time_column)
-        if raw is None:
-            undated = source.partitions().difference(source.days()) if mart.undated_at_run_time else ()
-            raw = source.read([*source.days(since=mark), *undated])
+        raw = stored_raw(source.days(since=mark)) if raw is None else raw
         table.merge(rows_of(mart.stage(raw), for_time_filter=True).where(F.col(mart.time_column) > F.lit(mark)))
 
 

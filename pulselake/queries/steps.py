@@ -17,7 +17,7 @@ from pulselake.plans.marts import update_mart
 from pulselake.plans.wearable import records_in_window, routed_pages
 from pulselake.queries import RUN_TIME, SINCE, UNTIL
 from pulselake.queries.labs import report_result_lines
-from pulselake.queries.shared import mart_rows, resolved_identities, typed_columns, warehouse_with_known_users
+from pulselake.queries.shared import mart_rows, resolved_identities, typed_columns
 from pulselake.sources import reports
 from pulselake.sources.fhir import OBSERVATIONS, PATIENTS
 from pulselake.sources.landing import Landing

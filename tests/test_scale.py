@@ -19,6 +19,7 @@ from pulselake.plans.wearable import ingest_pages
 from pulselake.queries import RUN_TIME, SINCE, UNTIL, analytics, canonical, labs, steps
 from pulselake.sources.landing import Landing
 from pulselake.sources.wearable import RECOVERIES, SLEEPS
+from pulselake.storage.scratch import Scratch
 from pulselake.storage.warehouse import Table
 from tests.builders import at, deliveries, delivery, final_plan, values
 
@@ -111,6 +112,20 @@ def test_a_mart_update_reads_only_the_days_from_its_mark(spark, warehouse, monke
     assert values(merged[0], "sleep_id") == ["6"]
 
 
+def test_an_update_behind_each_users_mark_reads_whole_rows_only_on_days_with_news(spark, warehouse, monkeypatch):
+    def load(owners: dict[int, int]) -> None:
+        rows = [delivery(n, id=str(n), user_id=user, start_time=at(f"2025-09-0{n}")) for n, user in owners.items()]
+        upsert_latest(warehouse.table(SLEEPS.table), deliveries(spark, SLEEPS, rows))
+        update_mart(warehouse, SLEEP_SESSIONS, policy=MarkPolicy(per="user_id"))
+
+    load({1: 1, 2: 2, 5: 2})
+    keep, read = Scratch.keep, []
+    monkeypatch.setattr(Scratch, "keep", lambda scratch, rows: read.extend(rows.inputFiles()) or keep(scratch, rows))
+    load({3: 1, 4: 2, 6: 2})
+    assert sorted(file.split("/")[-2][-2:] for file in read if "wearable_raw" in file) == ["03", "06"]
+    assert values(warehouse.table(SLEEP_SESSIONS.table).read(), "sleep_id") == ["1", "2", "3", "5", "6"]
+
+
 def test_an_upsert_joins_only_to_find_its_days(spark, warehouse, monkeypatch):
     rows = [delivery(day, id=str(day), start_time=at(f"2025-09-0{day}")) for day in range(1, 6)]
     upsert_latest(warehouse.table(SLEEPS.table), deliveries(spark, SLEEPS, rows))
