@@ -90,3 +90,14 @@ def test_parsing_some_reports_again_replaces_only_theirs_after_buckets_have_mult
 
     documents.parse_queue(warehouse, at("2025-09-02"), first_line)
     assert values(table.read(), "id", "raw") == expected
+
+
+def test_a_large_batch_of_reports_is_not_broadcast(warehouse, watch_writes, monkeypatch):
+    ingest_reports(warehouse, range(15))
+    monkeypatch.setattr(documents, "_MOST_BROADCAST", 10, raising=False)
+    writes = watch_writes()
+    ingest_reports(warehouse, range(30))
+    assert sum(write.broadcast_rows for write in writes) == 0
+    states = documents.stored_documents(warehouse).select("attempts", "observations")
+    assert movement(states).broadcast_rows == 0
+    assert values(states) == [(1, LINES)] * 30
