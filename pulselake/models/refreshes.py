@@ -57,7 +57,8 @@ def judge_intervals(versions: DataFrame, resource: Resource, marks: DataFrame) -
 
 def judge_recoveries(versions: DataFrame, history: DataFrame, marks: DataFrame) -> DataFrame:
     """Add `withdrawn`: whether a later load has a mark on the account and on the day where it found the cycle."""
-    placed = versions.selectExpr("cycle_id", "account_id", "arrival.batch_no").join(_stays(history, marks), "cycle_id")
+    stays = _stays(history, marks).hint("merge")
+    placed = versions.selectExpr("cycle_id", "account_id", "arrival.batch_no").join(stays, "cycle_id")
     hit = "exists(marking_loads, load -> load > greatest(batch_no, came) AND (went IS NULL OR load <= went))"
     hits = _with_marking_loads(placed, RECOVERIES, marks).where(hit).selectExpr("cycle_id", "true AS withdrawn")
     return versions.join(hits.distinct(), "cycle_id", "left").fillna(False, ["withdrawn"])

@@ -81,7 +81,8 @@ class _Load:
         upsert_latest(self._warehouse.table(resource.table), self._deliveries[resource])
 
     def _extend_history(self) -> None:
-        self._history.append(self._cycles.join(self._history.matching(self._cycles), ["cycle_id", "arrival"], "anti"))
+        known = self._history.matching(self._cycles).hint("merge")
+        self._history.append(self._cycles.join(known, ["cycle_id", "arrival"], "anti"))
 
     @cached_property
     def _later_marks(self) -> DataFrame:

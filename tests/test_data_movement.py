@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from pulselake.operators.key_set import KeySet
 from pulselake.plans import documents
 from pulselake.sources.documents import landed_uploads, text_layer
 from pulselake.sources.fhir import OBSERVATIONS
@@ -101,3 +102,9 @@ def test_a_large_batch_of_reports_is_not_broadcast(warehouse, watch_writes, monk
     states = documents.stored_documents(warehouse).select("attempts", "observations")
     assert movement(states).broadcast_rows == 0
     assert values(states) == [(1, LINES)] * 30
+
+
+def test_a_search_for_many_keys_broadcasts_one_word_for_four_of_them(spark):
+    found = movement(KeySet(spark.range(0, 800_000, 2), ["id"]).pick(spark.range(1000)))
+    assert found.rows == 500
+    assert found.broadcast_rows <= 400_000 / 4
