@@ -6,14 +6,20 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from pulselake.models.marts import SLEEP_SESSIONS
+from pulselake.operators.incremental import MarkPolicy
 from pulselake.operators.key_set import KeySet
+from pulselake.operators.merge import upsert_latest
 from pulselake.plans import documents
+from pulselake.plans.marts import update_mart
 from pulselake.sources.documents import landed_uploads, text_layer
 from pulselake.sources.fhir import OBSERVATIONS
+from pulselake.sources.wearable import SLEEPS
 from pulselake.storage.layout import TableSpec
 from tests.builders import at, lab_file, landed, values
 
 LINES = 20
+PAYLOAD_BYTES = 2048
 
 
 class Movement(NamedTuple):
@@ -108,3 +114,26 @@ def test_a_search_for_many_keys_broadcasts_one_word_for_four_of_them(spark):
     found = movement(KeySet(spark.range(0, 800_000, 2), ["id"]).pick(spark.range(1000)))
     assert found.rows == 500
     assert found.broadcast_rows <= 400_000 / 4
+
+
+def sleeps(numbers: DataFrame, batch_no: int) -> DataFrame:
+    """Deliveries of ten users' sleeps, which start ten seconds apart."""
+    return numbers.selectExpr(
+        "string(id) AS id",
+        "id % 10 AS user_id",
+        "timestamp_seconds(10 * id) AS start",
+        f"repeat(md5(string(id)), {PAYLOAD_BYTES // 32}) AS raw",
+        f"struct({batch_no} AS batch_no, id AS seq, 0 AS position) AS arrival",
+        f"timestamp_seconds({batch_no}) AS received_at",
+    )
+
+
+def test_marks_per_user_shuffle_only_the_payloads_of_new_rows(spark, warehouse, configure, watch_writes):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    raw = warehouse.table(SLEEPS.table)
+    upsert_latest(raw, sleeps(spark.range(8700), 1))
+    update_mart(warehouse, SLEEP_SESSIONS, raw=raw.read().where("arrival.seq BETWEEN 5 AND 8649"))
+    writes = watch_writes()
+    update_mart(warehouse, SLEEP_SESSIONS, policy=MarkPolicy(per="user_id"), raw=raw.read())
+    assert sum(write.shuffled_bytes for write in writes) < 8700 * PAYLOAD_BYTES / 10
+    assert values(warehouse.table(SLEEP_SESSIONS.table).read(), "int(sleep_id)") == list(range(5, 8700))
