@@ -137,3 +137,31 @@ def test_marks_per_user_shuffle_only_the_payloads_of_new_rows(spark, warehouse,
     update_mart(warehouse, SLEEP_SESSIONS, policy=MarkPolicy(per="user_id"), raw=raw.read())
     assert sum(write.shuffled_bytes for write in writes) < 8700 * PAYLOAD_BYTES / 10
     assert values(warehouse.table(SLEEP_SESSIONS.table).read(), "int(sleep_id)") == list(range(5, 8700))
+
+
+@pytest.fixture
+def all_large(configure, monkeypatch):
+    """Treat every partition as large, and every batch as too large to broadcast."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("pulselake.storage.warehouse._SMALL_BYTES", 1, raising=False)
+
+
+@pytest.mark.parametrize("step", [1000, 8], ids=["listed", "sieved"])
+def test_an_upsert_copies_the_other_rows_of_its_days_without_a_shuffle(spark, warehouse, all_large, watch_writes, step):
+    table = warehouse.table(SLEEPS.table)
+    upsert_latest(table, sleeps(spark.range(20_000), 1))
+    writes = watch_writes()
+    upsert_latest(table, sleeps(spark.range(0, 20_000, step), 2).withColumn("start", F.lit(at("2025-09-01"))))
+    assert writes[0].shuffled_bytes < 20_000 * PAYLOAD_BYTES * 0.6
+    stored = values(table.read(), "int(id)", "arrival.batch_no", "first_arrival.batch_no")
+    assert stored == [(n, 1 if n % step else 2, 1) for n in range(20_000)]
+    assert table.read(["2025-09-01"]).count() == 20_000 // step
+
+
+def test_a_day_that_is_scattered_over_small_files_is_regrouped(spark, warehouse, monkeypatch):
+    table = warehouse.table(SLEEPS.table)
+    table.rewrite((), table.read(()), sleeps(spark.range(120, numPartitions=12), 1).drop("received_at"))
+    assert len(table.read().inputFiles()) == 12
+    monkeypatch.setattr("pulselake.storage.paths.SharedFolder.size", lambda folder, name: 10_000_000)
+    upsert_latest(table, sleeps(spark.range(1), 2))
+    assert (len(table.read().inputFiles()), table.read().count()) == (1, 120)
