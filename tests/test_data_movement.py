@@ -165,3 +165,18 @@ def test_a_day_that_is_scattered_over_small_files_is_regrouped(spark, warehouse,
     monkeypatch.setattr("pulselake.storage.paths.SharedFolder.size", lambda folder, name: 10_000_000)
     upsert_latest(table, sleeps(spark.range(1), 2))
     assert (len(table.read().inputFiles()), table.read().count()) == (1, 120)
+
+
+@pytest.mark.parametrize("step", [10, 8], ids=["listed", "sieved"])
+def test_a_merge_copies_the_other_rows_of_its_days_without_a_shuffle(spark, warehouse, all_large, watch_writes, step):
+    def mart_rows(numbers: DataFrame, batch_no: int) -> DataFrame:
+        columns = ["nullif(id, '0') AS sleep_id", "start AS start_time", "raw", "arrival.batch_no"]
+        return sleeps(numbers, batch_no).selectExpr(*columns)
+
+    table = warehouse.table(SLEEP_SESSIONS.table)
+    table.merge(mart_rows(spark.range(20_000), 1))
+    writes = watch_writes()
+    table.merge(mart_rows(spark.range(0, 20_000, step), 2))
+    assert writes[0].shuffled_bytes < 20_000 * PAYLOAD_BYTES / 3
+    keyed = [(n, 1 if n % step else 2) for n in range(1, 20_000)]
+    assert values(table.read(), "int(sleep_id)", "batch_no") == [(None, 1), (None, 2), *keyed]
