@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from pulselake.models.marts import SLEEP_SESSIONS
+from pulselake.models.marts import LAB_RESULTS, SLEEP_SESSIONS
 from pulselake.operators.incremental import MarkPolicy
 from pulselake.operators.key_set import KeySet
 from pulselake.operators.merge import upsert_latest
@@ -180,3 +180,10 @@ def test_a_merge_copies_the_other_rows_of_its_days_without_a_shuffle(spark, ware
     assert writes[0].shuffled_bytes < 20_000 * PAYLOAD_BYTES / 3
     keyed = [(n, 1 if n % step else 2) for n in range(1, 20_000)]
     assert values(table.read(), "int(sleep_id)", "batch_no") == [(None, 1), (None, 2), *keyed]
+
+
+def test_a_mart_of_undated_rows_is_built_in_one_write(warehouse, small_buckets, watch_writes):
+    ingest_reports(warehouse, range(20))
+    writes = watch_writes("marts/lab_results")
+    update_mart(warehouse, LAB_RESULTS)
+    assert [write.rows for write in writes] == [20 * LINES]
