@@ -97,8 +97,11 @@ class _Load:
         table, keys = self._warehouse.table(resource.table), KeySet(self._deliveries[resource], resource.key)
         touched = table.partitions_holding(keys) | self._marked_days
         marks = self._marks.unionByName(self._later_marks)
-        judged = judge_intervals(self._last_versions(resource, keys, touched), resource, marks)
-        self._settle(resource, touched, judged.withColumn("withdrawn", F.expr("withdrawn OR set_aside <=> arrival")))
+        stored, *unchanged = table.read_split(touched - self._marked_days, keys)
+        versions = self._last_versions(resource, keys, stored.unionByName(table.read(self._marked_days)))
+        judged = judge_intervals(versions, resource, marks)
+        judged = judged.withColumn("withdrawn", F.expr("withdrawn OR set_aside <=> arrival"))
+        self._settle(resource, touched, judged, *unchanged)
 
     def _store_recoveries(self) -> None:
         """A recovery is judged anew if it or its cycle is delivered, or that cycle ever stood on a marked day."""
@@ -108,10 +111,12 @@ class _Load:
         sources = [on_marked_days, self._cycles, self._deliveries.get(RECOVERIES, on_marked_days)]
         keys = KeySet(union_all(rows.select("cycle_id") for rows in sources), RECOVERIES.key)
         history = self._history.matching(keys).unionByName(self._cycles)
-        search = partial(self._warehouse.table(RECOVERIES.table).partitions_holding, keys)
+        table = self._warehouse.table(RECOVERIES.table)
+        search = partial(table.partitions_holding, keys)
         touched, marks = run_together(self._warehouse.spark, [search, partial(self._marks_on, history)])
-        judged = judge_recoveries(self._last_versions(RECOVERIES, keys, touched), history, marks)
-        self._settle(RECOVERIES, touched, judged)
+        stored, *unchanged = table.read_split(touched, keys)
+        judged = judge_recoveries(self._last_versions(RECOVERIES, keys, stored), history, marks)
+        self._settle(RECOVERIES, touched, judged, *unchanged)
 
     def _marks_on(self, history: DataFrame) -> DataFrame:
         """This load's marks, and the stored ones of the days on which some cycles have stood."""
@@ -120,24 +125,21 @@ class _Load:
         days = self._stored_marks.partitions_for(history.select("day").to(self._marks.schema))
         return self._marks.unionByName(self._stored_marks.read(days))
 
-    def _last_versions(self, resource: Resource, keys: KeySet, touched: set[str]) -> DataFrame:
-        """Those of the keys and of the touched partitions. `set_aside` is the arrival of a key's withdrawn version."""
+    def _last_versions(self, resource: Resource, keys: KeySet, stored: DataFrame) -> DataFrame:
+        """Those of the keys and of some stored rows. `set_aside` is the arrival of a key's withdrawn version."""
         withdrawn = self._warehouse.table(withdrawn_table(resource)).matching(keys)
-        versions = [
-            self._warehouse.table(resource.table).read(touched),
-            withdrawn.withColumn("set_aside", F.col("arrival")),
-        ]
+        versions = [stored, withdrawn.withColumn("set_aside", F.col("arrival"))]
         if resource in self._deliveries:
             versions.append(as_versions(self._deliveries[resource]))
         return fold_versions(union_all(versions), resource.key, {"set_aside": F.max("set_aside")})
 
-    def _settle(self, resource: Resource, touched: set[str], judged: DataFrame) -> None:
+    def _settle(self, resource: Resource, touched: set[str], judged: DataFrame, *unchanged: DataFrame) -> None:
         """A version enters its new table before it leaves its old one, so no stop can lose it."""
         table, aside = self._warehouse.table(resource.table), self._warehouse.table(withdrawn_table(resource))
         judged, returning = self._scratch.keep(judged), "NOT withdrawn AND set_aside IS NOT NULL"
         any_leaving, any_returning = judged.selectExpr("any(withdrawn)", f"any({returning})").first()
         if any_leaving:
             aside.merge(judged.where("withdrawn").drop("withdrawn", "set_aside"))
-        table.rewrite(touched, judged.where("NOT withdrawn").drop("withdrawn", "set_aside"))
+        table.rewrite(touched, judged.where("NOT withdrawn").drop("withdrawn", "set_aside"), *unchanged)
         if any_returning:
             aside.delete(judged.where(returning))

@@ -12,11 +12,12 @@ from pulselake.operators.key_set import KeySet
 from pulselake.operators.merge import upsert_latest
 from pulselake.plans import documents
 from pulselake.plans.marts import update_mart
+from pulselake.plans.wearable import ingest_pages
 from pulselake.sources.documents import landed_uploads, text_layer
 from pulselake.sources.fhir import OBSERVATIONS
-from pulselake.sources.wearable import SLEEPS
+from pulselake.sources.wearable import CYCLES, RECOVERIES, SLEEPS
 from pulselake.storage.layout import TableSpec
-from tests.builders import at, lab_file, landed, values
+from tests.builders import at, lab_file, landed, page, values
 
 LINES = 20
 PAYLOAD_BYTES = 2048
@@ -187,3 +188,23 @@ def test_a_mart_of_undated_rows_is_built_in_one_write(warehouse, small_buckets,
     writes = watch_writes("marts/lab_results")
     update_mart(warehouse, LAB_RESULTS)
     assert [write.rows for write in writes] == [20 * LINES]
+
+
+def test_a_refresh_judges_only_its_own_keys_and_its_marked_day(spark, warehouse, all_large, watch_writes):
+    def pages(batch_no: int, numbers: range) -> DataFrame:
+        times = {n: f"2025-09-{5 if n else 11:02d}T01:00:00Z" for n in numbers}
+        common = {"user_id": 1, "note": "x" * PAYLOAD_BYTES}
+        bodies = {
+            "cycles": [{"id": n, "start": time, **common} for n, time in times.items()],
+            "recoveries": [{"cycle_id": n, "created_at": time, **common} for n, time in times.items()],
+        }
+        rows = [page(batch_no, name, body, batch_no, daily_refresh=batch_no > 1) for name, body in bodies.items()]
+        return landed(spark, "api_pages", rows)
+
+    ingest_pages(warehouse, pages(1, range(500)), ["cycles", "recoveries"], daily_refresh=True)
+    writes = watch_writes()
+    ingest_pages(warehouse, pages(2, range(1, 2)), ["cycles", "recoveries"], daily_refresh=True)
+    assert sum(write.shuffled_bytes for write in writes) < 500 * PAYLOAD_BYTES / 10
+    for resource in (CYCLES, RECOVERIES):
+        stored = values(warehouse.table(resource.table).read(), *resource.key, "arrival.batch_no")
+        assert stored == [(1, 2), *[(n, 1) for n in range(2, 500)]]
