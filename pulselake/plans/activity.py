@@ -7,7 +7,7 @@ deleted only because that load was missing. A load that stopped between any two
 """
 
 from collections.abc import Mapping
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,11 +35,17 @@ REFRESH_STATE: tuple[TableSpec, ...] = (REFRESH_MARKS, CYCLE_HISTORY, *map(withd
 
 
 def store_records(
-    warehouse: Warehouse, deliveries: Mapping[Resource, DataFrame], marks: DataFrame | None = None
+    warehouse: Warehouse,
+    deliveries: Mapping[Resource, DataFrame],
+    marks: DataFrame | None = None,
+    batch_no: int | None = None,
 ) -> None:
-    """Upsert each resource's flattened deliveries, and withdraw what these `marks` or the stored ones cover."""
+    """Upsert each resource's flattened deliveries, and withdraw what these `marks` or the stored ones cover.
+
+    A caller whose deliveries are one whole load saves reading them several times by giving its `batch_no`.
+    """
     with Scratch(warehouse.spark) as scratch:
-        _Load(warehouse, deliveries, marks, scratch).apply()
+        _Load(warehouse, deliveries, marks, batch_no, scratch).apply()
 
 
 def withdrawn_records(warehouse: Warehouse, resource: Resource) -> DataFrame:
@@ -57,9 +63,14 @@ class _Load:
     """One load's writes. Each plan takes the load's own marks and cycles from the load, so all can run at once."""
 
     def __init__(
-        self, warehouse: Warehouse, deliveries: Mapping[Resource, DataFrame], marks: DataFrame | None, scratch: Scratch
+        self,
+        warehouse: Warehouse,
+        deliveries: Mapping[Resource, DataFrame],
+        marks: DataFrame | None,
+        batch_no: int | None,
+        scratch: Scratch,
     ):
-        self._warehouse, self._deliveries, self._scratch = warehouse, deliveries, scratch
+        self._warehouse, self._deliveries, self._batch_no, self._scratch = warehouse, deliveries, batch_no, scratch
         self._stored_marks, self._history = warehouse.table(REFRESH_MARKS), warehouse.table(CYCLE_HISTORY)
         self._marks = self._stored_marks.read(()) if marks is None else scratch.keep(marks)
         self._marked_days = set() if marks is None else self._stored_marks.partitions_for(self._marks)
@@ -68,7 +79,9 @@ class _Load:
     def apply(self) -> None:
         writes = {resource: partial(self._upsert, resource) for resource in self._deliveries}
         if self._marked_days or self._stored_marks.partitions():
-            writes |= {resource: partial(self._store_intervals, resource) for resource in writes.keys() & INTERVALS}
+            if intervals := writes.keys() & INTERVALS:
+                marks = self._marks.unionByName(self._later_marks())
+                writes |= {resource: partial(self._store_intervals, resource, marks) for resource in intervals}
             if writes.keys() & {CYCLES, RECOVERIES}:
                 writes[RECOVERIES] = self._store_recoveries
         if self._marked_days:
@@ -81,22 +94,30 @@ class _Load:
         upsert_latest(self._warehouse.table(resource.table), self._deliveries[resource])
 
     def _extend_history(self) -> None:
-        known = self._history.matching(self._cycles).hint("merge")
-        self._history.append(self._cycles.join(known, ["cycle_id", "arrival"], "anti"))
+        """Only a repeated load finds rows of its own in the history, so statistics skip the files of all others."""
+        if self._batch_no is None:
+            known = self._history.matching(self._delivered_cycle_ids(CYCLES))
+        else:
+            known = self._history.read().where(F.col("arrival.batch_no") == self._batch_no)
+        self._history.append(self._cycles.join(known.hint("merge"), ["cycle_id", "arrival"], "anti"))
+
+    def _delivered_cycle_ids(self, resource: Resource) -> DataFrame:
+        """The keys of the delivered cycles or recoveries."""
+        return self._deliveries[resource].select(F.col(resource.key[0]).alias("cycle_id"))
 
-    @cached_property
     def _later_marks(self) -> DataFrame:
         """The stored marks that can cover a delivery of this load. Unless it is late, statistics skip them all."""
         if not self._stored_marks.partitions():
             return self._stored_marks.read()
-        loads = union_all(rows.select("arrival.batch_no") for rows in self._deliveries.values())
-        return self._stored_marks.read().where(F.col("batch_no") > loads.agg(F.min("batch_no")).scalar())
+        if (earliest := self._batch_no) is None:
+            loads = union_all(rows.select("arrival.batch_no") for rows in self._deliveries.values())
+            earliest = loads.agg(F.min("batch_no")).first()[0]
+        return self._stored_marks.read().where(F.col("batch_no") > F.lit(earliest))
 
-    def _store_intervals(self, resource: Resource) -> None:
+    def _store_intervals(self, resource: Resource, marks: DataFrame) -> None:
         """A stored row has already passed the stored marks, and a withdrawn version stays withdrawn."""
         table, keys = self._warehouse.table(resource.table), KeySet(self._deliveries[resource], resource.key)
         touched = table.partitions_holding(keys) | self._marked_days
-        marks = self._marks.unionByName(self._later_marks)
         stored, *unchanged = table.read_split(touched - self._marked_days, keys)
         versions = self._last_versions(resource, keys, stored.unionByName(table.read(self._marked_days)))
         judged = judge_intervals(versions, resource, marks)
@@ -108,9 +129,11 @@ class _Load:
         days = sorted(self._marked_days)
         months = [name for name in self._history.partitions() if any(day.startswith(name) for day in days)]
         on_marked_days = self._history.read(months).where(F.col("day").isin([F.lit(day).cast("date") for day in days]))
-        sources = [on_marked_days, self._cycles, self._deliveries.get(RECOVERIES, on_marked_days)]
-        keys = KeySet(union_all(rows.select("cycle_id") for rows in sources), RECOVERIES.key)
-        history = self._history.matching(keys).unionByName(self._cycles)
+        delivered = [self._delivered_cycle_ids(found) for found in (CYCLES, RECOVERIES) if found in self._deliveries]
+        # Three tables are searched for these keys, and their history is needed twice.
+        cycle_ids = self._scratch.keep(union_all([on_marked_days.select("cycle_id"), *delivered]).distinct())
+        keys = KeySet(cycle_ids, RECOVERIES.key)
+        history = self._scratch.keep(self._history.matching(keys).unionByName(self._cycles))
         table = self._warehouse.table(RECOVERIES.table)
         search = partial(table.partitions_holding, keys)
         touched, marks = run_together(self._warehouse.spark, [search, partial(self._marks_on, history)])
@@ -137,9 +160,11 @@ class _Load:
         """A version enters its new table before it leaves its old one, so no stop can lose it."""
         table, aside = self._warehouse.table(resource.table), self._warehouse.table(withdrawn_table(resource))
         judged, returning = self._scratch.keep(judged), "NOT withdrawn AND set_aside IS NOT NULL"
-        any_leaving, any_returning = judged.selectExpr("any(withdrawn)", f"any({returning})").first()
+        # A merge reads its rows several times, and few versions enter or leave the withdrawn ones.
+        moving = self._scratch.keep(judged.where("withdrawn OR set_aside IS NOT NULL"))
+        any_leaving, any_returning = moving.selectExpr("any(withdrawn)", f"any({returning})").first()
         if any_leaving:
-            aside.merge(judged.where("withdrawn").drop("withdrawn", "set_aside"))
+            aside.merge(moving.where("withdrawn").drop("withdrawn", "set_aside"))
         table.rewrite(touched, judged.where("NOT withdrawn").drop("withdrawn", "set_aside"), *unchanged)
         if any_returning:
-            aside.delete(judged.where(returning))
+            aside.delete(moving.where(returning))

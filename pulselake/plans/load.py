@@ -70,8 +70,9 @@ def load_routed(
     log = warehouse.table(LOAD_LOG)
     with Scratch(spark) as scratch:
         batch = select(stage_batch(routed, resources, scratch))
-        deliveries = {resource: resource.accepted(share_of(batch, resource)) for resource in resources}
-        run_together(spark, [partial(store, warehouse, deliveries), partial(quarantine, warehouse, batch)])
+        loadable, rejects = batch.where("NOT _rejected"), batch.where("_rejected")
+        deliveries = {resource: resource.accepted(share_of(loadable, resource)) for resource in resources}
+        run_together(spark, [partial(store, warehouse, deliveries), partial(quarantine, warehouse, rejects)])
 
         stamps = dict(load_id=load_id, started_at=started_at, finished_at=utc_now(), refreshed_batch=refreshed_batch)
         log.append(summarise(batch, resources).withColumns({name: F.lit(value) for name, value in stamps.items()}))
@@ -94,8 +95,12 @@ def reopen_loads(warehouse: Warehouse, resources: Sequence[Resource]) -> None:
 
 
 def stage_batch(routed: DataFrame, resources: Sequence[Resource], scratch: Scratch) -> DataFrame:
-    """Parse every payload once, and have the whole batch safely read before any table changes."""
-    return scratch.keep(routed, partition_by=["target"] if len(resources) > 1 else [])
+    """Parse every payload once, and have the whole batch safely read before any table changes.
+
+    Adds `_rejected`. A mixed batch is sorted into folders by it too, so its few rejects can be read without the rest.
+    """
+    flagged = routed.withColumn("_rejected", F.isnotnull("reason"))
+    return scratch.keep(flagged, partition_by=["target", "_rejected"] if len(resources) > 1 else [])
 
 
 def quarantine(warehouse: Warehouse, deliveries: DataFrame) -> None:

@@ -125,6 +125,6 @@ def _refresh(
     for batch_no, refreshing_pages in sorted(pages.groupBy("batch_no").agg(F.count("asked_at")).collect()):
         if due := [resource for resource in resources if batch_no not in skipped[resource]]:
             load = pages.where((F.col("batch_no") == batch_no) & F.col("resource").isin([r.name for r in due]))
-            store = partial(store_records, marks=refreshed_days(load) if refreshing_pages else None)
+            store = partial(store_records, marks=refreshed_days(load) if refreshing_pages else None, batch_no=batch_no)
             reports.append(load_routed(warehouse, routed_pages(load, due), due, store=store, refreshed_batch=batch_no))
     return union_all(reports or [load_routed(warehouse, routed_pages(pages.limit(0), resources), resources)])

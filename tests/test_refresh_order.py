@@ -9,6 +9,7 @@ import pytest
 
 from pulselake.models.refreshes import CYCLE_HISTORY, REFRESH_MARKS, withdrawn_table
 from pulselake.plans.activity import REFRESH_STATE, withdrawn_records
+from pulselake.plans.load import QUARANTINE
 from pulselake.plans.maintenance import delete_window, reset_wearable_tables
 from pulselake.plans.wearable import ingest_pages
 from pulselake.session import run_together
@@ -17,6 +18,7 @@ from pulselake.sources.wearable import CYCLES, RECOVERIES, SLEEPS
 from pulselake.storage.warehouse import Table, Warehouse
 from tests.builders import at, landed, page, values
 from tests.comparison import assert_same_rows
+from tests.scans import rows_read
 
 BOTH = ["cycles", "recoveries"]
 
@@ -149,3 +151,28 @@ def test_after_a_reset_the_same_call_loads_everything_again(spark, warehouse, da
     assert load().count() == 4
     assert_same_rows(warehouse.read(SLEEPS.table_name), before)
     assert before.count() == 843
+
+
+def test_a_backfill_reads_its_records_only_a_few_times(warehouse):
+    numbers = range(100, 600)
+    history = [page(1, "cycles", [cycle(n, 10) for n in numbers]), page(2, "recoveries", [*recoveries(*numbers), {}])]
+    pages = [*history, refresh(3, "cycles", [cycle(1, 12)], 2, day=12), refresh(4, "recoveries", [], 2, day=12)]
+    apply(warehouse, pages, 2)
+    assert rows_read(partial(apply, warehouse, pages, 1)) < 9 * 2 * len(numbers)
+    assert stored_pages(warehouse) == [{1: 3} | dict.fromkeys(numbers, 1), dict.fromkeys(numbers, 2)]
+    assert values(warehouse.table(QUARANTINE).read(), "reason") == ["missing cycle_id"]
+
+
+def test_doubled_ownerless_and_empty_pages_survive_late_and_repeated_loads(warehouse):
+    pages = [
+        *[page(1, "cycles", [cycle(1, 12), cycle(1, 12), cycle(2, None), {"user_id": 1}], account_id=None)] * 2,
+        page(2, "recoveries", recoveries(1, 2, 2), account_id=None),
+        page(3, "cycles", None),
+        refresh(4, "cycles", [], 2, day=12, account_id=None),
+        refresh(5, "recoveries", [], 2, day=12, account_id=None),
+    ]
+    assert stored_pages(apply(warehouse, pages, 2, 1, 1)) == [{2: 1}, {2: 2}]
+    assert values(withdrawn_records(warehouse, CYCLES), "id") == [1]
+    assert values(withdrawn_records(warehouse, RECOVERIES), "cycle_id") == [1]
+    assert values(warehouse.table(CYCLE_HISTORY).read(), "cycle_id", "arrival.position") == [(1, 1), (2, 2)]
+    assert values(warehouse.table(QUARANTINE).read(), "reason") == ["missing body", "missing id", "missing id"]
