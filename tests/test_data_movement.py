@@ -18,6 +18,7 @@ from pulselake.sources.fhir import OBSERVATIONS
 from pulselake.sources.wearable import CYCLES, RECOVERIES, SLEEPS
 from pulselake.storage.layout import TableSpec
 from tests.builders import at, lab_file, landed, page, values
+from tests.scans import rows_read
 
 LINES = 20
 PAYLOAD_BYTES = 2048
@@ -190,6 +191,31 @@ def test_a_mart_of_undated_rows_is_built_in_one_write(warehouse, small_buckets,
     assert [write.rows for write in writes] == [20 * LINES]
 
 
+def test_new_reports_have_the_stored_observations_counted_only_once(warehouse, small_buckets):
+    ingest_reports(warehouse, range(10))
+    table = warehouse.table(OBSERVATIONS.table)
+    assert rows_read(lambda: ingest_reports(warehouse, range(10, 30)), table.location) == 10 * LINES
+    assert (table.read().count(), len(table.partitions())) == (30 * LINES, 4)
+
+
+def test_a_mart_of_undated_rows_is_not_read_back_to_size_its_buckets(warehouse, small_buckets):
+    ingest_reports(warehouse, range(20))
+    table = warehouse.table(LAB_RESULTS.table)
+    assert rows_read(lambda: update_mart(warehouse, LAB_RESULTS), table.location) == 0
+    assert table.read().count() == 20 * LINES
+
+
+def test_empty_and_repeated_reports_add_no_observations(spark, warehouse, small_buckets):
+    def ingest(*files: dict) -> list:
+        documents.ingest_documents(warehouse, landed_uploads(landed(spark, "lab_files", list(files))))
+        return values(warehouse.table(OBSERVATIONS.table).read(), "value_num")
+
+    twice = lab_file(2, "LDL  7  1-9\nLDL  7  1-9", patient_id=None)
+    assert ingest(lab_file(1, "no results")) == []
+    assert ingest(twice, twice) == [7]
+    assert ingest(twice, lab_file(3, "")) == [7]
+
+
 def test_a_refresh_judges_only_its_own_keys_and_its_marked_day(spark, warehouse, all_large, watch_writes):
     def pages(batch_no: int, numbers: range) -> DataFrame:
         times = {n: f"2025-09-{5 if n else 11:02d}T01:00:00Z" for n in numbers}
