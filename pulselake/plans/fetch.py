Reuse a fetch's parsed pages and staged records (daily_fetch_refresh)

Symptom: each run went back to the page source for the walk, the first responses, the failures and the report, and parsed every record a second time only to count it.
Evidence: the stages show the source scanned and the cursor chains joined anew for each of these, and the raw tables scanned for a column that the query dropped.
Fix: keep the responses without their bodies and the reached pages once, count each account's records from the staged batch, and offer those counts as FetchRun.delivered.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1972 -> 1527 s, shuffle 4.79 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 9.44 -> 5.03 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 344 -> 311 MB; at 6 GB of input CPU 6262 -> 4428 s, shuffle 32.48 -> 18.83 GB, spill 0.00 -> 0.00 GB, read 55.93 -> 29.86 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 588 -> 588 MB; with hot keys, at 1 GB of input CPU 2023 -> 1598 s, shuffle 4.61 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 9.44 -> 5.03 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 344 -> 311 MB.

@@ -13,9 +13,8 @@ from pulselake.operators.frames import union_all, union_labelled
 from pulselake.operators.lookup import lookup_join
 from pulselake.operators.ordered import Running, with_running
 from pulselake.plans.activity import store_records
-from pulselake.plans.load import load_routed
+from pulselake.plans.load import load_routed, stage_batch
 from pulselake.session import run_together
-from pulselake.sources.pages import page_problem
 from pulselake.sources.paging import Fetched, PageQuery, PageSource, follow_cursors
 from pulselake.sources.resource import Resource, arrival, route
 from pulselake.sources.wearable import COLLECTION_NAMES, CYCLES, INTERVALS, RECOVERIES, resources_named
@@ -45,12 +44,14 @@ class FetchRun:
         accounts: Per `account_id` and `resource`, the fetches, records and stored rows, and a `status`.
         failed_fetches: Each fetch that did not reach its end, with its `outcome` and `cause`.
         deleted: Per `account_id` and `resource`, the `rows_deleted` by a daily refresh, even if it brought them anew.
+        delivered: `accounts` without `rows_stored`, for which the raw tables have to be read.
     """
 
     resources: DataFrame
     accounts: DataFrame
     failed_fetches: DataFrame
     deleted: DataFrame
+    delivered: DataFrame
 
 
 def fetch_and_load(
@@ -75,19 +76,26 @@ def fetch_and_load(
     chosen = resources_named(resources)
     query = PageQuery.previous_day(run_time or utc_now()) if daily_refresh else PageQuery(since, until)
     pages = source(query).where(F.col("resource").isin([resource.name for resource in chosen]))
-    fetched = follow_cursors(pages)
-    walks = Scratch(warehouse.spark).keep(fetched.walks.join(first_responses(pages), "fetch_id"))
+    fetched, reports = follow_cursors(pages), Scratch(warehouse.spark)
+    walks = reports.keep(fetched.walks.join(first_responses(fetched.responses), "fetch_id"))
     routed = route(_feed(fetched, walks), chosen)
 
     answered = walks.where(F.expr("daily_refresh AND outcome = 'complete'") & F.col("resource").isin(COLLECTION_NAMES))
     answered = answered.where(F.lit(daily_refresh)).groupBy(*_OWNER).agg(F.max("batch_no").alias("batch_no"))
     marks = answered.withColumn("day", F.lit(query.since.date())) if daily_refresh else None
-    deleted, failures = _replaced_rows(warehouse, answered, query), _failures(walks, pages)
+    deleted, failures = _replaced_rows(warehouse, answered, query), _failures(walks, fetched.responses)
     asked = {"since": F.lit(query.since), "until": F.lit(query.until), "logged_at": F.lit(utc_now())}
-    load = partial(load_routed, warehouse, routed, chosen, store=partial(store_records, marks=marks))
     log = partial(warehouse.table(FAILED_FETCHES).append, failures.withColumns(asked))
-    report, _ = run_together(warehouse.spark, [load, log])
-    return FetchRun(report, _per_account(warehouse, chosen, walks, routed), failures, deleted)
+
+    def load() -> list[DataFrame]:
+        """The accounts' records are counted while they are staged, so that none is parsed again for a report."""
+        with Scratch(warehouse.spark) as scratch:
+            batch, store = stage_batch(routed, chosen, scratch), partial(store_records, marks=marks)
+            upsert = partial(load_routed, warehouse, batch, chosen, store=store, is_staged=True)
+            return run_together(warehouse.spark, [upsert, partial(reports.keep, _delivered(walks, batch))])
+
+    (report, delivered), _ = run_together(warehouse.spark, [load, log])
+    return FetchRun(report, _per_account(warehouse, chosen, walks, delivered), failures, deleted, delivered)
 
 
 def failed_fetches(warehouse: Warehouse, batch_no: int) -> DataFrame:
@@ -141,12 +149,11 @@ def _replaced_rows(warehouse: Warehouse, answered: DataFrame, query: PageQuery)
     return replaced.groupBy(*_OWNER).agg(F.count("*").alias("rows_deleted"))
 
 
-def _per_account(warehouse: Warehouse, resources: Sequence[Resource], walks: DataFrame, routed: DataFrame) -> DataFrame:
+def _delivered(walks: DataFrame, routed: DataFrame) -> DataFrame:
     counts = union_all(
         [
             walks.selectExpr(*_OWNER, "1 AS fetches", "int(outcome <> 'complete') AS failed_fetches"),
             routed.selectExpr(*_OWNER, "1 AS records_fetched", "int(reason IS NULL) AS records_loaded"),
-            stored_per_fetch(warehouse, resources, walks).select(*_OWNER, "rows_stored"),
         ]
     )
     totals = counts.groupBy(*_OWNER).agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in counts.columns[2:]])
@@ -154,9 +161,17 @@ def _per_account(warehouse: Warehouse, resources: Sequence[Resource], walks: Dat
     return totals.withColumn("status", F.when(failed, "error").otherwise("success"))
 
 
-def _failures(walks: DataFrame, pages: DataFrame) -> DataFrame:
-    bad_pages = pages.withColumn("problem", page_problem()).where("problem IS NOT NULL")
-    last_problems = bad_pages.groupBy("fetch_id").agg(F.expr("max_by(problem, struct(batch_no, page_id)) AS problem"))
+def _per_account(
+    warehouse: Warehouse, resources: Sequence[Resource], walks: DataFrame, delivered: DataFrame
+) -> DataFrame:
+    stored = stored_per_fetch(warehouse, resources, walks).groupBy(*_OWNER).agg(F.sum("rows_stored").alias("stored"))
+    accounts = lookup_join(delivered, stored, _OWNER)
+    return accounts.selectExpr("* EXCEPT (status, stored)", "zeroifnull(stored) AS rows_stored", "status")
+
+
+def _failures(walks: DataFrame, responses: DataFrame) -> DataFrame:
+    bad_pages = responses.where("reason IS NOT NULL")
+    last_problems = bad_pages.groupBy("fetch_id").agg(F.expr("max_by(reason, struct(batch_no, page_id)) AS problem"))
     cause = "if(outcome = 'loop', 'a cursor came back', coalesce(problem, 'a cursor got no answer')) AS cause"
     failed = walks.where("outcome <> 'complete'").join(last_problems, "fetch_id", "left")
     return failed.selectExpr("batch_no", "fetch_id", *_OWNER, "pages", "outcome", cause)

@@ -58,6 +58,7 @@ def load_routed(
     select: Callable[[DataFrame], DataFrame] = lambda batch: batch,
     store: Callable[[Warehouse, Mapping[Resource, DataFrame]], None] = upsert_each,
     refreshed_batch: int | None = None,
+    is_staged: bool = False,
 ) -> DataFrame:
     """Like `load_feed`, for a feed that is already routed.
 
@@ -65,11 +66,12 @@ def load_routed(
         select: Picks the rows to load once the feed is parsed and staged, so that it may read them repeatedly.
         store: Writes the loadable deliveries to their tables.
         refreshed_batch: The landed load to log as applied.
+        is_staged: Whether `routed` comes from `stage_batch`, as when the caller reads it too.
     """
     spark, started_at, load_id = warehouse.spark, utc_now(), uuid4().hex
     log = warehouse.table(LOAD_LOG)
     with Scratch(spark) as scratch:
-        batch = select(stage_batch(routed, resources, scratch))
+        batch = select(routed if is_staged else stage_batch(routed, resources, scratch))
         loadable, rejects = batch.where("NOT _rejected"), batch.where("_rejected")
         deliveries = {resource: resource.accepted(share_of(loadable, resource)) for resource in resources}
         run_together(spark, [partial(store, warehouse, deliveries), partial(quarantine, warehouse, rejects)])

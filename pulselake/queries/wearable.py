@@ -78,7 +78,7 @@ def daily_fetch_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     def run(load: Landing) -> DataFrame:
         begun = among(pages, fetches.where(F.col("batch_no") == load.batch_no), ["fetch_id"])
         done = fetch_and_load(warehouse, lambda _: begun, daily_refresh=True, run_time=load.run_time)
-        report = done.accounts.drop("rows_stored").join(done.deleted, owner[1:], "left")
+        report = done.delivered.join(done.deleted, owner[1:], "left")
         return Scratch(spark).keep(report.withColumn("batch_no", F.lit(load.batch_no)))
 
     runs = union_all([run(load) for load in landing.loads("api_pages")])

@@ -61,11 +61,13 @@ class Fetched:
             `outcome`: 'complete', 'broken' if a cursor got no answer, or 'loop' if one came back.
         pages: The `page_no` and the number of `records` of each page reached.
         records: The records reached. Cursor order is `fetch_id`, `page_no`, `position`.
+        responses: Every response without its body, and with the `reason` if it is not a good page.
     """
 
     walks: DataFrame
     pages: DataFrame
     records: DataFrame
+    responses: DataFrame
 
 
 def fetch_collections(
@@ -84,22 +86,24 @@ def follow_cursors(pages: DataFrame) -> Fetched:
 
     The answer to a cursor is the first good page that was requested with it, so retried and
     doubled responses do no harm. Only ids and cursors take part in the walk, never the bodies.
+    `pages` are read once for it, and again only for the `records`.
     """
     paged = F.col("resource").isin(COLLECTION_NAMES)
     cursor = F.coalesce(null_if_empty("envelope.next_token"), null_if_empty("envelope.nextToken"))
     cursors = {"page_token": F.when(paged, F.col("page_token")), "cursor": F.when(paged, cursor)}
-    good = opened(pages).where("reason IS NULL").withColumns(cursors)
-    scratch = Scratch(pages.sparkSession)
-    answers = scratch.keep(_linked_answers(good))
+    pages, scratch = opened(pages), Scratch(pages.sparkSession)
+    described = pages.withColumns({**cursors, "records": F.zeroifnull(F.array_size(page_records()))})
+    responses = scratch.keep(described.drop("body", "envelope"))
+    answers = scratch.keep(_linked_answers(responses.where("reason IS NULL")))
     links = answers.selectExpr("fetch_id AS chain", "page_id AS node", "successor", "is_start")
-    reached = follow_chains(links, scratch).selectExpr("node AS page_id", "step + 1 AS page_no")
+    reached = scratch.keep(follow_chains(links, scratch).selectExpr("node AS page_id", "step + 1 AS page_no"))
 
     ends = (
         answers.join(reached, "page_id")
         .groupBy("fetch_id")
         .agg(F.sum("records").alias("records"), F.max(F.struct("page_no", "page_id", "outcome")).alias("last"))
     )
-    fetches = pages.select("fetch_id").distinct()
+    fetches = responses.select("fetch_id").distinct()
     walks = fetches.join(ends, "fetch_id", "left").selectExpr(
         "fetch_id",
         "coalesce(last.page_no, 0) AS pages",
@@ -110,19 +114,13 @@ def follow_cursors(pages: DataFrame) -> Fetched:
     record = F.posexplode(page_records()).alias("position", "raw")
     origin = ("fetch_id", "account_id", "resource", "fetched_at", "page_no")
     sizes = answers.join(reached, "page_id").select("fetch_id", "page_no", "records")
-    return Fetched(walks, sizes, good.join(reached, "page_id").select(*origin, record))
+    records = pages.where("reason IS NULL").join(reached, "page_id").select(*origin, record)
+    return Fetched(walks, sizes, records, responses)
 
 
 def _linked_answers(good: DataFrame) -> DataFrame:
     """Each answer with the answer to its own cursor, and the `outcome` if a walk ends on it."""
-    described = good.select(
-        "fetch_id",
-        "page_token",
-        "batch_no",
-        "page_id",
-        "cursor",
-        F.zeroifnull(F.array_size(page_records())).alias("records"),
-    )
+    described = good.select("fetch_id", "page_token", "batch_no", "page_id", "cursor", "records")
     answers = first_per_key(described, ["fetch_id", "page_token"], ["batch_no", "page_id"])
     onward = answers.where("page_token IS NOT NULL").selectExpr(
         "fetch_id", "page_token AS cursor", "page_id AS successor"

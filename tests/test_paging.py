@@ -5,8 +5,10 @@ from datetime import timedelta
 
 from pulselake.plans.fetch import fetch_and_load
 from pulselake.plans.wearable import ingest_pages
+from pulselake.sources.landing import Landing
 from pulselake.sources.paging import fetch_collections, live_source
-from tests.builders import at, frame, landed, page, values
+from tests.builders import at, frame, land_file, landed, page, values
+from tests.scans import rows_read
 
 
 def answer(page_id: int, fetch_id: int, token: str | None, ids: list[int], status: int = 200, **cursor) -> dict:
@@ -144,3 +146,33 @@ def test_a_daily_fetch_replaces_yesterday_only_for_the_accounts_that_answered_in
     assert stored == ["1 kept", "1 older", "2 deleted", "2 kept", "2 older"]
     assert values(run.deleted) == [(1, "sleeps", 2)]
     assert values(run.failed_fetches, "account_id", "cause") == [(2, "request failed: ConnectionError: reset by peer")]
+
+
+def test_a_fetch_reads_its_pages_twice_and_its_reports_read_none(spark, warehouse, tmp_path):
+    pages = [page(n, "sleeps", [{"id": str(n)}], account_id=n % 2, http_status=200 if n else 503) for n in range(10)]
+    land_file(tmp_path, "api_pages", "api_pages", pages)
+
+    def fetch_and_report() -> None:
+        run = fetch_and_load(warehouse, lambda _: Landing(spark, str(tmp_path)).table("api_pages"), ["sleeps"])
+        assert sorted(run.accounts.select("records_fetched", "rows_stored").collect()) == [(4, 4), (5, 5)]
+        assert [failure.cause for failure in run.failed_fetches.collect()] == ["http status 503"]
+
+    assert rows_read(fetch_and_report, "api_pages.parquet") == 2 * len(pages)
+
+
+def test_a_fetch_reports_on_doubled_ownerless_and_empty_pages(spark, warehouse):
+    pages = [
+        *[page(1, "sleeps", [{"id": "a"}, {"id": None}], account_id=None)] * 2,
+        page(2, "sleeps", ""),
+        page(3, "sleeps", None, account_id=2),
+        page(4, "sleeps", [{"id": "b"}], account_id=3, fetch_id=None),
+    ]
+    assert fetch_and_load(warehouse, lambda _: landed(spark, "api_pages", []), ["sleeps"]).accounts.isEmpty()
+    run = fetch_and_load(warehouse, lambda _: landed(spark, "api_pages", pages), ["sleeps"])
+    assert values(run.accounts) == [
+        (None, "sleeps", 1, 0, 4, 2, 1, "error"),
+        (1, "sleeps", 1, 0, 0, 0, 0, "success"),
+        (2, "sleeps", 1, 1, 0, 0, 0, "error"),
+    ]
+    assert values(run.failed_fetches, "fetch_id", "cause") == [(3, "missing body")]
+    assert values(warehouse.read("wearable_raw.sleeps"), "id") == ["a"]
